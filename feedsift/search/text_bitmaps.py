@@ -1,0 +1,78 @@
+"""Which articles pass each text test of a table of searches, found in one pass over the text."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedsift.functions import bitmaps
+from feedsift.functions.arrays import bind, fields_of
+from feedsift.plans.checkpoints import materialize
+from feedsift.plans.joins import salted_join
+from feedsift.search.clauses import LEAF_SCHEMA
+from feedsift.search.grams import WantedGrams, grams_of
+from feedsift.search.positions import opens_field, shifted, spans, stand_together
+from feedsift.search.text import SearchableText
+from feedsift.sources.tables import SEARCH_FIELDS
+
+
+def text_bitmaps(tests: DataFrame, text: SearchableText, slots: DataFrame) -> DataFrame:
+    """For each ``test`` and ``block``, the ``bits`` of the slots whose search row passes it.
+
+    A word, prefix or short phrase is a gram, and its occurrences are its answer. Longer phrases,
+    proximity, field limits and first-token marks are then checked on the positions of their grams.
+    """
+    leaves = tests.distinct().select("test", fields_of(_leaf_of(F.col("test"))))
+    leaves = leaves.withColumn("grams", F.array_distinct(F.flatten("phrases.parts")["gram"]))
+    leaves = materialize(leaves.withColumn("positional", F.col("grams") != F.array("test")))
+    uses = leaves.select("positional", F.explode("grams").alias("gram"))
+    wanted = WantedGrams.measure(uses.groupBy("gram").agg(F.bool_or("positional").alias("positional")))
+
+    occurrences = text.occurrences(wanted, slots)
+    bits = bitmaps.pack("slot").alias("bits")
+    if not wanted.any_positional:
+        return occurrences.groupBy(F.col("gram").alias("test"), "block").agg(bits)
+
+    place = F.when(F.col("positional"), F.struct("slot", "field", "position")).alias("place")
+    found = materialize(occurrences.groupBy("gram", "block", place).agg(bits))
+    direct = found.groupBy(F.col("gram").alias("test"), "block").agg(bitmaps.union("bits").alias("bits"))
+    places = found.where(F.col("place").isNotNull()).select("gram", "place.*")
+    passed = _passing_slots(leaves.where("positional"), places)
+    return direct.unionByName(passed.groupBy("test", bitmaps.block_of("slot").alias("block")).agg(bits))
+
+
+def _leaf_of(test: Column) -> Column:
+    """A text test as ``struct<phrases, distance, initial, fields>``, each phrase covered with grams."""
+    plain = F.struct(
+        F.array(test).alias("phrases"),
+        F.lit(0).alias("distance"),
+        F.lit(False).alias("initial"),
+        F.lit(list(SEARCH_FIELDS)).alias("fields"),
+    )
+    described = F.when(test.startswith("{"), F.from_json(test, LEAF_SCHEMA)).otherwise(plain)
+    return bind(described, lambda leaf: leaf.withField("phrases", F.transform(leaf["phrases"], grams_of)))
+
+
+def _passing_slots(leaves: DataFrame, places: DataFrame) -> DataFrame:
+    """Check each leaf in just the fields that hold its rarest gram."""
+    rarest = (
+        leaves.select("test", F.explode("grams").alias("gram"))
+        .join(places.groupBy("gram").count(), "gram", "left")
+        .groupBy("test")
+        .agg(F.min_by("gram", F.struct(F.coalesce("count", F.lit(0)), "gram")).alias("gram"))
+    )
+    in_field = places.groupBy("slot", "field", "gram").agg(F.collect_list("position").alias("positions"))
+    fields = in_field.groupBy("slot", "field").agg(
+        F.map_from_entries(F.collect_list(F.struct("gram", "positions"))).alias("found")
+    )
+    candidates = salted_join(in_field.drop("positions"), rarest.join(leaves, "test"), "gram", spread_by="slot")
+
+    def occurrences(phrase: Column) -> Column:
+        def starts(part: Column) -> Column:
+            return shifted(F.coalesce(F.col("found")[part["gram"]], F.array()), part["offset"])
+
+        return spans(F.transform(phrase["parts"], starts), phrase["length"])
+
+    by_phrase = F.transform("phrases", occurrences)
+    is_close = stand_together(by_phrase, F.col("distance"))
+    holds = F.when(F.col("initial"), opens_field(by_phrase[0])).otherwise(is_close)
+    allowed = candidates.where(F.array_contains("fields", F.col("field")))
+    return allowed.join(fields, ["slot", "field"]).where(holds).select("test", "slot")
