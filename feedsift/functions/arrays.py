@@ -12,7 +12,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     Spark otherwise computes an expression again wherever it is mentioned, and for every element
     when it is mentioned inside an array lambda.
     """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def fields_of(struct: Column) -> Column:

@@ -59,7 +59,7 @@ def train_star_model(store: Store, articles: DataFrame) -> None:
         labelled.select("starred_flag", F.inline(_features()))
         .where(F.col("feature").isNotNull() & F.lit(0 < starred < total))
         .groupBy("feature")
-        .agg(F.log(rate / (1 - rate)).alias("weight"))
+        .agg((F.log(rate / (1 - rate)) - baseline).alias("weight"))
     )
     constant = store.spark.range(1, numPartitions=1).select(F.lit(_BASELINE), F.lit(baseline))
     store.publish("star_model", weights.union(constant))

@@ -12,11 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import group_indices
-from feedsift.plans.checkpoints import materialize_measured
+from feedsift.functions.arrays import fields_of
+from feedsift.plans.checkpoints import materialize_counted
 from feedsift.plans.ranking import top_per_group
 from feedsift.search.text import all_tokens
 
@@ -24,7 +24,7 @@ TOPICS = 8
 TERMS_PER_TOPIC = 64
 TOPIC_WORDS = 5
 
-# A word that more than this share of all rows holds says nothing about a row's topic.
+# A word that more than this share of all rows holds says little about a row's topic, and is used last.
 COMMONEST_SHARE = 0.5
 
 _VECTOR_LENGTH = 256
@@ -40,22 +40,18 @@ class _Vocabulary(NamedTuple):
 
     def vectors(self, bags: pa.Array) -> np.ndarray:
         """Rows as TF-IDF vectors of equal length, in whole numbers so that all sums over them are exact."""
-        entries = pc.list_flatten(bags)
-        columns = pc.index_in(entries.field("term"), pa.array(self.terms, pa.string())).fill_null(-1).to_numpy()
-        rows, counts, known = pc.list_parent_indices(bags).to_numpy(), entries.field("count").to_numpy(), columns >= 0
+        columns = pc.index_in(pc.list_flatten(bags), pa.array(self.terms)).fill_null(-1).to_numpy()
+        cells = pc.list_parent_indices(bags).to_numpy() * len(self.terms) + columns
+        used, counts = np.unique(cells[columns >= 0], return_counts=True)
         weights = np.zeros((len(bags), len(self.terms)))
-        weights[rows[known], columns[known]] = (1 + np.log(counts[known])) * self.rarity[columns[known]]
-        return np.rint(_VECTOR_LENGTH * _unit(weights))
+        weights.flat[used] = 1 + np.log(counts)
+        return np.rint(_VECTOR_LENGTH * _unit(weights * self.rarity))
 
 
 def topic_clusters(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     """A ``topic`` and its ``topic_words`` for every search row that has a token in its title or body."""
-    bag = F.transform(
-        group_indices(all_tokens(["title", "body"])),
-        lambda found: F.struct(found["value"].alias("term"), F.size(found["indices"]).alias("count")),
-    )
-    worded = docs.select("search_id", F.explode(F.array(bag)).alias("bag")).where(F.size("bag") > 0)
-    bags, (row_count,) = materialize_measured(worded, F.count("*"))
+    tokenized = docs.select("search_id", fields_of(F.struct(all_tokens(["title", "body"]).alias("bag"))))
+    bags, row_count = materialize_counted(tokenized.where(F.size("bag") > 0))
 
     vocabulary = _choose_vocabulary(bags, row_count, topics * TERMS_PER_TOPIC)
     topic = F.lit(0)
@@ -74,10 +70,14 @@ def topic_clusters(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     return named.select("search_id", "topic", "topic_words")
 
 
+def _each_term() -> Column:
+    return F.explode(F.array_distinct("bag")).alias("term")
+
+
 def _choose_vocabulary(bags: DataFrame, row_count: int, size: int) -> _Vocabulary:
-    holders = bags.select(F.explode("bag.term").alias("term")).groupBy("term").count()
-    usable = holders.where(F.col("count") <= COMMONEST_SHARE * row_count)
-    chosen = usable.orderBy(F.desc("count"), "term").limit(size).collect()
+    holders = bags.select(_each_term()).groupBy("term").count()
+    is_common = F.col("count") > COMMONEST_SHARE * row_count
+    chosen = holders.orderBy(is_common, F.desc("count"), "term").limit(size).collect()
     return _Vocabulary([term for term, _ in chosen], np.log([row_count / count for _, count in chosen]))
 
 
@@ -137,7 +137,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _topic_words(assigned: DataFrame) -> DataFrame:
     """One row per topic, with the terms that are both widespread in it and rare outside it."""
-    in_topic = assigned.select("topic", F.explode("bag.term").alias("term")).groupBy("topic", "term").count()
+    in_topic = assigned.select("topic", _each_term()).groupBy("topic", "term").count()
     exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
     scored = in_topic.withColumn("score", F.col("count") * exclusiveness)
     best = top_per_group(scored, ["topic"], [F.desc("score"), "term"], TOPIC_WORDS, "word_rank")

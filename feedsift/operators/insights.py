@@ -103,7 +103,7 @@ def related_terms(docs: DataFrame, condition: Condition, limit: int = 20) -> Dat
         F.max("all_docs"),
     )
 
-    searched = {word for leaf in condition.leaves() for words in leaf.phrases for word in words}
+    searched = {word for leaf in condition.leaves() for word in leaf.words}
     candidates = counts.where((F.col("match_docs") > 0) & ~F.col("term").isin(_EVERY_ROW, *searched))
     exact_excess = F.col("match_docs").cast("decimal(19)") * total - F.col("all_docs").cast("decimal(19)") * matching
     return top(candidates, [exact_excess.desc(), "term"], limit, "term_rank").withColumn(

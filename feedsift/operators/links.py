@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions import markup
 from feedsift.functions.arrays import group_indices
-from feedsift.plans.checkpoints import materialize, materialize_measured
+from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from feedsift.plans.joins import salted_join
 
 DAMPING = 0.85
@@ -19,7 +19,7 @@ def article_links(articles: DataFrame) -> DataFrame:
     urls = markup.link_urls(markup.inflate("html_zlib")["html"])
     found = articles.select("article_id", F.inline(group_indices(urls)).alias("link_url", "places"))
     counted = found.select("article_id", "link_url", F.size("places").alias("link_count"))
-    links, (count,) = materialize_measured(counted, F.count("*"))
+    links, count = materialize_counted(counted)
     targets = articles.groupBy(F.col("url").alias("link_url")).agg(F.min("article_id").alias("target_id"))
     resolved = salted_join(links, targets, "link_url", "left", spread_by="article_id", row_count=count)
     return resolved.select("article_id", "link_url", "link_count", "target_id")
@@ -73,7 +73,7 @@ def story_threads(article_ids: DataFrame, edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), which never add edges and shorten any chain geometrically.
     """
     oriented = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    pairs, (count,) = materialize_measured(oriented, F.count("*"))
+    pairs, count = materialize_counted(oriented)
     while not _is_star_forest(pairs):
         pairs = materialize(_small_star(materialize(_large_star(pairs, count)), count))
 

@@ -22,7 +22,7 @@ _ANY_CHARACTER = "?"
 _DIGEST_LENGTH = 64
 
 
-def tokenized_fields(docs: DataFrame) -> DataFrame:
+def token_table(docs: DataFrame) -> DataFrame:
     """Four rows per search row, each with one field's tokens joined by spaces."""
     return field_tokens(docs, "search_id").select(
         "search_id", "field", F.size("tokens").alias("token_count"), F.array_join("tokens", " ").alias("tokens")
@@ -101,6 +101,8 @@ def approx_frequent_phrases(docs: DataFrame) -> DataFrame:
         phrases.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("group")
         .agg(sketched.alias("sketch"), F.count("*").alias("total"))
+        # Combining fails on no sketches at all, which a grouped aggregate is never asked to do.
+        .groupBy(F.lit("all"))
         .agg(combined.alias("sketch"), F.sum("total").alias("total"))
         .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / FREQUENT_SHARE)})")))
         .where(F.col("count") >= FREQUENT_SHARE * F.col("total"))

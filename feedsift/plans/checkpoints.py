@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,3 +40,9 @@ def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFram
     named = [aggregate.alias(f"measure_{number}") for number, aggregate in enumerate(aggregates)]
     stored = materialize(rows.observe(observation, *named))
     return stored, list(observation.get.values())
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning the number of rows."""
+    stored, (count,) = materialize_measured(rows, F.count("*"))
+    return stored, count

@@ -3,19 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SPLIT = 100_000
 HOT_KEYS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if their measured size allows it, else for a sort-merge join.
-
-    Spark's own estimate does not grow with ``explode``, so it cannot be trusted beside token rows.
-    """
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows.hint("merge")
-
-
 def salted_join(
     many: DataFrame,
     lookup: DataFrame,

@@ -20,7 +20,7 @@ def _printable(postings: DataFrame) -> DataFrame:
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search tokens of every field of every search row."""
-    return vocabulary.tokenized_fields(_docs(spark, data_dir))
+    return vocabulary.token_table(_docs(spark, data_dir))
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def search_many_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 def hits_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every structured search's limit, and the ids of its hits in order, separated by spaces."""
     requests = batch.structured_requests(read_table(spark, data_dir, "search_requests"))
-    answered = batch.with_hits(requests, Corpus.open(spark, data_dir), F.col("article_id"))
+    answered = batch.with_hits(requests, Corpus.open(spark, data_dir))
     return answered.select("request_id", "applied_limit", F.array_join("hits", " ").alias("article_ids"))
 
 

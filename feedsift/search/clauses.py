@@ -27,6 +27,8 @@ from feedsift.search.syntax import parse_keywords
 # Multiplying out nested conditions stops at this many clauses; the rest become groups.
 MOST_EXPANDED_CLAUSES = 32
 
+STATUS_TAG = "status:"
+FEED_TAG = "feed:"
 LEAF_SCHEMA = "phrases array<string>, distance int, initial boolean, fields array<string>"
 
 _TESTS = pa.list_(pa.string())
@@ -49,23 +51,22 @@ def tokenized(clauses: Column) -> Column:
         spelled = F.transform(F.coalesce(phrases, F.array()), lambda text: F.array_join(tokens(text), " "))
         return F.sort_array(F.array_distinct(spelled))
 
-    def cleaned(clause: Column) -> Column:
-        return _clause(tests(clause["all_of"]), F.array_remove(tests(clause["none_of"]), ""))
+    def unless_hopeless(lists: Column) -> Column:
+        all_of, none_of = F.get(lists, 0), F.get(lists, 1)
+        return F.when(F.array_min(all_of) != "", _clause(all_of, F.array_remove(none_of, "")))
 
-    def can_match(clause: Column) -> Column:
-        return (F.size(clause["all_of"]) > 0) & ~F.array_contains(clause["all_of"], "")
-
-    return F.sort_array(F.array_distinct(F.filter(F.transform(clauses, cleaned), can_match)))
+    spelled_out = F.transform(clauses, lambda each: F.transform(F.array(each["all_of"], each["none_of"]), tests))
+    return F.sort_array(F.array_distinct(F.array_compact(F.transform(spelled_out, unless_hopeless))))
 
 
 def status_tag(status: Column) -> Column:
     """The test for a status filter; null for a value that filters nothing."""
-    return F.when(status.isin(*STATUS_FLAGS), F.concat(F.lit("status:"), status))
+    return F.when(status.isin(*STATUS_FLAGS), F.concat(F.lit(STATUS_TAG), status))
 
 
 def feed_tag(feed: Column) -> Column:
     """The test for a feed name; null for a missing or empty one."""
-    return F.when(feed != "", F.concat(F.lit("feed:"), feed))
+    return F.when(feed != "", F.concat(F.lit(FEED_TAG), feed))
 
 
 def requiring(clauses: Column, *tags: Column) -> Column:
@@ -152,9 +153,8 @@ class _Flattener:
 
 
 def _leaf_test(leaf: Leaf) -> str:
-    phrases = [" ".join(words) for words in leaf.phrases]
     is_plain_phrase = leaf == Leaf(leaf.phrases[:1])
-    return phrases[0] if is_plain_phrase else json.dumps(vars(leaf) | {"phrases": phrases})
+    return leaf.phrases[0] if is_plain_phrase else json.dumps(vars(leaf))
 
 
 def _fits(left: list[_Clause], right: list[_Clause]) -> bool:

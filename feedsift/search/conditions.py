@@ -16,8 +16,6 @@ from feedsift.sources.tables import SEARCH_FIELDS
 NEAR_DISTANCE = 10
 PREFIX_MARK = "*"
 
-Phrase = tuple[str, ...]
-
 
 class Condition(ABC):
     """A test of a search row's title, author, feed name and body."""
@@ -52,11 +50,11 @@ class Condition(ABC):
 class Leaf(Condition):
     """Phrases that all occur in one of ``fields``, at most ``distance`` tokens apart.
 
-    A phrase is a run of tokens; one that ends in ``*`` stands for any token that starts so. With
-    ``initial``, the phrase must open the field. A phrase without tokens never occurs.
+    A phrase is tokens joined by spaces; a token that ends in ``*`` stands for any that starts so.
+    With ``initial``, the phrase must open the field. A phrase without tokens never occurs.
     """
 
-    phrases: tuple[Phrase, ...]
+    phrases: tuple[str, ...]
     distance: int = 0
     initial: bool = False
     fields: tuple[str, ...] = SEARCH_FIELDS
@@ -66,6 +64,11 @@ class Leaf(Condition):
         """Whether any text at all could meet this test."""
         return bool(self.fields and self.phrases and all(self.phrases))
 
+    @property
+    def words(self) -> list[str]:
+        """The tokens and prefixes of all the phrases."""
+        return " ".join(self.phrases).split()
+
     def limited_to(self, fields: set[str]) -> Leaf:
         return replace(self, fields=tuple(field for field in self.fields if field in fields))
 
@@ -129,14 +132,15 @@ def _known_fields(fields: Iterable[str]) -> set[str]:
     return set(fields)
 
 
-def as_prefix(words: Phrase) -> Phrase:
-    """``words`` with the last one marked as a prefix."""
-    return (*words[:-1], words[-1] + PREFIX_MARK) if words else ()
+def as_phrase(text: str, *, open_ended: bool = False) -> str:
+    """The tokens of ``text`` joined by spaces, the last marked as a prefix if ``open_ended``."""
+    spelled = " ".join(words_of(text))
+    return spelled + PREFIX_MARK if spelled and open_ended else spelled
 
 
 def phrase(text: str) -> Condition:
     """The tokens of ``text`` occur one after another in one field."""
-    return Leaf((words_of(text),))
+    return Leaf((as_phrase(text),))
 
 
 def term(word: str) -> Condition:
@@ -146,19 +150,19 @@ def term(word: str) -> Condition:
 
 def prefix(text: str) -> Condition:
     """Like :func:`phrase`, but the last token need only start as given."""
-    return Leaf((as_prefix(words_of(text)),))
+    return Leaf((as_phrase(text, open_ended=True),))
 
 
 def starts(text: str) -> Condition:
     """A field begins with the tokens of ``text``."""
-    return Leaf((words_of(text),), initial=True)
+    return Leaf((as_phrase(text),), initial=True)
 
 
 def near(*texts: str, distance: int = NEAR_DISTANCE) -> Condition:
     """All phrases occur in one field, in any order, with at most ``distance`` tokens from first to last."""
     if distance < 0:
         raise InvalidRequestError("The distance cannot be negative")
-    return Leaf(tuple(map(words_of, texts)), distance)
+    return Leaf(tuple(map(as_phrase, texts)), distance)
 
 
 def all_of(*conditions: Condition) -> Condition:

@@ -5,20 +5,18 @@ therefore needs no shuffle and no term can skew it, while Parquet's page statist
 read only its own terms from each file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import group_indices, labels_where
+from feedsift.functions.arrays import bind, fields_of, group_indices, labels_where
 from feedsift.operators.changes import adjusted_counts, log_name, merge_changes, negated
-from feedsift.plans.joins import broadcast_if_small
 from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf
-from feedsift.search.grams import GRAM_WORDS, WantedGrams
 from feedsift.search.positions import condition_holds, is_word, leaf_holds
-from feedsift.search.text import SearchableText, all_tokens, field_tokens
+from feedsift.search.text import SearchableText, all_tokens, field_tokens, prefixes_of
 from feedsift.sources.store import Commit, Store
 
 _COUNTS = ("doc_count", "occurrence_count")
@@ -34,9 +32,16 @@ def postings(docs: DataFrame) -> DataFrame:
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """Every term with the number of search rows that hold it and its number of occurrences."""
-    in_row = docs.select(F.inline(group_indices(all_tokens())).alias("term", "positions"))
-    return in_row.groupBy("term").agg(
-        F.count("*").alias("doc_count"), F.sum(F.size("positions")).alias("occurrence_count")
+
+    def distinct_then_all(bag: Column) -> Column:
+        return F.struct(F.array_distinct(bag).alias("held"), bag.alias("bag"))
+
+    is_held = F.col("index") < F.size("held")
+    return (
+        docs.select(fields_of(bind(all_tokens(), distinct_then_all)))
+        .select("held", F.posexplode(F.concat("held", "bag")).alias("index", "term"))
+        .groupBy("term")
+        .agg(F.count_if(is_held).alias("doc_count"), F.count_if(~is_held).alias("occurrence_count"))
     )
 
 
@@ -78,15 +83,17 @@ class IndexedText(SearchableText):
     def labelled(self, conditions: Mapping[str, Condition], among: DataFrame | None = None) -> DataFrame:
         leaves = dict.fromkeys(leaf for each in conditions.values() for leaf in each.leaves() if leaf.can_match)
         flags = {leaf: f"leaf_{number}" for number, leaf in enumerate(leaves)}
-        found = self._postings_of({word for leaf in leaves for words in leaf.phrases for word in words})
+        found = self._postings_of({word for leaf in leaves for word in leaf.words})
         if among is not None:
             found = found.join(among, "search_id", "left_semi")
 
-        def positions_of(word: str) -> Column:
+        def positions_of(word: Column) -> Column:
             return F.flatten(F.filter("found", lambda posting: is_word(posting["term"], word))["positions"])
 
         def met_in_field(leaf: Leaf) -> Column:
-            return F.col("field").isin(*leaf.fields) & leaf_holds(leaf, positions_of)
+            is_one_word = len(leaf.words) == 1 and not leaf.initial
+            holds = F.size(positions_of(F.lit(leaf.words[0]))) > 0 if is_one_word else leaf_holds(leaf, positions_of)
+            return F.col("field").isin(*leaf.fields) & holds
 
         def met_in_row(leaf: Leaf) -> Column:
             return F.col(flags[leaf])
@@ -101,28 +108,31 @@ class IndexedText(SearchableText):
         tests = {label: condition_holds(each, met_in_row) for label, each in conditions.items()}
         return rows.select("search_id", F.explode(labels_where(tests)).alias("label"))
 
-    def occurrences(self, wanted: WantedGrams, slots: DataFrame) -> DataFrame:
-        needed = wanted.rows.select(F.explode(F.split("gram", " ")).alias("word"))
-        spellings = F.array("term", *wanted.prefixes_of(F.col("term")))
-        places = (
-            self.postings.select("search_id", "field", "positions", F.explode(spellings).alias("word"))
-            .join(broadcast_if_small(needed, wanted.size_in_bytes * GRAM_WORDS), "word", "left_semi")
-            .join(slots, "search_id")
-            .repartition("block")
-            .select("block", "slot", "field", "word", F.explode("positions").alias("position"))
+    def rows_for(self, words: DataFrame, prefix_lengths: Sequence[int]) -> tuple[DataFrame, Column]:
+        spellings = F.array("term", *prefixes_of("term", prefix_lengths))
+        rows = (
+            self.postings.withColumn("word", F.explode(spellings))
+            .join(words, "word", "left_semi")
+            .repartition("search_id")
+            .groupBy("search_id", "field")
+            .agg(F.collect_list(F.struct("positions", "term")).alias("found"))
         )
-        is_prefix = F.col("word").endswith(PREFIX_MARK)
-        in_field = Window.partitionBy("block", "slot", "field", is_prefix).orderBy("position")
 
-        def word_after(ahead: int) -> Column:
-            adjacent = F.lead("position", ahead).over(in_field) == F.col("position") + ahead
-            return F.when(adjacent, F.lead("word", ahead).over(in_field))
+        def placed(posting: Column) -> Column:
+            return F.transform(posting["positions"], lambda at: F.struct(at.alias("at"), posting["term"].alias("term")))
+
+        def with_blanks(places: Column) -> Column:
+            def up_to(place: Column, index: Column) -> Column:
+                gap = place["at"] - F.coalesce(F.get(places, index - 1)["at"] + 1, F.lit(0))
+                return F.when(gap >= 0, F.array_append(F.array_repeat(F.lit(""), gap), place["term"]))
+
+            return F.flatten(F.array_compact(F.transform(places, up_to)))
 
-        following = {f"word_{ahead}": word_after(ahead) for ahead in range(1, wanted.most_words)}
-        return wanted.find(places.withColumns(following), [F.col(name) for name in ["word", *following]])
+        tokens = bind(F.sort_array(F.flatten(F.transform("found", placed))), with_blanks)
+        return rows, F.array(F.struct("field", tokens.alias("tokens")))
 
     def _postings_of(self, words: set[str]) -> DataFrame:
         """The postings of some words and prefixes, by a filter that reaches the Parquet scan."""
-        prefixes = sorted(word for word in words if word.endswith(PREFIX_MARK))
-        is_listed = F.col("term").isin(sorted(words.difference(prefixes)))
-        return self.postings.where(reduce(or_, [is_word(F.col("term"), word) for word in prefixes], is_listed))
+        prefixes = {word for word in words if word.endswith(PREFIX_MARK)}
+        tests = [F.col("term").startswith(word.removesuffix(PREFIX_MARK)) for word in sorted(prefixes)]
+        return self.postings.where(reduce(or_, tests, F.col("term").isin(sorted(words - prefixes))))

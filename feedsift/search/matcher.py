@@ -1,9 +1,8 @@
 """Matching a whole table of searches against a whole table of rows.
 
 The rows are numbered, and the rows that pass a test are kept as bitmaps of those numbers (slots).
-Every distinct test is looked up once, however many searches use it. A clause is then joined only
-to the blocks in which all of its required tests occur, so a rare word is never paired with the
-many matches of a common one, and a thousand rows are decided per joined row.
+Every distinct test is looked up once, however many searches use it. The searches' clauses are then
+joined to these bitmaps, so that one joined row decides a whole block of rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,89 +10,99 @@ from pyspark.sql import functions as F
 
 from feedsift.functions import bitmaps
 from feedsift.plans.checkpoints import materialize
+from feedsift.plans.ranking import Numbered
 from feedsift.search.clauses import is_text_test
 from feedsift.search.text import SearchableText
 from feedsift.search.text_bitmaps import text_bitmaps
 
+# From this many rows on, it pays to find out first in which blocks a clause can hold at all.
+PRUNING_FROM = 131_072
+
+_LITERAL = ("test", "negated")
+_CLAUSE = ("clause_no", "required")
+
 
 def search_key(*parts: Column) -> Column:
     """A short key that is equal exactly for equal searches."""
     return F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256))
 
 
-def match_bitmaps(searches: DataFrame, slots: DataFrame, text: SearchableText) -> DataFrame:
-    """For each ``search_key`` and ``block``, the ``bits`` of the matching slots and their ``match_count``.
+def match_bitmaps(searches: DataFrame, slots: Numbered, text: SearchableText) -> DataFrame:
+    """For each search and ``block``, the ``bits`` of the matching slots and their ``match_count``.
 
-    ``searches`` has one row per ``search_key`` with its ``clauses`` and, if they use any, its
-    ``groups``. ``slots`` has each row's ``slot``, its ``search_id`` and an array of its ``tags``.
+    ``searches`` has each search's ``clauses`` and, if they use any, its ``groups``. Its first column
+    identifies the search, and all others are passed on. ``slots`` has each row's ``slot``, its ``search_id`` and an
+    array of its ``tags``.
     """
-    slots = slots.withColumn("block", bitmaps.block_of("slot"))
-    literals = _literals(searches)
+    literals = _literals(searches.drop("groups"))
     levels = [_literals(groups) for groups in _groups_by_level(searches)]
     tests = literals.select("test")
     for nested in levels:
         tests = tests.union(nested.select("test"))
 
-    by_text = text_bitmaps(tests.where(is_text_test(F.col("test"))), text, slots.select("block", "slot", "search_id"))
-    tagged = slots.select("block", "slot", F.explode(F.array_compact("tags")).alias("test"))
-    by_tag = tagged.groupBy("test", "block").agg(bitmaps.pack("slot").alias("bits"))
-    passing = materialize(by_text.unionByName(by_tag))
+    tagged = slots.rows.select("slot", F.explode("tags").alias("test")).dropna()
+    by_tag = tagged.groupBy("test", bitmaps.block_of("slot").alias("block")).agg(bitmaps.pack("slot").alias("bits"))
+    passing = materialize(text_bitmaps(tests.where(is_text_test(F.col("test"))), text, slots).unionByName(by_tag))
+
+    prune = slots.total >= PRUNING_FROM
     for nested in levels:
-        passed = _satisfied(nested, passing).select(F.col("search_key").alias("test"), "block", "bits")
+        passed = _satisfied(nested, passing, prune).select(F.col("name").alias("test"), "block", "bits")
         passing = passing.unionByName(materialize(passed))
-    return _satisfied(literals, passing)
+    return _satisfied(literals, passing, prune)
 
 
 def _groups_by_level(searches: DataFrame) -> list[DataFrame]:
-    """The nested groups as searches keyed by their names, innermost first."""
+    """The nested groups as searches of their own, innermost first."""
     if "groups" not in searches.columns:
         return []
-    groups = searches.select(F.inline("groups")).withColumnRenamed("name", "search_key")
+    groups = searches.select(F.inline("groups"))
     depth = groups.agg(F.max("level")).first()[0] or 0
     return [groups.where(F.col("level") == level).distinct() for level in range(1, depth + 1)]
 
 
 def _literals(searches: DataFrame) -> DataFrame:
     """One row per test of each clause, with the number of tests that the clause has ``required``."""
-    clauses = searches.select("search_key", F.posexplode("clauses").alias("clause_no", "clause"))
-    tests = clauses.select(
-        "search_key",
-        "clause_no",
-        F.size("clause.all_of").alias("required"),
-        F.posexplode(F.concat("clause.all_of", "clause.none_of")).alias("test_no", "test"),
+    search = searches.drop("clauses").columns
+    return (
+        searches.selectExpr(*search, "posexplode(clauses) as (clause_no, clause)")
+        .selectExpr("*", "size(clause.all_of) as required")
+        .selectExpr("*", "posexplode(concat(clause.all_of, clause.none_of)) as (test_no, test)")
+        .selectExpr(*search, *_CLAUSE, "test", "test_no >= required as negated")
     )
-    return tests.withColumn("negated", F.col("test_no") >= F.col("required")).drop("test_no")
-
 
-def _satisfied(literals: DataFrame, passing: DataFrame) -> DataFrame:
-    clause = ["search_key", "clause_no", "required"]
-    present = F.count_if(~F.col("negated")).alias("present")
-    complete = F.col("present") == F.col("required")
 
-    # The same bitmaps one level up: for each test, which blocks of a region hold it at all.
-    outline = passing.groupBy("test", bitmaps.block_of("block").alias("region")).agg(
-        bitmaps.pack("block").alias("blocks")
+def _satisfied(literals: DataFrame, passing: DataFrame, prune: bool) -> DataFrame:
+    search = [name for name in literals.columns if name not in _CLAUSE + _LITERAL]
+    looked_up = _worth_trying(literals, passing).join(passing, ["test", "block"]) if prune else literals.join(passing, "test")
+    return (
+        looked_up.repartition(search[0], "block")
+        .groupBy(*search, *_CLAUSE, "block")
+        .agg(F.expr("count_if(not negated) as present"), bitmaps.intersection("bits", invert="negated").alias("bits"))
+        .where("present = required")
+        .groupBy(*search, "block")
+        .agg(bitmaps.union("bits").alias("bits"))
+        .withColumn("match_count", bitmaps.size("bits"))
+        .where("match_count > 0")
     )
-    lookups = (
-        literals.join(outline, "test")
+
+
+def _worth_trying(literals: DataFrame, passing: DataFrame) -> DataFrame:
+    """Each literal once for every ``block`` in which all required tests of its clause occur.
+
+    These are the same bitmaps one level up, with a bit per block. A clause that has one rare test
+    is thus never paired with all the blocks of its common ones.
+    """
+    clause = [name for name in literals.columns if name not in _LITERAL]
+    regions = passing.groupBy("test", bitmaps.block_of("block").alias("region"))
+    return (
+        literals.join(regions.agg(bitmaps.pack("block").alias("blocks")), "test")
         .groupBy(*clause, "region")
         .agg(
-            present,
+            F.expr("count_if(not negated) as present"),
             bitmaps.intersection("blocks", skip="negated").alias("blocks"),
-            F.collect_list(F.struct("test", "negated")).alias("literals"),
+            F.collect_list(F.struct(*_LITERAL)).alias("literals"),
         )
-        .where(complete)
+        .where("present = required")
         .select(*clause, "literals", F.explode(bitmaps.members("region", "blocks")).alias("block"))
         .select(*clause, "block", F.inline("literals"))
     )
-    return (
-        lookups.join(passing, ["test", "block"])
-        .repartition("search_key", "block")
-        .groupBy(*clause, "block")
-        .agg(present, bitmaps.intersection("bits", invert="negated").alias("bits"))
-        .where(complete)
-        .groupBy("search_key", "block")
-        .agg(bitmaps.union("bits").alias("bits"))
-        .withColumn("match_count", bitmaps.size("bits"))
-        .where(F.col("match_count") > 0)
-    )

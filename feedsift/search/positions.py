@@ -1,4 +1,8 @@
-"""Conditions as column expressions over the positions at which words occur in one field."""
+"""Conditions as column expressions over the positions at which words occur in one field.
+
+Phrases are given as an array of strings, their words joined by spaces, so the same expressions
+serve a single search and a table of them.
+"""
 
 from collections.abc import Callable
 
@@ -6,16 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import bind, indices_where
-from feedsift.search.conditions import PREFIX_MARK, AllOf, Condition, Leaf, Phrase, Without
+from feedsift.search.conditions import PREFIX_MARK, AllOf, Condition, Leaf, Without
 
-WordPositions = Callable[[str], Column]
+WordPositions = Callable[[Column], Column]
 
 _LONG_AGO = -(2**40)
 
 
-def is_word(token: Column, word: str) -> Column:
+def is_word(token: Column, word: Column) -> Column:
     """Whether ``token`` is ``word``, or starts with it if it is marked as a prefix."""
-    return token.startswith(word.removesuffix(PREFIX_MARK)) if word.endswith(PREFIX_MARK) else token == word
+    mark = F.lit(PREFIX_MARK)
+    return (token == word) | (F.endswith(word, mark) & F.startswith(token, F.rtrim(word, mark)))
 
 
 def positions_in(tokens: Column) -> WordPositions:
@@ -23,59 +28,42 @@ def positions_in(tokens: Column) -> WordPositions:
     return lambda word: indices_where(tokens, lambda token: is_word(token, word))
 
 
-def shifted(positions: Column, offset: Column | int) -> Column:
-    """Where a phrase would start, given where its part at ``offset`` occurs."""
-    return F.transform(positions, lambda position: position - offset)
-
-
-def spans(starts_by_part: Column, length: Column | int) -> Column:
-    """A phrase's occurrences as ``array<struct<start, stop>>``: the starts on which all its parts agree."""
-    starts = bind(starts_by_part, lambda lists: F.aggregate(lists, lists[0], F.array_intersect))
-    return F.transform(starts, lambda start: F.struct(start.alias("start"), (start + length).alias("stop")))
-
+def occurrences(phrases: Column, positions_of: WordPositions) -> Column:
+    """Where the phrases occur, in text order, as ``array<struct<start, stop, phrase>>``."""
 
-def phrase_spans(words: Phrase, positions_of: WordPositions) -> Column:
-    """The occurrences of a given phrase."""
-    starts = [shifted(positions_of(word), offset) for offset, word in enumerate(words)]
-    return spans(F.array(*starts), len(words))
+    def implied_starts(word: Column, offset: Column) -> Column:
+        return F.transform(positions_of(word), lambda position: position - offset)
 
+    def of_phrase(phrase: Column, number: Column) -> Column:
+        def agreed(starts_by_word: Column) -> Column:
+            starts = F.aggregate(starts_by_word, F.get(starts_by_word, 0), F.array_intersect)
+            return F.transform(starts, lambda start: F.struct(start, start + F.size(starts_by_word), number))
 
-def in_text_order(spans_by_phrase: Column) -> Column:
-    """The occurrences of several phrases as one sorted ``array<struct<start, stop, phrase>>``."""
+        return bind(F.transform(F.split(phrase, " "), implied_starts), agreed)
 
-    def labelled(occurrences: Column, number: Column) -> Column:
-        return F.transform(occurrences, lambda span: span.withField("phrase", number))
+    spans = F.sort_array(F.flatten(F.transform(phrases, of_phrase)))
+    return spans.cast("array<struct<start: int, stop: int, phrase: int>>")
 
-    return F.sort_array(F.flatten(F.transform(spans_by_phrase, labelled)))
 
-
-def stand_together(spans_by_phrase: Column, distance: Column | int) -> Column:
-    """Whether every phrase occurs with at most ``distance`` tokens from the first to the last.
+def stand_together(phrases: Column, distance: Column, initial: Column, positions_of: WordPositions) -> Column:
+    """Whether every phrase occurs, with at most ``distance`` tokens from the first to the last.
 
     One pass over the occurrences remembers where each phrase last ended. The memory turns null as
     soon as all of those ends are close enough, so the cost is linear however often words repeat.
+    With ``initial``, only an occurrence at the first token counts.
     """
 
     def step(ends: Column, hit: Column) -> Column:
         updated = F.transform(ends, lambda end, number: F.when(number == hit["phrase"], hit["stop"]).otherwise(end))
         return F.when(hit["start"] - F.array_min(updated) > distance, updated)
 
-    def sweep(phrases: Column) -> Column:
-        unseen = F.array_repeat(F.lit(_LONG_AGO), F.size(phrases))
-        return F.aggregate(in_text_order(phrases), unseen, step).isNull()
-
-    return bind(spans_by_phrase, sweep)
-
-
-def opens_field(occurrences: Column) -> Column:
-    """Whether one of a phrase's occurrences starts at the first token."""
-    return F.array_contains(occurrences["start"], 0)
+    hits = F.filter(occurrences(phrases, positions_of), lambda hit: ~initial | (hit["start"] == 0))
+    return F.isnull(F.aggregate(hits, F.array_repeat(F.lit(_LONG_AGO), F.size(phrases)), step))
 
 
 def leaf_holds(leaf: Leaf, positions_of: WordPositions) -> Column:
     """Whether one field meets a leaf."""
-    occurrences = [phrase_spans(words, positions_of) for words in leaf.phrases]
-    return opens_field(occurrences[0]) if leaf.initial else stand_together(F.array(*occurrences), leaf.distance)
+    return stand_together(F.lit(list(leaf.phrases)), F.lit(leaf.distance), F.lit(leaf.initial), positions_of)
 
 
 def condition_holds(condition: Condition, test_leaf: Callable[[Leaf], Column]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.arrays import bind
 from feedsift.functions.tokens import fold, separators, written_tokens
 from feedsift.search.conditions import Condition
-from feedsift.search.positions import in_text_order, phrase_spans, positions_in
+from feedsift.search.positions import occurrences, positions_in
 
 # The length of an excerpt, and the marks around its hits and at its cut ends.
 EXCERPT_TOKENS = 32
@@ -14,8 +14,6 @@ HIT_OPEN = "["
 HIT_CLOSE = "]"
 ELLIPSIS = "..."
 
-_SPANS_BY_PHRASE = "array<array<struct<start: int, stop: int>>>"
-
 
 def snippet(condition: Condition, field: str = "body", length: int = EXCERPT_TOKENS) -> Column:
     """Excerpt a search row's ``field`` as ``struct<hit_count, excerpt_tokens, matched_text>``.
@@ -26,11 +24,10 @@ def snippet(condition: Condition, field: str = "body", length: int = EXCERPT_TOK
     """
     text = F.col(field)
     leaves = [leaf for leaf in condition.leaves(negated=False) if leaf.can_match and field in leaf.fields]
-    phrases = list(dict.fromkeys(words for leaf in leaves for words in leaf.phrases))
+    phrases = list(dict.fromkeys(phrase for leaf in leaves for phrase in leaf.phrases))
 
     def find_hits(folded: Column) -> Column:
-        by_phrase = F.array(*[phrase_spans(words, positions_in(folded)) for words in phrases])
-        return in_text_order(by_phrase.cast(_SPANS_BY_PHRASE))
+        return occurrences(F.lit(phrases).cast("array<string>"), positions_in(folded))
 
     def excerpt(written: Column, hits: Column) -> Column:
         count = F.least(F.size(written), F.lit(length))

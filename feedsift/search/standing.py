@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedsift.functions import bitmaps
 from feedsift.plans.checkpoints import materialize
 from feedsift.plans.joins import salted_join
-from feedsift.plans.ranking import number_rows
+from feedsift.plans.ranking import Numbered, number_rows
 from feedsift.search import clauses
 from feedsift.search.batch import structured_requests
 from feedsift.search.matcher import match_bitmaps, search_key
@@ -30,8 +30,8 @@ def update_tallies(commit: Commit, watchers: DataFrame, changes: DataFrame) -> N
     store = commit.store
     is_first = "tallies" not in store.tables()
     upserts = changes.where(F.col("change_kind") == "upsert").dropDuplicates(["change_id"])
-    versions = number_rows(upserts, [F.desc("changed_at"), F.desc("change_id")], "slot").rows
-    matches = materialize(_matching_versions(watchers, versions))
+    versions, count = number_rows(upserts, [F.desc("changed_at"), F.desc("change_id")], "slot")
+    matches = materialize(_matching_versions(watchers, versions, count))
     slots = bitmaps.members("block", "bits")
 
     pairs = matches.select("search_key", F.explode(slots).alias("slot")).join(versions, "slot")
@@ -51,9 +51,9 @@ def update_tallies(commit: Commit, watchers: DataFrame, changes: DataFrame) -> N
     commit.replace("tallies", tallies.fillna({"match_count": 0}))
 
 
-def _matching_versions(watchers: DataFrame, versions: DataFrame) -> DataFrame:
+def _matching_versions(watchers: DataFrame, versions: DataFrame, count: int) -> DataFrame:
     """Match the searches against the versions, each taken as a search row of its own."""
     own_id = F.col("slot").alias("search_id")
     slots = versions.select("slot", own_id, F.array(clauses.feed_tag(F.col("feed_name"))).alias("tags"))
     searches = watchers.select("search_key", "clauses").distinct()
-    return match_bitmaps(searches, slots, ScannedText(versions.select(own_id, *SEARCH_FIELDS)))
+    return match_bitmaps(searches, Numbered(slots, count), ScannedText(versions.select(own_id, *SEARCH_FIELDS)))

@@ -3,15 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import bind, labels_where
 from feedsift.functions.tokens import tokens
-from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf, Phrase
-from feedsift.search.grams import WantedGrams
+from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf
 from feedsift.search.positions import condition_holds, leaf_holds, positions_in
 from feedsift.sources.tables import SEARCH_FIELDS
 
@@ -34,14 +33,30 @@ class SearchableText(ABC):
         """Test several conditions in one pass: a row's id and ``label`` for each one that it meets."""
 
     @abstractmethod
-    def occurrences(self, wanted: WantedGrams, slots: DataFrame) -> DataFrame:
-        """Every occurrence of a wanted gram in the rows that ``slots`` (block, slot, search_id) link to."""
+    def rows_for(self, words: DataFrame, prefix_lengths: Sequence[int]) -> tuple[DataFrame, Column]:
+        """Rows to search for a table of ``word`` values, and an expression for their ``struct<field, tokens>`` array.
+
+        Only those words and prefixes need be in their places; any other token may be blank.
+        """
+
+
+def tokenized_fields(fields: Sequence[str] = SEARCH_FIELDS) -> Column:
+    """A search row's fields as ``array<struct<field, tokens>>``."""
+
+    def tokenized(name: Column, text: Column) -> Column:
+        return F.struct(name.alias("field"), tokens(text).alias("tokens"))
+
+    return F.zip_with(F.lit(list(fields)), F.array(*fields), tokenized)
 
 
 def field_tokens(docs: DataFrame, *keys: str, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
     """One row per search row and field: the ``keys``, ``field`` and the array ``tokens``."""
-    tokenized = [F.struct(F.lit(name).alias("field"), tokens(F.col(name)).alias("tokens")) for name in fields]
-    return docs.select(*keys, F.inline(F.array(*tokenized)))
+    return docs.select(*keys, F.inline(tokenized_fields(fields)))
+
+
+def prefixes_of(token: str, lengths: Sequence[int]) -> list[Column]:
+    """The starts of the token in a column, marked as prefixes; null where it is too short."""
+    return [F.expr(f"if(length({token}) >= {size}, left({token}, {size}) || '{PREFIX_MARK}', null)") for size in lengths]
 
 
 def all_tokens(fields: Sequence[str] = SEARCH_FIELDS) -> Column:
@@ -51,32 +66,30 @@ def all_tokens(fields: Sequence[str] = SEARCH_FIELDS) -> Column:
 
 def labels_met(conditions: Mapping[str, Condition]) -> Column:
     """The labels of the conditions that a search row meets. Each field is tokenized at most once."""
-    used = {field for condition in conditions.values() for leaf in condition.leaves() for field in leaf.fields}
-    spaced = [F.concat_ws(" ", F.lit(""), tokens(F.col(field)), F.lit("")).alias(field) for field in sorted(used)]
+    used = sorted({field for condition in conditions.values() for leaf in condition.leaves() for field in leaf.fields})
+
+    def spaced(text: Column) -> Column:
+        return F.concat_ws(" ", F.lit(""), tokens(text), F.lit(""))
 
-    def labels(row: Column) -> Column:
+    def labels(texts: Column) -> Column:
         def test_leaf(leaf: Leaf) -> Column:
-            return reduce(or_, [_field_meets(row[field], leaf) for field in leaf.fields])
+            chosen = F.array(*[F.get(texts, used.index(field)) for field in leaf.fields])
+            return F.exists(chosen, lambda text: _field_meets(text, leaf))
 
         return labels_where({label: condition_holds(each, test_leaf) for label, each in conditions.items()})
 
-    return bind(F.struct(*spaced), labels)
+    return bind(F.transform(F.array(*used), spaced), labels)
 
 
 def _field_meets(spaced: Column, leaf: Leaf) -> Column:
     """Test a field whose tokens all stand between spaces. Most leaves need only a substring search."""
     search = spaced.startswith if leaf.initial else spaced.contains
-    found = reduce(and_, [search(_needle(words)) for words in leaf.phrases])
-    if len(leaf.phrases) == 1 and PREFIX_MARK not in "".join(leaf.phrases[0][:-1]):
+    found = reduce(and_, [search(f" {phrase} ".partition(PREFIX_MARK)[0]) for phrase in leaf.phrases])
+    if len(leaf.phrases) == 1 and PREFIX_MARK not in leaf.phrases[0][:-1]:
         return found
     return found & bind(F.split(F.trim(spaced), " "), lambda words: leaf_holds(leaf, positions_in(words)))
 
 
-def _needle(words: Phrase) -> str:
-    """The spaced text of a phrase, up to its first prefix mark."""
-    return f" {' '.join(words)} ".partition(PREFIX_MARK)[0]
-
-
 class ScannedText(SearchableText):
     """Search rows that are tokenized as they are read. Testing a condition then needs no shuffle."""
 
@@ -91,9 +104,5 @@ class ScannedText(SearchableText):
         docs = self.docs if among is None else self.docs.join(among, self._keys, "left_semi")
         return docs.select(*self._keys, F.explode(labels_met(conditions)).alias("label"))
 
-    def occurrences(self, wanted: WantedGrams, slots: DataFrame) -> DataFrame:
-        # Text is far smaller than its tokens, so it is moved to its block before it is tokenized.
-        fields = field_tokens(self.docs.join(slots, "search_id").repartition("block"), "block", "slot")
-        places = fields.select("*", F.posexplode("tokens").alias("position", "word"))
-        following = [F.get("tokens", F.col("position") + ahead) for ahead in range(1, wanted.most_words)]
-        return wanted.find(places, [F.col("word"), *following], wanted.prefixes_of(F.col("word")))
+    def rows_for(self, words: DataFrame, prefix_lengths: Sequence[int]) -> tuple[DataFrame, Column]:
+        return self.docs, tokenized_fields()

@@ -1,78 +1,136 @@
-"""Which articles pass each text test of a table of searches, found in one pass over the text."""
+"""Which rows pass each text test of a table of searches, found in one pass over the text.
 
-from pyspark.sql import Column, DataFrame
+Tests are joined to the text on a gram: a few consecutive tokens, or one prefix. That keeps a word
+like "the" from meeting every phrase that contains it. A word, prefix or short phrase is its own
+gram. Any other test is joined on its longest gram and then checked on the tokens around it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions import bitmaps
-from feedsift.functions.arrays import bind, fields_of
-from feedsift.plans.checkpoints import materialize
-from feedsift.plans.joins import salted_join
+from feedsift.functions.arrays import fields_of
+from feedsift.plans.checkpoints import materialize_measured
+from feedsift.plans.ranking import Numbered
 from feedsift.search.clauses import LEAF_SCHEMA
-from feedsift.search.grams import WantedGrams, grams_of
-from feedsift.search.positions import opens_field, shifted, spans, stand_together
-from feedsift.search.text import SearchableText
-from feedsift.sources.tables import SEARCH_FIELDS
+from feedsift.search.positions import positions_in, stand_together
+from feedsift.search.text import SearchableText, prefixes_of
 
+GRAM_WORDS = 5
+BROADCAST_BYTES = 128 * 1024 * 1024
+ROWS_PER_TASK = 65_536
 
-def text_bitmaps(tests: DataFrame, text: SearchableText, slots: DataFrame) -> DataFrame:
-    """For each ``test`` and ``block``, the ``bits`` of the slots whose search row passes it.
+_LONGEST_FIELD = 2**30 - 1
 
-    A word, prefix or short phrase is a gram, and its occurrences are its answer. Longer phrases,
-    proximity, field limits and first-token marks are then checked on the positions of their grams.
-    """
-    leaves = tests.distinct().select("test", fields_of(_leaf_of(F.col("test"))))
-    leaves = leaves.withColumn("grams", F.array_distinct(F.flatten("phrases.parts")["gram"]))
-    leaves = materialize(leaves.withColumn("positional", F.col("grams") != F.array("test")))
-    uses = leaves.select("positional", F.explode("grams").alias("gram"))
-    wanted = WantedGrams.measure(uses.groupBy("gram").agg(F.bool_or("positional").alias("positional")))
-
-    occurrences = text.occurrences(wanted, slots)
-    bits = bitmaps.pack("slot").alias("bits")
-    if not wanted.any_positional:
-        return occurrences.groupBy(F.col("gram").alias("test"), "block").agg(bits)
-
-    place = F.when(F.col("positional"), F.struct("slot", "field", "position")).alias("place")
-    found = materialize(occurrences.groupBy("gram", "block", place).agg(bits))
-    direct = found.groupBy(F.col("gram").alias("test"), "block").agg(bitmaps.union("bits").alias("bits"))
-    places = found.where(F.col("place").isNotNull()).select("gram", "place.*")
-    passed = _passing_slots(leaves.where("positional"), places)
-    return direct.unionByName(passed.groupBy("test", bitmaps.block_of("slot").alias("block")).agg(bits))
-
-
-def _leaf_of(test: Column) -> Column:
-    """A text test as ``struct<phrases, distance, initial, fields>``, each phrase covered with grams."""
-    plain = F.struct(
-        F.array(test).alias("phrases"),
-        F.lit(0).alias("distance"),
-        F.lit(False).alias("initial"),
-        F.lit(list(SEARCH_FIELDS)).alias("fields"),
+# From the start of each word: the word if it is a prefix, or else the whole words that follow in its phrase.
+_GRAM_AT_EACH_WORD = rf"(?<![^ |])(?=([^ |*]++\*|[^ |*]++(?: [^ |*]++(?!\*)){{0,{GRAM_WORDS - 1}}}))"
+
+
+def text_bitmaps(tests: DataFrame, text: SearchableText, slots: Numbered) -> DataFrame:
+    """For each ``test`` and ``block``, the ``bits`` of the slots whose search row passes it."""
+    leaves, (size_in_bytes, gram_sizes, prefix_lengths, any_checked) = materialize_measured(
+        _leaves(tests.distinct()),
+        F.expr("coalesce(sum(5 * octet_length(test) + 200), 0)"),
+        F.expr("array_union(collect_set(size(gram)), array(1))"),
+        F.expr("collect_set(length(stem))"),
+        F.expr("bool_or(not is_whole)"),
     )
-    described = F.when(test.startswith("{"), F.from_json(test, LEAF_SCHEMA)).otherwise(plain)
-    return bind(described, lambda leaf: leaf.withField("phrases", F.transform(leaf["phrases"], grams_of)))
+    # Spark's size estimates do not grow with explode, so the join strategy is chosen here.
+    is_small = size_in_bytes <= BROADCAST_BYTES
+    strategy = "broadcast" if is_small else "merge"
+
+    rows, tokenized = text.rows_for(leaves.selectExpr("explode(words) as word").hint(strategy), prefix_lengths)
+    fields = _by_block(rows, slots).select("task", "block", "slot", F.inline(tokenized))
+    hits = _join_on_grams(fields, leaves.hint(strategy), gram_sizes, prefix_lengths)
+    if not any_checked:
+        return hits.groupBy("test", "task", "block").agg(bitmaps.pack("slot").alias("bits")).drop("task")
+    # A shuffled row must not carry its whole field along, so then the tokens are joined back.
+    return _checked(hits if is_small else hits.drop("task", "block", "tokens").join(fields, ["slot", "field"]))
 
 
-def _passing_slots(leaves: DataFrame, places: DataFrame) -> DataFrame:
-    """Check each leaf in just the fields that hold its rarest gram."""
-    rarest = (
-        leaves.select("test", F.explode("grams").alias("gram"))
-        .join(places.groupBy("gram").count(), "gram", "left")
-        .groupBy("test")
-        .agg(F.min_by("gram", F.struct(F.coalesce("count", F.lit(0)), "gram")).alias("gram"))
+def _leaves(tests: DataFrame) -> DataFrame:
+    """Spell the tests out, each with its ``gram`` and with what a check around that gram needs.
+
+    A gram that is a prefix has a ``stem``. A match lies within ``reach`` tokens of the gram, and
+    includes the ``companion`` word if there is one.
+    """
+    described = F.when(F.col("test").startswith("{"), F.from_json("test", LEAF_SCHEMA))
+    return (
+        tests.select("test", fields_of(described))
+        .selectExpr(
+            "test",
+            "coalesce(phrases, array(test)) as phrases",
+            "coalesce(distance, 0) as distance",
+            "coalesce(initial, false) as initial",
+            "fields",
+        )
+        .withColumn("grams", F.regexp_extract_all(F.array_join("phrases", "|"), F.lit(_GRAM_AT_EACH_WORD), 1))
+        .selectExpr(
+            "* except (grams)",
+            "split(array_max(transform(grams, gram -> struct(length(gram), gram))).gram, ' ') as gram",
+            "split(array_join(phrases, ' '), ' ') as words",
+        )
+        .selectExpr(
+            "*",
+            "test = array_join(gram, ' ') as is_whole",
+            "nullif(rtrim('*', gram[0]), gram[0]) as stem",
+            f"int(least(bigint(distance) + size(words), {_LONGEST_FIELD})) as reach",
+            "get(filter(array_except(words, gram), word -> not endswith(word, '*')), 0) as companion",
+        )
     )
-    in_field = places.groupBy("slot", "field", "gram").agg(F.collect_list("position").alias("positions"))
-    fields = in_field.groupBy("slot", "field").agg(
-        F.map_from_entries(F.collect_list(F.struct("gram", "positions"))).alias("found")
+
+
+def _by_block(rows: DataFrame, slots: Numbered) -> DataFrame:
+    """Move the text to its block, which is far cheaper than moving its tokens there afterwards."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + slots.total // (cores * ROWS_PER_TASK))
+    numbered = slots.rows.select("search_id", "slot", bitmaps.block_of("slot").alias("block"))
+    return rows.join(numbered, "search_id").selectExpr("*", f"int(block % {tasks}) as task").repartitionById(tasks, "task")
+
+
+def _join_on_grams(
+    fields: DataFrame, leaves: DataFrame, gram_sizes: Sequence[int], prefix_lengths: Sequence[int]
+) -> DataFrame:
+    """Pair each position of each field with the leaves whose gram begins there.
+
+    The join key is a hash, which is much cheaper to make than the gram's text. The tokens themselves
+    are compared only where the hashes agree.
+    """
+    run = [f"token_{ahead}" for ahead in range(max(gram_sizes))]
+    following = list(enumerate(run))[1:]
+    places = fields.selectExpr("*", "posexplode(tokens) as (position, token_0)").selectExpr(
+        "*", *[f"get(tokens, position + {ahead}) as {token}" for ahead, token in following]
     )
-    candidates = salted_join(in_field.drop("positions"), rarest.join(leaves, "test"), "gram", spread_by="slot")
+    hashes = [F.xxhash64(*run[:size]) for size in gram_sizes] + [*map(F.xxhash64, prefixes_of(run[0], prefix_lengths))]
+    agreement = [
+        "gram_hash = xxhash64(gram)",
+        "if(stem is null, token_0 = gram[0], startswith(token_0, stem))",
+        *[f"(size(gram) <= {ahead} or {token} = get(gram, {ahead}))" for ahead, token in following],
+    ]
+    return places.withColumn("gram_hash", F.explode(F.array(*hashes))).join(leaves, F.expr(" and ".join(agreement)))
 
-    def occurrences(phrase: Column) -> Column:
-        def starts(part: Column) -> Column:
-            return shifted(F.coalesce(F.col("found")[part["gram"]], F.array()), part["offset"])
 
-        return spans(F.transform(phrase["parts"], starts), phrase["length"])
+def _checked(hits: DataFrame) -> DataFrame:
+    """The bitmaps of the hits that are a whole test, or around which the rest of their test holds.
 
-    by_phrase = F.transform("phrases", occurrences)
-    is_close = stand_together(by_phrase, F.col("distance"))
-    holds = F.when(F.col("initial"), opens_field(by_phrase[0])).otherwise(is_close)
-    allowed = candidates.where(F.array_contains("fields", F.col("field")))
-    return allowed.join(fields, ["slot", "field"]).where(holds).select("test", "slot")
+    Cheap tests in generated code come first, and only a short stretch of tokens leaves that code.
+    """
+    nearby = "slice(tokens, greatest(position - reach, 0) + 1, 2 * reach + 1)"
+    is_plausible = f"""(fields is null or array_contains(fields, field))
+        and (not initial or position <= reach)
+        and (companion is null or array_contains({nearby}, companion))"""
+    rest = F.col("rest")
+    holds = stand_together(rest["phrases"], rest["distance"], rest["initial"], positions_in(rest["nearby"]))
+    return (
+        hits.where(f"if(is_whole, true, {is_plausible})")
+        .selectExpr("*", f"if(is_whole, null, struct({nearby} as nearby, phrases, distance, initial)) as rest")
+        .groupBy("test", "task", "block", "rest")
+        .agg(bitmaps.pack("slot").alias("bits"))
+        .select("test", "task", "block", "bits", fields_of(F.struct((rest.isNull() | holds).alias("passes"))))
+        .where("passes")
+        .groupBy("test", "task", "block")
+        .agg(bitmaps.union("bits").alias("bits"))
+        .drop("task")
+    )
