@@ -15,8 +15,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def computed_once(value: Column, name: str) -> Column:
+    """Select a costly ``value`` as a column that Spark cannot copy into later filters or projections."""
+    return F.explode(F.array(value)).alias(name)
+
+
 def fields_of(struct: Column) -> Column:
-    """Select a struct's fields as columns. Unlike ``struct.*``, no later filter makes Spark compute it twice."""
+    """Select a struct's fields as columns. As with :func:`computed_once`, it is evaluated once per row."""
     return F.inline(F.array(struct))
 
 
@@ -25,30 +30,11 @@ def indices_where(values: Column, test: Callable[[Column], Column]) -> Column:
     return F.array_compact(F.transform(values, lambda value, index: F.when(test(value), index)))
 
 
+def longest(texts: Column | str) -> Column:
+    """The longest of some strings; of equally long ones, the last in code point order."""
+    return F.array_max(F.transform(texts, lambda text: F.struct(F.length(text), text.alias("text"))))["text"]
+
+
 def labels_where(tests: Mapping[str, Column]) -> Column:
     """The labels whose test is true for the row."""
     return F.array_compact(F.array(*[F.when(test, label) for label, test in tests.items()]))
-
-
-def group_indices(values: Column) -> Column:
-    """Each distinct element with its ascending indices, as ``array<struct<value, indices>>``.
-
-    Grouping inside the row saves the shuffle that ``explode`` and ``groupBy`` would need.
-    """
-
-    def runs(ordered: Column) -> Column:
-        def differs_from_previous(at: Column) -> Column:
-            return ~F.get(ordered, at)["value"].eqNullSafe(F.get(ordered, at - 1)["value"])
-
-        def run(start: Column, stop: Column) -> Column:
-            indices = F.slice(ordered, start + 1, stop - start)["index"]
-            return F.struct(ordered[start]["value"].alias("value"), indices.alias("indices"))
-
-        def between(edges: Column) -> Column:
-            count = F.greatest(F.size(edges) - 1, F.lit(0))
-            return F.zip_with(F.slice(edges, 1, count), F.slice(edges, 2, count), run)
-
-        return bind(F.filter(F.sequence(F.lit(0), F.size(ordered)), differs_from_previous), between)
-
-    indexed = F.transform(values, lambda value, index: F.struct(value.alias("value"), index.alias("index")))
-    return bind(F.sort_array(indexed), runs)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.errors import FeedsiftError
 from feedsift.operators import readers
+from feedsift.operators.changes import start_over
 from feedsift.sources.reader_files import FILE_TAGS, read_database_files, unpack
 from feedsift.sources.store import Store
 from feedsift.sources.tables import read_table
@@ -22,8 +23,8 @@ def import_database(spark: SparkSession, db_file: str, output_dir: str) -> DataF
         problem = reports[0].problem if len(reports) == 1 else "it is not one file with content"
         raise FeedsiftError(f"Cannot import {db_file}: {problem}")
     with Store(spark, output_dir).commit() as commit:
-        commit.replace("articles", tables.articles.drop(*FILE_TAGS).repartition("article_id"))
-        commit.replace("search_docs", tables.search_docs.drop(*FILE_TAGS).repartition("search_id"))
+        start_over(commit, "articles", tables.articles.drop(*FILE_TAGS).repartition("article_id"))
+        start_over(commit, "search_docs", tables.search_docs.drop(*FILE_TAGS).repartition("search_id"))
     return tables.files
 
 

@@ -35,7 +35,8 @@ def search_expansions(docs: DataFrame, least_occurrences: int = LEAST_OCCURRENCE
     """For every word that occurs often enough in titles and bodies, its best alternatives in order."""
     texts = field_tokens(docs, fields=["title", "body"])
     usage = texts.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count("*").alias("occurrences"))
-    words, (total,) = materialize_measured(usage.where(F.col("occurrences") >= least_occurrences), F.sum("occurrences"))
+    regular = usage.where(F.col("occurrences") >= least_occurrences)
+    words, (total,) = materialize_measured(regular, F.sum("occurrences"))
     profiles = materialize(_profiles(texts, words, total))
     offered = profiles.orderBy(F.desc("occurrences"), "term").limit(OFFERED_WORDS).toArrow()
     model = docs.sparkSession.sparkContext.broadcast(

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import fields_of
+from feedsift.functions.arrays import computed_once
 from feedsift.plans.checkpoints import materialize_counted
 from feedsift.plans.ranking import top_per_group
 from feedsift.search.text import all_tokens
@@ -50,7 +50,7 @@ class _Vocabulary(NamedTuple):
 
 def topic_clusters(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     """A ``topic`` and its ``topic_words`` for every search row that has a token in its title or body."""
-    tokenized = docs.select("search_id", fields_of(F.struct(all_tokens(["title", "body"]).alias("bag"))))
+    tokenized = docs.select("search_id", computed_once(all_tokens(["title", "body"]), "bag"))
     bags, row_count = materialize_counted(tokenized.where(F.size("bag") > 0))
 
     vocabulary = _choose_vocabulary(bags, row_count, topics * TERMS_PER_TOPIC)

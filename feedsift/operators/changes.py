@@ -29,6 +29,12 @@ def log_name(table: str) -> str:
     return f"{table}_log"
 
 
+def start_over(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a table and forget the changes that were merged into it, so that they can be applied anew."""
+    commit.forget(log_name(table))
+    return commit.replace(table, rows)
+
+
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     """Each key's last upsert or delete: the greatest ``changed_at``, then the greatest ``change_id``."""
     known = changes.where(F.col("change_kind").isin("upsert", "delete"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions import markup
-from feedsift.functions.arrays import group_indices
 from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
+from feedsift.plans.grouping import explode_grouped
 from feedsift.plans.joins import salted_join
 
 DAMPING = 0.85
@@ -17,8 +17,8 @@ RANK_TOLERANCE = 1e-9
 def article_links(articles: DataFrame) -> DataFrame:
     """Each article's distinct links, with the smallest id among the articles at that URL, if any."""
     urls = markup.link_urls(markup.inflate("html_zlib")["html"])
-    found = articles.select("article_id", F.inline(group_indices(urls)).alias("link_url", "places"))
-    counted = found.select("article_id", "link_url", F.size("places").alias("link_count"))
+    found = explode_grouped(articles, urls, "article_id")
+    counted = found.selectExpr("article_id", "value as link_url", "size(indices) as link_count")
     links, count = materialize_counted(counted)
     targets = articles.groupBy(F.col("url").alias("link_url")).agg(F.min("article_id").alias("target_id"))
     resolved = salted_join(links, targets, "link_url", "left", spread_by="article_id", row_count=count)
@@ -56,9 +56,11 @@ def link_rank(article_ids: DataFrame, edges: DataFrame, tolerance: float = RANK_
             break
         senders = arrived.join(outgoing, "article_id")
 
-    gained = reduce(DataFrame.unionByName, received).groupBy("article_id")
+    # Every link carries weight on the first hop, so the most senders an article ever has are its in-links.
+    hops = reduce(DataFrame.unionByName, received)
+    gains = hops.groupBy("article_id").agg(F.sum("weight").alias("gain"), F.max("senders").alias("in_links"))
     return (
-        article_ids.join(gained.agg(F.sum("weight").alias("gain"), F.max("senders").alias("in_links")), "article_id", "left")
+        article_ids.join(gains, "article_id", "left")
         .join(outgoing.select("article_id", F.size("targets").cast("long").alias("out_links")), "article_id", "left")
         .fillna(0)
         .withColumn("score", (1 + F.col("gain")) * (article_count / total if total else 1.0))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import bind
+from feedsift.functions.arrays import bind, computed_once
 from feedsift.functions.tokens import tokens
 from feedsift.plans.checkpoints import materialize
 from feedsift.plans.ranking import top_per_group
@@ -67,10 +67,13 @@ def spelling_suggestions(search_requests: DataFrame, terms: DataFrame) -> DataFr
 
 
 def _of_similar_length(rows: DataFrame, text: Column, others: DataFrame, other_text: Column) -> DataFrame:
-    """The rows whose text is within one character of the length of some other row's."""
+    """The rows whose text is within one character of the length of some other row's.
+
+    It takes n²/2 characters of text to make n different lengths, so the lengths are few enough to broadcast.
+    """
     lengths = F.sequence(F.length(other_text) - 1, F.length(other_text) + 1)
     reachable = others.select(F.explode(lengths).alias("length")).distinct()
-    return rows.join(reachable, F.length(text) == F.col("length"), "left_semi")
+    return rows.join(F.broadcast(reachable), F.length(text) == F.col("length"), "left_semi")
 
 
 def _edits(word: Column, removed: int, inserted: str) -> Column:
@@ -90,7 +93,7 @@ def _short(pattern: Column) -> Column:
 def approx_frequent_phrases(docs: DataFrame) -> DataFrame:
     """The bodies' most frequent two-word phrases, counted by a sketch so that no phrase is shuffled."""
     phrases = (
-        docs.select(F.explode(F.array(tokens(F.col("body")))).alias("tokens"))
+        docs.select(computed_once(tokens(F.col("body")), "tokens"))
         .select("tokens", F.posexplode("tokens").alias("position", "word"))
         .select(F.concat("word", F.lit(" "), F.get("tokens", F.col("position") + 1)).alias("phrase"))
         .dropna()

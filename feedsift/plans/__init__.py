@@ -1 +1 @@
-"""Plan shapes that the operators share: checkpoints, skew-proof joins and ranking."""
+"""Plan shapes that the operators share: checkpoints, skew-proof joins, grouping and ranking."""

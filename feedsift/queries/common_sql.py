@@ -27,7 +27,7 @@ def tokens(text: str) -> str:
         lambda written: lower(CASE WHEN strlen(written) = length(written) THEN written ELSE array_to_string(
             list_transform(
                 regexp_extract_all(written, '\p{{Latin}}[\x{{300}}-\x{{36f}}]*|.'),
-                lambda letter: CASE WHEN regexp_matches(letter, '\p{{Latin}}') THEN strip_accents(letter) ELSE letter END
+                lambda letter: if(regexp_matches(letter, '\p{{Latin}}'), strip_accents(letter), letter)
             ), '') END))"""
 
 

@@ -12,8 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import bind, fields_of, group_indices, labels_where
-from feedsift.operators.changes import adjusted_counts, log_name, merge_changes, negated
+from feedsift.functions.arrays import bind, fields_of, labels_where
+from feedsift.operators.changes import adjusted_counts, log_name, merge_changes, negated, start_over
+from feedsift.plans.grouping import explode_grouped
 from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf
 from feedsift.search.positions import condition_holds, is_word, leaf_holds
 from feedsift.search.text import SearchableText, all_tokens, field_tokens, prefixes_of
@@ -24,10 +25,10 @@ _COUNTS = ("doc_count", "occurrence_count")
 
 def postings(docs: DataFrame) -> DataFrame:
     """One row per term, search row and field, with the term's ascending ``positions`` from 0."""
-    grouped = field_tokens(docs, "search_id").select(
-        "search_id", "field", F.inline(group_indices(F.col("tokens"))).alias("term", "positions")
+    grouped = explode_grouped(field_tokens(docs, "search_id"), F.col("tokens"), "search_id", "field")
+    return grouped.selectExpr(
+        "value as term", "search_id", "field", "size(indices) as term_count", "indices as positions"
     )
-    return grouped.select("term", "search_id", "field", F.size("positions").alias("term_count"), "positions")
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
 def build_index(store: Store, docs: DataFrame) -> None:
     """Store the search rows and their postings in place of any earlier index in ``store``."""
     with store.commit() as commit:
-        commit.forget(log_name("search_docs"), "vocabulary")
-        commit.replace("search_docs", docs)
+        commit.forget("vocabulary")
+        start_over(commit, "search_docs", docs)
         commit.replace("postings", postings(docs).sortWithinPartitions("term"))
 
 
@@ -108,28 +109,10 @@ class IndexedText(SearchableText):
         tests = {label: condition_holds(each, met_in_row) for label, each in conditions.items()}
         return rows.select("search_id", F.explode(labels_where(tests)).alias("label"))
 
-    def rows_for(self, words: DataFrame, prefix_lengths: Sequence[int]) -> tuple[DataFrame, Column]:
-        spellings = F.array("term", *prefixes_of("term", prefix_lengths))
-        rows = (
-            self.postings.withColumn("word", F.explode(spellings))
-            .join(words, "word", "left_semi")
-            .repartition("search_id")
-            .groupBy("search_id", "field")
-            .agg(F.collect_list(F.struct("positions", "term")).alias("found"))
-        )
-
-        def placed(posting: Column) -> Column:
-            return F.transform(posting["positions"], lambda at: F.struct(at.alias("at"), posting["term"].alias("term")))
-
-        def with_blanks(places: Column) -> Column:
-            def up_to(place: Column, index: Column) -> Column:
-                gap = place["at"] - F.coalesce(F.get(places, index - 1)["at"] + 1, F.lit(0))
-                return F.when(gap >= 0, F.array_append(F.array_repeat(F.lit(""), gap), place["term"]))
-
-            return F.flatten(F.array_compact(F.transform(places, up_to)))
-
-        tokens = bind(F.sort_array(F.flatten(F.transform("found", placed))), with_blanks)
-        return rows, F.array(F.struct("field", tokens.alias("tokens")))
+    def candidates(self, words: DataFrame, prefix_lengths: Sequence[int]) -> DataFrame:
+        spellings = F.explode(F.array("term", *prefixes_of("term", prefix_lengths)))
+        holders = self.postings.withColumn("word", spellings).join(words, "word", "left_semi")
+        return self.docs.join(holders.select("search_id").distinct(), "search_id", "left_semi")
 
     def _postings_of(self, words: set[str]) -> DataFrame:
         """The postings of some words and prefixes, by a filter that reaches the Parquet scan."""

@@ -5,10 +5,13 @@ Every distinct test is looked up once, however many searches use it. The searche
 joined to these bitmaps, so that one joined row decides a whole block of rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions import bitmaps
+from feedsift.functions.arrays import longest
 from feedsift.plans.checkpoints import materialize
 from feedsift.plans.ranking import Numbered
 from feedsift.search.clauses import is_text_test
@@ -34,21 +37,30 @@ def match_bitmaps(searches: DataFrame, slots: Numbered, text: SearchableText) ->
     identifies the search, and all others are passed on. ``slots`` has each row's ``slot``, its ``search_id`` and an
     array of its ``tags``.
     """
-    literals = _literals(searches.drop("groups"))
-    levels = [_literals(groups) for groups in _groups_by_level(searches)]
-    tests = literals.select("test")
-    for nested in levels:
-        tests = tests.union(nested.select("test"))
-
+    levels = _groups_by_level(searches)
+    tests = _text_tests(reduce(DataFrame.union, [each.select("clauses") for each in [searches, *levels]]))
     tagged = slots.rows.select("slot", F.explode("tags").alias("test")).dropna()
     by_tag = tagged.groupBy("test", bitmaps.block_of("slot").alias("block")).agg(bitmaps.pack("slot").alias("bits"))
-    passing = materialize(text_bitmaps(tests.where(is_text_test(F.col("test"))), text, slots).unionByName(by_tag))
+    passing = materialize(text_bitmaps(tests, text, slots).unionByName(by_tag))
 
     prune = slots.total >= PRUNING_FROM
-    for nested in levels:
-        passed = _satisfied(nested, passing, prune).select(F.col("name").alias("test"), "block", "bits")
+    for groups in levels:
+        passed = _satisfied(groups, passing, prune).select(F.col("name").alias("test"), "block", "bits")
         passing = passing.unionByName(materialize(passed))
-    return _satisfied(literals, passing, prune)
+    return _satisfied(searches.drop("groups"), passing, prune)
+
+
+def _text_tests(searches: DataFrame) -> DataFrame:
+    """The distinct text tests. Each clause's longest required one, likely its rarest, is ``essential``."""
+    key_test = longest(F.filter("all_of", is_text_test))
+    return (
+        searches.select(F.inline("clauses"))
+        .select(key_test.alias("key_test"), F.concat("all_of", "none_of").alias("tests"))
+        .select("key_test", F.explode_outer("tests").alias("test"))
+        .where(is_text_test(F.col("test")))
+        .groupBy("test")
+        .agg(F.expr("bool_or(test <=> key_test) as essential"))
+    )
 
 
 def _groups_by_level(searches: DataFrame) -> list[DataFrame]:
@@ -71,9 +83,13 @@ def _literals(searches: DataFrame) -> DataFrame:
     )
 
 
-def _satisfied(literals: DataFrame, passing: DataFrame, prune: bool) -> DataFrame:
-    search = [name for name in literals.columns if name not in _CLAUSE + _LITERAL]
-    looked_up = _worth_trying(literals, passing).join(passing, ["test", "block"]) if prune else literals.join(passing, "test")
+def _satisfied(searches: DataFrame, passing: DataFrame, prune: bool) -> DataFrame:
+    """Intersect the bitmaps of each clause's tests, and unite those of each search's clauses."""
+    search, literals = searches.drop("clauses").columns, _literals(searches)
+    if prune:
+        looked_up = _worth_trying(literals, passing).join(passing, ["test", "block"])
+    else:
+        looked_up = literals.join(passing, "test")
     return (
         looked_up.repartition(search[0], "block")
         .groupBy(*search, *_CLAUSE, "block")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedsift.functions import bitmaps
 from feedsift.plans.checkpoints import materialize
 from feedsift.plans.joins import salted_join
-from feedsift.plans.ranking import Numbered, number_rows
+from feedsift.plans.ranking import Numbered, number_rows, top_per_group
 from feedsift.search import clauses
 from feedsift.search.batch import structured_requests
 from feedsift.search.matcher import match_bitmaps, search_key
@@ -23,34 +23,43 @@ def standing_searches(search_requests: DataFrame) -> DataFrame:
 
 
 def update_tallies(commit: Commit, watchers: DataFrame, changes: DataFrame) -> None:
-    """Test every upserted version in ``changes`` and bring each watcher's tally up to date.
-
-    The rows that a search has matched are remembered, so a row counts once however often it is edited.
-    """
-    store = commit.store
-    is_first = "tallies" not in store.tables()
+    """Test every upserted version in ``changes`` and bring each watcher's tally up to date."""
     upserts = changes.where(F.col("change_kind") == "upsert").dropDuplicates(["change_id"])
     versions, count = number_rows(upserts, [F.desc("changed_at"), F.desc("change_id")], "slot")
     matches = materialize(_matching_versions(watchers, versions, count))
-    slots = bitmaps.members("block", "bits")
-
-    pairs = matches.select("search_key", F.explode(slots).alias("slot")).join(versions, "slot")
-    pairs = pairs.select("search_key", "search_id").distinct()
-    if not is_first:
-        pairs = pairs.join(store.read("matched_rows").join(versions, "search_id", "left_semi"), pairs.columns, "left_anti")
-    counts = commit.append("matched_rows", pairs).select("search_key", F.lit(1).alias("match_count"))
 
-    newest = matches.groupBy("search_key").agg(F.min(slots[0]).alias("slot")).join(versions, "slot")
-    progress = newest.select("search_key", F.struct("changed_at", "change_id", "search_id").alias("latest"))
-    for more in [counts] if is_first else [counts, store.read("search_tallies")]:
-        progress = progress.unionByName(more, allowMissingColumns=True)
-    totals = progress.groupBy("search_key").agg(F.sum("match_count").alias("match_count"), F.max("latest").alias("latest"))
+    new_rows = _record_matched_rows(commit, matches, versions).groupBy("search_key")
+    progress = _latest_matches(matches, versions).unionByName(
+        new_rows.agg(F.count("*").alias("match_count")), allowMissingColumns=True
+    )
+    if "search_tallies" in commit.store.tables():
+        progress = progress.unionByName(commit.store.read("search_tallies"))
+    measures = F.max("latest").alias("latest"), F.sum("match_count").alias("match_count")
+    totals = commit.replace("search_tallies", progress.groupBy("search_key").agg(*measures))
 
-    tallied = salted_join(watchers, commit.replace("search_tallies", totals), "search_key", "left", spread_by="request_id")
+    tallied = salted_join(watchers, totals, "search_key", "left", spread_by="request_id")
     tallies = tallied.select("request_id", "match_count", F.col("latest.search_id").alias("latest_search_id"))
     commit.replace("tallies", tallies.fillna({"match_count": 0}))
 
 
+def _record_matched_rows(commit: Commit, matches: DataFrame, versions: DataFrame) -> DataFrame:
+    """Remember and return the rows that a search matches for the first time, so that edits count once."""
+    slots = matches.select("search_key", F.explode(bitmaps.members("block", "bits")).alias("slot"))
+    pairs = slots.join(versions, "slot").select("search_key", "search_id").distinct()
+    if "matched_rows" in commit.store.tables():
+        known = commit.store.read("matched_rows").join(versions.select("search_id").distinct(), "search_id")
+        pairs = pairs.join(known, pairs.columns, "left_anti")
+    return commit.append("matched_rows", pairs)
+
+
+def _latest_matches(matches: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each search's latest matching version, which has its lowest slot."""
+    first_blocks = top_per_group(matches, ["search_key"], ["block"], 1, "block_rank")
+    lowest = first_blocks.select("search_key", F.get(bitmaps.members("block", "bits"), 0).alias("slot"))
+    latest = F.struct("changed_at", "change_id", "search_id")
+    return lowest.join(versions, "slot").select("search_key", latest.alias("latest"))
+
+
 def _matching_versions(watchers: DataFrame, versions: DataFrame, count: int) -> DataFrame:
     """Match the searches against the versions, each taken as a search row of its own."""
     own_id = F.col("slot").alias("search_id")

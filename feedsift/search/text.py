@@ -33,30 +33,23 @@ class SearchableText(ABC):
         """Test several conditions in one pass: a row's id and ``label`` for each one that it meets."""
 
     @abstractmethod
-    def rows_for(self, words: DataFrame, prefix_lengths: Sequence[int]) -> tuple[DataFrame, Column]:
-        """Rows to search for a table of ``word`` values, and an expression for their ``struct<field, tokens>`` array.
+    def candidates(self, words: DataFrame, prefix_lengths: Sequence[int]) -> DataFrame:
+        """At least the search rows that hold some ``word`` of a table, which may be a prefix."""
 
-        Only those words and prefixes need be in their places; any other token may be blank.
-        """
 
-
-def tokenized_fields(fields: Sequence[str] = SEARCH_FIELDS) -> Column:
-    """A search row's fields as ``array<struct<field, tokens>>``."""
+def field_tokens(docs: DataFrame, *keys: str, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
+    """One row per search row and field: the ``keys``, ``field`` and the array ``tokens``."""
 
     def tokenized(name: Column, text: Column) -> Column:
         return F.struct(name.alias("field"), tokens(text).alias("tokens"))
 
-    return F.zip_with(F.lit(list(fields)), F.array(*fields), tokenized)
-
-
-def field_tokens(docs: DataFrame, *keys: str, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
-    """One row per search row and field: the ``keys``, ``field`` and the array ``tokens``."""
-    return docs.select(*keys, F.inline(tokenized_fields(fields)))
+    return docs.select(*keys, F.inline(F.zip_with(F.lit(list(fields)), F.array(*fields), tokenized)))
 
 
 def prefixes_of(token: str, lengths: Sequence[int]) -> list[Column]:
     """The starts of the token in a column, marked as prefixes; null where it is too short."""
-    return [F.expr(f"if(length({token}) >= {size}, left({token}, {size}) || '{PREFIX_MARK}', null)") for size in lengths]
+    mark = F.lit(PREFIX_MARK)
+    return [F.when(F.length(token) >= size, F.concat(F.substring(token, 1, size), mark)) for size in lengths]
 
 
 def all_tokens(fields: Sequence[str] = SEARCH_FIELDS) -> Column:
@@ -104,5 +97,5 @@ class ScannedText(SearchableText):
         docs = self.docs if among is None else self.docs.join(among, self._keys, "left_semi")
         return docs.select(*self._keys, F.explode(labels_met(conditions)).alias("label"))
 
-    def rows_for(self, words: DataFrame, prefix_lengths: Sequence[int]) -> tuple[DataFrame, Column]:
-        return self.docs, tokenized_fields()
+    def candidates(self, words: DataFrame, prefix_lengths: Sequence[int]) -> DataFrame:
+        return self.docs

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions import bitmaps
-from feedsift.functions.arrays import fields_of
+from feedsift.functions.arrays import computed_once, fields_of, longest
 from feedsift.plans.checkpoints import materialize_measured
 from feedsift.plans.ranking import Numbered
 from feedsift.search.clauses import LEAF_SCHEMA
 from feedsift.search.positions import positions_in, stand_together
-from feedsift.search.text import SearchableText, prefixes_of
+from feedsift.search.text import SearchableText, field_tokens, prefixes_of
 
 GRAM_WORDS = 5
 BROADCAST_BYTES = 128 * 1024 * 1024
@@ -27,27 +27,35 @@ _LONGEST_FIELD = 2**30 - 1
 # From the start of each word: the word if it is a prefix, or else the whole words that follow in its phrase.
 _GRAM_AT_EACH_WORD = rf"(?<![^ |])(?=([^ |*]++\*|[^ |*]++(?: [^ |*]++(?!\*)){{0,{GRAM_WORDS - 1}}}))"
 
+# Each block lies in one task, so grouping by these columns needs no shuffle.
+_BITMAP = ("test", "task", "block")
+
 
 def text_bitmaps(tests: DataFrame, text: SearchableText, slots: Numbered) -> DataFrame:
-    """For each ``test`` and ``block``, the ``bits`` of the slots whose search row passes it."""
+    """For each ``test`` and ``block``, the ``bits`` of the slots whose search row passes it.
+
+    ``tests`` has each test once. A row that passes none of the ``essential`` ones may be left out.
+    """
     leaves, (size_in_bytes, gram_sizes, prefix_lengths, any_checked) = materialize_measured(
-        _leaves(tests.distinct()),
+        _leaves(tests),
         F.expr("coalesce(sum(5 * octet_length(test) + 200), 0)"),
         F.expr("array_union(collect_set(size(gram)), array(1))"),
         F.expr("collect_set(length(stem))"),
-        F.expr("bool_or(not is_whole)"),
+        F.expr("bool_or(not is_gram)"),
     )
     # Spark's size estimates do not grow with explode, so the join strategy is chosen here.
     is_small = size_in_bytes <= BROADCAST_BYTES
     strategy = "broadcast" if is_small else "merge"
 
-    rows, tokenized = text.rows_for(leaves.selectExpr("explode(words) as word").hint(strategy), prefix_lengths)
-    fields = _by_block(rows, slots).select("task", "block", "slot", F.inline(tokenized))
+    essential_words = leaves.where("essential").select(longest("words").alias("word"))
+    docs = text.candidates(essential_words.hint(strategy), prefix_lengths)
+    fields = field_tokens(_by_block(docs, slots), "task", "block", "search_id", "bits")
     hits = _join_on_grams(fields, leaves.hint(strategy), gram_sizes, prefix_lengths)
-    if not any_checked:
-        return hits.groupBy("test", "task", "block").agg(bitmaps.pack("slot").alias("bits")).drop("task")
-    # A shuffled row must not carry its whole field along, so then the tokens are joined back.
-    return _checked(hits if is_small else hits.drop("task", "block", "tokens").join(fields, ["slot", "field"]))
+    if any_checked and not is_small:
+        # A shuffled gram must not carry its whole field along, so the tokens are joined back.
+        hits = hits.drop("task", "bits", "tokens").join(fields, ["block", "search_id", "field"])
+    passed = _checked(hits) if any_checked else hits
+    return passed.groupBy(*_BITMAP).agg(bitmaps.union("bits").alias("bits")).drop("task")
 
 
 def _leaves(tests: DataFrame) -> DataFrame:
@@ -57,37 +65,33 @@ def _leaves(tests: DataFrame) -> DataFrame:
     includes the ``companion`` word if there is one.
     """
     described = F.when(F.col("test").startswith("{"), F.from_json("test", LEAF_SCHEMA))
+    grams = F.regexp_extract_all(F.array_join("phrases", "|"), F.lit(_GRAM_AT_EACH_WORD), 1)
     return (
-        tests.select("test", fields_of(described))
-        .selectExpr(
-            "test",
-            "coalesce(phrases, array(test)) as phrases",
-            "coalesce(distance, 0) as distance",
-            "coalesce(initial, false) as initial",
-            "fields",
-        )
-        .withColumn("grams", F.regexp_extract_all(F.array_join("phrases", "|"), F.lit(_GRAM_AT_EACH_WORD), 1))
-        .selectExpr(
-            "* except (grams)",
-            "split(array_max(transform(grams, gram -> struct(length(gram), gram))).gram, ' ') as gram",
-            "split(array_join(phrases, ' '), ' ') as words",
-        )
+        tests.select("*", fields_of(described))
+        .withColumn("phrases", F.coalesce("phrases", F.array("test")))
+        .fillna({"distance": 0, "initial": False})
+        .withColumns({"gram": F.split(longest(grams), " "), "words": F.split(F.array_join("phrases", " "), " ")})
         .selectExpr(
             "*",
-            "test = array_join(gram, ' ') as is_whole",
+            "test = array_join(gram, ' ') as is_gram",
             "nullif(rtrim('*', gram[0]), gram[0]) as stem",
-            f"int(least(bigint(distance) + size(words), {_LONGEST_FIELD})) as reach",
+            f"int(least(bigint(distance) + size(words) - 1, {_LONGEST_FIELD})) as reach",
             "get(filter(array_except(words, gram), word -> not endswith(word, '*')), 0) as companion",
         )
     )
 
 
-def _by_block(rows: DataFrame, slots: Numbered) -> DataFrame:
-    """Move the text to its block, which is far cheaper than moving its tokens there afterwards."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def _by_block(docs: DataFrame, slots: Numbered) -> DataFrame:
+    """Move each search row to the blocks that link to it, with the ``bits`` of the slots that do.
+
+    Moving text is far cheaper than moving its tokens afterwards, and a row that many articles share
+    is tokenized only once per block.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = cores * (1 + slots.total // (cores * ROWS_PER_TASK))
-    numbered = slots.rows.select("search_id", "slot", bitmaps.block_of("slot").alias("block"))
-    return rows.join(numbered, "search_id").selectExpr("*", f"int(block % {tasks}) as task").repartitionById(tasks, "task")
+    links = slots.rows.groupBy("search_id", bitmaps.block_of("slot").alias("block"))
+    placed = docs.join(links.agg(bitmaps.pack("slot").alias("bits")), "search_id")
+    return placed.selectExpr("*", f"int(block % {tasks}) as task").repartitionById(tasks, "task")
 
 
 def _join_on_grams(
@@ -103,7 +107,8 @@ def _join_on_grams(
     places = fields.selectExpr("*", "posexplode(tokens) as (position, token_0)").selectExpr(
         "*", *[f"get(tokens, position + {ahead}) as {token}" for ahead, token in following]
     )
-    hashes = [F.xxhash64(*run[:size]) for size in gram_sizes] + [*map(F.xxhash64, prefixes_of(run[0], prefix_lengths))]
+    hashes = [F.xxhash64(*run[:size]) for size in gram_sizes]
+    hashes += map(F.xxhash64, prefixes_of("token_0", prefix_lengths))
     agreement = [
         "gram_hash = xxhash64(gram)",
         "if(stem is null, token_0 = gram[0], startswith(token_0, stem))",
@@ -113,24 +118,23 @@ def _join_on_grams(
 
 
 def _checked(hits: DataFrame) -> DataFrame:
-    """The bitmaps of the hits that are a whole test, or around which the rest of their test holds.
+    """Keep the hits around which the rest of their test holds.
 
-    Cheap tests in generated code come first, and only a short stretch of tokens leaves that code.
+    Cheap tests in generated code settle field limits, first tokens and pairs of nearby words. For
+    anything more, only a short stretch of tokens leaves that code to be checked in full.
     """
-    nearby = "slice(tokens, greatest(position - reach, 0) + 1, 2 * reach + 1)"
+    nearby = "slice(tokens, greatest(position - reach, 0) + 1, least(position, reach) + 1 + reach)"
     is_plausible = f"""(fields is null or array_contains(fields, field))
-        and (not initial or position <= reach)
+        and (not initial or position <= size(words) - size(gram))
         and (companion is null or array_contains({nearby}, companion))"""
+    is_settled = "size(words) = size(gram) or (size(words) = 2 and size(phrases) = 2 and companion is not null)"
     rest = F.col("rest")
     holds = stand_together(rest["phrases"], rest["distance"], rest["initial"], positions_in(rest["nearby"]))
     return (
-        hits.where(f"if(is_whole, true, {is_plausible})")
-        .selectExpr("*", f"if(is_whole, null, struct({nearby} as nearby, phrases, distance, initial)) as rest")
-        .groupBy("test", "task", "block", "rest")
-        .agg(bitmaps.pack("slot").alias("bits"))
-        .select("test", "task", "block", "bits", fields_of(F.struct((rest.isNull() | holds).alias("passes"))))
-        .where("passes")
-        .groupBy("test", "task", "block")
+        hits.where(f"if(is_gram, true, {is_plausible})")
+        .selectExpr("*", f"if({is_settled}, null, struct({nearby} as nearby, phrases, distance, initial)) as rest")
+        .groupBy(*_BITMAP, "rest")
         .agg(bitmaps.union("bits").alias("bits"))
-        .drop("task")
+        .select(*_BITMAP, "bits", computed_once(rest.isNull() | holds, "passes"))
+        .where("passes")
     )

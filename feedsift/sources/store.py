@@ -7,27 +7,26 @@ ever overwritten or deleted. A store takes one writer at a time, and any number
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from feedsift.errors import MissingTableError
 from feedsift.sources.files import Folder
 
-_MANIFESTS = "_commits"
-
 
 @dataclass
 class _Table:
-    """A table's datasets. In an upserted table, the keys in ``keys_in`` replace older rows."""
+    """A table's datasets. Each of its ``upserts`` replaces the older rows whose keys it wrote to ``keys_in``."""
 
     schema: dict
     file_format: str
     commits: list[int] = field(default_factory=list)
+    upserts: list[int] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     keys_in: str | None = None
 
@@ -39,6 +38,10 @@ class _Manifest:
     batches: list[int] = field(default_factory=list)
 
 
+def _marker(number: int, stage: str) -> str:
+    return f"_commits/{number:010}.{stage}"
+
+
 class Store:
     """A folder of named tables. Every read sees the latest complete commit."""
 
@@ -74,7 +77,7 @@ class Store:
         used = set()
         for name, table in manifest.tables.items():
             used.update((name, number) for number in table.commits)
-            used.update((table.keys_in, number) for number in table.commits[1:])
+            used.update((table.keys_in, number) for number in table.upserts)
         written = [
             (name, int(entry.removeprefix("commit=")))
             for name in manifest.tables
@@ -90,15 +93,14 @@ class Store:
         ``batch`` records in the same step that a stream batch has been applied.
         """
         manifest = self._manifest()
-        number = 1 + max((int(name.split(".")[0]) for name in self._folder.names(_MANIFESTS)), default=0)
-        stem = f"{_MANIFESTS}/{number:010}"
-        self._folder.create_text(f"{stem}.started", "")
+        number = self._last_started() + 1
+        self._folder.create_text(_marker(number, "started"), "")
         yield Commit(self, number, manifest.tables)
         if self._manifest().number != manifest.number:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run this one again")
-        batches = manifest.batches + ([] if batch is None else [batch])
-        self._folder.create_text(f"{stem}.draft", json.dumps(asdict(_Manifest(number, manifest.tables, batches))))
-        self._folder.rename(f"{stem}.draft", f"{stem}.json")
+        updated = _Manifest(number, manifest.tables, manifest.batches + ([] if batch is None else [batch]))
+        self._folder.create_text(_marker(number, "draft"), json.dumps(asdict(updated)))
+        self._folder.rename(_marker(number, "draft"), _marker(number, "json"))
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace one table and return it as read back."""
@@ -106,18 +108,33 @@ class Store:
             return commit.replace(name, rows, file_format)
 
     def compact(self) -> None:
-        """Rewrite every table that has several datasets as one, so that reads need no merging."""
+        """Rewrite every table that has several datasets as one, so that reads need no merging.
+
+        Each file is sorted by the table's first column, by which its rows are looked up.
+        """
         with self.commit() as commit:
             for name, table in self._manifest().tables.items():
                 if len(table.commits) > 1:
                     rows = self.read(name)
                     commit.replace(name, rows.sortWithinPartitions(rows.columns[0]), table.file_format)
 
+    def _last_started(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.holds(_marker(number, "started"))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_free)
+
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
-        if not names:
+        newest_first = (_marker(number, "json") for number in range(self._last_started(), 0, -1))
+        latest = next(filter(self._folder.holds, newest_first), None)
+        if latest is None:
             return _Manifest()
-        saved = json.loads(self._folder.read_text(f"{_MANIFESTS}/{names[-1]}"))
+        saved = json.loads(self._folder.read_text(latest))
         tables = {name: _Table(**table) for name, table in saved["tables"].items()}
         return _Manifest(saved["number"], tables, saved["batches"])
 
@@ -130,9 +147,9 @@ class Store:
         table = self._table(manifest, name)
         schema = StructType.fromJson(table.schema)
         rows = self._load(name, table.commits, schema, table.file_format)
-        if table.keys_in:
+        if table.upserts:
             key_schema = StructType([schema[column] for column in table.key])
-            keys = self._load(table.keys_in, table.commits[1:], key_schema, "parquet")
+            keys = self._load(table.keys_in, table.upserts, key_schema, "parquet")
             replaced = [rows[column] == keys[column] for column in table.key]
             rows = rows.join(keys, [*replaced, rows["commit"] < keys["commit"]], "left_anti")
         return rows.drop("commit")
@@ -175,12 +192,11 @@ class Commit:
         With ``keys_in``, the replaced keys are those that this commit writes to that other table,
         so a key that has no new row is deleted.
         """
-        if name in self._tables:
-            self._tables[name].key = list(key)
-            self._tables[name].keys_in = keys_in or name
+        if table := self._tables.get(name):
+            table.key, table.keys_in = list(key), keys_in or name
+            table.upserts.append(self._number)
         return self.append(name, rows)
 
-    def forget(self, *names: str) -> None:
-        """Take these tables, where they exist, out of the store. Their files stay where they are."""
-        for name in names:
-            self._tables.pop(name, None)
+    def forget(self, name: str) -> None:
+        """Take a table, if there is one, out of the store. Its files stay where they are."""
+        self._tables.pop(name, None)

@@ -7,7 +7,6 @@ ranking, several passes and the corpus as it stands at that moment, none of whic
 plan allows, and a stop at any point neither loses nor repeats anything.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedsift.plans.checkpoints import runs_on_one_machine
 from feedsift.sources.store import Commit, Store
 from feedsift.sources.tables import schema_of
 
 ApplyBatch = Callable[[Commit, DataFrame], None]
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_BATCH_OF_FILE = re.compile(r"/landed_batch=(\d+)/[^/]+$")
+_EMPTY_BATCH = 0
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ def follow(store: Store, arrivals: Arrivals, rows: DataFrame, apply_batch: Apply
     stamped = rows.withColumn("landed_batch", F.unix_millis(F.current_timestamp()))
     pause = arrivals.poll_seconds
     trigger = {"processingTime": f"{pause} seconds"} if pause else {"availableNow": True}
-    with _state_on_disk(store.spark):
+    with _state_defaults(store.spark):
         query = stamped.writeStream.trigger(**trigger).start(
             landing, "parquet", partitionBy="landed_batch", checkpointLocation=f"{store.path}/stream/checkpoint"
         )
@@ -68,25 +67,32 @@ def follow(store: Store, arrivals: Arrivals, rows: DataFrame, apply_batch: Apply
 
 def _apply_landed(store: Store, landing: str, schema: StructType, apply_batch: ApplyBatch) -> None:
     landed = store.spark.read.schema(schema).parquet(landing)
-    batches = {int(_BATCH_OF_FILE.search(path)[1]) for path in landed.inputFiles()}
-    # Before anything has arrived, one empty batch gives the job's tables their columns.
-    for batch in sorted((batches or {0}) - store.applied_batches()):
+    applied = store.applied_batches()
+    is_new = f"landed_batch not in ({', '.join(map(str, applied))})" if applied else "true"
+    waiting = sorted(batch for (batch,) in landed.where(is_new).select("landed_batch").distinct().collect())
+    if not waiting and not applied:
+        # Before anything has arrived, one empty batch gives the job's tables their columns.
+        waiting = [_EMPTY_BATCH]
+    for batch in waiting:
         with store.commit(batch) as commit:
             apply_batch(commit, landed.where(F.col("landed_batch") == batch).drop("landed_batch"))
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state unless the session chooses otherwise.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query's state, for those that the session leaves open.
 
-    A row may be delivered again at any later time, so the ids seen are never forgotten and would
-    outgrow the heap.
+    A row may be delivered again at any later time, so the ids seen are never forgotten and belong in
+    RocksDB rather than on the heap. A single machine gets one store per core instead of two hundred.
     """
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for name in open_settings:
+            spark.conf.unset(name)

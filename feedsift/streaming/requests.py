@@ -61,7 +61,9 @@ def stream_traffic(spark: SparkSession, arrivals: Arrivals, output_dir: str) ->
     def count(commit: Commit, lines: DataFrame) -> None:
         is_first = "traffic" not in store.tables()
         visits = lines.select(*visit).dropna().distinct()
-        new_visits = commit.append("visits", visits if is_first else visits.join(store.read("visits"), visit, "left_anti"))
+        if not is_first:
+            visits = visits.join(store.read("visits"), visit, "left_anti")
+        new_visits = commit.append("visits", visits)
         parts = [
             lines.select(*group, F.lit(1).alias("line_count"), F.lit(0).alias("session_count")),
             new_visits.select(*group, F.lit(0).alias("line_count"), F.lit(1).alias("session_count")),

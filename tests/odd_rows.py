@@ -15,6 +15,7 @@ from feedsift.sources.reader_files import ARTICLE_NAMES
 from tests.support import at
 
 ACUTE = "\N{COMBINING ACUTE ACCENT}"
+ODD_SPACES = "a\x1c\x85\N{IDEOGRAPHIC SPACE}b\N{ZERO WIDTH SPACE}c"
 POST = "Quillmere Gravel Post"
 LAST_SECOND = 253_402_300_799
 FIRST_SECOND = -62_135_596_800
@@ -82,9 +83,9 @@ ARTICLES = [
     article(23, feed_name="Tech ", body="ocean a b climate change c carbon", published_epoch=1_745_000_000.0),
     article(24, feed_name="O'Neil \"Q\"", body="ocean a b c climate change d carbon", published_epoch=1_746e6),
     article(25, title="Modern AI", body="chip but no sight", html_zlib=packed("1 < 2 and 3 > 2 &amp;lt; &#151; &copy")),
-    article(26, title="Models", body="artificial intelligence chip vision", summary="line\r\n\"two\"\N{LINE SEPARATOR}"),
+    article(26, title="Models", body="artificial intelligence chip vision", summary='line\r\n"two"\N{LINE SEPARATOR}'),
     article(27, body="AI: data a b c robot", html_zlib=packed("<style>p{x:0}</style><b\n>a</b>b &lt;i&gt; &bogus;")),
-    article(28, body="AI: data a b c d robot", html_zlib=packed("a\x1c\x85\N{IDEOGRAPHIC SPACE}b\N{ZERO WIDTH SPACE}c")),
+    article(28, body="AI: data a b c d robot", html_zlib=packed(ODD_SPACES)),
     article(29, body=f"bike {words(40)} [Cycling], BIKE; bicycle! {words(40)}", html_zlib=packed("&#" + "9" * 5000)),
     article(30, title="bicycle", body=f"... {words(50)}", html_zlib=packed(link("e31") * 2 + link("e30"))),
     article(31, title="cycling", body="!?", html_zlib=packed(link("e32?a=1&amp;b=2") + '<A href="x"><a href="/up">')),

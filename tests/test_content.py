@@ -19,9 +19,11 @@ def test_inflate_html(spark, data):
     assert_same_rows(content.inflate_html(spark, data.path), expected)
 
 
-@pytest.mark.parametrize("step, query", [*enumerate([content.untagged_html, content.decoded_html, content.collapsed_html])])
-def test_extraction_steps(spark, data, step, query):
-    expected = [(row["article_id"], brute_force.extraction_steps(row["html_zlib"])[step]) for row in data.rows("articles")]
+@pytest.mark.parametrize("step", range(3))
+def test_extraction_steps(spark, data, step):
+    query = [content.untagged_html, content.decoded_html, content.collapsed_html][step]
+    articles = data.rows("articles")
+    expected = [(row["article_id"], brute_force.extraction_steps(row["html_zlib"])[step]) for row in articles]
     assert_same_rows(query(spark, data.path), expected)
 
 

@@ -47,7 +47,8 @@ def test_approx_read_delays(spark, data):
 
 
 def test_approx_frequent_phrases(spark, data):
-    exact = Counter(" ".join(pair) for doc in data.rows("search_docs") for pair in pairwise(brute_force.tokens(doc["body"])))
+    bodies = [brute_force.tokens(doc["body"]) for doc in data.rows("search_docs")]
+    exact = Counter(" ".join(pair) for words in bodies for pair in pairwise(words))
     total = exact.total()
     reported = dict(indexing.approx_frequent_phrases(spark, data.path).collect())
     assert {phrase for phrase, count in exact.items() if count >= 0.0005 * total} <= set(reported)

@@ -46,7 +46,8 @@ def test_article_link_rank(spark, data):
 
 
 def test_story_threads(spark, data):
-    assert_same_rows(links.story_threads(spark, data.path), exact_threads(list(brute_force.by_id(data)), edges_of(data)))
+    expected = exact_threads(list(brute_force.by_id(data)), edges_of(data))
+    assert_same_rows(links.story_threads(spark, data.path), expected)
 
 
 @pytest.mark.parametrize("rows_per_split", [20, joins.ROWS_PER_SPLIT])

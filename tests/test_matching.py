@@ -18,6 +18,7 @@ from tests.odd_rows import article
 from tests.support import column, write_tables
 
 WORDS = ["ant", "ants", "bee", "Bée", "cat", "dog", "eel", "fox", "gnu", "hen"]
+GROUPINGS = ["{}", "({})", "({})", "content : ({})"]
 FIELD_FILTERS = ["title : ", "content:", "{title author} : ", "- content : ", "-{feedName title}: "]
 
 
@@ -44,7 +45,7 @@ def random_leaf(rng: random.Random) -> str:
 def random_search(rng: random.Random, depth: int) -> str:
     if depth == 0 or rng.random() < 0.25:
         return " ".join(random_leaf(rng) for _ in range(rng.choice([1, 1, 2])))
-    left, right = (rng.choice(["{}", "({})", "({})", "content : ({})"]).format(random_search(rng, depth - 1)) for _ in "lr")
+    left, right = (rng.choice(GROUPINGS).format(random_search(rng, depth - 1)) for _ in "lr")
     return f"{left} {rng.choice(['AND', 'OR', 'OR', 'NOT'])} {right}"
 
 

@@ -15,12 +15,17 @@ from tests.odd_rows import article
 from tests.support import as_tuples, column, write_tables
 
 
+def write_bodies(folder, bodies):
+    return write_tables(folder, search_docs=[{"search_id": number, "body": body} for number, body in enumerate(bodies)])
+
+
 def test_star_scores_rank_held_out_articles(spark, large_sample):
     scores = dict(models.predict_starred(spark, large_sample.path).collect())
     held_out = [row for row in large_sample.rows("articles") if (row["published_epoch"] or 0) >= TRAINING_END]
     assert sorted(scores) == sorted(row["article_id"] for row in held_out)
     assert all(0 < score < 1 for score in scores.values())
-    starred, others = ([scores[row["article_id"]] for row in held_out if row["starred_flag"] == flag] for flag in (1, 0))
+    starred = [scores[row["article_id"]] for row in held_out if row["starred_flag"] == 1]
+    others = [scores[row["article_id"]] for row in held_out if row["starred_flag"] == 0]
     area_under_curve = sum(high > low for high in starred for low in others) / (len(starred) * len(others))
     assert area_under_curve > 0.7
 
@@ -36,14 +41,16 @@ def test_star_scores_depend_only_on_text_feed_and_author(spark, sample, tmp_path
 
 @pytest.mark.parametrize("flags", [[], [0, 0, None], [1, 1, 2]])
 def test_without_both_labels_all_scores_are_equal(spark, odd, tmp_path, flags):
-    training = write_tables(tmp_path, articles=[article(number, starred_flag=flag) for number, flag in enumerate(flags)])
+    rows = [article(number, starred_flag=flag) for number, flag in enumerate(flags)]
+    training = write_tables(tmp_path, articles=rows)
     train_star_model(spark, training.path, str(tmp_path / "model"))
     scores = column(score_articles(spark, odd.path, str(tmp_path / "model")), "star_score")
     assert len(scores) == len(odd.rows("articles")) and len(set(scores)) == 1 and 0 < scores[0] < 1
 
 
 def test_every_worded_row_gets_a_named_topic(spark, data):
-    words = {doc["search_id"]: brute_force.tokens(doc["title"]) + brute_force.tokens(doc["body"]) for doc in data.rows("search_docs")}
+    docs = data.rows("search_docs")
+    words = {doc["search_id"]: brute_force.tokens(doc["title"]) + brute_force.tokens(doc["body"]) for doc in docs}
     rows = models.topic_clusters(spark, data.path).collect()
     assert sorted(row.search_id for row in rows) == sorted(search_id for search_id in words if words[search_id])
     used = defaultdict(set)
@@ -70,16 +77,20 @@ def test_topics_follow_feeds_without_having_seen_them(spark, sample):
 
 @pytest.mark.parametrize("bodies", [["alone"], ["same", "same"], ["one", "two", "one"]])
 def test_topics_of_a_tiny_corpus(spark, tmp_path, bodies):
-    tiny = write_tables(tmp_path, search_docs=[{"search_id": number, "body": body} for number, body in enumerate(bodies)])
+    tiny = write_bodies(tmp_path, bodies)
     rows = sorted(models.topic_clusters(spark, tiny.path).collect())
     assert [row.topic_words for row in rows] == bodies
 
 
 def test_expansions_find_words_that_stand_in_for_each_other(spark, tmp_path):
     rng = random.Random(5)
-    frames = {("bike", "bicycle"): "ride the {} uphill", ("loaf", "bread"): "bake a {} slowly", ("tune", "song"): "hum my {}"}
+    frames = {
+        ("bike", "bicycle"): "ride the {} uphill",
+        ("loaf", "bread"): "bake a {} slowly",
+        ("tune", "song"): "hum my {}",
+    }
     bodies = [frame.format(rng.choice(pair)) for pair, frame in frames.items() for _ in range(100)]
-    corpus = write_tables(tmp_path, search_docs=[{"search_id": number, "body": body} for number, body in enumerate(bodies)])
+    corpus = write_bodies(tmp_path, bodies)
     learned = models.learned_search_expansions(spark, corpus.path)
     widened = dict(expansions.widened_searches(learned).collect())
     for one, other in frames:

@@ -85,7 +85,7 @@ def test_exported_records_are_json_lines_with_every_member(spark, odd, tmp_path)
     (folder,) = Store(spark, str(tmp_path)).folders("records")
     records = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]
     assert len(records) == count
-    assert {tuple(record) for record in records} == {("kind", "request_id", "result_rank", "id", "title", "text", "url")}
+    assert {" ".join(record) for record in records} == {"kind request_id result_rank id title text url"}
 
 
 def test_route_request_lines(spark, data):
@@ -96,7 +96,8 @@ def test_route_request_lines(spark, data):
 def test_routing_writes_request_tables_and_sets_bad_lines_aside(spark, odd, tmp_path):
     output = str(tmp_path)
     request_jobs.route_request_lines(spark, odd.path, output)
-    routed = [(row["line_id"], row["payload"], *brute_force.route(row["payload"])) for row in odd.distinct("request_lines")]
+    lines = odd.distinct("request_lines")
+    routed = [(row["line_id"], row["payload"], *brute_force.route(row["payload"])) for row in lines]
     assert_same_rows(
         read_table(spark, output, "raw_requests").drop("received_at"),
         [(line, query, limit) for line, _, route, query, limit, _ in routed if route == "search"],

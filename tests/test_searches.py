@@ -28,7 +28,8 @@ def allowed_excerpts(body: str | None, words: set[str]) -> set[str | None]:
     def shown(start: int) -> str:
         text, previous_end = "", None
         for begin, end, spelling in spans[start : start + size]:
-            text += body[previous_end or begin : begin] + ("[{}]" if spelling in words else "{}").format(body[begin:end])
+            text += body[previous_end or begin : begin]
+            text += f"[{body[begin:end]}]" if spelling in words else body[begin:end]
             previous_end = end
         return "..." * (start > 0) + text + "..." * (start + size < len(spans))
 

@@ -1,5 +1,6 @@
 """Stored tables: reruns, stopped runs, merged changes and repairs."""
 
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -89,7 +90,8 @@ def test_the_index_survives_a_stop_a_repeat_compaction_and_a_rebuild(spark, odd,
     assert set(map(str, (tmp_path / "postings").iterdir())) - set(unused) == {current}
     assert excerpts("can OR back") == ["[Back] with climate change"]
 
-    assert_same_rows(printable(maintenance.build_index(spark, odd.path, index_dir)), odd.sql(indexing_sql.BUILD_POSTINGS))
+    rebuilt = maintenance.build_index(spark, odd.path, index_dir)
+    assert_same_rows(printable(rebuilt), odd.sql(indexing_sql.BUILD_POSTINGS))
     updated = maintenance.update_index(spark, odd.path, index_dir)
     assert_same_rows(printable(updated), odd.sql(indexing_sql.UPDATE_POSTINGS))
 
@@ -98,7 +100,7 @@ def test_index_missing_articles(spark, data, tmp_path):
     new_rows = maintenance.index_missing_articles(spark, data.path, str(tmp_path))
     indexed = {doc["search_id"] for doc in data.rows("search_docs")}
     expected = [
-        (row["article_id"], row["title"], row["author"], row["feed_name"], brute_force.plain_text(row) or row["summary"])
+        (*itemgetter("article_id", "title", "author", "feed_name")(row), brute_force.plain_text(row) or row["summary"])
         for row in data.rows("articles")
         if row["search_id"] not in indexed
     ]

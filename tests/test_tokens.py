@@ -41,7 +41,8 @@ def test_spark_python_and_brute_force_agree(spark):
     texts += [" ".join(map(chr, [*range(0x20, 0x250), *range(0x1E00, 0x1F00)])), f"e{ACUTE}" * 50_000]
     text = F.col("text")
     table = spark.createDataFrame([(each,) for each in texts], "text string")
-    for whole, folded, written, between in table.select(text, tokens(text), written_tokens(text), separators(text)).collect():
+    rows = table.select(text, tokens(text), written_tokens(text), separators(text)).collect()
+    for whole, folded, written, between in rows:
         assert folded == list(words_of(whole)) == brute_force.tokens(whole)
         assert "".join(gap + token for gap, token in zip(between, [*written, ""], strict=True)) == whole
 
