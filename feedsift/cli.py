@@ -18,6 +18,9 @@ from feedsift.streaming.intake import Arrivals
 
 Job = Callable[..., DataFrame]
 
+# A stream may run for weeks, so Spark is asked to drop the checkpoints that are no longer in use.
+SETTINGS = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+
 JOBS: tuple[Job, ...] = (
     searches.ask,
     searches.search,
@@ -94,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         pace = arguments.pop("files_per_batch"), arguments.pop("poll_seconds")
         arguments["arrivals"] = Arrivals(arguments["arrivals"], *pace)
 
-    spark = SparkSession.builder.appName(f"feedsift {job.__name__}").config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName(f"feedsift {job.__name__}").config(map=SETTINGS).getOrCreate()
     try:
         result = job(spark, **arguments)
     except FeedsiftError as error:

@@ -1,6 +1,6 @@
 """Reading habits over time and per feed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.times import is_finite, utc_day, utc_month
@@ -14,6 +14,9 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 PERCENTILE_ACCURACY = 2_000
 SKETCH_BITS = 16
 
+# A month's sketches are merged in so many groups first, lest one task get one from every input split.
+SKETCH_GROUPS = 256
+
 
 def read_delay() -> Column:
     """Seconds from publication to reading; null if unread, undated or read before publication."""
@@ -74,15 +77,20 @@ def approx_distinct_sources(articles: DataFrame) -> DataFrame:
         value = F.col(estimates[name])
         return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS).alias(name)
 
-    monthly = (
+    def merged(sketches: GroupedData) -> DataFrame:
+        count = F.coalesce(F.sum("article_count"), F.lit(0)).alias("article_count")
+        return sketches.agg(count, *[F.hll_union_agg(name).alias(name) for name in estimates])
+
+    month = F.coalesce(utc_month(F.col("published_epoch")), F.lit("unknown"))
+    partial = (
         filters.live(articles)
-        .groupBy(F.coalesce(utc_month(F.col("published_epoch")), F.lit("unknown")).alias("period"))
+        .withColumns({"period": month, "group": F.spark_partition_id() % SKETCH_GROUPS})
+        .groupBy("period", "group")
         .agg(F.count("*").alias("article_count"), *map(sketch, estimates))
     )
-    overall = monthly.select(
-        F.lit("all"), F.coalesce(F.sum("article_count"), F.lit(0)), *map(F.hll_union_agg, estimates)
-    )
-    return monthly.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in estimates})
+    monthly = merged(partial.groupBy("period"))
+    overall = merged(monthly.groupBy()).withColumn("period", F.lit("all"))
+    return monthly.unionByName(overall).withColumns({name: F.hll_sketch_estimate(name) for name in estimates})
 
 
 def backlog_by_day(articles: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Intermediate results that outlive the executors that computed them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +20,19 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may leave the setting out, and gets a temporary folder.
+    Only a session that runs on one machine may leave the setting out. It gets a new temporary
+    folder, which lasts as long as the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not runs_on_one_machine(spark):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and urlparse(configured).path not in (current or ""):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="feedsift-"))
+        own_folder = tempfile.mkdtemp(prefix="feedsift-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

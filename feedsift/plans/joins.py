@@ -7,6 +7,15 @@ ROWS_PER_SPLIT = 100_000
 HOT_KEYS = 10_000
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a narrow ``lookup`` that was just grouped or joined by its key for a join with hot keys.
+
+    Adaptive execution splits a skewed join only when both sides come straight from a shuffle, so the
+    lookup has to give up the partitioning that it has.
+    """
+    return lookup.hint("rebalance")
+
+
 def salted_join(
     many: DataFrame,
     lookup: DataFrame,
@@ -18,9 +27,8 @@ def salted_join(
 ) -> DataFrame:
     """Inner- or left-join ``many`` to ``lookup``, spreading each hot key over several tasks.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and
-    only by input size. This covers the other cases: an aggregated ``lookup``, or wide lookup rows
-    that fan out to many narrow ones.
+    Unlike :func:`splittable`, this shuffles ``lookup`` only once, and goes by rows rather than bytes.
+    It suits wide lookup rows that fan out to many narrow ones.
 
     The ``HOT_KEYS`` most frequent keys are split by the hash of ``spread_by``. Every other key holds
     less than one ``HOT_KEYS``-th of the rows and is joined as usual. ``many`` is read twice, so pass

@@ -89,12 +89,12 @@ def from_keywords(keywords: Column, *, basic: bool = False) -> Column:
     """Read typed keywords into ``struct<clauses, groups, error>``; null keywords give null."""
 
     def parse(text: str) -> dict:
+        flattener = _Flattener()
         try:
-            condition = parse_keywords(text, basic=basic)
+            flattened = flattener.clauses(parse_keywords(text, basic=basic))
         except SearchSyntaxError as error:
             return {"error": str(error)}
-        flattener = _Flattener()
-        return {"clauses": flattener.clauses(condition), "groups": list(flattener.groups.values())}
+        return {"clauses": flattened, "groups": list(flattener.groups.values())}
 
     @F.arrow_udf(from_arrow_type(_PARSED))
     def parse_batch(texts: pa.Array) -> pa.Array:

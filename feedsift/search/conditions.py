@@ -91,7 +91,7 @@ class Junction(Condition):
         return parts[0] if len(parts) == 1 else cls(tuple(parts))
 
     def limited_to(self, fields: set[str]) -> Condition:
-        return self.of(part.limited_to(fields) for part in self.parts)
+        return self.of([part.limited_to(fields) for part in self.parts])
 
     def leaves(self, *, negated: bool = True) -> Iterator[Leaf]:
         for part in self.parts:

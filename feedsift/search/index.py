@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.arrays import bind, fields_of, labels_where
 from feedsift.operators.changes import adjusted_counts, log_name, merge_changes, negated, start_over
 from feedsift.plans.grouping import explode_grouped
+from feedsift.plans.joins import splittable
 from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf
 from feedsift.search.positions import condition_holds, is_word, leaf_holds
 from feedsift.search.text import SearchableText, all_tokens, field_tokens, prefixes_of
@@ -86,7 +87,7 @@ class IndexedText(SearchableText):
         flags = {leaf: f"leaf_{number}" for number, leaf in enumerate(leaves)}
         found = self._postings_of({word for leaf in leaves for word in leaf.words})
         if among is not None:
-            found = found.join(among, "search_id", "left_semi")
+            found = found.join(among.distinct(), "search_id", "left_semi")
 
         def positions_of(word: Column) -> Column:
             return F.flatten(F.filter("found", lambda posting: is_word(posting["term"], word))["positions"])
@@ -107,7 +108,7 @@ class IndexedText(SearchableText):
             .agg(F.count("*"), *[F.bool_or(met_in_field(leaf)).alias(flag) for leaf, flag in flags.items()])
         )
         tests = {label: condition_holds(each, met_in_row) for label, each in conditions.items()}
-        return rows.select("search_id", F.explode(labels_where(tests)).alias("label"))
+        return splittable(rows.select("search_id", F.explode(labels_where(tests)).alias("label")))
 
     def candidates(self, words: DataFrame, prefix_lengths: Sequence[int]) -> DataFrame:
         spellings = F.explode(F.array("term", *prefixes_of("term", prefix_lengths)))

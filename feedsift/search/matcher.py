@@ -21,6 +21,9 @@ from feedsift.search.text_bitmaps import text_bitmaps
 # From this many rows on, it pays to find out first in which blocks a clause can hold at all.
 PRUNING_FROM = 131_072
 
+# A common test meets its many clauses in one task per this many rows.
+ROWS_PER_STRIPE = 64 * 1_048_576
+
 _LITERAL = ("test", "negated")
 _CLAUSE = ("clause_no", "required")
 
@@ -43,11 +46,10 @@ def match_bitmaps(searches: DataFrame, slots: Numbered, text: SearchableText) ->
     by_tag = tagged.groupBy("test", bitmaps.block_of("slot").alias("block")).agg(bitmaps.pack("slot").alias("bits"))
     passing = materialize(text_bitmaps(tests, text, slots).unionByName(by_tag))
 
-    prune = slots.total >= PRUNING_FROM
     for groups in levels:
-        passed = _satisfied(groups, passing, prune).select(F.col("name").alias("test"), "block", "bits")
+        passed = _satisfied(groups, passing, slots.total).select(F.col("name").alias("test"), "block", "bits")
         passing = passing.unionByName(materialize(passed))
-    return _satisfied(searches.drop("groups"), passing, prune)
+    return _satisfied(searches.drop("groups"), passing, slots.total)
 
 
 def _text_tests(searches: DataFrame) -> DataFrame:
@@ -83,11 +85,11 @@ def _literals(searches: DataFrame) -> DataFrame:
     )
 
 
-def _satisfied(searches: DataFrame, passing: DataFrame, prune: bool) -> DataFrame:
+def _satisfied(searches: DataFrame, passing: DataFrame, slot_count: int) -> DataFrame:
     """Intersect the bitmaps of each clause's tests, and unite those of each search's clauses."""
     search, literals = searches.drop("clauses").columns, _literals(searches)
-    if prune:
-        looked_up = _worth_trying(literals, passing).join(passing, ["test", "block"])
+    if slot_count >= PRUNING_FROM:
+        looked_up = _worth_trying(literals, passing, slot_count).join(passing, ["test", "block"])
     else:
         looked_up = literals.join(passing, "test")
     return (
@@ -102,16 +104,22 @@ def _satisfied(searches: DataFrame, passing: DataFrame, prune: bool) -> DataFram
     )
 
 
-def _worth_trying(literals: DataFrame, passing: DataFrame) -> DataFrame:
+def _worth_trying(literals: DataFrame, passing: DataFrame, slot_count: int) -> DataFrame:
     """Each literal once for every ``block`` in which all required tests of its clause occur.
 
     These are the same bitmaps one level up, with a bit per block. A clause that has one rare test
     is thus never paired with all the blocks of its common ones.
     """
     clause = [name for name in literals.columns if name not in _LITERAL]
-    regions = passing.groupBy("test", bitmaps.block_of("block").alias("region"))
+    stripes = 1 + slot_count // ROWS_PER_STRIPE
+    regions = (
+        passing.groupBy("test", bitmaps.block_of("block").alias("region"))
+        .agg(bitmaps.pack("block").alias("blocks"))
+        .selectExpr("*", f"region % {stripes} as stripe")
+    )
     return (
-        literals.join(regions.agg(bitmaps.pack("block").alias("blocks")), "test")
+        literals.selectExpr("*", f"explode(sequence(0L, {stripes - 1})) as stripe")
+        .join(regions, ["test", "stripe"])
         .groupBy(*clause, "region")
         .agg(
             F.expr("count_if(not negated) as present"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import bind, labels_where
 from feedsift.functions.tokens import tokens
+from feedsift.plans.joins import splittable
 from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf
 from feedsift.search.positions import condition_holds, leaf_holds, positions_in
 from feedsift.sources.tables import SEARCH_FIELDS
@@ -94,8 +95,10 @@ class ScannedText(SearchableText):
         return self.docs.withColumn("label", F.explode(labels_met({"match": condition}))).drop("label")
 
     def labelled(self, conditions: Mapping[str, Condition], among: DataFrame | None = None) -> DataFrame:
-        docs = self.docs if among is None else self.docs.join(among, self._keys, "left_semi")
-        return docs.select(*self._keys, F.explode(labels_met(conditions)).alias("label"))
+        label = F.explode(labels_met(conditions)).alias("label")
+        if among is None:
+            return self.docs.select(*self._keys, label)
+        return splittable(self.docs.join(among.distinct(), self._keys, "left_semi").select(*self._keys, label))
 
     def candidates(self, words: DataFrame, prefix_lengths: Sequence[int]) -> DataFrame:
         return self.docs

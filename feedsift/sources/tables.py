@@ -58,6 +58,14 @@ def schema_of(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())
 
 
+def files_of(spark: SparkSession, folder: str, name: str) -> str:
+    """A glob for a log table's files. A stream takes a single file only when it is named by one."""
+    if Folder(spark, folder).holds(f"{name}.parquet"):
+        return f"{folder}/{{{name}.parquet}}"
+    datasets = [path.rpartition("/")[-1] for path in Store(spark, folder).folders(name)]
+    return f"{folder}/{name}/{{{','.join(datasets)}}}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read the declared columns of ``<folder>/<name>.parquet``, or of that table in a job's output.
 

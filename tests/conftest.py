@@ -9,6 +9,16 @@ from pyspark.sql import SparkSession
 from tests import odd_rows
 from tests.support import DataSet, write_tables
 
+# The tests run thousands of tiny stages, so planning and compiling cost more than the data does.
+QUICK_START = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 10_000,
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +26,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
-        .config("spark.driver.memory", "6g")
+        .config(map=QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # No result may depend on the session's time zone, so the tests run far from UTC.

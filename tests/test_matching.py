@@ -9,10 +9,13 @@ from hypothesis import strategies as st
 
 from feedsift import Corpus, any_of, near, parse_keywords, phrase, read_table, term
 from feedsift.errors import InvalidRequestError, SearchSyntaxError
+from feedsift.functions import bitmaps
 from feedsift.jobs.maintenance import build_index
 from feedsift.operators.answers import answer_typed_searches
 from feedsift.plans import joins
+from feedsift.plans.ranking import Numbered
 from feedsift.search import batch, clauses, matcher, text_bitmaps
+from feedsift.search.text import ScannedText
 from tests import brute_force
 from tests.odd_rows import article
 from tests.support import column, write_tables
@@ -115,6 +118,17 @@ def test_batched_searches_agree_with_fts5(spark, corpus, generated, full_text, m
         assert hits[request["request_id"]] == expected, request["query_text"]
 
 
+def test_slots_in_far_apart_regions_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(matcher, "ROWS_PER_STRIPE", 2_000_000)
+    bodies = {0: "ant bee", 1_500_000: "ant", 2_500_001: "ant bee cat", 3_500_063: "bee ant"}
+    rows = spark.createDataFrame(list(bodies.items()), "search_id long, body string")
+    text = ScannedText(rows.selectExpr("*", "'' as title", "'' as author", "'' as feed_name"))
+    slots = Numbered(rows.selectExpr("search_id as slot", "search_id", "array('is:any') as tags"), max(bodies) + 1)
+    searches = spark.sql("select 1 as key, array(struct(array('ant', 'bee') all_of, array('cat') none_of)) as clauses")
+    matches = matcher.match_bitmaps(searches, slots, text).select(bitmaps.members("block", "bits").alias("slots"))
+    assert sorted(column(matches, "slots")) == [[0], [3_500_063]]
+
+
 SYMBOLS = [*'ant bee 5 title nowhere AND OR NOT NEAR ( ) { } : , + * ^ - " \' . _ é'.split(), '"a b"', '""']
 
 

@@ -6,12 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feedsift import Corpus, prefix, term
+from feedsift import Corpus, Store, prefix, term
 from feedsift.functions import bitmaps
 from feedsift.jobs.maintenance import build_index
 from feedsift.plans import checkpoints, joins
 from feedsift.plans.ranking import number_rows
 from feedsift.queries import articles, content, feeds, indexing, matching
+from feedsift.search import index
+from feedsift.search.text import ScannedText
 from tests.support import assert_same_rows, column
 
 
@@ -26,8 +28,13 @@ def plan_of(capsys):
 
 @pytest.fixture
 def plain_shuffles(spark):
-    """Keep Spark from broadcasting or merging small partitions, as it could not on large input."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Keep Spark from broadcasting or merging small partitions, and let it see skew in a few kilobytes."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -73,6 +80,21 @@ def test_index_lookups_reach_the_scan(spark, sample, tmp_path, plan_of):
     assert "regexp_extract_all" not in plan
 
 
+@pytest.mark.parametrize("feed, indexed", [(None, False), ("Tech", False), (None, True)])
+def test_a_search_row_that_most_articles_share_is_split(spark, tmp_path, plan_of, plain_shuffles, feed, indexed):
+    rows = spark.range(20_000).selectExpr(
+        "md5(string(id)) as article_id", "if(id % 3 = 0, id, 0) as search_id", "'Tech' feed_name", "0 archived_flag"
+    )
+    docs = spark.range(9).selectExpr("id as search_id", "'' title", "'' author", "'' feed_name", "'bike' body")
+    text = ScannedText(docs)
+    if indexed:
+        index.build_index(Store(spark, str(tmp_path)), docs)
+        text = index.IndexedText(Store(spark, str(tmp_path)))
+    matches = Corpus(rows, text).matches(term("bike"), feed=feed)
+    assert len(matches.collect()) == rows.where("search_id < 9").count()
+    assert "skew=true" in plan_of(matches)
+
+
 def test_number_rows_spreads_equal_values(spark, plain_shuffles):
     rows = spark.range(4000).select("id", (F.col("id") % 3 == 0).alias("is_third"))
     numbered, total = number_rows(rows, ["is_third", F.desc("id")], "number")

@@ -15,8 +15,9 @@ from feedsift.operators import request_logs
 from feedsift.plans import joins
 from feedsift.queries import requests, requests_sql
 from feedsift.search import batch, matcher, text_bitmaps
+from feedsift.search.syntax import DEEPEST_NESTING
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 
 def is_basic(keywords: str) -> bool:
@@ -62,6 +63,23 @@ def test_answer_full_syntax_searches(spark, data):
     assert answers.where("(outcome = 'error') != (message is not null)").count() == 0
 
 
+def test_monstrous_searches_are_answered_beside_ordinary_ones(spark, odd, tmp_path):
+    deepest = "javascript"
+    for _ in range(DEEPEST_NESTING):
+        deepest = f"{{title author content}} : (absent OR ann AND {deepest} NOT react)"
+    texts = [
+        "javascript NOT react",
+        deepest,
+        " OR ".join(f"absent{number}" for number in range(5000)) + " OR javascript NOT react",
+        'javascript NOT react NOT "' + "javascript " * 5000 + '"',
+        f"NEAR(javascript javascript, {'9' * 5000}) NOT react",
+    ]
+    rows = [{"request_id": key, "query_text": text} for key, text in enumerate(texts)]
+    log = write_tables(tmp_path, raw_requests=rows)
+    answers = request_jobs.answer_typed_searches(spark, odd.path, str(tmp_path / "out"), request_dir=log.path)
+    assert_same_rows(answers, [(key, 1, "hit", "e07", None) for key in range(len(texts))])
+
+
 def test_one_typed_search(spark, odd, tmp_path):
     answers = request_jobs.answer_typed_searches(spark, odd.path, str(tmp_path), query_text="javascript", limit=1)
     assert_same_rows(answers, [(1, 1, "hit", "e08", None)])
@@ -75,6 +93,7 @@ def test_one_typed_search(spark, odd, tmp_path):
 def test_the_plans_for_large_inputs_give_the_same_rows(spark, sample, monkeypatch, name):
     monkeypatch.setattr(batch, "FIRST_TIER", 20)
     monkeypatch.setattr(matcher, "PRUNING_FROM", 0)
+    monkeypatch.setattr(matcher, "ROWS_PER_STRIPE", 300)
     monkeypatch.setattr(text_bitmaps, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SPLIT", 2)
     assert_same_rows(getattr(requests, name)(spark, sample.path), sample.sql(getattr(requests_sql, name.upper())))

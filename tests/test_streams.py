@@ -6,6 +6,8 @@ from functools import partial
 import pytest
 
 from feedsift import Store
+from feedsift.jobs.articles import load_articles
+from feedsift.jobs.requests import route_request_lines
 from feedsift.queries import indexing_sql, streams, streams_sql
 from feedsift.streaming import changes, requests
 from feedsift.streaming.intake import Arrivals, follow
@@ -83,6 +85,12 @@ def test_fetch_stream(spark, data):
     assert_same_rows(streams.fetch_stream(spark, data.path), expected_fetches(data))
 
 
+def test_routed_requests_can_be_replayed_as_a_stream(spark, odd, tmp_path):
+    load_articles(spark, odd.path, str(tmp_path))
+    fetches = route_request_lines(spark, odd.path, str(tmp_path)).where("route = 'fetch'")
+    assert_same_rows(streams.fetch_stream(spark, str(tmp_path)).select("request_id"), fetches.select("line_id"))
+
+
 def test_request_traffic_stream(spark, data):
     assert_same_rows(streams.request_traffic_stream(spark, data.path), expected_traffic(data))
 
