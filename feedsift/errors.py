@@ -5,7 +5,11 @@ class FeedsiftError(Exception):
     """A problem with a job's input or arguments, as opposed to a failure of the job."""
 
 
-class MissingTableError(FeedsiftError, FileNotFoundError):
+class MissingInputError(FeedsiftError, FileNotFoundError):
+    """A path that a job reads does not exist."""
+
+
+class MissingTableError(MissingInputError):
     """A folder lacks a table that the job reads."""
 
     def __init__(self, table: str, folder: str):

@@ -2,6 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+from feedsift.errors import MissingInputError
+
+
+def existing(spark: SparkSession, pattern: str) -> str:
+    """Return a path or glob after checking that something is there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path):
+        raise MissingInputError(f"Nothing found at {pattern}")
+    return pattern
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store."""

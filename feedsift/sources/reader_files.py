@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedsift.plans.checkpoints import materialize
+from feedsift.sources.files import existing
 from feedsift.sources.tables import ARTICLE_COLUMNS, SEARCH_DOC_COLUMNS
 
 # The reader app's names for the columns of its two tables.
@@ -178,7 +179,7 @@ def read_database_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files in one folder count as one reader's copies, taken when they were last modified.
     """
-    return spark.read.load(path, format="binaryFile").select(
+    return spark.read.load(existing(spark, path), format="binaryFile").select(
         F.xxhash64("path", "modificationTime").alias("db_id"),
         F.xxhash64(F.regexp_replace("path", "[^/]*$", "")).alias("reader_id"),
         F.col("modificationTime").alias("taken_at"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsift.plans.checkpoints import runs_on_one_machine
+from feedsift.sources.files import existing
 from feedsift.sources.store import Commit, Store
 from feedsift.sources.tables import schema_of
 
@@ -40,7 +41,8 @@ class Arrivals:
         """The arriving rows as a stream with the declared schema of ``table``."""
         options = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         # Spark would otherwise skip a late file that is dated a week before the newest one.
-        return spark.readStream.schema(schema_of(table)).options(maxFileAge="36500d", **options).parquet(self.path)
+        reader = spark.readStream.schema(schema_of(table)).options(maxFileAge="36500d", **options)
+        return reader.parquet(existing(spark, self.path))
 
 
 def follow(store: Store, arrivals: Arrivals, rows: DataFrame, apply_batch: ApplyBatch) -> None:

@@ -1,7 +1,6 @@
 """Links, ranks and threads."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,14 +17,15 @@ def edges_of(data) -> set[tuple[str, str]]:
 
 
 def exact_ranks(ids: list[str], edges: set[tuple[str, str]]) -> list[tuple]:
-    """PageRank by solving its linear system."""
-    outgoing, incoming = Counter(source for source, _ in edges), Counter(target for _, target in edges)
-    moves = np.zeros((len(ids), len(ids)))
-    moves[:, [not outgoing[each] for each in ids]] = 1 / max(len(ids), 1)
-    for source, target in edges:
-        moves[ids.index(target), ids.index(source)] = 1 / outgoing[source]
-    scores = np.linalg.solve(np.eye(len(ids)) - 0.85 * moves, np.full(len(ids), 0.15))
-    return [(each, incoming[each], outgoing[each], float(score)) for each, score in zip(ids, scores)]
+    """PageRank by applying its definition until nothing changes in double precision."""
+    index, size = {each: number for number, each in enumerate(ids)}, len(ids)
+    sources, targets = np.array([[index[end] for end in edge] for edge in edges], int).reshape(-1, 2).T
+    outgoing, incoming = np.bincount(sources, minlength=size), np.bincount(targets, minlength=size)
+    scores = np.ones(size)
+    for _ in range(400):
+        linked = np.bincount(targets, scores[sources] / outgoing[sources], size)
+        scores = 0.15 + 0.85 * (linked + scores[outgoing == 0].sum() / max(size, 1))
+    return list(zip(ids, incoming.tolist(), outgoing.tolist(), scores.tolist()))
 
 
 def exact_threads(ids: list[str], edges: set[tuple[str, str]]) -> list[tuple]:

@@ -151,3 +151,9 @@ def test_ask_from_the_command_line(spark, odd, capsys, query_text, start, ids):
 def test_the_command_line_reports_bad_input(spark, odd, capsys):
     assert cli.main(["search", odd.path, "(bike"]) == 1
     assert "feedsift: unexpected end of the search" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", ["import-database", "stream-traffic"])
+def test_the_command_line_reports_a_missing_path(spark, tmp_path, capsys, job):
+    assert cli.main([job, str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
+    assert "feedsift: Nothing found at" in capsys.readouterr().err
