@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions import markup
 from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
+from feedsift.plans.components import connected_components
 from feedsift.plans.grouping import explode_grouped
 from feedsift.plans.joins import salted_join
 
@@ -69,17 +70,9 @@ def link_rank(article_ids: DataFrame, edges: DataFrame, tolerance: float = RANK_
 
 
 def story_threads(article_ids: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every article's thread of linked articles, named by its smallest id, and the thread's size.
-
-    Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), which never add edges and shorten any chain geometrically.
-    """
-    oriented = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    pairs, count = materialize_counted(oriented)
-    while not _is_star_forest(pairs):
-        pairs = materialize(_small_star(materialize(_large_star(pairs, count)), count))
-
-    members = pairs.select(F.col("high").alias("article_id"), F.col("low").alias("thread_id"))
+    """Every article's thread of linked articles, named by its smallest id, and the thread's size."""
+    roots, count = connected_components(edges.select("source", "target"))
+    members = roots.toDF("article_id", "thread_id")
     sizes = members.groupBy("thread_id").agg((F.count("*") + 1).alias("thread_size"))
     followers = salted_join(members, sizes, "thread_id", spread_by="article_id", row_count=count)
     linked = followers.unionByName(sizes.withColumn("article_id", F.col("thread_id")))
@@ -88,25 +81,3 @@ def story_threads(article_ids: DataFrame, edges: DataFrame) -> DataFrame:
         F.coalesce("thread_id", "article_id").alias("thread_id"),
         F.coalesce("thread_size", F.lit(1)).alias("thread_size"),
     )
-
-
-def _large_star(pairs: DataFrame, count: int) -> DataFrame:
-    """Reattach each article's larger neighbours to its smallest neighbour."""
-    smallest = pairs.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
-    joined = salted_join(pairs, smallest, "low", "left", spread_by="high", row_count=count)
-    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
-
-
-def _small_star(pairs: DataFrame, count: int) -> DataFrame:
-    """Reattach each article's smaller neighbours to the smallest of them."""
-    smallest = pairs.groupBy("high").agg(F.min("low").alias("smallest"))
-    joined = salted_join(pairs.distinct(), smallest, "high", spread_by="low", row_count=count)
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
-
-
-def _is_star_forest(pairs: DataFrame) -> bool:
-    """Whether every article with a smaller neighbour has no other neighbour."""
-    ends = pairs.select(F.posexplode(F.array("high", "low")).alias("end", "article_id"))
-    degrees = ends.groupBy("article_id").agg(F.min("end").alias("end"), F.count("*").alias("degree"))
-    return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()

@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SPLIT = 100_000
 HOT_KEYS = 10_000
+BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(lookup: DataFrame, measured_bytes: int) -> DataFrame:
+    """Broadcast a ``lookup`` that was measured at no more than ``BROADCAST_BYTES``; a larger one is shuffled."""
+    return F.broadcast(lookup) if measured_bytes <= BROADCAST_BYTES else lookup
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
