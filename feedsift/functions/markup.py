@@ -40,8 +40,13 @@ def _inflate_batch(blobs: pa.Array) -> pa.StructArray:
     return pa.array(map(_open_blob, blobs.to_pylist()), fields)
 
 
+def unescape(text: str) -> str:
+    """Decode the character references of one text. Those to most control characters and to noncharacters vanish."""
+    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _decode_batch(texts: pa.Array) -> list[str | None]:
-    return [text and html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) for text in texts.to_pylist()]
+    return [text and unescape(text) for text in texts.to_pylist()]
 
 
 @F.arrow_udf(_INFLATED)
