@@ -87,6 +87,11 @@ def dense_codes(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def positions_in(values: np.ndarray | pa.Array, known: np.ndarray | pa.Array) -> np.ndarray:
+    """Where each value stands in ``known``, or -1."""
+    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
+
+
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The pieces of ``data`` between consecutive ``offsets``, as an Arrow array that shares its memory."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
@@ -102,11 +107,14 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(plain.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices_by_size(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of at most ``limit`` bytes; a longer text stands alone."""
-    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+def slices_by_size(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of at most ``limit`` bytes; a longer value stands alone. Nested ones count by their mean."""
+    if pa.types.is_nested(values.type):
+        offsets = np.linspace(0, values.nbytes, len(values) + 1)
+    else:
+        offsets = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
     start = 0
-    while start < len(texts):
+    while start < len(values):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, end)
         start = end

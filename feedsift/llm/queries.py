@@ -7,8 +7,15 @@ makes two runs easy to compare.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsift.llm.chat_layouts import canonical_turns
+from feedsift.llm.chat_template import format_conversations, read_formatted
 from feedsift.llm.decontamination import find_contamination
+from feedsift.llm.language_id import identify_languages, train_language_models
+from feedsift.llm.line_quality import judge_documents, train_line_model
+from feedsift.llm.main_text import extract_main_text
 from feedsift.llm.mixing import plan_mix
+from feedsift.llm.near_duplicates import near_duplicate_classes
+from feedsift.llm.pseudo_likelihood import score_documents, train_masked_model
 from feedsift.llm.substring_dedup import remove_repeated_passages
 from feedsift.llm.tables import read_table
 from feedsift.llm.token_files import read_token_files, write_token_files
@@ -20,6 +27,37 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's predicted language. A third of them are ``held_out`` of training, to measure accuracy on."""
+    documents = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    predicted = identify_languages(documents, train_language_models(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's basic measures, and whether it is kept by a line labeller trained on ``labels``."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = train_line_model(documents, read_table(spark, sf_dir, "labels"))
+    return judge_documents(documents, model).drop("text", "line_is_content")
+
+
+def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How typical every document is, under a masked language model trained on the whole corpus."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return score_documents(documents, train_masked_model(documents)).drop("text")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of copies and near copies, named by its smallest id."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents")).drop("key")
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to passages of 20 words that occurred before, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
@@ -51,6 +89,21 @@ def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_report(read_table(spark, sf_dir, "documents"), scratch_folder(spark, "tokens"))
 
 
+def chat_report(records: DataFrame) -> DataFrame:
+    """Format the JSON ``record`` of each ``conv_id``, and digest the turns and loss mask as read back from the text."""
+    formatted = format_conversations(canonical_turns(records)).select("conv_id", "layout", "formatted", "loss_spans")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_formatted(formatted).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "layout",
+    )
+
+
 def token_report(documents: DataFrame, folder: str) -> DataFrame:
     """Write ``documents`` as token files into ``folder``, and list what the files hold."""
     write_token_files(documents, folder, tokenizer_path(TOKENIZER), END_ID)

@@ -28,6 +28,7 @@ from feedsift.llm.arrays import (
     is_repeated,
     mix,
     offsets_of,
+    positions_in,
     ranges,
     run_starts,
     segment_sums,
@@ -166,7 +167,7 @@ def _minimisers(word_hashes: np.ndarray, window: int, barred: np.ndarray) -> np.
     """For the window at each word, the smallest hash among its runs of words that are not barred."""
     width = min(MINIMISER_WORDS, window)
     smallest = window_hashes(word_hashes, width)
-    smallest[pc.is_in(smallest, pa.array(barred)).to_numpy(zero_copy_only=False)] = _NO_MINIMISER
+    smallest[positions_in(smallest, barred) >= 0] = _NO_MINIMISER
     reach, wanted = 1, window - width + 1
     while reach < wanted:
         step = min(reach, wanted - reach)

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +74,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     location = _as_uri(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(location)
+        system, root = _open_folder(location)
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{root}/{shard['file']}") as file:
                 yield from _read_documents(ShardReader(file), shard["first_token"])
@@ -86,7 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_range(folder: str, start: int, end: int) -> np.ndarray:
     """The data set's ids from position ``start`` up to ``end``, read without Spark, as a data loader would."""
-    system, root = FileSystem.from_uri(_as_uri(folder))
+    system, root = _open_folder(_as_uri(folder))
     manifest = pq.read_table(f"{root}/{MANIFEST}", filesystem=system).sort_by("first_token")
     parts = [np.zeros(0, np.uint32)]
     for shard in manifest.to_pylist():
@@ -101,6 +101,11 @@ def _as_uri(folder: str) -> str:
     return folder.rstrip("/") if urlparse(folder).scheme else f"file://{Path(folder).absolute()}"
 
 
+def _open_folder(location: str) -> tuple[FileSystem, str]:
+    """Spark takes the characters of a URI literally, whereas Arrow wants them quoted."""
+    return FileSystem.from_uri(quote(location, safe=":/@"))
+
+
 def _encode_block(batch: pa.RecordBatch, worker_state: dict, end_id: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     if "encoder" not in worker_state:
         worker_state["encoder"] = Encoder(worker_state["definition"])
@@ -109,7 +114,7 @@ def _encode_block(batch: pa.RecordBatch, worker_state: dict, end_id: int) -> tup
 
 
 def _write_shards(blocks: Iterator[tuple], location: str, width: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(location)
+    system, root = _open_folder(location)
     for number, first_block in enumerate(blocks):
         name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}-{uuid.uuid4().hex}.bin"
         system.create_dir(root)

@@ -6,10 +6,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from feedsift.llm.arrays import byte_strings, dense_codes, flat_bytes, offsets_of, ranges
+from feedsift.llm.arrays import byte_strings, dense_codes, flat_bytes, offsets_of, positions_in, ranges
 from feedsift.llm.words import NEWLINE, SPACE
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -64,7 +63,7 @@ class Encoder:
             self._pieces, self._offsets = self._pieces[:kept], self._offsets[: kept + 1]
             self._ids = self._ids[: self._offsets[-1]]
 
-        matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        matches = positions_in(self._pieces, pieces)
         known = np.flatnonzero(matches >= 0)
         slots = np.full(len(pieces), -1)
         slots[matches[known]] = known
