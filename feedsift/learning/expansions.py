@@ -1,54 +1,52 @@
 """Words that are used alike, for widening a search.
 
-A word is described by the words that stand around it, weighted by positive pointwise mutual
-information (Levy, Goldberg and Dagan, "Improving Distributional Similarity", 2015). Its
-alternatives are the widespread words whose descriptions are closest by cosine.
+A word is described by all the words that stand around it, weighted by positive pointwise mutual
+information (Levy, Goldberg and Dagan, "Improving Distributional Similarity", 2015) and hashed into a
+vector of fixed length. Its alternatives are the words whose vectors are closest by cosine.
+
+Neighbours are found as in Charikar, "Similarity Estimation Techniques from Rounding Algorithms"
+(2002): the words are sorted several times by random-hyperplane signatures, which puts similar ones
+close together, and are compared within blocks of each order. Every word takes part, however rare,
+the work is linear in their number, and nothing is collected.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.plans.checkpoints import materialize, materialize_measured
-from feedsift.plans.ranking import top
+from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
+from feedsift.plans.joins import broadcast_if_small
+from feedsift.plans.ranking import number_rows, top_per_group
 from feedsift.search.text import field_tokens
 
 WINDOW = 4
-LEAST_OCCURRENCES = 20
 ALTERNATIVES = 5
+DIMENSIONS = 512
 
-# The model's size: the commonest words that describe a word, and those that may be offered for it.
-# Together they bound the broadcast matrix to 40 MB, whatever the size of the corpus.
-CONTEXT_WORDS = 500
-OFFERED_WORDS = 20_000
-
-_VECTOR_LENGTH = 1_024
-_WORDS_PER_PRODUCT = 512
-_RESULT = "term string, alternative_rank int, alternative string, similarity double"
-
-
-def search_expansions(docs: DataFrame, least_occurrences: int = LEAST_OCCURRENCES) -> DataFrame:
-    """For every word that occurs often enough in titles and bodies, its best alternatives in order."""
-    texts = field_tokens(docs, fields=["title", "body"])
-    usage = texts.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count("*").alias("occurrences"))
-    regular = usage.where(F.col("occurrences") >= least_occurrences)
-    words, (total,) = materialize_measured(regular, F.sum("occurrences"))
-    profiles = materialize(_profiles(texts, words, total))
-    offered = profiles.orderBy(F.desc("occurrences"), "term").limit(OFFERED_WORDS).toArrow()
-    model = docs.sparkSession.sparkContext.broadcast(
-        (offered["term"].combine_chunks(), _vectors(offered["profile"].combine_chunks()))
-    )
+# More orders or larger blocks find more of the weaker neighbours.
+ORDERS = 8
+BLOCK_WORDS = 2_048
+
+_SIGNATURE_BITS = 48
 
-    def find_alternatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _WORDS_PER_PRODUCT):
-                yield _closest(batch.slice(start, _WORDS_PER_PRODUCT), *model.value)
 
-    return profiles.mapInArrow(find_alternatives, _RESULT)
+def search_expansions(docs: DataFrame) -> DataFrame:
+    """For every word that has company in some title or body, its best alternatives in order."""
+    described = F.arrow_udf(_describe, "vector binary, signatures array<long>").asNondeterministic()
+    profiles = _profiles(field_tokens(docs, fields=["title", "body"]))
+    vectors = profiles.select("term", described("profile").alias("word")).select("term", "word.*")
+    words, count = materialize_counted(vectors)
+
+    orders = ORDERS if count > BLOCK_WORDS else 1
+    placed = words.select("term", "vector", F.posexplode(F.slice("signatures", 1, orders)).alias("order", "signature"))
+    in_order = number_rows(placed, ["order", "signature", "term"], "place").rows
+    block = F.expr(f"(place - `order` * {count}L) div {BLOCK_WORDS}")
+    blocks = in_order.withColumn("block", block).groupBy("order", "block")
+    found = blocks.applyInArrow(_closest, "term string, alternative string, similarity double").distinct()
+    best = top_per_group(found, ["term"], [F.desc("similarity"), "alternative"], ALTERNATIVES, "alternative_rank")
+    return best.select("term", "alternative_rank", "alternative", "similarity")
 
 
 def widened_searches(expansions: DataFrame) -> DataFrame:
@@ -57,57 +55,67 @@ def widened_searches(expansions: DataFrame) -> DataFrame:
     return expansions.groupBy("term").agg(F.concat_ws(" OR ", "term", in_order).alias("keywords"))
 
 
-def _profiles(texts: DataFrame, words: DataFrame, total: int) -> DataFrame:
-    """Each word's ``profile``: the context words that stand near it more often than chance would have it."""
-    contexts = top(words, [F.desc("occurrences"), "term"], CONTEXT_WORDS, "rank").select(
-        F.col("term").alias("context_word"),
-        (F.col("rank") - 1).alias("context"),
-        (F.col("occurrences") / total).alias("chance"),
-    )
-    offsets = [offset for offset in range(-WINDOW, WINDOW + 1) if offset]
-    neighbours = F.array(*[F.get("tokens", F.col("position") + offset) for offset in offsets])
-    together = (
-        texts.select("tokens", F.posexplode("tokens").alias("position", "context_word"))
-        .join(F.broadcast(contexts), "context_word")
-        .select(F.explode(neighbours).alias("term"), "context", "chance")
-        .groupBy("term", "context", "chance")
+def _profiles(texts: DataFrame) -> DataFrame:
+    """Each word's ``profile``: by hash, the signed weights of the words near it more often than by chance."""
+    following = F.explode(F.slice("tokens", F.col("position") + 2, WINDOW))
+    pairs = materialize(
+        texts.select("tokens", F.posexplode("tokens").alias("position", "word"))
+        .select("word", following.alias("next"))
+        .groupBy(F.least("word", "next").alias("one"), F.greatest("word", "next").alias("other"))
         .count()
-        .join(words, "term")
     )
-    expected = F.col("chance") * F.sum("count").over(Window.partitionBy("term"))
-    # Adding one to both counts keeps a single chance meeting from looking like a strong tie.
-    weighted = together.withColumn("weight", F.log((F.col("count") + 1) / (expected + 1))).where(F.col("weight") > 0)
-    profile = F.sort_array(F.collect_list(F.struct("context", "weight")))
-    return weighted.groupBy("term", "occurrences").agg(profile.alias("profile"))
-
-
-def _vectors(profiles: pa.Array) -> np.ndarray:
-    """Profiles as vectors of equal length, in whole numbers so that their products are exact."""
-    entries = pc.list_flatten(profiles)
-    dense = np.zeros((len(profiles), CONTEXT_WORDS))
-    dense[pc.list_parent_indices(profiles).to_numpy(), entries.field("context").to_numpy()] = entries.field("weight")
-    return np.rint(_VECTOR_LENGTH * dense / np.linalg.norm(dense, axis=1, keepdims=True)).astype(np.float32)
-
+    both_ways = F.expr("inline(array(struct(one as term, other as context), struct(other as term, one as context)))")
+    by_word = pairs.select("count", both_ways).groupBy("term").agg(F.sum("count").alias("meetings"))
+    usage, (total, size) = materialize_measured(by_word, F.sum("meetings"), F.sum(F.octet_length("term") + 60))
+    for side in ("one", "other"):
+        pairs = pairs.join(broadcast_if_small(usage.toDF(side, f"{side}_meetings"), size or 0), side)
+
+    expected = F.col("one_meetings") / (total or 1) * F.col("other_meetings")
+    # Adding one to both counts keeps a single chance meeting from looking like a strong tie. Whole
+    # numbers add up alike in any order.
+    weight = F.round(1_000 * F.log((F.col("count") + 1) / (expected + 1))).cast("long")
+    sign = 2 * F.pmod(F.hash("context"), F.lit(2)) - 1
+    return (
+        pairs.where(weight > 0)
+        .select(weight.alias("weight"), both_ways)
+        .groupBy("term", F.pmod(F.xxhash64("context"), F.lit(DIMENSIONS)).alias("dimension"))
+        .agg(F.sum(sign * F.col("weight")).alias("weight"))
+        .where(F.col("weight") != 0)
+        .repartition("term")
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("dimension", "weight")).alias("profile"))
+    )
 
-def _closest(words: pa.RecordBatch, offered_terms: pa.Array, offered_vectors: np.ndarray) -> pa.RecordBatch:
-    products = _vectors(words["profile"]) @ offered_vectors.T
-    own = pc.index_in(words["term"], offered_terms).fill_null(-1).to_numpy()
-    products[own >= 0, own[own >= 0]] = 0
 
-    every_word = np.arange(len(words))
-    best = np.empty((len(words), ALTERNATIVES), np.int64)
+def _describe(profiles: pa.Array) -> pa.Array:
+    """Profiles as vectors of small whole numbers, whose products are exact, and their signatures."""
+    dimensions, weights = (field.to_numpy() for field in profiles.flatten().flatten())
+    dense = np.zeros((len(profiles), DIMENSIONS), np.float32)
+    dense[pc.list_parent_indices(profiles).to_numpy(), dimensions] = weights
+    vectors = np.rint(127 * dense / np.abs(dense).max(axis=1, keepdims=True))
+    planes = np.random.default_rng(0).choice(np.float32([-1, 1]), (DIMENSIONS, ORDERS * _SIGNATURE_BITS))
+    signatures = (vectors @ planes > 0).reshape(-1, ORDERS, _SIGNATURE_BITS) @ (1 << np.arange(_SIGNATURE_BITS))
+    columns = [pa.array([vector.tobytes() for vector in vectors.astype(np.int8)]), pa.array(list(signatures))]
+    return pa.StructArray.from_arrays(columns, ["vector", "signatures"])
+
+
+def _closest(block: pa.Table) -> pa.Table:
+    """For each word of a block, the closest others in it."""
+    block = block.sort_by("term")
+    vectors = np.frombuffer(b"".join(block["vector"].to_pylist()), np.int8).reshape(-1, DIMENSIONS).astype(np.float32)
+    products = (vectors @ vectors.T).astype(np.float64)
+    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+    np.fill_diagonal(cosines, 0)
+
+    every_word = np.arange(len(vectors))
+    best = np.empty((len(vectors), ALTERNATIVES), np.int64)
     similarity = np.empty(best.shape)
     for rank in range(ALTERNATIVES):
-        best[:, rank] = products.argmax(axis=1)
-        similarity[:, rank] = products[every_word, best[:, rank]] / _VECTOR_LENGTH**2
-        products[every_word, best[:, rank]] = 0
+        best[:, rank] = cosines.argmax(axis=1)
+        similarity[:, rank] = cosines[every_word, best[:, rank]]
+        cosines[every_word, best[:, rank]] = 0
 
     rows, ranks = np.nonzero(similarity)
-    return pa.record_batch(
-        {
-            "term": words["term"].take(rows),
-            "alternative_rank": pa.array(ranks + 1, pa.int32()),
-            "alternative": offered_terms.take(best[rows, ranks]),
-            "similarity": np.minimum(similarity[rows, ranks], 1),
-        }
-    )
+    terms = block["term"]
+    columns = [terms.take(rows), terms.take(best[rows, ranks]), similarity[rows, ranks]]
+    return pa.table(columns, ["term", "alternative", "similarity"])

@@ -1,71 +1,51 @@
-"""Topics learned from the words of the search rows, by latent semantic analysis.
+"""Topics learned from the words of the search rows, by latent semantic analysis and k-means.
 
-One pass over the corpus sums the covariance of the rows' TF-IDF vectors. That matrix has a fixed
-size; its leading directions place the words, the words are clustered into topics, and a second
-pass gives each row the topic towards which its words lean most. Unlike k-means on the rows
-themselves, this needs no repeated passes and rarely merges two topics.
+Every word counts, however rare: rows are sparse TF-IDF vectors over hashed words, so no vocabulary is
+chosen or collected. A few passes of subspace iteration (Halko, Martinsson and Tropp, 2011) find the
+leading directions of those vectors, and MLlib's k-means clusters the rows along them. All sums over
+rows are of whole numbers, so the result does not depend on how the rows are partitioned.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import computed_once
-from feedsift.plans.checkpoints import materialize_counted
+from feedsift.plans.checkpoints import materialize, materialize_counted
 from feedsift.plans.ranking import top_per_group
 from feedsift.search.text import all_tokens
 
 TOPICS = 8
-TERMS_PER_TOPIC = 64
 TOPIC_WORDS = 5
 
-# A word that more than this share of all rows holds says little about a row's topic, and is used last.
-COMMONEST_SHARE = 0.5
+# The model has one row for each hash value in use, which bounds it whatever the size of the corpus.
+HASH_VALUES = 1 << 20
 
-_VECTOR_LENGTH = 256
-_RESTARTS = 20
-_STEPS = 25
-
-
-class _Vocabulary(NamedTuple):
-    """The model's terms and their inverse document frequencies."""
-
-    terms: list[str]
-    rarity: np.ndarray
-
-    def vectors(self, bags: pa.Array) -> np.ndarray:
-        """Rows as TF-IDF vectors of equal length, in whole numbers so that all sums over them are exact."""
-        columns = pc.index_in(pc.list_flatten(bags), pa.array(self.terms)).fill_null(-1).to_numpy()
-        cells = pc.list_parent_indices(bags).to_numpy() * len(self.terms) + columns
-        used, counts = np.unique(cells[columns >= 0], return_counts=True)
-        weights = np.zeros((len(bags), len(self.terms)))
-        weights.flat[used] = 1 + np.log(counts)
-        return np.rint(_VECTOR_LENGTH * _unit(weights * self.rarity))
+_PASSES = 3
+_STARTS = 3
+_STEPS = 10
+_ROWS_PER_TASK = 500_000
+_FIXED_POINT = 1 << 24
+_PLACE_LENGTH = 1_024
 
 
 def topic_clusters(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     """A ``topic`` and its ``topic_words`` for every search row that has a token in its title or body."""
     tokenized = docs.select("search_id", computed_once(all_tokens(["title", "body"]), "bag"))
-    bags, row_count = materialize_counted(tokenized.where(F.size("bag") > 0))
-
-    vocabulary = _choose_vocabulary(bags, row_count, topics * TERMS_PER_TOPIC)
-    topic = F.lit(0)
-    if vocabulary.terms:
-        mean, covariance = _moments(bags, vocabulary)
-        leanings = _topic_directions(covariance, topics)
-
-        @F.arrow_udf("int")
-        def nearest_topic(batch: pa.Array) -> pa.Array:
-            return pa.array(((vocabulary.vectors(batch) - mean) @ leanings).argmax(axis=1), pa.int32())
-
-        topic = nearest_topic("bag")
+    hashes = F.transform("bag", lambda token: F.pmod(F.hash(token), F.lit(HASH_VALUES)))
+    bags, row_count = materialize_counted(tokenized.where(F.size("bag") > 0).withColumn("hashes", hashes))
 
-    assigned = bags.withColumn("topic", topic)
+    if row_count:
+        assigned = _clustered(_placed(bags, row_count, topics), row_count, topics)
+    else:
+        assigned = bags.withColumn("topic", F.lit(0))
     named = assigned.join(F.broadcast(_topic_words(assigned)), "topic", "left")
     return named.select("search_id", "topic", "topic_words")
 
@@ -74,65 +54,65 @@ def _each_term() -> Column:
     return F.explode(F.array_distinct("bag")).alias("term")
 
 
-def _choose_vocabulary(bags: DataFrame, row_count: int, size: int) -> _Vocabulary:
-    holders = bags.select(_each_term()).groupBy("term").count()
-    is_common = F.col("count") > COMMONEST_SHARE * row_count
-    chosen = holders.orderBy(is_common, F.desc("count"), "term").limit(size).collect()
-    return _Vocabulary([term for term, _ in chosen], np.log([row_count / count for _, count in chosen]))
+def _placed(bags: DataFrame, row_count: int, topics: int) -> DataFrame:
+    """The rows with their ``place``: their direction in the space of the leading ``topics`` singular vectors."""
+    held = bags.select(F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("hash").count()
+    used, holders = (column.to_numpy() for column in held.toArrow().sort_by("hash").columns)
+    rarity = np.log((row_count + 1) / holders)
+
+    def shared(axes: np.ndarray) -> Broadcast:
+        return bags.sparkSession.sparkContext.broadcast((used, rarity, axes.astype(np.float32)))
+
+    # Iterating on twice as many directions as are needed makes the leading ones converge quickly.
+    axes = np.random.default_rng(0).normal(size=(2 * topics, len(used)))
+    for _ in range(_PASSES):
+        axes = np.linalg.svd(_times_covariance(bags, shared(axes)), full_matrices=False).Vh
+    model = shared(axes[:topics])
+
+    @F.arrow_udf("array<double>")
+    def place(hashes: pa.Array) -> pa.Array:
+        coordinates = _project(hashes, *model.value)[-1]
+        lengths = np.maximum(np.linalg.norm(coordinates, axis=0), np.finfo(float).tiny)
+        return pa.array(list(np.rint(coordinates / lengths * _PLACE_LENGTH).T))
+
+    return materialize(bags.select("search_id", "bag", array_to_vector(place("hashes")).alias("place")))
+
+
+def _project(hashes: pa.Array, used: np.ndarray, rarity: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The entries of some rows' unit vectors, as rows, columns and weights, and each row's coordinate on each axis."""
+    cells = pc.list_parent_indices(hashes).to_numpy() * HASH_VALUES + hashes.flatten().to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, columns = cells // HASH_VALUES, np.searchsorted(used, cells % HASH_VALUES)
+    weights = (1 + np.log(counts)) * rarity[columns]
+    weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
+    return rows, columns, weights, np.stack([np.bincount(rows, weights * axis[columns]) for axis in axes])
 
 
-def _moments(bags: DataFrame, vocabulary: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance of the rows' vectors. A last column of ones yields their sums and number."""
-    side = len(vocabulary.terms) + 1
+def _times_covariance(bags: DataFrame, model: Broadcast) -> np.ndarray:
+    """For each of the model's axes, the sum of all rows' vectors, each weighted by its coordinate on that axis."""
+    names = [f"axis_{number}" for number in range(len(model.value[-1]))]
 
-    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((side, side), np.int64)
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = np.column_stack([vocabulary.vectors(batch["bag"]), np.ones(len(batch))])
-            products += (vectors.T @ vectors).astype(np.int64)
-        cells = np.flatnonzero(np.triu(products))
-        yield pa.record_batch({"cell": cells, "product": products.flat[cells]})
-
-    partial = bags.select("bag").mapInArrow(partial_products, "cell long, product long")
-    summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    upper = np.zeros((side, side))
-    upper.flat[summed["cell"].to_numpy()] = summed["product"].to_numpy()
-    averages = np.maximum(upper, upper.T) / upper[-1, -1]
-    mean = averages[-1, :-1]
-    return mean, averages[:-1, :-1] - np.outer(mean, mean)
-
-
-def _topic_directions(covariance: np.ndarray, topics: int) -> np.ndarray:
-    """For each term and topic, how strongly the term speaks for the topic."""
-    strengths, axes = np.linalg.eigh(covariance - np.diag(covariance.diagonal()))
-    strengths, axes = strengths[-topics:], axes[:, -topics:]
-    return axes @ _cluster_centres(axes * np.sqrt(np.abs(strengths)), topics).T
-
-
-def _cluster_centres(points: np.ndarray, count: int) -> np.ndarray:
-    """Spherical k-means with the best of several seeded starts; a point weighs its squared length."""
-    directions, weights = _unit(points), (points**2).sum(axis=1)
-    random = np.random.default_rng(0)
-
-    def closeness(centres: np.ndarray) -> np.ndarray:
-        return (directions @ centres.T).max(axis=1, initial=-1)
-
-    def from_new_start() -> np.ndarray:
-        centres = directions[:0]
-        while len(centres) < count:
-            pull = np.maximum(weights * (1 - closeness(centres)), np.finfo(float).tiny)
-            centres = np.vstack([centres, random.choice(directions, p=pull / pull.sum())])
-        for _ in range(_STEPS):
-            membership = np.eye(count)[(directions @ centres.T).argmax(axis=1)]
-            centres = _unit(membership.T @ (directions * weights[:, None]))
-        return centres
-
-    return max((from_new_start() for _ in range(_RESTARTS)), key=lambda centres: weights @ closeness(centres))
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-    return rows / np.where(lengths > 0, lengths, 1)
+            rows, columns, weights, coordinates = _project(batch["hashes"], *model.value)
+            touched, slots = np.unique(columns, return_inverse=True)
+            sums = [np.bincount(slots, np.rint(_FIXED_POINT * weights * along[rows])) for along in coordinates]
+            yield pa.record_batch([touched, *np.array(sums, np.int64)], names=["column", *names])
+
+    parts = bags.select("hashes").mapInArrow(partial_sums, ", ".join(f"{name} long" for name in ["column", *names]))
+    totals = parts.groupBy("column").sum(*names).toArrow().sort_by("column")
+    return np.array([column.to_numpy() for column in totals.columns[1:]], float)
+
+
+def _clustered(placed: DataFrame, row_count: int, topics: int) -> DataFrame:
+    """Add each row's ``topic``, from the best of a few seeded runs of k-means."""
+    in_order = placed.select("search_id", "place").repartition(1 + row_count // _ROWS_PER_TASK, "search_id")
+    places = materialize(in_order.sortWithinPartitions("search_id"))
+    method = KMeans(k=topics, maxIter=_STEPS, featuresCol="place", predictionCol="cluster")
+    model = min((method.setSeed(seed).fit(places) for seed in range(_STARTS)), key=lambda fit: fit.summary.trainingCost)
+    # Runs that find the same clusters may number them differently, so they are numbered by their centres.
+    numbers = np.lexsort(np.transpose(model.clusterCenters())).argsort().tolist()
+    return model.transform(placed).withColumn("topic", F.lit(numbers)[F.col("cluster")])
 
 
 def _topic_words(assigned: DataFrame) -> DataFrame:

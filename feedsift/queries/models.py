@@ -13,7 +13,7 @@ def predict_starred(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each article from March 2025 on is to be starred, learned from the earlier ones."""
     model_dir = scratch_folder(spark, "star-model")
     article_jobs.train_star_model(spark, data_dir, model_dir, before=TRAINING_END)
-    return article_jobs.score_articles(spark, data_dir, model_dir, since=TRAINING_END)
+    return article_jobs.score_articles(spark, data_dir, model_dir, scratch_folder(spark, "stars"), since=TRAINING_END)
 
 
 def topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,5 +22,5 @@ def topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_search_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every word in regular use, the five words used most like it, to widen a search with."""
+    """For every word, the five words used most like it, to widen a search with."""
     return expansions.search_expansions(read_table(spark, data_dir, "search_docs", spread=True))

@@ -44,7 +44,7 @@ def test_without_both_labels_all_scores_are_equal(spark, odd, tmp_path, flags):
     rows = [article(number, starred_flag=flag) for number, flag in enumerate(flags)]
     training = write_tables(tmp_path, articles=rows)
     train_star_model(spark, training.path, str(tmp_path / "model"))
-    scores = column(score_articles(spark, odd.path, str(tmp_path / "model")), "star_score")
+    scores = column(score_articles(spark, odd.path, str(tmp_path / "model"), str(tmp_path / "out")), "star_score")
     assert len(scores) == len(odd.rows("articles")) and len(set(scores)) == 1 and 0 < scores[0] < 1
 
 
@@ -82,6 +82,26 @@ def test_topics_of_a_tiny_corpus(spark, tmp_path, bodies):
     assert [row.topic_words for row in rows] == bodies
 
 
+def test_a_row_of_only_rare_words_gets_the_topic_in_which_they_occur(spark, tmp_path):
+    rng = random.Random(1)
+    bodies = [" ".join([f"t{n % 8}w{rng.randrange(200)}" for _ in range(30)] + [f"rare{n}"]) for n in range(800)]
+    corpus = write_bodies(tmp_path, bodies + [f"rare{n} rare{n + 8}" for n in range(8)])
+    topic_of = {row.search_id: row.topic for row in models.topic_clusters(spark, corpus.path).collect()}
+    assert len(set(topic_of.values())) == 8 and all(topic == topic_of[n % 8] for n, topic in topic_of.items())
+
+
+def test_rare_synonyms_are_found_among_many_words(spark, tmp_path):
+    rng = random.Random(2)
+    bodies = [" ".join(f"w{rng.randrange(25_000)}" for _ in range(40)) for _ in range(2_000)]
+    frames = [" ".join([*body.split()[:4], "{}", *body.split()[4:8]]) for body in bodies[:4]]
+    planted = [frame.format("zither") for frame in frames[:3]] + [frame.format("zink") for frame in frames[1:]]
+    corpus = write_bodies(tmp_path, bodies + planted)
+    learned = models.learned_search_expansions(spark, corpus.path)
+    best = dict(learned.where("alternative_rank = 1").select("term", "alternative").collect())
+    assert set(best) == {"zither", "zink", *" ".join(bodies).split()} and len(best) > 20_000
+    assert (best["zither"], best["zink"]) == ("zink", "zither")
+
+
 def test_expansions_find_words_that_stand_in_for_each_other(spark, tmp_path):
     rng = random.Random(5)
     frames = {
