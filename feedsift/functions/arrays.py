@@ -1,5 +1,6 @@
 """Array expressions that Spark has no single function for."""
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -25,6 +26,11 @@ def fields_of(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
+def constant(value: object, kind: str) -> Column:
+    """A nested Python value as one literal of the type ``kind``, however many elements it has."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def indices_where(values: Column, test: Callable[[Column], Column]) -> Column:
     """The ascending, zero-based indices of the elements that pass ``test``."""
     return F.array_compact(F.transform(values, lambda value, index: F.when(test(value), index)))

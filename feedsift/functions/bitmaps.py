@@ -30,9 +30,9 @@ def pack(number: str) -> Column:
     return _each_word(f"bit_or(if((shiftright({number}, 6) & {WORDS - 1}) = {{word}}, {bit}, 0L))")
 
 
-def union(bits: str) -> Column:
-    """Aggregate: the members of any of a group's bitmaps."""
-    return _each_word(f"bit_or({bits}[{{word}}])")
+def union(bits: str, *, skip: str = "false") -> Column:
+    """Aggregate: the members of any of a group's bitmaps. Rows flagged by ``skip`` take no part."""
+    return _each_word(f"bit_or(if({skip}, 0L, {bits}[{{word}}]))")
 
 
 def intersection(bits: str, *, skip: str = "false", invert: str = "false") -> Column:

@@ -13,9 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.plans.ranking import top_per_group
+from feedsift.plans.ranking import number_rows, top_per_group
 from feedsift.sources.store import Commit
 
+_FOREVER = 2**63 - 1
+
 
 class Merged(NamedTuple):
     """What a merge did to a table: the rows it took out and the rows it put in."""
@@ -41,6 +43,24 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     return top_per_group(known, [key], [F.desc("changed_at"), F.desc("change_id")], 1, "recency").drop("recency")
 
 
+def versions(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Every state of ``rows`` under a change log, with a unique ``version`` number.
+
+    A state holds from ``since`` up to ``until``, in microseconds. The original rows hold from the
+    beginning of time, and of changes at the same time only the last by id takes effect.
+    """
+    events = changes.where(F.col("change_kind").isin("upsert", "delete")).selectExpr(
+        *rows.columns, "unix_micros(changed_at) as since", "change_id", "change_kind = 'upsert' as is_present"
+    )
+    original = rows.select("*", F.lit(-_FOREVER), F.lit(0), F.lit(True))
+    # Joining neighbours by number, unlike a window, spreads a key with very many changes over many tasks.
+    numbered = number_rows(events.union(original), [key, "since", "change_id"], "version").rows
+    successors = numbered.selectExpr(key, "version - 1 as version", "since as until")
+    spans = numbered.join(successors, [key, "version"], "left")
+    spans = spans.withColumn("until", F.coalesce("until", F.lit(_FOREVER)))
+    return spans.where("is_present and since < until").select(*rows.columns, "version", "since", "until")
+
+
 def merge_changes(commit: Commit, table: str, key: str, changes: DataFrame) -> Merged:
     """Apply the changes that are newer than what a stored table has seen of their keys."""
     store = commit.store

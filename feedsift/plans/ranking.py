@@ -1,6 +1,5 @@
 """Ranking without ever sorting a whole table or group in one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -8,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsift.functions.arrays import constant
 from feedsift.plans.checkpoints import materialize
 
 Order = Sequence[Column | str]
@@ -51,5 +51,5 @@ def number_rows(rows: DataFrame, order: Order, number: str) -> Numbered:
     starts = list(accumulate((count for _, _, count in spans), initial=0))
     shifts = {partition: start - first for (partition, first, _), start in zip(spans, starts)}
     by_partition = [shifts.get(partition) for partition in range(max(shifts, default=0) + 1)]
-    shift = F.from_json(F.lit(json.dumps(by_partition)), "array<bigint>")[F.col("sort_partition")]
+    shift = constant(by_partition, "array<bigint>")[F.col("sort_partition")]
     return Numbered(ordered.withColumn(number, F.col(number) + shift).drop("sort_partition"), starts[-1])

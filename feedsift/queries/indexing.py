@@ -25,13 +25,13 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positional index of the corpus, as read back from where it was stored."""
-    return _printable(maintenance.build_index(spark, data_dir, scratch_folder(spark, "index")))
+    return _printable(maintenance.build_index(spark, data_dir, scratch_folder(spark, "index"), text_only=True))
 
 
 def update_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index after the logged search-row changes have been merged into it."""
     index_dir = scratch_folder(spark, "index")
-    maintenance.build_index(spark, data_dir, index_dir)
+    maintenance.build_index(spark, data_dir, index_dir, text_only=True)
     return _printable(maintenance.update_index(spark, data_dir, index_dir))
 
 

@@ -122,7 +122,7 @@ def match_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches of four kinds of search, looked up in a freshly built index instead of the text."""
     index_dir = scratch_folder(spark, "index")
-    maintenance.build_index(spark, data_dir, index_dir)
+    maintenance.build_index(spark, data_dir, index_dir, text_only=True)
     patterns = {
         "javascript NOT react": term("javascript") - term("react"),
         '"climate change"': CLIMATE_CHANGE,

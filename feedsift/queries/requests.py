@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsift.jobs import articles as article_jobs
 from feedsift.jobs import maintenance
 from feedsift.jobs import requests as request_jobs
-from feedsift.operators import answers, request_logs
+from feedsift.operators import answers, changes, request_logs
 from feedsift.plans.checkpoints import scratch_folder
-from feedsift.search import batch
+from feedsift.search import batch, replay
 from feedsift.search.corpus import Corpus
+from feedsift.sources.store import Store
 from feedsift.sources.tables import read_table
 
 
@@ -68,6 +70,31 @@ def answer_full_syntax_searches(spark: SparkSession, data_dir: str) -> DataFrame
     return request_jobs.answer_typed_searches(spark, data_dir, scratch_folder(spark, "answers"), request_dir=data_dir)
 
 
+def search_updated_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of every typed keyword search, from a stored index and articles into which all changes were merged."""
+    folder = scratch_folder(spark, "updated")
+    corpus_dir, index_dir = f"{folder}/corpus", f"{folder}/index"
+    article_jobs.apply_article_changes(spark, data_dir, data_dir, corpus_dir)
+    maintenance.build_index(spark, data_dir, index_dir, text_only=True)
+    maintenance.update_index(spark, data_dir, index_dir)
+
+    typed = read_table(spark, data_dir, "raw_requests")
+    with_keywords = request_logs.with_facets(typed).where(F.col("search_mode") == "search").select(typed.columns)
+    answered = answers.answer_typed_searches(with_keywords, Corpus.open(spark, corpus_dir, index_dir))
+    return Store(spark, f"{folder}/answers").publish("answers", answered).drop("message")
+
+
+def replay_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every structured search would have returned at the moment it was received, given the change logs."""
+    articles = read_table(spark, data_dir, "articles").drop("author", "url", "summary", "html_zlib")
+    docs = read_table(spark, data_dir, "search_docs")
+    return replay.replay_searches(
+        read_table(spark, data_dir, "search_requests"),
+        changes.versions(articles, read_table(spark, data_dir, "article_changes"), "article_id"),
+        changes.versions(docs, read_table(spark, data_dir, "search_doc_changes"), "search_id"),
+    )
+
+
 def answer_overview_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that answer every typed feed-list or statistics request."""
     requests = read_table(spark, data_dir, "raw_requests")

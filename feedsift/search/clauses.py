@@ -6,35 +6,38 @@ of its ``all_of`` tests true and none of its ``none_of`` tests. A test is named
 * a phrase, as its tokens joined by spaces;
 * any other leaf condition, as a JSON object;
 * ``feed:<name>``, ``status:<name>`` or ``is:<name>``, a tag that the article itself carries;
-* ``group:<digest>``, a nested search that is evaluated beforehand.
+* ``group:<digest>``, a search too nested for clauses, which comes with its ``formula``.
 """
 
 import hashlib
 import json
+import math
+from itertools import chain, product
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from feedsift.errors import SearchSyntaxError
+from feedsift.functions.arrays import fields_of
 from feedsift.functions.tokens import tokens
 from feedsift.operators.filters import STATUS_FLAGS
+from feedsift.search import formulas
 from feedsift.search.conditions import AllOf, AnyOf, Condition, Leaf
 from feedsift.search.syntax import parse_keywords
 
-# Multiplying out nested conditions stops at this many clauses; the rest become groups.
+# A condition that would multiply out to more clauses than this is evaluated as a formula instead.
 MOST_EXPANDED_CLAUSES = 32
 
 STATUS_TAG = "status:"
 FEED_TAG = "feed:"
-LEAF_SCHEMA = "phrases array<string>, distance int, initial boolean, fields array<string>"
 
 _TESTS = pa.list_(pa.string())
 _CLAUSES = pa.list_(pa.struct([("all_of", _TESTS), ("none_of", _TESTS)]))
-_GROUPS = pa.list_(pa.struct([("name", pa.string()), ("level", pa.int32()), ("clauses", _CLAUSES)]))
-_PARSED = pa.struct([("clauses", _CLAUSES), ("groups", _GROUPS), ("error", pa.string())])
+_FORMULA = pa.struct([("name", pa.string()), ("tests", _TESTS), ("steps", pa.list_(pa.int32()))])
+_PARSED = pa.struct([("clauses", _CLAUSES), ("formula", _FORMULA), ("error", pa.string())])
 
 
 def _clause(all_of: Column, none_of: Column) -> Column:
@@ -85,16 +88,25 @@ def is_text_test(test: Column) -> Column:
     return test.startswith("{") | ~test.contains(":")
 
 
+def as_leaves(tests: DataFrame) -> DataFrame:
+    """Spell each text ``test`` out as the fields of a leaf and its ``words``. Null ``fields`` stand for all."""
+    described = F.when(F.col("test").startswith("{"), F.from_json("test", formulas.LEAF_TYPE))
+    return (
+        tests.select("test", fields_of(described))
+        .withColumn("phrases", F.coalesce("phrases", F.array("test")))
+        .fillna({"distance": 0, "initial": False})
+        .withColumn("words", F.split(F.array_join("phrases", " "), " "))
+    )
+
+
 def from_keywords(keywords: Column, *, basic: bool = False) -> Column:
-    """Read typed keywords into ``struct<clauses, groups, error>``; null keywords give null."""
+    """Read typed keywords into ``struct<clauses, formula, error>``; null keywords give null."""
 
     def parse(text: str) -> dict:
-        flattener = _Flattener()
         try:
-            flattened = flattener.clauses(parse_keywords(text, basic=basic))
+            return _as_data(parse_keywords(text, basic=basic))
         except SearchSyntaxError as error:
             return {"error": str(error)}
-        return {"clauses": flattened, "groups": list(flattener.groups.values())}
 
     @F.arrow_udf(from_arrow_type(_PARSED))
     def parse_batch(texts: pa.Array) -> pa.Array:
@@ -113,53 +125,29 @@ class _Clause(NamedTuple):
         return [_Clause(none_of=(test,)) for test in self.all_of] + [_Clause((test,)) for test in self.none_of]
 
 
-class _Group(NamedTuple):
-    name: str
-    level: int
-    clauses: list[_Clause]
-
-
-class _Flattener:
-    """Rewrites one condition as clauses, naming a part as a group where it would multiply too far."""
-
-    def __init__(self):
-        self.groups: dict[str, _Group] = {}
-
-    def clauses(self, condition: Condition) -> list[_Clause]:
-        if isinstance(condition, Leaf):
-            return [_Clause((_leaf_test(condition),))] if condition.can_match else []
-        if isinstance(condition, AnyOf):
-            return [clause for part in condition.parts for clause in self.clauses(part)]
-        if isinstance(condition, AllOf):
-            result = [_Clause()]
-            for options in map(self.clauses, condition.parts):
-                if not _fits(result, options):
-                    options = [_Clause((self._group(options),))]
-                result = _product(result, options)
-            return result
-        result = self.clauses(condition.wanted)
-        for unwanted in self.clauses(condition.unwanted):
-            options = unwanted.escapes()
-            if not _fits(result, options):
-                options = [_Clause(none_of=(self._group([unwanted]),))]
-            result = _product(result, options)
-        return result
-
-    def _group(self, clauses: list[_Clause]) -> str:
-        name = f"group:{hashlib.sha256(json.dumps(clauses).encode()).hexdigest()}"
-        inner = self.groups.keys() & {test for clause in clauses for test in clause.all_of + clause.none_of}
-        self.groups[name] = _Group(name, 1 + max((self.groups[test].level for test in inner), default=0), clauses)
-        return name
+def _as_data(condition: Condition) -> dict:
+    """A condition's clauses, or else one clause that names its formula."""
+    flat = condition.fold(lambda leaf: [_Clause((_leaf_test(leaf),))] if leaf.can_match else [], _multiplied_out)
+    if flat is not None:
+        return {"clauses": flat}
+    leaves, (steps,) = formulas.compile_conditions([condition])
+    tests = list(map(_leaf_test, leaves))
+    name = f"group:{hashlib.sha256(json.dumps([tests, steps]).encode()).hexdigest()}"
+    return {"clauses": [_Clause((name,))], "formula": (name, tests, steps)}
+
+
+def _multiplied_out(node: Condition, parts: list[list[_Clause] | None]) -> list[_Clause] | None:
+    """A node's clauses, given those of its parts; None if there would be too many."""
+    if None in parts:
+        return None
+    if isinstance(node, AnyOf):
+        return [clause for part in parts for clause in part]
+    factors = parts if isinstance(node, AllOf) else [parts[0], *[unwanted.escapes() for unwanted in parts[1]]]
+    if math.prod(map(len, factors)) > MOST_EXPANDED_CLAUSES:
+        return None
+    return [_Clause(*[tuple(chain(*tests)) for tests in zip(*choice)]) for choice in product(*factors)]
 
 
 def _leaf_test(leaf: Leaf) -> str:
     is_plain_phrase = leaf == Leaf(leaf.phrases[:1])
     return leaf.phrases[0] if is_plain_phrase else json.dumps(vars(leaf))
-
-
-def _fits(left: list[_Clause], right: list[_Clause]) -> bool:
-    return len(right) <= 1 or len(left) * len(right) <= MOST_EXPANDED_CLAUSES
-
-
-def _product(left: list[_Clause], right: list[_Clause]) -> list[_Clause]:
-    return [_Clause(one.all_of + other.all_of, one.none_of + other.none_of) for one in left for other in right]

@@ -5,9 +5,9 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 from feedsift.errors import InvalidRequestError
 from feedsift.functions.tokens import words_of
@@ -16,9 +16,14 @@ from feedsift.sources.tables import SEARCH_FIELDS
 NEAR_DISTANCE = 10
 PREFIX_MARK = "*"
 
+Result = TypeVar("Result")
 
-class Condition(ABC):
-    """A test of a search row's title, author, feed name and body."""
+
+class Condition:
+    """A test of a search row's title, author, feed name and body.
+
+    Any condition but a leaf has ``parts``. They may nest to any depth, so nothing walks them by recursion.
+    """
 
     def __and__(self, other: Condition) -> Condition:
         return all_of(self, other)
@@ -27,7 +32,7 @@ class Condition(ABC):
         return any_of(self, other)
 
     def __sub__(self, other: Condition) -> Condition:
-        return Without(self, other)
+        return Without((self, other))
 
     def within(self, *fields: str) -> Condition:
         """Look only in these fields. Nested limits intersect."""
@@ -37,13 +42,35 @@ class Condition(ABC):
         """Look only in the other fields."""
         return self.limited_to(set(SEARCH_FIELDS) - _known_fields(fields))
 
-    @abstractmethod
     def limited_to(self, fields: set[str]) -> Condition:
         """This condition with every leaf kept to ``fields``."""
+        return self.fold(
+            lambda leaf: replace(leaf, fields=tuple(field for field in leaf.fields if field in fields)),
+            lambda node, parts: type(node)(tuple(parts)),
+        )
 
-    @abstractmethod
     def leaves(self, *, negated: bool = True) -> Iterator[Leaf]:
         """The tests of text that make up this condition, with or without the negated ones."""
+        pending = [self]
+        while pending:
+            node = pending.pop()
+            if isinstance(node, Leaf):
+                yield node
+            else:
+                pending += node.parts[:1] if isinstance(node, Without) and not negated else node.parts[::-1]
+
+    def fold(self, of_leaf: Callable[[Leaf], Result], of_parts: Callable[[Condition, list[Result]], Result]) -> Result:
+        """Compute a result from the leaves upwards; ``of_parts`` gets a node and the results of its parts."""
+        results, pending = [], [(self, False)]
+        while pending:
+            node, has_results = pending.pop()
+            if isinstance(node, Leaf):
+                results.append(of_leaf(node))
+            elif has_results:
+                results[-len(node.parts) :] = [of_parts(node, results[-len(node.parts) :])]
+            else:
+                pending += [(node, True), *[(part, False) for part in reversed(node.parts)]]
+        return results[0]
 
 
 @dataclass(frozen=True)
@@ -69,12 +96,6 @@ class Leaf(Condition):
         """The tokens and prefixes of all the phrases."""
         return " ".join(self.phrases).split()
 
-    def limited_to(self, fields: set[str]) -> Leaf:
-        return replace(self, fields=tuple(field for field in self.fields if field in fields))
-
-    def leaves(self, *, negated: bool = True) -> Iterator[Leaf]:
-        yield self
-
 
 @dataclass(frozen=True)
 class Junction(Condition):
@@ -90,13 +111,6 @@ class Junction(Condition):
             raise InvalidRequestError("At least one condition is needed")
         return parts[0] if len(parts) == 1 else cls(tuple(parts))
 
-    def limited_to(self, fields: set[str]) -> Condition:
-        return self.of([part.limited_to(fields) for part in self.parts])
-
-    def leaves(self, *, negated: bool = True) -> Iterator[Leaf]:
-        for part in self.parts:
-            yield from part.leaves(negated=negated)
-
 
 class AllOf(Junction):
     """Every part holds, each in any field."""
@@ -108,21 +122,13 @@ class AnyOf(Junction):
 
 @dataclass(frozen=True)
 class Without(Condition):
-    """``wanted`` holds and ``unwanted`` does not."""
+    """The first part holds and the second does not."""
 
-    wanted: Condition
-    unwanted: Condition
+    parts: tuple[Condition, Condition]
 
     def __sub__(self, other: Condition) -> Condition:
-        return Without(self.wanted, self.unwanted | other)
-
-    def limited_to(self, fields: set[str]) -> Condition:
-        return Without(self.wanted.limited_to(fields), self.unwanted.limited_to(fields))
-
-    def leaves(self, *, negated: bool = True) -> Iterator[Leaf]:
-        yield from self.wanted.leaves(negated=negated)
-        if negated:
-            yield from self.unwanted.leaves()
+        wanted, unwanted = self.parts
+        return Without((wanted, unwanted | other))
 
 
 def _known_fields(fields: Iterable[str]) -> set[str]:

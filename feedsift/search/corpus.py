@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import fields_of
+from feedsift.functions.arrays import constant, fields_of
 from feedsift.operators import filters
 from feedsift.operators.listings import DEFAULT_LIMIT, checked_limit, newest_first
+from feedsift.plans.checkpoints import materialize_measured
 from feedsift.plans.ranking import top, top_per_group
 from feedsift.search.conditions import Condition
 from feedsift.search.index import IndexedText
@@ -28,13 +29,15 @@ class Corpus:
 
     articles: DataFrame
     text: SearchableText
+    index: Store | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, index_folder: str | None = None) -> "Corpus":
         """The corpus in ``folder``, searched through the stored index in ``index_folder`` if given."""
         articles = read_table(spark, folder, "articles")
         if index_folder:
-            return cls(articles, IndexedText(Store(spark, index_folder)))
+            index = Store(spark, index_folder)
+            return cls(articles, IndexedText(index), index)
         return cls(articles, ScannedText(read_table(spark, folder, "search_docs", spread=True)))
 
     def searchable(self) -> DataFrame:
@@ -44,10 +47,7 @@ class Corpus:
     def matches(self, condition: Condition, status: str | None = None, feed: str | None = None) -> DataFrame:
         """All articles that meet ``condition`` and the filters, in no order."""
         eligible = filters.in_feed(filters.with_status(filters.live(self.articles), status), feed)
-        # These filters leave so few articles that picking out their text beats tokenizing all of it.
-        among = eligible.select("search_id") if feed or status == "starred" else None
-        matching = self.text.matching(condition, among)
-        return eligible.join(matching, "search_id", "left_semi").select(*self.articles.columns)
+        return eligible.join(self.text.matching(condition), "search_id", "left_semi").select(*self.articles.columns)
 
     def labelled_matches(self, conditions: Mapping[str, Condition]) -> DataFrame:
         """Every article once for each condition that it meets, with that condition's ``label``."""
@@ -65,13 +65,17 @@ class Corpus:
         return top_per_group(matches, ["feed_name"], newest_first(), checked_limit(limit), "result_rank")
 
     def with_snippets(self, page: DataFrame, condition: Condition) -> DataFrame:
-        """Add ``matched_text`` to a result of :meth:`search`, whose limit makes it safe to broadcast."""
-        bodies = self.text.docs.select("search_id", "body").join(F.broadcast(page), "search_id")
-        return bodies.select(*page.columns, snippet(condition)["matched_text"].alias("matched_text"))
+        """Add ``matched_text`` to a result of :meth:`search`, whose limit bounds the ids that go to the scan."""
+        page, (ids,) = materialize_measured(page.drop("html_zlib"), F.collect_set("search_id"))
+        bodies = self.text.docs.where(F.col("search_id").isin(sorted(ids))).select("search_id", "body")
+        excerpt = snippet(condition)["matched_text"].alias("matched_text")
+        return bodies.join(F.broadcast(page), "search_id").select(*page.columns, excerpt)
 
     def whole_articles(self, page: DataFrame) -> DataFrame:
-        """Look a result of :meth:`search` up again by id, so that no blob passes through the search's join."""
-        return self.articles.join(F.broadcast(page.select("article_id", "result_rank")), "article_id")
+        """Look a result of :meth:`search` up again by its ids, so that only its own blobs are read."""
+        ranks = dict(page.select("article_id", "result_rank").collect())
+        found = self.articles.where(F.col("article_id").isin(sorted(ranks)))
+        return found.withColumn("result_rank", constant(ranks, "map<string, int>")[F.col("article_id")])
 
     def snippets(self, condition: Condition) -> DataFrame:
         """All matching articles with the columns of :func:`snippet`, made once per search row."""

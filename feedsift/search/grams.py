@@ -7,37 +7,27 @@ gram. Any other test is joined on its longest gram and then checked on the token
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions import bitmaps
-from feedsift.functions.arrays import computed_once, fields_of, longest
-from feedsift.plans.checkpoints import materialize_measured
-from feedsift.plans.ranking import Numbered
-from feedsift.search.clauses import LEAF_SCHEMA
+from feedsift.functions.arrays import computed_once, longest
+from feedsift.plans.checkpoints import materialize, materialize_measured
+from feedsift.search.conditions import PREFIX_MARK
 from feedsift.search.positions import positions_in, stand_together
-from feedsift.search.text import SearchableText, field_tokens, prefixes_of
 
 GRAM_WORDS = 5
 BROADCAST_BYTES = 128 * 1024 * 1024
-ROWS_PER_TASK = 65_536
 
 _LONGEST_FIELD = 2**30 - 1
 
 # From the start of each word: the word if it is a prefix, or else the whole words that follow in its phrase.
 _GRAM_AT_EACH_WORD = rf"(?<![^ |])(?=([^ |*]++\*|[^ |*]++(?: [^ |*]++(?!\*)){{0,{GRAM_WORDS - 1}}}))"
 
-# Each block lies in one task, so grouping by these columns needs no shuffle.
-_BITMAP = ("test", "task", "block")
 
-
-def text_bitmaps(tests: DataFrame, text: SearchableText, slots: Numbered) -> DataFrame:
-    """For each ``test`` and ``block``, the ``bits`` of the slots whose search row passes it.
-
-    ``tests`` has each test once. A row that passes none of the ``essential`` ones may be left out.
-    """
+def passes(leaves: DataFrame, fields: DataFrame) -> DataFrame:
+    """``search_id, test`` wherever the ``tokens`` of one of a row's ``fields`` meet one of the ``leaves``."""
     leaves, (size_in_bytes, gram_sizes, prefix_lengths, any_checked) = materialize_measured(
-        _leaves(tests),
+        _with_grams(leaves),
         F.expr("coalesce(sum(5 * octet_length(test) + 200), 0)"),
         F.expr("array_union(collect_set(size(gram)), array(1))"),
         F.expr("collect_set(length(stem))"),
@@ -45,55 +35,37 @@ def text_bitmaps(tests: DataFrame, text: SearchableText, slots: Numbered) -> Dat
     )
     # Spark's size estimates do not grow with explode, so the join strategy is chosen here.
     is_small = size_in_bytes <= BROADCAST_BYTES
-    strategy = "broadcast" if is_small else "merge"
+    # A shuffled gram must not carry its whole field along, so the tokens are kept and joined back.
+    needs_tokens_back = any_checked and not is_small
+    fields = materialize(fields) if needs_tokens_back else fields
+    hits = _join_on_grams(fields, leaves.hint("broadcast" if is_small else "merge"), gram_sizes, prefix_lengths)
+    if needs_tokens_back:
+        hits = hits.drop("tokens").join(fields, ["search_id", "field"])
+    return (_checked(hits) if any_checked else hits).select("search_id", "test")
 
-    essential_words = leaves.where("essential").select(longest("words").alias("word"))
-    docs = text.candidates(essential_words.hint(strategy), prefix_lengths)
-    fields = field_tokens(_by_block(docs, slots), "task", "block", "search_id", "bits")
-    hits = _join_on_grams(fields, leaves.hint(strategy), gram_sizes, prefix_lengths)
-    if any_checked and not is_small:
-        # A shuffled gram must not carry its whole field along, so the tokens are joined back.
-        hits = hits.drop("task", "bits", "tokens").join(fields, ["block", "search_id", "field"])
-    passed = _checked(hits) if any_checked else hits
-    return passed.groupBy(*_BITMAP).agg(bitmaps.union("bits").alias("bits")).drop("task")
 
+def prefixes_of(token: str, lengths: Sequence[int]) -> list[Column]:
+    """The starts of the token in a column, marked as prefixes; null where it is too short."""
+    mark = F.lit(PREFIX_MARK)
+    return [F.when(F.length(token) >= size, F.concat(F.substring(token, 1, size), mark)) for size in lengths]
 
-def _leaves(tests: DataFrame) -> DataFrame:
-    """Spell the tests out, each with its ``gram`` and with what a check around that gram needs.
+
+def _with_grams(leaves: DataFrame) -> DataFrame:
+    """Give each leaf its ``gram`` and what a check around that gram needs.
 
     A gram that is a prefix has a ``stem``. A match lies within ``reach`` tokens of the gram, and
     includes the ``companion`` word if there is one.
     """
-    described = F.when(F.col("test").startswith("{"), F.from_json("test", LEAF_SCHEMA))
     grams = F.regexp_extract_all(F.array_join("phrases", "|"), F.lit(_GRAM_AT_EACH_WORD), 1)
-    return (
-        tests.select("*", fields_of(described))
-        .withColumn("phrases", F.coalesce("phrases", F.array("test")))
-        .fillna({"distance": 0, "initial": False})
-        .withColumns({"gram": F.split(longest(grams), " "), "words": F.split(F.array_join("phrases", " "), " ")})
-        .selectExpr(
-            "*",
-            "test = array_join(gram, ' ') as is_gram",
-            "nullif(rtrim('*', gram[0]), gram[0]) as stem",
-            f"int(least(bigint(distance) + size(words) - 1, {_LONGEST_FIELD})) as reach",
-            "get(filter(array_except(words, gram), word -> not endswith(word, '*')), 0) as companion",
-        )
+    return leaves.withColumn("gram", F.split(longest(grams), " ")).selectExpr(
+        "*",
+        "test = array_join(gram, ' ') as is_gram",
+        "nullif(rtrim('*', gram[0]), gram[0]) as stem",
+        f"int(least(bigint(distance) + size(words) - 1, {_LONGEST_FIELD})) as reach",
+        "get(filter(array_except(words, gram), word -> not endswith(word, '*')), 0) as companion",
     )
 
 
-def _by_block(docs: DataFrame, slots: Numbered) -> DataFrame:
-    """Move each search row to the blocks that link to it, with the ``bits`` of the slots that do.
-
-    Moving text is far cheaper than moving its tokens afterwards, and a row that many articles share
-    is tokenized only once per block.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * (1 + slots.total // (cores * ROWS_PER_TASK))
-    links = slots.rows.groupBy("search_id", bitmaps.block_of("slot").alias("block"))
-    placed = docs.join(links.agg(bitmaps.pack("slot").alias("bits")), "search_id")
-    return placed.selectExpr("*", f"int(block % {tasks}) as task").repartitionById(tasks, "task")
-
-
 def _join_on_grams(
     fields: DataFrame, leaves: DataFrame, gram_sizes: Sequence[int], prefix_lengths: Sequence[int]
 ) -> DataFrame:
@@ -133,8 +105,6 @@ def _checked(hits: DataFrame) -> DataFrame:
     return (
         hits.where(f"if(is_gram, true, {is_plausible})")
         .selectExpr("*", f"if({is_settled}, null, struct({nearby} as nearby, phrases, distance, initial)) as rest")
-        .groupBy(*_BITMAP, "rest")
-        .agg(bitmaps.union("bits").alias("bits"))
-        .select(*_BITMAP, "bits", computed_once(rest.isNull() | holds, "passes"))
+        .select("search_id", "test", computed_once(rest.isNull() | holds, "passes"))
         .where("passes")
     )

@@ -5,22 +5,28 @@ therefore needs no shuffle and no term can skew it, while Parquet's page statist
 read only its own terms from each file.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import bind, fields_of, labels_where
+from feedsift.functions.arrays import bind, constant, fields_of
 from feedsift.operators.changes import adjusted_counts, log_name, merge_changes, negated, start_over
+from feedsift.plans.checkpoints import materialize, materialize_measured
 from feedsift.plans.grouping import explode_grouped
-from feedsift.plans.joins import splittable
-from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf
-from feedsift.search.positions import condition_holds, is_word, leaf_holds
-from feedsift.search.text import SearchableText, all_tokens, field_tokens, prefixes_of
+from feedsift.plans.joins import broadcast_if_small, splittable
+from feedsift.search import formulas
+from feedsift.search.conditions import PREFIX_MARK, Condition
+from feedsift.search.grams import prefixes_of
+from feedsift.search.positions import positions_among, stand_together
+from feedsift.search.text import SearchableText, all_tokens, field_tokens
 from feedsift.sources.store import Commit, Store
 
+# Up to this many words of a table of searches are also handed to the Parquet scan as a filter.
+PUSHED_WORDS = 200
+
 _COUNTS = ("doc_count", "occurrence_count")
 
 
@@ -77,46 +83,85 @@ def stored_vocabulary(store: Store) -> DataFrame:
 
 
 class IndexedText(SearchableText):
-    """Search rows that are looked up in a stored index, as it stood when this object was made."""
+    """Search rows that are looked up in a stored index, as it stood when this object was made.
+
+    Matching reads only the postings. The text itself is needed for nothing but excerpts.
+    """
 
     def __init__(self, store: Store):
-        self.docs, self.postings = store.read_together("search_docs", "postings")
+        self._read = store.snapshot()
+        self.postings = self._read("postings")
 
-    def labelled(self, conditions: Mapping[str, Condition], among: DataFrame | None = None) -> DataFrame:
-        leaves = dict.fromkeys(leaf for each in conditions.values() for leaf in each.leaves() if leaf.can_match)
-        flags = {leaf: f"leaf_{number}" for number, leaf in enumerate(leaves)}
-        found = self._postings_of({word for leaf in leaves for word in leaf.words})
-        if among is not None:
-            found = found.join(among.distinct(), "search_id", "left_semi")
+    @cached_property
+    def docs(self) -> DataFrame:
+        """The indexed search rows."""
+        return self._read("search_docs")
 
-        def positions_of(word: Column) -> Column:
-            return F.flatten(F.filter("found", lambda posting: is_word(posting["term"], word))["positions"])
+    def labelled(self, conditions: Mapping[str, Condition]) -> DataFrame:
+        leaves, programs = formulas.compile_conditions(conditions.values())
+        # Where every leaf is one word, its first position in a field says all there is to know.
+        positions = F.col("positions") if any(len(leaf.words) > 1 for leaf in leaves) else F.slice("positions", 1, 1)
 
-        def met_in_field(leaf: Leaf) -> Column:
-            is_one_word = len(leaf.words) == 1 and not leaf.initial
-            holds = F.size(positions_of(F.lit(leaf.words[0]))) > 0 if is_one_word else leaf_holds(leaf, positions_of)
-            return F.col("field").isin(*leaf.fields) & holds
+        def is_met(leaf: Column) -> Column:
+            def in_field(field: Column) -> Column:
+                own = positions_among(F.filter("found", lambda posting: posting["field"] == field))
+                return stand_together(leaf["phrases"], leaf["distance"], leaf["initial"], own)
 
-        def met_in_row(leaf: Leaf) -> Column:
-            return F.col(flags[leaf])
+            return F.exists(F.array_intersect(leaf["fields"], "found.field"), in_field)
 
         rows = (
-            found.repartition("search_id")
-            .groupBy("search_id", "field")
-            .agg(F.collect_list(F.struct("term", "positions")).alias("found"))
+            self._postings_of({word for leaf in leaves for word in leaf.words})
+            .repartition("search_id")
             .groupBy("search_id")
-            .agg(F.count("*"), *[F.bool_or(met_in_field(leaf)).alias(flag) for leaf, flag in flags.items()])
+            .agg(F.collect_list(F.struct("field", "term", positions.alias("positions"))).alias("found"))
         )
-        tests = {label: condition_holds(each, met_in_row) for label, each in conditions.items()}
-        return splittable(rows.select("search_id", F.explode(labels_where(tests)).alias("label")))
-
-    def candidates(self, words: DataFrame, prefix_lengths: Sequence[int]) -> DataFrame:
-        spellings = F.explode(F.array("term", *prefixes_of("term", prefix_lengths)))
-        holders = self.postings.withColumn("word", spellings).join(words, "word", "left_semi")
-        return self.docs.join(holders.select("search_id").distinct(), "search_id", "left_semi")
+        flags = F.transform(constant(list(map(vars, leaves)), f"array<{formulas.LEAF_TYPE}>"), is_met)
+        labels = formulas.labels_from_flags(dict(zip(conditions, programs)), flags)
+        return splittable(rows.select("search_id", F.explode(labels).alias("label")))
+
+    def passes(self, leaves: DataFrame) -> DataFrame:
+        """Start each leaf from the postings of its rarest word, and check the rest on the stored positions."""
+        leaves, (size,) = materialize_measured(leaves, F.expr("coalesce(sum(4 * octet_length(test) + 200), 0)"))
+        uses = leaves.select("test", F.explode(F.array_distinct("words")).alias("term"))
+        found = self._postings_for(uses.select("term").distinct())
+        frequencies = splittable(found.groupBy("term").count())
+        by_test = uses.join(frequencies, "term", "left").groupBy("test")
+        rarest = by_test.agg(F.min(F.struct("count", "term"))["term"].alias("term"))
+        started = found.join(broadcast_if_small(materialize(leaves.join(rarest, "test")), size), "term")
+        started = started.where("fields is null or array_contains(fields, field)")
+
+        place = ["search_id", "field"]
+        leaf = ["test", "phrases", "distance", "initial"]
+        holds = stand_together(F.col("phrases"), F.col("distance"), F.col("initial"), positions_among(F.col("found")))
+        single = started.where("size(words) = 1 and (not initial or positions[0] = 0)")
+        several = (
+            started.where("size(words) > 1")
+            .withColumn("words", F.array_distinct("words"))
+            .selectExpr(*place, *leaf, "size(words) as needed", "explode(words) as term")
+            .join(found, [*place, "term"])
+            .repartition("search_id", "test")
+            .groupBy(*place, *leaf, "needed")
+            .agg(F.collect_list(F.struct("term", "positions")).alias("found"))
+            .where((F.size("found") >= F.col("needed")) & holds)
+        )
+        return single.select("search_id", "test").union(several.select("search_id", "test"))
+
+    def _postings_for(self, words: DataFrame) -> DataFrame:
+        """The postings of a table of words and prefixes, with the word or prefix as their ``term``."""
+        prefix_length = F.when(F.col("term").endswith(PREFIX_MARK), F.length("term") - 1)
+        measures = F.count("*"), F.sum(F.octet_length("term") + 50), F.collect_set(prefix_length)
+        words, (count, size, prefix_lengths) = materialize_measured(words, *measures)
+        stored = self._postings_of({word for (word,) in words.collect()}) if count <= PUSHED_WORDS else self.postings
+        spelling = F.explode(F.array("term", *prefixes_of("term", prefix_lengths)))
+        spelled = stored.select("search_id", "field", "positions", spelling.alias("term"))
+        return materialize(spelled.join(broadcast_if_small(words, size or 0), "term", "left_semi"))
 
     def _postings_of(self, words: set[str]) -> DataFrame:
         """The postings of some words and prefixes, by a filter that reaches the Parquet scan."""
         prefixes = {word for word in words if word.endswith(PREFIX_MARK)}
-        tests = [F.col("term").startswith(word.removesuffix(PREFIX_MARK)) for word in sorted(prefixes)]
-        return self.postings.where(reduce(or_, tests, F.col("term").isin(sorted(words - prefixes))))
+        tests = [F.col("term").isin(sorted(words - prefixes))]
+        tests += [F.col("term").startswith(word.removesuffix(PREFIX_MARK)) for word in sorted(prefixes)]
+        # Joining them in pairs keeps the expression shallow, however many prefixes there are.
+        while len(tests) > 1:
+            tests = [reduce(or_, tests[at : at + 2]) for at in range(0, len(tests), 2)]
+        return self.postings.where(tests[0])

@@ -3,26 +3,34 @@
 The rows are numbered, and the rows that pass a test are kept as bitmaps of those numbers (slots).
 Every distinct test is looked up once, however many searches use it. The searches' clauses are then
 joined to these bitmaps, so that one joined row decides a whole block of rows.
+
+A table of searches has a ``search_key`` and ``clauses`` and may have a ``formula``, as described in
+:mod:`feedsift.search.clauses`.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions import bitmaps
-from feedsift.functions.arrays import longest
-from feedsift.plans.checkpoints import materialize
-from feedsift.plans.ranking import Numbered
-from feedsift.search.clauses import is_text_test
+from feedsift.plans import joins
+from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
+from feedsift.plans.ranking import Numbered, top_per_group
+from feedsift.search import clauses, formulas
 from feedsift.search.text import SearchableText
-from feedsift.search.text_bitmaps import text_bitmaps
 
+# None of these settings changes a result.
 # From this many rows on, it pays to find out first in which blocks a clause can hold at all.
 PRUNING_FROM = 131_072
-
 # A common test meets its many clauses in one task per this many rows.
 ROWS_PER_STRIPE = 64 * 1_048_576
+# First matches are sought in this many blocks, then in ever larger tiers of later ones.
+FIRST_TIER = 128
+TIER_GROWTH = 32
+# A search that can match in more blocks than this is counted where the blocks lie.
+FEW_BLOCKS = 64
 
 _LITERAL = ("test", "negated")
 _CLAUSE = ("clause_no", "required")
@@ -33,45 +41,114 @@ def search_key(*parts: Column) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256))
 
 
-def match_bitmaps(searches: DataFrame, slots: Numbered, text: SearchableText) -> DataFrame:
-    """For each search and ``block``, the ``bits`` of the matching slots and their ``match_count``.
-
-    ``searches`` has each search's ``clauses`` and, if they use any, its ``groups``. Its first column
-    identifies the search, and all others are passed on. ``slots`` has each row's ``slot``, its ``search_id`` and an
-    array of its ``tags``.
-    """
-    levels = _groups_by_level(searches)
-    tests = _text_tests(reduce(DataFrame.union, [each.select("clauses") for each in [searches, *levels]]))
-    tagged = slots.rows.select("slot", F.explode("tags").alias("test")).dropna()
-    by_tag = tagged.groupBy("test", bitmaps.block_of("slot").alias("block")).agg(bitmaps.pack("slot").alias("bits"))
-    passing = materialize(text_bitmaps(tests, text, slots).unionByName(by_tag))
-
-    for groups in levels:
-        passed = _satisfied(groups, passing, slots.total).select(F.col("name").alias("test"), "block", "bits")
-        passing = passing.unionByName(materialize(passed))
-    return _satisfied(searches.drop("groups"), passing, slots.total)
+def text_passes(searches: DataFrame, text: SearchableText) -> DataFrame:
+    """``search_id, test`` for the text tests of ``searches``, from one pass over the text or its index."""
+    tests = F.flatten(F.concat("clauses.all_of", "clauses.none_of"))
+    if "formula" in searches.columns:
+        tests = F.coalesce("formula.tests", tests)
+    used = searches.select(F.explode_outer(tests).alias("test"))
+    distinct = used.where(clauses.is_text_test(F.col("test"))).distinct()
+    return text.passes(clauses.as_leaves(distinct))
 
 
-def _text_tests(searches: DataFrame) -> DataFrame:
-    """The distinct text tests. Each clause's longest required one, likely its rarest, is ``essential``."""
-    key_test = longest(F.filter("all_of", is_text_test))
-    return (
-        searches.select(F.inline("clauses"))
-        .select(key_test.alias("key_test"), F.concat("all_of", "none_of").alias("tests"))
-        .select("key_test", F.explode_outer("tests").alias("test"))
-        .where(is_text_test(F.col("test")))
-        .groupBy("test")
-        .agg(F.expr("bool_or(test <=> key_test) as essential"))
-    )
+class Matcher:
+    """The bitmaps of some text ``passes`` and of the tags of some ``slots``, ready for any searches that use them.
 
+    ``slots`` has each row's ``slot``, its ``search_id`` and an array of its ``tags``.
+    """
 
-def _groups_by_level(searches: DataFrame) -> list[DataFrame]:
-    """The nested groups as searches of their own, innermost first."""
-    if "groups" not in searches.columns:
-        return []
-    groups = searches.select(F.inline("groups"))
-    depth = groups.agg(F.max("level")).first()[0] or 0
-    return [groups.where(F.col("level") == level).distinct() for level in range(1, depth + 1)]
+    def __init__(self, passes: DataFrame, slots: Numbered):
+        tagged = slots.rows.select("slot", F.explode("tags").alias("test")).dropna()
+        members = passes.join(slots.rows, "search_id").select("slot", "test").union(tagged)
+        # The slots of one task are scattered, so packing them before the shuffle would only widen the rows.
+        by_bitmap = members.withColumn("block", bitmaps.block_of("slot")).repartition("test", "block")
+        self._passing = materialize(by_bitmap.groupBy("test", "block").agg(bitmaps.pack("slot").alias("bits")))
+        self._slot_count = slots.total
+
+    def add_formulas(self, searches: DataFrame) -> None:
+        """Evaluate the nested searches, whatever their depth, so that clauses can name them as tests."""
+        nested = searches.select("formula.*").dropna().dropDuplicates(["name"])
+        by_block = (
+            nested.select("name", F.posexplode("tests").alias("number", "test"))
+            .join(self._passing, "test")
+            .groupBy("name", "block")
+            .agg(F.map_from_entries(F.collect_list(F.struct("number", "bits"))).alias("leaf_bits"))
+            .join(joins.splittable(nested), "name")
+        )
+        bits = formulas.bitmap_from_leaves("steps", "leaf_bits")
+        passed = by_block.select(F.col("name").alias("test"), "block", bits.alias("bits"))
+        self._passing = self._passing.union(materialize(passed))
+
+    def matches(self, searches: DataFrame, blocks: tuple[int, int] | None = None) -> DataFrame:
+        """For each search and ``block``, optionally of a range, the ``bits`` that match and their ``match_count``.
+
+        The columns of ``searches`` other than ``clauses`` are passed on.
+        """
+        passing = self._passing.where(f"block >= {blocks[0]} and block < {blocks[1]}") if blocks else self._passing
+        literals = _literals(searches)
+        if self._slot_count >= PRUNING_FROM:
+            looked_up = _worth_trying(literals, passing, self._slot_count).join(passing, ["test", "block"])
+        else:
+            looked_up = literals.join(passing, "test")
+        return _combined(looked_up.repartition("search_key", "block"), searches.drop("clauses").columns)
+
+    def first_matches(self, searches: DataFrame, most_wanted: int) -> DataFrame:
+        """Each search's lowest matching slots, as many as it has ``wanted``: ``search_key, result_rank, slot``.
+
+        A search that is filled in one tier of blocks is not evaluated in the next: common searches
+        stop early, and the rare ones that go on have few matches.
+        """
+        pending, hits = searches.select("search_key", "wanted", "clauses", F.lit(0).alias("found")), []
+        block_count = -(-self._slot_count // bitmaps.BLOCK_SIZE)
+        for start, stop in _tiers(block_count):
+            hits.append(_first_slots(self.matches(pending, (start, stop)), most_wanted))
+            if stop < block_count:
+                hits[-1] = materialize(hits[-1])
+                pending, unfilled = materialize_counted(_unfilled(pending, hits[-1]))
+                if not unfilled:
+                    break
+        return reduce(DataFrame.unionByName, hits)
+
+    def counts(self, searches: DataFrame) -> DataFrame:
+        """``search_key, match_count`` for at least the searches with a match, shuffling few rows for each.
+
+        A search for one test takes that test's total. One that can match in only a few blocks is
+        joined to those. The others are broadcast, a bounded share at a time, to tasks that hold
+        whole blocks and add up their counts before any shuffle.
+        """
+        is_one_test = F.expr("size(flatten(clauses.all_of || clauses.none_of)) = 1")
+        is_common = ~is_one_test & (F.col("blocks") > FEW_BLOCKS)
+        size = F.expr("octet_length(to_json(clauses)) + 120 * size(flatten(clauses.all_of || clauses.none_of))")
+        bounded, (common_bytes,) = materialize_measured(self._with_bounds(searches), F.sum(F.when(is_common, size)))
+
+        def those(condition: Column) -> DataFrame:
+            return bounded.where(condition).select("search_key", "clauses")
+
+        counted = [bounded.where(is_one_test).select("search_key", F.col("members").alias("match_count"))]
+        counted.append(_summed(self.matches(those(~is_one_test & ~is_common))))
+        shares = -(-(common_bytes or 0) // joins.BROADCAST_BYTES)
+        for share in range(shares):
+            literals = F.broadcast(_literals(those(is_common & (F.pmod(F.hash("search_key"), F.lit(shares)) == share))))
+            by_block = self._passing.join(literals, "test", "left_semi").repartition("block")
+            counted.append(materialize(_summed(_combined(by_block.join(literals, "test"), ["search_key"]))))
+        return reduce(DataFrame.unionByName, counted)
+
+    def _with_bounds(self, searches: DataFrame) -> DataFrame:
+        """The searches that may match, with the most ``blocks`` and ``members`` that their rarest tests allow."""
+        sums = F.count("*").alias("blocks"), F.sum(bitmaps.size("bits")).alias("members")
+        totals = self._passing.groupBy("test").agg(*sums)
+        bounds = (
+            _literals(searches)
+            .where("not negated")
+            .join(joins.splittable(totals), "test")
+            .repartition("search_key")
+            .groupBy("search_key", *_CLAUSE)
+            .agg(F.count("*").alias("present"), F.min("blocks").alias("blocks"), F.min("members").alias("members"))
+            .where("present = required")
+            .groupBy("search_key")
+            .agg(F.sum("blocks").alias("blocks"), F.sum("members").alias("members"))
+        )
+        return searches.join(bounds, "search_key")
 
 
 def _literals(searches: DataFrame) -> DataFrame:
@@ -85,16 +162,10 @@ def _literals(searches: DataFrame) -> DataFrame:
     )
 
 
-def _satisfied(searches: DataFrame, passing: DataFrame, slot_count: int) -> DataFrame:
-    """Intersect the bitmaps of each clause's tests, and unite those of each search's clauses."""
-    search, literals = searches.drop("clauses").columns, _literals(searches)
-    if slot_count >= PRUNING_FROM:
-        looked_up = _worth_trying(literals, passing, slot_count).join(passing, ["test", "block"])
-    else:
-        looked_up = literals.join(passing, "test")
+def _combined(looked_up: DataFrame, search: list[str]) -> DataFrame:
+    """Intersect the bitmaps of each clause's literals, and unite those of each search's clauses."""
     return (
-        looked_up.repartition(search[0], "block")
-        .groupBy(*search, *_CLAUSE, "block")
+        looked_up.groupBy(*search, *_CLAUSE, "block")
         .agg(F.expr("count_if(not negated) as present"), bitmaps.intersection("bits", invert="negated").alias("bits"))
         .where("present = required")
         .groupBy(*search, "block")
@@ -104,6 +175,10 @@ def _satisfied(searches: DataFrame, passing: DataFrame, slot_count: int) -> Data
     )
 
 
+def _summed(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("search_key").agg(F.sum("match_count").alias("match_count"))
+
+
 def _worth_trying(literals: DataFrame, passing: DataFrame, slot_count: int) -> DataFrame:
     """Each literal once for every ``block`` in which all required tests of its clause occur.
 
@@ -130,3 +205,32 @@ def _worth_trying(literals: DataFrame, passing: DataFrame, slot_count: int) -> D
         .select(*clause, "literals", F.explode(bitmaps.members("region", "blocks")).alias("block"))
         .select(*clause, "block", F.inline("literals"))
     )
+
+
+def _tiers(block_count: int) -> Iterator[tuple[int, int]]:
+    """Growing ranges of blocks. A small remainder is not worth a pass of its own."""
+    start, stop = 0, FIRST_TIER
+    while 2 * stop < block_count:
+        yield start, stop
+        start, stop = stop, stop * TIER_GROWTH
+    yield start, block_count
+
+
+def _first_slots(matches: DataFrame, most_wanted: int) -> DataFrame:
+    """Unpack only as many bitmaps as each search needs, ranking on from the hits already ``found``."""
+    earlier = Window.partitionBy("search_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        top_per_group(matches, ["search_key"], ["block"], most_wanted, "block_rank")
+        .withColumn("before", F.coalesce(F.sum("match_count").over(earlier), F.lit(0)))
+        .where("found + before < wanted")
+        .select("*", F.posexplode(bitmaps.members("block", "bits")).alias("index", "slot"))
+        .withColumn("result_rank", F.expr("int(found + before + index + 1)"))
+        .where("result_rank <= wanted")
+        .select("search_key", "result_rank", "slot")
+    )
+
+
+def _unfilled(pending: DataFrame, hits: DataFrame) -> DataFrame:
+    reached = hits.groupBy("search_key").agg(F.max("result_rank").alias("reached"))
+    updated = pending.join(reached, "search_key", "left").withColumn("found", F.coalesce("reached", "found"))
+    return updated.where(F.col("found") < F.col("wanted")).drop("reached")

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import bind, indices_where
-from feedsift.search.conditions import PREFIX_MARK, AllOf, Condition, Leaf, Without
+from feedsift.search.conditions import PREFIX_MARK
 
 WordPositions = Callable[[Column], Column]
 
@@ -28,6 +28,11 @@ def positions_in(tokens: Column) -> WordPositions:
     return lambda word: indices_where(tokens, lambda token: is_word(token, word))
 
 
+def positions_among(postings: Column) -> WordPositions:
+    """Look words up in one field's array of ``struct<term, positions>``."""
+    return lambda word: F.flatten(F.filter(postings, lambda posting: is_word(posting["term"], word))["positions"])
+
+
 def occurrences(phrases: Column, positions_of: WordPositions) -> Column:
     """Where the phrases occur, in text order, as ``array<struct<start, stop, phrase>>``."""
 
@@ -59,20 +64,3 @@ def stand_together(phrases: Column, distance: Column, initial: Column, positions
 
     hits = F.filter(occurrences(phrases, positions_of), lambda hit: ~initial | (hit["start"] == 0))
     return F.isnull(F.aggregate(hits, F.array_repeat(F.lit(_LONG_AGO), F.size(phrases)), step))
-
-
-def leaf_holds(leaf: Leaf, positions_of: WordPositions) -> Column:
-    """Whether one field meets a leaf."""
-    return stand_together(F.lit(list(leaf.phrases)), F.lit(leaf.distance), F.lit(leaf.initial), positions_of)
-
-
-def condition_holds(condition: Condition, test_leaf: Callable[[Leaf], Column]) -> Column:
-    """Whether a row meets a condition, given a never-null test for each of its leaves."""
-    if isinstance(condition, Leaf):
-        return test_leaf(condition) if condition.can_match else F.lit(False)
-    if isinstance(condition, Without):
-        return condition_holds(condition.wanted, test_leaf) & ~condition_holds(condition.unwanted, test_leaf)
-    middle = len(condition.parts) // 2
-    left = condition_holds(condition.of(condition.parts[:middle]), test_leaf)
-    right = condition_holds(condition.of(condition.parts[middle:]), test_leaf)
-    return left & right if isinstance(condition, AllOf) else left | right

@@ -1,11 +1,13 @@
 """Highlighted excerpts of the text that a search matched."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import bind
+from feedsift.functions.arrays import bind, constant
 from feedsift.functions.tokens import fold, separators, written_tokens
-from feedsift.search.conditions import Condition
+from feedsift.search.conditions import Condition, Leaf
 from feedsift.search.positions import occurrences, positions_in
 
 # The length of an excerpt, and the marks around its hits and at its cut ends.
@@ -18,16 +20,20 @@ ELLIPSIS = "..."
 def snippet(condition: Condition, field: str = "body", length: int = EXCERPT_TOKENS) -> Column:
     """Excerpt a search row's ``field`` as ``struct<hit_count, excerpt_tokens, matched_text>``.
 
-    A hit is an occurrence of a phrase that the condition asks for. The excerpt is the stretch of
-    ``length`` tokens with the most different phrases, then the most hits, then the earliest. It
-    keeps the text as written, and starts at the first token when the field has no hit.
+    A hit is an occurrence of a phrase that the condition asks for, at the start of the field or near
+    other phrases if it asks for that. The excerpt is the stretch of ``length`` tokens with the most
+    different phrases, then the most hits, then the earliest. It keeps the text as written, and
+    starts at the first token when the field has no hit.
     """
     text = F.col(field)
-    leaves = [leaf for leaf in condition.leaves(negated=False) if leaf.can_match and field in leaf.fields]
+    leaves = dict.fromkeys(leaf for leaf in condition.leaves(negated=False) if leaf.can_match and field in leaf.fields)
     phrases = list(dict.fromkeys(phrase for leaf in leaves for phrase in leaf.phrases))
 
     def find_hits(folded: Column) -> Column:
-        return occurrences(F.lit(phrases).cast("array<string>"), positions_in(folded))
+        found = occurrences(constant(phrases, "array<string>"), positions_in(folded))
+        if any(leaf.initial or len(leaf.phrases) > 1 for leaf in leaves):
+            return bind(found, lambda spans: _satisfying(spans, leaves, phrases))
+        return found
 
     def excerpt(written: Column, hits: Column) -> Column:
         count = F.least(F.size(written), F.lit(length))
@@ -45,6 +51,35 @@ def snippet(condition: Condition, field: str = "body", length: int = EXCERPT_TOK
     return bind(written_tokens(text), from_tokens)
 
 
+def _satisfying(spans: Column, leaves: Iterable[Leaf], phrases: Sequence[str]) -> Column:
+    """The occurrences that take part in meeting one of the ``leaves``."""
+    numbers = {phrase: number for number, phrase in enumerate(phrases)}
+    rules = [vars(leaf) | {"phrases": sorted({numbers[phrase] for phrase in leaf.phrases})} for leaf in leaves]
+
+    def meeting(rule: Column) -> Column:
+        def leads_to(span: Column, last: Column) -> Column:
+            return (span["start"] <= last["start"]) & (last["start"] - span["stop"] <= rule["distance"])
+
+        def grouped(own: Column) -> Column:
+            def completes(last: Column) -> Column:
+                before = F.filter(own, lambda span: leads_to(span, last))
+                return F.size(F.array_distinct(before["phrase"])) == F.size(rule["phrases"])
+
+            def members(ends: Column) -> Column:
+                return F.filter(own, lambda span: F.exists(ends, lambda last: leads_to(span, last)))
+
+            return F.when(F.size(rule["phrases"]) == 1, own).otherwise(bind(F.filter(own, completes), members))
+
+        def is_own(span: Column) -> Column:
+            return F.array_contains(rule["phrases"], span["phrase"]) & (~rule["initial"] | (span["start"] == 0))
+
+        return bind(F.filter(spans, is_own), grouped)
+
+    rule_type = "struct<phrases: array<int>, distance: int, initial: boolean>"
+    by_rule = F.transform(constant(rules, f"array<{rule_type}>"), meeting)
+    return F.sort_array(F.array_distinct(F.flatten(by_rule)))
+
+
 def _best_start(hits: Column, length: int, phrase_count: int) -> Column:
     """Where the best stretch starts, with its hits in the middle; 0 without hits."""
 

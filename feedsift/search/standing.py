@@ -1,19 +1,28 @@
-"""Standing searches: counting the new or edited search rows that match each as they arrive."""
+"""Standing searches: counting the new or edited search rows that match each as they arrive.
+
+What is stored grows only with the changes and the searches, not with their pairs: every version seen,
+and one tally per search. When a row is edited, its earlier versions are tested again, to tell the
+searches that match it for the first time from those that have counted it already.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions import bitmaps
 from feedsift.plans.checkpoints import materialize
-from feedsift.plans.joins import salted_join
-from feedsift.plans.ranking import Numbered, number_rows, top_per_group
+from feedsift.plans.joins import salted_join, splittable
+from feedsift.plans.ranking import Numbered, number_rows
 from feedsift.search import clauses
 from feedsift.search.batch import structured_requests
-from feedsift.search.matcher import match_bitmaps, search_key
+from feedsift.search.matcher import Matcher, search_key, text_passes
 from feedsift.search.text import ScannedText
 from feedsift.sources.store import Commit
 from feedsift.sources.tables import SEARCH_FIELDS
 
+# A row with more versions than this has bitmaps of its own.
+MANY_VERSIONS = bitmaps.BLOCK_SIZE
+_LAYERS = 1 << 21
+
 
 def standing_searches(search_requests: DataFrame) -> DataFrame:
     """The requests that have clauses, with their feed filter folded in. Status and limit do not apply."""
@@ -24,13 +33,14 @@ def standing_searches(search_requests: DataFrame) -> DataFrame:
 
 def update_tallies(commit: Commit, watchers: DataFrame, changes: DataFrame) -> None:
     """Test every upserted version in ``changes`` and bring each watcher's tally up to date."""
-    upserts = changes.where(F.col("change_kind") == "upsert").dropDuplicates(["change_id"])
-    versions, count = number_rows(upserts, [F.desc("changed_at"), F.desc("change_id")], "slot")
-    matches = materialize(_matching_versions(watchers, versions, count))
+    versions, count = number_rows(_with_earlier_versions(commit, changes), ["search_id", "change_id"], "version")
+    searches = watchers.select("search_key", "clauses").distinct()
+    as_rows = versions.withColumnsRenamed({"search_id": "row_id", "version": "search_id"})
+    as_rows = as_rows.withColumn("tags", F.array(clauses.feed_tag(F.col("feed_name"))))
+    passes = materialize(text_passes(searches, ScannedText(as_rows)).distinct())
 
-    new_rows = _record_matched_rows(commit, matches, versions).groupBy("search_key")
-    progress = _latest_matches(matches, versions).unionByName(
-        new_rows.agg(F.count("*").alias("match_count")), allowMissingColumns=True
+    progress = _latest_matches(searches, passes, as_rows).unionByName(
+        _newly_matched_rows(searches, passes, Numbered(as_rows, count)), allowMissingColumns=True
     )
     if "search_tallies" in commit.store.tables():
         progress = progress.unionByName(commit.store.read("search_tallies"))
@@ -38,31 +48,55 @@ def update_tallies(commit: Commit, watchers: DataFrame, changes: DataFrame) -> N
     totals = commit.replace("search_tallies", progress.groupBy("search_key").agg(*measures))
 
     tallied = salted_join(watchers, totals, "search_key", "left", spread_by="request_id")
-    tallies = tallied.select("request_id", "match_count", F.col("latest.search_id").alias("latest_search_id"))
+    tallies = tallied.select("request_id", "match_count", F.col("latest.row_id").alias("latest_search_id"))
     commit.replace("tallies", tallies.fillna({"match_count": 0}))
 
 
-def _record_matched_rows(commit: Commit, matches: DataFrame, versions: DataFrame) -> DataFrame:
-    """Remember and return the rows that a search matches for the first time, so that edits count once."""
-    slots = matches.select("search_key", F.explode(bitmaps.members("block", "bits")).alias("slot"))
-    pairs = slots.join(versions, "slot").select("search_key", "search_id").distinct()
-    if "matched_rows" in commit.store.tables():
-        known = commit.store.read("matched_rows").join(versions.select("search_id").distinct(), "search_id")
-        pairs = pairs.join(known, pairs.columns, "left_anti")
-    return commit.append("matched_rows", pairs)
+def _with_earlier_versions(commit: Commit, changes: DataFrame) -> DataFrame:
+    """Store the upserts among ``changes``, and return them with the versions of their rows ``seen`` before."""
+    upserts = changes.where(F.col("change_kind") == "upsert").dropDuplicates(["change_id"])
+    fresh = commit.append("versions", upserts.select("search_id", "change_id", "changed_at", *SEARCH_FIELDS))
+    versions = fresh.withColumn("seen", F.lit(False))
+    if "versions" not in commit.store.tables():
+        return versions
+    earlier = commit.store.read("versions").join(splittable(fresh.select("search_id").distinct()), "search_id")
+    return versions.unionByName(earlier.withColumn("seen", F.lit(True)))
 
 
-def _latest_matches(matches: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each search's latest matching version, which has its lowest slot."""
-    first_blocks = top_per_group(matches, ["search_key"], ["block"], 1, "block_rank")
-    lowest = first_blocks.select("search_key", F.get(bitmaps.members("block", "bits"), 0).alias("slot"))
-    latest = F.struct("changed_at", "change_id", "search_id")
-    return lowest.join(versions, "slot").select("search_key", latest.alias("latest"))
+def _latest_matches(searches: DataFrame, passes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each search's ``latest`` match among the new versions."""
+    latest = F.struct("changed_at", "change_id", "row_id").alias("latest")
+    fresh = versions.where("not seen").select("search_id", "tags", latest)
+    slots = number_rows(fresh, [F.desc("latest")], "slot")
+    first = Matcher(passes, slots).first_matches(searches.withColumn("wanted", F.lit(1)), 1)
+    return first.join(slots.rows, "slot").select("search_key", "latest")
 
 
-def _matching_versions(watchers: DataFrame, versions: DataFrame, count: int) -> DataFrame:
-    """Match the searches against the versions, each taken as a search row of its own."""
-    own_id = F.col("slot").alias("search_id")
-    slots = versions.select("slot", own_id, F.array(clauses.feed_tag(F.col("feed_name"))).alias("tags"))
-    searches = watchers.select("search_key", "clauses").distinct()
-    return match_bitmaps(searches, Numbered(slots, count), ScannedText(versions.select(own_id, *SEARCH_FIELDS)))
+def _newly_matched_rows(searches: DataFrame, passes: DataFrame, versions: Numbered) -> DataFrame:
+    """For each search, the ``match_count`` of rows that have a matching version now and had none before.
+
+    Rows form cohorts of a block's size. All versions of a row have the same bit, in different layers
+    of their cohort, so the union of the layers has one bit per matching row. A row with very many
+    versions is a cohort of its own, marked by an odd number, and counts once if any bit is set.
+    """
+    sizes = versions.rows.groupBy("row_id").agg(F.min("search_id").alias("first"), F.count("*").alias("versions"))
+    rows = number_rows(sizes, [F.desc("versions"), "row_id"], "place").rows
+    size = bitmaps.BLOCK_SIZE
+    slots = (
+        versions.rows.join(rows, "row_id")
+        .selectExpr("*", f"versions > {MANY_VERSIONS} as is_alone", "search_id - first as age")
+        .selectExpr("*", f"if(is_alone, 2 * place + 1, 2 * (place div {size})) as cohort")
+        .selectExpr("*", f"if(is_alone, age, age * {size} + place % {size}) as within")
+        .selectExpr("search_id", "tags", f"(2 * cohort + int(seen)) * {_LAYERS * size} + within as slot")
+    )
+    is_fresh = f"block div {_LAYERS} % 2 = 0"
+    now, before = bitmaps.size("now"), bitmaps.size("before")
+    gained = F.when(F.col("cohort") % 2 == 0, now - before).otherwise((before == 0).cast("int"))
+    return (
+        Matcher(passes, Numbered(slots, versions.total))
+        .matches(searches)
+        .groupBy("search_key", F.expr(f"block div {2 * _LAYERS} as cohort"))
+        .agg(bitmaps.union("bits").alias("now"), bitmaps.union("bits", skip=is_fresh).alias("before"))
+        .groupBy("search_key")
+        .agg(F.sum(gained).alias("match_count"))
+    )

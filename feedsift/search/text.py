@@ -2,40 +2,40 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import bind, labels_where
+from feedsift.functions.arrays import bind, constant
 from feedsift.functions.tokens import tokens
-from feedsift.plans.joins import splittable
+from feedsift.search import formulas, grams
 from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf
-from feedsift.search.positions import condition_holds, leaf_holds, positions_in
+from feedsift.search.positions import positions_in, stand_together
 from feedsift.sources.tables import SEARCH_FIELDS
 
+_PROBES = f"array<struct<leaf: {formulas.LEAF_TYPE}, texts: array<int>, needles: array<string>, suffices: boolean>>"
+
 
 class SearchableText(ABC):
     """Search rows that conditions can be tested on. Every implementation gives the same answers."""
 
     docs: DataFrame
 
-    def matching(self, condition: Condition, among: DataFrame | None = None) -> DataFrame:
-        """The ids of the search rows that meet ``condition``, optionally only those in ``among``."""
-        return self.labelled({"match": condition}, among).drop("label")
+    def matching(self, condition: Condition) -> DataFrame:
+        """The ids of the search rows that meet ``condition``."""
+        return self.labelled({"match": condition}).drop("label")
 
     def matching_docs(self, condition: Condition) -> DataFrame:
         """The whole search rows that meet ``condition``."""
         return self.docs.join(self.matching(condition), "search_id", "left_semi")
 
     @abstractmethod
-    def labelled(self, conditions: Mapping[str, Condition], among: DataFrame | None = None) -> DataFrame:
+    def labelled(self, conditions: Mapping[str, Condition]) -> DataFrame:
         """Test several conditions in one pass: a row's id and ``label`` for each one that it meets."""
 
     @abstractmethod
-    def candidates(self, words: DataFrame, prefix_lengths: Sequence[int]) -> DataFrame:
-        """At least the search rows that hold some ``word`` of a table, which may be a prefix."""
+    def passes(self, leaves: DataFrame) -> DataFrame:
+        """``search_id, test``, once or more, for each row that passes one of a whole table of ``leaves``."""
 
 
 def field_tokens(docs: DataFrame, *keys: str, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
@@ -47,12 +47,6 @@ def field_tokens(docs: DataFrame, *keys: str, fields: Sequence[str] = SEARCH_FIE
     return docs.select(*keys, F.inline(F.zip_with(F.lit(list(fields)), F.array(*fields), tokenized)))
 
 
-def prefixes_of(token: str, lengths: Sequence[int]) -> list[Column]:
-    """The starts of the token in a column, marked as prefixes; null where it is too short."""
-    mark = F.lit(PREFIX_MARK)
-    return [F.when(F.length(token) >= size, F.concat(F.substring(token, 1, size), mark)) for size in lengths]
-
-
 def all_tokens(fields: Sequence[str] = SEARCH_FIELDS) -> Column:
     """The tokens of several text columns as one bag."""
     return tokens(F.concat_ws(" ", *fields))
@@ -60,32 +54,44 @@ def all_tokens(fields: Sequence[str] = SEARCH_FIELDS) -> Column:
 
 def labels_met(conditions: Mapping[str, Condition]) -> Column:
     """The labels of the conditions that a search row meets. Each field is tokenized at most once."""
-    used = sorted({field for condition in conditions.values() for leaf in condition.leaves() for field in leaf.fields})
+    leaves, programs = formulas.compile_conditions(conditions.values())
+    used = sorted({field for leaf in leaves for field in leaf.fields})
+    probes = constant([_probe(leaf, used) for leaf in leaves], _PROBES)
 
     def spaced(text: Column) -> Column:
         return F.concat_ws(" ", F.lit(""), tokens(text), F.lit(""))
 
-    def labels(texts: Column) -> Column:
-        def test_leaf(leaf: Leaf) -> Column:
-            chosen = F.array(*[F.get(texts, used.index(field)) for field in leaf.fields])
-            return F.exists(chosen, lambda text: _field_meets(text, leaf))
+    def flags(texts: Column) -> Column:
+        return F.transform(probes, lambda probe: F.exists(probe["texts"], lambda at: _field_meets(texts[at], probe)))
+
+    return formulas.labels_from_flags(dict(zip(conditions, programs)), bind(F.transform(F.array(*used), spaced), flags))
+
+
+def _probe(leaf: Leaf, used: Sequence[str]) -> dict:
+    """The substrings that a field must hold to meet ``leaf``. For most leaves, finding them ``suffices``."""
+    return {
+        "leaf": vars(leaf),
+        "texts": [used.index(field) for field in leaf.fields],
+        "needles": [f" {phrase} ".partition(PREFIX_MARK)[0] for phrase in leaf.phrases],
+        "suffices": len(leaf.phrases) == 1 and PREFIX_MARK not in leaf.phrases[0][:-1],
+    }
+
 
-        return labels_where({label: condition_holds(each, test_leaf) for label, each in conditions.items()})
+def _field_meets(spaced: Column, probe: Column) -> Column:
+    """Test a field whose tokens all stand between spaces."""
+    leaf = probe["leaf"]
 
-    return bind(F.transform(F.array(*used), spaced), labels)
+    def is_found(needle: Column) -> Column:
+        return F.when(leaf["initial"], spaced.startswith(needle)).otherwise(spaced.contains(needle))
 
+    def holds(words: Column) -> Column:
+        return stand_together(leaf["phrases"], leaf["distance"], leaf["initial"], positions_in(words))
 
-def _field_meets(spaced: Column, leaf: Leaf) -> Column:
-    """Test a field whose tokens all stand between spaces. Most leaves need only a substring search."""
-    search = spaced.startswith if leaf.initial else spaced.contains
-    found = reduce(and_, [search(f" {phrase} ".partition(PREFIX_MARK)[0]) for phrase in leaf.phrases])
-    if len(leaf.phrases) == 1 and PREFIX_MARK not in leaf.phrases[0][:-1]:
-        return found
-    return found & bind(F.split(F.trim(spaced), " "), lambda words: leaf_holds(leaf, positions_in(words)))
+    return F.forall(probe["needles"], is_found) & (probe["suffices"] | bind(F.split(F.trim(spaced), " "), holds))
 
 
 class ScannedText(SearchableText):
-    """Search rows that are tokenized as they are read. Testing a condition then needs no shuffle."""
+    """Search rows that are tokenized and tested as they are read, so that only ids are ever shuffled."""
 
     def __init__(self, docs: DataFrame, keys: Sequence[str] = ("search_id",)):
         self.docs = docs
@@ -94,11 +100,8 @@ class ScannedText(SearchableText):
     def matching_docs(self, condition: Condition) -> DataFrame:
         return self.docs.withColumn("label", F.explode(labels_met({"match": condition}))).drop("label")
 
-    def labelled(self, conditions: Mapping[str, Condition], among: DataFrame | None = None) -> DataFrame:
-        label = F.explode(labels_met(conditions)).alias("label")
-        if among is None:
-            return self.docs.select(*self._keys, label)
-        return splittable(self.docs.join(among.distinct(), self._keys, "left_semi").select(*self._keys, label))
+    def labelled(self, conditions: Mapping[str, Condition]) -> DataFrame:
+        return self.docs.select(*self._keys, F.explode(labels_met(conditions)).alias("label"))
 
-    def candidates(self, words: DataFrame, prefix_lengths: Sequence[int]) -> DataFrame:
-        return self.docs
+    def passes(self, leaves: DataFrame) -> DataFrame:
+        return grams.passes(leaves, field_tokens(self.docs, "search_id"))

@@ -8,9 +8,11 @@ ever overwritten or deleted. A store takes one writer at a time, and any number
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
@@ -31,11 +33,18 @@ class _Table:
     keys_in: str | None = None
 
 
+class Progress(NamedTuple):
+    """How far a stream has been applied: its latest batch, and how many there have been."""
+
+    last_batch: int = -1
+    batch_count: int = 0
+
+
 @dataclass
 class _Manifest:
     number: int = 0
     tables: dict[str, _Table] = field(default_factory=dict)
-    batches: list[int] = field(default_factory=list)
+    progress: Progress = Progress()
 
 
 def _marker(number: int, stage: str) -> str:
@@ -54,18 +63,21 @@ class Store:
         """The names of the stored tables."""
         return sorted(self._manifest().tables)
 
-    def applied_batches(self) -> set[int]:
-        """The stream batches that have been committed here."""
-        return set(self._manifest().batches)
+    def progress(self) -> Progress:
+        """How far a stream has been committed here."""
+        return self._manifest().progress
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. The frame is unaffected by later commits."""
         return self._read(self._manifest(), name)
 
+    def snapshot(self) -> Callable[[str], DataFrame]:
+        """A function that reads tables as of the latest commit now, whenever it is called."""
+        return partial(self._read, self._manifest())
+
     def read_together(self, *names: str) -> list[DataFrame]:
         """Several tables as of the same commit."""
-        manifest = self._manifest()
-        return [self._read(manifest, name) for name in names]
+        return list(map(self.snapshot(), names))
 
     def folders(self, name: str) -> list[str]:
         """The datasets that hold a table's rows, for tools that read files."""
@@ -90,7 +102,7 @@ class Store:
     def commit(self, batch: int | None = None) -> Iterator["Commit"]:
         """Write tables that become visible together, when the block ends without an error.
 
-        ``batch`` records in the same step that a stream batch has been applied.
+        ``batch`` records in the same step that a stream has been applied up to that batch.
         """
         manifest = self._manifest()
         number = self._last_started() + 1
@@ -98,7 +110,8 @@ class Store:
         yield Commit(self, number, manifest.tables)
         if self._manifest().number != manifest.number:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run this one again")
-        updated = _Manifest(number, manifest.tables, manifest.batches + ([] if batch is None else [batch]))
+        progress = manifest.progress if batch is None else Progress(batch, manifest.progress.batch_count + 1)
+        updated = _Manifest(number, manifest.tables, progress)
         self._folder.create_text(_marker(number, "draft"), json.dumps(asdict(updated)))
         self._folder.rename(_marker(number, "draft"), _marker(number, "json"))
 
@@ -136,7 +149,7 @@ class Store:
             return _Manifest()
         saved = json.loads(self._folder.read_text(latest))
         tables = {name: _Table(**table) for name, table in saved["tables"].items()}
-        return _Manifest(saved["number"], tables, saved["batches"])
+        return _Manifest(saved["number"], tables, Progress(*saved["progress"]))
 
     def _table(self, manifest: _Manifest, name: str) -> _Table:
         if name not in manifest.tables:

@@ -5,6 +5,9 @@ state store, and lands each micro-batch in a file sink. Each landed batch is the
 ordinary batch job, whose tables are committed together with the batch's id. So a batch can use
 ranking, several passes and the corpus as it stands at that moment, none of which a streaming
 plan allows, and a stop at any point neither loses nor repeats anything.
+
+A batch makes a few checkpoints. Start the session of a long-running stream with
+``spark.cleaner.referenceTracking.cleanCheckpoints``, as the command line does, so that Spark drops them.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,14 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsift.plans.checkpoints import runs_on_one_machine
-from feedsift.sources.files import existing
-from feedsift.sources.store import Commit, Store
+from feedsift.sources.files import Folder, existing
+from feedsift.sources.store import Commit, Progress, Store
 from feedsift.sources.tables import schema_of
 
 ApplyBatch = Callable[[Commit, DataFrame], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_EMPTY_BATCH = 0
 
 
 @dataclass(frozen=True)
@@ -57,11 +59,15 @@ def follow(store: Store, arrivals: Arrivals, rows: DataFrame, apply_batch: Apply
             landing, "parquet", partitionBy="landed_batch", checkpointLocation=f"{store.path}/stream/checkpoint"
         )
     try:
-        has_ended = False
+        has_ended, caught_up_at = False, None
         while not has_ended:
             query.awaitTermination(pause)
             has_ended = not query.isActive
-            _apply_landed(store, landing, stamped.schema, apply_batch)
+            # The landed files are looked at only when the query has read further.
+            position = query.lastProgress and [source.endOffset for source in query.lastProgress.sources]
+            if has_ended or not position or position != caught_up_at:
+                _apply_landed(store, landing, stamped.schema, apply_batch)
+                caught_up_at = position
         query.awaitTermination()
     finally:
         query.stop()
@@ -69,17 +75,26 @@ def follow(store: Store, arrivals: Arrivals, rows: DataFrame, apply_batch: Apply
 
 def _apply_landed(store: Store, landing: str, schema: StructType, apply_batch: ApplyBatch) -> None:
     landed = store.spark.read.schema(schema).parquet(landing)
-    applied = store.applied_batches()
-    is_new = f"landed_batch not in ({', '.join(map(str, applied))})" if applied else "true"
+    applied = store.progress()
+    is_new = F.col("landed_batch") > applied.last_batch
     waiting = sorted(batch for (batch,) in landed.where(is_new).select("landed_batch").distinct().collect())
-    if not waiting and not applied:
+    _check_none_skipped(Folder(store.spark, landing), applied)
+    if not waiting and not applied.batch_count:
         # Before anything has arrived, one empty batch gives the job's tables their columns.
-        waiting = [_EMPTY_BATCH]
+        with store.commit() as commit:
+            apply_batch(commit, landed.where(is_new).drop("landed_batch"))
     for batch in waiting:
         with store.commit(batch) as commit:
             apply_batch(commit, landed.where(F.col("landed_batch") == batch).drop("landed_batch"))
 
 
+def _check_none_skipped(landing: Folder, applied: Progress) -> None:
+    """Batches are numbered by the clock, so one that lands after it was set back must not pass for applied."""
+    batches = [int(name.partition("=")[2]) for name in landing.names() if name.startswith("landed_batch=")]
+    if sum(batch <= applied.last_batch for batch in batches) > applied.batch_count:
+        raise RuntimeError(f"A batch in {landing.path} is dated before one that was applied; was the clock set back?")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for a query's state, for those that the session leaves open.

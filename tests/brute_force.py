@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 from contextlib import closing, contextmanager
 from datetime import datetime, timedelta
+from functools import cache
 
 from tests.support import DataSet
 
@@ -211,26 +212,69 @@ class FullTextTable:
 
     def matching(self, keywords: str) -> set[int] | None:
         """The matching row ids, or None for ill-formed keywords."""
+        # FTS5's parser overflows at a hundred levels, so surplus parentheses around a whole search are taken off.
+        while re.fullmatch(r"\({2,}[^()]*\){2,}", keywords):
+            keywords = keywords[1:-1]
         try:
             return {row[0] for row in self.connection.execute("SELECT rowid FROM docs(?)", [keywords])}
         except sqlite3.OperationalError:
             return None
 
 
-def typed_search(data: DataSet, table: FullTextTable, text: str | None, limit: int | None) -> list[str] | None:
-    """The ids that answer a typed article search, or None if it is ill-formed."""
-    mode, feed, status, keywords = facets(text)
+def listed(articles: list[dict], status: str | None, feed: str | None, search_ids: set | None, limit: int | None):
+    """The newest articles with one of ``search_ids`` or, if there is no such set, the latest read."""
     flags = {"starred": {"starred_flag": 1}, "unread": {"read_flag": 0}, "read": {"read_flag": 1}}.get(status, {})
     wanted = {"archived_flag": 0, **flags, **({"feed_name": feed} if feed else {})}
-    articles = [row for row in data.rows("articles") if all(row[name] == value for name, value in wanted.items())]
-    if mode == "recent":
+    articles = [row for row in articles if all(row[name] == value for name, value in wanted.items())]
+    if search_ids is None:
         history = [row for row in articles if row["read_flag"] == 1 and row["read_epoch"] is not None]
         found = latest_first(history, "read_epoch")
-    elif (search_ids := table.matching(keywords)) is None:
-        return None
     else:
         found = latest_first([row for row in articles if row["search_id"] in search_ids], "published_epoch")
-    return [row["article_id"] for row in found[: 20 if limit is None else min(max(limit, 1), 100)]]
+    return found[: 20 if limit is None else min(max(limit, 1), 100)]
+
+
+def typed_search(data: DataSet, table: FullTextTable, text: str | None, limit: int | None) -> list[str] | None:
+    """The ids that answer a typed article search, or None if it is ill-formed."""
+    mode, feed, status, keywords = facets(text)
+    search_ids = None if mode == "recent" else table.matching(keywords)
+    if search_ids is None and mode != "recent":
+        return None
+    return [row["article_id"] for row in listed(data.rows("articles"), status, feed, search_ids, limit)]
+
+
+@cache
+def spaced_tokens(text: str | None) -> str:
+    return f" {' '.join(tokens(text))} "
+
+
+def structured_search(request: dict, articles: list[dict], search_docs: list[dict]) -> list[dict]:
+    """The articles that answer a structured request."""
+
+    def meets(doc: dict, clause: dict | None) -> bool:
+        def occurs(phrase: str | None) -> bool:
+            wanted = spaced_tokens(phrase)
+            return not wanted.isspace() and any(wanted in spaced_tokens(doc[field]) for field in FIELDS)
+
+        all_of, none_of = ((clause or {}).get(name) or [] for name in ("all_of", "none_of"))
+        return bool(all_of) and all(map(occurs, all_of)) and not any(map(occurs, none_of))
+
+    clauses = request["clauses"]
+    matching = (doc["search_id"] for doc in search_docs if any(meets(doc, each) for each in clauses))
+    search_ids = set(matching) if clauses else None
+    return listed(articles, request["status_filter"], request["feed_filter"], search_ids, request["result_limit"])
+
+
+def corpus_at(data: DataSet, moment: datetime | None) -> dict[str, list[dict]]:
+    """The articles and search rows after the changes up to ``moment``, or after all of them."""
+    tables = {}
+    for table, key in (("articles", "article_id"), ("search_docs", "search_id")):
+        rows = {row[key]: row for row in data.rows(table)}
+        for change in sorted(data.rows(f"{table[:-1]}_changes"), key=lambda row: (row["changed_at"], row["change_id"])):
+            if change["change_kind"] in ("upsert", "delete") and (moment is None or change["changed_at"] <= moment):
+                rows[change[key]] = change
+        tables[table] = [row for row in rows.values() if row.get("change_kind") != "delete"]
+    return tables
 
 
 def read_database(db_file: bytes | None) -> tuple[list[dict], dict[int, tuple]] | None:

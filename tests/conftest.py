@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_rows
-from tests.support import DataSet, write_tables
+from tests.support import DataSet, physical_plan, write_tables
 
 # The tests run thousands of tiny stages, so planning and compiling cost more than the data does.
 QUICK_START = {
@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", False)
         .config(map=QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.maxMetadataStringLength", 1000)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # No result may depend on the session's time zone, so the tests run far from UTC.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
@@ -40,6 +41,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,3 +70,17 @@ def empty(tmp_path_factory):
 def data(request):
     """Each of the three data sets in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """A list that receives the physical plan of everything that is checkpointed, before it runs."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    return plans

@@ -93,6 +93,10 @@ def column(result: DataFrame, name: str) -> list:
     return [row[name] for row in result.collect()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 class Stopped(Exception):
     """Stands for a run that is killed."""
 

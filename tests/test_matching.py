@@ -7,18 +7,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedsift import Corpus, any_of, near, parse_keywords, phrase, read_table, term
+from feedsift import Corpus, any_of, near, parse_keywords, phrase, prefix, read_table, term
 from feedsift.errors import InvalidRequestError, SearchSyntaxError
 from feedsift.functions import bitmaps
 from feedsift.jobs.maintenance import build_index
+from feedsift.jobs.searches import one_request
 from feedsift.operators.answers import answer_typed_searches
 from feedsift.plans import joins
 from feedsift.plans.ranking import Numbered
-from feedsift.search import batch, clauses, matcher, text_bitmaps
+from feedsift.search import clauses, grams, index, matcher
 from feedsift.search.text import ScannedText
 from tests import brute_force
 from tests.odd_rows import article
-from tests.support import column, write_tables
+from tests.support import assert_same_rows, column, write_tables
 
 WORDS = ["ant", "ants", "bee", "Bée", "cat", "dog", "eel", "fox", "gnu", "hen"]
 GROUPINGS = ["{}", "({})", "({})", "content : ({})"]
@@ -103,9 +104,11 @@ def test_single_searches_agree_with_fts5(corpus, full_text):
 @pytest.mark.parametrize("as_if_large", [False, True])
 def test_batched_searches_agree_with_fts5(spark, corpus, generated, full_text, monkeypatch, as_if_large):
     if as_if_large:
-        monkeypatch.setattr(batch, "FIRST_TIER", 100)
+        monkeypatch.setattr(matcher, "FIRST_TIER", 1)
+        monkeypatch.setattr(index, "PUSHED_WORDS", 0)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(matcher, "PRUNING_FROM", 0)
-        monkeypatch.setattr(text_bitmaps, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(grams, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(clauses, "MOST_EXPANDED_CLAUSES", 2)
         monkeypatch.setattr(joins, "ROWS_PER_SPLIT", 1)
     answers = answer_typed_searches(read_table(spark, generated.path, "raw_requests"), corpus)
@@ -124,9 +127,11 @@ def test_slots_in_far_apart_regions_are_all_found(spark, monkeypatch):
     rows = spark.createDataFrame(list(bodies.items()), "search_id long, body string")
     text = ScannedText(rows.selectExpr("*", "'' as title", "'' as author", "'' as feed_name"))
     slots = Numbered(rows.selectExpr("search_id as slot", "search_id", "array('is:any') as tags"), max(bodies) + 1)
-    searches = spark.sql("select 1 as key, array(struct(array('ant', 'bee') all_of, array('cat') none_of)) as clauses")
-    matches = matcher.match_bitmaps(searches, slots, text).select(bitmaps.members("block", "bits").alias("slots"))
-    assert sorted(column(matches, "slots")) == [[0], [3_500_063]]
+    clause = "struct(array('ant', 'bee') all_of, array('cat') none_of)"
+    searches = spark.sql(f"select 1 as search_key, array({clause}) as clauses")
+    matches = matcher.Matcher(matcher.text_passes(searches, text), slots).matches(searches)
+    found = matches.select(bitmaps.members("block", "bits").alias("slots"))
+    assert sorted(column(found, "slots")) == [[0], [3_500_063]]
 
 
 SYMBOLS = [*'ant bee 5 title nowhere AND OR NOT NEAR ( ) { } : , + * ^ - " \' . _ é'.split(), '"a b"', '""']
@@ -148,13 +153,37 @@ def test_adjacency_binds_tighter_than_not_and_or():
     assert parse_keywords("a OR b NOT c d AND e") == a | ((b - (c & d)) & e)
 
 
+def nested_keywords(levels: int) -> str:
+    """Keywords that mean ``hen ant NOT gnu``, with a word of its own at every level."""
+    return "".join(f"(absent{level} OR ant AND " for level in range(levels)) + "hen" + " NOT gnu)" * levels
+
+
 def test_long_and_deep_conditions(corpus, full_text):
     deep = term("hen")
-    for _ in range(40):
+    for _ in range(1000):
         deep = (deep & term("ant")) | term("absent")
-    wide = any_of(term("gnu"), *[term(f"absent{number}") for number in range(300)])
-    assert set(column(corpus.text.matching(deep), "search_id")) == full_text.matching("hen ant")
-    assert set(column(corpus.text.matching(wide), "search_id")) == full_text.matching("gnu")
+    alternating = term("hen")
+    for _ in range(2000):
+        alternating = term("ant") - alternating
+    conditions = {
+        "hen ant": deep,
+        "content : (ant hen)": alternating.within("body"),
+        "hen ant NOT gnu": parse_keywords(nested_keywords(700)),
+        "gnu": any_of(term("gnu"), *[prefix(f"absent{number}") for number in range(300)]),
+    }
+    expected = [(search_id, meaning) for meaning in conditions for search_id in full_text.matching(meaning)]
+    assert_same_rows(corpus.text.labelled(conditions), expected)
+
+
+def test_a_deep_request_adds_no_steps_to_its_batch(spark, corpus, generated, full_text, checkpointed_plans):
+    steps = []
+    for levels in (40, 2000):
+        checkpointed_plans.clear()
+        answers = answer_typed_searches(one_request(spark, nested_keywords(levels), 100), corpus)
+        expected = brute_force.typed_search(generated, full_text, "hen ant NOT gnu", 100)
+        assert column(answers.orderBy("result_rank"), "article_id") == expected
+        steps.append(len(checkpointed_plans))
+    assert steps[0] == steps[1]
 
 
 def test_conditions_that_nothing_can_meet(corpus, full_text):

@@ -6,15 +6,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feedsift import Corpus, Store, prefix, term
+from feedsift import Corpus, Store, prefix, read_table, term
 from feedsift.functions import bitmaps
 from feedsift.jobs.maintenance import build_index
+from feedsift.jobs.searches import one_request
+from feedsift.operators.answers import answer_typed_searches
+from feedsift.operators.content import fetch_missing
 from feedsift.plans import checkpoints, joins
 from feedsift.plans.ranking import number_rows
 from feedsift.queries import articles, content, feeds, indexing, matching
-from feedsift.search import index
+from feedsift.search import batch, index, matcher
 from feedsift.search.text import ScannedText
-from tests.support import assert_same_rows, column
+from tests.odd_rows import article
+from tests.support import assert_same_rows, column, physical_plan, write_tables
 
 
 @pytest.fixture
@@ -42,11 +46,66 @@ def plain_shuffles(spark):
         spark.conf.unset(name)
 
 
-def test_a_search_stays_in_the_jvm_pushes_its_filters_and_reads_no_blob(spark, sample, plan_of):
-    plan = plan_of(matching.search_articles(spark, sample.path))
-    assert "EqualTo(archived_flag,0)" in plan and "EqualTo(starred_flag,1)" in plan
-    assert "TakeOrderedAndProject" in plan
-    assert not re.search("Python|html_zlib|rangepartitioning|Cartesian|NestedLoop", plan)
+def test_a_search_stays_in_the_jvm_pushes_its_filters_and_reads_no_blob(spark, sample, checkpointed_plans):
+    excerpts = physical_plan(matching.search_articles(spark, sample.path))
+    (page,) = checkpointed_plans
+    assert "EqualTo(archived_flag,0)" in page and "EqualTo(starred_flag,1)" in page
+    assert "TakeOrderedAndProject" in page
+    assert not re.search("Python|html_zlib|rangepartitioning|Cartesian|NestedLoop", page + excerpts)
+
+
+def test_only_the_bodies_and_blobs_of_a_page_are_read(spark, sample):
+    bodies = physical_plan(matching.search_articles(spark, sample.path))
+    assert re.search(r"PushedFilters: .*In\(search_id.*body", bodies)
+    blobs = physical_plan(matching.search_with_content(spark, sample.path))
+    assert re.search(r"PushedFilters: .*In\(article_id.*html_zlib", blobs)
+
+
+@pytest.mark.parametrize("options", [{"status": "starred"}, {"feed": "Tech"}])
+def test_a_filtered_search_shuffles_no_text(spark, sample, plan_of, plain_shuffles, options):
+    text = ScannedText(read_table(spark, sample.path, "search_docs"))
+    corpus = Corpus(read_table(spark, sample.path, "articles"), text)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(corpus.search(term("bike"), **options)))
+    assert len(shuffled) == 2 and "body" not in "".join(shuffled)
+
+
+def test_a_batch_reads_the_text_once_however_many_tiers(spark, large_sample, monkeypatch, checkpointed_plans):
+    monkeypatch.setattr(matcher, "FIRST_TIER", 1)
+    monkeypatch.setattr(matcher, "TIER_GROWTH", 3)
+    answers = answer_typed_searches(one_request(spark, "NEAR(bike absent)", 5), Corpus.open(spark, large_sample.path))
+    plans = "".join([*checkpointed_plans, physical_plan(answers)])
+    assert len(re.findall("ReadSchema: .*body", plans)) == 1 and plans.count("Window [sum(match_count") == 3
+
+
+def test_an_index_answers_without_text_and_sorts_articles_only_when_they_changed(spark, tmp_path, checkpointed_plans):
+    rows = [article(number, body="steel frame", published_epoch=number) for number in (1, 2)]
+    index_dir = str(tmp_path / "index")
+    build_index(spark, write_tables(tmp_path / "first", articles=rows, search_docs=rows).path, index_dir)
+    with Store(spark, index_dir).commit() as commit:
+        commit.forget("search_docs")
+    for current, ids in [(rows, ["e02", "e01"]), ([rows[0] | {"published_epoch": 3}, rows[1]], ["e01", "e02"])]:
+        checkpointed_plans.clear()
+        corpus = Corpus.open(spark, write_tables(tmp_path / ids[0], articles=current).path, index_dir)
+        answers = answer_typed_searches(one_request(spark, '"steel frame"', 5), corpus)
+        assert column(answers.orderBy("result_rank"), "article_id") == ids
+        plans = "".join(checkpointed_plans)
+        assert "In(term, [frame,steel])" in plans and ("rangepartitioning" in plans) == (current is not rows)
+
+
+@pytest.mark.parametrize("hot_id", ["'a0'", "string(null)"])
+def test_a_hot_id_among_fetch_requests_is_split(spark, plan_of, plain_shuffles, hot_id):
+    requested = f"if(id % 9 = 0, 'a' || id, {hot_id}) as requested_id"
+    requests = spark.range(30_000).selectExpr("xxhash64(id) as request_id", requested)
+    missing = fetch_missing(requests, spark.range(0, 30_000, 2).selectExpr("'a' || id as article_id"))
+    assert len(missing.collect()) == 1667 + (26_666 if "null" in hot_id else 0)
+    assert "skew=true" in plan_of(missing)
+
+
+def test_common_searches_are_counted_without_shuffling_their_bitmaps(spark, sample, monkeypatch, checkpointed_plans):
+    monkeypatch.setattr(matcher, "FEW_BLOCKS", 0)
+    batch.result_counts(read_table(spark, sample.path, "search_requests"), Corpus.open(spark, sample.path))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", checkpointed_plans[-1])
+    assert [re.sub(r"#\w+", "", key) for key in keys] == ["search_key", "block"]
 
 
 @pytest.mark.parametrize(

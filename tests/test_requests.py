@@ -10,14 +10,15 @@ import pytest
 
 from feedsift import Store, read_table
 from feedsift.errors import InvalidRequestError, MissingTableError
+from feedsift.functions import bitmaps
 from feedsift.jobs import requests as request_jobs
 from feedsift.operators import request_logs
 from feedsift.plans import joins
 from feedsift.queries import requests, requests_sql
-from feedsift.search import batch, matcher, text_bitmaps
-from feedsift.search.syntax import DEEPEST_NESTING
+from feedsift.search import grams, matcher, replay
 from tests import brute_force
-from tests.support import assert_same_rows, write_tables
+from tests.odd_rows import article, clause
+from tests.support import assert_same_rows, at, write_tables
 
 
 def is_basic(keywords: str) -> bool:
@@ -37,11 +38,9 @@ def expected_answers(data, basic: bool) -> list[tuple]:
         mode, _, _, keywords = brute_force.facets(text)
         if mode in ("feeds", "stats"):
             continue
-        if basic and mode == "search":
-            if not is_basic(keywords):
-                rows.append((request_id, 0, "unsupported", None))
-                continue
-            text = text.replace(' "" ', " neveroccurs ")
+        if basic and mode == "search" and not is_basic(keywords):
+            rows.append((request_id, 0, "unsupported", None))
+            continue
         ids = brute_force.typed_search(data, table, text, request["result_limit"])
         hits = [(request_id, rank, "hit", article_id) for rank, article_id in enumerate(ids or [], 1)]
         rows += hits or [(request_id, 0, "error" if ids is None else "empty", None)]
@@ -65,7 +64,7 @@ def test_answer_full_syntax_searches(spark, data):
 
 def test_monstrous_searches_are_answered_beside_ordinary_ones(spark, odd, tmp_path):
     deepest = "javascript"
-    for _ in range(DEEPEST_NESTING):
+    for _ in range(2000):
         deepest = f"{{title author content}} : (absent OR ann AND {deepest} NOT react)"
     texts = [
         "javascript NOT react",
@@ -80,6 +79,49 @@ def test_monstrous_searches_are_answered_beside_ordinary_ones(spark, odd, tmp_pa
     assert_same_rows(answers, [(key, 1, "hit", "e07", None) for key in range(len(texts))])
 
 
+def test_search_updated_index(spark, data, tmp_path):
+    with_keywords = [row for row in data.rows("raw_requests") if brute_force.facets(row["query_text"])[0] == "search"]
+    changed = write_tables(tmp_path, raw_requests=with_keywords, **brute_force.corpus_at(data, None))
+    assert_same_rows(requests.search_updated_index(spark, data.path), expected_answers(changed, basic=False))
+
+
+def test_replay_searches(spark, data, monkeypatch):
+    monkeypatch.setattr(replay, "FIRST_DEPTH", 1)
+    expected = []
+    for request in data.distinct("search_requests"):
+        hits = brute_force.structured_search(request, **brute_force.corpus_at(data, request["received_at"]))
+        expected += [(request["request_id"], rank, row["article_id"], row["title"]) for rank, row in enumerate(hits, 1)]
+    assert_same_rows(requests.replay_searches(spark, data.path), expected)
+
+
+def test_replay_follows_edits_deletes_and_returns_to_the_second(spark, tmp_path):
+    def change(number, second, kind="upsert", **values):
+        return article(1, **values) | {"change_id": number, "changed_at": at(second), "change_kind": kind}
+
+    rows, bike = [article(1, title="first", body="bike")], {"clauses": [clause("bike")]}
+    edits = [change(1, 10, "delete"), change(3, 20, title="back"), change(2, 20, "delete"), change(4, 25, "?")]
+    log = write_tables(
+        tmp_path,
+        articles=rows,
+        search_docs=rows,
+        article_changes=edits,
+        search_doc_changes=[change(1, 30, body="train"), change(2, 40, body="bike"), change(2, 40, body="bike")],
+        search_requests=[bike | {"request_id": n, "received_at": at(n)} for n in (9, 10, 20, 29, 30, 40)],
+    )
+    expected = [(9, 1, "e01", "first")] + [(n, 1, "e01", "back") for n in (20, 29, 40)]
+    assert_same_rows(requests.replay_searches(spark, log.path), expected)
+
+
+def test_json_of_any_depth_gets_its_true_route(spark, tmp_path):
+    # The lines are made up: a search call with an extra member that is valid, ill-formed or cut off.
+    call = '{"extra": %s, "method": "tools/call", "params": {"name": "search", "arguments": {"query": "[\\"{"}}}'
+    extras = ['[{"a": ' * 10_000 + inner + "}]" * 10_000 for inner in ('"]"', "1,", "[", "[1}")]
+    lines = [{"line_id": number, "payload": call % extra} for number, extra in enumerate(extras)]
+    routed = requests.route_request_lines(spark, write_tables(tmp_path, request_lines=lines).path)
+    expected = [(0, "search", '["{')] + [(n, "malformed", None) for n in (1, 2, 3)]
+    assert_same_rows(routed.select("line_id", "route", "query_text"), expected)
+
+
 def test_one_typed_search(spark, odd, tmp_path):
     answers = request_jobs.answer_typed_searches(spark, odd.path, str(tmp_path), query_text="javascript", limit=1)
     assert_same_rows(answers, [(1, 1, "hit", "e08", None)])
@@ -91,10 +133,14 @@ def test_one_typed_search(spark, odd, tmp_path):
 
 @pytest.mark.parametrize("name", ["search_many", "result_counts", "failed_searches"])
 def test_the_plans_for_large_inputs_give_the_same_rows(spark, sample, monkeypatch, name):
-    monkeypatch.setattr(batch, "FIRST_TIER", 20)
+    monkeypatch.setattr(bitmaps, "WORDS", 1)
+    monkeypatch.setattr(bitmaps, "BLOCK_SIZE", 64)
+    monkeypatch.setattr(matcher, "FIRST_TIER", 1)
+    monkeypatch.setattr(matcher, "FEW_BLOCKS", 5)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 30_000)
     monkeypatch.setattr(matcher, "PRUNING_FROM", 0)
     monkeypatch.setattr(matcher, "ROWS_PER_STRIPE", 300)
-    monkeypatch.setattr(text_bitmaps, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(grams, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SPLIT", 2)
     assert_same_rows(getattr(requests, name)(spark, sample.path), sample.sql(getattr(requests_sql, name.upper())))
 

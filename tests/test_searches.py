@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from feedsift import cli, phrase, prefix, term
+from feedsift import cli, near, phrase, prefix, starts, term
 from feedsift.errors import InvalidRequestError, MissingTableError
 from feedsift.jobs import searches
 from feedsift.queries import matching
@@ -84,6 +84,8 @@ def test_match_snippet(spark, data):
         (prefix("bik") - term("frame"), "...frame [bikes] d e"),
         (phrase("a b c steel frame"), "[a b c Steel]..."),
         (term("bikes").within("title"), "a b c Steel..."),
+        (starts("a") | starts("b"), "[a] b c Steel..."),
+        (near("d", "frame", distance=1) | near("e", "steel", distance=2), "...[frame] bikes [d] e"),
     ],
 )
 def test_excerpts_of_phrases_prefixes_and_negations(spark, condition, expected):

@@ -13,7 +13,7 @@ from feedsift.streaming import changes, requests
 from feedsift.streaming.intake import Arrivals, follow
 from tests import brute_force
 from tests.odd_rows import article, clause
-from tests.support import Stopped, assert_same_rows, column, printable, stop_after_writing, write_rows, write_tables
+from tests.support import Stopped, assert_same_rows, at, column, printable, stop_after_writing, write_rows, write_tables
 
 
 @pytest.fixture
@@ -139,6 +139,39 @@ def test_watched_searches_resume(in_three_batches, odd, tmp_path):
     assert_same_rows(in_three_batches(job, "search_doc_changes", "tallies"), odd.sql(streams_sql.WATCH_SEARCHES_STREAM))
 
 
+def test_a_row_counts_once_for_a_search_however_often_it_is_edited(spark, tmp_path):
+    def edits(first_id, search_id, *bodies):
+        upsert = {"change_kind": "upsert", "search_id": search_id}
+        return [upsert | {"change_id": n, "changed_at": at(n), "body": body} for n, body in enumerate(bodies, first_id)]
+
+    searches = [clause("ant"), clause("bee"), clause("ant", "bee"), clause("cat")]
+    watchers = [{"request_id": number, "clauses": [search]} for number, search in enumerate(searches)]
+    corpus, inbox = write_tables(tmp_path / "corpus", search_requests=watchers), tmp_path / "inbox"
+    many_rows = [row for n in range(1500) for row in edits(10_000 + n, 100 + n, "cat")]
+    batches = [
+        edits(0, 1, *["ant", "bee"] * 700) + edits(2000, 2, "ant", "bee"),
+        edits(3000, 1, "cat ant", "cat") + edits(1900, 2, "bee ant") + many_rows,
+    ]
+    for number, rows in enumerate(batches):
+        write_rows(inbox / f"{number}.parquet", "search_doc_changes", rows)
+        tallies = changes.stream_watched_searches(spark, Arrivals(str(inbox)), corpus.path, str(tmp_path / "out"))
+    assert_same_rows(tallies, [(0, 2, 1), (1, 2, 2), (2, 1, 2), (3, 1501, 1599)])
+    store = Store(spark, str(tmp_path / "out"))
+    assert sum(store.read(table).count() for table in store.tables()) == sum(map(len, batches)) + 2 * len(watchers)
+
+
+def test_progress_is_one_mark_and_a_batch_dated_before_it_is_noticed(spark, tmp_path):
+    store, far_future = Store(spark, str(tmp_path / "out")), 10**15
+    for batch in range(far_future, far_future + 50):
+        with store.commit(batch):
+            (tmp_path / "out" / "stream" / "landed" / f"landed_batch={batch}").mkdir(parents=True)
+    assert store.progress() == (far_future + 49, 50)
+    write_rows(tmp_path / "inbox" / "1.parquet", "fetch_requests", [{"request_id": 1}])
+    arrivals = Arrivals(str(tmp_path / "inbox"))
+    with pytest.raises(RuntimeError, match="clock"):
+        follow(store, arrivals, arrivals.read(spark, "fetch_requests"), print)
+
+
 def test_each_batch_searches_the_corpus_as_it_then_stands(spark, tmp_path):
     for number in (1, 2):
         rows = [article(number, body="bike")]
