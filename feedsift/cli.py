@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import json
 import sys
-from collections.abc import Callable, Sequence
-from typing import get_args
+from collections.abc import Callable, Mapping, Sequence
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +43,15 @@ JOBS: tuple[Job, ...] = (
     requests.route_request_lines,
     maintenance.build_index,
     maintenance.update_index,
+    maintenance.order_articles,
     maintenance.index_missing_articles,
     maintenance.compact,
     readers.import_database,
     readers.gather_databases,
     readers.ingest_reader_dbs,
+    readers.ingest_databases,
     readers.merge_reader_snapshots,
+    readers.diff_reader_snapshots,
     request_streams.stream_searches,
     request_streams.stream_fetches,
     request_streams.stream_request_lines,
@@ -62,7 +66,9 @@ JOBS: tuple[Job, ...] = (
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
-        prog="feedsift", description=f"Run a job and print up to {MAX_LIMIT} rows of its result as JSON lines."
+        prog="feedsift",
+        description=f"Run a job and print up to {MAX_LIMIT} rows of its result as JSON lines. "
+        "A job whose result can be longer also writes all of it to its output folder.",
     )
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
@@ -81,6 +87,10 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name, help="the folder or glob in which Parquet files arrive")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--poll-seconds", type=float, help="keep running and look for new files this often")
+    elif get_origin(parameter.annotation) is Sequence:
+        command.add_argument(parameter.name, type=kind, nargs="+")
+    elif get_origin(kind) is Mapping:
+        command.add_argument(option, type=json.loads, help="a JSON object")
     elif kind is bool:
         command.add_argument(option, action="store_true")
     elif parameter.default is parameter.empty:

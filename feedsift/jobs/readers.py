@@ -1,26 +1,32 @@
 """Jobs that load readers' SQLite files."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.errors import FeedsiftError
 from feedsift.operators import readers
 from feedsift.operators.changes import start_over
-from feedsift.sources.reader_files import FILE_TAGS, read_database_files, unpack
+from feedsift.sources.files import existing
+from feedsift.sources.reader_files import FILE_TAGS, ReaderTables, read_database_files, unpack
 from feedsift.sources.store import Store
 from feedsift.sources.tables import read_table
 
 
 def gather_databases(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Pack the database files in a folder or glob into a ``reader_dbs`` table; returns their tags."""
-    return Store(spark, output_dir).publish("reader_dbs", read_database_files(spark, path)).select(*FILE_TAGS)
+    files = read_database_files(spark, [existing(spark, path)])
+    return Store(spark, output_dir).publish("reader_dbs", files).drop("db_file")
 
 
-def import_database(spark: SparkSession, db_file: str, output_dir: str) -> DataFrame:
+def import_database(
+    spark: SparkSession, db_file: str, output_dir: str, search_columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Turn one reader's database file into a corpus folder that every other job can read; returns its report."""
-    tables = unpack(read_database_files(spark, db_file))
+    tables = unpack(read_database_files(spark, [existing(spark, db_file)]).drop("path"), search_columns=search_columns)
     reports = tables.files.take(2)
     if len(reports) != 1 or reports[0].outcome != "ok":
-        problem = reports[0].problem if len(reports) == 1 else "it is not one file with content"
+        problem = reports[0].problem if len(reports) == 1 else "it is not one file"
         raise FeedsiftError(f"Cannot import {db_file}: {problem}")
     with Store(spark, output_dir).commit() as commit:
         start_over(commit, "articles", tables.articles.drop(*FILE_TAGS).repartition("article_id"))
@@ -30,11 +36,25 @@ def import_database(spark: SparkSession, db_file: str, output_dir: str) -> DataF
 
 def ingest_reader_dbs(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write ``reader_articles`` and ``reader_search_docs``, tagged by file, and a report on all ``reader_files``."""
-    tables = unpack(read_table(spark, input_dir, "reader_dbs", spread=True))
-    with Store(spark, output_dir).commit() as commit:
-        commit.replace("reader_files", tables.files)
-        commit.replace("reader_search_docs", tables.search_docs)
-        return commit.replace("reader_articles", tables.articles)
+    return _write_tables(Store(spark, output_dir), unpack(read_table(spark, input_dir, "reader_dbs", spread=True)))
+
+
+def ingest_databases(
+    spark: SparkSession, paths: Sequence[str], output_dir: str, search_columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like ``ingest_reader_dbs``, but for database files by path, even while the reader app has them open.
+
+    ``search_columns`` names the search table's columns for ``title``, ``author``, ``feed_name`` and
+    ``body``. Missing and unreadable files, and those that it does not fit, show in ``reader_files``.
+    """
+    tables = unpack(read_database_files(spark, paths), search_columns=search_columns)
+    return _write_tables(Store(spark, output_dir), tables)
+
+
+def diff_reader_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write ``reader_changes``: the articles added, edited or removed from each copy of a database to the next."""
+    changes = readers.snapshot_changes(read_table(spark, input_dir, "reader_dbs", spread=True))
+    return Store(spark, output_dir).publish("reader_changes", changes)
 
 
 def merge_reader_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -42,3 +62,10 @@ def merge_reader_snapshots(spark: SparkSession, input_dir: str, output_dir: str)
     store = Store(spark, output_dir)
     readers.merge_snapshots(store, read_table(spark, input_dir, "reader_dbs", spread=True))
     return readers.merged_articles(store)
+
+
+def _write_tables(store: Store, tables: ReaderTables) -> DataFrame:
+    with store.commit() as commit:
+        commit.replace("reader_files", tables.files)
+        commit.replace("reader_search_docs", tables.search_docs)
+        return commit.replace("reader_articles", tables.articles)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.functions.arrays import labels_where
 from feedsift.functions.display import STATS_COLUMNS
 from feedsift.operators import filters
 from feedsift.operators.listings import DEFAULT_LIMIT, checked_limit, newest_first
 from feedsift.operators.overview import statistics
-from feedsift.plans.ranking import top_per_group
+from feedsift.plans.ranking import number_rows, top_per_group
 from feedsift.search.conditions import Condition
 from feedsift.search.text import ScannedText
-from feedsift.sources.reader_files import file_rows, unpack
+from feedsift.sources.reader_files import ARTICLE_NAMES, FILE_TAGS, file_rows, unpack
 from feedsift.sources.store import Store
 
 _SNAPSHOT_KEY = ["reader_id", "article_id"]
@@ -62,3 +63,30 @@ def merged_articles(store: Store) -> DataFrame:
     last_files = files.groupBy("reader_id").agg(F.max(F.struct("taken_at", "db_id"))["db_id"].alias("db_id"))
     marked = articles.join(last_files.select("db_id", F.lit(True).alias("is_current")), "db_id", "left")
     return marked.fillna({"is_current": False})
+
+
+def snapshot_changes(reader_dbs: DataFrame) -> DataFrame:
+    """How each readable file differs from the same reader's one before it, the first from an empty one.
+
+    A row has the later file's tags, the ``change_kind`` and, unless it is a delete, the article's new
+    columns. For an update, ``changed_columns`` lists those that differ, by the reader app's names.
+    Row ids are local to a file, and so are never a change.
+    """
+    tables = unpack(reader_dbs, doc_columns=[])
+    readable = tables.files.where("outcome = 'ok'").select(*FILE_TAGS)
+    files = number_rows(readable, ["reader_id", "taken_at", "db_id"], "copy").rows
+    compared = {column: name for column, name in ARTICLE_NAMES.items() if column not in ("article_id", "search_id")}
+    articles = tables.articles.join(files.select("db_id", "copy"), "db_id")
+    later = articles.select(*_SNAPSHOT_KEY, "copy", F.struct(*compared, "search_id").alias("new"))
+    earlier = articles.select(*_SNAPSHOT_KEY, (F.col("copy") + 1).alias("copy"), F.struct(*compared).alias("old"))
+
+    old, new = F.col("old"), F.col("new")
+    differing = labels_where({name: ~old[column].eqNullSafe(new[column]) for column, name in compared.items()})
+    changes = later.join(earlier, [*_SNAPSHOT_KEY, "copy"], "full").withColumns(
+        {
+            "change_kind": F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update"),
+            "changed_columns": F.when(old.isNotNull() & new.isNotNull(), F.array_join(differing, ",")),
+        }
+    )
+    real = changes.where(~F.col("changed_columns").eqNullSafe("")).join(files, ["reader_id", "copy"])
+    return real.select(*FILE_TAGS, "article_id", "change_kind", "changed_columns", "new.*")

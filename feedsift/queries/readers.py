@@ -36,3 +36,9 @@ def merge_reader_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = reader_jobs.merge_reader_snapshots(spark, data_dir, scratch_folder(spark, "snapshots"))
     identity = ("reader_id", "article_id", "db_id", "title", "feed_name")
     return with_typed_columns(merged).select(*identity, *_FLAGS, "file_count", "is_current")
+
+
+def diff_reader_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which articles each copy of a reader's database added, edited or removed, and in which columns."""
+    changes = reader_jobs.diff_reader_snapshots(spark, data_dir, scratch_folder(spark, "changes"))
+    return changes.select("db_id", "reader_id", "taken_at", "article_id", "change_kind", "changed_columns")

@@ -5,10 +5,15 @@ from pyspark.sql import SparkSession
 from feedsift.errors import MissingInputError
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything is at a path or glob."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def existing(spark: SparkSession, pattern: str) -> str:
     """Return a path or glob after checking that something is there."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path):
+    if not matches_any(spark, pattern):
         raise MissingInputError(f"Nothing found at {pattern}")
     return pattern
 

@@ -5,7 +5,7 @@ the work spreads over as many tasks as there are files.
 """
 
 import sqlite3
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from typing import NamedTuple
 
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedsift.errors import InvalidRequestError
 from feedsift.plans.checkpoints import materialize
-from feedsift.sources.files import existing
-from feedsift.sources.tables import ARTICLE_COLUMNS, SEARCH_DOC_COLUMNS
+from feedsift.sources.files import matches_any
+from feedsift.sources.tables import ARTICLE_COLUMNS, SEARCH_DOC_COLUMNS, SEARCH_FIELDS
+from feedsift.sources.write_ahead import LOG_SUFFIX, with_committed_pages
 
 # The reader app's names for the columns of its two tables.
 ARTICLE_NAMES = {
@@ -49,7 +51,7 @@ _CONVERSIONS = {
     "binary": "CAST({0} AS BLOB)",
     "double": "CASE WHEN {0} = CAST({0} AS REAL) OR typeof({0}) = 'integer' THEN CAST({0} AS REAL) END",
     "bigint": "CASE WHEN {0} = CAST({0} AS INTEGER) THEN CAST({0} AS INTEGER) END",
-    "int": "CASE WHEN {0} = 1 THEN 1 WHEN {0} = 0 THEN 0 END",
+    "int": "CASE WHEN {0} = CAST({0} AS INTEGER) AND {0} >> 31 IN (0, -1) THEN CAST({0} AS INTEGER) END",
 }
 
 FILE_TAGS = ("db_id", "reader_id", "taken_at")
@@ -96,7 +98,21 @@ def _select(connection: sqlite3.Connection, table: str, names: dict[str, str], k
     return [dict(zip(names, row), kind=kind) for row in connection.execute(f"SELECT {values} FROM {table}")]
 
 
-def _read_file(db_file: bytes | None, article_names: dict[str, str], doc_names: dict[str, str]) -> list[dict]:
+def _search_names(connection: sqlite3.Connection, mapping: Mapping[str, str] | None) -> dict[str, str]:
+    """The search table's columns for our fields: as mapped, or by the app's usual names, or else by position."""
+    present = [name.lower() for _, name, *_ in connection.execute("PRAGMA table_info(search_articles)")]
+    names = {field: SEARCH_DOC_NAMES[field] for field in SEARCH_FIELDS} | dict(mapping or {})
+    lacking = [name for name in names.values() if name.lower() not in present]
+    if lacking and (mapping or len(present) != len(SEARCH_FIELDS)):
+        raise sqlite3.DatabaseError(f"the search table has {', '.join(present)}, but not {', '.join(lacking)}")
+    others = (name for name in present if name not in map(str.lower, names.values()))
+    fitting = {field: next(others) if name in lacking else name for field, name in names.items()}
+    return SEARCH_DOC_NAMES | {field: f"`{name.replace('`', '``')}`" for field, name in fitting.items()}
+
+
+def _read_file(
+    db_file: bytes | None, article_names: dict[str, str], doc_columns: Sequence[str], mapping: Mapping[str, str] | None
+) -> list[dict]:
     """A file's report, followed by its rows if it is readable."""
     report = {"kind": "file", "outcome": "ok", "problem": None}
     if db_file is None:
@@ -113,7 +129,9 @@ def _read_file(db_file: bytes | None, article_names: dict[str, str], doc_names:
         try:
             if "search_articles" not in tables:
                 raise sqlite3.DatabaseError("no search table")
-            rows += _select(connection, "search_articles", doc_names, "search_doc")
+            names = _search_names(connection, mapping)
+            wanted = {column: names[column] for column in doc_columns}
+            rows += _select(connection, "search_articles", wanted, "search_doc")
         except sqlite3.Error as error:
             report["problem"] = str(error)
     return [report, *rows]
@@ -123,13 +141,19 @@ def file_rows(
     reader_dbs: DataFrame,
     article_columns: Sequence[str] = tuple(ARTICLE_NAMES),
     doc_columns: Sequence[str] = tuple(SEARCH_DOC_NAMES),
+    search_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Open every file once and return its rows, tagged with the file and a ``kind``.
 
     Every file gives one ``file`` row with an ``outcome`` of ``ok``, ``missing`` or ``unreadable`` and
     the ``problem``, if any. A readable file also gives ``article`` and ``search_doc`` rows, of which
-    only the named columns are read.
+    only the named columns are read. ``search_columns`` maps search fields to the files' own column
+    names; a file that it does not fit gives its articles and a ``problem``.
     """
+    unknown = set(search_columns or ()) - set(SEARCH_FIELDS)
+    if unknown:
+        raise InvalidRequestError(f"Unknown search fields {sorted(unknown)}; choose from {SEARCH_FIELDS}")
+    tag_names = reader_dbs.drop("db_file").columns
     article_names = {column: ARTICLE_NAMES[column] for column in article_columns}
     doc_names = {column: SEARCH_DOC_NAMES[column] for column in doc_columns}
     types = ARTICLE_COLUMNS | SEARCH_DOC_COLUMNS
@@ -139,14 +163,14 @@ def file_rows(
 
     def tagged(files: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
         *columns, file_numbers = pa.RecordBatch.from_pylist(rows, arrow_schema).columns
-        tags = files.select(FILE_TAGS).take(file_numbers)
-        return pa.record_batch([*tags.columns, *columns], names=[*FILE_TAGS, *row_schema.names])
+        tags = files.select(tag_names).take(file_numbers)
+        return pa.record_batch([*tags.columns, *columns], names=[*tag_names, *row_schema.names])
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
             pending = []
             for number, db_file in enumerate(files["db_file"]):
-                for row in _read_file(db_file.as_py(), article_names, doc_names):
+                for row in _read_file(db_file.as_py(), article_names, doc_columns, search_columns):
                     pending.append(row | {"file": number})
                     if len(pending) == _ROWS_PER_BATCH:
                         yield tagged(files, pending)
@@ -154,34 +178,66 @@ def file_rows(
             if pending:
                 yield tagged(files, pending)
 
-    schema = StructType([*reader_dbs.select(*FILE_TAGS).schema, *row_schema])
-    return reader_dbs.select(*FILE_TAGS, "db_file").mapInArrow(read_files, schema)
+    schema = StructType([*reader_dbs.drop("db_file").schema, *row_schema])
+    return reader_dbs.mapInArrow(read_files, schema)
 
 
 def unpack(
     reader_dbs: DataFrame,
     article_columns: Sequence[str] = tuple(ARTICLE_NAMES),
     doc_columns: Sequence[str] = tuple(SEARCH_DOC_NAMES),
+    search_columns: Mapping[str, str] | None = None,
 ) -> ReaderTables:
     """Split :func:`file_rows` into three tables. Row ids are local to a file: join on ``db_id`` too."""
-    rows = materialize(file_rows(reader_dbs, article_columns, doc_columns))
+    rows = materialize(file_rows(reader_dbs, article_columns, doc_columns, search_columns))
 
     def part(kind: str, columns: Sequence[str]) -> DataFrame:
-        return rows.where(F.col("kind") == kind).select(*FILE_TAGS, *columns)
+        return rows.where(F.col("kind") == kind).select(*reader_dbs.drop("db_file").columns, *columns)
 
     return ReaderTables(
         part("file", ["outcome", "problem"]), part("article", article_columns), part("search_doc", doc_columns)
     )
 
 
-def read_database_files(spark: SparkSession, path: str) -> DataFrame:
-    """Database files on disk as ``reader_dbs`` rows. ``path`` is a file, a folder or a glob.
+def read_database_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Database files as ``reader_dbs`` rows with their ``path``. Each of ``paths`` is a file, a folder or a glob.
 
-    Files in one folder count as one reader's copies, taken when they were last modified.
+    A file comes with all that its write-ahead log has committed. A path at which there is nothing
+    gives a row without a file. Files in one folder count as one reader's copies, taken when they or
+    their logs were last modified.
     """
-    return spark.read.load(existing(spark, path), format="binaryFile").select(
-        F.xxhash64("path", "modificationTime").alias("db_id"),
+    found = [path + suffix for path in paths for suffix in ("", LOG_SUFFIX) if matches_any(spark, path + suffix)]
+    names = [(path, None) for path in set(paths) - set(found)]
+    parts = spark.createDataFrame([], "path string, content binary, modificationTime timestamp")
+    if found:
+        files = spark.read.load(found, format="binaryFile")
+        parts = files.select(F.col("_metadata.file_path").alias("path"), "content", "modificationTime")
+        # Spark lists an empty file, but gives no row for it.
+        names += [(path, b"") for path in files.inputFiles()]
+    listed = spark.createDataFrame(names, "path string, content binary")
+
+    uri = F.regexp_replace("path", "^file:/+", "file:/")
+    is_log, is_helper = F.col("path").endswith(LOG_SUFFIX), F.col("path").rlike("-(shm|journal)$")
+    databases = (
+        parts.unionByName(listed, allowMissingColumns=True)
+        .where(~is_helper)
+        .groupBy(F.regexp_replace(uri, f"{LOG_SUFFIX}$", "").alias("path"))
+        .agg(
+            F.max("modificationTime").alias("taken_at"),
+            F.max(F.when(~is_log, F.col("content"))).alias("main"),
+            F.max(F.when(is_log, F.col("content"))).alias("log"),
+        )
+    )
+
+    @F.arrow_udf("binary")
+    def up_to_date(mains: pa.Array, logs: pa.Array) -> pa.Array:
+        pairs = zip(mains.to_pylist(), logs.to_pylist())
+        return pa.array([main and with_committed_pages(main, log or b"") for main, log in pairs], pa.binary())
+
+    return databases.select(
+        F.xxhash64("path", "taken_at").alias("db_id"),
         F.xxhash64(F.regexp_replace("path", "[^/]*$", "")).alias("reader_id"),
-        F.col("modificationTime").alias("taken_at"),
-        F.col("content").alias("db_file"),
+        "taken_at",
+        "path",
+        up_to_date("main", "log").alias("db_file"),
     )

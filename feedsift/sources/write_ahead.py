@@ -1,0 +1,51 @@
+"""Bringing a copy of a SQLite file up to date with its write-ahead log.
+
+While an app has a database open, its newest transactions are only in the ``-wal`` file beside it.
+SQLite reads such a log only from a local disk, so for a file held in memory the log's committed
+pages are laid over it here, as the section "The Write-Ahead Log" of SQLite's file format describes.
+"""
+
+import struct
+
+LOG_SUFFIX = "-wal"
+
+# The log's first four bytes give the byte order of its checksums.
+_BYTE_ORDERS = {b"\x37\x7f\x06\x82": "<", b"\x37\x7f\x06\x83": ">"}
+_LOG_HEADER = 32
+_FRAME_HEADER = 24
+
+
+def with_committed_pages(database: bytes, log: bytes) -> bytes:
+    """``database`` after every complete transaction in ``log``. What follows a damaged or stale frame is ignored."""
+    order = _BYTE_ORDERS.get(log[:4])
+    if not order or len(log) < _LOG_HEADER:
+        return database
+    page_size, salts = int.from_bytes(log[8:12]), log[16:24]
+    running = _checksum(log[:24], bytes(8), order)
+    if running != log[24:_LOG_HEADER]:
+        return database
+
+    image, uncommitted = bytearray(database), {}
+    frame_size = _FRAME_HEADER + page_size
+    for start in range(_LOG_HEADER, len(log) - frame_size + 1, frame_size):
+        number, pages_after, own_salts, checksum = struct.unpack_from(">II8s8s", log, start)
+        page = log[start + _FRAME_HEADER : start + frame_size]
+        running = _checksum(log[start : start + 8] + page, running, order)
+        if not number or own_salts != salts or checksum != running:
+            break
+        uncommitted[number] = page
+        if pages_after:
+            image += bytes(max(0, pages_after * page_size - len(image)))
+            for number, page in uncommitted.items():
+                image[(number - 1) * page_size : number * page_size] = page
+            del image[pages_after * page_size :]
+            uncommitted.clear()
+    return bytes(image)
+
+
+def _checksum(data: bytes, previous: bytes, order: str) -> bytes:
+    first, second = struct.unpack(">II", previous)
+    for even, odd in struct.iter_unpack(f"{order}II", data):
+        first = (first + even + second) & 0xFFFFFFFF
+        second = (second + odd + first) & 0xFFFFFFFF
+    return struct.pack(">II", first, second)

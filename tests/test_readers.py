@@ -6,11 +6,12 @@ from contextlib import closing
 
 import pytest
 
-from feedsift import Store
+from feedsift import Store, cli
 from feedsift.errors import FeedsiftError
 from feedsift.jobs import readers as reader_jobs
 from feedsift.jobs.searches import search
 from feedsift.queries import readers
+from feedsift.sources.write_ahead import with_committed_pages
 from tests import brute_force, odd_rows
 from tests.support import assert_same_rows, column, write_tables
 
@@ -97,6 +98,81 @@ def test_merge_reader_snapshots(spark, data):
     assert_same_rows(readers.merge_reader_snapshots(spark, data.path), expected)
 
 
+def test_diff_reader_snapshots(spark, data):
+    names = "title feedName author articleURL publishedDate mark_read_date read starred archived unrSummary".split()
+    names += ["CompressedHtmlBlob"]
+    expected, before = [], {}
+    for file, articles, _ in readable_files(data):
+        old, new = before.get(file["reader_id"], {}), {row["article_id"]: list(row.values())[1:-1] for row in articles}
+        for key in old.keys() | new.keys():
+            if old.get(key) != new.get(key):
+                kind = "insert" if key not in old else "delete" if key not in new else "update"
+                differing = [name for name, was, now in zip(names, old.get(key, []), new.get(key, [])) if was != now]
+                expected.append((file["db_id"], file["reader_id"], key, kind, ",".join(differing) or None))
+        before[file["reader_id"]] = new
+    assert_same_rows(readers.diff_reader_snapshots(spark, data.path).drop("taken_at"), expected)
+
+
+@pytest.fixture
+def open_database(tmp_path):
+    """A database whose writer is still at work: one article in its file, nine in its log, and more uncommitted."""
+    path = tmp_path / "my files" / "reader.db"
+    path.parent.mkdir()
+    path.write_bytes(odd_rows.database([odd_rows.article(1)], None))
+    with closing(sqlite3.connect(path, autocommit=True)) as writer:
+        writer.executescript(
+            """PRAGMA journal_mode = WAL; PRAGMA cache_size = 1;
+            CREATE VIRTUAL TABLE search_articles USING fts5(headline, "by line", source, story)"""
+        )
+        for number in range(2, 60):
+            if number == 11:
+                writer.execute("BEGIN")
+            writer.execute("INSERT INTO search_articles(rowid, headline, story) VALUES (?, 'top', 'bike')", [number])
+            writer.execute("INSERT INTO articles(uniqueID, unrSummary) VALUES (?, ?)", [f"e{number:02}", "x" * 9000])
+        yield path
+
+
+def test_an_open_database_gives_exactly_its_committed_rows(spark, open_database, tmp_path):
+    files = [open_database, open_database.with_name("reader.db-wal")]
+    before = [file.read_bytes() for file in files]
+    assert reader_jobs.import_database(spark, str(open_database), str(tmp_path / "corpus")).first().problem is None
+    articles, docs = Store(spark, str(tmp_path / "corpus")).read_together("articles", "search_docs")
+    assert sorted(column(articles, "article_id")) == [f"e{number:02}" for number in range(1, 11)]
+    assert_same_rows(docs, [(number, "top", None, None, "bike") for number in range(2, 11)])
+    assert [file.read_bytes() for file in files] == before
+
+
+def test_a_damaged_log_counts_as_far_as_it_does_for_sqlite(open_database, tmp_path):
+    main, log = open_database.read_bytes(), open_database.with_name("reader.db-wal").read_bytes()
+    # The logs are cut off or have one byte flipped on purpose.
+    damaged = [log[:end] for end in (0, 20, 5_000, 90_000)]
+    damaged += [log[:at] + bytes([log[at] ^ 1]) + log[at + 1 :] for at in (9, 17, 150_000)]
+    for number, copy in enumerate([log, *damaged]):
+        path = tmp_path / f"{number}.db"
+        path.write_bytes(main)
+        path.with_name(f"{number}.db-wal").write_bytes(copy)
+        with closing(sqlite3.connect(path)) as connection:
+            connection.execute("PRAGMA wal_checkpoint(TRUNCATE)")
+        assert with_committed_pages(main, copy) == path.read_bytes()
+
+
+def test_every_database_is_reported_and_none_fails_the_others(spark, open_database, tmp_path):
+    open_database.with_name("empty.db").touch()
+    open_database.with_name("usual.db").write_bytes(odd_rows.database([odd_rows.article(1)], []))
+    paths = [str(open_database.parent), str(tmp_path / "absent.db")]
+    mapping = '{"title": "story", "author": "by line", "feed_name": "source", "body": "headline"}'
+    assert cli.main(["ingest-databases", *paths, str(tmp_path / "out"), "--search-columns", mapping]) == 0
+    store = Store(spark, str(tmp_path / "out"))
+    files, articles, docs = store.read_together("reader_files", "reader_articles", "reader_search_docs")
+    assert {row.path.rpartition("/")[2]: (row.outcome, (row.problem or "")[-24:]) for row in files.collect()} == {
+        "reader.db": ("ok", ""),
+        "usual.db": ("ok", "y line, source, headline"),
+        "empty.db": ("unreadable", "not a SQLite file"),
+        "absent.db": ("missing", "no file"),
+    }
+    assert articles.count() == 11 and column(docs, "title") == ["bike"] * 9
+
+
 def test_snapshots_may_be_loaded_in_any_order_and_again(spark, odd, tmp_path):
     for number, files in enumerate([odd_rows.READER_DBS[1::2], odd_rows.READER_DBS[::2], odd_rows.READER_DBS]):
         part = write_tables(tmp_path / f"part{number}", reader_dbs=files)
