@@ -1,6 +1,6 @@
 """The links between articles: resolving them, ranking by them and grouping by them."""
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,35 +37,35 @@ def link_rank(article_ids: DataFrame, edges: DataFrame, tolerance: float = RANK_
 
     Each article starts with a weight of 1 and passes a damped share of whatever it last received
     along its links. Scaling the totals to a mean of 1 gives PageRank exactly, the share of articles
-    without links included. Only weight still in motion is passed on, so the work shrinks with every
-    hop; once no article receives more than ``tolerance``, that is also the relative error.
+    without links included. Only weight still in motion is passed on, and each hop replaces one
+    table of running totals. Once no article receives more than ``tolerance``, that is also the
+    relative error.
     """
     # An article's own HTML bounds its list of targets; what a popular target receives is pre-aggregated.
     by_source = edges.groupBy(F.col("source").alias("article_id"))
     outgoing = materialize(by_source.agg(F.collect_list("target").alias("targets")))
 
     article_count = article_ids.count()
-    senders, received, total = outgoing.withColumn("weight", F.lit(1.0)), [], article_count
-    while True:
+    senders, gains, total, largest = outgoing.withColumn("weight", F.lit(1.0)), None, article_count, math.inf
+    while largest > tolerance:
         share = DAMPING * F.col("weight") / F.size("targets")
-        shares = senders.select(share.alias("weight"), F.explode("targets").alias("article_id"))
-        arriving = shares.groupBy("article_id").agg(F.sum("weight").alias("weight"), F.count("*").alias("senders"))
-        arrived, (largest, moved) = materialize_measured(arriving, F.max("weight"), F.sum("weight"))
-        received.append(arrived)
-        total += moved or 0.0
-        if (largest or 0.0) <= tolerance:
-            break
-        senders = arrived.join(outgoing, "article_id")
+        # Every link carries weight on the first hop, which therefore counts the in-links.
+        moves = [share.alias("weight"), share.alias("gain"), F.lit(int(gains is None)).alias("in_links")]
+        shares = senders.select(F.explode("targets").alias("article_id"), *moves)
+        if gains is not None:
+            shares = shares.unionByName(gains.withColumn("weight", F.lit(0.0)))
+        summed = shares.groupBy("article_id").agg(*[F.sum(name).alias(name) for name in shares.columns[1:]])
+        gains, measures = materialize_measured(summed, F.max("weight"), F.sum("weight"))
+        largest, moved = (measure or 0.0 for measure in measures)
+        total += moved
+        senders = gains.where(F.col("weight") > 0).join(outgoing, "article_id")
 
-    # Every link carries weight on the first hop, so the most senders an article ever has are its in-links.
-    hops = reduce(DataFrame.unionByName, received)
-    gains = hops.groupBy("article_id").agg(F.sum("weight").alias("gain"), F.max("senders").alias("in_links"))
     return (
         article_ids.join(gains, "article_id", "left")
         .join(outgoing.select("article_id", F.size("targets").cast("long").alias("out_links")), "article_id", "left")
         .fillna(0)
         .withColumn("score", (1 + F.col("gain")) * (article_count / total if total else 1.0))
-        .drop("gain")
+        .drop("gain", "weight")
     )
 
 

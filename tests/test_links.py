@@ -9,7 +9,7 @@ from feedsift.operators import links as link_operators
 from feedsift.plans import joins
 from feedsift.queries import links
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def edges_of(data) -> set[tuple[str, str]]:
@@ -45,6 +45,18 @@ def test_article_link_rank(spark, data):
     assert_same_rows(links.article_link_rank(spark, data.path), expected, tolerance=link_operators.RANK_TOLERANCE)
 
 
+def test_ranks_converge_on_cycles_from_one_running_total(spark, checkpointed_plans):
+    ids, edges = list("abcde"), {("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("b", "a"), ("a", "d")}
+    ranks = link_operators.link_rank(
+        spark.createDataFrame([(each,) for each in ids], "article_id string"),
+        spark.createDataFrame(sorted(edges), "source string, target string"),
+        tolerance=1e-3,
+    )
+    assert max(plan.count("Scan ExistingRDD") for plan in [*checkpointed_plans, physical_plan(ranks)]) == 3
+    assert len(checkpointed_plans) > 10
+    assert_same_rows(ranks, exact_ranks(ids, edges), tolerance=1e-3)
+
+
 def test_story_threads(spark, data):
     expected = exact_threads(list(brute_force.by_id(data)), edges_of(data))
     assert_same_rows(links.story_threads(spark, data.path), expected)
