@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from feedsift.errors import ArticleNotFoundError, InvalidRequestError
+from feedsift.functions.markup import decode_entities
 from feedsift.jobs.articles import fetch_article
 from feedsift.queries import content
 from tests import brute_force
@@ -44,6 +45,19 @@ def test_extracted_examples(spark, odd):
     assert {texts[damaged] for damaged in ("e07", "e14", "e15", "e16", "e17", "e20")} == {None}
 
 
+def test_character_references(spark):
+    decoded = {
+        # References to most control characters and to noncharacters vanish.
+        **dict.fromkeys(["a&#1;b", "a&#11;b", "a&#x1c;b", "a&#127;b", "a&#xFFFE;b", "a&#xFDD0;b"], "ab"),
+        "a&#9;&#12;b": "a\t\fb",
+        "&#0;&#xD800;&#x110000;": "\N{REPLACEMENT CHARACTER}" * 3,
+        "&#128;&#129;&#x1F6B2": "€\x81🚲",
+        "&notit; &notin; &amp;lt; &nothing": "¬it; ∉ &lt; ¬hing",
+    }
+    written = spark.createDataFrame([(text,) for text in decoded], "text string")
+    assert dict(written.select("text", decode_entities("text")).collect()) == decoded
+
+
 def test_resolve_content(spark, data):
     expected = [(row["article_id"], *brute_force.content(row)) for row in data.rows("articles")]
     assert_same_rows(content.resolve_content(spark, data.path), expected)
