@@ -108,7 +108,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices_by_size(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of at most ``limit`` bytes; a longer value stands alone. Nested ones count by their mean."""
+    """Cut a batch into runs of at most ``limit`` bytes. A longer value stands alone; lists count as equally long."""
     if pa.types.is_nested(values.type):
         offsets = np.linspace(0, values.nbytes, len(values) + 1)
     else:

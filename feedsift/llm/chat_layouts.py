@@ -68,7 +68,10 @@ LAYOUTS = (
         {"human": "user", "gpt": "assistant", "bot": "assistant"},
     ),
     Layout(
-        "parts", "contents", (_SYSTEM, Each("contents", (Turn(Field("role"), ("parts[].text",)),))), {"model": "assistant"}
+        "parts",
+        "contents",
+        (_SYSTEM, Each("contents", (Turn(Field("role"), ("parts[].text",)),))),
+        {"model": "assistant"},
     ),
     Layout(
         "instruction",
@@ -161,7 +164,8 @@ def _convert(texts: pa.Array, layouts: Sequence[Layout], pinned: dict[str, Layou
             fitting = [layout for layout in layouts if layout.requires in paths]
             resolved[name] = max(fitting, key=lambda layout: len(_read_paths(layout.parts) & {*paths}), default=None)
         layout = resolved[name]
-        rows.append((name, paths, layout and layout.name, layout and list(_turns(record, layout.parts, layout.aliases))))
+        turns = layout and list(_turns(record, layout.parts, layout.aliases))
+        rows.append((name, paths, layout and layout.name, turns))
     return dict(zip(("fingerprint", "field_paths", "layout", "turns"), zip(*rows)))
 
 
@@ -209,4 +213,4 @@ def _values_at(record: Any, path: str) -> list:
 
 def _encodable(text: str) -> str:
     """JSON can spell half of a surrogate pair, which UTF-8 cannot."""
-    return text if text.isascii() else _LONE_SURROGATE.sub("�", text)
+    return text if text.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)

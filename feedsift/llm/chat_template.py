@@ -83,12 +83,13 @@ def format_conversations(conversations: DataFrame, template: Template | None = N
     """
     template = template or Template()
 
+    def render_one(turns: list[dict | None] | None) -> tuple:
+        if turns is None:
+            return None, None
+        return template.render((turn["role"] or "", turn["text"] or "") for turn in turns if turn)
+
     def render(batch: pa.Array) -> dict:
-        rendered = [
-            (None, None) if turns is None else template.render((turn["role"] or "", turn["text"] or "") for turn in turns if turn)
-            for turns in batch.to_pylist()
-        ]
-        return dict(zip(("formatted", "loss_spans"), zip(*rendered)))
+        return dict(zip(("formatted", "loss_spans"), zip(*map(render_one, batch.to_pylist()))))
 
     schema = "formatted string, loss_spans array<struct<start: long, end: long>>"
     return with_fields(conversations, batch_function(render, schema)("turns"))
@@ -110,7 +111,8 @@ def read_formatted(formatted: DataFrame, template: Template | None = None) -> Da
     def read(texts: pa.Array, spans: pa.Array) -> dict:
         return dict(zip(("turns", "loss_text"), zip(*map(read_one, texts.to_pylist(), spans.to_pylist()))))
 
-    return with_fields(formatted, batch_function(read, f"turns {TURNS_TYPE}, loss_text string")("formatted", "loss_spans"))
+    schema = f"turns {TURNS_TYPE}, loss_text string"
+    return with_fields(formatted, batch_function(read, schema)("formatted", "loss_spans"))
 
 
 def _check_unambiguous(controls: Sequence[str]) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import computed_once
-from feedsift.llm.rows import document_key, spare_name
+from feedsift.llm.rows import KEY_BYTES, document_key, spare_name
 from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from feedsift.plans.joins import broadcast_if_small, splittable
 
@@ -73,7 +73,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     name = spare_name(documents, "leaked")
     found = find_contamination(documents, benchmark, window).where("contaminated")
     leaked, count = materialize_counted(found.select(F.col("key").alias(name)).distinct())
-    return documents.join(broadcast_if_small(leaked, 64 * count), document_key() == F.col(name), "left_anti")
+    return documents.join(broadcast_if_small(leaked, KEY_BYTES * count), document_key() == F.col(name), "left_anti")
 
 
 def _words() -> Column:
@@ -118,7 +118,8 @@ def _index_benchmark(benchmark: DataFrame, window: int) -> _Benchmark:
         )
     )
     row_bytes = F.octet_length("passage") + F.octet_length(F.array_join("items", " " * 16)) + 100
-    windows, (size, count, spans) = materialize_measured(distinct, F.sum(row_bytes), F.count("*"), F.collect_set("span"))
+    measures = F.sum(row_bytes), F.count("*"), F.collect_set("span")
+    windows, (size, count, spans) = materialize_measured(distinct, *measures)
     fingerprints = materialize(windows.groupBy("print").agg(F.collect_set("length").alias("lengths")))
     return _Benchmark(
         broadcast_if_small(windows.select("passage", "items"), size or 0),
@@ -180,7 +181,8 @@ def _extend(seeds: DataFrame, items: _Benchmark) -> DataFrame:
     """The windows around the seeds that really are benchmark windows: ``key, first, last, items``."""
     step, length = F.col("step"), F.col("length")
     return (
-        seeds.select("key", "start", "reach", F.split("context", " ").alias("words"), F.explode("lengths").alias("length"))
+        seeds.withColumn("words", F.split("context", " "))
+        .withColumn("length", F.explode("lengths"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
         .where(step + length <= F.size("words"))
         .select(

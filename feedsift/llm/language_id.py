@@ -39,6 +39,7 @@ MAX_LANGUAGES = 500
 REJECTION_RATE = 0.002
 
 _CALIBRATION_EVERY = 5
+_SHARPNESSES = np.geomspace(0.01, 10, 61)
 # Beyond this length, more text no longer makes the cross-entropy of a language's texts steadier.
 _STEADY_LENGTH = 500
 
@@ -170,7 +171,7 @@ def _calibrate(models: LanguageModels, set_aside: DataFrame, rejection_rate: flo
     # As in Platt scaling, the targets stop short of certainty, so that a sample without errors has a best fit too.
     targets = np.full(bits.shape, 1 / (rows.num_rows + 2) / len(models.languages))
     targets[np.arange(rows.num_rows), truth] += (rows.num_rows + 1) / (rows.num_rows + 2)
-    sharpness = max(np.geomspace(0.01, 10, 61), key=lambda value: (targets * _log_posteriors(bits, lengths, value)).sum())
+    sharpness = max(_SHARPNESSES, key=lambda value: (targets * _log_posteriors(bits, lengths, value)).sum())
 
     best, lowest = bits.argmin(axis=1), bits.min(axis=1)
     usual = np.array([np.median(lowest[best == index] if index in best else lowest) for index in range(bits.shape[1])])

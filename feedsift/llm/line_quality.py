@@ -173,7 +173,7 @@ def train_line_model(
     picked = known.orderBy(F.xxhash64("doc_id"), "quality").limit(sample_documents)
     texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     describe = batch_function(_describe, "features array<double>, hashes array<long>")
-    described = texts.select("doc_id", "quality", describe("text").alias("lines")).select("doc_id", "quality", "lines.*")
+    described = with_fields(texts, describe("text")).drop("text")
     usable = described.where(F.size("hashes").between(1, sample_lines))
     sample = usable.orderBy(F.xxhash64("doc_id", "hashes"), "quality").limit(sample_documents).toArrow()
     if not sample.num_rows:
@@ -230,5 +230,6 @@ def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
 
 
 def _cue_hashes() -> np.ndarray:
-    forms = [case(word) + end for word in CUE_WORDS.split() for case in (str.lower, str.title) for end in ("", ".", ",")]
+    spellings = [*CUE_WORDS.split(), *CUE_WORDS.title().split()]
+    forms = [word + end for word in spellings for end in ("", ".", ",")]
     return Words.of(pa.array(forms)).hashes()

@@ -26,18 +26,23 @@ from feedsift.llm.wrappers import Node
 from feedsift.plans.checkpoints import materialize_measured
 from feedsift.plans.joins import broadcast_if_small
 
+# A host's wrappers are first merged into this many.
 MERGE_FAN_IN = 32
+# The shares of a page's text that an unmarked region, or a declared one without a title, needs to be the article.
 ARTICLE_SHARE = 2 / 3
 MIN_DECLARED_SHARE = 0.2
+# Where less of a host's text varies, its pages are copies, and their common text is no template.
 MIN_VARYING_SHARE = 0.2
 
+_HOST_PATTERN = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
+
 
 class _Place(NamedTuple):
     """A text slot of a page structure: the numbered elements around it, and its node in the wrapper."""
 
     path: tuple[tuple[int, Element], ...]
-    parts: frozenset[int]
-    tags: frozenset[str]
+    parts: set[int]
+    tags: set[str]
     learned: Node
 
 
@@ -54,7 +59,7 @@ class _Slot(NamedTuple):
 
 def host_of(url: Column | str) -> Column:
     """The lower-cased host of a URL, or null."""
-    return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract(url, _HOST_PATTERN, 1)), F.lit(""))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -82,7 +87,8 @@ def extract_main_text(pages: DataFrame, learned: DataFrame | None = None) -> Dat
     row_bytes = F.octet_length(site["host"]) + F.octet_length(site["wrapper"]) + 64
     sites, (size,) = materialize_measured(learned.select(F.struct("host", "wrapper").alias(name)), F.sum(row_bytes))
     joined = pages.join(broadcast_if_small(sites, size or 0), host_of("url") == site["host"], "left")
-    return with_fields(joined, batch_function(_extract, "text string, n_chars long")("html", site["wrapper"])).drop(name)
+    extract = batch_function(_extract, "text string, n_chars long")
+    return with_fields(joined, extract("html", site["wrapper"])).drop(name)
 
 
 def _wrap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +147,8 @@ class _Site:
     def __init__(self, wrapper: Node):
         self._wrapper, self._places = wrapper, {}
         slots = [node for node in wrapper.walk() if node.label == TEXT]
-        # Where hardly anything varies, the pages are copies, and their common text is no template.
-        varies = sum(node.chars for node in slots if not node.is_constant) >= MIN_VARYING_SHARE * sum(node.chars for node in slots)
+        varying = sum(node.chars for node in slots if not node.is_constant)
+        varies = varying >= MIN_VARYING_SHARE * sum(node.chars for node in slots)
         self._template = {node.digest for node in slots if node.is_constant and varies}
 
     def match(self, page: Page) -> list[_Slot]:
@@ -162,10 +168,11 @@ class _Site:
         return slots
 
     def _align(self, root: Element, anchors: tuple[int, ...]) -> list[_Place]:
-        own = wrappers.wrapper_of(root, (Node(TEXT, digest=digest, slots=(slot,)) for slot, digest in enumerate(anchors)))
-        learned = {slot: node for node in wrappers.generalise(self._wrapper, own).walk() for slot in node.slots}
+        own_slots = (Node(TEXT, digest=digest, slots=(slot,)) for slot, digest in enumerate(anchors))
+        aligned = wrappers.generalise(self._wrapper, wrappers.wrapper_of(root, own_slots))
+        learned = {slot: node for node in aligned.walk() for slot in node.slots}
         return [
-            _Place(path, frozenset(element.part for _, element in path), frozenset(element.tag for _, element in path), learned[slot])
+            _Place(path, {element.part for _, element in path}, {element.tag for _, element in path}, learned[slot])
             for slot, path in enumerate(_paths(root, (), count()))
         ]
 
@@ -208,7 +215,8 @@ def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
             depth = [element.part for _, element in path].index(markup.MAIN)
             holders.update(number for number, _ in path[:depth])
         if "h1" in slot.place.tags or (markup.ARTICLE in parts and markup.COMMENTS not in parts):
-            holders.update(number for number, element in path if element.part in markup.GUESSED and 2 * weights[number] > total)
+            guessed = [number for number, element in path if element.part in markup.GUESSED]
+            holders.update(number for number in guessed if 2 * weights[number] > total)
 
     def is_kept(place: _Place) -> bool:
         in_content = False

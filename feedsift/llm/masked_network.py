@@ -54,7 +54,11 @@ class Network:
 
     def __init__(self, tree: Tree, inputs: int, neighbours: int, parameters: np.ndarray | None = None):
         self.tree = tree
-        shapes = [(inputs, EMBEDDING_SIZE), (neighbours * EMBEDDING_SIZE, HIDDEN_SIZE), (len(tree.log_odds), HIDDEN_SIZE)]
+        shapes = [
+            (inputs, EMBEDDING_SIZE),
+            (neighbours * EMBEDDING_SIZE, HIDDEN_SIZE),
+            (len(tree.log_odds), HIDDEN_SIZE),
+        ]
         ends = np.cumsum([rows * columns for rows, columns in shapes])
         self.parameters = np.zeros(ends[-1], np.float32) if parameters is None else parameters.copy()
         layers = [part.reshape(shape) for part, shape in zip(np.split(self.parameters, ends[:-1]), shapes)]
@@ -84,7 +88,8 @@ class Network:
         for start in range(0, len(targets), TRAINING_BATCH):
             part = slice(start, start + TRAINING_BATCH)
             layers = (self.embeddings, self.mixing, self.outputs)
-            for layer, squares, (rows, gradient) in zip(layers, self._squares, self.gradients(contexts[part], targets[part])):
+            gradients = self.gradients(contexts[part], targets[part])
+            for layer, squares, (rows, gradient) in zip(layers, self._squares, gradients):
                 squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
                 layer[rows] = layer.take(rows, axis=0) + gradient * (rate / np.sqrt(squares[rows]))[:, None]
 

@@ -150,7 +150,8 @@ def _fill_level(sources: DataFrame, ceiling: Column, budget: float) -> float:
     level = 0.0
     while True:
         is_full = ceiling <= F.col("weight") * level
-        used, open_weight = sources.agg(F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        sums = sources.agg(F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight"))))
+        used, open_weight = sums.first()
         raised = (budget - (used or 0.0)) / open_weight if open_weight else level
         if raised <= level:
             return level

@@ -117,7 +117,7 @@ class PageReader:
         self._pieces, self._linked, self._blocks, self._link_chars = [], 0, [], []
         stack, pieces, in_link = self._stack, self._pieces, False
 
-        tokens = _MARKUP.split(html.removeprefix("﻿"))
+        tokens = _MARKUP.split(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         pieces.append(unescape(tokens[0]))
         for slash, tag, attributes, text in zip(tokens[2::5], tokens[3::5], tokens[4::5], tokens[5::5]):
             if tag:
@@ -137,7 +137,8 @@ class PageReader:
         self._end_block()
         while len(stack) > 1:
             self._close()
-        return Page(Element("", "page", PLAIN, tuple(stack[0].children)), self._blocks, self._link_chars, stack[0].slots)
+        root = Element("", "page", PLAIN, tuple(stack[0].children))
+        return Page(root, self._blocks, self._link_chars, stack[0].slots)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         stack, is_block = self._stack, tag in BLOCK_TAGS
@@ -220,7 +221,8 @@ def _part_of(tag: str, attributes: dict[str, str], names: list[str]) -> int:
         return UNSEEN
     # The id of a heading is usually made from its text.
     telling = attributes.get("class", "").split() if tag in HEADINGS else names
-    words = {word.lower() for name in telling if not _DESCRIBES_CONTENT.search(name) for word in _NAME_WORD.findall(name)}
+    own = " ".join(name for name in telling if not _DESCRIBES_CONTENT.search(name))
+    words = {word.lower() for word in _NAME_WORD.findall(own)}
     if tag not in BLOCK_TAGS:
         return UNSEEN if words & ADVERT_WORDS else PLAIN
     declared = DECLARED_PARTS.get(attributes.get("role", "").lower()) or DECLARED_PARTS.get(tag, PLAIN)

@@ -80,7 +80,8 @@ def train_masked_model(
     for number in range(epochs * ROUNDS_PER_EPOCH):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS_PER_EPOCH)) == number % ROUNDS_PER_EPOCH)
         train = partial(_train_copy, model=model, mask_rate=mask_rate, number=number)
-        sums = _sum_vectors(part.mapInArrow(train, "start long, values binary"), len(model.parameters) + step_counts.size + 1)
+        slices = part.mapInArrow(train, "start long, values binary")
+        sums = _sum_vectors(slices, len(model.parameters) + step_counts.size + 1)
         change, counts, (examples,) = np.split(sums, [len(model.parameters), -1])
         model = model._replace(parameters=(model.parameters + change / max(examples, 1)).astype(np.float32))
         step_counts += counts.reshape(step_counts.shape) / epochs
@@ -124,11 +125,13 @@ def _count_targets(texts: DataFrame, whole_words: int) -> tuple[np.ndarray, np.n
             words = Words.of(batch["text"])
             values, counts = np.unique(_word_keys(words), return_counts=True)
             by_last_byte = np.bincount(words.data[words.ends - 1], minlength=_BYTE_VALUES)
-            yield pa.record_batch({"key": np.append(np.arange(_BYTE_VALUES), values), "n": np.append(by_last_byte, counts)})
+            yield pa.record_batch({"key": values, "n": counts})
+            yield pa.record_batch({"key": np.arange(_BYTE_VALUES), "n": by_last_byte})
 
     is_byte = F.col("key") < _BYTE_VALUES
     totals = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    top = totals.where(is_byte | (F.col("n") > 1)).orderBy(~is_byte, F.desc("n"), "key").limit(_BYTE_VALUES + whole_words)
+    ranked = totals.where(is_byte | (F.col("n") > 1)).orderBy(~is_byte, F.desc("n"), "key")
+    top = ranked.limit(_BYTE_VALUES + whole_words)
     keys, counts = (column.to_numpy() for column in top.toArrow().columns)
     is_word = keys >= _BYTE_VALUES
     spelled = np.bincount(keys % _BYTE_VALUES, np.where(is_word, -counts, counts), _BYTE_VALUES)
@@ -179,7 +182,8 @@ def _train_copy(
         network.train(examples.contexts[hidden], examples.targets[hidden], LEARNING_RATE / (1 + number) ** 0.5)
         trained += len(hidden)
 
-    vector = np.concatenate([(network.parameters - model.parameters) * trained, step_counts, [trained]], dtype=np.float32)
+    change = network.parameters - model.parameters
+    vector = np.concatenate([change * trained, step_counts, [trained]], dtype=np.float32)
     starts = [start for start in range(0, len(vector), _SLICE_VALUES) if vector[start : start + _SLICE_VALUES].any()]
     if starts:
         yield pa.record_batch({"start": starts, "values": [vector[at : at + _SLICE_VALUES].tobytes() for at in starts]})

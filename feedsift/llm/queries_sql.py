@@ -9,7 +9,9 @@ _LOWER_WORDS = r"""regexp_extract_all(
 def _placed_words(words: str) -> str:
     return f"""
 split AS (SELECT doc_id, text, {words} AS words FROM documents),
-placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total FROM split)"""
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total FROM split
+)"""
 
 
 def _windows(width: int) -> str:
@@ -26,7 +28,9 @@ judged AS (
     SELECT *, passage IS NOT NULL AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
     FROM windows
 ),
-marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged)
+marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged
+)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM split LEFT JOIN marked USING (doc_id) GROUP BY doc_id
@@ -36,7 +40,8 @@ BENCHMARK_OVERLAP = f"""
 WITH split AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_LOWER_WORDS} AS words, least(len(words), 10) AS width FROM benchmark WHERE len(words) > 0),
 wanted AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM items
 ),
 offered AS (
@@ -44,7 +49,10 @@ offered AS (
         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM split, (SELECT DISTINCT width FROM items)
 ),
-hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS hit FROM offered JOIN wanted USING (passage))
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS hit
+    FROM offered JOIN wanted USING (passage)
+)
 SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
@@ -54,9 +62,15 @@ FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN hits USING (doc
 BASE_QUALITY_MEASURES = rf"""
 WITH {_placed_words(_WORDS)}, {_windows(8)},
 judged AS (SELECT *, passage IS NOT NULL AND count(*) OVER (PARTITION BY doc_id, passage) > 1 AS repeats FROM windows),
-marked AS (SELECT doc_id, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS inside FROM judged),
+marked AS (
+    SELECT doc_id, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS inside FROM judged
+),
 repeated AS (SELECT doc_id, count(*) FILTER (inside) AS inside FROM marked GROUP BY doc_id),
-lined AS (SELECT *, [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines FROM split)
+lined AS (
+    SELECT *,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] lines
+    FROM split
+)
 SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
     len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(inside, 0) AS n_repeat_words,

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from feedsift.llm.arrays import slices_by_size
 
 LARGEST_ID = 2**63 - 1
+KEY_TYPE = "struct<id: long, variant: int>"
+# What one key takes up in a broadcast table.
+KEY_BYTES = 64
 
 
 def document_key() -> Column:

@@ -52,7 +52,8 @@ def write_token_files(
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (_encode_block(batch, shared.value, end_id) for batch in small_batches(batches, "text", BLOCK_TEXT_BYTES))
+        parts = small_batches(batches, "text", BLOCK_TEXT_BYTES)
+        blocks = (_encode_block(part, shared.value, end_id) for part in parts)
         return _write_shards(blocks, location, width, shard_tokens)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")

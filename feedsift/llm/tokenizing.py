@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -94,7 +95,7 @@ def _splits_at_words(definition: dict) -> bool:
     crossing = [
         token
         for token in definition.get("added_tokens", [])
-        if token["lstrip"] or token["rstrip"] or token["content"][0].isalnum() or any(map(str.isspace, token["content"]))
+        if token["lstrip"] or token["rstrip"] or re.search(r"^\w|\s", token["content"])
     ]
     return is_byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or crossing)
 

@@ -84,7 +84,8 @@ def generalise(left: Node, right: Node, add: Callable[[Node, Node], Node] = acro
         generalise(one, other, add) if one and other else (one or other)._replace(optional=True)
         for one, other in _resolve(left.children, right.children)
     )
-    return add(left, right)._replace(children=children, optional=left.optional or right.optional, slots=left.slots + right.slots)
+    optional = left.optional or right.optional
+    return add(left, right)._replace(children=children, optional=optional, slots=left.slots + right.slots)
 
 
 def prune(wrapper: Node) -> Node:
@@ -95,7 +96,8 @@ def prune(wrapper: Node) -> Node:
     support = sorted((node.pages for node in wrapper.walk()), reverse=True)
 
     def supported(node: Node) -> Node:
-        return node._replace(children=tuple(supported(child) for child in node.children if child.pages > support[MAX_NODES]))
+        kept = [child for child in node.children if child.pages > support[MAX_NODES]]
+        return node._replace(children=tuple(map(supported, kept)))
 
     return supported(wrapper) if len(support) > MAX_NODES else wrapper
 

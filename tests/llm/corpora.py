@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedsift.llm.tables import TABLES
 from feedsift.llm.words import WORD_PATTERN
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "né là 🙂 x\x1cy\x00z", "x" * 70_000, "\n\na\r\nb \n"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "né\xa0là 🙂\N{EM SPACE}x\x1cy\x00z", "x" * 70_000, "\n\na\r\nb \n"]
 
 # Names that the operators use inside, in either case, and some that need quoting.
 CLASHING = ("key", "Result", "row", "cut", "repeats", "site", "leaked", "words", "size", "node", "start", "a.b", "c d")

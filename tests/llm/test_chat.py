@@ -14,20 +14,41 @@ from tests.llm.corpora import CLASHING, with_clashing_columns
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 RECORDS = [
-    ({"messages": [{"role": "user", "content": "Hi"}, {"content": "Hello", "role": "assistant"}]}, "messages", EXCHANGE),
-    ({"messages": [{"role": "tool", "content": [{"text": "a"}, {"text": "b"}]}, {}]}, "messages", [("tool", "a\n\nb"), ("", "")]),
+    (
+        {"messages": [{"role": "user", "content": "Hi"}, {"content": "Hello", "role": "assistant"}]},
+        "messages",
+        EXCHANGE,
+    ),
+    (
+        {"messages": [{"role": "tool", "content": [{"text": "a"}, {"text": "b"}]}, {}]},
+        "messages",
+        [("tool", "a\n\nb"), ("", "")],
+    ),
     ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, "speakers", EXCHANGE),
     ({"contents": [{"role": "model", "parts": [{"text": "Hello"}]}]}, "parts", EXCHANGE[1:]),
-    ({"instruction": "Add", "input": "1, 2", "output": 3.50}, "instruction", [("user", "Add\n\n1, 2"), ("assistant", "3.5")]),
-    ({"system": "Be brief", "prompt": "Hi", "completion": "Hello", "instruction": None}, "prompt", [("system", "Be brief"), *EXCHANGE]),
-    ({"prompt": "x", "history": [{"prompt": "Hi", "response": "Hello"}]}, "prompt", [*EXCHANGE, ("user", "x"), ("assistant", "")]),
+    (
+        {"instruction": "Add", "input": "1, 2", "output": 3.5},
+        "instruction",
+        [("user", "Add\n\n1, 2"), ("assistant", "3.5")],
+    ),
+    (
+        {"system": "Be brief", "prompt": "Hi", "completion": "Hello", "instruction": None},
+        "prompt",
+        [("system", "Be brief"), *EXCHANGE],
+    ),
+    (
+        {"prompt": "x", "history": [{"prompt": "Hi", "response": "Hello"}]},
+        "prompt",
+        [*EXCHANGE, ("user", "x"), ("assistant", "")],
+    ),
     ({"prompt": "p7", "question": "Hi", "answer": "Hello"}, "question", EXCHANGE),
-    ({"turns": [{"role": "user", "text": "\ud800"}]}, "turns", [("user", "�")]),
+    ({"turns": [{"role": "user", "text": "\ud800"}]}, "turns", [("user", "\N{REPLACEMENT CHARACTER}")]),
     ({"messages": []}, "messages", []),
     ({"q": {"body": "Hi"}, "a": "Hello"}, None, None),
     ([1, 2], None, None),
 ]
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[TEXT]", "[/TEXT]", "[", "<", "s>", "INST]", "\\", "\n", "🙂"]
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[TEXT]", "[/TEXT]"]
+FRAGMENTS += ["[", "<", "s>", "INST]", "\\", "\n", "🙂"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
@@ -75,8 +96,9 @@ def test_ambiguous_templates_are_refused(marks):
 
 def test_odd_turn_rows_survive_the_round_trip(spark):
     long = "é</s>" * 50_000
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "assistant", long), (1, 0, None, None), (1, 1, "user", "b")]
-    table = spark.createDataFrame([*rows, (None, 0, "assistant", "")], "conv_id long, turn long, role string, text string")
+    rows = [(1, None, "user", "last"), (1, 1, "assistant", long), (1, 0, None, None), *[(1, 1, "user", "b")] * 2]
+    schema = "conv_id long, turn long, role string, text string"
+    table = spark.createDataFrame([*rows, (None, 0, "assistant", "")], schema)
     formatted = format_conversations(gather_turn_rows(with_clashing_columns(table))).drop("turns")
     assert {row.conv_id: (row.turns, row.loss_text) for row in read_formatted(formatted).collect()} == {
         1: ([("", ""), ("assistant", long), ("user", "b"), ("user", "b"), ("user", "last")], long),

@@ -42,9 +42,12 @@ def test_every_shared_window_is_found_for_items_of_any_length(spark, monkeypatch
     # With two different words, equal hashes and near misses are everywhere.
     items += [(20, " ".join(prose(20, 60, vocabulary=2))), (21, "Ha " * 12), (100, "École, ÉCOLE_x!"), (None, "no id")]
     items += [items[11], (30, items[11][1]), (31, None), (32, "..."), (33, " ".join(prose(33, 9, vocabulary=2)))]
-    texts = [" ".join(prose(100 + n, n % 9) + prose(n % 14, n % 14)[n % 2 :] + prose(200 + n, n % 4)) for n in range(90)]
-    texts += [" ".join(prose(n, 400, vocabulary=2)) for n in range(5)] + [" ".join(prose(n, n)).upper() for n in range(14)]
-    texts += ["ha-" * 50, "ha " * 9, "École École X", "école école x", "No, ID.", " ".join(prose(7, 20_000)), *ODD_TEXTS]
+    cores = [prose(n % 14, n % 14)[n % 2 :] for n in range(90)]
+    texts = [" ".join(prose(100 + n, n % 9) + core + prose(200 + n, n % 4)) for n, core in enumerate(cores)]
+    texts += [" ".join(prose(n, 400, vocabulary=2)) for n in range(5)]
+    texts += [" ".join(prose(n, n)).upper() for n in range(14)]
+    texts += ["ha-" * 50, "ha " * 9, "École École X", "école école x", "No, ID.", " ".join(prose(7, 20_000))]
+    texts += ODD_TEXTS
     rows = [*enumerate(texts), (3, texts[3]), (3, texts[12]), (None, texts[12])]
     found = find_contamination(documents(spark, rows), benchmark(spark, items))
     assert_same_rows(found.select(*COLUMNS), by_brute_force(rows, items))

@@ -43,8 +43,10 @@ def test_held_out_accuracy_and_calibration(spark, sample):
 def test_odd_texts_and_unknown_languages(spark, sample):
     models = train_language_models(read_table(spark, sample.path, "documents"), sample_chars=100_000)
     # The last two are made-up sentences in languages that the sample does not have.
-    texts = [None, "", "12 + 3 🙂", "́", "x" * 70_000, "Kyllä, huomenna myöhään juna kulkee pohjoiseen", "Поезд идёт на север"]
-    table = with_clashing_columns(documents(spark, [*enumerate(texts), (6, texts[6])])).withColumn("score", F.lit("replaced"))
+    texts = [None, "", "12 + 3 🙂", "\N{COMBINING ACUTE ACCENT}", "x" * 70_000]
+    texts += ["Kyllä, huomenna myöhään juna kulkee pohjoiseen", "Поезд идёт на север"]
+    table = with_clashing_columns(documents(spark, [*enumerate(texts), (6, texts[6])]))
+    table = table.withColumn("score", F.lit("replaced"))
     rows = identify_languages(table, models).orderBy("doc_id").collect()
     assert [(row.lang_pred, row.score, row.cross_entropy) for row in rows[:4]] == [("und", 0, None)] * 4
     assert all(row.rejected for row in rows) and all(row.lang_pred in models.languages for row in rows[4:])

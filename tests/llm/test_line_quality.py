@@ -19,7 +19,7 @@ PAGE = [
     ("SUBSCRIBE NOW!!", False),
     ("The river rose through the night, and by morning the lower fields were under a foot of brown water.", True),
     ("Nobody was hurt.", True),
-    ("Farmers moved their animals to the ridge, where the council had opened a barn that was last used in spring.", True),
+    ("Farmers moved their animals to the ridge, where the council had opened a barn last used in the spring.", True),
     ("© 2031 Example Gazette. All rights reserved.", False),
 ]
 
@@ -35,7 +35,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
         model, features = ChainModel(random.normal(size=3), random.normal(size=(2, 2))), random.normal(size=(16, 3))
         decoded = model.decode(features, offsets)
         for start, end in zip(offsets, offsets[1:]):
-            best = max(product((0, 1), repeat=end - start), key=lambda labels: score_of(model, features[start:end], labels))
+            labellings = product((0, 1), repeat=end - start)
+            best = max(labellings, key=lambda labels: score_of(model, features[start:end], labels))
             assert tuple(decoded[start:end]) == best
 
 

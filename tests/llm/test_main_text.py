@@ -25,17 +25,21 @@ SINGLE_PAGES = [
     ("<P title='a>b'>One<BR>t<i>w</i>o<!-- <p>no --><p>Three<script>a='</p>'</script><p class=", "One two\n\nThree"),
     (
         "<header><h1>Site</h1></header><div id=cookieBanner>We use cookies</div><main><article><header><h1>Title</h1>"
-        "</header><p>First <span hidden>no <span>no</span> no</span>part<div class='ad slot'>Buy</div><ul><li>a<li>b</ul>"
-        "<form><label>Mail</label>Join<button>Go</button></form><table><tr><td>c<td>d</table><footer>Tags</footer>"
-        "</article><section class=comments><article><p>A comment that is far longer than the article</article></section>"
-        "</main><aside>More</aside>",
+        "</header><p>First <span hidden>no <span>no</span> no</span>part<div class='ad slot'>Buy</div>"
+        "<ul><li>a<li>b</ul><form><label>Mail</label>Join<button>Go</button></form><table><tr><td>c<td>d</table>"
+        "<footer>Tags</footer></article><section class=comments><article>"
+        "<p>A comment that is far longer than the article</article></section></main><aside>More</aside>",
         "Title\n\nFirst part\n\na\n\nb\n\nc\n\nd",
     ),
-    ("<form><div class='sidebar-layout'><h1>Title</h1><p>Body text</p><div class=sidebar>No</div></div></form>", "Title\n\nBody text"),
+    (
+        "<form><div class='sidebar-layout'><h1>Title</h1><p>Body text</p><div class=sidebar>No</div></div></form>",
+        "Title\n\nBody text",
+    ),
     ("<div>" * 3_000 + "deep<nav>no</nav><p>down", "deep\n\ndown"),
     ("<article>" + "<p>long</p><h2>part</h2>" * 3_000, "\n\n".join(["long", "part"] * 3_000)),
 ]
-FRAGMENTS = "<div> </div> <p> </p> <ul> <li> </ul> <h2> </h2> <dt> <dd> <nav> </nav> <article> <svg> </svg> <a> < a b c".split()
+FRAGMENTS = "<div> </div> <p> </p> <ul> <li> </ul> <h2> </h2> <dt> <dd> <nav> </nav> <article> <svg> </svg>".split()
+FRAGMENTS += "<a> < a b c".split()
 SOUP = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -54,8 +58,9 @@ def unmarked_page(number):
     teaser = f"<div class=c>{' '.join(prose(-number, 6))}</div>" if number % 3 == 0 else ""
     body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
     markup = (
-        f"<div><a href=/>Start</a> <a href=/{number}>Page {number}</a></div>{teaser}<div class=a><h1>Title {number}</h1>"
-        f"{body}<div class=b>Read us every day.</div></div><div><p>{'Terms apply to all. ' * 25}</div>"
+        f"<div><a href=/>Start</a> <a href=/{number}>Page {number}</a></div>{teaser}"
+        f"<div class=a><h1>Title {number}</h1>{body}<div class=b>Read us every day.</div></div>"
+        f"<div><p>{'Terms apply to all. ' * 25}</div>"
     )
     return markup, "\n\n".join([f"Title {number}", *paragraphs])
 
@@ -89,7 +94,8 @@ def test_a_wrapper_stays_bounded_and_no_text_is_lost_for_it(monkeypatch):
     documents = [f"<article><div class={'x' * n}>text {n}</div></article>" for n in range(1, 40)]
     (learned,) = main_text._wrap_batches(iter([pa.record_batch({"host": ["h"] * 39, "html": documents})]))
     assert len(list(wrappers.from_text(learned["wrapper"][0].as_py()).walk())) <= 20
-    assert main_text._extract(pa.array(documents), pa.repeat(learned["wrapper"][0], 39))["text"] == [f"text {n}" for n in range(1, 40)]
+    extracted = main_text._extract(pa.array(documents), pa.repeat(learned["wrapper"][0], 39))
+    assert extracted["text"] == [f"text {n}" for n in range(1, 40)]
 
 
 def test_the_wrapper_tells_template_from_article_without_any_marks(spark):
@@ -97,10 +103,12 @@ def test_the_wrapper_tells_template_from_article_without_any_marks(spark):
     rows = [(number, f"https://User@Plain.example.org:80/{number}", markup) for number, (markup, _) in enumerate(made)]
     copies = [(100 + n, "http://copies.example.org", "<div><p>The same everywhere</div>") for n in range(5)]
     table = pages(spark, rows + copies)
-    expected = [(number, text) for number, (_, text) in enumerate(made)] + [(row[0], "The same everywhere") for row in copies]
+    expected = [(number, text) for number, (_, text) in enumerate(made)]
+    expected += [(row[0], "The same everywhere") for row in copies]
     assert_same_rows(extract_main_text(table).select("page_id", "text"), expected)
     learned = infer_wrappers(table).where("host = 'plain.example.org'").first()
-    assert learned.n_pages == 24 and "(<div.c>#text</>)?" in learned.expression and "<div.b>#fixed</>" in learned.expression
+    assert learned.n_pages == 24
+    assert "(<div.c>#text</>)?" in learned.expression and "<div.b>#fixed</>" in learned.expression
 
 
 def test_odd_pages_with_and_without_a_host(spark):
@@ -108,14 +116,16 @@ def test_odd_pages_with_and_without_a_host(spark):
     cases += [(None, *cases[-4][1:])] * 2
     extracted = extract_main_text(with_clashing_columns(pages(spark, [case[:3] for case in cases])))
     assert set(CLASHING) < set(extracted.columns)
-    assert_same_rows(extracted.select("page_id", "url", "text", "n_chars"), [(n, url, text, len(text)) for n, url, _, text in cases])
+    expected = [(n, url, text, len(text)) for n, url, _, text in cases]
+    assert_same_rows(extracted.select("page_id", "url", "text", "n_chars"), expected)
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
 def test_the_report_gives_the_article_of_every_sample_page(spark, sample):
     def article(markup):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])
-        return "\n\n".join(filter(None, [" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks]))
+        texts = [" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks]
+        return "\n\n".join(filter(None, texts))
 
     expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in sample.rows("pages")]
     assert_same_rows(queries.page_texts(spark, sample.path), expected)

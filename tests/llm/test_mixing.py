@@ -12,7 +12,8 @@ from tests.support import assert_same_rows
 def test_targets_stop_at_three_passes_and_the_excess_is_shared_again(spark):
     # In code point order the weights are 1, 2, 3, 1, 2. "b" and then "a" fill up, and "é" has no words.
     sizes = {"Z": 700, "a": 100, "b": 10, "é": 0, None: 190}
-    rows = [(1000 * n + k, "w " * 10, source) for n, (source, size) in enumerate(sizes.items()) for k in range(size // 10)]
+    sources = [source for source, size in sizes.items() for _ in range(size // 10)]
+    rows = [(number, "w " * 10, source) for number, source in enumerate(sources)]
     planned = plan_mix(documents(spark, [*rows, (-1, None, "é"), (-2, "", "é")]), (1, 2, 3)).collect()
     targets = {row.source: row.target for row in planned}
     assert targets == pytest.approx({"Z": 670 / 3, "a": 300, "b": 30, "é": 0, None: 1340 / 3})
@@ -24,8 +25,10 @@ def test_targets_stop_at_three_passes_and_the_excess_is_shared_again(spark):
 def test_thresholds_equal_those_of_a_sort_and_are_nested(spark):
     # The places agree in all but their lowest bits, so every level of the histogram is needed.
     places = sorted((n * n * 37) % 10_007 + (5 << 48) for n in range(300))
-    placed = spark.createDataFrame([("s", 1 + place % 9, place) for place in places], "source string, size long, place long")
-    cuts = find_thresholds(placed, source_targets(placed, {"s": 1}, [0, 0.1, 0.5, 1, 2.7], 3)).orderBy("share").collect()
+    rows = [("s", 1 + place % 9, place) for place in places]
+    placed = spark.createDataFrame(rows, "source string, size long, place long")
+    targets = source_targets(placed, {"s": 1}, [0, 0.1, 0.5, 1, 2.7], 3)
+    cuts = find_thresholds(placed, targets).orderBy("share").collect()
     prefixes = list(accumulate((1 + place % 9 for place in places), initial=0))
     for cut in cuts:
         wanted = cut.target - cut.passes * cut.source_size
@@ -54,7 +57,8 @@ def test_the_report_meets_its_targets_without_python(spark, sample):
     report = queries.source_mix(spark, sample.path)
     assert "Python" not in plan_of(report) and "Sort" not in plan_of(report)
     rows = report.collect()
-    assert_same_rows([row[:2] for row in rows], [(row["doc_id"], len(words_of(row["text"]))) for row in sample.rows("documents")])
+    sizes = [(row["doc_id"], len(words_of(row["text"]))) for row in sample.rows("documents")]
+    assert_same_rows([row[:2] for row in rows], sizes)
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows))
     for source, target in targets.items():

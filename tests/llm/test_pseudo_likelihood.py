@@ -3,7 +3,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from feedsift.llm import queries
 from feedsift.llm.masked_network import Network, Tree
@@ -55,8 +54,10 @@ def test_held_out_words_are_predicted_from_both_sides(model):
 def test_scores_are_sums_and_rank_shuffled_text_and_odd_spelling_lower(spark, model):
     words = paired_words(9000)
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words))), "rare77777ly", "qzxj#kvqzxj"]
-    natural, shuffled, plausible, strange = score_documents(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
-    assert natural.log_perplexity + 2 < shuffled.log_perplexity and plausible.log_likelihood > strange.log_likelihood + 20
+    scored = score_documents(documents(spark, list(enumerate(texts))), model)
+    natural, shuffled, plausible, strange = scored.orderBy("doc_id").collect()
+    assert natural.log_perplexity + 2 < shuffled.log_perplexity
+    assert plausible.log_likelihood > strange.log_likelihood + 20
     alone = word_log_probabilities(Words.of(pa.array(texts[:1])), model)
     assert natural.log_likelihood == pytest.approx(alone.sum(), rel=1e-5) and natural.n_tokens == len(alone) == 200
 

@@ -15,7 +15,8 @@ from feedsift.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
-PIECES = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "a", "Bc", "'s", "'", "12", "é", "🙂", ".", "<|endoftext|>"]
+PIECES = [" ", "  ", "\n", "\t", "\xa0", "\N{EM SPACE}", "\x1c"]
+PIECES += ["a", "Bc", "'s", "'", "12", "é", "🙂", ".", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -68,14 +69,18 @@ def test_forgetting_pieces_changes_nothing(monkeypatch, tokenizer_file, plain_id
 
 def test_files_hold_odd_rows_in_order_and_allow_random_access(spark, tmp_path, monkeypatch, tokenizer_file, plain_ids):
     monkeypatch.setattr(token_files, "BLOCK_TEXT_BYTES", 300)
-    rows = [(n - 20, " ".join(prose(n, n % 40))) for n in range(100)] + [*enumerate(ODD_TEXTS, 100), (200, "twice"), (200, "twice"), (None, "last")]
+    rows = [(n - 20, " ".join(prose(n, n % 40))) for n in range(100)]
+    rows += [*enumerate(ODD_TEXTS, 100), (200, "twice"), (200, "twice"), (None, "last")]
     folder = str(tmp_path / "token files")
-    manifest = write_token_files(with_clashing_columns(documents(spark, rows)), folder, tokenizer_file, 70_000, shard_tokens=300)
+    table = with_clashing_columns(documents(spark, rows))
+    manifest = write_token_files(table, folder, tokenizer_file, 70_000, shard_tokens=300)
     assert manifest.count() > 10
 
     expected = [[*plain_ids(text), 70_000] for _, text in rows]
     starts = accumulate(map(len, expected), initial=0)
-    stored = [(row[0], start, len(ids), np.array(ids, "<u4").tobytes()) for row, start, ids in zip(rows, starts, expected)]
+    stored = [
+        (row[0], start, len(ids), np.array(ids, "<u4").tobytes()) for row, start, ids in zip(rows, starts, expected)
+    ]
     # This stands for what a lost executor leaves behind.
     Path(folder, "tokens-00000000-00000-unfinished.bin").write_bytes(b"made up")
     assert_same_rows(read_token_files(spark, folder), stored)

@@ -6,7 +6,7 @@ from feedsift.llm.arrays import slices_by_size
 from feedsift.llm.words import Words
 from tests.llm.corpora import words_of
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\r\x0b\x1c\x00é 🙂", max_size=60), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \t\n\r\x0b\x1c\x00é\xa0🙂", max_size=60), max_size=6)
 
 
 @given(TEXTS)
