@@ -1,21 +1,22 @@
 """Sketches and distances for sequences of word hashes.
 
 Order MinHash is from Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for the
-edit distance" (2019). The alignment is Ukkonen's (1985).
+edit distance" (2019). The banded alignments are Hyyrö's (2003) and Ukkonen's (1985).
 """
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from feedsift.llm.arrays import GOLDEN, mix, run_starts, window_hashes
+from feedsift.llm.arrays import GOLDEN, mix, ranges, run_starts, window_hashes
 
 TABLES = 64
 SAMPLED_KMERS = 2
-HISTOGRAM_BINS = 256
+HISTOGRAM_BINS = 1024
 
 _MULTIPLIERS = (mix(np.arange(1, TABLES + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)).astype(np.uint32)[:, None]
 _RANKS_AT_ONCE = 1 << 18
 _SLIDE = 32
+_BIT_PARALLEL_WORDS = 4096
 
 
 def sketches(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
@@ -46,7 +47,7 @@ def _with_occurrence_numbers(kmers: np.ndarray) -> np.ndarray:
         return kmers
     heads = run_starts(in_order)
     numbers = np.empty(len(kmers), np.uint64)
-    numbers[np.argsort(kmers, kind="stable")] = np.arange(len(kmers)) - np.repeat(heads, np.diff(heads, append=len(kmers)))
+    numbers[np.argsort(kmers, kind="stable")] = ranges(np.zeros_like(heads), np.diff(heads, append=len(kmers)))
     return np.where(numbers == 0, kmers, mix(kmers + numbers * GOLDEN))
 
 
@@ -65,14 +66,13 @@ def _smallest_positions(kmers: np.ndarray) -> np.ndarray:
 
 
 def histogram(hashes: np.ndarray) -> np.ndarray:
-    """A sequence's word counts in a few bins of one byte each."""
-    return np.bincount(hashes.astype(np.uint8), minlength=HISTOGRAM_BINS).clip(max=255).astype(np.uint8)
+    """A sequence's word counts, in a fixed number of bins."""
+    return np.bincount(hashes % HISTOGRAM_BINS, minlength=HISTOGRAM_BINS).astype(np.int32)
 
 
 def fewest_edits(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """From histograms, a lower bound for edit distances: an edit adds at most one word and removes at most one."""
-    surplus = others.astype(np.int16) - one
-    return (np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))) // 2
+    """From histograms, a lower bound for edit distances: each word of the longer sequence without a match costs one."""
+    return np.maximum(others.sum(axis=1), one.sum()) - np.minimum(others, one).sum(axis=1)
 
 
 def allowed_edits(length: np.ndarray | int, similarity: float) -> np.ndarray:
@@ -83,13 +83,51 @@ def allowed_edits(length: np.ndarray | int, similarity: float) -> np.ndarray:
 def banded_distance(left: np.ndarray, right: np.ndarray, limit: int) -> int | None:
     """The edit distance of two sequences of unsigned 32-bit values, or None if it is over ``limit``.
 
-    For each number of edits, this keeps the furthest row reached on every diagonal of the band from
-    which the end can still be reached. Memory is linear, and similar sequences finish early.
+    Only the band of diagonals that an alignment within the limit can use is computed.
     """
+    if abs(len(left) - len(right)) > limit:
+        return None
+    # A common start or end changes nothing, and neither does reversing both sequences.
+    for _ in ("start", "end"):
+        common = min(len(left), len(right))
+        differing = (left[:common] != right[:common]).nonzero()[0]
+        if not len(differing):
+            return abs(len(left) - len(right))
+        left, right = left[differing[0] :][::-1], right[differing[0] :][::-1]
+    if len(left) <= _BIT_PARALLEL_WORDS:
+        return _by_bit_vectors(left.tolist(), right.tolist(), limit)
+    return _by_furthest_rows(left, right, limit)
+
+
+def _by_bit_vectors(left: list[int], right: list[int], limit: int) -> int | None:
+    """Move along the band column by column, with the steps between a column's cells as the bits of two numbers."""
+    goal = len(right) - len(left)
+    above, below = (limit + goal) // 2, (limit - goal) // 2
+    band, on_goal = (2 << above + below) - 1, 1 << above - goal
+    places, place = dict.fromkeys(right, 0), 1 << above
+    for word in left:
+        if word in places:
+            places[word] |= place
+        place <<= 1
+
+    falls = (1 << above) - 1
+    rises, distance = band ^ falls, abs(goal)
+    for column, word in enumerate(right):
+        matches = places[word] >> column & band
+        is_free = (((matches & rises) + rises ^ rises) & band | matches | falls) if matches else falls
+        if not is_free & on_goal:
+            distance += 1
+            if distance > limit:
+                return None
+        grows, next_free = falls | (is_free | rises) ^ band, is_free >> 1
+        rises, falls = is_free & rises | (next_free | grows) ^ band, next_free & grows
+    return distance
+
+
+def _by_furthest_rows(left: np.ndarray, right: np.ndarray, limit: int) -> int | None:
+    """For each number of edits, keep the furthest row reached on every diagonal. Memory is linear at any length."""
     rows, columns = len(left), len(right)
     goal = columns - rows
-    if abs(goal) > limit:
-        return None
     ahead_left = sliding_window_view(np.append(left.astype(np.int64), [-1] * _SLIDE), _SLIDE)
     ahead_right = sliding_window_view(np.append(right.astype(np.int64), [-2] * _SLIDE), _SLIDE)
 

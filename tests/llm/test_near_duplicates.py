@@ -48,25 +48,27 @@ def classes_of(count, links):
 
 
 @given(SEQUENCES, SEQUENCES, st.integers(0, 50))
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1000)
 def test_banded_alignment_equals_the_full_table(left, right, limit):
     distance = edit_distance(left.tolist(), right.tolist())
     assert order_minhash.banded_distance(left, right, limit) == (distance if distance <= limit else None)
+    if abs(len(left) - len(right)) <= limit:
+        assert order_minhash._by_furthest_rows(left, right, limit) == (distance if distance <= limit else None)
     assert order_minhash.fewest_edits(order_minhash.histogram(left), order_minhash.histogram(right)[None]) <= distance
 
 
 def test_sketches_notice_order_and_repetition():
     blocks = [prose(n, 200) for n in range(10)]
     whole, backwards = sum(blocks, []), sum(blocks[::-1], [])
-    own, near, reordered, twice, often = sketches_of(whole, edited(whole, 0, 10), backwards, blocks[0] * 2, blocks[0] * 10)
+    own, near, reordered = sketches_of(whole, edited(whole, 0, 10), backwards)
+    twice, often = sketches_of(blocks[0] * 2, blocks[0] * 10)
     # Reversing the blocks keeps nearly all k-mers, but the order of only one pair in ten.
     assert (own == near).mean() > 0.8 and (own == reordered).mean() < 0.2 and (twice == often).mean() < 0.2
 
 
-@pytest.mark.parametrize("tile_side, proposals", [(512, 16), (4, 1)])
-def test_classes_equal_those_of_all_pairs(spark, monkeypatch, tile_side, proposals):
-    monkeypatch.setattr(near_duplicates, "TILE_SIDE", tile_side)
-    monkeypatch.setattr(near_duplicates, "FIRST_PROPOSALS", proposals)
+@pytest.mark.parametrize("tile_words", [near_duplicates.TILE_WORDS, 700])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, tile_words):
+    monkeypatch.setattr(near_duplicates, "TILE_WORDS", tile_words)
     stream, passage = prose(1, 200), prose(2, 40)
     texts = [stream[4 * n : 4 * n + 50] for n in range(20)]
     texts += [edited(prose(3, 60), n, 2) for n in range(25)]
@@ -84,8 +86,10 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, tile_side, proposa
 
 def test_one_row_of_each_class_stays(spark):
     long = prose(1, 30_000)
-    kept = [*enumerate(ODD_TEXTS), (20, None), (21, " ".join(long)), (21, "same id, other text"), (None, "no id"), (22, "la " * 900)]
-    dropped = [(30, " ONE\n"), (None, "one"), (31, " ".join(edited(long, 0, 300))), (32, "la " * 800), (3, "one"), (20, None)]
+    kept = [*enumerate(ODD_TEXTS), (20, None), (21, " ".join(long)), (21, "same id, other text"), (None, "no id")]
+    kept += [(22, "la " * 900)]
+    dropped = [(30, " ONE\n"), (None, "one"), (31, " ".join(edited(long, 0, 300))), (32, "la " * 800)]
+    dropped += [(3, "one"), (20, None)]
     table = with_clashing_columns(documents(spark, kept + dropped + [(100 + n, "One") for n in range(500)]))
     remaining = drop_near_duplicates(table)
     assert remaining.columns == table.columns
@@ -109,4 +113,5 @@ def test_the_report_joins_similar_documents_and_no_others(spark, sample):
     varied = {doc_id for doc_id, own in shingles.items() if len(own) > 50}
     assert all(classes[a] == classes[b] for (a, b), value in resemblance.items() if value >= 0.8 and a in varied)
     related = {doc_id for pair, value in resemblance.items() if value > 0.25 for doc_id in pair}
-    assert len(classes) == len(shingles) and all(doc_id in related for doc_id, label in classes.items() if doc_id != label)
+    assert len(classes) == len(shingles)
+    assert all(doc_id in related for doc_id, label in classes.items() if doc_id != label)
