@@ -59,3 +59,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also returning the number of rows."""
     stored, (count,) = materialize_measured(rows, F.count("*"))
     return stored, count
+
+
+def materialize_compact(rows: DataFrame, rows_per_task: int) -> tuple[DataFrame, int]:
+    """Like :func:`materialize_counted`, for a result that may be far smaller than the input that set its partitions.
+
+    It is read back by one task for each ``rows_per_task`` rows, or for each core if that is more.
+    """
+    stored, count = materialize_counted(rows)
+    return stored.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, count // rows_per_task)), count

@@ -1,41 +1,73 @@
 """Connected components of a table of edges.
 
-Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
+Each task first contracts a bounded share of the edges to stars, by union-find. What remains is joined
+up by the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which never add edges and shorten any chain geometrically.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.plans.checkpoints import materialize, materialize_counted
-from feedsift.plans.joins import salted_join
+from feedsift.plans.joins import splittable
+
+EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Link every node to the smallest node of its component, given edges as two columns.
+    """Link every node to the smallest node of its component, given edges as two columns of values or flat structs.
 
     Returns the ``node, root`` rows, in which the roots themselves do not appear as nodes, and an
     upper bound for their number.
     """
-    ends = edges.columns
-    oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    pairs, count = materialize_counted(oriented.where(F.col("high") != F.col("low")))
+    stored, count = materialize_counted(edges.toDF("high", "low"))
+    shares = stored.coalesce(1 + count // EDGES_PER_TASK)
+    pairs, count = materialize_counted(shares.mapInArrow(_contract, stored.schema))
     while not _is_star_forest(pairs):
-        pairs = materialize(_small_star(materialize(_large_star(pairs, count)), count))
+        pairs = materialize(_small_star(materialize(_large_star(pairs))))
     return pairs.toDF("node", "root"), count
 
 
-def _large_star(pairs: DataFrame, count: int) -> DataFrame:
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by one from each node to the smallest node that they connect it to."""
+    parents = {}
+
+    def root_of(node):
+        while (parent := parents.get(node)) is not None:
+            parents[node] = parents.get(parent, parent)
+            node = parents[node]
+        return node
+
+    def stars(schema: pa.Schema) -> pa.RecordBatch:
+        nodes = list(parents)
+        return pa.record_batch([nodes, list(map(root_of, nodes))], schema=schema)
+
+    for batch in batches:
+        for edge in zip(*batch.to_pydict().values()):
+            low, high = sorted(root_of(tuple(end.values()) if isinstance(end, dict) else end) for end in edge)
+            if low != high:
+                parents[high] = low
+        if len(parents) >= EDGES_PER_TASK:
+            yield stars(batch.schema)
+            parents.clear()
+    if parents:
+        yield stars(batch.schema)
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
     """Reattach each node's larger neighbours to its smallest neighbour."""
     smallest = pairs.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
-    joined = salted_join(pairs, smallest, "low", "left", spread_by="high", row_count=count)
+    joined = pairs.join(splittable(smallest), "low", "left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(pairs: DataFrame, count: int) -> DataFrame:
+def _small_star(pairs: DataFrame) -> DataFrame:
     """Reattach each node's smaller neighbours to the smallest of them."""
     smallest = pairs.groupBy("high").agg(F.min("low").alias("smallest"))
-    joined = salted_join(pairs.distinct(), smallest, "high", spread_by="low", row_count=count)
+    joined = pairs.join(splittable(smallest), "high")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 

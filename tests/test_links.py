@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from feedsift.operators import links as link_operators
-from feedsift.plans import joins
+from feedsift.plans import components, joins
 from feedsift.queries import links
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan
@@ -65,6 +65,7 @@ def test_story_threads(spark, data):
 @pytest.mark.parametrize("rows_per_split", [20, joins.ROWS_PER_SPLIT])
 def test_threads_follow_a_long_chain_and_a_hub(spark, monkeypatch, rows_per_split):
     monkeypatch.setattr(joins, "ROWS_PER_SPLIT", rows_per_split)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", rows_per_split)
     ids = [f"a{number:03}" for number in random.Random(3).sample(range(500), 500)]
     edges = {*zip(ids[:299], ids[1:300]), *[(spoke, ids[300]) for spoke in ids[301:490]], (ids[1], ids[0])}
     threads = link_operators.story_threads(
