@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from feedsift.llm import near_duplicates, order_minhash, queries
 from feedsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from feedsift.llm.words import Words
+from feedsift.plans import components
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -69,6 +70,7 @@ def test_sketches_notice_order_and_repetition():
 @pytest.mark.parametrize("tile_words", [near_duplicates.TILE_WORDS, 700])
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, tile_words):
     monkeypatch.setattr(near_duplicates, "TILE_WORDS", tile_words)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", tile_words // 70)
     stream, passage = prose(1, 200), prose(2, 40)
     texts = [stream[4 * n : 4 * n + 50] for n in range(20)]
     texts += [edited(prose(3, 60), n, 2) for n in range(25)]
