@@ -17,6 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,6 @@ from feedsift.llm.arrays import (
     byte_strings,
     covered,
     dense_codes,
-    flat_bytes,
     is_repeated,
     mix,
     offsets_of,
@@ -45,6 +45,8 @@ MINIMISER_WORDS = 4
 BUCKET_BYTES = 6 << 20
 BARRED_MINIMISERS = 1 << 16
 FREQUENT_IN_BATCH = 8
+COMPRESSION_LEVEL = 5
+DICTIONARY_BYTES = 1 << 18
 
 _NO_MINIMISER = np.iinfo(np.uint64).max
 # A run of windows that travel together. A settled run is already known to repeat, and has no text.
@@ -62,7 +64,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     kept whole. Rows that repeat both id and text are one document and do not remove each other.
     """
     name = spare_name(documents, "repeats")
-    spans = repeated_spans(documents, window).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_document = repeated_spans(documents, window).groupBy("key")
+    spans = by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     lookup = spans.select(F.struct("key", "spans").alias(name)).hint("shuffle_hash")
     joined = documents.join(lookup, document_key() == F.col(name)["key"], "left")
     cut = batch_function(_cut_spans, "n_words long, n_removed long, kept_text string")
@@ -76,13 +79,14 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     texts = documents.select(document_key().alias("key"), "text").select("key.*", "text")
     barred, text_bytes = _frequent_runs(texts, min(MINIMISER_WORDS, window))
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, 3 * text_bytes // BUCKET_BYTES)
+    buckets = partitions * (1 + 3 * text_bytes // (partitions * BUCKET_BYTES))
+    dictionary = _compression_dictionary(texts)
 
-    pack = partial(_pack_batches, window=window, barred=barred, buckets=buckets)
-    packed = texts.mapInArrow(pack, "bucket long, runs binary, words binary, words_size long")
+    pack = partial(_pack_batches, window=window, barred=barred, buckets=buckets, dictionary=dictionary)
+    packed = texts.mapInArrow(pack, "bucket int, runs binary, words binary").repartitionById(partitions, "bucket")
 
     def count_bucket(parcels: pa.Table) -> pa.Table:
-        return _find_repeats(parcels, window)
+        return _find_repeats(parcels, window, dictionary)
 
     spans = packed.groupBy("bucket").applyInArrow(count_bucket, "id long, variant int, start int, end int")
     return spans.select(F.struct("id", "variant").alias("key"), "start", "end")
@@ -107,12 +111,19 @@ def _frequent_runs(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
     return top["hash"].drop_null().to_numpy().view(np.uint64), pc.max(top["total"]).as_py() or 0
 
 
+def _compression_dictionary(texts: DataFrame) -> bytes:
+    """Some of the corpus's own text, against which even a small parcel compresses well."""
+    examples = texts.select(F.substring("text", 1, 512)).dropna().take(DICTIONARY_BYTES // 512)
+    return "".join(f" {example}" for (example,) in examples).encode()
+
+
 def _pack_batches(
-    batches: Iterator[pa.RecordBatch], window: int, barred: np.ndarray, buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, barred: np.ndarray, buckets: int, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
-    """For each batch and bucket, one parcel: the runs that go there and their compressed words."""
-    codec = pa.Codec("zstd", 1)
-    for batch in small_batches(batches, "text", 2 * BUCKET_BYTES):
+    """For each batch and bucket, one parcel: the runs that go there and their words, both compressed."""
+    for_runs = zstandard.ZstdCompressor(1)
+    for_words = zstandard.ZstdCompressor(COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary))
+    for batch in small_batches(batches, "text", BUCKET_BYTES):
         words = Words.of(batch["text"])
         runs, first_words, targets = _super_kmers(batch, words, window, barred, buckets)
         if not len(runs):
@@ -123,14 +134,13 @@ def _pack_batches(
         ends = np.where(runs["settled"], begins, offsets[first_words + runs["windows"] + window - 1])
         strings = [text[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
 
-        edges = np.append(run_starts(targets), len(runs))
-        contents = [b"".join(strings[begin:end]) for begin, end in zip(edges, edges[1:])]
+        heads = run_starts(targets).tolist()
+        parcels = [slice(*edges) for edges in zip(heads, [*heads[1:], len(runs)])]
         yield pa.record_batch(
             {
-                "bucket": targets[edges[:-1]],
-                "runs": byte_strings(runs.view(np.uint8), edges * _RUN.itemsize).cast(pa.binary()),
-                "words": [codec.compress(content, asbytes=True) for content in contents],
-                "words_size": [len(content) for content in contents],
+                "bucket": targets[heads].astype(np.int32),
+                "runs": [for_runs.compress(runs[parcel].tobytes()) for parcel in parcels],
+                "words": [for_words.compress(b"".join(strings[parcel])) for parcel in parcels],
             }
         )
 
@@ -156,7 +166,8 @@ def _super_kmers(
     leaders = sent[heads]
     runs = np.empty(len(heads), _RUN)
     runs["id"], runs["variant"] = ids[owners[leaders]], variants[owners[leaders]]
-    runs["start"], runs["windows"], runs["settled"] = positions[leaders], np.diff(heads, append=len(sent)), is_later[leaders]
+    runs["start"], runs["windows"] = positions[leaders], np.diff(heads, append=len(sent))
+    runs["settled"] = is_later[leaders]
 
     targets = (mix(routes[leaders]) % np.uint64(buckets)).view(np.int64)
     order = np.argsort(targets, kind="stable")
@@ -214,11 +225,11 @@ def _judge_windows(
     return is_first, is_later
 
 
-def _find_repeats(parcels: pa.Table, window: int) -> pa.Table:
+def _find_repeats(parcels: pa.Table, window: int, dictionary: bytes) -> pa.Table:
     """Unpack one bucket and return the word ranges of its repeated windows."""
-    runs = flat_bytes(parcels["runs"].combine_chunks())[0].view(_RUN)
-    contents = zip(parcels["words"].to_pylist(), parcels["words_size"].to_pylist())
-    text = b"".join(pa.decompress(content, size, "zstd", asbytes=True) for content, size in contents if size)
+    for_words = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+    runs = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["runs"].to_pylist())), _RUN)
+    text = b"".join(map(for_words.decompress, parcels["words"].to_pylist()))
     words = Words.of(pa.array([text], pa.large_binary()))
 
     sent = runs[~runs["settled"]]
@@ -226,7 +237,8 @@ def _find_repeats(parcels: pa.Table, window: int) -> pa.Table:
     owners = np.repeat(np.arange(len(sent)), sent["windows"])
     positions = ranges(sent["start"], sent["windows"])
     ranks = _ranks(sent["id"], sent["variant"])[owners] + positions
-    later = np.flatnonzero(_judge_windows(words, starts, window_hashes(words.hashes(), window)[starts], ranks, window)[1])
+    hashes = window_hashes(words.hashes(), window)[starts]
+    later = np.flatnonzero(_judge_windows(words, starts, hashes, ranks, window)[1])
 
     heads = run_starts(owners[later], later - np.arange(len(later)))
     found = sent[owners[later[heads]]]

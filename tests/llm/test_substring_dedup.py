@@ -28,7 +28,8 @@ def test_removal_equals_brute_force_on_odd_rows(spark, window):
     passage, phrase = prose(1, 60), prose(2, 12)
     texts = [" ".join(prose(10 + n, n) + passage[n % 45 :] + prose(500 + n, 9)) for n in range(60)]
     texts += ["\t\n ".join(prose(900 + n, 15) + phrase + prose(n % 7, 15)) for n in range(60)]
-    texts += ["la " * 300, "la " * 25, " ".join(prose(3, 19) * 2), " ".join(prose(4, 30_000, vocabulary=2)), *ODD_TEXTS * 2]
+    texts += ["la " * 300, "la " * 25, " ".join(prose(3, 19) * 2), " ".join(prose(4, 30_000, vocabulary=2))]
+    texts += ODD_TEXTS * 2
     rows = [(7 * n % 139 - 50, text) for n, text in enumerate(texts)]
     rows += [*rows[:3], (-99, " ".join(prose(5, 40))), (-99, " ".join(prose(5, 40))), (None, " ".join(passage))]
 
@@ -48,8 +49,8 @@ def test_a_phrase_in_every_document_does_not_crowd_one_bucket(spark):
     rows = [(n, " ".join(prose(n, 10) + prose(-1, 14) + prose(5000 + n, 10))) for n in range(2, 2002)]
     barred, _ = substring_dedup._frequent_runs(documents(spark, rows), 4)
     batch = pa.record_batch({"id": [row[0] for row in rows], "variant": [0] * 2000, "text": [row[1] for row in rows]})
-    (parcels,) = substring_dedup._pack_batches(iter([batch]), 20, barred, 16)
-    sizes = parcels["words_size"].to_numpy()
+    (parcels,) = substring_dedup._pack_batches(iter([batch]), 20, barred, 16, b"")
+    sizes = np.array([len(words) for words in parcels["words"].to_pylist()])
     assert len(sizes) == 16 and sizes.max() < 1.3 * sizes.mean()
 
 
