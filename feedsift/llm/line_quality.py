@@ -19,6 +19,7 @@ from feedsift.llm.arrays import (
     covered,
     dense_codes,
     is_repeated,
+    mix,
     positions_in,
     segment_sums,
     window_hashes,
@@ -34,6 +35,8 @@ MIN_CONTENT_SHARE = 0.5
 
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_LINES = 200
+_SPLICED_LINES = 2
+_SEQUENCE_LINES = 30
 
 # The characters counted as symbols, others that prose seldom uses, and words typical of page furniture.
 SYMBOLS = "#*$%&|<>"
@@ -56,8 +59,6 @@ PRIOR_WEIGHTS = {
     "repeats_line": -4.0,
     "repeated_words": -2.0,
     "stutter": -8.0,
-    "first_line": -0.3,
-    "last_line": -0.3,
 }
 UNTRAINED = ChainModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
@@ -126,8 +127,6 @@ class Lines(NamedTuple):
             "repeats_line": is_duplicate,
             "repeated_words": counts["n_repeat_words"] / n_words,
             "stutter": segment_sums(stutters, word_offsets) / n_words,
-            "first_line": np.diff(line_owners, prepend=-1) != 0,
-            "last_line": np.diff(line_owners, append=-1) != 0,
         }
         matrix = np.stack([features[name] for name in PRIOR_WEIGHTS], axis=1).clip(0, 1)
         offsets = np.searchsorted(line_owners, np.arange(len(texts) + 1))
@@ -165,9 +164,11 @@ def train_line_model(
     """Fit the line labeller to documents that ``labels`` gives a ``quality`` of 0 or 1.
 
     It learns from at most ``sample_documents`` of them, picked by hash, less any with more than
-    ``sample_lines`` lines. A line counts as boilerplate if its document is of low quality, if it
-    repeats an earlier line, or if many of the documents have it. Null labels are ignored, and
-    without any labelled text the result is ``UNTRAINED``.
+    ``sample_lines`` lines. A line counts as boilerplate if its document is of low quality or if it
+    repeats an earlier line. Lines that many documents have say nothing about one, and are left out.
+    Short runs of the others are spliced into mixed sequences, since whole documents would teach
+    that a label never changes. Null labels are ignored, and without any labelled text the result is
+    ``UNTRAINED``.
     """
     known = labels.select("doc_id", "quality").dropna()
     picked = known.orderBy(F.xxhash64("doc_id"), "quality").limit(sample_documents)
@@ -185,10 +186,13 @@ def train_line_model(
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
     codes = dense_codes(hashes.flatten())[0]
     holders = np.bincount(np.unique(codes.astype(np.int64) << 32 | owners) >> 32)[codes]
-    is_common = holders >= max(5, sample.num_rows / 100)
     is_duplicate = features[:, list(PRIOR_WEIGHTS).index("repeats_line")] > 0
-    is_content = (sample["quality"].to_numpy()[owners] > 0) & ~is_common & ~is_duplicate
-    return UNTRAINED.fit(features, is_content.astype(np.int64), offsets)
+    is_content = (sample["quality"].to_numpy()[owners] > 0) & ~is_duplicate
+
+    telling = np.flatnonzero(holders < max(5, sample.num_rows / 100))
+    spliced = telling[np.argsort(mix((telling // _SPLICED_LINES).astype(np.uint64)), kind="stable")]
+    sequences = np.append(np.arange(0, len(spliced), _SEQUENCE_LINES), len(spliced))
+    return UNTRAINED.fit(features[spliced], is_content[spliced].astype(np.int64), sequences)
 
 
 def _verdict_function(model: ChainModel, min_content_share: float):

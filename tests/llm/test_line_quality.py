@@ -93,7 +93,13 @@ def test_held_out_documents_are_judged_as_labelled(spark, large_sample):
     model = train_line_model(corpus, labels.where("doc_id % 2 = 0"))
     judged = judge_documents(corpus.join(labels.where("doc_id % 2 = 1"), "doc_id"), model).where("not base_failed")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept == pytest.approx({0: 0, 1: 1}, abs=0.02)
+    assert kept == pytest.approx({0: 0, 1: 1}, abs=0.01)
+
+    # Good prose stays good as one short line, and without capitals and punctuation.
+    short = F.array_join(F.slice(F.split("text", r"\s+"), 1, 25), " ")
+    bare = F.translate(F.lower("text"), ".,", "")
+    reshaped = judged.where("quality = 1").select(F.explode(F.array(short, bare)).alias("text"))
+    assert judge_documents(reshaped, model).agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.99
 
 
 def test_the_report_equals_its_sql(spark, sample):
