@@ -56,13 +56,17 @@ def labels_met(conditions: Mapping[str, Condition]) -> Column:
     """The labels of the conditions that a search row meets. Each field is tokenized at most once."""
     leaves, programs = formulas.compile_conditions(conditions.values())
     used = sorted({field for leaf in leaves for field in leaf.fields})
-    probes = constant([_probe(leaf, used) for leaf in leaves], _PROBES)
+    probes = [_probe(leaf, used) for leaf in leaves]
+    meets = _holds_needles if all(probe["suffices"] for probe in probes) else _field_meets
 
     def spaced(text: Column) -> Column:
         return F.concat_ws(" ", F.lit(""), tokens(text), F.lit(""))
 
     def flags(texts: Column) -> Column:
-        return F.transform(probes, lambda probe: F.exists(probe["texts"], lambda at: _field_meets(texts[at], probe)))
+        def is_met(probe: Column) -> Column:
+            return F.exists(probe["texts"], lambda at: meets(texts[at], probe))
+
+        return F.transform(constant(probes, _PROBES), is_met)
 
     return formulas.labels_from_flags(dict(zip(conditions, programs)), bind(F.transform(F.array(*used), spaced), flags))
 
@@ -77,17 +81,22 @@ def _probe(leaf: Leaf, used: Sequence[str]) -> dict:
     }
 
 
-def _field_meets(spaced: Column, probe: Column) -> Column:
-    """Test a field whose tokens all stand between spaces."""
-    leaf = probe["leaf"]
+def _holds_needles(spaced: Column, probe: Column) -> Column:
+    """Search a field whose tokens all stand between spaces."""
 
     def is_found(needle: Column) -> Column:
-        return F.when(leaf["initial"], spaced.startswith(needle)).otherwise(spaced.contains(needle))
+        return F.when(probe["leaf"]["initial"], spaced.startswith(needle)).otherwise(spaced.contains(needle))
+
+    return F.forall(probe["needles"], is_found)
+
+
+def _field_meets(spaced: Column, probe: Column) -> Column:
+    leaf = probe["leaf"]
 
     def holds(words: Column) -> Column:
         return stand_together(leaf["phrases"], leaf["distance"], leaf["initial"], positions_in(words))
 
-    return F.forall(probe["needles"], is_found) & (probe["suffices"] | bind(F.split(F.trim(spaced), " "), holds))
+    return _holds_needles(spaced, probe) & (probe["suffices"] | bind(F.split(F.trim(spaced), " "), holds))
 
 
 class ScannedText(SearchableText):
