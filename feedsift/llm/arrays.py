@@ -125,3 +125,4 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = S
     for batch in batches:
         for part in slices_by_size(batch[column], limit):
             yield batch[part]
+            pa.default_memory_pool().release_unused()

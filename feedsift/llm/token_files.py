@@ -5,6 +5,7 @@ A data set is a folder with the files of :mod:`feedsift.llm.bit_packing` and a P
 the manifest is written last, so files that a lost executor leaves behind are never read.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -27,7 +28,7 @@ from feedsift.sources.files import Folder
 
 MANIFEST = "manifest"
 SHARD_TOKENS = 1 << 27
-BLOCK_TEXT_BYTES = 8 << 20
+BLOCK_TEXT_BYTES = 4 << 20
 
 
 def write_token_files(
@@ -109,6 +110,8 @@ def _open_folder(location: str) -> tuple[FileSystem, str]:
 
 def _encode_block(batch: pa.RecordBatch, worker_state: dict, end_id: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     if "encoder" not in worker_state:
+        # A task has one core, and the tokenizer's own threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         worker_state["encoder"] = Encoder(worker_state["definition"])
     ids, offsets = worker_state["encoder"].encode(batch["text"])
     return batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets[1:] + np.arange(1, len(offsets))
