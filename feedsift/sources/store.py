@@ -149,7 +149,9 @@ class Store:
             return _Manifest()
         saved = json.loads(self._folder.read_text(latest))
         tables = {name: _Table(**table) for name, table in saved["tables"].items()}
-        return _Manifest(saved["number"], tables, Progress(*saved["progress"]))
+        # Older manifests list every applied batch instead.
+        progress = saved.get("progress") or (max(saved["batches"], default=-1), len(saved["batches"]))
+        return _Manifest(saved["number"], tables, Progress(*progress))
 
     def _table(self, manifest: _Manifest, name: str) -> _Table:
         if name not in manifest.tables:

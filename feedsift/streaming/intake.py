@@ -59,13 +59,13 @@ def follow(store: Store, arrivals: Arrivals, rows: DataFrame, apply_batch: Apply
             landing, "parquet", partitionBy="landed_batch", checkpointLocation=f"{store.path}/stream/checkpoint"
         )
     try:
-        has_ended, caught_up_at = False, None
+        has_ended, caught_up_at = False, []
         while not has_ended:
             query.awaitTermination(pause)
             has_ended = not query.isActive
             # The landed files are looked at only when the query has read further.
             position = query.lastProgress and [source.endOffset for source in query.lastProgress.sources]
-            if has_ended or not position or position != caught_up_at:
+            if has_ended or position != caught_up_at:
                 _apply_landed(store, landing, stamped.schema, apply_batch)
                 caught_up_at = position
         query.awaitTermination()
