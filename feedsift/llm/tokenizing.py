@@ -3,18 +3,21 @@
 import json
 import os
 import re
-from itertools import chain
+from array import array
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from feedsift.llm.arrays import byte_strings, dense_codes, flat_bytes, offsets_of, positions_in, ranges
-from feedsift.llm.words import NEWLINE, SPACE
+from feedsift.llm.arrays import byte_strings, dense_codes, flat_bytes, offsets_of, ranges
+from feedsift.llm.words import NEWLINE, SPACE, hash_spans
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_PIECES = 2_000_000
-_PIECES_PER_CALL = 10_000
+_PIECES_PER_CALL = 256
 
 _IS_VISIBLE = np.array([0x21 <= byte <= 0x7E for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -28,6 +31,44 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+class _Memory:
+    """The ids of the pieces met so far, in a hash table where a new piece displaces any other from its cell."""
+
+    def __init__(self):
+        self._cells = np.zeros(4 * REMEMBERED_PIECES, np.int32)
+        # Entry 0 is an empty piece, which stands in every unused cell.
+        self._bytes, self._byte_offsets = array("B"), array("q", [0, 0])
+        self._ids, self._id_offsets = array("I"), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._id_offsets) - 1
+
+    def find(self, pieces: pa.Array) -> np.ndarray:
+        """The entry of each piece, or 0."""
+        entries = self._cells[self._cells_of(pieces)]
+        stored = byte_strings(np.asarray(self._bytes), np.asarray(self._byte_offsets)).take(entries)
+        return entries * pc.equal(stored, pieces).to_numpy(zero_copy_only=False)
+
+    def add(self, pieces: pa.Array, ids: np.ndarray, id_offsets: np.ndarray) -> np.ndarray:
+        """Remember pieces with their ids, and return their entries."""
+        entries = len(self) + np.arange(len(pieces))
+        self._cells[self._cells_of(pieces)] = entries
+        data, byte_offsets = flat_bytes(pieces)
+        self._byte_offsets.frombytes((len(self._bytes) + byte_offsets[1:]).tobytes())
+        self._id_offsets.frombytes((len(self._ids) + id_offsets[1:]).tobytes())
+        self._bytes.frombytes(data.tobytes())
+        self._ids.frombytes(ids.tobytes())
+        return entries
+
+    def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some entries in one array, and the offsets between them."""
+        return _gathered(np.asarray(self._ids), np.asarray(self._id_offsets), entries)
+
+    def _cells_of(self, pieces: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(pieces)
+        return hash_spans(data, offsets[:-1], offsets[1:]) % np.uint64(len(self._cells))
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
@@ -40,64 +81,71 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._by_piece = _splits_at_words(json.loads(definition))
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._memory = _Memory() if _splits_at_words(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets between texts. Null counts as empty."""
-        if not self._by_piece:
+        if self._memory is None:
             return self._encode_each(texts.fill_null(""))
+        if len(self._memory) > REMEMBERED_PIECES:
+            self._memory = _Memory()
         data, text_offsets = flat_bytes(texts)
         cuts = _piece_offsets(data, text_offsets)
         codes, distinct = dense_codes(byte_strings(data, cuts))
-        slots = self._remember(distinct)
-        starts = self._offsets[slots]
-        lengths = (self._offsets[slots + 1] - starts)[codes]
-        return self._ids[ranges(starts[codes], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """Where each of the distinct ``pieces`` is remembered, after encoding those that are new."""
-        if len(self._pieces) > REMEMBERED_PIECES:
-            # The frequent pieces were met early, so the later half is forgotten.
-            kept = REMEMBERED_PIECES // 2
-            self._pieces, self._offsets = self._pieces[:kept], self._offsets[: kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-
-        matches = positions_in(self._pieces, pieces)
-        known = np.flatnonzero(matches >= 0)
-        slots = np.full(len(pieces), -1)
-        slots[matches[known]] = known
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._pieces) + np.arange(len(missing))
-
-        new_pieces = pieces.take(missing)
-        ids, offsets = self._encode_each(new_pieces.cast(pa.large_string()))
-        self._pieces = pa.concat_arrays([self._pieces, new_pieces])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
-        self._ids = np.concatenate([self._ids, ids])
-        return slots
+
+        entries = self._memory.find(distinct)
+        new_pieces = distinct.filter(entries == 0)
+        entries[entries == 0] = self._memory.add(new_pieces, *self._encode_pieces(new_pieces))
+        ids, offsets = _gathered(*self._memory.ids_of(entries), codes)
+        return ids, offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces that start a word are cheaper to encode in runs. The sizes of the tokens then say where each ends."""
+        data, offsets = flat_bytes(pieces)
+        starts, seconds = offsets[:-1], np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
+        continues_run = (data[starts] == SPACE) & _IS_ALPHANUMERIC[data[seconds]]
+        continues_run[::_PIECES_PER_CALL] = False
+        runs = byte_strings(data, np.append(starts[~continues_run], len(data)))
+        ids, _ = self._encode_each(runs.cast(pa.large_string()))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes of text that each id stands for. An ordinary token has one character for each."""
+        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.zeros(0, np.uint32)], []
-        for start in range(0, len(texts), _PIECES_PER_CALL):
-            some = texts[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            lengths.extend(map(len, ids))
-            parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        return np.concatenate(parts), offsets_of(np.array(lengths, np.int64))
+        strings = texts.to_numpy(zero_copy_only=False).tolist()
+        ids, offsets = array("I"), array("q", [0])
+        for start in range(0, len(strings), _PIECES_PER_CALL):
+            some = strings[start : start + _PIECES_PER_CALL]
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return np.asarray(ids), np.asarray(offsets)
+
+
+def _gathered(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths = offsets[1:][chosen] - offsets[chosen]
+    return values[ranges(offsets[chosen], lengths)], offsets_of(lengths)
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether no token of this tokenizer can span, or depend on, a cut of :func:`_piece_offsets`."""
+    """Whether the tokens spell out the bytes of a text, and none spans or depends on a cut of a text into pieces."""
     splitter = definition.get("pre_tokenizer") or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    is_byte_level = is_byte_level and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
+    marks_words = any(definition["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
     crossing = [
         token
         for token in definition.get("added_tokens", [])
         if token["lstrip"] or token["rstrip"] or re.search(r"^\w|\s", token["content"])
     ]
-    return is_byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or crossing)
+    alters_text = splitter.get("add_prefix_space") or definition.get("normalizer") or marks_words
+    return is_byte_level and not alters_text and not crossing
 
 
 def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

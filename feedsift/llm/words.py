@@ -22,6 +22,24 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | (data - np.uint8(0x09) <= 0x0D - 0x09)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of ``data``, computed from eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes += lengths.view(np.uint64) * GOLDEN
+
+    long = np.flatnonzero(lengths > 8)
+    if len(long):
+        more = (lengths[long] - 1) >> 3
+        steps = ranges(np.ones(len(long), np.int64), more)
+        at = np.repeat(starts[long], more) + 8 * steps
+        parts = mix(eights[at] & _LOW_BYTES[np.minimum(np.repeat(ends[long], more) - at, 8)])
+        hashes[long] += np.add.reduceat(mix(parts + steps.view(np.uint64)), offsets_of(more)[:-1])
+    return hashes
+
+
 class Words(NamedTuple):
     """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has the words from ``offsets[t]`` to ``offsets[t + 1]``."""
 
@@ -53,21 +71,8 @@ class Words(NamedTuple):
         return ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, computed from eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        hashes += lengths.view(np.uint64) * GOLDEN
-
-        long = np.flatnonzero(lengths > 8)
-        if len(long):
-            more = (lengths[long] - 1) >> 3
-            steps = ranges(np.ones(len(long), np.int64), more)
-            at = np.repeat(self.starts[long], more) + 8 * steps
-            parts = mix(eights[at] & _LOW_BYTES[np.minimum(np.repeat(self.ends[long], more) - at, 8)])
-            hashes[long] += np.add.reduceat(mix(parts + steps.view(np.uint64)), offsets_of(more)[:-1])
-        return hashes
+        """A 64-bit hash of each word."""
+        return hash_spans(self.data, self.starts, self.ends)
 
     def spaced(self, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all words, or of those flagged in ``chosen``, each followed by one space, and their offsets."""
