@@ -102,12 +102,15 @@ class IndexedText(SearchableText):
         # Where every leaf is one word, its first position in a field says all there is to know.
         positions = F.col("positions") if any(len(leaf.words) > 1 for leaf in leaves) else F.slice("positions", 1, 1)
 
-        def is_met(leaf: Column) -> Column:
+        def is_met(probe: Column) -> Column:
+            leaf = probe["leaf"]
+
             def in_field(field: Column) -> Column:
                 own = positions_among(F.filter("found", lambda posting: posting["field"] == field))
                 return stand_together(leaf["phrases"], leaf["distance"], leaf["initial"], own)
 
-            return F.exists(F.array_intersect(leaf["fields"], "found.field"), in_field)
+            may_occur = F.exists("found", lambda posting: posting["term"].startswith(probe["stem"]))
+            return may_occur & F.exists(F.array_intersect(leaf["fields"], "found.field"), in_field)
 
         rows = (
             self._postings_of({word for leaf in leaves for word in leaf.words})
@@ -115,7 +118,8 @@ class IndexedText(SearchableText):
             .groupBy("search_id")
             .agg(F.collect_list(F.struct("field", "term", positions.alias("positions"))).alias("found"))
         )
-        flags = F.transform(constant(list(map(vars, leaves)), f"array<{formulas.LEAF_TYPE}>"), is_met)
+        probes = [{"leaf": vars(leaf), "stem": max(leaf.words, key=len).removesuffix(PREFIX_MARK)} for leaf in leaves]
+        flags = F.transform(constant(probes, f"array<struct<leaf: {formulas.LEAF_TYPE}, stem: string>>"), is_met)
         labels = formulas.labels_from_flags(dict(zip(conditions, programs)), flags)
         return splittable(rows.select("search_id", F.explode(labels).alias("label")))
 
