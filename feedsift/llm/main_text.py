@@ -194,12 +194,31 @@ def _article(slots: list[_Slot]) -> list[_Slot]:
         if has_title or (inside and sum(slot.weight for slot in inside) >= MIN_DECLARED_SHARE * total):
             if part == markup.MAIN:
                 inside = [slot for slot in inside if not _is_menu(slot)]
+            elif has_title:
+                inside = _without_teasers(inside)
+            else:
+                inside = _with_title(inside, [slot for slot in slots if markup.MAIN in slot.place.parts])
             if all(slot.is_template or "h1" in slot.place.tags for slot in inside):
                 return inside
             return [slot for slot in inside if not slot.is_template or slot.place.tags & markup.HEADINGS]
     return _weightiest_region([slot for slot in slots if not slot.is_template and not _is_menu(slot)])
 
 
+def _without_teasers(slots: list[_Slot]) -> list[_Slot]:
+    """Of the slots in declared articles, keep those whose article has a title of the first rank."""
+    owners = [next(number for number, each in slot.place.path if each.part == markup.ARTICLE) for slot in slots]
+    titled = {owner for owner, slot in zip(owners, slots) if "h1" in slot.place.tags}
+    return [slot for owner, slot in zip(owners, slots) if owner in titled]
+
+
+def _with_title(region: list[_Slot], others: list[_Slot]) -> list[_Slot]:
+    """A region without a title gets the last one before it."""
+    if not region or any("h1" in slot.place.tags for slot in region):
+        return region
+    titles = [slot for slot in others if "h1" in slot.place.tags and slot.blocks < region[0].blocks]
+    return titles[-1:] + region
+
+
 def _is_menu(slot: _Slot) -> bool:
     return slot.is_links and "p" not in slot.place.tags and not slot.place.tags & markup.HEADINGS
 
@@ -245,11 +264,7 @@ def _weightiest_region(slots: list[_Slot]) -> list[_Slot]:
         if best is None or weights[best] < ARTICLE_SHARE * weights.total():
             break
         region, depth = [slot for kind, slot in zip(kinds, region) if kind == best], depth + 1
-
-    if region and not any("h1" in slot.place.tags for slot in region):
-        titles = [slot for slot in slots if "h1" in slot.place.tags and slot.blocks < region[0].blocks]
-        return titles[-1:] + region
-    return region
+    return _with_title(region, slots)
 
 
 def _element_weights(slots: list[_Slot]) -> Counter:

@@ -35,6 +35,8 @@ SINGLE_PAGES = [
         "<form><div class='sidebar-layout'><h1>Title</h1><p>Body text</p><div class=sidebar>No</div></div></form>",
         "Title\n\nBody text",
     ),
+    ("<h1>Site</h1><main><h1>Title</h1><article><p>Body text</article></main>", "Title\n\nBody text"),
+    ("<article><h1>Title</h1><p>Body text</article><article><h3>Next</h3><p>Teaser</article>", "Title\n\nBody text"),
     ("<div>" * 3_000 + "deep<nav>no</nav><p>down", "deep\n\ndown"),
     ("<article>" + "<p>long</p><h2>part</h2>" * 3_000, "\n\n".join(["long", "part"] * 3_000)),
 ]
