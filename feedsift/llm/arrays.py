@@ -1,5 +1,7 @@
 """Vectorised building blocks for the work that tasks do on their batches."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,3 +128,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = S
         for part in slices_by_size(batch[column], limit):
             yield batch[part]
             pa.default_memory_pool().release_unused()
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and would otherwise keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from feedsift.llm.arrays import slices_by_size
+from feedsift.llm.arrays import release_memory, slices_by_size
 
 LARGEST_ID = 2**63 - 1
 KEY_TYPE = "struct<id: long, variant: int>"
@@ -59,8 +59,7 @@ def batch_function(compute: Callable[..., dict], schema: str) -> Callable[..., C
             values = compute(*[column[part] for column in columns])
             arrays = [pa.array(values[field.name], field.type) for field in arrow_fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))
-        # A worker outlives its task, and would otherwise keep the most memory that it ever needed.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.chunked_array(parts, pa.struct(arrow_fields)).combine_chunks()
 
     # Spark would run a deterministic function a second time for a filter on its result.
