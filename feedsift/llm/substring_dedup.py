@@ -8,7 +8,8 @@ cut into windows again, which are sorted and compared word for word.
 
 Two measures keep buckets even. A window that repeats within a batch is settled there and travels
 once. And the most frequent runs of words may not be minimisers, so that the different windows
-around a common phrase do not meet in one bucket.
+around a common phrase do not meet in one bucket. A passage that every batch holds still arrives
+from each, so a bucket is swept of repeats whenever it fills: only distinct windows take up memory.
 """
 
 from collections.abc import Iterator
@@ -85,8 +86,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     pack = partial(_pack_batches, window=window, barred=barred, buckets=buckets, dictionary=dictionary)
     packed = texts.mapInArrow(pack, "bucket int, runs binary, words binary").repartitionById(partitions, "bucket")
 
-    def count_bucket(parcels: pa.Table) -> pa.Table:
-        return _find_repeats(parcels, window, dictionary)
+    def count_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _find_repeats(parcels, window, dictionary, 2 * BUCKET_BYTES)
 
     spans = packed.groupBy("bucket").applyInArrow(count_bucket, "id long, variant int, start int, end int")
     return spans.select(F.struct("id", "variant").alias("key"), "start", "end")
@@ -225,27 +226,51 @@ def _judge_windows(
     return is_first, is_later
 
 
-def _find_repeats(parcels: pa.Table, window: int, dictionary: bytes) -> pa.Table:
-    """Unpack one bucket and return the word ranges of its repeated windows."""
+def _find_repeats(
+    parcels: Iterator[pa.RecordBatch], window: int, dictionary: bytes, room: int
+) -> Iterator[pa.RecordBatch]:
+    """Unpack one bucket and yield the word ranges of its repeated windows, sweeping it beyond ``room`` bytes."""
+    for_runs = zstandard.ZstdDecompressor()
     for_words = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-    runs = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["runs"].to_pylist())), _RUN)
-    text = b"".join(map(for_words.decompress, parcels["words"].to_pylist()))
-    words = Words.of(pa.array([text], pa.large_binary()))
-
+    runs, text = bytearray(), bytearray()
+    for batch in parcels:
+        for packed_runs, packed_words in zip(batch["runs"].to_pylist(), batch["words"].to_pylist()):
+            runs += for_runs.decompress(packed_runs)
+            text += for_words.decompress(packed_words)
+            if len(runs) + len(text) > room:
+                repeats, runs, text = _sweep(runs, text, window, more_to_come=True)
+                room = max(room, 2 * (len(runs) + len(text)))
+                yield repeats
+    yield _sweep(runs, text, window, more_to_come=False)[0]
+
+
+def _sweep(
+    held: bytearray, text: bytearray, window: int, more_to_come: bool
+) -> tuple[pa.RecordBatch, bytearray, bytearray]:
+    """The repeats in the runs that can be judged by now, and the other runs with their text.
+
+    While there is more to come, a run stays for as long as it has the earliest occurrence of a window.
+    """
+    runs, words = np.frombuffer(held, _RUN), Words.of(pa.array([text], pa.large_binary()))
     sent = runs[~runs["settled"]]
-    starts = ranges(offsets_of(sent["windows"] + window - 1)[:-1], sent["windows"])
+    lengths = sent["windows"] + window - 1
+    starts = ranges(offsets_of(lengths)[:-1], sent["windows"])
     owners = np.repeat(np.arange(len(sent)), sent["windows"])
     positions = ranges(sent["start"], sent["windows"])
     ranks = _ranks(sent["id"], sent["variant"])[owners] + positions
-    hashes = window_hashes(words.hashes(), window)[starts]
-    later = np.flatnonzero(_judge_windows(words, starts, hashes, ranks, window)[1])
+    is_first, is_later = _judge_windows(words, starts, window_hashes(words.hashes(), window)[starts], ranks, window)
 
+    stays = np.zeros(len(sent), bool)
+    stays[owners[is_first]] = more_to_come
+    later = np.flatnonzero(is_later & ~stays[owners])
     heads = run_starts(owners[later], later - np.arange(len(later)))
     found = sent[owners[later[heads]]]
     found["start"], found["windows"] = positions[later[heads]], np.diff(heads, append=len(later))
     repeats = np.concatenate([found, runs[runs["settled"]]])
     ends = repeats["start"] + repeats["windows"] + np.int32(window - 1)
-    return pa.table({name: repeats[name].copy() for name in ("id", "variant", "start")} | {"end": ends})
+    spans = pa.record_batch({name: repeats[name].copy() for name in ("id", "variant", "start")} | {"end": ends})
+    staying_text = words.spaced(np.repeat(stays, lengths))[0].tobytes() if more_to_come else b""
+    return spans, bytearray(sent[stays].tobytes()), bytearray(staying_text)
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> dict:

@@ -54,6 +54,25 @@ def test_a_phrase_in_every_document_does_not_crowd_one_bucket(spark):
     assert len(sizes) == 16 and sizes.max() < 1.3 * sizes.mean()
 
 
+def test_a_passage_that_arrives_from_every_batch_does_not_fill_its_bucket(monkeypatch):
+    sweep, sizes = substring_dedup._sweep, []
+
+    def measured_sweep(runs, text, *rest, **options):
+        sizes.append(len(runs) + len(text))
+        return sweep(runs, text, *rest, **options)
+
+    monkeypatch.setattr(substring_dedup, "_sweep", measured_sweep)
+    rows = [(37 * n % 401, " ".join(prose(1, 60)[n % 30 :] + prose(2 + n % 3, 25) * 2)) for n in range(1, 402)]
+    rows += rows[-1:] * 200
+    batches = (pa.record_batch({"id": [doc_id], "variant": [0], "text": [text]}) for doc_id, text in rows)
+    parcels = substring_dedup._pack_batches(batches, 20, np.zeros(0, np.uint64), 1, b"")
+    removed = {doc_id: set() for doc_id, _ in rows}
+    for span in pa.Table.from_batches(substring_dedup._find_repeats(parcels, 20, b"", 1_000)).to_pylist():
+        removed[span["id"]].update(range(span["start"], span["end"]))
+    assert [len(removed[doc_id]) for doc_id, _ in rows] == [result[2] for result in by_brute_force(rows, 20)]
+    assert len(sizes) > 50 and max(sizes) < 15_000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
