@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.llm import kneser_ney
@@ -77,10 +77,10 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    Each language contributes whole texts of about ``sample_chars`` characters in all, picked by
-    hash, and copies count once. A fifth of them are set aside to calibrate the score, and the limit
-    beyond which ``rejection_rate`` of texts in a known language are rejected. More than
-    ``MAX_LANGUAGES`` labels are an error. Without usable rows, no language is known.
+    Each language contributes one text, and further whole texts of at most ``sample_chars`` characters
+    in all. They are picked by hash, and copies count once. A fifth of them are set aside to calibrate
+    the score, and the limit beyond which ``rejection_rate`` of texts in a known language are rejected.
+    More than ``MAX_LANGUAGES`` labels are an error. Without usable rows, no language is known.
     """
     sample, languages = _sample(labelled, sample_chars)
     if not languages:
@@ -122,10 +122,13 @@ def _sample(labelled: DataFrame, sample_chars: int) -> tuple[DataFrame, list[str
     # The text with a language's smallest draw is always trained on, so that no language goes without.
     is_first = draw == F.col("first_draw")
     drawn = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(by_language)), "lang")
-    picked = drawn.where(is_first | (draw * F.col("chars") <= sample_chars))
+    cost = F.when(is_first, 0).otherwise(F.length("text"))
+    likely = drawn.where(is_first | (F.greatest(draw * F.col("chars"), cost) <= sample_chars)).distinct()
+    # The draws keep to the bound only on average, so what they pick is cut to it.
+    spent = likely.withColumn("spent", F.sum(cost).over(Window.partitionBy("lang").orderBy(draw)))
     set_aside = ~is_first & (F.pmod(F.hash("text"), F.lit(_CALIBRATION_EVERY)) == 0)
-    sample = picked.select("lang", "text", set_aside.alias("set_aside")).distinct()
-    return materialize(sample), by_language["lang"].to_pylist()
+    sample = spent.where(F.col("spent") <= sample_chars).select("lang", "text", set_aside.alias("set_aside"))
+    return materialize(sample.repartition("text")), by_language["lang"].to_pylist()
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

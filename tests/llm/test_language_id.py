@@ -2,10 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedsift.llm import kneser_ney, queries
+from feedsift.llm import kneser_ney, language_id, queries
 from feedsift.llm.language_id import identify_languages, train_language_models
 from feedsift.llm.tables import read_table
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import documents, prose, with_clashing_columns
 
 
 def grams_of(*strings):
@@ -61,3 +61,10 @@ def test_one_text_is_enough_to_learn_a_language_and_none_leaves_all_undetermined
     nothing = train_language_models(labelled.limit(0))
     assert {row.lang_pred for row in identify_languages(table, nothing).collect()} == {"und"}
     assert identify_languages(table.limit(0), nothing).count() == 0
+
+
+def test_no_language_exceeds_the_bound_of_the_sample(spark):
+    rows = [(n, " ".join(prose(n, 40))[:100], f"language {n % 20}") for n in range(4_000)]
+    sample, languages = language_id._sample(documents(spark, rows).withColumnRenamed("source", "lang"), 1_000)
+    texts = dict(sample.groupBy("lang").count().collect())
+    assert sorted(texts) == languages and max(texts.values()) == 1 + 1_000 // 100
