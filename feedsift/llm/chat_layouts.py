@@ -16,9 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.llm.rows import batch_function, with_fields
+from feedsift.llm.rows import KEY_BYTES, batch_function, with_fields
+from feedsift.plans.checkpoints import materialize_measured
+from feedsift.plans.joins import broadcast_if_small
+from feedsift.plans.ranking import number_rows
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
+TURNS_PER_ROW = 1_000
 
 _ELEMENTS = "[]"
 _STEP = re.compile(r"\[\]|[^.\[]+")
@@ -121,15 +125,36 @@ def schema_census(converted: DataFrame) -> DataFrame:
     return converted.groupBy("fingerprint", "field_paths", "layout").agg(F.count("*").alias("n_records"))
 
 
-def gather_turn_rows(rows: DataFrame) -> DataFrame:
-    """``conv_id, turns`` from a table with one row per turn: ``conv_id, turn, role, text``.
+def gather_turn_rows(rows: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
+    """``conv_id, part, turns`` from a table with one row per turn: ``conv_id, turn, role, text``.
+
+    A conversation becomes one row, with a null ``part``. One of more than ``turns_per_row`` turns is
+    instead ordered by a distributed sort and cut into parts of that many, numbered from 0, so it
+    may be of any length.
 
     Turns are ordered by ``turn``, null last, then by role and text. A repeated row is a repeated
-    turn, and the rows without a ``conv_id`` form one conversation. A conversation becomes one
-    training example and so has to fit in one row.
+    turn, and the rows without a ``conv_id`` form one conversation. An empty table gives no rows.
     """
+    if turns_per_row < 1:
+        raise ValueError("A row needs room for at least one turn")
     turn = F.struct(F.isnull("turn"), "turn", F.struct("role", "text").alias("said"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn))["said"].alias("turns"))
+    said = rows.select("conv_id", F.lit(None).cast("long").alias("part"), turn.alias("turn"))
+
+    def gathered(turns: DataFrame) -> DataFrame:
+        return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn"))["said"].alias("turns"))
+
+    long_id, is_long = F.col("conv_id").alias("long_id"), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    too_long = rows.groupBy(long_id).count().where(F.col("count") > turns_per_row).select("long_id")
+    id_bytes = F.coalesce(F.octet_length(F.col("long_id").cast("string")), F.lit(0)) + KEY_BYTES
+    too_long, (size,) = materialize_measured(too_long, F.sum(id_bytes))
+    if not size:
+        return gathered(said)
+
+    too_long = broadcast_if_small(too_long, size)
+    numbered = number_rows(said.join(too_long, is_long, "left_semi"), ["conv_id", "turn"], "number").rows
+    firsts = broadcast_if_small(numbered.groupBy(long_id).agg(F.min("number").alias("first")), size)
+    parts = numbered.join(firsts, is_long).withColumn("part", F.expr(f"(number - first) div {turns_per_row}"))
+    return gathered(said.join(too_long, is_long, "left_anti")).union(gathered(parts))
 
 
 def field_paths(record: dict) -> list[str]:

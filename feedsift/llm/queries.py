@@ -7,6 +7,7 @@ makes two runs easy to compare.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsift.llm.chat_digests import digest_conversations, digest_parts
 from feedsift.llm.chat_layouts import canonical_turns
 from feedsift.llm.chat_template import format_conversations, read_formatted
 from feedsift.llm.decontamination import find_contamination
@@ -90,18 +91,19 @@ def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chat_report(records: DataFrame) -> DataFrame:
-    """Format the JSON ``record`` of each ``conv_id``, and digest the turns and loss mask as read back from the text."""
-    formatted = format_conversations(canonical_turns(records)).select("conv_id", "layout", "formatted", "loss_spans")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_formatted(formatted).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "layout",
-    )
+    """Format the JSON ``record`` of each ``conv_id``, and digest the turns and loss mask as read back from the text.
+
+    A long conversation may come as several records, numbered in a column ``part``.
+    """
+    if "part" not in records.columns:
+        records = records.withColumn("part", F.lit(None).cast("long"))
+
+    def read_back(chosen: DataFrame) -> DataFrame:
+        formatted = format_conversations(canonical_turns(chosen))
+        return read_formatted(formatted.select("conv_id", "part", "layout", "formatted", "loss_spans"))
+
+    whole, parts = records.where("part is null"), records.where("part is not null")
+    return digest_conversations(read_back(whole)).union(digest_parts(read_back(parts)))
 
 
 def token_report(documents: DataFrame, folder: str) -> DataFrame:

@@ -6,11 +6,13 @@ import json
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedsift.llm.chat_layouts import Layout, Turn, canonical_turns, fingerprint, gather_turn_rows, schema_census
 from feedsift.llm.chat_template import Template, format_conversations, read_formatted
 from feedsift.llm.queries import chat_report
 from tests.llm.corpora import CLASHING, with_clashing_columns
+from tests.support import assert_same_rows
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 RECORDS = [
@@ -113,3 +115,19 @@ def test_the_report_digests_what_is_read_back(spark):
     known, unknown = chat_report(records(spark, [json.dumps(RECORDS[0][0]), "{}"])).orderBy("conv_id").collect()
     assert known == (0, 2, digest("user\nHi\nassistant\nHello\n"), 5, digest("Hello"), 34, "messages")
     assert unknown == (1, *[None] * 6) and chat_report(records(spark, [])).count() == 0
+
+
+def test_a_long_conversation_is_cut_into_parts_that_give_the_same_digests(spark):
+    roles = ["user", "assistant", None]
+    rows = [(7, n // 2 if n % 50 else None, roles[n % 3], f"é</s>{n % 11}" if n % 7 else None) for n in range(995)]
+    rows += [(None, 3, "assistant", "same")] * 25 + [(n, turn, "user", "Hi") for n in (1, 9) for turn in range(10)]
+    table = with_clashing_columns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+
+    def report(gathered):
+        return chat_report(gathered.withColumn("record", F.to_json(F.struct("turns")))).drop("formatted_chars")
+
+    cut = gather_turn_rows(table.withColumn("part", F.lit("clashes")), turns_per_row=10)
+    sizes = [(1, None, 10), (9, None, 10), (None, 0, 10), (None, 1, 10), (None, 2, 5), (7, 99, 5)]
+    assert_same_rows(cut.select("conv_id", "part", F.size("turns")), sizes + [(7, part, 10) for part in range(99)])
+    assert_same_rows(report(cut), report(gather_turn_rows(table)))
+    assert report(gather_turn_rows(table.limit(0))).count() == 0
