@@ -4,10 +4,10 @@ A word is described by all the words that stand around it, weighted by positive
 information (Levy, Goldberg and Dagan, "Improving Distributional Similarity", 2015) and hashed into a
 vector of fixed length. Its alternatives are the words whose vectors are closest by cosine.
 
-Neighbours are found as in Charikar, "Similarity Estimation Techniques from Rounding Algorithms"
-(2002): the words are sorted several times by random-hyperplane signatures, which puts similar ones
-close together, and are compared within blocks of each order. Every word takes part, however rare,
-the work is linear in their number, and nothing is collected.
+Neighbours are found by cluster pruning (Chierichetti et al., "Finding Near Neighbors Through Cluster
+Pruning", 2007). Some words, picked by hash, serve as pivots. Every word, however rare, joins the cells
+of its nearest pivots and is compared with the others there. A crowded cell is cut into blocks of words
+that have further pivots in common, so the work stays linear in the number of words.
 """
 
 import numpy as np
@@ -25,25 +25,26 @@ WINDOW = 4
 ALTERNATIVES = 5
 DIMENSIONS = 512
 
-# More orders or larger blocks find more of the weaker neighbours.
-ORDERS = 8
+# More cells for each word, or larger blocks, find more of the weaker neighbours.
+CELLS_PER_WORD = 16
 BLOCK_WORDS = 2_048
+WORDS_PER_PIVOT = 32
+# The vectors of the pivots are all that is collected: 8 MB at most.
+MAX_PIVOTS = 16_384
 
-_SIGNATURE_BITS = 48
+_WORDS_AT_ONCE = 256
+
+
+def word_vectors(docs: DataFrame) -> DataFrame:
+    """``term`` and a ``vector`` of signed bytes for every word that has company in some title or body."""
+    described = F.arrow_udf(_describe, "binary").asNondeterministic()
+    return _profiles(field_tokens(docs, fields=["title", "body"])).select("term", described("profile").alias("vector"))
 
 
 def search_expansions(docs: DataFrame) -> DataFrame:
-    """For every word that has company in some title or body, its best alternatives in order."""
-    described = F.arrow_udf(_describe, "vector binary, signatures array<long>").asNondeterministic()
-    profiles = _profiles(field_tokens(docs, fields=["title", "body"]))
-    vectors = profiles.select("term", described("profile").alias("word")).select("term", "word.*")
-    words, count = materialize_counted(vectors)
-
-    orders = ORDERS if count > BLOCK_WORDS else 1
-    placed = words.select("term", "vector", F.posexplode(F.slice("signatures", 1, orders)).alias("order", "signature"))
-    in_order = number_rows(placed, ["order", "signature", "term"], "place").rows
-    block = F.expr(f"(place - `order` * {count}L) div {BLOCK_WORDS}")
-    blocks = in_order.withColumn("block", block).groupBy("order", "block")
+    """For every word of :func:`word_vectors`, its best alternatives in order."""
+    words, count = materialize_counted(word_vectors(docs))
+    blocks = _blocks(words, count).join(words, "term").groupBy("cell", "block")
     found = blocks.applyInArrow(_closest, "term string, alternative string, similarity double").distinct()
     best = top_per_group(found, ["term"], [F.desc("similarity"), "alternative"], ALTERNATIVES, "alternative_rank")
     return best.select("term", "alternative_rank", "alternative", "similarity")
@@ -88,21 +89,54 @@ def _profiles(texts: DataFrame) -> DataFrame:
 
 
 def _describe(profiles: pa.Array) -> pa.Array:
-    """Profiles as vectors of small whole numbers, whose products are exact, and their signatures."""
+    """Profiles as vectors of small whole numbers, whose products are exact."""
     dimensions, weights = (field.to_numpy() for field in profiles.flatten().flatten())
     dense = np.zeros((len(profiles), DIMENSIONS), np.float32)
     dense[pc.list_parent_indices(profiles).to_numpy(), dimensions] = weights
     vectors = np.rint(127 * dense / np.abs(dense).max(axis=1, keepdims=True))
-    planes = np.random.default_rng(0).choice(np.float32([-1, 1]), (DIMENSIONS, ORDERS * _SIGNATURE_BITS))
-    signatures = (vectors @ planes > 0).reshape(-1, ORDERS, _SIGNATURE_BITS) @ (1 << np.arange(_SIGNATURE_BITS))
-    columns = [pa.array([vector.tobytes() for vector in vectors.astype(np.int8)]), pa.array(list(signatures))]
-    return pa.StructArray.from_arrays(columns, ["vector", "signatures"])
+    return pa.array([vector.tobytes() for vector in vectors.astype(np.int8)], pa.binary())
+
+
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.int8).reshape(-1, DIMENSIONS).astype(np.float32)
+
+
+def _blocks(words: DataFrame, count: int) -> DataFrame:
+    """``term, cell, block`` for each place in which a word is compared. Few enough words share one block."""
+    if count <= BLOCK_WORDS:
+        return words.selectExpr("term", "0 as cell", "0 as block")
+    picked = words.orderBy(F.xxhash64("term"), "term").limit(min(count // WORDS_PER_PIVOT, MAX_PIVOTS))
+    shared = words.sparkSession.sparkContext.broadcast(picked.select("vector").toArrow()["vector"])
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return _nearest_pivots(_as_matrix(vectors), _as_matrix(shared.value))
+
+    # As in MinHash, two words of a cell have the same ``company`` the more often, the more pivots they share.
+    others = F.transform(F.array_remove("cells", F.col("cell")), lambda other: F.xxhash64("cell", other))
+    members = (
+        materialize(words.select("term", F.arrow_udf(nearest, "array<long>")("vector").alias("cells")))
+        .withColumn("cell", F.explode("cells"))
+        .select("term", "cell", F.array_min(others).alias("company"))
+    )
+    in_order = number_rows(members, ["cell", "company", "term"], "place").rows
+    cells = in_order.groupBy("cell").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    block = F.expr(f"(place - first) * ceil(size / {BLOCK_WORDS}) div size as block")
+    return in_order.join(F.broadcast(cells), "cell").select("term", "cell", block)
+
+
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> pa.Array:
+    lengths, wanted = np.linalg.norm(pivots, axis=1), min(CELLS_PER_WORD, len(pivots))
+    nearest = np.empty((len(vectors), wanted), np.int64)
+    for start in range(0, len(vectors), _WORDS_AT_ONCE):
+        some = slice(start, start + _WORDS_AT_ONCE)
+        nearest[some] = np.argpartition(vectors[some] @ pivots.T / lengths, -wanted, axis=1)[:, -wanted:]
+    return pa.array(list(nearest), pa.list_(pa.int64()))
 
 
 def _closest(block: pa.Table) -> pa.Table:
     """For each word of a block, the closest others in it."""
     block = block.sort_by("term")
-    vectors = np.frombuffer(b"".join(block["vector"].to_pylist()), np.int8).reshape(-1, DIMENSIONS).astype(np.float32)
+    vectors = _as_matrix(block["vector"])
     products = (vectors @ vectors.T).astype(np.float64)
     cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     np.fill_diagonal(cosines, 0)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from feedsift import Store, parse_keywords, read_table
@@ -102,6 +103,21 @@ def test_rare_synonyms_are_found_among_many_words(spark, tmp_path):
     assert (best["zither"], best["zink"]) == ("zink", "zither")
 
 
+def test_expansions_find_nine_in_ten_of_the_nearest_words(spark, large_sample):
+    docs = read_table(spark, large_sample.path, "search_docs", spread=True)
+    terms, vectors = expansions.word_vectors(docs).toArrow().sort_by("term").to_pydict().values()
+    units = np.array([np.frombuffer(vector, np.int8) for vector in vectors], np.float32)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    asked = np.arange(0, len(terms), 10)
+    cosines = units[asked] @ units.T
+    cosines[np.arange(len(asked)), asked] = -1
+    nearest = np.argpartition(cosines, -expansions.ALTERNATIVES, axis=1)[:, -expansions.ALTERNATIVES :]
+
+    found = set(as_tuples(expansions.search_expansions(docs).select("term", "alternative")))
+    recall = np.mean([(terms[one], terms[other]) in found for one, others in zip(asked, nearest) for other in others])
+    assert len(terms) > 5 * expansions.BLOCK_WORDS and recall >= 0.9
+
+
 def test_expansions_find_words_that_stand_in_for_each_other(spark, tmp_path):
     rng = random.Random(5)
     frames = {
