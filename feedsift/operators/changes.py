@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.plans.ranking import number_rows, top_per_group
+from feedsift.plans.ranking import number_rows, running_max, top_per_group
 from feedsift.sources.store import Commit
 
 _FOREVER = 2**63 - 1
+_VERSIONS_PER_BLOCK = 32
 
 
 class Merged(NamedTuple):
@@ -61,6 +62,29 @@ def versions(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return spans.where("is_present and since < until").select(*rows.columns, "version", "since", "until")
 
 
+def join_versions(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Each version of ``left`` with every ``right_version`` of the same ``key`` that held at the same time.
+
+    Both are results of :func:`versions`, ``right`` by this key. ``since`` and ``until`` are narrowed
+    to the time that the two share. One sort finds the first and last partner of each version, so
+    that a key with many versions on both sides costs their sum rather than their product.
+    """
+    starts = right.selectExpr(key, "since as moment", "-1L as version", "version as partner")
+    edges = left.dropna(subset=key).selectExpr(key, "explode(array(since, until - 1))", "version", "null")
+    partnered = running_max(starts.union(edges), [key, "moment", "version"], "partner").where("version >= 0")
+    block = F.expr(f"partner div {_VERSIONS_PER_BLOCK}")
+    reached = partnered.groupBy("version").agg(F.sequence(F.min(block), F.max(block)).alias("blocks"))
+    partners = right.selectExpr(key, "version as partner", "since as partner_since", "until as partner_until")
+    return (
+        left.join(reached, "version")
+        .withColumn("block", F.explode("blocks"))
+        .join(partners.withColumn("block", block), [key, "block"])
+        .withColumns({"since": F.greatest("since", "partner_since"), "until": F.least("until", "partner_until")})
+        .where("since < until")
+        .select(*left.columns, F.col("partner").alias("right_version"))
+    )
+
+
 def merge_changes(commit: Commit, table: str, key: str, changes: DataFrame) -> Merged:
     """Apply the changes that are newer than what a stored table has seen of their keys."""
     store = commit.store

@@ -53,3 +53,17 @@ def number_rows(rows: DataFrame, order: Order, number: str) -> Numbered:
     by_partition = [shifts.get(partition) for partition in range(max(shifts, default=0) + 1)]
     shift = constant(by_partition, "array<bigint>")[F.col("sort_partition")]
     return Numbered(ordered.withColumn(number, F.col(number) + shift).drop("sort_partition"), starts[-1])
+
+
+def running_max(rows: DataFrame, order: Order, number: str) -> DataFrame:
+    """Replace ``number``, a null or a whole number from 0, by the greatest one so far in ``order``, or by -1.
+
+    Each range of the order is a window of its own, and only its greatest number is collected.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("sort_partition", F.spark_partition_id()))
+    greatest = dict(ranged.dropna(subset=number).groupBy("sort_partition").max(number).collect())
+    own = [greatest.get(partition, -1) for partition in range(max(greatest, default=0) + 1)]
+    before = constant(list(accumulate(own, max, initial=-1)), "array<bigint>")
+    in_range = Window.partitionBy("sort_partition").orderBy(*order)
+    so_far = F.greatest(F.max(number).over(in_range), before[F.least("sort_partition", F.lit(len(own)))])
+    return ranged.withColumn(number, so_far).drop("sort_partition")
