@@ -6,6 +6,7 @@ the JVM; :func:`words_of` applies the same pattern and table to the few words of
 
 import string
 import unicodedata
+from collections.abc import Iterable
 
 import regex
 from pyspark.sql import Column
@@ -38,6 +39,10 @@ _FOLDED = "".join(_PLAIN_LETTERS)
 _PLAIN = "".join(_PLAIN_LETTERS.values())
 _FOLDING = str.maketrans(_FOLDED, _PLAIN, _ACCENTS)
 
+# The ranges that hold every other character that folds to an ASCII letter.
+_LATIN_VARIANTS = r"\u00C0-\u024F\u1E00-\u1EFF\u212A-\u212B"
+_TELLING_LETTERS = 16
+
 
 def written_tokens(text: Column) -> Column:
     """The tokens of ``text`` as they are spelled there; null text has none."""
@@ -63,3 +68,14 @@ def tokens(text: Column) -> Column:
 def words_of(text: str) -> tuple[str, ...]:
     """The search tokens of a Python string."""
     return tuple(token.translate(_FOLDING).lower() for token in regex.findall(TOKEN_PATTERN, text))
+
+
+def may_hold(text: Column, words: Iterable[str]) -> Column:
+    """False only if no token of ``text`` starts with any of ``words``. It costs far less than tokenizing."""
+
+    def spellings(letter: str) -> str:
+        if not letter.isascii():
+            return rf"[^\x00-\x7F{_ACCENTS[0]}-{_ACCENTS[-1]}]"
+        return f"[{letter}{letter.upper()}{_LATIN_VARIANTS}]" if letter.isalpha() else regex.escape(letter)
+
+    return text.rlike("|".join(f"{_ACCENT}*+".join(map(spellings, word[:_TELLING_LETTERS])) for word in words))

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import bind, constant
-from feedsift.functions.tokens import tokens
+from feedsift.functions.tokens import may_hold, tokens
 from feedsift.search import formulas, grams
 from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf
 from feedsift.search.positions import positions_in, stand_together
 from feedsift.sources.tables import SEARCH_FIELDS
 
 _PROBES = f"array<struct<leaf: {formulas.LEAF_TYPE}, texts: array<int>, needles: array<string>, suffices: boolean>>"
+# Looking for more words than this costs as much as tokenizing. It has no bearing on the result.
+SCREENED_WORDS = 3
 
 
 class SearchableText(ABC):
@@ -53,14 +55,19 @@ def all_tokens(fields: Sequence[str] = SEARCH_FIELDS) -> Column:
 
 
 def labels_met(conditions: Mapping[str, Condition]) -> Column:
-    """The labels of the conditions that a search row meets. Each field is tokenized at most once."""
+    """The labels of the conditions that a search row meets.
+
+    Each field is tokenized at most once, and not at all if it lacks the longest word of every leaf.
+    """
     leaves, programs = formulas.compile_conditions(conditions.values())
     used = sorted({field for leaf in leaves for field in leaf.fields})
     probes = [_probe(leaf, used) for leaf in leaves]
     meets = _holds_needles if all(probe["suffices"] for probe in probes) else _field_meets
+    needed = sorted({_longest_word(leaf) for leaf in leaves})
 
     def spaced(text: Column) -> Column:
-        return F.concat_ws(" ", F.lit(""), tokens(text), F.lit(""))
+        screened = F.when(may_hold(text, needed), text) if len(needed) <= SCREENED_WORDS else text
+        return F.concat_ws(" ", F.lit(""), tokens(screened), F.lit(""))
 
     def flags(texts: Column) -> Column:
         def is_met(probe: Column) -> Column:
@@ -71,6 +78,10 @@ def labels_met(conditions: Mapping[str, Condition]) -> Column:
     return formulas.labels_from_flags(dict(zip(conditions, programs)), bind(F.transform(F.array(*used), spaced), flags))
 
 
+def _longest_word(leaf: Leaf) -> str:
+    return max(" ".join(leaf.phrases).replace(PREFIX_MARK, " ").split(), key=len, default="")
+
+
 def _probe(leaf: Leaf, used: Sequence[str]) -> dict:
     """The substrings that a field must hold to meet ``leaf``. For most leaves, finding them ``suffices``."""
     return {

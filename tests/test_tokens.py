@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedsift.functions.tokens import separators, tokens, words_of, written_tokens
+from feedsift.functions.tokens import may_hold, separators, tokens, words_of, written_tokens
 from tests import brute_force
 from tests.odd_rows import ACUTE
 
@@ -55,3 +55,22 @@ def test_tokens_do_not_depend_on_the_locale(spark):
         assert spark.range(1).select(tokens(F.lit("AI IØ"))).first()[0] == ["ai", "iø"]
     finally:
         locales.setDefault(usual)
+
+
+def test_screening_passes_every_spelling_of_a_word(spark):
+    choices = random.Random(2).choices
+    characters = spark.range(0x20, 0x20000).where("id not between 55296 and 57343")
+    alone = characters.selectExpr("decode(unhex(lpad(hex(id), 8, '0')), 'UTF-32') as text")
+    mixed = spark.createDataFrame([("".join(choices(ALPHABET, k=12)),) for _ in range(5000)], "text string")
+    words = [*"abcdefghijklmnopqrstuvwxyz0ßøıσςй霧𝒜", "ee", "az", "ia", "eß", "z9", "øe", "u霧"]
+    text = F.col("text")
+    table = alone.union(mixed).select(text, F.explode(tokens(text)).alias("token"))
+    passed = table.agg(*[F.bool_and(F.when(F.col("token").startswith(word), may_hold(text, [word]))) for word in words])
+    assert dict(zip(words, passed.first())) == dict.fromkeys(words, True)
+
+
+def test_screening_rules_other_texts_out(spark):
+    texts = [f"My BI{ACUTE}KÉS", "a" * 70_000, "bi ke, cycle", f"b{ACUTE * 200_000}", "Йод 霧輪", ""]
+    table = spark.createDataFrame([(each,) for each in texts], "text string")
+    passed = table.where(may_hold(F.col("text"), ["bike", "cycling", "a" * 70_000]))
+    assert [row.text for row in passed.collect()] == texts[:2]
