@@ -11,6 +11,7 @@ from feedsift.llm.chat_digests import digest_conversations, digest_parts
 from feedsift.llm.chat_layouts import canonical_turns
 from feedsift.llm.chat_template import format_conversations, read_formatted
 from feedsift.llm.decontamination import find_contamination
+from feedsift.llm.hard_negatives import index_vectors, mine_hard_negatives
 from feedsift.llm.language_id import identify_languages, train_language_models
 from feedsift.llm.line_quality import judge_documents, train_line_model
 from feedsift.llm.main_text import extract_main_text
@@ -19,13 +20,17 @@ from feedsift.llm.near_duplicates import near_duplicate_classes
 from feedsift.llm.pseudo_likelihood import score_documents, train_masked_model
 from feedsift.llm.substring_dedup import remove_repeated_passages
 from feedsift.llm.tables import read_table
+from feedsift.llm.token_alignment import TokenizerPair, count_links, score_alignments
 from feedsift.llm.token_files import read_token_files, write_token_files
 from feedsift.llm.tokenizing import tokenizer_path
+from feedsift.llm.toxicity import score_toxicity, train_toxicity_model
 from feedsift.plans.checkpoints import scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER = "byte_bpe_50k.json"
+SECOND_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 0
+ANCHOR_EVERY = 100
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,6 +95,28 @@ def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_report(read_table(spark, sf_dir, "documents"), scratch_folder(spark, "tokens"))
 
 
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual those pairings are in the corpus."""
+    documents = read_table(spark, sf_dir, "documents")
+    tokenizers = TokenizerPair.read(tokenizer_path(TOKENIZER), tokenizer_path(SECOND_TOKENIZER))
+    scored = score_alignments(documents, tokenizers, count_links(documents, tokenizers), outputs=["groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return scored.withColumn("groups_sha256", digest).drop("groups")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic. A quarter of them are ``held_out`` of training, to measure accuracy on."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train_toxicity_model(documents, read_table(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def hard_negative_report(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives of every row whose id is a multiple of a hundred, among all rows."""
+    return mine_hard_negatives(index_vectors(embeddings), F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def chat_report(records: DataFrame) -> DataFrame:
     """Format the JSON ``record`` of each ``conv_id``, and digest the turns and loss mask as read back from the text.
 

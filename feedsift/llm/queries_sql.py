@@ -77,3 +77,25 @@ SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, '')
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM lined LEFT JOIN repeated USING (doc_id)
 """
+
+HARD_NEGATIVES = """
+WITH rounded AS (
+    SELECT DISTINCT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_same,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM rounded anchor, rounded other
+    WHERE anchor.vec_id % 100 = 0
+), positives AS (
+    SELECT * FROM scored WHERE is_same AND vec_id <> anchor_id
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_same AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""

@@ -6,7 +6,8 @@ from feedsift.errors import MissingColumnError
 
 TABLES = {
     "documents": ("doc_id", "text", "lang", "source"),
-    "labels": ("doc_id", "quality"),
+    "labels": ("doc_id",),
+    "embeddings": ("vec_id", "embedding", "label"),
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url", "html"),
     "conversations": ("conv_id", "turn", "role", "text"),

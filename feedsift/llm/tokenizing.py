@@ -4,6 +4,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -30,6 +31,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
         raise ValueError(f"Name the folder that holds {name}, or set {TOKENIZER_FOLDER_VARIABLE}")
     return os.path.join(folder, name)
 
+# The ids of several texts in one array, and the offsets between the texts.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 class _Memory:
     """The ids of the pieces met so far, in a hash table where a new piece displaces any other from its cell."""
@@ -60,7 +64,7 @@ class _Memory:
         self._ids.frombytes(ids.tobytes())
         return entries
 
-    def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ids_of(self, entries: np.ndarray) -> Encoded:
         """The ids of some entries in one array, and the offsets between them."""
         return _gathered(np.asarray(self._ids), np.asarray(self._id_offsets), entries)
 
@@ -69,6 +73,27 @@ class _Memory:
         return hash_spans(data, offsets[:-1], offsets[1:]) % np.uint64(len(self._cells))
 
 
+class PieceCache:
+    """Encodes texts piece by piece, so that a piece that was met before need not be encoded again."""
+
+    def __init__(self):
+        self._memory = _Memory()
+
+    def encode(self, texts: pa.Array, piece_offsets: Callable, encode_pieces: Callable) -> Encoded:
+        """Cut ``texts`` where ``piece_offsets`` says, and hand the new pieces to ``encode_pieces``."""
+        if len(self._memory) > REMEMBERED_PIECES:
+            self._memory = _Memory()
+        data, text_offsets = flat_bytes(texts)
+        cuts = piece_offsets(data, text_offsets)
+        codes, distinct = dense_codes(byte_strings(data, cuts))
+
+        entries = self._memory.find(distinct)
+        new_pieces = distinct.filter(entries == 0)
+        entries[entries == 0] = self._memory.add(new_pieces, *encode_pieces(new_pieces))
+        ids, offsets = _gathered(*self._memory.ids_of(entries), codes)
+        return ids, offsets[np.searchsorted(cuts, text_offsets)]
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
@@ -81,25 +106,15 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._memory = _Memory() if _splits_at_words(json.loads(definition)) else None
+        self._cache = PieceCache() if _splits_at_words(json.loads(definition)) else None
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts in one array, and the offsets between texts. Null counts as empty."""
-        if self._memory is None:
+        if self._cache is None:
             return self._encode_each(texts.fill_null(""))
-        if len(self._memory) > REMEMBERED_PIECES:
-            self._memory = _Memory()
-        data, text_offsets = flat_bytes(texts)
-        cuts = _piece_offsets(data, text_offsets)
-        codes, distinct = dense_codes(byte_strings(data, cuts))
-
-        entries = self._memory.find(distinct)
-        new_pieces = distinct.filter(entries == 0)
-        entries[entries == 0] = self._memory.add(new_pieces, *self._encode_pieces(new_pieces))
-        ids, offsets = _gathered(*self._memory.ids_of(entries), codes)
-        return ids, offsets[np.searchsorted(cuts, text_offsets)]
+        return self._cache.encode(texts, _piece_offsets, self._encode_pieces)
 
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_pieces(self, pieces: pa.Array) -> Encoded:
         """Pieces that start a word are cheaper to encode in runs. The sizes of the tokens then say where each ends."""
         data, offsets = flat_bytes(pieces)
         starts, seconds = offsets[:-1], np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
@@ -117,7 +132,7 @@ class Encoder:
             sizes[number] = len(token.content.encode())
         return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: pa.Array) -> Encoded:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
         ids, offsets = array("I"), array("q", [0])
         for start in range(0, len(strings), _PIECES_PER_CALL):
@@ -128,7 +143,7 @@ class Encoder:
         return np.asarray(ids), np.asarray(offsets)
 
 
-def _gathered(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gathered(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> Encoded:
     lengths = offsets[1:][chosen] - offsets[chosen]
     return values[ranges(offsets[chosen], lengths)], offsets_of(lengths)
 
