@@ -14,7 +14,7 @@ import numpy as np
 from feedsift.llm.arrays import offsets_of
 
 # A text gets a lane for each this many bytes. It has no bearing on the result.
-LANE_BYTES = 1_024
+LANE_BYTES = 512
 
 
 class Links(NamedTuple):

@@ -4,6 +4,9 @@ They apply one operator to a whole table and reduce its texts, lists and files t
 makes two runs easy to compare.
 """
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,9 +102,13 @@ def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each document's tokens under two tokenizers line up, and how usual those pairings are in the corpus."""
     documents = read_table(spark, sf_dir, "documents")
     tokenizers = TokenizerPair.read(tokenizer_path(TOKENIZER), tokenizer_path(SECOND_TOKENIZER))
-    scored = score_alignments(documents, tokenizers, count_links(documents, tokenizers), outputs=["groups"])
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return scored.withColumn("groups_sha256", digest).drop("groups")
+
+    def digests(groups: pa.Array) -> pa.Array:
+        written = (text.as_buffer() for text in groups)
+        return pa.array([hashlib.sha256(text).hexdigest() if text.size else "" for text in written], pa.string())
+
+    scored = score_alignments(documents, tokenizers, count_links(documents, tokenizers), ["groups"], condense=digests)
+    return scored.withColumnRenamed("groups", "groups_sha256")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

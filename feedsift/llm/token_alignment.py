@@ -22,14 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedsift.llm import lockstep
-from feedsift.llm.arrays import (
-    byte_strings,
-    dense_codes,
-    flat_bytes,
-    run_starts,
-    segment_sums,
-    small_batches,
-)
+from feedsift.llm.arrays import byte_strings, dense_codes, flat_bytes, run_starts, segment_sums, small_batches
 from feedsift.llm.rows import KEY_BYTES, document_key
 from feedsift.llm.token_bytes import TokenizerFile, Tokens
 from feedsift.plans.checkpoints import materialize, materialize_counted
@@ -37,7 +30,7 @@ from feedsift.plans.joins import broadcast_if_small
 
 # The counts of at most this many pairs of ids, at 17 bytes each, are broadcast. The others are joined.
 BROADCAST_PAIRS = 2_000_000
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 
 _SIZES = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long"}
 OUTPUTS = {
@@ -98,11 +91,13 @@ def score_alignments(
     link_counts: DataFrame,
     outputs: Sequence[str] = (),
     broadcast_pairs: int = BROADCAST_PAIRS,
+    condense: Callable[[pa.Array], pa.Array] | None = None,
 ) -> DataFrame:
     """Like :func:`align_tokens`, also saying how usual each row's links are under a result of :func:`count_links`.
 
     ``n_best`` counts the links whose pair ``is_best``, and ``count_sum`` adds up the links' counts.
-    A pair that ``link_counts`` lacks counts as 0.
+    A pair that ``link_counts`` lacks counts as 0. The ``outputs`` are several times larger than the
+    texts, so a caller that needs less can ``condense`` each to strings before it leaves its task.
 
     The most widespread pairs are broadcast. If there are more than ``broadcast_pairs``, the rest is
     joined, which cannot meet a hot key since all of those were broadcast.
@@ -117,12 +112,15 @@ def score_alignments(
         pairs, codes = aligned.pairs
         places = np.searchsorted(known, pairs)
         places[known[places] != pairs] = -1
-        return {
+        condensed = {name: condense(getattr(aligned, name)()) for name in outputs} if condense else {}
+        return condensed | {
             "n_best": segment_sums(is_best[places][codes], aligned.link_offsets),
             "count_sum": segment_sums(doc_counts[places][codes], aligned.link_offsets),
         }
 
     fields = _SIZES | {"n_best": "long", "count_sum": "long"} | _fields(outputs)
+    if condense:
+        fields |= dict.fromkeys(outputs, "string")
     texts = documents.select("doc_id", "text")
     if joined_up_to is None:
         return _per_document(texts, tokenizers, fields, looked_up)

@@ -1,6 +1,9 @@
 """Tokens as ranges of a text's bytes, for byte-level BPE and SentencePiece tokenizers alike."""
 
+import os
+from array import array
 from collections.abc import Iterable
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -56,6 +59,8 @@ class ByteLevelSpeller(Speller):
     """A byte-level tokenizer of the ``tokenizers`` library. The strings of special tokens are plain text to it."""
 
     def __init__(self, definition: bytes):
+        # Spark gives a task one core, and every further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._encoder = Encoder(definition.decode())
         tokenizer = self._encoder.tokenizer
         tokenizer.encode_special_tokens = True
@@ -89,13 +94,13 @@ class SentencePieceSpeller(Speller):
 
     def _encode_each(self, texts: pa.Array) -> Encoded:
         strings = pc.utf8_slice_codeunits(texts.cast(pa.large_string()), int(self._adds_space))
-        id_lists = pa.large_list(pa.uint32())
-        parts = [
-            pa.array(self._model.encode(strings[at : at + _PIECES_PER_CALL].to_pylist(), num_threads=1), id_lists)
-            for at in range(0, len(strings), _PIECES_PER_CALL)
-        ]
-        encoded = pa.concat_arrays(parts or [pa.array([], id_lists)])
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        ids, counts = array("I"), array("q")
+        for start in range(0, len(strings), _PIECES_PER_CALL):
+            some = strings[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoded = self._model.encode(some, num_threads=1)
+            ids.extend(chain.from_iterable(encoded))
+            counts.extend(map(len, encoded))
+        return np.asarray(ids), offsets_of(counts)
 
 
 class TokenizerFile(NamedTuple):
