@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.errors import FeedsiftError
-from feedsift.jobs import articles, maintenance, readers, reports, requests, searches
+from feedsift.jobs import articles, maintenance, readers, reports, requests, searches, serving
 from feedsift.operators.listings import MAX_LIMIT
 from feedsift.streaming import changes as change_streams
 from feedsift.streaming import requests as request_streams
@@ -41,9 +41,12 @@ JOBS: tuple[Job, ...] = (
     requests.export_results,
     requests.answer_typed_searches,
     requests.route_request_lines,
+    serving.store_corpus,
+    serving.refresh_corpus,
+    serving.serve_daily,
     maintenance.build_index,
     maintenance.update_index,
-    maintenance.order_articles,
+    maintenance.bucket_corpus,
     maintenance.index_missing_articles,
     maintenance.compact,
     readers.import_database,

@@ -11,7 +11,6 @@ from feedsift.operators.request_logs import with_facets
 from feedsift.search.conditions import Condition
 from feedsift.search.corpus import Corpus
 from feedsift.search.syntax import parse_keywords
-from feedsift.sources.tables import read_table
 
 
 def search(
@@ -34,18 +33,18 @@ def recently_read(
     spark: SparkSession, input_dir: str, status: str | None = None, feed: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """List the articles most recently marked read."""
-    latest = listings.recently_read(read_table(spark, input_dir, "articles"), status, feed, limit)
+    latest = Corpus.open(spark, input_dir).recently_read(status, feed, limit)
     return listings.listing(latest, with_read_date=True)
 
 
 def top_feeds(spark: SparkSession, input_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """List the largest feeds with their article and unread counts."""
-    return overview.top_feeds(read_table(spark, input_dir, "articles"), limit)
+    return overview.largest_feeds(Corpus.open(spark, input_dir).feed_totals(), limit)
 
 
 def corpus_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count all, read, unread and starred articles and the distinct feeds."""
-    return overview.corpus_stats(read_table(spark, input_dir, "articles"))
+    return overview.with_stats_record(overview.summed_totals(Corpus.open(spark, input_dir).feed_totals()))
 
 
 def one_request(spark: SparkSession, query_text: str, limit: int | None) -> DataFrame:
@@ -63,11 +62,10 @@ def ask(
     """Answer anything a client may type, directives included, as one row of ``answer`` text and ``records``."""
     request = with_facets(one_request(spark, query_text, limit))
     facets = request.first()
-    articles = read_table(spark, input_dir, "articles")
     if facets.search_mode in OVERVIEW_MODES:
-        return overview.answer_overviews(request, articles).select("answer", "records")
+        return overview.answer_overviews(request, Corpus.open(spark, input_dir).feed_totals()).select("answer", "records")
     if facets.search_mode == "recent":
-        page = listings.recently_read(articles, facets.status, facets.feed, limit)
+        page = Corpus.open(spark, input_dir).recently_read(facets.status, facets.feed, limit)
     else:
         corpus = Corpus.open(spark, input_dir, index_dir)
         page = corpus.search(parse_keywords(facets.keywords), facets.status, facets.feed, limit)

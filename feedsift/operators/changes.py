@@ -6,25 +6,33 @@ its key was deleted.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.plans.lookups import Reader, lookup
 from feedsift.plans.ranking import number_rows, running_max, top_per_group
 from feedsift.sources.store import Commit
+from feedsift.sources.tables import LAYOUTS
 
 _FOREVER = 2**63 - 1
 _VERSIONS_PER_BLOCK = 32
 
 
 class Merged(NamedTuple):
-    """What a merge did to a table: the rows it took out and the rows it put in."""
+    """What a merge did to a table: the ``keys`` that it changed, how many they are, and the rows it ``added``."""
 
-    removed: DataFrame
+    keys: DataFrame
+    key_count: int
     added: DataFrame
+    read_before: Reader
+
+    def removed(self) -> DataFrame:
+        """The rows that the merge took out, looked up by their keys."""
+        return lookup(self.read_before, self.keys)
 
 
 def log_name(table: str) -> str:
@@ -33,9 +41,9 @@ def log_name(table: str) -> str:
 
 
 def start_over(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
-    """Replace a table and forget the changes that were merged into it, so that they can be applied anew."""
+    """Replace a corpus table and forget the changes that were merged into it, so that they can be applied anew."""
     commit.forget(log_name(table))
-    return commit.replace(table, rows)
+    return commit.replace(table, rows, layout=LAYOUTS[table])
 
 
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
@@ -85,21 +93,31 @@ def join_versions(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def merge_changes(commit: Commit, table: str, key: str, changes: DataFrame) -> Merged:
-    """Apply the changes that are newer than what a stored table has seen of their keys."""
-    store = commit.store
-    current = store.read(table)
+def merge_changes(
+    commit: Commit, table: str, key: str, changes: DataFrame, rewritten: DataFrame | None = None
+) -> Merged:
+    """Apply the changes that are newer than what a stored table has seen of their keys.
+
+    Rows given as ``rewritten`` also replace the stored ones, unless a change does. They leave no
+    mark that could make a later change seem late.
+    """
+    before = commit.store.snapshot()
     winners = latest_changes(changes.select(key, "changed_at", "change_id", "change_kind"), key)
-    if log_name(table) in store.tables():
+    if log_name(table) in before:
         order = F.struct("changed_at", "change_id")
-        seen = store.read(log_name(table)).select(F.col(key).alias("seen_key"), order.alias("seen"))
+        seen = before.read(log_name(table)).select(F.col(key).alias("seen_key"), order.alias("seen"))
         winners = winners.join(seen, (F.col(key) == F.col("seen_key")) & (order <= F.col("seen")), "left_anti")
+    if rewritten is not None:
+        winners = winners.unionByName(rewritten.select(key).join(winners, key, "left_anti"), allowMissingColumns=True)
     applied = commit.append(log_name(table), winners)
 
     upserts = changes.where(F.col("change_kind") == "upsert").join(applied, "change_id", "left_semi")
-    rows = upserts.dropDuplicates(["change_id"]).select(*current.columns)
-    added = commit.upsert(table, rows, [key], keys_in=log_name(table))
-    return Merged(current.join(applied, key, "left_semi"), added)
+    rows = upserts.dropDuplicates(["change_id"]).select(*before.columns(table))
+    if rewritten is not None:
+        rows = rows.unionByName(rewritten.join(applied.where(F.col("change_id").isNull()), key, "left_semi"))
+    key_count = applied.count()
+    added = commit.upsert(table, rows, [key], log_name(table), key_count)
+    return Merged(applied.select(key), key_count, added, partial(before.read, table))
 
 
 def negated(counts: DataFrame, measures: Sequence[str]) -> DataFrame:

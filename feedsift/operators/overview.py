@@ -9,19 +9,32 @@ from feedsift.operators import filters
 from feedsift.operators.listings import DEFAULT_LIMIT, MAX_LIMIT, checked_limit, clamped_limit
 from feedsift.plans.ranking import top
 
+TOTALS = ("total_articles", "read_articles", "unread_articles", "starred_articles")
+
+
+def feed_totals(articles: DataFrame, *keys: str) -> DataFrame:
+    """The ``TOTALS`` of the articles that are not archived, for each ``feed_name`` and group of ``keys``.
+
+    Both overviews follow from these, so a corpus that keeps them current need not read its articles for either.
+    """
+    live = filters.is_live()
+    tests = [live, *[live & filters.has_status(status) for status in ("read", "unread", "starred")]]
+    return articles.groupBy(*keys, "feed_name").agg(*[F.count_if(test).alias(name) for name, test in zip(TOTALS, tests)])
+
 
 def feed_counts(articles: DataFrame) -> DataFrame:
     """Every named feed's number of articles and of unread ones, archived articles aside."""
-    return (
-        filters.with_named_feed(filters.live(articles))
-        .groupBy("feed_name")
-        .agg(F.count("*").alias("article_count"), F.count_if(filters.has_status("unread")).alias("unread_count"))
-    )
+    return _feed_counts(feed_totals(filters.live(articles)))
 
 
 def top_feeds(articles: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The largest feeds, numbered from 1 in ``feed_rank``."""
-    return top(feed_counts(articles), [F.desc("article_count"), "feed_name"], checked_limit(limit), "feed_rank")
+    return largest_feeds(feed_totals(filters.live(articles)), limit)
+
+
+def largest_feeds(totals: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The :func:`top_feeds` that follow from some :func:`feed_totals`."""
+    return top(_feed_counts(totals), [F.desc("article_count"), "feed_name"], checked_limit(limit), "feed_rank")
 
 
 def statistics(articles: DataFrame, *keys: str) -> DataFrame:
@@ -29,50 +42,61 @@ def statistics(articles: DataFrame, *keys: str) -> DataFrame:
 
     The empty feed name counts as a feed here, although the feed list leaves it out.
     """
-    live = filters.is_live()
-    tests = {"total_articles": live}
-    tests |= {f"{status}_articles": live & filters.has_status(status) for status in ("read", "unread", "starred")}
-    counts = [F.count_if(test).alias(name) for name, test in tests.items()]
-    per_feed = articles.groupBy(*keys, "feed_name").agg(*counts)
-    return per_feed.groupBy(*keys).agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tests],
+    return summed_totals(feed_totals(articles, *keys), *keys)
+
+
+def summed_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """The :func:`statistics` that follow from some :func:`feed_totals`."""
+    return totals.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TOTALS],
         F.count(F.when(F.col("total_articles") > 0, F.col("feed_name"))).alias("total_feeds"),
     )
 
 
 def corpus_stats(articles: DataFrame) -> DataFrame:
     """One row of :func:`statistics`, followed by the same as a result record."""
-    return statistics(filters.live(articles)).select("*", fields_of(display.stats_record()))
+    return with_stats_record(statistics(filters.live(articles)))
+
+
+def with_stats_record(stats: DataFrame) -> DataFrame:
+    """Add the fields of a result record to :func:`statistics`."""
+    return stats.select("*", fields_of(display.stats_record()))
 
 
 def overview_reports(articles: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Two rows of readable text: the numbered feed list, and the statistics."""
-    return _overviews(articles, limit).select(
+    return _overviews(feed_totals(filters.live(articles)), limit).select(
         F.col("search_mode").alias("report"), _report(F.lit("type:feeds")).alias("report_text")
     )
 
 
-def answer_overviews(facets: DataFrame, articles: DataFrame) -> DataFrame:
+def answer_overviews(facets: DataFrame, totals: DataFrame) -> DataFrame:
     """The feed-list and statistics requests among ``facets``, with their ``records`` and readable ``answer``.
 
-    Both overviews are computed once, at the greatest limit, and broadcast as two rows.
+    Both overviews are computed once from the :func:`feed_totals`, at the greatest limit, and broadcast as two rows.
     """
-    joined = facets.join(F.broadcast(_overviews(articles, MAX_LIMIT)), "search_mode")
+    joined = facets.join(F.broadcast(_overviews(totals, MAX_LIMIT)), "search_mode")
     cut = joined.withColumn("hits", F.slice("hits", 1, clamped_limit(F.col("result_limit"))))
     answer = _report(F.col("query_text"))
     return cut.select(*facets.columns, F.col("hits.record").alias("records"), answer.alias("answer"))
 
 
-def _overviews(articles: DataFrame, limit: int) -> DataFrame:
+def _feed_counts(totals: DataFrame) -> DataFrame:
+    named = filters.with_named_feed(totals).where(F.col("total_articles") > 0)
+    return named.selectExpr("feed_name", "total_articles as article_count", "unread_articles as unread_count")
+
+
+def _overviews(totals: DataFrame, limit: int) -> DataFrame:
     """One row per overview mode, with its ordered ``hits``: ``struct<entry, record>``."""
 
     def hit(entry: Column, record: Column) -> Column:
         return F.struct(entry.alias("entry"), record.alias("record")).alias("hit")
 
     ranked = F.sort_array(F.collect_list(F.struct("feed_rank", hit(display.feed_entry(), display.feed_record()))))
-    feeds = top_feeds(articles, limit).select(F.lit("feeds").alias("search_mode"), ranked["hit"].alias("hits"))
-    totals = F.array(hit(display.stats_report(), display.stats_record()))
-    return feeds.union(statistics(filters.live(articles)).select(F.lit("stats"), totals))
+    largest = largest_feeds(totals, limit)
+    feeds = largest.select(F.lit("feeds").alias("search_mode"), ranked["hit"].alias("hits"))
+    stats = F.array(hit(display.stats_report(), display.stats_record()))
+    return feeds.union(summed_totals(totals).select(F.lit("stats"), stats))
 
 
 def _report(label: Column) -> Column:

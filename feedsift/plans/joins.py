@@ -36,13 +36,21 @@ def salted_join(
     Unlike :func:`splittable`, this shuffles ``lookup`` only once, and goes by rows rather than bytes.
     It suits wide lookup rows that fan out to many narrow ones.
 
-    The ``HOT_KEYS`` most frequent keys are split by the hash of ``spread_by``. Every other key holds
-    less than one ``HOT_KEYS``-th of the rows and is joined as usual. ``many`` is read twice, so pass
-    a scan or a checkpoint. A known ``row_count`` that is too small for any hot key skips the count.
+    A known ``row_count`` that is too small for any hot key saves looking for them.
     """
     if row_count is not None and row_count <= ROWS_PER_SPLIT:
         return many.join(lookup, key, how)
+    salted, copied = with_salt(many, lookup, key, spread_by)
+    return salted.join(copied, [key, "salt"], how).drop("salt")
+
+
+def with_salt(many: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``salt`` to be joined on along with ``key``. It is 0 for every key that is not hot.
 
+    The ``HOT_KEYS`` most frequent keys are split by the hash of ``spread_by``, and their ``lookup``
+    rows are repeated for each part. Every other key holds less than one ``HOT_KEYS``-th of the rows.
+    ``many`` is read twice, so pass a scan or a checkpoint.
+    """
     hot = F.broadcast(
         many.groupBy(F.xxhash64(key).alias("hot_hash"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SPLIT).alias("splits"))
@@ -58,4 +66,4 @@ def salted_join(
     copied = lookup.join(hot, is_hot, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias("salt")
     )
-    return salted.join(copied, [key, "salt"], how).drop("salt")
+    return salted, copied

@@ -12,6 +12,9 @@ from feedsift.plans.checkpoints import materialize
 
 Order = Sequence[Column | str]
 
+# So few rows are sorted faster by one task than they are cut into ranges.
+ONE_TASK_ROWS = 100_000
+
 
 class Numbered(NamedTuple):
     """Numbered rows, and how many there are."""
@@ -55,6 +58,13 @@ def number_rows(rows: DataFrame, order: Order, number: str) -> Numbered:
     return Numbered(ordered.withColumn(number, F.col(number) + shift).drop("sort_partition"), starts[-1])
 
 
+def in_order(rows: DataFrame, order: Order, number: str, most_rows: int | None = None) -> DataFrame:
+    """The rows of :func:`number_rows`, in a single step if there are known to be at most a few."""
+    if most_rows is None or most_rows > ONE_TASK_ROWS:
+        return number_rows(rows, order, number).rows
+    return rows.repartition(1).sortWithinPartitions(*order).withColumn(number, F.monotonically_increasing_id())
+
+
 def running_max(rows: DataFrame, order: Order, number: str) -> DataFrame:
     """Replace ``number``, a null or a whole number from 0, by the greatest one so far in ``order``, or by -1.
 

@@ -49,8 +49,8 @@ def search_each_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def searchable_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that a keyword search can find at all."""
-    return Corpus.open(spark, data_dir).searchable().select(*_MATCH_COLUMNS)
+    """The articles that a keyword search can find at all, from tables that are bucketed for this join."""
+    return maintenance.bucket_corpus(spark, data_dir, scratch_folder(spark, "linked")).select(*_MATCH_COLUMNS)
 
 
 def match_term(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def match_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches of four kinds of search, looked up in a freshly built index instead of the text."""
     index_dir = scratch_folder(spark, "index")
-    maintenance.build_index(spark, data_dir, index_dir, text_only=True)
+    maintenance.build_index(spark, data_dir, index_dir)
     patterns = {
         "javascript NOT react": term("javascript") - term("react"),
         '"climate change"': CLIMATE_CHANGE,

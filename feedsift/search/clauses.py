@@ -88,6 +88,13 @@ def is_text_test(test: Column) -> Column:
     return test.startswith("{") | ~test.contains(":")
 
 
+def words_in(test: str) -> list[str]:
+    """The words and prefixes of a test; a tag or a group has none."""
+    if test.startswith("{"):
+        return Leaf(**json.loads(test)).words
+    return [] if ":" in test else test.split()
+
+
 def as_leaves(tests: DataFrame) -> DataFrame:
     """Spell each text ``test`` out as the fields of a leaf and its ``words``. Null ``fields`` stand for all."""
     described = F.when(F.col("test").startswith("{"), F.from_json("test", formulas.LEAF_TYPE))

@@ -1,25 +1,28 @@
-"""A corpus, and the searches that answer one request at a time."""
+"""A corpus, and the ways in which requests reach its articles."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import constant, fields_of
-from feedsift.operators import filters
-from feedsift.operators.listings import DEFAULT_LIMIT, checked_limit, newest_first
+from feedsift.operators import filters, listings, overview
+from feedsift.operators.listings import DEFAULT_LIMIT, MAX_LIMIT, checked_limit, latest_read_first, newest_first
 from feedsift.plans.checkpoints import materialize_measured
-from feedsift.plans.ranking import top, top_per_group
+from feedsift.plans.lookups import Selection, among
+from feedsift.plans.ranking import number_rows, top, top_per_group
+from feedsift.search import clauses, shelves
 from feedsift.search.conditions import Condition
 from feedsift.search.index import IndexedText
+from feedsift.search.matcher import Matcher, text_passes
+from feedsift.search.slots import article_tags, findable, status_tags
 from feedsift.search.snippets import snippet
 from feedsift.search.text import ScannedText, SearchableText
 from feedsift.sources.store import Store
 from feedsift.sources.tables import read_table
 
 
-@dataclass(frozen=True)
 class Corpus:
     """Articles, and the searchable text that they link to by ``search_id``.
 
@@ -27,18 +30,40 @@ class Corpus:
     Archived articles are never found.
     """
 
-    articles: DataFrame
-    text: SearchableText
-    index: Store | None = None
+    def __init__(self, articles: DataFrame, text: SearchableText | Callable[[], SearchableText]):
+        self.articles, self._text = articles, text
+
+    @cached_property
+    def text(self) -> SearchableText:
+        """The searchable text. It may be opened only now, since listings and fetches do without it."""
+        return self._text() if callable(self._text) else self._text
+
+    @staticmethod
+    def open(spark: SparkSession, folder: str, index_folder: str | None = None) -> "Corpus":
+        """The corpus in ``folder`` as it now stands, searched through the stored index in ``index_folder`` if given.
+
+        A served corpus has an index of its own, and is read only as far as each request needs.
+        """
+        from feedsift.search.served import ServedCorpus
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str, index_folder: str | None = None) -> "Corpus":
-        """The corpus in ``folder``, searched through the stored index in ``index_folder`` if given."""
-        articles = read_table(spark, folder, "articles")
         if index_folder:
-            index = Store(spark, index_folder)
-            return cls(articles, IndexedText(index), index)
-        return cls(articles, ScannedText(read_table(spark, folder, "search_docs", spread=True)))
+            return Corpus(read_table(spark, folder, "articles"), IndexedText(Store(spark, index_folder).snapshot()))
+        if shelves.is_served(snapshot := Store(spark, folder).snapshot()):
+            return ServedCorpus(snapshot)
+        articles = read_table(spark, folder, "articles")
+        return Corpus(articles, lambda: ScannedText(read_table(spark, folder, "search_docs", spread=True)))
+
+    def read_articles(self, only: Selection | None) -> DataFrame:
+        """The articles, or only some of them."""
+        return self.articles.where(only.condition) if only else self.articles
+
+    def feed_totals(self) -> DataFrame:
+        """Each feed's counts, from which the feed list and the statistics follow."""
+        return overview.feed_totals(filters.live(self.articles))
+
+    def recently_read(self, status: str | None = None, feed: str | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
+        """The articles most recently marked read, numbered from 1 in ``result_rank``."""
+        return listings.recently_read(self.articles, status, feed, limit)
 
     def searchable(self) -> DataFrame:
         """The articles that a keyword search can find at all."""
@@ -67,17 +92,56 @@ class Corpus:
     def with_snippets(self, page: DataFrame, condition: Condition) -> DataFrame:
         """Add ``matched_text`` to a result of :meth:`search`, whose limit bounds the ids that go to the scan."""
         page, (ids,) = materialize_measured(page.drop("html_zlib"), F.collect_set("search_id"))
-        bodies = self.text.docs.where(F.col("search_id").isin(sorted(ids))).select("search_id", "body")
+        bodies = self.text.read_docs(among("search_id", ids)).select("search_id", "body")
         excerpt = snippet(condition)["matched_text"].alias("matched_text")
         return bodies.join(F.broadcast(page), "search_id").select(*page.columns, excerpt)
 
     def whole_articles(self, page: DataFrame) -> DataFrame:
         """Look a result of :meth:`search` up again by its ids, so that only its own blobs are read."""
         ranks = dict(page.select("article_id", "result_rank").collect())
-        found = self.articles.where(F.col("article_id").isin(sorted(ranks)))
+        found = self.read_articles(among("article_id", ranks))
         return found.withColumn("result_rank", constant(ranks, "map<string, int>")[F.col("article_id")])
 
     def snippets(self, condition: Condition) -> DataFrame:
         """All matching articles with the columns of :func:`snippet`, made once per search row."""
         excerpts = self.text.matching_docs(condition).select("search_id", fields_of(snippet(condition)))
         return filters.live(self.articles).join(excerpts, "search_id")
+
+    def newest_hits(self, searches: DataFrame, shown: Column | None) -> DataFrame:
+        """``search_key, hits`` for those of some distinct searches that match: at least as many as each ``wanted``.
+
+        Each hit is an article's id, or else the value of ``shown``, an expression over its columns.
+        """
+        # Slots are numbered newest first, so a search's hits are its lowest matching ones.
+        tagged = findable(self.articles).select("article_id", "search_id", "published_epoch", article_tags())
+        slots = number_rows(tagged, newest_first(), "slot")
+        matcher = Matcher(text_passes(searches, self.text), slots)
+        matcher.add_formulas(searches)
+        newest = matcher.first_matches(searches, MAX_LIMIT).join(slots.rows, "slot")
+        return self._shown(newest, shown)
+
+    def latest_read(self, histories: DataFrame, shown: Column | None) -> DataFrame:
+        """Like :meth:`newest_hits`, for distinct requests for the reading history with a ``status`` and ``feed``."""
+        scope = ["status_tag", "feed_tag"]
+        tags = clauses.status_tag(F.col("status")), clauses.feed_tag(F.col("feed"))
+        scopes = histories.select("search_key", *[F.coalesce(tag, F.lit("")).alias(name) for tag, name in zip(tags, scope)])
+        in_scope = (
+            filters.in_history(filters.live(self.articles))
+            .withColumn("status_tag", F.explode(F.array(F.lit(""), *status_tags())))
+            .withColumn("feed_tag", F.explode(F.array(F.lit(""), clauses.feed_tag(F.col("feed_name")))))
+            .select(*scope, "read_epoch", "article_id")
+        )
+        latest = top_per_group(in_scope, scope, latest_read_first(), MAX_LIMIT, "result_rank")
+        return self._shown(latest.join(scopes, scope), shown)
+
+    def _shown(self, ranked: DataFrame, shown: Column | None) -> DataFrame:
+        ranked = ranked.select("search_key", "result_rank", "article_id")
+        if shown is None:
+            return hit_lists(ranked.withColumnRenamed("article_id", "hit"))
+        return hit_lists(ranked.join(self.articles.select("article_id", shown.alias("hit")), "article_id"))
+
+
+def hit_lists(ranked: DataFrame) -> DataFrame:
+    """Gather each search's ``hit`` values into an array ``hits``, by their ``result_rank``."""
+    in_order = F.sort_array(F.collect_list(F.struct("result_rank", "hit")))["hit"]
+    return ranked.groupBy("search_key").agg(in_order.alias("hits"))

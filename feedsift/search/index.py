@@ -1,40 +1,60 @@
 """The positional full-text index: building it, keeping it current and searching it.
 
-Each index file covers the search rows of one input split and is sorted by term. Building
-therefore needs no shuffle and no term can skew it, while Parquet's page statistics let a search
-read only its own terms from each file.
+Postings are stored in ranges of terms, so a rare word lies in one file. A common word runs over
+many, in the order of its *blocks*. A block is up to 1,024 neighbouring search ids whose newest
+articles came out on one day. The directory of the files' ranges and Parquet's page statistics then
+serve as skip lists: a common word is read only for the latest days, or only in the blocks in which
+a rarer word of the same search occurs.
 """
 
-from collections.abc import Mapping
-from functools import cached_property, reduce
-from operator import or_
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence, Set
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import bind, constant, fields_of
-from feedsift.operators.changes import adjusted_counts, log_name, merge_changes, negated, start_over
-from feedsift.plans.checkpoints import materialize, materialize_measured
+from feedsift.operators.changes import adjusted_counts, log_name, merge_changes, negated
+from feedsift.plans import lookups
+from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from feedsift.plans.grouping import explode_grouped
 from feedsift.plans.joins import broadcast_if_small, splittable
+from feedsift.plans.lookups import Selection, Spans, among, at_least, few_values, in_runs
 from feedsift.search import formulas
 from feedsift.search.conditions import PREFIX_MARK, Condition
 from feedsift.search.grams import prefixes_of
+from feedsift.search.horizons import LAST_DAY, UNDATED, Horizon
+from feedsift.search.needs import Need, needs_of, words_of
 from feedsift.search.positions import positions_among, stand_together
 from feedsift.search.text import SearchableText, all_tokens, field_tokens
-from feedsift.sources.store import Commit, Store
-
-# Up to this many words of a table of searches are also handed to the Parquet scan as a filter.
-PUSHED_WORDS = 200
-
+from feedsift.sources.layouts import Ranges
+from feedsift.sources.store import Commit, Snapshot, Store
+from feedsift.sources.tables import LAYOUTS as TABLE_LAYOUTS
+
+LAYOUTS = {
+    "postings": Ranges(["term", "block"], rows_per_file=4_194_304, rows_per_group=16_384, bloom_values=1_024),
+    "term_sizes": Ranges(["term"], rows_per_file=2_097_152, rows_per_group=8_192, bloom_values=4_096),
+}
+# A search goes by the places of its rarest words if at most one search row in this many holds them.
+RARITY = 16
+
+_ID_BITS, _BLOCKS_PER_DAY = 10, 2**40
+_POSTINGS_PER_ROW = 250
 _COUNTS = ("doc_count", "occurrence_count")
+# Among the sizes of the terms, this one stands for the number of search rows.
+_ALL_ROWS = ""
+_LAST_CHARACTER = chr(0x10FFFF)
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """One row per term, search row and field, with the term's ascending ``positions`` from 0."""
-    grouped = explode_grouped(field_tokens(docs, "search_id"), F.col("tokens"), "search_id", "field")
+    """One row per term, search row and field, with the term's ascending ``positions`` from 0 and the row's ``block``."""
+    block = F.col("day") * _BLOCKS_PER_DAY + F.pmod(F.shiftright("search_id", _ID_BITS), F.lit(_BLOCKS_PER_DAY))
+    fields = field_tokens(docs.withColumn("block", block), "search_id", "block")
+    grouped = explode_grouped(fields, F.col("tokens"), "search_id", "block", "field")
     return grouped.selectExpr(
-        "value as term", "search_id", "field", "size(indices) as term_count", "indices as positions"
+        "value as term", "search_id", "field", "size(indices) as term_count", "indices as positions", "block"
     )
 
 
@@ -57,8 +77,24 @@ def build_index(store: Store, docs: DataFrame) -> None:
     """Store the search rows and their postings in place of any earlier index in ``store``."""
     with store.commit() as commit:
         commit.forget("vocabulary")
-        start_over(commit, "search_docs", docs)
-        commit.replace("postings", postings(docs).sortWithinPartitions("term"))
+        commit.forget(log_name("search_docs"))
+        write_index(commit, docs)
+
+
+def write_index(commit: Commit, docs: DataFrame, days: DataFrame | None = None) -> None:
+    """Write the search rows, their postings and the number of postings of each term.
+
+    ``days`` has the ``day`` of each ``search_id``'s newest article. Without it, every row counts as new.
+    """
+    if days is None:
+        dated = _as_new(docs)
+    else:
+        days, count = materialize_counted(days)
+        dated = docs.join(broadcast_if_small(days, 64 * count), "search_id", "left").fillna({"day": UNDATED})
+    commit.replace("search_docs", dated, layout=TABLE_LAYOUTS["search_docs"])
+    # Finding the ranges takes a pass of its own, which is not to tokenize the text again.
+    written = commit.replace("postings", materialize(postings(dated)), layout=LAYOUTS["postings"])
+    commit.replace("term_sizes", _term_sizes(written, docs), layout=LAYOUTS["term_sizes"])
 
 
 def keep_vocabulary(store: Store) -> None:
@@ -67,13 +103,23 @@ def keep_vocabulary(store: Store) -> None:
         store.publish("vocabulary", term_counts(store.read("search_docs")))
 
 
-def update_index(commit: Commit, changes: DataFrame) -> None:
-    """Merge search-row changes into a stored index. Only the changed rows are tokenized or written."""
-    merged = merge_changes(commit, "search_docs", "search_id", changes)
-    fresh = postings(merged.added).sortWithinPartitions("term")
-    commit.upsert("postings", fresh, ["search_id"], keys_in=log_name("search_docs"))
+def update_index(commit: Commit, changes: DataFrame, days: DataFrame | None = None) -> None:
+    """Merge search-row changes into a stored index. Only the changed rows are tokenized or written.
+
+    Changed rows count as new. So do, from now on, the rows that ``days`` gives a later day than they
+    were indexed under, since a search of the latest days would otherwise pass them over.
+    """
+    outdated = None
+    if days is not None:
+        linked = lookups.lookup(partial(commit.store.read, "search_docs"), days.select("search_id"))
+        with_newest = linked.join(days.withColumnRenamed("day", "newest"), "search_id")
+        outdated = _as_new(with_newest.where("day < newest").drop("newest"))
+    merged = merge_changes(commit, "search_docs", "search_id", _as_new(changes), outdated)
+    expected = _POSTINGS_PER_ROW * merged.key_count
+    fresh = commit.upsert("postings", postings(merged.added), ["search_id"], log_name("search_docs"), expected)
+    commit.append("term_sizes", _term_sizes(fresh, merged.added), expected)
     if "vocabulary" in commit.store.tables():
-        gone = negated(term_counts(merged.removed), _COUNTS)
+        gone = negated(term_counts(merged.removed()), _COUNTS)
         commit.append("vocabulary", adjusted_counts([term_counts(merged.added), gone], _COUNTS))
 
 
@@ -82,22 +128,74 @@ def stored_vocabulary(store: Store) -> DataFrame:
     return adjusted_counts([store.read("vocabulary")], _COUNTS)
 
 
+class Reach(NamedTuple):
+    """The postings that some searches need: those of their ``words``, if known, since ``first_day``.
+
+    The ``followers`` among the words are needed only in ``blocks``. Where the only rows that can
+    match are known, they are the ``search_ids``.
+    """
+
+    first_day: int = UNDATED
+    words: Set[str] | None = None
+    followers: Set[str] = frozenset()
+    blocks: Set[int] = frozenset()
+    search_ids: Set[int] | None = None
+
+
 class IndexedText(SearchableText):
-    """Search rows that are looked up in a stored index, as it stood when this object was made.
+    """Search rows that are looked up in a stored index, as of one commit.
 
-    Matching reads only the postings. The text itself is needed for nothing but excerpts.
+    Matching reads only the postings. The text itself is needed for nothing but excerpts. With a
+    ``reach``, only the searches for which that was worked out are answered rightly.
     """
 
-    def __init__(self, store: Store):
-        self._read = store.snapshot()
-        self.postings = self._read("postings")
+    def __init__(self, snapshot: Snapshot, reach: Reach | None = None):
+        self._snapshot, self.reach = snapshot, reach
+        self._sizes: dict[str, int] = {}
 
     @cached_property
     def docs(self) -> DataFrame:
         """The indexed search rows."""
-        return self._read("search_docs")
+        return self.read_docs(None)
+
+    def read_docs(self, only: Selection | None) -> DataFrame:
+        return self._snapshot.read("search_docs", only).drop("day")
+
+    def for_searches(self, searches: DataFrame) -> "IndexedText":
+        return self if self.reach else self.narrowed(needs_of(searches))
+
+    def leads(self, needs: Sequence[Need]) -> list[tuple[int, set[str]]]:
+        """For each need, about how many postings its rarest words have, and those words."""
+        if unknown := (words_of(needs) | {_ALL_ROWS}) - self._sizes.keys():
+            stored = _spelled_as(self._snapshot.read("term_sizes", _terms(unknown)), unknown)
+            self._sizes |= dict.fromkeys(unknown, 0) | dict(stored.groupBy("term").sum("postings").collect())
+        chosen = [need.leads(self._sizes) for need in needs]
+        return [(sum(map(self._sizes.get, words)), words) for words in chosen]
+
+    def narrowed(self, needs: Sequence[Need] | None, horizon: Horizon = Horizon()) -> "IndexedText":
+        """This index as far as some searches need it for the articles since a horizon. None stands for any searches."""
+        if needs is None:
+            return IndexedText(self._snapshot, Reach(horizon.day))
+        reach, budget = Reach(horizon.day, words_of(needs)), lookups.FEW_KEYS / 2
+        rare_leads, common = set(), []
+        for (size, leads), need in sorted(zip(self.leads(needs), needs), key=lambda pair: pair[0][0]):
+            budget -= size * horizon.share
+            if budget >= 0 and size * RARITY <= self._sizes[_ALL_ROWS]:
+                rare_leads |= leads
+            else:
+                common.append(need)
+        page = LAYOUTS["postings"].rows_per_page
+        followers = {word for word in reach.words - rare_leads - words_of(common) if self._sizes[word] > page}
+        if followers or not common:
+            led = self._snapshot.read("postings", _terms(rare_leads).within(_since(horizon.day)))
+            if (places := few_values(led.select(F.struct("block", "search_id").alias("place")))) is not None:
+                blocks, ids = {place.block for place in places}, {place.search_id for place in places}
+                reach = reach._replace(followers=followers, blocks=blocks, search_ids=None if common else ids)
+        return IndexedText(self._snapshot, reach)
 
     def labelled(self, conditions: Mapping[str, Condition]) -> DataFrame:
+        if not self.reach:
+            return self.narrowed(list(map(Need.of_condition, conditions.values()))).labelled(conditions)
         leaves, programs = formulas.compile_conditions(conditions.values())
         # Where every leaf is one word, its first position in a field says all there is to know.
         positions = F.col("positions") if any(len(leaf.words) > 1 for leaf in leaves) else F.slice("positions", 1, 1)
@@ -127,7 +225,7 @@ class IndexedText(SearchableText):
         """Start each leaf from the postings of its rarest word, and check the rest on the stored positions."""
         leaves, (size,) = materialize_measured(leaves, F.expr("coalesce(sum(4 * octet_length(test) + 200), 0)"))
         uses = leaves.select("test", F.explode(F.array_distinct("words")).alias("term"))
-        found = self._postings_for(uses.select("term").distinct())
+        found = self._postings_for(uses.select("term"))
         frequencies = splittable(found.groupBy("term").count())
         by_test = uses.join(frequencies, "term", "left").groupBy("test")
         rarest = by_test.agg(F.min(F.struct("count", "term"))["term"].alias("term"))
@@ -152,20 +250,53 @@ class IndexedText(SearchableText):
 
     def _postings_for(self, words: DataFrame) -> DataFrame:
         """The postings of a table of words and prefixes, with the word or prefix as their ``term``."""
+        listed = self.reach.words if self.reach and self.reach.words is not None else few_values(words)
+        if listed is not None:
+            return materialize(_spelled_as(self._postings_of(set(listed)), listed))
         prefix_length = F.when(F.col("term").endswith(PREFIX_MARK), F.length("term") - 1)
-        measures = F.count("*"), F.sum(F.octet_length("term") + 50), F.collect_set(prefix_length)
-        words, (count, size, prefix_lengths) = materialize_measured(words, *measures)
-        stored = self._postings_of({word for (word,) in words.collect()}) if count <= PUSHED_WORDS else self.postings
-        spelling = F.explode(F.array("term", *prefixes_of("term", prefix_lengths)))
-        spelled = stored.select("search_id", "field", "positions", spelling.alias("term"))
-        return materialize(spelled.join(broadcast_if_small(words, size or 0), "term", "left_semi"))
-
-    def _postings_of(self, words: set[str]) -> DataFrame:
-        """The postings of some words and prefixes, by a filter that reaches the Parquet scan."""
-        prefixes = {word for word in words if word.endswith(PREFIX_MARK)}
-        tests = [F.col("term").isin(sorted(words - prefixes))]
-        tests += [F.col("term").startswith(word.removesuffix(PREFIX_MARK)) for word in sorted(prefixes)]
-        # Joining them in pairs keeps the expression shallow, however many prefixes there are.
-        while len(tests) > 1:
-            tests = [reduce(or_, tests[at : at + 2]) for at in range(0, len(tests), 2)]
-        return self.postings.where(tests[0])
+        measures = F.sum(F.octet_length("term") + 50), F.collect_set(prefix_length)
+        words, (size, prefix_lengths) = materialize_measured(words.distinct(), *measures)
+        spelled = _with_prefixes(self._postings_of(None), prefix_lengths)
+        return materialize(spelled.join(broadcast_if_small(words, size), "term", "left_semi"))
+
+    def _postings_of(self, words: Set[str] | None) -> DataFrame:
+        """The postings within reach of some words and prefixes, or of all terms."""
+        reach = self.reach or Reach()
+        wanted = _since(reach.first_day)
+        if words is not None:
+            followed = _terms(words & reach.followers).within(in_runs("block", reach.blocks))
+            wanted = _terms(words - reach.followers).within(wanted) | followed
+        return self._snapshot.read("postings", wanted).select("term", "search_id", "field", "positions")
+
+
+def _as_new(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("day", F.lit(LAST_DAY).cast("long"))
+
+
+def _term_sizes(written: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many ``postings`` each term has. They only guide lookups, so those of replaced rows are never taken off."""
+    all_rows = docs.select(F.lit(_ALL_ROWS), F.count("*"))
+    return written.groupBy("term").agg(F.count("*").alias("postings")).union(all_rows)
+
+
+def _since(day: int) -> Selection:
+    return at_least("block", day * _BLOCKS_PER_DAY)
+
+
+def _terms(words: Set[str]) -> Selection:
+    """The rows whose ``term`` is one of some words, or starts with one that is marked as a prefix."""
+    stems = sorted(word.removesuffix(PREFIX_MARK) for word in words if word.endswith(PREFIX_MARK))
+    whole = [word for word in words if not word.endswith(PREFIX_MARK)]
+    tests = [among("term", whole).condition, *[f"startswith(term, {lookups.literal(stem)})" for stem in stems]]
+    spans = Spans([*zip(whole, whole), *[(stem, stem + _LAST_CHARACTER) for stem in stems]])
+    return lookups.spanning("term", spans, lookups.any_of(tests))
+
+
+def _with_prefixes(rows: DataFrame, lengths: Iterable[int]) -> DataFrame:
+    return rows.withColumn("term", F.explode(F.array("term", *prefixes_of("term", sorted(lengths)))))
+
+
+def _spelled_as(rows: DataFrame, words: Iterable[str]) -> DataFrame:
+    """Rows that :func:`_terms` selected, once for each of the words and prefixes that their ``term`` answers to."""
+    lengths = {len(word) - 1 for word in words if word.endswith(PREFIX_MARK)}
+    return _with_prefixes(rows, lengths).where(among("term", words).condition) if lengths else rows

@@ -32,6 +32,9 @@ TIER_GROWTH = 32
 # A search that can match in more blocks than this is counted where the blocks lie.
 FEW_BLOCKS = 64
 
+# Slots may be numbered in several runs, each of which starts at a multiple of this.
+RUN_SLOTS = 2**40
+
 _LITERAL = ("test", "negated")
 _CLAUSE = ("clause_no", "required")
 
@@ -48,25 +51,31 @@ def text_passes(searches: DataFrame, text: SearchableText) -> DataFrame:
         tests = F.coalesce("formula.tests", tests)
     used = searches.select(F.explode_outer(tests).alias("test"))
     distinct = used.where(clauses.is_text_test(F.col("test"))).distinct()
-    return text.passes(clauses.as_leaves(distinct))
+    return text.for_searches(searches).passes(clauses.as_leaves(distinct))
 
 
 class Matcher:
     """The bitmaps of some text ``passes`` and of the tags of some ``slots``, ready for any searches that use them.
 
-    ``slots`` has each row's ``slot``, its ``search_id`` and an array of its ``tags``.
+    ``slots`` has each row's ``slot``, its ``search_id`` and an array of its ``tags``. These
+    are not looked at if their stored ``tag_bitmaps`` are given.
     """
 
-    def __init__(self, passes: DataFrame, slots: Numbered):
-        tagged = slots.rows.select("slot", F.explode("tags").alias("test")).dropna()
-        members = passes.join(slots.rows, "search_id").select("slot", "test").union(tagged)
+    def __init__(self, passes: DataFrame, slots: Numbered, tag_bitmaps: DataFrame | None = None):
+        members = passes.join(slots.rows, "search_id").select("slot", "test")
+        if tag_bitmaps is None:
+            members = members.union(slots.rows.select("slot", F.explode("tags")).dropna())
         # The slots of one task are scattered, so packing them before the shuffle would only widen the rows.
         by_bitmap = members.withColumn("block", bitmaps.block_of("slot")).repartition("test", "block")
         self._passing = materialize(by_bitmap.groupBy("test", "block").agg(bitmaps.pack("slot").alias("bits")))
+        if tag_bitmaps is not None:
+            self._passing = self._passing.unionByName(tag_bitmaps)
         self._slot_count = slots.total
 
     def add_formulas(self, searches: DataFrame) -> None:
         """Evaluate the nested searches, whatever their depth, so that clauses can name them as tests."""
+        if "formula" not in searches.columns:
+            return
         nested = searches.select("formula.*").dropna().dropDuplicates(["name"])
         by_block = (
             nested.select("name", F.posexplode("tests").alias("number", "test"))
@@ -101,7 +110,7 @@ class Matcher:
         pending, hits = searches.select("search_key", "wanted", "clauses", F.lit(0).alias("found")), []
         block_count = -(-self._slot_count // bitmaps.BLOCK_SIZE)
         for start, stop in _tiers(block_count):
-            hits.append(_first_slots(self.matches(pending, (start, stop)), most_wanted))
+            hits.append(_first_slots(self.matches(pending, (start, stop)), ["search_key"], most_wanted).drop("wanted"))
             if stop < block_count:
                 hits[-1] = materialize(hits[-1])
                 pending, unfilled = materialize_counted(_unfilled(pending, hits[-1]))
@@ -109,6 +118,12 @@ class Matcher:
                     break
         return reduce(DataFrame.unionByName, hits)
 
+    def first_of_each_run(self, searches: DataFrame, most_wanted: int) -> DataFrame:
+        """``search_key, wanted, slot`` for as many of a search's lowest matching slots as it wants, from every run."""
+        matches = self.matches(searches.select("search_key", "wanted", "clauses", F.lit(0).alias("found")))
+        by_run = matches.withColumn("run", F.expr(f"block div {RUN_SLOTS // bitmaps.BLOCK_SIZE}"))
+        return _first_slots(by_run, ["search_key", "run"], most_wanted).drop("result_rank")
+
     def counts(self, searches: DataFrame) -> DataFrame:
         """``search_key, match_count`` for at least the searches with a match, shuffling few rows for each.
 
@@ -216,17 +231,17 @@ def _tiers(block_count: int) -> Iterator[tuple[int, int]]:
     yield start, block_count
 
 
-def _first_slots(matches: DataFrame, most_wanted: int) -> DataFrame:
+def _first_slots(matches: DataFrame, group: list[str], most_wanted: int) -> DataFrame:
     """Unpack only as many bitmaps as each search needs, ranking on from the hits already ``found``."""
-    earlier = Window.partitionBy("search_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        top_per_group(matches, ["search_key"], ["block"], most_wanted, "block_rank")
+        top_per_group(matches, group, ["block"], most_wanted, "block_rank")
         .withColumn("before", F.coalesce(F.sum("match_count").over(earlier), F.lit(0)))
         .where("found + before < wanted")
         .select("*", F.posexplode(bitmaps.members("block", "bits")).alias("index", "slot"))
         .withColumn("result_rank", F.expr("int(found + before + index + 1)"))
         .where("result_rank <= wanted")
-        .select("search_key", "result_rank", "slot")
+        .select("search_key", "wanted", "result_rank", "slot")
     )
 
 

@@ -4,60 +4,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.operators import filters
-from feedsift.operators.listings import newest_first
-from feedsift.plans.ranking import Numbered, number_rows
 from feedsift.search import clauses
-from feedsift.sources.store import Store
 
 LIVE_TAG = "is:live"
 HISTORY_TAG = "is:in_history"
 
-_ORDER = "article_order"
-_CHECKSUM = "article_order_checksum"
-
 
 def status_tags() -> list[Column]:
     """For each status, its tag if the article has that status, and null otherwise."""
     return [F.when(filters.has_status(name), clauses.STATUS_TAG + name) for name in filters.STATUS_FLAGS]
 
 
-def article_tags() -> Column:
-    """All ``tags`` of an article, with nulls among them."""
-    return F.array(
-        clauses.feed_tag(F.col("feed_name")),
-        *status_tags(),
-        F.when(filters.is_live(), LIVE_TAG),
-        F.when(filters.is_in_history(), HISTORY_TAG),
-    ).alias("tags")
-
-
-def newest_first_slots(articles: DataFrame, index: Store | None = None) -> Numbered:
-    """The articles that keywords can find, numbered from the newest.
+def filter_tags() -> list[Column]:
+    """The tags by which a request can filter: the article's feed and statuses, with nulls among them."""
+    return [clauses.feed_tag(F.col("feed_name")), *status_tags()]
 
-    The order stored with ``index`` is used as long as a checksum shows that these articles have
-    not changed. That takes one scan of a few narrow columns instead of a sort.
-    """
-    findable = _findable(articles)
-    if index and _ORDER in index.tables():
-        order, checksum = index.read_together(_ORDER, _CHECKSUM)
-        stored, current = checksum.union(_checksum(findable)).collect()
-        if stored == current:
-            return Numbered(order, stored.total)
-    return number_rows(findable, newest_first(), "slot")
 
-
-def store_order(index: Store, articles: DataFrame) -> DataFrame:
-    """Keep the order of ``articles`` with an index, and return it."""
-    with index.commit() as commit:
-        order = commit.replace(_ORDER, newest_first_slots(articles).rows)
-        commit.replace(_CHECKSUM, _checksum(order.drop("slot")))
-    return order
-
-
-def _findable(articles: DataFrame) -> DataFrame:
-    linked = filters.live(articles).where(F.col("search_id").isNotNull())
-    return linked.select("article_id", "search_id", "published_epoch", article_tags())
+def article_tags() -> Column:
+    """All ``tags`` of an article, with nulls among them."""
+    states = F.when(filters.is_live(), LIVE_TAG), F.when(filters.is_in_history(), HISTORY_TAG)
+    return F.array(*filter_tags(), *states).alias("tags")
 
 
-def _checksum(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.count("*").alias("total"), F.bit_xor(F.xxhash64(*rows.columns)).alias("checksum"))
+def findable(articles: DataFrame) -> DataFrame:
+    """The articles that keywords may find: those that are not archived and have a link."""
+    return filters.live(articles).where(F.col("search_id").isNotNull())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import bind, constant
 from feedsift.functions.tokens import may_hold, tokens
+from feedsift.plans.lookups import Selection
 from feedsift.search import formulas, grams
 from feedsift.search.conditions import PREFIX_MARK, Condition, Leaf
 from feedsift.search.positions import positions_in, stand_together
@@ -31,6 +32,14 @@ class SearchableText(ABC):
         """The whole search rows that meet ``condition``."""
         return self.docs.join(self.matching(condition), "search_id", "left_semi")
 
+    def read_docs(self, only: Selection) -> DataFrame:
+        """Some of the search rows."""
+        return self.docs.where(only.condition)
+
+    def for_searches(self, searches: DataFrame) -> "SearchableText":
+        """This text, less any parts of it that cannot matter to a table of searches."""
+        return self
+
     @abstractmethod
     def labelled(self, conditions: Mapping[str, Condition]) -> DataFrame:
         """Test several conditions in one pass: a row's id and ``label`` for each one that it meets."""

@@ -23,12 +23,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's absolute path, with its scheme."""
+        return self._system.makeQualified(self._locate("")).toString()
+
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob."""
+        return len(self._system.listStatus(self._locate(""), self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._system.exists(self._locate(name))

@@ -8,17 +8,18 @@ ever overwritten or deleted. A store takes one writer at a time, and any number
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from feedsift.errors import MissingTableError
+from feedsift.plans.lookups import Selection
 from feedsift.sources.files import Folder
+from feedsift.sources.layouts import Buckets, Layout, Ranges, files_in_range, saved_layout
 
 
 @dataclass
@@ -31,6 +32,11 @@ class _Table:
     upserts: list[int] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     keys_in: str | None = None
+    layout: Layout | None = None
+
+    def __post_init__(self):
+        if isinstance(self.layout, dict):
+            self.layout = saved_layout(self.layout)
 
 
 class Progress(NamedTuple):
@@ -45,12 +51,67 @@ class _Manifest:
     number: int = 0
     tables: dict[str, _Table] = field(default_factory=dict)
     progress: Progress = Progress()
+    notes: dict = field(default_factory=dict)
 
 
 def _marker(number: int, stage: str) -> str:
     return f"_commits/{number:010}.{stage}"
 
 
+def _dataset(path: str, name: str, number: int) -> str:
+    return f"{path}/{name}/commit={number}"
+
+
+class Snapshot:
+    """A store's tables as of one commit, whatever is committed later."""
+
+    def __init__(self, spark: SparkSession, path: str, manifest: _Manifest):
+        self.spark, self.path = spark, path
+        self.number, self.notes, self._tables = manifest.number, manifest.notes, manifest.tables
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def columns(self, name: str) -> list[str]:
+        """A table's column names."""
+        return StructType.fromJson(self._table(name).schema).names
+
+    def commits(self, name: str) -> list[int]:
+        """The commits that wrote a table's datasets."""
+        return self._table(name).commits
+
+    def read(self, name: str, only: Selection | None = None) -> DataFrame:
+        """A table's rows, or ``only`` some. Files that its layout rules out are then not even listed."""
+        table = self._table(name)
+        schema, layout = StructType.fromJson(table.schema), table.layout
+        paths = [_dataset(self.path, name, number) for number in table.commits]
+        if only and isinstance(layout, Ranges) and list(layout.key[: len(only.columns)]) == list(only.columns):
+            paths = [file for path in paths for file in files_in_range(self.spark, path, only.may_hold)]
+        if isinstance(layout, Buckets) and len(paths) == 1:
+            rows = layout.read(self.spark, paths[0], schema)
+        else:
+            rows = self._load(name, paths, schema, table.file_format)
+        if only:
+            rows = rows.where(only.condition)
+        if table.upserts:
+            key_paths = [_dataset(self.path, table.keys_in, number) for number in table.upserts]
+            keys = self._load(table.keys_in, key_paths, StructType([schema[column] for column in table.key]), "parquet")
+            replaced = [rows[column] == keys[column] for column in table.key]
+            rows = rows.join(keys, [*replaced, rows["commit"] < keys["commit"]], "left_anti")
+        return rows.drop("commit")
+
+    def _table(self, name: str) -> _Table:
+        if name not in self._tables:
+            raise MissingTableError(name, self.path)
+        return self._tables[name]
+
+    def _load(self, name: str, paths: list[str], schema: StructType, file_format: str) -> DataFrame:
+        with_commit = StructType(list(schema)).add("commit", LongType())
+        if not paths:
+            return self.spark.createDataFrame([], with_commit).limit(0)
+        return self.spark.read.load(paths, format=file_format, schema=with_commit, basePath=f"{self.path}/{name}")
+
+
 class Store:
     """A folder of named tables. Every read sees the latest complete commit."""
 
@@ -67,21 +128,21 @@ class Store:
         """How far a stream has been committed here."""
         return self._manifest().progress
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. The frame is unaffected by later commits."""
-        return self._read(self._manifest(), name)
+    def read(self, name: str, only: Selection | None = None) -> DataFrame:
+        """The current rows of a table, or ``only`` some. The frame is unaffected by later commits."""
+        return self.snapshot().read(name, only)
 
-    def snapshot(self) -> Callable[[str], DataFrame]:
-        """A function that reads tables as of the latest commit now, whenever it is called."""
-        return partial(self._read, self._manifest())
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """The tables as of the latest commit, or of an earlier one whose folders are still there."""
+        return Snapshot(self.spark, self.path, self._manifest(number))
 
     def read_together(self, *names: str) -> list[DataFrame]:
         """Several tables as of the same commit."""
-        return list(map(self.snapshot(), names))
+        return list(map(self.snapshot().read, names))
 
     def folders(self, name: str) -> list[str]:
         """The datasets that hold a table's rows, for tools that read files."""
-        return [self._dataset(name, number) for number in self._table(self._manifest(), name).commits]
+        return [_dataset(self.path, name, number) for number in self.snapshot().commits(name)]
 
     def unused_folders(self) -> list[str]:
         """Datasets of earlier commits that no table needs, for the storage's retention to remove."""
@@ -96,7 +157,7 @@ class Store:
             for entry in self._folder.names(name)
             if entry.startswith("commit=")
         ]
-        return [self._dataset(*part) for part in written if part not in used and part[1] < manifest.number]
+        return [_dataset(self.path, *part) for part in written if part not in used and part[1] < manifest.number]
 
     @contextmanager
     def commit(self, batch: int | None = None) -> Iterator["Commit"]:
@@ -107,11 +168,11 @@ class Store:
         manifest = self._manifest()
         number = self._last_started() + 1
         self._folder.create_text(_marker(number, "started"), "")
-        yield Commit(self, number, manifest.tables)
+        yield Commit(self, number, manifest)
         if self._manifest().number != manifest.number:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run this one again")
         progress = manifest.progress if batch is None else Progress(batch, manifest.progress.batch_count + 1)
-        updated = _Manifest(number, manifest.tables, progress)
+        updated = _Manifest(number, manifest.tables, progress, manifest.notes)
         self._folder.create_text(_marker(number, "draft"), json.dumps(asdict(updated)))
         self._folder.rename(_marker(number, "draft"), _marker(number, "json"))
 
@@ -123,13 +184,14 @@ class Store:
     def compact(self) -> None:
         """Rewrite every table that has several datasets as one, so that reads need no merging.
 
-        Each file is sorted by the table's first column, by which its rows are looked up.
+        A table keeps its layout. Without one, each file is sorted by the first column.
         """
         with self.commit() as commit:
             for name, table in self._manifest().tables.items():
                 if len(table.commits) > 1:
                     rows = self.read(name)
-                    commit.replace(name, rows.sortWithinPartitions(rows.columns[0]), table.file_format)
+                    in_order = rows if table.layout else rows.sortWithinPartitions(rows.columns[0])
+                    commit.replace(name, in_order, table.file_format, table.layout)
 
     def _last_started(self) -> int:
         """Commits are numbered without gaps, so the last is found without listing them all."""
@@ -142,8 +204,8 @@ class Store:
             bound *= 2
         return bisect_left(range(1, bound), True, key=is_free)
 
-    def _manifest(self) -> _Manifest:
-        newest_first = (_marker(number, "json") for number in range(self._last_started(), 0, -1))
+    def _manifest(self, up_to: int | None = None) -> _Manifest:
+        newest_first = (_marker(number, "json") for number in range(up_to or self._last_started(), 0, -1))
         latest = next(filter(self._folder.holds, newest_first), None)
         if latest is None:
             return _Manifest()
@@ -151,57 +213,41 @@ class Store:
         tables = {name: _Table(**table) for name, table in saved["tables"].items()}
         # Older manifests list every applied batch instead.
         progress = saved.get("progress") or (max(saved["batches"], default=-1), len(saved["batches"]))
-        return _Manifest(saved["number"], tables, Progress(*progress))
-
-    def _table(self, manifest: _Manifest, name: str) -> _Table:
-        if name not in manifest.tables:
-            raise MissingTableError(name, self.path)
-        return manifest.tables[name]
-
-    def _read(self, manifest: _Manifest, name: str) -> DataFrame:
-        table = self._table(manifest, name)
-        schema = StructType.fromJson(table.schema)
-        rows = self._load(name, table.commits, schema, table.file_format)
-        if table.upserts:
-            key_schema = StructType([schema[column] for column in table.key])
-            keys = self._load(table.keys_in, table.upserts, key_schema, "parquet")
-            replaced = [rows[column] == keys[column] for column in table.key]
-            rows = rows.join(keys, [*replaced, rows["commit"] < keys["commit"]], "left_anti")
-        return rows.drop("commit")
-
-    def _dataset(self, name: str, number: int) -> str:
-        return f"{self.path}/{name}/commit={number}"
-
-    def _load(self, name: str, commits: Sequence[int], schema: StructType, file_format: str) -> DataFrame:
-        return self.spark.read.load(
-            [self._dataset(name, number) for number in commits],
-            format=file_format,
-            schema=StructType(list(schema)).add("commit", LongType()),
-            basePath=f"{self.path}/{name}",
-        )
+        return _Manifest(saved["number"], tables, Progress(*progress), saved.get("notes", {}))
 
 
 class Commit:
-    """The writes of one commit, at most one per table. Each returns its rows as read back."""
+    """The writes of one commit, at most one per table. Each returns its rows as read back.
 
-    def __init__(self, store: Store, number: int, tables: dict[str, _Table]):
-        self.store = store
-        self._number = number
-        self._tables = tables
+    Different tables may be written from different threads. ``notes`` holds a few facts, as JSON
+    values, that are committed with the tables and carried over to later commits.
+    """
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the whole table."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), file_format)
+    def __init__(self, store: Store, number: int, manifest: _Manifest):
+        self.store, self.number, self.notes = store, number, manifest.notes
+        self._tables = manifest.tables
+
+    def replace(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", layout: Layout | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table. Rows that are added later get the same ``layout``."""
+        self._tables[name] = _Table(rows.schema.jsonValue(), file_format, layout=layout)
         return self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, which is created if need be."""
+    def append(self, name: str, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
+        """Add ``rows`` to a table, which is created if need be. An estimate of their number can save a pass."""
         table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), "parquet"))
-        rows.write.save(self.store._dataset(name, self._number), table.file_format, ignoreNullFields=False)
-        table.commits.append(self._number)
-        return self.store._load(name, [self._number], rows.schema, table.file_format).drop("commit")
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], keys_in: str | None = None) -> DataFrame:
+        path = _dataset(self.store.path, name, self.number)
+        if table.layout:
+            table.layout.write(rows, path, expected_rows)
+        else:
+            rows.write.save(path, table.file_format, ignoreNullFields=False)
+        table.commits.append(self.number)
+        return self.store.spark.read.load(path, table.file_format, rows.schema)
+
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], keys_in: str | None = None, expected_rows: int | None = None
+    ) -> DataFrame:
         """Add ``rows`` in place of the older rows with their keys, without rewriting the table.
 
         With ``keys_in``, the replaced keys are those that this commit writes to that other table,
@@ -209,8 +255,8 @@ class Commit:
         """
         if table := self._tables.get(name):
             table.key, table.keys_in = list(key), keys_in or name
-            table.upserts.append(self._number)
-        return self.append(name, rows)
+            table.upserts.append(self.number)
+        return self.append(name, rows, expected_rows)
 
     def forget(self, name: str) -> None:
         """Take a table, if there is one, out of the store. Its files stay where they are."""

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.errors import MissingColumnError
+from feedsift.plans.lookups import Selection
 from feedsift.sources.files import Folder
+from feedsift.sources.layouts import Ranges
 from feedsift.sources.store import Store
 
 SEARCH_FIELDS = ("title", "author", "feed_name", "body")
@@ -52,6 +54,12 @@ TABLES = {
     "reader_dbs": {"db_id": "bigint", "reader_id": "bigint", "taken_at": "timestamp", "db_file": "binary"},
 }
 
+# How the corpus tables are stored. Their row groups are small because a lookup may read one for a single row.
+LAYOUTS = {
+    "articles": Ranges(["article_id"], rows_per_file=16_384, rows_per_group=128, bloom_values=128),
+    "search_docs": Ranges(["search_id"], rows_per_file=32_768, rows_per_group=256, bloom_values=256),
+}
+
 
 def schema_of(name: str) -> str:
     """The declared schema of an input table, as DDL."""
@@ -66,9 +74,13 @@ def files_of(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{name}/{{{','.join(datasets)}}}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, only: Selection | None = None, *, spread: bool = False
+) -> DataFrame:
     """Read the declared columns of ``<folder>/<name>.parquet``, or of that table in a job's output.
 
+    With ``only``, as little is read as the table's layout allows for those rows.
+
     Ask for ``spread`` before costly work per row: a table with too few splits to keep the cluster
     busy is then repartitioned by its id. A large table is never shuffled for this.
     """
@@ -76,8 +88,9 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     if Folder(spark, folder).holds(f"{name}.parquet"):
         rows = spark.read.parquet(f"{folder}/{name}.parquet")
         splits = rows.rdd.getNumPartitions() if spread else None
+        rows = rows.where(only.condition) if only else rows
     else:
-        rows = Store(spark, folder).read(name)
+        rows = Store(spark, folder).read(name, only)
         splits = None
 
     missing = [column for column in columns if column not in rows.columns]

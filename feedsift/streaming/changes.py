@@ -22,7 +22,7 @@ def stream_feed_counts(spark: SparkSession, arrivals: Arrivals, corpus_dir: str,
 
     def recount(commit: Commit, changes: DataFrame) -> None:
         merged = merge_changes(commit, "counted_articles", "article_id", changes)
-        gone = negated(feed_counts(merged.removed), _FEED_COUNTS)
+        gone = negated(feed_counts(merged.removed()), _FEED_COUNTS)
         parts = [store.read("feed_counts"), feed_counts(merged.added), gone]
         commit.replace("feed_counts", adjusted_counts(parts, _FEED_COUNTS))
 

@@ -1,4 +1,10 @@
-"""Streams of requests. Each is answered or counted once, however late or often it arrives."""
+"""Streams of requests. Each is answered or counted once, however late or often it arrives.
+
+Give them a served corpus as ``corpus_dir``: each batch then reads only what its requests need, from
+the latest refresh.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +38,7 @@ def stream_fetches(spark: SparkSession, arrivals: Arrivals, corpus_dir: str, out
     """Answer arriving fetch requests into ``answers``, each with the article's document or an error."""
 
     def answer(commit: Commit, requests: DataFrame) -> None:
-        articles = read_table(spark, corpus_dir, "articles", spread=True)
+        articles = partial(read_table, spark, corpus_dir, "articles", spread=True)
         commit.append("answers", answer_fetches(requests.drop("received_at"), articles))
 
     store = Store(spark, output_dir)

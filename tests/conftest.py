@@ -30,6 +30,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.maxMetadataStringLength", 1000)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # Vectored reads would pass by the file system's count of the bytes read.
+        .config("spark.hadoop.parquet.hadoop.vectored.io.enabled", False)
         # No result may depend on the session's time zone, so the tests run far from UTC.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .getOrCreate()
@@ -84,3 +87,19 @@ def checkpointed_plans(spark, monkeypatch):
 
     monkeypatch.setattr(frame, "checkpoint", record)
     return plans
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """Keep Spark from broadcasting or merging small partitions, and let it see skew in a few kilobytes."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

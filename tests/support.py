@@ -1,7 +1,9 @@
 """Writing small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -9,10 +11,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from feedsift.search import horizons, index, shelves
 from feedsift.sources.store import Commit
-from feedsift.sources.tables import TABLES
+from feedsift.sources.tables import LAYOUTS, TABLES
 
 _PHRASES = pa.list_(pa.string())
 _CLAUSES = pa.list_(pa.struct([("all_of", _PHRASES), ("none_of", _PHRASES)]))
@@ -97,6 +101,53 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How much Spark reads from files, checkpoints and read-ahead included, while ``work`` runs."""
+
+    def so_far() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
+def metric_total(result: DataFrame, metric: str) -> int:
+    """Run a query, and add up one metric over all its operators."""
+    result.collect()
+    total, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.metrics().contains(metric):
+            total += node.metrics().apply(metric).value()
+        pending += map(node.children().apply, range(node.children().size()))
+    return total
+
+
+def stored_files(store_dir: str | Path, table: str) -> list[Path]:
+    return list(Path(store_dir, table).rglob("*.parquet"))
+
+
+def stored_bytes(store_dir: str | Path, table: str = "") -> int:
+    return sum(file.stat().st_size for file in stored_files(store_dir, table))
+
+
+@contextmanager
+def small_layouts(shrink: int = 256) -> Iterator[None]:
+    """Have a few thousand articles stored in many files and with several horizons, as millions would be."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(horizons, "FIRST_HORIZON", 150)
+        patch.setattr(horizons, "HORIZON_GROWTH", 8)
+        for layouts in (LAYOUTS, index.LAYOUTS, shelves.LAYOUTS):
+            for name, layout in layouts.items():
+                patch.setitem(layouts, name, replace(layout, rows_per_file=max(layout.rows_per_file // shrink, 1_024)))
+        yield
+
+
 class Stopped(Exception):
     """Stands for a run that is killed."""
 
@@ -105,8 +156,8 @@ def stop_after_writing(monkeypatch, table: str) -> None:
     """Make commits fail once ``table`` has been written."""
     append = Commit.append
 
-    def append_then_stop(commit, name, rows):
-        written = append(commit, name, rows)
+    def append_then_stop(commit, name, *rows):
+        written = append(commit, name, *rows)
         if name == table:
             raise Stopped
         return written
@@ -115,4 +166,4 @@ def stop_after_writing(monkeypatch, table: str) -> None:
 
 
 def printable(postings: DataFrame) -> DataFrame:
-    return postings.selectExpr("* except (positions)", "array_join(cast(positions as array<string>), ',')")
+    return postings.drop("block").selectExpr("* except (positions)", "array_join(cast(positions as array<string>), ',')")

@@ -12,14 +12,15 @@ from feedsift.errors import InvalidRequestError, SearchSyntaxError
 from feedsift.functions import bitmaps
 from feedsift.jobs.maintenance import build_index
 from feedsift.jobs.searches import one_request
+from feedsift.jobs.serving import store_corpus
 from feedsift.operators.answers import answer_typed_searches
-from feedsift.plans import joins
+from feedsift.plans import joins, lookups
 from feedsift.plans.ranking import Numbered
-from feedsift.search import clauses, grams, index, matcher
+from feedsift.search import clauses, grams, matcher, needs
 from feedsift.search.text import ScannedText
 from tests import brute_force
 from tests.odd_rows import article
-from tests.support import assert_same_rows, column, write_tables
+from tests.support import assert_same_rows, column, small_layouts, write_tables
 
 WORDS = ["ant", "ants", "bee", "Bée", "cat", "dog", "eel", "fox", "gnu", "hen"]
 GROUPINGS = ["{}", "({})", "({})", "content : ({})"]
@@ -63,7 +64,7 @@ def generated(tmp_path_factory):
             author=random_text(rng, 2),
             feed_name=rng.choice(["cat", "Other", None]),
             body=random_text(rng, 30),
-            published_epoch=rng.choice([None, *map(float, range(50))]),
+            published_epoch=rng.choice([None, *map(float, range(0, 50 * 40_000, 40_000))]),
             starred_flag=rng.choice([0, 0, 1]),
         )
         for number in range(2500)
@@ -81,11 +82,15 @@ def full_text(generated):
     return brute_force.FullTextTable(generated.rows("search_docs"))
 
 
-@pytest.fixture(scope="module", params=["scan", "index"])
+@pytest.fixture(scope="module", params=["scan", "index", "served"])
 def corpus(request, spark, generated, tmp_path_factory):
     if request.param == "scan":
         return Corpus.open(spark, generated.path)
     index_dir = str(tmp_path_factory.mktemp("index"))
+    if request.param == "served":
+        with small_layouts():
+            store_corpus(spark, generated.path, index_dir)
+        return Corpus.open(spark, index_dir)
     build_index(spark, generated.path, index_dir)
     return Corpus.open(spark, generated.path, index_dir)
 
@@ -105,7 +110,8 @@ def test_single_searches_agree_with_fts5(corpus, full_text):
 def test_batched_searches_agree_with_fts5(spark, corpus, generated, full_text, monkeypatch, as_if_large):
     if as_if_large:
         monkeypatch.setattr(matcher, "FIRST_TIER", 1)
-        monkeypatch.setattr(index, "PUSHED_WORDS", 0)
+        monkeypatch.setattr(lookups, "FEW_KEYS", 0)
+        monkeypatch.setattr(needs, "FEW_SEARCHES", 0)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(matcher, "PRUNING_FROM", 0)
         monkeypatch.setattr(grams, "BROADCAST_BYTES", 0)
