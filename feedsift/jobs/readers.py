@@ -7,30 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from feedsift.errors import FeedsiftError
 from feedsift.operators import readers
 from feedsift.operators.changes import start_over
+from feedsift.sources.databases import pack_databases, read_databases
 from feedsift.sources.files import existing
-from feedsift.sources.reader_files import FILE_TAGS, ReaderTables, read_database_files, unpack
+from feedsift.sources.reader_files import FILE_TAGS, ReaderTables, unpack
 from feedsift.sources.store import Store
 from feedsift.sources.tables import read_table
 
 
-def gather_databases(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+def gather_databases(spark: SparkSession, path: str, output_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Pack the database files in a folder or glob into a ``reader_dbs`` table; returns their tags."""
-    files = read_database_files(spark, [existing(spark, path)])
+    files = pack_databases(spark, [existing(spark, path)], staging_dir)
     return Store(spark, output_dir).publish("reader_dbs", files).drop("db_file")
 
 
 def import_database(
-    spark: SparkSession, db_file: str, output_dir: str, search_columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    db_file: str,
+    output_dir: str,
+    search_columns: Mapping[str, str] | None = None,
+    staging_dir: str | None = None,
 ) -> DataFrame:
-    """Turn one reader's database file into a corpus folder that every other job can read; returns its report."""
-    tables = unpack(read_database_files(spark, [existing(spark, db_file)]).drop("path"), search_columns=search_columns)
+    """Turn one database of any size into a corpus folder that every other job can read; returns its report."""
+    tables = read_databases(spark, [existing(spark, db_file)], search_columns, staging_dir)
     reports = tables.files.take(2)
     if len(reports) != 1 or reports[0].outcome != "ok":
         problem = reports[0].problem if len(reports) == 1 else "it is not one file"
         raise FeedsiftError(f"Cannot import {db_file}: {problem}")
     with Store(spark, output_dir).commit() as commit:
-        start_over(commit, "articles", tables.articles.drop(*FILE_TAGS).repartition("article_id"))
-        start_over(commit, "search_docs", tables.search_docs.drop(*FILE_TAGS).repartition("search_id"))
+        start_over(commit, "articles", tables.articles.drop(*FILE_TAGS, "path"))
+        start_over(commit, "search_docs", tables.search_docs.drop(*FILE_TAGS, "path"))
     return tables.files
 
 
@@ -40,15 +45,19 @@ def ingest_reader_dbs(spark: SparkSession, input_dir: str, output_dir: str) -> D
 
 
 def ingest_databases(
-    spark: SparkSession, paths: Sequence[str], output_dir: str, search_columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    output_dir: str,
+    search_columns: Mapping[str, str] | None = None,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Like ``ingest_reader_dbs``, but for database files by path, even while the reader app has them open.
 
     ``search_columns`` names the search table's columns for ``title``, ``author``, ``feed_name`` and
     ``body``. Missing and unreadable files, and those that it does not fit, show in ``reader_files``.
+    Files that are not on a shared mount are first copied to ``staging_dir``, which has to be on one.
     """
-    tables = unpack(read_database_files(spark, paths), search_columns=search_columns)
-    return _write_tables(Store(spark, output_dir), tables)
+    return _write_tables(Store(spark, output_dir), read_databases(spark, paths, search_columns, staging_dir))
 
 
 def diff_reader_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

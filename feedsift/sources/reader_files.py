@@ -1,7 +1,7 @@
-"""Readers' SQLite files as tables.
+"""The tables of a reader's SQLite database, and copies of such databases that are held as values in a table.
 
-Each task opens its files from bytes, in memory and read-only, so the source is never touched and
-the work spreads over as many tasks as there are files.
+Each task opens its copies from bytes, in memory and read-only, so the work spreads over as many
+tasks as there are copies. Databases that are files of their own are read by :mod:`feedsift.sources.databases`.
 """
 
 import sqlite3
@@ -10,16 +10,14 @@ from contextlib import closing
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedsift.errors import InvalidRequestError
 from feedsift.plans.checkpoints import materialize
-from feedsift.sources.files import matches_any
 from feedsift.sources.tables import ARTICLE_COLUMNS, SEARCH_DOC_COLUMNS, SEARCH_FIELDS
-from feedsift.sources.write_ahead import LOG_SUFFIX, with_committed_pages
 
 # The reader app's names for the columns of its two tables.
 ARTICLE_NAMES = {
@@ -54,6 +52,7 @@ _CONVERSIONS = {
     "int": "CASE WHEN {0} = CAST({0} AS INTEGER) AND {0} >> 31 IN (0, -1) THEN CAST({0} AS INTEGER) END",
 }
 
+ROW_COLUMNS = ARTICLE_COLUMNS | SEARCH_DOC_COLUMNS
 FILE_TAGS = ("db_id", "reader_id", "taken_at")
 
 _SIGNATURE = b"SQLite format 3\0"
@@ -70,32 +69,79 @@ class ReaderTables(NamedTuple):
     search_docs: DataFrame
 
 
-def _load(connection: sqlite3.Connection, db_file: bytes) -> set[str]:
-    """Load a file into ``connection`` and return its table names, or raise if it is not sound."""
-    if not db_file.startswith(_SIGNATURE):
+class SourceTable(NamedTuple):
+    """A table of a database, the ``kind`` of its rows, and its own ``names`` for our columns."""
+
+    name: str
+    kind: str
+    names: dict[str, str]
+
+    def query(self) -> str:
+        """The SQL that reads those columns as their declared types."""
+        values = ", ".join(_CONVERSIONS[ROW_COLUMNS[column]].format(name) for column, name in self.names.items())
+        return f"SELECT {values} FROM {self.name}"
+
+
+def check_mapping(search_columns: Mapping[str, str] | None) -> None:
+    """Raise if a mapping to a search table's columns names anything but search fields."""
+    unknown = set(search_columns or ()) - set(SEARCH_FIELDS)
+    if unknown:
+        raise InvalidRequestError(f"Unknown search fields {sorted(unknown)}; choose from {SEARCH_FIELDS}")
+
+
+def check_header(start: bytes, size: int) -> None:
+    """Raise unless a file that starts so, and has this size, can be a whole database."""
+    if not start.startswith(_SIGNATURE):
         raise sqlite3.DatabaseError("not a SQLite file")
-    page_size = int.from_bytes(db_file[_PAGE_SIZE_BYTES])
-    if len(db_file) % (page_size if page_size > 1 else 65_536):
+    page_size = int.from_bytes(start[_PAGE_SIZE_BYTES])
+    if size % (page_size if page_size > 1 else 65_536):
         raise sqlite3.DatabaseError("the file ends in the middle of a page")
-    image = bytearray(db_file)
-    # A file in write-ahead mode opens from memory only when marked as using a rollback journal.
-    image[_JOURNAL_MODE_BYTES] = b"\1\1"
-    connection.deserialize(image)
+
+
+def distrust(connection: sqlite3.Connection) -> None:
+    """Prepare a connection for a file that may hold anything."""
     connection.text_factory = lambda raw: raw.decode(errors="replace")
     connection.executescript("PRAGMA trusted_schema = OFF; PRAGMA query_only = ON")
+
+
+def check_integrity(connection: sqlite3.Connection) -> None:
+    """Read a whole database, and raise if it is not sound."""
     (verdict,) = connection.execute("PRAGMA integrity_check(1)").fetchone()
     if verdict != "ok":
         raise sqlite3.DatabaseError(verdict)
-    tables = connection.execute("SELECT lower(name) FROM sqlite_master WHERE type = 'table'")
-    return {name for (name,) in tables}
 
 
-def _select(connection: sqlite3.Connection, table: str, names: dict[str, str], kind: str) -> list[dict]:
-    if not names:
+def source_tables(connection: sqlite3.Connection, mapping: Mapping[str, str] | None) -> tuple[list[SourceTable], str | None]:
+    """A database's articles table and, unless there is a problem with it, its search table; and that problem."""
+    listed = connection.execute("SELECT lower(name) FROM sqlite_master WHERE type = 'table'")
+    present, articles = {name for (name,) in listed}, SourceTable("articles", "article", ARTICLE_NAMES)
+    if "articles" not in present:
+        raise sqlite3.DatabaseError("no articles table")
+    connection.execute(f"{articles.query()} LIMIT 0")
+    if "search_articles" not in present:
+        return [articles], "no search table"
+    try:
+        return [articles, SourceTable("search_articles", "search_doc", _search_names(connection, mapping))], None
+    except sqlite3.Error as error:
+        return [articles], str(error)
+
+
+def _load(connection: sqlite3.Connection, db_file: bytes) -> None:
+    """Load a file into ``connection``, or raise if it is not sound."""
+    check_header(db_file, len(db_file))
+    image = bytearray(db_file)
+    # A file in write-ahead mode opens from memory only when marked as using a rollback journal.
+    image[_JOURNAL_MODE_BYTES] = b"\1\1"
+    connection.deserialize(image)
+    distrust(connection)
+    check_integrity(connection)
+
+
+def _select(connection: sqlite3.Connection, table: SourceTable, columns: Sequence[str]) -> list[dict]:
+    if not columns:
         return []
-    types = ARTICLE_COLUMNS | SEARCH_DOC_COLUMNS
-    values = ", ".join(_CONVERSIONS[types[column]].format(name) for column, name in names.items())
-    return [dict(zip(names, row), kind=kind) for row in connection.execute(f"SELECT {values} FROM {table}")]
+    narrowed = table._replace(names={column: table.names[column] for column in columns})
+    return [dict(zip(columns, row), kind=table.kind) for row in connection.execute(narrowed.query())]
 
 
 def _search_names(connection: sqlite3.Connection, mapping: Mapping[str, str] | None) -> dict[str, str]:
@@ -111,7 +157,7 @@ def _search_names(connection: sqlite3.Connection, mapping: Mapping[str, str] | N
 
 
 def _read_file(
-    db_file: bytes | None, article_names: dict[str, str], doc_columns: Sequence[str], mapping: Mapping[str, str] | None
+    db_file: bytes | None, article_columns: Sequence[str], doc_columns: Sequence[str], mapping: Mapping[str, str] | None
 ) -> list[dict]:
     """A file's report, followed by its rows if it is readable."""
     report = {"kind": "file", "outcome": "ok", "problem": None}
@@ -119,19 +165,14 @@ def _read_file(
         return [report | {"outcome": "missing", "problem": "no file"}]
     with closing(sqlite3.connect(":memory:")) as connection:
         try:
-            tables = _load(connection, db_file)
-            if "articles" not in tables:
-                raise sqlite3.DatabaseError("no articles table")
-            connection.execute(f"SELECT {', '.join(ARTICLE_NAMES.values())} FROM articles LIMIT 0")
-            rows = _select(connection, "articles", article_names, "article")
+            _load(connection, db_file)
+            (articles, *search_tables), report["problem"] = source_tables(connection, mapping)
+            rows = _select(connection, articles, article_columns)
         except (sqlite3.Error, UnicodeDecodeError) as error:
             return [report | {"outcome": "unreadable", "problem": str(error)}]
         try:
-            if "search_articles" not in tables:
-                raise sqlite3.DatabaseError("no search table")
-            names = _search_names(connection, mapping)
-            wanted = {column: names[column] for column in doc_columns}
-            rows += _select(connection, "search_articles", wanted, "search_doc")
+            for table in search_tables:
+                rows += _select(connection, table, doc_columns)
         except sqlite3.Error as error:
             report["problem"] = str(error)
     return [report, *rows]
@@ -150,14 +191,9 @@ def file_rows(
     only the named columns are read. ``search_columns`` maps search fields to the files' own column
     names; a file that it does not fit gives its articles and a ``problem``.
     """
-    unknown = set(search_columns or ()) - set(SEARCH_FIELDS)
-    if unknown:
-        raise InvalidRequestError(f"Unknown search fields {sorted(unknown)}; choose from {SEARCH_FIELDS}")
+    check_mapping(search_columns)
     tag_names = reader_dbs.drop("db_file").columns
-    article_names = {column: ARTICLE_NAMES[column] for column in article_columns}
-    doc_names = {column: SEARCH_DOC_NAMES[column] for column in doc_columns}
-    types = ARTICLE_COLUMNS | SEARCH_DOC_COLUMNS
-    values = "".join(f", {column} {types[column]}" for column in article_names | doc_names)
+    values = "".join(f", {column} {ROW_COLUMNS[column]}" for column in dict.fromkeys([*article_columns, *doc_columns]))
     row_schema = StructType.fromDDL(f"kind string, outcome string, problem string{values}")
     arrow_schema = to_arrow_schema(row_schema).append(pa.field("file", pa.int32()))
 
@@ -170,7 +206,7 @@ def file_rows(
         for files in batches:
             pending = []
             for number, db_file in enumerate(files["db_file"]):
-                for row in _read_file(db_file.as_py(), article_names, doc_columns, search_columns):
+                for row in _read_file(db_file.as_py(), article_columns, doc_columns, search_columns):
                     pending.append(row | {"file": number})
                     if len(pending) == _ROWS_PER_BATCH:
                         yield tagged(files, pending)
@@ -190,54 +226,20 @@ def unpack(
 ) -> ReaderTables:
     """Split :func:`file_rows` into three tables. Row ids are local to a file: join on ``db_id`` too."""
     rows = materialize(file_rows(reader_dbs, article_columns, doc_columns, search_columns))
+    return by_kind(rows, reader_dbs.drop("db_file").columns, article_columns, doc_columns)
+
+
+def by_kind(
+    rows: DataFrame,
+    tags: Sequence[str],
+    article_columns: Sequence[str] = tuple(ARTICLE_NAMES),
+    doc_columns: Sequence[str] = tuple(SEARCH_DOC_NAMES),
+) -> ReaderTables:
+    """The three kinds of ``rows``, each with the ``tags`` of its file and its own columns."""
 
     def part(kind: str, columns: Sequence[str]) -> DataFrame:
-        return rows.where(F.col("kind") == kind).select(*reader_dbs.drop("db_file").columns, *columns)
+        return rows.where(F.col("kind") == kind).select(*tags, *columns)
 
     return ReaderTables(
         part("file", ["outcome", "problem"]), part("article", article_columns), part("search_doc", doc_columns)
     )
-
-
-def read_database_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Database files as ``reader_dbs`` rows with their ``path``. Each of ``paths`` is a file, a folder or a glob.
-
-    A file comes with all that its write-ahead log has committed. A path at which there is nothing
-    gives a row without a file. Files in one folder count as one reader's copies, taken when they or
-    their logs were last modified.
-    """
-    found = [path + suffix for path in paths for suffix in ("", LOG_SUFFIX) if matches_any(spark, path + suffix)]
-    names = [(path, None) for path in set(paths) - set(found)]
-    parts = spark.createDataFrame([], "path string, content binary, modificationTime timestamp")
-    if found:
-        files = spark.read.load(found, format="binaryFile")
-        parts = files.select(F.col("_metadata.file_path").alias("path"), "content", "modificationTime")
-        # Spark lists an empty file, but gives no row for it.
-        names += [(path, b"") for path in files.inputFiles()]
-    listed = spark.createDataFrame(names, "path string, content binary")
-
-    uri = F.regexp_replace("path", "^file:/+", "file:/")
-    is_log, is_helper = F.col("path").endswith(LOG_SUFFIX), F.col("path").rlike("-(shm|journal)$")
-    databases = (
-        parts.unionByName(listed, allowMissingColumns=True)
-        .where(~is_helper)
-        .groupBy(F.regexp_replace(uri, f"{LOG_SUFFIX}$", "").alias("path"))
-        .agg(
-            F.max("modificationTime").alias("taken_at"),
-            F.max(F.when(~is_log, F.col("content"))).alias("main"),
-            F.max(F.when(is_log, F.col("content"))).alias("log"),
-        )
-    )
-
-    @F.arrow_udf("binary")
-    def up_to_date(mains: pa.Array, logs: pa.Array) -> pa.Array:
-        pairs = zip(mains.to_pylist(), logs.to_pylist())
-        return pa.array([main and with_committed_pages(main, log or b"") for main, log in pairs], pa.binary())
-
-    return databases.select(
-        F.xxhash64("path", "taken_at").alias("db_id"),
-        F.xxhash64(F.regexp_replace("path", "[^/]*$", "")).alias("reader_id"),
-        "taken_at",
-        "path",
-        up_to_date("main", "log").alias("db_file"),
-    )

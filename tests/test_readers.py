@@ -11,7 +11,7 @@ from feedsift.errors import FeedsiftError
 from feedsift.jobs import readers as reader_jobs
 from feedsift.jobs.searches import search
 from feedsift.queries import readers
-from feedsift.sources.write_ahead import with_committed_pages
+from feedsift.sources.databases import read_databases
 from tests import brute_force, odd_rows
 from tests.support import assert_same_rows, column, write_tables
 
@@ -142,18 +142,24 @@ def test_an_open_database_gives_exactly_its_committed_rows(spark, open_database,
     assert [file.read_bytes() for file in files] == before
 
 
-def test_a_damaged_log_counts_as_far_as_it_does_for_sqlite(open_database, tmp_path):
+def test_a_damaged_log_counts_as_far_as_it_does_for_sqlite(spark, open_database, tmp_path):
     main, log = open_database.read_bytes(), open_database.with_name("reader.db-wal").read_bytes()
     # The logs are cut off or have one byte flipped on purpose.
     damaged = [log[:end] for end in (0, 20, 5_000, 90_000)]
     damaged += [log[:at] + bytes([log[at] ^ 1]) + log[at + 1 :] for at in (9, 17, 150_000)]
-    for number, copy in enumerate([log, *damaged]):
-        path = tmp_path / f"{number}.db"
+    paths = [tmp_path / f"{number}.db" for number in range(1 + len(damaged))]
+    for path, copy in zip(paths, [log, *damaged]):
         path.write_bytes(main)
-        path.with_name(f"{number}.db-wal").write_bytes(copy)
+        path.with_suffix(".db-wal").write_bytes(copy)
+    before = {file: file.read_bytes() for file in tmp_path.glob("*.db*")}
+    loaded = read_databases(spark, [f"{tmp_path}/*.db"]).articles.select("path", "article_id").collect()
+    assert {file: file.read_bytes() for file in tmp_path.glob("*.db*")} == before
+    recovered = []
+    for path in paths:
         with closing(sqlite3.connect(path)) as connection:
-            connection.execute("PRAGMA wal_checkpoint(TRUNCATE)")
-        assert with_committed_pages(main, copy) == path.read_bytes()
+            recovered += connection.execute("SELECT ?, uniqueID FROM articles", [f"file:{path}"])
+    assert_same_rows(loaded, recovered)
+    assert len(set(Counter(path for path, _ in recovered).values())) > 2
 
 
 def test_every_database_is_reported_and_none_fails_the_others(spark, open_database, tmp_path):
