@@ -11,14 +11,15 @@ import pytest
 from feedsift import Store, read_table
 from feedsift.errors import InvalidRequestError, MissingTableError
 from feedsift.functions import bitmaps
+from feedsift.functions.messages import read_message
 from feedsift.jobs import requests as request_jobs
 from feedsift.operators import request_logs
 from feedsift.plans import joins
 from feedsift.queries import requests, requests_sql
-from feedsift.search import grams, matcher, replay
+from feedsift.search import grams, matcher
 from tests import brute_force
-from tests.odd_rows import article, clause
-from tests.support import assert_same_rows, at, write_tables
+from tests.odd_rows import article, clause, numbered
+from tests.support import assert_same_rows, at, column, metric_total, write_tables
 
 
 def is_basic(keywords: str) -> bool:
@@ -85,8 +86,7 @@ def test_search_updated_index(spark, data, tmp_path):
     assert_same_rows(requests.search_updated_index(spark, data.path), expected_answers(changed, basic=False))
 
 
-def test_replay_searches(spark, data, monkeypatch):
-    monkeypatch.setattr(replay, "FIRST_DEPTH", 1)
+def test_replay_searches(spark, data):
     expected = []
     for request in data.distinct("search_requests"):
         hits = brute_force.structured_search(request, **brute_force.corpus_at(data, request["received_at"]))
@@ -112,6 +112,27 @@ def test_replay_follows_edits_deletes_and_returns_to_the_second(spark, tmp_path)
     assert_same_rows(requests.replay_searches(spark, log.path), expected)
 
 
+def test_replay_does_not_step_over_the_articles_that_arrived_later(spark, tmp_path):
+    def rows_handled(count):
+        rows = [article(n, body="bike", change_id=n, change_kind="upsert", changed_at=at(1000 * n)) for n in range(count + 1)]
+        searches = numbered("request_id", [{"clauses": [clause("bike")], "result_limit": 2}] * count)
+        logs = {"article_changes": rows, "search_doc_changes": rows, "search_requests": searches}
+        hits = requests.replay_searches(spark, write_tables(tmp_path / str(count), articles=[], search_docs=[], **logs).path)
+        expected = [(n, 1 + back, f"e{n - back:02}", f"Story {n - back}") for n in range(1, count + 1) for back in (0, 1)]
+        assert sorted(hits.collect()) == expected
+        return metric_total(hits, "numOutputRows")
+
+    assert rows_handled(1_000) < 6 * rows_handled(250)
+
+
+def test_a_call_keeps_its_id_as_it_was_spelled(spark):
+    ids = ["7" * 400, "1e2", "-0.50", '"é, \\"}"', '{"id": [1, {}]}', "[" * 500 + "]" * 500, "true"]
+    payloads = [f'{{"id": 0, "params": {{"id": 1}}, "\\u0069d" : {spelled} , "more": ["id"]}}' for spelled in ids]
+    payloads += ['{"id": null}', "{}", '{"a": "id", "b": 1}', '{"id":5}']
+    lines = spark.createDataFrame(zip(payloads), "payload string")
+    assert column(lines.select(read_message("payload")["call_id"].alias("id")), "id") == [*ids, None, None, None, "5"]
+
+
 def test_json_of_any_depth_gets_its_true_route(spark, tmp_path):
     # The lines are made up: a search call with an extra member that is valid, ill-formed or cut off.
     call = '{"extra": %s, "method": "tools/call", "params": {"name": "search", "arguments": {"query": "[\\"{"}}}'
