@@ -4,7 +4,8 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedsift.llm.chat_layouts import TURNS_TYPE
 from feedsift.llm.rows import batch_function, with_fields
@@ -50,9 +51,13 @@ class Template:
         """The inverse of :meth:`escape`."""
         return _ESCAPED.sub(r"\1", text)
 
-    def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-        """The training text, and the half-open code point ranges of what the trained roles say."""
-        parts, spans, length = [self._begin], [], len(self._begin)
+    def render(self, turns: Iterable[tuple[str, str]], continues: bool = False) -> tuple[str, list[tuple[int, int]]]:
+        """The training text, and the half-open code point ranges of what the trained roles say.
+
+        Text that ``continues`` a conversation has no opening mark.
+        """
+        begin = "" if continues else self._begin
+        parts, spans, length = [begin], [], len(begin)
         for role, text in turns:
             if role in self._role_marks:
                 opening, closing = self._role_marks[role]
@@ -64,35 +69,38 @@ class Template:
             length += len(parts[-1])
         return "".join(parts), spans
 
-    def parse(self, formatted: str) -> list[tuple[str, str]] | None:
+    def parse(self, formatted: str, continues: bool = False) -> list[tuple[str, str]] | None:
         """The turns that render as ``formatted``, or None if there are no such turns."""
-        pieces = self._control.split(formatted)
+        pieces = self._control.split(self._begin + formatted if continues else formatted)
         marked = zip(pieces[3::2], map(self.unescape, pieces[4::2]))
         turns = []
         for mark, text in marked:
             turns.append((self._roles[mark], text) if mark in self._roles else (text, next(marked, ("", ""))[1]))
             next(marked, None)
-        return turns if self.render(turns)[0] == formatted else None
+        return turns if self.render(turns, continues)[0] == formatted else None
 
 
 def format_conversations(conversations: DataFrame, template: Template | None = None) -> DataFrame:
     """Add ``formatted``, the training text for ``turns``, and its loss mask ``loss_spans``.
 
     A null role or text is empty, and a null element is skipped. No turns give the opening mark
-    alone; null ``turns`` give nulls. Every row is rendered alone.
+    alone; null ``turns`` give nulls. Every row is rendered alone, and no rows give no rows.
+
+    A row whose number in a column ``part`` is above 0 continues the one before it. The parts of a very
+    long conversation thus join to exactly the text and mask that it would have in one row.
     """
     template = template or Template()
 
-    def render_one(turns: list[dict | None] | None) -> tuple:
+    def render_one(turns: list[dict | None] | None, continues: bool) -> tuple:
         if turns is None:
             return None, None
-        return template.render((turn["role"] or "", turn["text"] or "") for turn in turns if turn)
+        return template.render([(turn["role"] or "", turn["text"] or "") for turn in turns if turn], continues)
 
-    def render(batch: pa.Array) -> dict:
-        return dict(zip(("formatted", "loss_spans"), zip(*map(render_one, batch.to_pylist()))))
+    def render(batch: pa.Array, continues: pa.Array) -> dict:
+        return dict(zip(("formatted", "loss_spans"), zip(*map(render_one, batch.to_pylist(), continues.to_pylist()))))
 
     schema = "formatted string, loss_spans array<struct<start: long, end: long>>"
-    return with_fields(conversations, batch_function(render, schema)("turns"))
+    return with_fields(conversations, batch_function(render, schema)("turns", _continues(conversations)))
 
 
 def read_formatted(formatted: DataFrame, template: Template | None = None) -> DataFrame:
@@ -102,17 +110,22 @@ def read_formatted(formatted: DataFrame, template: Template | None = None) -> Da
     """
     template = template or Template()
 
-    def read_one(text: str | None, spans: list[dict] | None) -> tuple:
-        turns = template.parse(text or "")
+    def read_one(text: str | None, spans: list[dict] | None, continues: bool) -> tuple:
+        turns = None if text is None else template.parse(text, continues)
         if turns is None:
             return None, None
         return turns, "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans or ())
 
-    def read(texts: pa.Array, spans: pa.Array) -> dict:
-        return dict(zip(("turns", "loss_text"), zip(*map(read_one, texts.to_pylist(), spans.to_pylist()))))
+    def read(*columns: pa.Array) -> dict:
+        return dict(zip(("turns", "loss_text"), zip(*map(read_one, *[column.to_pylist() for column in columns]))))
 
     schema = f"turns {TURNS_TYPE}, loss_text string"
-    return with_fields(formatted, batch_function(read, schema)("formatted", "loss_spans"))
+    return with_fields(formatted, batch_function(read, schema)("formatted", "loss_spans", _continues(formatted)))
+
+
+def _continues(rows: DataFrame) -> Column:
+    is_numbered = dict(rows.dtypes).get("part") in ("int", "bigint")
+    return F.coalesce(F.col("part") > 0, F.lit(False)) if is_numbered else F.lit(False)
 
 
 def _check_unambiguous(controls: Sequence[str]) -> None:

@@ -2,6 +2,9 @@
 
 import hashlib
 import json
+import math
+from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 from hypothesis import given
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from feedsift.llm.chat_layouts import Layout, Turn, canonical_turns, fingerprint, gather_turn_rows, schema_census
 from feedsift.llm.chat_template import Template, format_conversations, read_formatted
 from feedsift.llm.queries import chat_report
+from feedsift.llm.tables import read_table
 from tests.llm.corpora import CLASHING, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -108,26 +112,51 @@ def test_odd_turn_rows_survive_the_round_trip(spark):
     }
 
 
-def test_the_report_digests_what_is_read_back(spark):
-    def digest(text):
-        return hashlib.sha256(text.encode()).hexdigest()
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def digests_by_brute_force(rows):
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((math.inf if turn is None else turn, role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        transcript = "".join(f"{role}\n{text}\n" for _, role, text in sorted(turns))
+        trained = "".join(text for _, role, text in sorted(turns) if role == "assistant")
+        yield conv_id, len(turns), digest(transcript), len(trained), digest(trained)
+
 
+def test_the_report_digests_what_is_read_back(spark):
     known, unknown = chat_report(records(spark, [json.dumps(RECORDS[0][0]), "{}"])).orderBy("conv_id").collect()
     assert known == (0, 2, digest("user\nHi\nassistant\nHello\n"), 5, digest("Hello"), 34, "messages")
     assert unknown == (1, *[None] * 6) and chat_report(records(spark, [])).count() == 0
 
 
-def test_a_long_conversation_is_cut_into_parts_that_give_the_same_digests(spark):
+def test_a_long_conversation_is_cut_into_parts_that_join_to_the_same_text_and_mask(spark):
     roles = ["user", "assistant", None]
     rows = [(7, n // 2 if n % 50 else None, roles[n % 3], f"é</s>{n % 11}" if n % 7 else None) for n in range(995)]
     rows += [(None, 3, "assistant", "same")] * 25 + [(n, turn, "user", "Hi") for n in (1, 9) for turn in range(10)]
     table = with_clashing_columns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
 
     def report(gathered):
-        return chat_report(gathered.withColumn("record", F.to_json(F.struct("turns")))).drop("formatted_chars")
+        return chat_report(gathered.withColumn("record", F.to_json(F.struct("turns"))))
 
     cut = gather_turn_rows(table.withColumn("part", F.lit("clashes")), turns_per_row=10)
     sizes = [(1, None, 10), (9, None, 10), (None, 0, 10), (None, 1, 10), (None, 2, 5), (7, 99, 5)]
     assert_same_rows(cut.select("conv_id", "part", F.size("turns")), sizes + [(7, part, 10) for part in range(99)])
     assert_same_rows(report(cut), report(gather_turn_rows(table)))
+    assert_same_rows(report(cut).drop("formatted_chars", "layout"), digests_by_brute_force(rows))
     assert report(gather_turn_rows(table.limit(0))).count() == 0
+
+    text, spans = "", []
+    for part in format_conversations(cut).where("conv_id = 7").orderBy("part").collect():
+        spans += [(len(text) + start, len(text) + end) for start, end in part.loss_spans]
+        text += part.formatted
+    assert format_conversations(gather_turn_rows(table)).where("conv_id = 7").first()[-2:] == (text, spans)
+
+
+def test_the_sample_conversations_equal_brute_force(spark, sample):
+    gathered = gather_turn_rows(read_table(spark, sample.path, "conversations"))
+    report = chat_report(gathered.withColumn("record", F.to_json(F.struct("turns"))))
+    rows = map(itemgetter("conv_id", "turn", "role", "text"), sample.rows("conversations"))
+    assert_same_rows(report.drop("formatted_chars", "layout"), digests_by_brute_force(rows))
