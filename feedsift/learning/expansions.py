@@ -6,18 +6,21 @@ vector of fixed length. Its alternatives are the words whose vectors are closest
 
 Neighbours are found by cluster pruning (Chierichetti et al., "Finding Near Neighbors Through Cluster
 Pruning", 2007). Some words, picked by hash, serve as pivots. Every word, however rare, joins the cells
-of its nearest pivots and is compared with the others there. A crowded cell is cut into blocks of words
-that have further pivots in common, so the work stays linear in the number of words.
+of its nearest pivots and is compared with all the others there. The pivots grow in number with the
+words, and a crowded cell is worked through in tiles of bounded size.
 """
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
-from feedsift.plans.joins import broadcast_if_small
+from feedsift.plans.joins import broadcast_if_small, splittable
 from feedsift.plans.ranking import number_rows, top_per_group
 from feedsift.search.text import field_tokens
 
@@ -25,14 +28,16 @@ WINDOW = 4
 ALTERNATIVES = 5
 DIMENSIONS = 512
 
-# More cells for each word, or larger blocks, find more of the weaker neighbours.
+# More cells for each word, or more words for each pivot, find more of the weaker neighbours.
 CELLS_PER_WORD = 16
-BLOCK_WORDS = 2_048
 WORDS_PER_PIVOT = 32
-# The vectors of the pivots are all that is collected: 8 MB at most.
-MAX_PIVOTS = 16_384
+
+# Neither of these changes a result. The pivots of one broadcast take 8 MB.
+TILE_WORDS = 2_048
+PIVOTS_PER_PASS = 16_384
 
 _WORDS_AT_ONCE = 256
+_NEAREST = "array<struct<closeness: float, cell: bigint>>"
 
 
 def word_vectors(docs: DataFrame) -> DataFrame:
@@ -44,8 +49,8 @@ def word_vectors(docs: DataFrame) -> DataFrame:
 def search_expansions(docs: DataFrame) -> DataFrame:
     """For every word of :func:`word_vectors`, its best alternatives in order."""
     words, count = materialize_counted(word_vectors(docs))
-    blocks = _blocks(words, count).join(words, "term").groupBy("cell", "block")
-    found = blocks.applyInArrow(_closest, "term string, alternative string, similarity double").distinct()
+    tiles = _tiles(_cells(words, count)).join(words, "term").groupBy("cell", "row", "column")
+    found = tiles.applyInArrow(_closest, "term string, alternative string, similarity double").distinct()
     best = top_per_group(found, ["term"], [F.desc("similarity"), "alternative"], ALTERNATIVES, "alternative_rank")
     return best.select("term", "alternative_rank", "alternative", "similarity")
 
@@ -101,42 +106,53 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(vectors.to_pylist()), np.int8).reshape(-1, DIMENSIONS).astype(np.float32)
 
 
-def _blocks(words: DataFrame, count: int) -> DataFrame:
-    """``term, cell, block`` for each place in which a word is compared. Few enough words share one block."""
-    if count <= BLOCK_WORDS:
-        return words.selectExpr("term", "0 as cell", "0 as block")
-    picked = words.orderBy(F.xxhash64("term"), "term").limit(min(count // WORDS_PER_PIVOT, MAX_PIVOTS))
-    shared = words.sparkSession.sparkContext.broadcast(picked.select("vector").toArrow()["vector"])
+def _cells(words: DataFrame, count: int) -> DataFrame:
+    """``term, cell`` for each of a word's nearest pivots. With few words, all share one cell."""
+    # Beyond the second number, finding the cells would cost more than the smaller cells save.
+    pivot_count = min(count // WORDS_PER_PIVOT, CELLS_PER_WORD * math.isqrt(count))
+    if pivot_count <= 4 * CELLS_PER_WORD:
+        return words.selectExpr("term", "0 as cell")
+    pivots = number_rows(words, [F.xxhash64("term"), "term"], "cell").rows
+    placed = words.withColumn("nearest", F.array().cast(_NEAREST))
+    for first in range(0, pivot_count, PIVOTS_PER_PASS):
+        some = pivots.where(F.col("cell").between(first, min(first + PIVOTS_PER_PASS, pivot_count) - 1))
+        merged = F.sort_array(F.concat("nearest", _nearest_among(some)("vector")), asc=False)
+        placed = materialize(placed.withColumn("nearest", F.slice(merged, 1, CELLS_PER_WORD)))
+    return placed.select("term", F.explode("nearest.cell").alias("cell"))
 
-    def nearest(vectors: pa.Array) -> pa.Array:
-        return _nearest_pivots(_as_matrix(vectors), _as_matrix(shared.value))
-
-    # As in MinHash, two words of a cell have the same ``company`` the more often, the more pivots they share.
-    others = F.transform(F.array_remove("cells", F.col("cell")), lambda other: F.xxhash64("cell", other))
-    members = (
-        materialize(words.select("term", F.arrow_udf(nearest, "array<long>")("vector").alias("cells")))
-        .withColumn("cell", F.explode("cells"))
-        .select("term", "cell", F.array_min(others).alias("company"))
-    )
-    in_order = number_rows(members, ["cell", "company", "term"], "place").rows
-    cells = in_order.groupBy("cell").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    block = F.expr(f"(place - first) * ceil(size / {BLOCK_WORDS}) div size as block")
-    return in_order.join(F.broadcast(cells), "cell").select("term", "cell", block)
 
+def _nearest_among(pivots: DataFrame) -> Callable[[str], Column]:
+    """A function that gives each vector's nearest ones of some pivots."""
+    shared = pivots.sparkSession.sparkContext.broadcast(pivots.select("cell", "vector").toArrow().sort_by("cell"))
 
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> pa.Array:
-    lengths, wanted = np.linalg.norm(pivots, axis=1), min(CELLS_PER_WORD, len(pivots))
-    nearest = np.empty((len(vectors), wanted), np.int64)
-    for start in range(0, len(vectors), _WORDS_AT_ONCE):
-        some = slice(start, start + _WORDS_AT_ONCE)
-        nearest[some] = np.argpartition(vectors[some] @ pivots.T / lengths, -wanted, axis=1)[:, -wanted:]
-    return pa.array(list(nearest), pa.list_(pa.int64()))
-
-
-def _closest(block: pa.Table) -> pa.Table:
-    """For each word of a block, the closest others in it."""
-    block = block.sort_by("term")
-    vectors = _as_matrix(block["vector"])
+    def nearest(vectors: pa.Array) -> pa.Array:
+        cells, matrix = shared.value["cell"].to_numpy(), _as_matrix(shared.value["vector"])
+        lengths, wanted = np.linalg.norm(matrix, axis=1), min(CELLS_PER_WORD, len(cells))
+        closeness, chosen = np.empty((len(vectors), wanted), np.float32), np.empty((len(vectors), wanted), np.int64)
+        for start in range(0, len(vectors), _WORDS_AT_ONCE):
+            some = slice(start, start + _WORDS_AT_ONCE)
+            products = _as_matrix(vectors[some]) @ matrix.T / lengths
+            chosen[some] = np.argpartition(products, -wanted, axis=1)[:, -wanted:]
+            closeness[some] = np.take_along_axis(products, chosen[some], axis=1)
+        entries = pa.StructArray.from_arrays([closeness.ravel(), cells[chosen].ravel()], ["closeness", "cell"])
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * wanted, entries)
+
+    return F.arrow_udf(nearest, _NEAREST)
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """``term, cell, row, column`` such that any two words of a cell share a tile. A tile holds two blocks."""
+    block_count = F.greatest(F.ceil(2 * F.count("*") / TILE_WORDS), F.lit(2))
+    sized = members.join(splittable(members.groupBy("cell").agg(block_count.alias("blocks"))), "cell")
+    block = F.pmod(F.xxhash64("term", "cell"), "blocks")
+    paired = sized.withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block)))
+    return paired.select("term", "cell", F.least(block, "partner").alias("row"), F.greatest(block, "partner").alias("column"))
+
+
+def _closest(tile: pa.Table) -> pa.Table:
+    """For each word of a tile, the closest others in it."""
+    tile = tile.sort_by("term")
+    vectors = _as_matrix(tile["vector"])
     products = (vectors @ vectors.T).astype(np.float64)
     cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     np.fill_diagonal(cosines, 0)
@@ -150,6 +166,6 @@ def _closest(block: pa.Table) -> pa.Table:
         cosines[every_word, best[:, rank]] = 0
 
     rows, ranks = np.nonzero(similarity)
-    terms = block["term"]
+    terms = tile["term"]
     columns = [terms.take(rows), terms.take(best[rows, ranks]), similarity[rows, ranks]]
     return pa.table(columns, ["term", "alternative", "similarity"])

@@ -103,7 +103,9 @@ def test_rare_synonyms_are_found_among_many_words(spark, tmp_path):
     assert (best["zither"], best["zink"]) == ("zink", "zither")
 
 
-def test_expansions_find_nine_in_ten_of_the_nearest_words(spark, large_sample):
+def test_expansions_find_nine_in_ten_of_the_nearest_words_even_in_cut_cells(spark, large_sample, monkeypatch):
+    monkeypatch.setattr(expansions, "TILE_WORDS", 512)
+    monkeypatch.setattr(expansions, "PIVOTS_PER_PASS", 200)
     docs = read_table(spark, large_sample.path, "search_docs", spread=True)
     terms, vectors = expansions.word_vectors(docs).toArrow().sort_by("term").to_pydict().values()
     units = np.array([np.frombuffer(vector, np.int8) for vector in vectors], np.float32)
@@ -115,7 +117,7 @@ def test_expansions_find_nine_in_ten_of_the_nearest_words(spark, large_sample):
 
     found = set(as_tuples(expansions.search_expansions(docs).select("term", "alternative")))
     recall = np.mean([(terms[one], terms[other]) in found for one, others in zip(asked, nearest) for other in others])
-    assert len(terms) > 5 * expansions.BLOCK_WORDS and recall >= 0.9
+    assert len(terms) > 10_240 and recall >= 0.9
 
 
 def test_expansions_find_words_that_stand_in_for_each_other(spark, tmp_path):
