@@ -5,8 +5,9 @@ hash of each sliding window. Equal passages have equal minima, so a join of the
 documents and benchmark items finds every shared passage of a window's length. Each hit is then
 extended to the whole windows around it, and these are compared word for word: the result is exact.
 
-Only built-in DataFrame functions are used. The documents are read once, and a benchmark that is
-measured small enough to broadcast keeps their text from being shuffled.
+Only built-in DataFrame functions are used. The documents are read once. A benchmark's fingerprints
+are broadcast if they measure little enough, and otherwise their Bloom filter is, so that only the
+words around likely hits are ever shuffled.
 """
 
 from functools import reduce
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import computed_once
 from feedsift.llm.rows import KEY_BYTES, document_key, spare_name
+from feedsift.plans import joins
+from feedsift.plans.bloom import BloomFilter
 from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from feedsift.plans.joins import broadcast_if_small, splittable
 
@@ -28,11 +31,15 @@ GRAM_WORDS = 5
 
 
 class _Benchmark(NamedTuple):
-    """The distinct windows of all items with their ``items``, their fingerprints, and the spans in use."""
+    """The distinct windows of all items with their ``items``, their fingerprints, and the spans in use.
+
+    Fingerprints that are too many to broadcast come with a ``screen``.
+    """
 
     windows: DataFrame
     fingerprints: DataFrame
     spans: list[int]
+    screen: BloomFilter | None
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -44,7 +51,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     A null or empty text has no words, on either side. An item without an id hits words but is not
     listed, and a repeated item counts once. Repeated documents each get their row. With an empty
-    benchmark nothing is contaminated.
+    benchmark nothing is contaminated. Texts of any length are read whole, other columns are ignored,
+    and no documents give no rows.
     """
     items = _index_benchmark(benchmark, window)
     seeds = _find_seeds(documents, items, window)
@@ -123,8 +131,9 @@ def _index_benchmark(benchmark: DataFrame, window: int) -> _Benchmark:
     fingerprints = materialize(windows.groupBy("print").agg(F.collect_set("length").alias("lengths")))
     return _Benchmark(
         broadcast_if_small(windows.select("passage", "items"), size or 0),
-        broadcast_if_small(fingerprints, 64 * count),
+        broadcast_if_small(fingerprints, KEY_BYTES * count),
         sorted(spans) or [window],
+        BloomFilter.of(fingerprints.select("print"), count) if KEY_BYTES * count > joins.BROADCAST_BYTES else None,
     )
 
 
@@ -164,17 +173,19 @@ def _winnow(documents: DataFrame, span: int, longest: int) -> DataFrame:
 
 def _find_seeds(documents: DataFrame, items: _Benchmark, window: int) -> DataFrame:
     """The fingerprints that the benchmark has too, and for each input row one that is marked ``opens_row``."""
-    is_seed = F.col("lengths").isNotNull()
-    seeds = [
-        _winnow(documents, span, min(2 * span - 1, window))
-        .join(items.fingerprints, "print", "left")
-        .withColumn("opens_row", (F.col("start") == 0) & F.lit(span == items.spans[0]))
-        .where(is_seed | F.col("opens_row"))
-        .withColumn("context", F.when(is_seed, F.array_join("context", " ")))
-        .drop("print")
-        for span in items.spans
-    ]
-    return materialize(reduce(DataFrame.unionByName, seeds))
+
+    def keep(rows: DataFrame, is_wanted: Column, context: Column) -> DataFrame:
+        return rows.where(is_wanted | F.col("opens_row")).withColumn("context", F.when(is_wanted, context))
+
+    def seeds(span: int) -> DataFrame:
+        opens_row = (F.col("start") == 0) & F.lit(span == items.spans[0])
+        prints = _winnow(documents, span, min(2 * span - 1, window)).withColumn("opens_row", opens_row)
+        if items.screen:
+            prints = keep(items.screen.mark(prints, "print", "is_likely"), F.col("is_likely"), F.col("context"))
+        joined = prints.join(items.fingerprints, "print", "left")
+        return keep(joined, F.col("lengths").isNotNull(), F.array_join("context", " ")).drop("print", "is_likely")
+
+    return materialize(reduce(DataFrame.unionByName, map(seeds, items.spans)))
 
 
 def _extend(seeds: DataFrame, items: _Benchmark) -> DataFrame:

@@ -2,11 +2,12 @@ import re
 
 import pytest
 
-from feedsift.llm import queries, queries_sql
+from feedsift.llm import decontamination, queries, queries_sql
 from feedsift.llm.decontamination import drop_contaminated, find_contamination
+from feedsift.llm.tables import read_table
 from feedsift.plans import joins
 from tests.llm.corpora import ODD_TEXTS, by_sql, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, metric_total, physical_plan
 
 COLUMNS = ("doc_id", "n_words", "n_hit", "hit_words", "item_ids", "contaminated")
 
@@ -62,6 +63,15 @@ def test_dropping_keeps_clean_rows_and_all_their_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], *rows[3:]])
 
 
+def test_a_benchmark_too_large_to_broadcast_shuffles_little_of_the_text(spark, sample, monkeypatch, plain_shuffles):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    items = decontamination._index_benchmark(read_table(spark, sample.path, "benchmark"), 10)
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: rows)
+    seeds = decontamination._find_seeds(read_table(spark, sample.path, "documents"), items, 10)
+    assert metric_total(seeds, "shuffleBytesWritten") < sum(len(row["text"]) for row in sample.rows("documents")) / 4
+    assert "Python" not in physical_plan(seeds)
+
+
 def test_empty_tables(spark):
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert_same_rows(found.select(*COLUMNS), [(1, 2, 0, [], [], False)])
