@@ -8,6 +8,7 @@ rejection are calibrated on labelled texts that the models have not seen. Predic
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsift.functions.arrays import constant
 from feedsift.llm import kneser_ney
 from feedsift.llm.arrays import (
     byte_strings,
@@ -30,15 +32,17 @@ from feedsift.llm.arrays import (
 from feedsift.llm.kneser_ney import CharacterModel, Level, Table
 from feedsift.llm.rows import batch_function, with_fields
 from feedsift.llm.words import SPACE
-from feedsift.plans.checkpoints import materialize
+from feedsift.plans.checkpoints import materialize, materialize_measured
+from feedsift.plans.joins import broadcast_if_small
 
 UNDETERMINED = "und"
 ORDER = 5
 SAMPLE_CHARS = 4_000_000
-MAX_LANGUAGES = 500
+ALL_SAMPLE_CHARS = 64_000_000
 REJECTION_RATE = 0.002
 
 _CALIBRATION_EVERY = 5
+_LANGUAGES_AT_ONCE = 8
 _SHARPNESSES = np.geomspace(0.01, 10, 61)
 # Beyond this length, more text no longer makes the cross-entropy of a language's texts steadier.
 _STEADY_LENGTH = 500
@@ -73,16 +77,21 @@ class _Grams(NamedTuple):
 
 
 def train_language_models(
-    labelled: DataFrame, order: int = ORDER, sample_chars: int = SAMPLE_CHARS, rejection_rate: float = REJECTION_RATE
+    labelled: DataFrame,
+    order: int = ORDER,
+    sample_chars: int = SAMPLE_CHARS,
+    rejection_rate: float = REJECTION_RATE,
+    all_sample_chars: int = ALL_SAMPLE_CHARS,
 ) -> LanguageModels:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
     Each language contributes one text, and further whole texts of at most ``sample_chars`` characters
     in all. They are picked by hash, and copies count once. A fifth of them are set aside to calibrate
     the score, and the limit beyond which ``rejection_rate`` of texts in a known language are rejected.
-    More than ``MAX_LANGUAGES`` labels are an error. Without usable rows, no language is known.
+    There may be any number of languages; they share ``all_sample_chars`` equally, which bounds the
+    models' size. Without usable rows, no language is known.
     """
-    sample, languages = _sample(labelled, sample_chars)
+    sample, languages = _sample(labelled, sample_chars, all_sample_chars)
     if not languages:
         return LanguageModels([], [], np.zeros(0))
     counts = (
@@ -103,32 +112,32 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     ``lang_pred`` is the nearest known language, the first by name in a tie. ``rejected`` says that
     the text fits even that one too badly, as text in an unknown language does. A text that is null
     or has no letter is ``und`` with score 0, no cross-entropy, and rejected; so is every text if no
-    language is known. Only ``text`` is read, and every row is judged alone.
+    language is known. Only ``text`` is read, to its end however long, and every row is judged alone.
+    Other columns pass through unless they have one of these names, and no rows give no rows.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
     return with_fields(documents, batch_function(partial(_predict, models=models), schema)("text"))
 
 
-def _sample(labelled: DataFrame, sample_chars: int) -> tuple[DataFrame, list[str]]:
+def _sample(labelled: DataFrame, sample_chars: int, all_sample_chars: int) -> tuple[DataFrame, list[str]]:
     draw = F.col("draw")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw")
     )
     sizes = usable.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"), F.min(draw).alias("first_draw"))
-    by_language = sizes.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    if by_language.num_rows > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    sizes, (count, size) = materialize_measured(sizes, F.count("*"), F.sum(F.octet_length("lang") + 80))
+    sample_chars = min(sample_chars, all_sample_chars // max(count, 1))
 
     # The text with a language's smallest draw is always trained on, so that no language goes without.
     is_first = draw == F.col("first_draw")
-    drawn = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(by_language)), "lang")
+    drawn = usable.join(broadcast_if_small(sizes, size or 0), "lang")
     cost = F.when(is_first, 0).otherwise(F.length("text"))
     likely = drawn.where(is_first | (F.greatest(draw * F.col("chars"), cost) <= sample_chars)).distinct()
     # The draws keep to the bound only on average, so what they pick is cut to it.
     spent = likely.withColumn("spent", F.sum(cost).over(Window.partitionBy("lang").orderBy(draw)))
     set_aside = ~is_first & (F.pmod(F.hash("text"), F.lit(_CALIBRATION_EVERY)) == 0)
     sample = spent.where(F.col("spent") <= sample_chars).select("lang", "text", set_aside.alias("set_aside"))
-    return materialize(sample.repartition("text")), by_language["lang"].to_pylist()
+    return materialize(sample.repartition("text")), sorted(row.lang for row in sizes.collect())
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -159,27 +168,33 @@ def _as_model(row: dict) -> CharacterModel:
 def _calibrate(models: LanguageModels, set_aside: DataFrame, rejection_rate: float) -> LanguageModels:
     """Fit score and rejection to texts that the models have not seen. Their lines stand in for short texts."""
 
-    def measure(texts: pa.Array) -> dict:
+    def measure(texts: pa.Array, labels: pa.Array) -> dict:
         bits, lengths = _cross_entropies(texts, models)
-        return {"bits": list(bits), "length": lengths}
+        truth = np.arange(len(texts)), pc.index_in(labels, pa.array(models.languages)).to_numpy()
+        posteriors = (_log_posteriors(bits, lengths, sharpness) for sharpness in _SHARPNESSES)
+        of_truth, of_any = np.array([(each[truth], each.mean(axis=1)) for each in posteriors]).transpose(1, 2, 0)
+        fits = {"of_truth": list(of_truth.copy()), "of_any": list(of_any.copy())}
+        return fits | {"best": bits.argmin(axis=1), "lowest": bits.min(axis=1), "length": lengths}
 
     pieces = set_aside.select("lang", F.explode(F.array_union(F.array("text"), F.split("text", "\n"))).alias("text"))
-    measured = pieces.select("lang", batch_function(measure, "bits array<double>, length long")("text").alias("fit"))
-    rows = measured.select("lang", "fit.*").where(F.col("length") > 0).toArrow()
-    if not rows.num_rows:
+    schema = "best int, lowest double, length long, of_truth array<double>, of_any array<double>"
+    measured = pieces.select(batch_function(measure, schema)("text", "lang").alias("fit")).select("fit.*")
+    # Rounding bounds the distinct values of which an exact percentile has to keep count.
+    median = F.median(F.round("lowest", 3))
+    rows, (count, overall) = materialize_measured(measured.where(F.col("length") > 0), F.count("*"), median)
+    if not count:
         return models
-    bits = rows["bits"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    lengths, truth = rows["length"].to_numpy(), pc.index_in(rows["lang"], pa.array(models.languages)).to_numpy()
 
     # As in Platt scaling, the targets stop short of certainty, so that a sample without errors has a best fit too.
-    targets = np.full(bits.shape, 1 / (rows.num_rows + 2) / len(models.languages))
-    targets[np.arange(rows.num_rows), truth] += (rows.num_rows + 1) / (rows.num_rows + 2)
-    sharpness = max(_SHARPNESSES, key=lambda value: (targets * _log_posteriors(bits, lengths, value)).sum())
+    fit = F.zip_with("of_truth", "of_any", lambda of_truth, of_any: (count + 1) * of_truth + of_any)
+    _, choice = max(rows.select(F.posexplode(fit)).groupBy("pos").sum("col").select("sum(col)", "pos").collect())
 
-    best, lowest = bits.argmin(axis=1), bits.min(axis=1)
-    usual = np.array([np.median(lowest[best == index] if index in best else lowest) for index in range(bits.shape[1])])
-    limit = np.quantile(_surprise(lowest, usual[best], lengths), 1 - rejection_rate, method="higher")
-    return models._replace(usual_bits=usual, sharpness=float(sharpness), max_surprise=float(limit))
+    medians = dict(rows.groupBy("best").agg(median).collect())
+    usual = [medians.get(index, overall) for index in range(len(models.languages))]
+    excess = F.col("lowest") - constant(usual, "array<double>")[F.col("best")]
+    surprises = rows.select((F.ceil(100 * excess * F.sqrt(F.least("length", F.lit(_STEADY_LENGTH)))) / 100).alias("value"))
+    (limit,) = surprises.selectExpr(f"percentile_disc({1 - rejection_rate}) within group (order by value)").first()
+    return models._replace(usual_bits=np.array(usual), sharpness=float(_SHARPNESSES[choice]), max_surprise=limit)
 
 
 def _predict(texts: pa.Array, models: LanguageModels) -> dict:
@@ -200,7 +215,8 @@ def _predict(texts: pa.Array, models: LanguageModels) -> dict:
 def _cross_entropies(texts: pa.Array, models: LanguageModels) -> tuple[np.ndarray, np.ndarray]:
     """Bits per character for each text and language, and each text's number of characters."""
     grams = _Grams.of(texts, len(models.models[0]))
-    costs = -np.log2(kneser_ney.probabilities(models.models, grams.distinct))
+    groups = batched(models.models, _LANGUAGES_AT_ONCE)
+    costs = (cost for group in groups for cost in -np.log2(kneser_ney.probabilities(group, grams.distinct)))
     totals = np.stack([segment_sums(cost[grams.codes], grams.offsets, np.float64) for cost in costs], axis=1)
     lengths = np.diff(grams.offsets)
     return totals / np.maximum(lengths, 1)[:, None], lengths

@@ -1,3 +1,8 @@
+import math
+import re
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +40,7 @@ def test_held_out_accuracy_and_calibration(spark, sample):
     rows = queries.languages(spark, sample.path).collect()
     held_out = [row for row in rows if row.held_out]
     accuracy = np.mean([row.lang_pred == truth[row.doc_id] for row in held_out])
-    assert len(rows) == len(truth) and 0.25 < len(held_out) / len(rows) < 0.4
+    assert {row.doc_id: row.held_out for row in rows} == {key: zlib.crc32(b"%d" % key) % 3 == 1 for key in truth}
     assert accuracy > 0.98 and abs(np.mean([row.score for row in held_out]) - accuracy) < 0.02
     assert all(0 <= row.score <= 1 for row in rows) and np.mean([row.rejected for row in held_out]) < 0.03
 
@@ -63,8 +68,44 @@ def test_one_text_is_enough_to_learn_a_language_and_none_leaves_all_undetermined
     assert identify_languages(table.limit(0), nothing).count() == 0
 
 
-def test_no_language_exceeds_the_bound_of_the_sample(spark):
+@pytest.mark.parametrize("bounds", [(1_000, 10**9), (10**9, 20_000)])
+def test_no_language_exceeds_the_bounds_of_the_sample(spark, bounds):
     rows = [(n, " ".join(prose(n, 40))[:100], f"language {n % 20}") for n in range(4_000)]
-    sample, languages = language_id._sample(documents(spark, rows).withColumnRenamed("source", "lang"), 1_000)
+    sample, languages = language_id._sample(documents(spark, rows).withColumnRenamed("source", "lang"), *bounds)
     texts = dict(sample.groupBy("lang").count().collect())
     assert sorted(texts) == languages and max(texts.values()) == 1 + 1_000 // 100
+
+
+def plain_cross_entropy(training, text):
+    """Bits per character under interpolated Kneser-Ney, straight from its definition."""
+
+    def grams(words):
+        padded = " " * 4 + "".join(f"{word} " for word in re.findall("[a-z]+", words.lower()))
+        return [padded[at : at + 5] for at in range(len(padded) - 4)]
+
+    def probability(gram, counts):
+        if not gram:
+            return 1 / kneser_ney.ALPHABET_SIZE
+        shorter = probability(gram[1:], Counter(seen[1:] for seen in counts))
+        following, sizes = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]], Counter(counts.values())
+        discount = min(max(sizes[1] / max(sizes[1] + 2 * sizes[2], 1), 0.1), 0.9)
+        kept = max(counts[gram] - discount, 0)
+        return (kept + discount * len(following) * shorter) / sum(following) if following else shorter
+
+    return np.mean([-math.log2(probability(gram, Counter(grams(training)))) for gram in grams(text)])
+
+
+def test_predictions_equal_those_of_a_plain_model_and_a_tie_goes_to_the_first_name(spark):
+    training = {"b": "The cat sat on the mat, then the rat sat.", "c": "Ein Hund und ein Kind sind im Wind."}
+    training["a"] = training["b"]
+    models = train_language_models(spark.createDataFrame(training.items(), "lang string, text string"))
+    texts = ["That cat, that RAT!", "Kinder und Hunde", "zzz", "ein mat 42 the"]
+    for row in identify_languages(documents(spark, list(enumerate(texts))), models).collect():
+        bits, language = min((plain_cross_entropy(own, row.text), name) for name, own in training.items())
+        assert row.lang_pred == language != "b" and row.cross_entropy == pytest.approx(bits, rel=1e-5)
+
+
+def test_any_number_of_languages_can_be_learned(spark):
+    rows = [(n, chr(0x4E00 + n // 3) * (4 + n % 3), f"language {n // 3}") for n in range(3 * 600)]
+    labelled = documents(spark, rows).withColumnRenamed("source", "lang")
+    assert identify_languages(labelled, train_language_models(labelled)).where("lang_pred = lang").count() == len(rows)
