@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a wrapper learned for each host.
 
-Every page takes part in learning its host's wrapper. Tasks generalise over the pages that they read,
-and only the wrappers are shuffled and merged, in two steps, so a host may be of any size. A page is
+Every distinct page takes part in learning its host's wrapper. Tasks generalise over the pages that they
+read, and the wrappers are shuffled and merged in two steps, so a host may be of any size. A page is
 then aligned with its wrapper, which says which of its texts belong to the template and where the
 host's pages usually have their article. What the markup itself declares, such as ``<nav>`` or
 ``class="ad"``, counts too, and is all there is to go by for a host with a single page.
@@ -9,9 +9,9 @@ host's pages usually have their article. What the markup itself declares, such a
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import chain, count
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +23,8 @@ from feedsift.llm import wrappers
 from feedsift.llm.page_structure import TEXT, Element, Page, PageReader
 from feedsift.llm.rows import batch_function, spare_name, with_fields
 from feedsift.llm.wrappers import Node
-from feedsift.plans.checkpoints import materialize_measured
+from feedsift.plans.bloom import BloomFilter
+from feedsift.plans.checkpoints import materialize_counted, materialize_measured
 from feedsift.plans.joins import broadcast_if_small
 
 # A host's wrappers are first merged into this many.
@@ -31,19 +32,28 @@ MERGE_FAN_IN = 32
 # The shares of a page's text that an unmarked region, or a declared one without a title, needs to be the article.
 ARTICLE_SHARE = 2 / 3
 MIN_DECLARED_SHARE = 0.2
-# Where less of a host's text varies, its pages are copies, and their common text is no template.
+# Where less of a host's text varies, and no title does, its pages are copies, and their common text is no template.
 MIN_VARYING_SHARE = 0.2
 
 _HOST_PATTERN = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
-class _Place(NamedTuple):
-    """A text slot of a page structure: the numbered elements around it, and its node in the wrapper."""
+class _Place:
+    """An element where it stands in a page structure, holding the text slots from ``start`` up to ``stop``.
 
-    path: tuple[tuple[int, Element], ...]
-    parts: set[int]
-    tags: set[str]
-    learned: Node
+    ``parts`` and ``tags`` are its own and those around it, and ``articles`` has the outermost and the
+    innermost declared article among these.
+    """
+
+    __slots__ = ("element", "parts", "tags", "articles", "children", "start", "stop")
+
+    def __init__(self, element: Element, around: "_Place | None", number: int, start: int):
+        self.element, self.children, self.start, self.stop = element, [], start, start + (element.tag == TEXT)
+        parts, tags, self.articles = (around.parts, around.tags, around.articles) if around else (set(), set(), ())
+        self.parts = parts if element.part in parts else parts | {element.part}
+        self.tags = tags if element.tag in tags else tags | {element.tag}
+        if element.part == markup.ARTICLE:
+            self.articles = (*self.articles[:1], number)
 
 
 class _Slot(NamedTuple):
@@ -64,7 +74,7 @@ def host_of(url: Column | str) -> Column:
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row for each host with any text: ``host, n_pages``, the ``wrapper`` and its readable ``expression``."""
-    hosted = pages.select(host_of("url").alias("host"), "html").dropna()
+    hosted = _distinct(pages.select(host_of("url").alias("host"), "html").dropna())
     by_batch = hosted.mapInArrow(_wrap_batches, "host string, wrapper string")
     schema = "host string, n_pages long, wrapper string, expression string"
     salted = by_batch.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_FAN_IN)))
@@ -79,7 +89,9 @@ def extract_main_text(pages: DataFrame, learned: DataFrame | None = None) -> Dat
     are a blank line apart. ``learned`` is a result of :func:`infer_wrappers`, by default for ``pages``.
 
     Null or empty HTML, or a page without an article, gives an empty text. A page whose ``url`` is
-    null or has no known host is judged by its own markup. Repeated rows each get their text.
+    null or has no known host is judged by its own markup. A page of any length and depth is read whole.
+    Repeated rows each get their text, and count once in learning. Other columns pass through unless
+    they have one of these two names, and an empty table gives no rows.
     """
     learned = infer_wrappers(pages) if learned is None else learned
     name = spare_name(pages, "site")
@@ -91,6 +103,14 @@ def extract_main_text(pages: DataFrame, learned: DataFrame | None = None) -> Dat
     return with_fields(joined, extract("html", site["wrapper"])).drop(name)
 
 
+def _distinct(hosted: DataFrame) -> DataFrame:
+    """Each of a host's pages once. Of the pages that have no copy, next to none is shuffled."""
+    hashed = hosted.withColumn("digest", F.xxhash64("host", "html"))
+    copied = materialize_counted(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    marked = BloomFilter.of(*copied).mark(hashed, "digest", "may_repeat")
+    return marked.where("not may_repeat").union(marked.where("may_repeat").distinct()).select(hosted.columns)
+
+
 def _wrap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A wrapper for each host in each batch. Pages of the same structure are added up before they are aligned."""
     reader = PageReader()
@@ -136,7 +156,7 @@ def _extract(pages: pa.Array, learned: pa.Array) -> dict:
         if wrapper not in sites:
             sites[wrapper] = _Site(wrappers.from_text(wrapper) if wrapper else Node("page"))
         page = reader.read(html or "")
-        blocks = sorted(block for slot in _article(sites[wrapper].match(page)) for block in slot.blocks)
+        blocks = sorted(block for slot in _article(*sites[wrapper].match(page)) for block in slot.blocks)
         texts.append("\n\n".join([page.blocks[block] for block in blocks]))
     return {"text": texts, "n_chars": list(map(len, texts))}
 
@@ -145,48 +165,61 @@ class _Site:
     """A wrapper, and its alignment with each page structure met so far."""
 
     def __init__(self, wrapper: Node):
-        self._wrapper, self._places = wrapper, {}
+        self._wrapper, self._alignments = wrapper, {}
         slots = [node for node in wrapper.walk() if node.label == TEXT]
-        varying = sum(node.chars for node in slots if not node.is_constant)
-        varies = varying >= MIN_VARYING_SHARE * sum(node.chars for node in slots)
-        self._template = {node.digest for node in slots if node.is_constant and varies}
-
-    def match(self, page: Page) -> list[_Slot]:
-        """A page's text slots, with what the wrapper knows about each."""
+        constant = [node for node in slots if node.is_constant(wrapper.pages)]
+        varies = sum(node.chars for node in constant) <= (1 - MIN_VARYING_SHARE) * sum(node.chars for node in slots)
+        titles = [text for node in wrapper.walk() if node.label.partition(".")[0] == "h1" for text in node.children]
+        varies |= any(text.label == TEXT and 2 * text.lead < text.pages for text in titles)
+        self._template = {node.digest for node in constant if varies}
+
+    def match(self, page: Page) -> tuple[list[_Place], list[_Slot]]:
+        """A page's elements in order, and its text slots with what the wrapper knows about each."""
         measures = list(_measure(page))
         anchors = tuple(digest if digest in self._template else -1 for _, _, digest in measures)
-        places = self._places.get((page.root, anchors))
-        if places is None:
-            places = self._places[page.root, anchors] = self._align(page.root, anchors)
+        if (page.root, anchors) not in self._alignments:
+            self._alignments[page.root, anchors] = self._align(page.root, anchors)
+        places, aligned = self._alignments[page.root, anchors]
 
         slots = []
-        for place, blocks, (chars, linked, _), anchor in zip(places, page.slots, measures, anchors):
-            node = place.learned
-            is_template = node.is_constant and anchor == node.digest
-            expected = node.chars / node.pages if node.pages and not node.is_constant else chars - linked
+        for (place, node, is_constant), blocks, (chars, linked, _), anchor in zip(aligned, page.slots, measures, anchors):
+            is_template = is_constant and anchor == node.digest
+            expected = node.chars / node.pages if node.pages and not is_constant else chars - linked
             slots.append(_Slot(place, blocks, chars, 0 if is_template else expected, 2 * linked > chars, is_template))
-        return slots
+        return places, slots
 
-    def _align(self, root: Element, anchors: tuple[int, ...]) -> list[_Place]:
+    def _align(self, root: Element, anchors: tuple[int, ...]) -> tuple[list[_Place], list[tuple[_Place, Node, bool]]]:
         own_slots = (Node(TEXT, digest=digest, slots=(slot,)) for slot, digest in enumerate(anchors))
         aligned = wrappers.generalise(self._wrapper, wrappers.wrapper_of(root, own_slots))
-        learned = {slot: node for node in aligned.walk() for slot in node.slots}
-        return [
-            _Place(path, {element.part for _, element in path}, {element.tag for _, element in path}, learned[slot])
-            for slot, path in enumerate(_paths(root, (), count()))
-        ]
+        learned, places = {slot: node for node in aligned.walk() for slot in node.slots}, _places(root)
+        texts = enumerate(place for place in places if place.element.tag == TEXT)
+        return places, [(place, learned[slot], learned[slot].is_constant(self._wrapper.pages)) for slot, place in texts]
+
+
+def _places(root: Element) -> list[_Place]:
+    """Every element and text slot of a structure, in page order."""
+    places, pending, slot_count = [], [(root, None)], 0
+    while pending:
+        element, around = pending.pop()
+        places.append(place := _Place(element, around, len(places), slot_count))
+        slot_count = place.stop
+        if around:
+            around.children.append(place)
+        pending += [(child, place) for child in reversed(element.children)]
+    for place in reversed(places):
+        place.stop = place.children[-1].stop if place.children else place.stop
+    return places
 
 
-def _paths(element: Element, above: tuple, numbers: Iterator[int]) -> Iterator[tuple]:
-    """For each text slot, the elements around it from the outside in, each with a number of its own."""
-    path = (*above, (next(numbers), element))
-    for child in element.children:
-        yield from [path] if child.tag == TEXT else _paths(child, path, numbers)
+def _sum_within(by_slot: Iterable[float]) -> Callable[[_Place], float]:
+    """A function that adds up a value of each text slot for any element, at once."""
+    running = list(accumulate(by_slot, initial=0))
+    return lambda place: running[place.stop] - running[place.start]
 
 
-def _article(slots: list[_Slot]) -> list[_Slot]:
+def _article(places: list[_Place], every_slot: list[_Slot]) -> list[_Slot]:
     """The slots that make up the article: those of a declared one, or else those of the weightiest region."""
-    slots = _without_furniture(slots)
+    slots = _without_furniture(places, every_slot)
     total = sum(slot.weight for slot in slots)
     for part in (markup.ARTICLE, markup.MAIN):
         inside = [slot for slot in slots if part in slot.place.parts]
@@ -201,14 +234,13 @@ def _article(slots: list[_Slot]) -> list[_Slot]:
             if all(slot.is_template or "h1" in slot.place.tags for slot in inside):
                 return inside
             return [slot for slot in inside if not slot.is_template or slot.place.tags & markup.HEADINGS]
-    return _weightiest_region([slot for slot in slots if not slot.is_template and not _is_menu(slot)])
+    return _weightiest_region(places[0], [slot for slot in slots if not slot.is_template and not _is_menu(slot)])
 
 
 def _without_teasers(slots: list[_Slot]) -> list[_Slot]:
     """Of the slots in declared articles, keep those whose article has a title of the first rank."""
-    owners = [next(number for number, each in slot.place.path if each.part == markup.ARTICLE) for slot in slots]
-    titled = {owner for owner, slot in zip(owners, slots) if "h1" in slot.place.tags}
-    return [slot for owner, slot in zip(owners, slots) if owner in titled]
+    titled = {slot.place.articles[0] for slot in slots if "h1" in slot.place.tags}
+    return [slot for slot in slots if slot.place.articles[0] in titled]
 
 
 def _with_title(region: list[_Slot], others: list[_Slot]) -> list[_Slot]:
@@ -223,53 +255,60 @@ def _is_menu(slot: _Slot) -> bool:
     return slot.is_links and "p" not in slot.place.tags and not slot.place.tags & markup.HEADINGS
 
 
-def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
-    """Drop what the markup sets apart, but no element that turns out to hold the article itself."""
-    weights = _element_weights(slots)
-    total = sum(slot.weight for slot in slots)
-    holders = set()
-    for slot in slots:
-        path, parts = slot.place.path, slot.place.parts
-        if markup.MAIN in parts:
-            depth = [element.part for _, element in path].index(markup.MAIN)
-            holders.update(number for number, _ in path[:depth])
-        if "h1" in slot.place.tags or (markup.ARTICLE in parts and markup.COMMENTS not in parts):
-            guessed = [number for number, element in path if element.part in markup.GUESSED]
-            holders.update(number for number in guessed if 2 * weights[number] > total)
-
-    def is_kept(place: _Place) -> bool:
-        in_content = False
-        for number, element in place.path:
-            in_content |= element.part in (markup.MAIN, markup.ARTICLE)
-            is_title = element.part == markup.HEADER and in_content and place.tags & markup.HEADINGS
-            if element.part in markup.SET_APART and number not in holders and not is_title:
-                return False
-        return True
-
-    return [slot for slot in slots if is_kept(slot.place)]
-
-
-def _weightiest_region(slots: list[_Slot]) -> list[_Slot]:
+def _is_prose(slot: _Slot) -> bool:
+    """Whether a slot is a paragraph of this page's own, and not one of a nested article such as a comment."""
+    return "p" in slot.place.tags and not (slot.is_links or slot.is_template or len(slot.place.articles) > 1)
+
+
+def _without_furniture(places: list[_Place], slots: list[_Slot]) -> list[_Slot]:
+    """Drop what the markup sets apart, but no element that turns out to hold the article or a section of it.
+
+    Within an article, a doubtful name drops an element only if it has no prose, or the wrapper has
+    found that to be the same on other pages.
+    """
+    weight = _sum_within(slot.weight for slot in slots)
+    in_main = _sum_within(markup.MAIN in slot.place.parts for slot in slots)
+    prose = _sum_within(map(_is_prose, slots))
+    leading = _sum_within(
+        "h1" in slot.place.tags or (markup.ARTICLE in slot.place.parts and markup.COMMENTS not in slot.place.parts)
+        for slot in slots
+    )
+
+    apart, headers = [0] * (len(slots) + 1), [0] * (len(slots) + 1)
+    for place in places:
+        element = place.element
+        if element.part not in markup.SET_APART or (in_main(place) and markup.MAIN not in place.parts):
+            continue
+        holds_article = element.part in markup.GUESSED and leading(place) and 2 * weight(place) > weight(places[0])
+        may_be_section = place.articles or (markup.MAIN in place.parts and element.tag == "section")
+        if not holds_article and not (element.is_doubtful and may_be_section and prose(place)):
+            is_own_header = element.part == markup.HEADER and place.parts & {markup.MAIN, markup.ARTICLE}
+            edges = headers if is_own_header else apart
+            edges[place.start] += 1
+            edges[place.stop] -= 1
+    return [
+        slot
+        for slot, is_apart, in_header in zip(slots, accumulate(apart), accumulate(headers))
+        if not is_apart and (not in_header or slot.place.tags & markup.HEADINGS or _is_prose(slot))
+    ]
+
+
+def _weightiest_region(root: _Place, slots: list[_Slot]) -> list[_Slot]:
     """Descend for as long as one kind of child holds most of the weight and has no prose beside it."""
-    region, depth = slots, 1
-    while all(len(slot.place.path) > depth for slot in region):
-        children = [slot.place.path[depth] for slot in region]
-        if any(element.tag in markup.PROSE_TAGS for _, element in children):
+    by_number = {slot.place.start: slot for slot in slots}
+    held = _sum_within(number in by_number for number in range(root.stop))
+    weight = _sum_within(by_number[number].weight if number in by_number else 0 for number in range(root.stop))
+    region = [root]
+    while children := [child for place in region for child in place.children if held(child)]:
+        if any(child.element.tag == TEXT or child.element.tag in markup.PROSE_TAGS for child in children):
             break
-        kinds = [number if element.label in ("div", "td") else element.label for number, element in children]
+        kinds = [child if child.element.label in ("div", "td") else child.element.label for child in children]
         weights = Counter()
-        for kind, slot in zip(kinds, region):
-            weights[kind] += slot.weight
-        best = max(weights, key=weights.get, default=None)
-        if best is None or weights[best] < ARTICLE_SHARE * weights.total():
+        for kind, child in zip(kinds, children):
+            weights[kind] += weight(child)
+        best = max(weights, key=weights.get)
+        if weights[best] < ARTICLE_SHARE * weights.total():
             break
-        region, depth = [slot for kind, slot in zip(kinds, region) if kind == best], depth + 1
-    return _with_title(region, slots)
-
-
-def _element_weights(slots: list[_Slot]) -> Counter:
-    weights = Counter()
-    for slot in slots:
-        for number, _ in slot.place.path:
-            weights[number] += slot.weight
-    return weights
+        region = [child for kind, child in zip(kinds, children) if kind == best]
+    inside = [by_number[number] for place in region for number in range(place.start, place.stop) if number in by_number]
+    return _with_title(inside, slots)

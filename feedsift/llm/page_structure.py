@@ -1,6 +1,7 @@
 """Reducing HTML to its nested block elements and the text blocks between their tags."""
 
 import re
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from feedsift.functions.markup import unescape
@@ -50,9 +51,18 @@ FURNITURE_WORDS = ADVERT_WORDS | set(
     "widget related recommended share sharing social banner notice cookie cookies consent gdpr popup modal newsletter "
     "subscribe signup login".split()
 )
+# Those of these words that hardly ever name a section of an article, and words that only say that an element holds something.
+TELLING_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsored promo comment comments nav navbar topbar breadcrumb breadcrumbs "
+    "footer sidebar masthead popup newsletter signup".split()
+)
+CONTAINER_WORDS = frozenset(
+    "area articles bar block box buttons container content entry icons item items js links list page panel post posts "
+    "section site stories thread tools wrap wrapper".split()
+)
 
-MAX_DEPTH = 48
 _REMEMBERED_TAGS = 10_000
+_REMEMBERED_ELEMENTS = 100_000
 
 _MARKUP = re.compile(
     r"""<(?: !-- .*? (?:-->|\Z)
@@ -69,12 +79,17 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_CONTENT = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
 
 
-class Element(NamedTuple):
-    """A block element or a run of text. Equal elements have the same structure, whatever their texts."""
+@dataclass(frozen=True, eq=False, repr=False, slots=True)
+class Element:
+    """A block element or a run of text. A reader returns the same object for the same structure, whatever the texts.
+
+    A part ``is_doubtful`` if the name that suggests it, such as "related-work", could as well be a section's subject.
+    """
 
     tag: str
     label: str
     part: int = PLAIN
+    is_doubtful: bool = False
     children: tuple = ()
 
 
@@ -93,27 +108,30 @@ _TEXT_ELEMENT = Element(TEXT, TEXT)
 class _Open:
     """An element whose end tag is still to come."""
 
-    __slots__ = ("tag", "label", "part", "children", "slots", "is_merged")
+    __slots__ = ("tag", "label", "part", "is_doubtful", "children", "first_slot")
 
-    def __init__(self, tag: str, label: str, part: int, into: "_Open | None" = None):
-        self.tag, self.label, self.part, self.is_merged = tag, label, part, into is not None
-        self.children, self.slots = (into.children, into.slots) if into else ([], [])
+    def __init__(self, first_slot: int, tag: str, label: str, part: int, is_doubtful: bool = False):
+        self.tag, self.label, self.part, self.is_doubtful = tag, label, part, is_doubtful
+        self.children, self.first_slot = [], first_slot
 
 
 class PageReader:
     """Reads pages one after another, in time linear in their size.
 
     Inline markup is transparent, and what a browser would not show as text is skipped. Neighbouring
-    paragraphs, list items or table rows of the same structure share their slots. Beyond
-    ``MAX_DEPTH``, elements only separate blocks.
+    paragraphs, list items or table rows of the same structure share their slots. Elements may nest
+    to any depth.
     """
 
     def __init__(self):
-        self._descriptions: dict[tuple[str, str], tuple[str, int]] = {}
+        self._descriptions: dict[tuple[str, str], tuple[str, int, bool]] = {}
+        self._elements: dict[tuple, Element] = {}
 
     def read(self, html: str) -> Page:
         """The structure and texts of a page, however ill-formed."""
-        self._stack, self._open_tags = [_Open("", "page", PLAIN)], {}
+        if len(self._elements) >= _REMEMBERED_ELEMENTS:
+            self._elements.clear()
+        self._stack, self._open_tags, self._slots = [_Open(0, "", "page", PLAIN)], {}, []
         self._pieces, self._linked, self._blocks, self._link_chars = [], 0, [], []
         stack, pieces, in_link = self._stack, self._pieces, False
 
@@ -137,8 +155,7 @@ class PageReader:
         self._end_block()
         while len(stack) > 1:
             self._close()
-        root = Element("", "page", PLAIN, tuple(stack[0].children))
-        return Page(root, self._blocks, self._link_chars, stack[0].slots)
+        return Page(self._element(stack[0]), self._blocks, self._link_chars, self._slots)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         stack, is_block = self._stack, tag in BLOCK_TAGS
@@ -152,15 +169,11 @@ class PageReader:
             return
 
         if stack[-1].part == UNSEEN or tag in UNSEEN_TAGS:
-            opened = _Open(tag, tag, UNSEEN)
+            opened = _Open(len(self._slots), tag, tag, UNSEEN)
         elif is_block or (attributes and _MAY_MARK.search(attributes)):
-            label, part = self._describe(tag, attributes)
-            if not is_block and part != UNSEEN:
+            opened = _Open(len(self._slots), tag, *self._describe(tag, attributes))
+            if not is_block and opened.part != UNSEEN:
                 return
-            if len(stack) > MAX_DEPTH and part != UNSEEN:
-                opened = _Open(tag, label, UNSEEN) if part == FURNITURE else _Open(tag, label, part, into=stack[-1])
-            else:
-                opened = _Open(tag, label, part)
         else:
             return
         stack.append(opened)
@@ -185,8 +198,8 @@ class PageReader:
             holder = self._stack[-1]
             if not holder.children or holder.children[-1] is not _TEXT_ELEMENT:
                 holder.children.append(_TEXT_ELEMENT)
-                holder.slots.append([])
-            holder.slots[-1].append(len(self._blocks))
+                self._slots.append([])
+            self._slots[-1].append(len(self._blocks))
             self._blocks.append(text)
             self._link_chars.append(min(self._linked, len(text)))
         self._pieces.clear()
@@ -195,40 +208,52 @@ class PageReader:
     def _close(self) -> None:
         closed = self._stack.pop()
         self._open_tags[closed.tag] -= 1
-        if closed.is_merged or not closed.children:
+        if not closed.children:
             return
-        parent, element = self._stack[-1], Element(closed.tag, closed.label, closed.part, tuple(closed.children))
-        if closed.tag in LIST_TAGS and parent.children and parent.children[-1] == element:
-            for earlier, blocks in zip(parent.slots[-len(closed.slots) :], closed.slots):
+        siblings, element, first = self._stack[-1].children, self._element(closed), closed.first_slot
+        if closed.tag in LIST_TAGS and siblings and siblings[-1] is element:
+            own = self._slots[first:]
+            del self._slots[first:]
+            for earlier, blocks in zip(self._slots[-len(own) :], own):
                 earlier += blocks
         else:
-            parent.children.append(element)
-            parent.slots += closed.slots
+            siblings.append(element)
+
+    def _element(self, closed: _Open) -> Element:
+        fields = closed.tag, closed.label, closed.part, closed.is_doubtful, tuple(closed.children)
+        return self._elements.get(fields) or self._elements.setdefault(fields, Element(*fields))
 
-    def _describe(self, tag: str, attributes: str) -> tuple[str, int]:
+    def _describe(self, tag: str, attributes: str) -> tuple[str, int, bool]:
         if (tag, attributes) not in self._descriptions:
             if len(self._descriptions) >= _REMEMBERED_TAGS:
                 self._descriptions.clear()
             values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
             names = [*values.get("class", "").split(), *values.get("id", "").split()]
             label = ".".join([tag, *_NAME_WORD.findall(names[0][:40])]) if names else tag
-            self._descriptions[tag, attributes] = label, _part_of(tag, values, names)
+            self._descriptions[tag, attributes] = label, *_part_of(tag, values, names)
         return self._descriptions[tag, attributes]
 
 
-def _part_of(tag: str, attributes: dict[str, str], names: list[str]) -> int:
+def _part_of(tag: str, attributes: dict[str, str], names: list[str]) -> tuple[int, bool]:
+    """An element's part, and whether that is doubtful."""
     if "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", "")):
-        return UNSEEN
+        return UNSEEN, False
     # The id of a heading is usually made from its text.
     telling = attributes.get("class", "").split() if tag in HEADINGS else names
-    own = " ".join(name for name in telling if not _DESCRIBES_CONTENT.search(name))
-    words = {word.lower() for word in _NAME_WORD.findall(own)}
+    by_name = [set(map(str.lower, _NAME_WORD.findall(name))) for name in telling if not _DESCRIBES_CONTENT.search(name)]
+    words = set().union(*by_name)
     if tag not in BLOCK_TAGS:
-        return UNSEEN if words & ADVERT_WORDS else PLAIN
+        return UNSEEN if words & ADVERT_WORDS else PLAIN, False
     declared = DECLARED_PARTS.get(attributes.get("role", "").lower()) or DECLARED_PARTS.get(tag, PLAIN)
-    if declared in (MAIN, FURNITURE):
-        return declared
-    for suggesting, part in ((COMMENT_WORDS, COMMENTS), (FURNITURE_WORDS, LIKELY_FURNITURE), (HEADER_WORDS, HEADER)):
-        if words & suggesting:
-            return part
-    return declared
+    if declared not in (MAIN, FURNITURE):
+        for suggesting, part in ((COMMENT_WORDS, COMMENTS), (FURNITURE_WORDS, LIKELY_FURNITURE), (HEADER_WORDS, HEADER)):
+            if words & suggesting:
+                return part, declared == PLAIN and not any(map(_names_furniture, by_name))
+    return declared, False
+
+
+def _names_furniture(words: set[str]) -> bool:
+    """Whether the words of a class or id say nothing that could be the subject of a section."""
+    suggesting = words & (COMMENT_WORDS | FURNITURE_WORDS | HEADER_WORDS)
+    others = words - suggesting - CONTAINER_WORDS
+    return len(others) <= 1 if words & TELLING_WORDS else bool(suggesting) and not others and words != {"discussion"}

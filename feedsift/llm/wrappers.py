@@ -4,27 +4,35 @@ After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). A page is a wrapper fo
 are generalised by aligning their tags level by level. Where they do not match, a stretch that
 repeats its neighbour becomes a repeated group and anything else becomes optional. Text that differs
 between pages is a data slot; text that stays the same belongs to the template.
+
+Pages may nest to any depth, so a function that descends a tree yields its inner calls to ``_unwound``
+instead of making them.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import reduce
 from typing import NamedTuple
 
 from feedsift.llm.page_structure import LIST_TAGS, TEXT, Element
 
 REPEAT = "+"
 LONGEST_UNIT = 4
-MAX_NODES = 1_000
-MIN_TEMPLATE_PAGES = 3
+
+# Template text is on at least the first number of pages, and on either the second number or this share of the host's.
+TEMPLATE_PAGES = (3, 20)
+TEMPLATE_SHARE = 0.2
+# A wrapper has room for this many nodes, and for those of this many of its host's average pages besides.
+SPARE_NODES = 1_000
+ROOM_IN_PAGES = 16
 
 
 class Node(NamedTuple):
     """An element, a repeated group or a text slot, and the number of ``pages`` that have it.
 
     A slot also has the ``chars`` seen in it outside links, the ``digest`` of its commonest text with
-    its lead in a majority vote, and the numbers of the ``slots`` of a page being matched.
+    its lead in a majority vote, and the numbers of the ``slots`` of a page being matched. Any other
+    node has the digest of its first slot.
     """
 
     label: str
@@ -36,33 +44,51 @@ class Node(NamedTuple):
     lead: int = 0
     slots: tuple = ()
 
-    @property
-    def is_constant(self) -> bool:
-        """Whether about four in five pages, and several at least, have the same text here."""
-        return self.lead >= max(MIN_TEMPLATE_PAGES, 0.6 * self.pages)
+    def is_constant(self, host_pages: int) -> bool:
+        """Whether four in five of the pages with this slot have the same text in it, and enough for a template."""
+        fewest, enough = TEMPLATE_PAGES
+        return self.lead >= max(fewest, 0.6 * self.pages, min(enough, TEMPLATE_SHARE * host_pages))
+
+    def holding(self, children: Sequence["Node"]) -> "Node":
+        """This node with other children."""
+        return self._replace(children=tuple(children), digest=children[0].digest if children else self.digest)
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (node := pending.pop())
+            pending += node.children[::-1]
 
     def expression(self) -> str:
         """The regular expression, for people to read."""
-        inner = "".join(child.expression() for child in self.children)
-        if self.label == REPEAT:
-            return f"({inner}){'*' if self.optional else '+'}"
-        own = ("#fixed" if self.is_constant else TEXT) if self.label == TEXT else f"<{self.label}>{inner}</>"
-        return f"({own})?" if self.optional else own
+        parts, pending = [], [self]
+        while pending:
+            node = pending.pop()
+            if isinstance(node, str):
+                parts.append(node)
+            elif node.label == REPEAT:
+                pending += [")*" if node.optional else ")+", *node.children[::-1], "("]
+            elif node.optional:
+                pending += [")?", node._replace(optional=False), "("]
+            elif node.label == TEXT:
+                parts.append("#fixed" if node.is_constant(self.pages) else TEXT)
+            else:
+                pending += ["</>", *node.children[::-1], f"<{node.label}>"]
+        return "".join(parts)
 
 
-def wrapper_of(element: Element, slots: Iterator[Node]) -> Node:
+def wrapper_of(root: Element, slots: Iterator[Node]) -> Node:
     """The wrapper of pages with one structure, given the nodes for its text slots in order."""
-    if element.tag == TEXT:
-        return next(slots)
-    children = tuple(wrapper_of(child, slots) for child in element.children)
-    node = Node(element.label, children, pages=children[0].pages if children else 0)
-    return Node(REPEAT, (node,), pages=node.pages) if element.tag in LIST_TAGS else node
+
+    def wrap(element: Element) -> Generator:
+        children = []
+        for child in element.children:
+            children.append(next(slots) if child.tag == TEXT else (yield wrap(child)))
+        node = Node(element.label, pages=children[0].pages if children else 0).holding(children)
+        return Node(REPEAT, pages=node.pages).holding([node]) if element.tag in LIST_TAGS else node
+
+    return _unwound(wrap(root))
 
 
 def across_pages(left: Node, right: Node) -> Node:
@@ -78,52 +104,72 @@ def _within_pages(left: Node, right: Node) -> Node:
     return Node(left.label, (), False, max(left.pages, right.pages), left.chars + right.chars, left.digest, lead)
 
 
-def generalise(left: Node, right: Node, add: Callable[[Node, Node], Node] = across_pages) -> Node:
+def generalise(left: Node, right: Node) -> Node:
     """A wrapper that accepts whatever either of two wrappers with the same label accepts."""
-    children = tuple(
-        generalise(one, other, add) if one and other else (one or other)._replace(optional=True)
-        for one, other in _resolve(left.children, right.children)
-    )
-    optional = left.optional or right.optional
-    return add(left, right)._replace(children=children, optional=optional, slots=left.slots + right.slots)
+    return _unwound(_generalise(left, right, across_pages))
 
 
 def prune(wrapper: Node) -> Node:
-    """Forget the branches that the fewest pages have, until at most ``MAX_NODES`` are left.
+    """Forget the branches that the fewest pages have, if the wrapper has outgrown its room.
 
-    No text is lost by this: a page brings its own branches along when it is matched.
+    The room grows with the pages' size, so that a branch always stays if more than one page in
+    ``ROOM_IN_PAGES`` has it. No text is lost by this: a page brings its own branches along when it is matched.
     """
     support = sorted((node.pages for node in wrapper.walk()), reverse=True)
+    room = SPARE_NODES + ROOM_IN_PAGES * sum(support) // max(wrapper.pages, 1)
 
-    def supported(node: Node) -> Node:
-        kept = [child for child in node.children if child.pages > support[MAX_NODES]]
-        return node._replace(children=tuple(map(supported, kept)))
+    def supported(node: Node) -> Generator:
+        kept = []
+        for child in node.children:
+            if child.pages > support[room]:
+                kept.append((yield supported(child)))
+        return node.holding(kept)
 
-    return supported(wrapper) if len(support) > MAX_NODES else wrapper
+    return _unwound(supported(wrapper)) if len(support) > room else wrapper
 
 
 def to_text(wrapper: Node) -> str:
-    """A wrapper as JSON."""
-    return json.dumps(wrapper, separators=(",", ":"))
+    """A wrapper as a flat JSON list of its nodes, each with the number of its children."""
+    return json.dumps([[node.label, len(node.children), *node[2:-1]] for node in wrapper.walk()], separators=(",", ":"))
 
 
 def from_text(text: str) -> Node:
     """The inverse of :func:`to_text`."""
-
-    def restore(label: str, children: list, *counts) -> Node:
-        return Node(label, tuple(restore(*child) for child in children), *counts[:-1])
-
-    return restore(*json.loads(text))
+    later = []
+    for label, child_count, *counts in reversed(json.loads(text)):
+        later.append(Node(label, tuple(later.pop() for _ in range(child_count)), *counts))
+    return later[0]
+
+
+def _unwound(call: Generator):
+    """The result of a generator that yields further generators and is sent their results."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as end:
+            calls.pop()
+            result = end.value
+    return result
+
+
+def _generalise(left: Node, right: Node, add: Callable[[Node, Node], Node]) -> Generator:
+    children = []
+    for one, other in (yield _resolve(left.children, right.children)):
+        children.append((yield _generalise(one, other, add)) if one and other else (one or other)._replace(optional=True))
+    optional = left.optional or right.optional
+    return add(left, right).holding(children)._replace(optional=optional, slots=left.slots + right.slots)
 
 
-def _resolve(left: Sequence[Node], right: Sequence[Node]) -> list[tuple[Node | None, Node | None]]:
+def _resolve(left: Sequence[Node], right: Sequence[Node]) -> Generator:
     """Pair up two lists of siblings, after folding every repetition that explains a mismatch."""
     if list(map(_kind, left)) == list(map(_kind, right)):
         return list(zip(left, right))
     units = list(dict.fromkeys(_kind(node)[1:] for node in (*left, *right) if node.label == REPEAT and node.children))
     while True:
         for unit in units:
-            left, right = _fold(left, unit), _fold(right, unit)
+            left, right = (yield _fold(left, unit)), (yield _fold(right, unit))
         pairs = _align(left, right, (_fingerprint, _kind, _label))
         squares = (_square(pairs, side) for side in (0, 1))
         units = [unit for unit in squares if unit][:1]
@@ -144,10 +190,7 @@ def _kind(node: Node) -> tuple:
 
 def _fingerprint(node: Node) -> tuple:
     """A node's kind and first text, which makes template text the strongest anchor of an alignment."""
-    first = node
-    while first.children:
-        first = first.children[0]
-    return _kind(node), first.digest
+    return _kind(node), node.digest
 
 
 def _align(left: Sequence[Node], right: Sequence[Node], keys: Sequence[Callable]) -> list[tuple]:
@@ -173,7 +216,7 @@ def _square(pairs: list[tuple], side: int) -> tuple | None:
     return None
 
 
-def _fold(nodes: Sequence[Node], unit: tuple) -> list[Node]:
+def _fold(nodes: Sequence[Node], unit: tuple) -> Generator:
     """Replace each run of stretches of the kinds in ``unit`` by one repeated group."""
     kinds = tuple(map(_kind, nodes))
     folded, at = [], 0
@@ -184,7 +227,7 @@ def _fold(nodes: Sequence[Node], unit: tuple) -> list[Node]:
                 stretch = nodes[at : at + len(unit)]
                 is_optional = all(node.optional for node in stretch)
                 body = (stretch[0]._replace(optional=False),) if len(unit) == 1 else tuple(stretch)
-                rounds.append(Node(REPEAT, body, is_optional, max(node.pages for node in stretch)))
+                rounds.append(Node(REPEAT, (), is_optional, max(node.pages for node in stretch)).holding(body))
                 at += len(unit)
             elif kinds[at : at + 1] == ((REPEAT, *unit),):
                 rounds.append(nodes[at])
@@ -192,7 +235,9 @@ def _fold(nodes: Sequence[Node], unit: tuple) -> list[Node]:
             else:
                 break
         if rounds:
-            folded.append(reduce(lambda one, other: generalise(one, other, _within_pages), rounds))
+            folded.append(rounds[0])
+            for later in rounds[1:]:
+                folded[-1] = yield _generalise(folded[-1], later, _within_pages)
         else:
             folded.append(nodes[at])
             at += 1

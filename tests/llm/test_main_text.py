@@ -38,6 +38,19 @@ SINGLE_PAGES = [
     ("<h1>Site</h1><main><h1>Title</h1><article><p>Body text</article></main>", "Title\n\nBody text"),
     ("<article><h1>Title</h1><p>Body text</article><article><h3>Next</h3><p>Teaser</article>", "Title\n\nBody text"),
     ("<div>" * 3_000 + "deep<nav>no</nav><p>down", "deep\n\ndown"),
+    (
+        "<div>" * 3_000 + "<header>Site</header><div class=ad>Buy</div><article><h1>Title</h1><p>Body text</article>"
+        "<div class=comments><p>Nice</div>",
+        "Title\n\nBody text",
+    ),
+    ("<article>" + "<div><div>step</div>" * 2_000, "\n\n".join(["step"] * 2_000)),
+    (
+        "<article><header><h1>Title</h1><p>The lead</p><div>3 min</div><p><a href=/>Home</a></header>"
+        "<section id=related-work><h2>Related work</h2><p>One</section><section id=discussion><p>Two</section>"
+        "<div class=social-impact><p>Three</div><div class=related-posts><p>No</div><div class=share-this>No</div>"
+        "<section id=user-comments><p>No</section><div id=discussion><article><p>No</article></div></article>",
+        "Title\n\nThe lead\n\nRelated work\n\nOne\n\nTwo\n\nThree",
+    ),
     ("<article>" + "<p>long</p><h2>part</h2>" * 3_000, "\n\n".join(["long", "part"] * 3_000)),
 ]
 FRAGMENTS = "<div> </div> <p> </p> <ul> <li> </ul> <h2> </h2> <dt> <dd> <nav> </nav> <article> <svg> </svg>".split()
@@ -86,13 +99,14 @@ def test_mismatches_become_optional_or_repeated_groups(documents, expression):
 def test_alignment_gives_every_block_of_any_page_one_slot(documents):
     site = main_text._Site(wrappers.from_text(wrappers.to_text(wrapper_for(*documents[1:], ""))))
     for page in map(PageReader().read, documents):
-        slots = site.match(page)
+        places, slots = site.match(page)
         assert sorted(block for slot in slots for block in slot.blocks) == list(range(len(page.blocks)))
-        assert all(slot in slots for slot in main_text._article(slots))
+        assert all(slot in slots for slot in main_text._article(places, slots))
 
 
 def test_a_wrapper_stays_bounded_and_no_text_is_lost_for_it(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_NODES", 20)
+    monkeypatch.setattr(wrappers, "SPARE_NODES", 4)
+    monkeypatch.setattr(wrappers, "ROOM_IN_PAGES", 4)
     documents = [f"<article><div class={'x' * n}>text {n}</div></article>" for n in range(1, 40)]
     (learned,) = main_text._wrap_batches(iter([pa.record_batch({"host": ["h"] * 39, "html": documents})]))
     assert len(list(wrappers.from_text(learned["wrapper"][0].as_py()).walk())) <= 20
@@ -113,6 +127,37 @@ def test_the_wrapper_tells_template_from_article_without_any_marks(spark):
     assert "(<div.c>#text</>)?" in learned.expression and "<div.b>#fixed</>" in learned.expression
 
 
+def test_only_the_wrapper_sees_through_several_templates_with_large_menus(spark):
+    menu = "".join(f"<div><a href=/{link}>Section {link}</a></div>" for link in range(600))
+
+    def page(number):
+        name, text = ["news", "blog", "help"][number % 3], " ".join(prose(number, 12))
+        notes = f"<p>{f'All about our {name}. ' * 20}</p><h3>Thanks for reading {name}</h3>"
+        own = f"<div class={name}-text><h1>Title {number}</h1><p>{text}</p><div>Printed from {name}</div></div>"
+        return f"<div class={name}>{menu}{own}<div class={name}-end>{notes}</div></div>", f"Title {number}\n\n{text}"
+
+    made = list(map(page, range(24)))
+    table = pages(spark, [(number, "//many.example.org", markup) for number, (markup, _) in enumerate(made)])
+    expected = [(number, text) for number, (_, text) in enumerate(made)]
+    assert_same_rows(extract_main_text(table).select("page_id", "text"), expected)
+    unaided = extract_main_text(table, infer_wrappers(table.limit(0))).select("page_id", "text")
+    assert not set(unaided.collect()) & set(expected)
+
+
+def test_repeating_a_page_changes_no_text(spark):
+    def page(number, advert=""):
+        extras = {"<blockquote>A quotation</blockquote>": "A quotation", "<ul><li>An item</ul>": "An item"} if number == 0 else {}
+        text = " ".join(prose(number, 30))
+        markup = f"<div class=ad>{advert}</div><article><h1>Title {number}</h1><p>{text}</p>{''.join(extras)}</article>"
+        return markup, "\n\n".join([f"Title {number}", text, *extras.values()])
+
+    others = list(map(page, range(1, 21)))
+    hosts = {"copies": others + [page(0)] * 90, "variants": others + [page(0, f"Buy {n}") for n in range(3)]}
+    rows = [(f"//{host}.example.org", *each) for host, made in hosts.items() for each in made]
+    table = pages(spark, [(number, url, markup) for number, (url, markup, _) in enumerate(rows)])
+    assert_same_rows(extract_main_text(table).select("page_id", "text"), enumerate(row[2] for row in rows))
+
+
 def test_odd_pages_with_and_without_a_host(spark):
     cases = [(n, url, *case) for n, case in enumerate(SINGLE_PAGES) for url in (None, "no url", f"//h{n}.example.org")]
     cases += [(None, *cases[-4][1:])] * 2
