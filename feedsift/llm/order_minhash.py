@@ -4,41 +4,53 @@ Order MinHash is from Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensit
 edit distance" (2019). The banded alignments are Hyyrö's (2003) and Ukkonen's (1985).
 """
 
+import math
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from feedsift.llm.arrays import GOLDEN, mix, ranges, run_starts, window_hashes
 
-TABLES = 64
+MOST_TABLES = 1_024
 SAMPLED_KMERS = 2
 HISTOGRAM_BINS = 1024
 
-_MULTIPLIERS = (mix(np.arange(1, TABLES + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)).astype(np.uint32)[:, None]
+_MULTIPLIERS = (mix(np.arange(1, MOST_TABLES + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)).astype(np.uint32)[:, None]
 _RANKS_AT_ONCE = 1 << 18
 _SLIDE = 32
 _BIT_PARALLEL_WORDS = 4096
 
 
-def sketches(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    """One row of ``TABLES`` buckets for each sequence; a bucket modulo ``TABLES`` is its table.
+def tables_needed(similarity: float, width: int, recall: float) -> int:
+    """How many tables it takes for a share ``recall`` of the pairs of some edit ``similarity`` to meet in one.
+
+    This is for edits that are scattered at random, which break far more k-mers than edits in runs do.
+    """
+    intact = similarity**width
+    meeting = (intact / (2 - intact)) ** SAMPLED_KMERS
+    return math.ceil(math.log1p(-recall) / math.log1p(-meeting)) if meeting < 1 else 1
+
+
+def sketches(hashes: np.ndarray, offsets: np.ndarray, width: int, tables: int) -> np.ndarray:
+    """One row of buckets for each sequence, one in each of the ``tables``. A bucket modulo ``MOST_TABLES`` is its table.
 
     Each table orders all k-mers of ``width`` words at random, takes the sequence's smallest few
     and hashes them in the order in which they stand. A repeated k-mer is told apart by its
     occurrence number. A shorter sequence is one k-mer, and the row of an empty one means nothing.
     """
     all_kmers = window_hashes(hashes, width)
-    sampled = np.zeros((len(offsets) - 1, TABLES, SAMPLED_KMERS), np.uint64)
+    sampled = np.zeros((len(offsets) - 1, tables, SAMPLED_KMERS), np.uint64)
     for row, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
         if end - start >= width:
             kmers = _with_occurrence_numbers(all_kmers[start : end - width + 1])
-            sampled[row] = kmers[_smallest_positions(kmers)]
+            sampled[row] = kmers[_smallest_positions(kmers, tables)]
         elif end > start:
             sampled[row] = window_hashes(hashes[start:end], width)[0]
 
     buckets = np.zeros(sampled.shape[:2], np.uint64)
     for column in range(SAMPLED_KMERS):
         buckets = mix(buckets * GOLDEN + sampled[:, :, column])
-    return (buckets * np.uint64(TABLES)).view(np.int64) + np.arange(TABLES)
+    return (buckets * np.uint64(MOST_TABLES)).view(np.int64) + np.arange(tables)
 
 
 def _with_occurrence_numbers(kmers: np.ndarray) -> np.ndarray:
@@ -51,13 +63,13 @@ def _with_occurrence_numbers(kmers: np.ndarray) -> np.ndarray:
     return np.where(numbers == 0, kmers, mix(kmers + numbers * GOLDEN))
 
 
-def _smallest_positions(kmers: np.ndarray) -> np.ndarray:
+def _smallest_positions(kmers: np.ndarray, tables: int) -> np.ndarray:
     """For each table, the ascending positions of its smallest k-mers."""
     keys = kmers.astype(np.uint32) | np.uint32(1)
-    positions = np.empty((TABLES, SAMPLED_KMERS), np.int64)
+    positions = np.empty((tables, SAMPLED_KMERS), np.int64)
     step = max(1, _RANKS_AT_ONCE // len(keys))
-    for first in range(0, TABLES, step):
-        ranks = _MULTIPLIERS[first : first + step] * keys
+    for first in range(0, tables, step):
+        ranks = _MULTIPLIERS[:tables][first : first + step] * keys
         for column in range(SAMPLED_KMERS):
             smallest = positions[first : first + step, column] = ranks.argmin(axis=1)
             ranks[np.arange(len(ranks)), smallest] = 0xFFFFFFFF

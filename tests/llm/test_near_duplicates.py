@@ -29,7 +29,7 @@ def edit_distance(left, right):
 
 def sketches_of(*sequences):
     words = Words.of(pa.array([" ".join(sequence) for sequence in sequences]))
-    return order_minhash.sketches(words.hashes(), words.offsets, 5)
+    return order_minhash.sketches(words.hashes(), words.offsets, 5, 64)
 
 
 def edited(words, seed, edits):
@@ -86,6 +86,21 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, tile_words):
     assert_same_rows(found.select("doc_id", "class_id", "is_duplicate"), expected)
 
 
+@pytest.mark.parametrize("similarity, percentages", [(0.8, [80, 85, 90]), (0.6, [60])])
+def test_scattered_edits_are_found_down_to_the_similarity_and_not_below(spark, similarity, percentages):
+    def pair(number, percent):
+        words = prose(number, 300)
+        changed = set(random.Random(-number).sample(range(300), 3 * (100 - percent)))
+        return " ".join(words), " ".join(f"e{number}x{at}" if at in changed else word for at, word in enumerate(words))
+
+    cases = [percent for percent in [percentages[0] - 1, *percentages] for _ in range(300)]
+    rows = [(2 * n + side, text) for n, percent in enumerate(cases) for side, text in enumerate(pair(n + 1, percent))]
+    duplicates = near_duplicate_classes(documents(spark, rows), similarity).where("is_duplicate").collect()
+    assert all(row.class_id == row.doc_id - 1 for row in duplicates)
+    found = Counter(cases[row.doc_id // 2] for row in duplicates)
+    assert sorted(found) == percentages and min(found.values()) >= 0.9 * 300
+
+
 def test_one_row_of_each_class_stays(spark):
     long = prose(1, 30_000)
     kept = [*enumerate(ODD_TEXTS), (20, None), (21, " ".join(long)), (21, "same id, other text"), (None, "no id")]
