@@ -1,12 +1,11 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
-Every word is hidden in turn and predicted from its neighbours on both sides; a document's score is
-the sum of these log-probabilities. The most frequent words of the corpus are targets of their own.
-For any other word the network predicts the last byte, and a byte trigram model spells the rest
-backwards, so every possible word has a probability and none is skipped or lumped together.
+Every token is hidden in turn and predicted by a small network from its neighbours on both sides; a
+document's score is the sum of these log-probabilities.
 
-Training is data-parallel: in each round, every task trains a copy of the network on its documents,
-and the copies are averaged. Scoring needs no shuffle.
+Training is data-parallel: in each round, a share of the documents is dealt by hash into shards of a
+fixed size, a copy of the network is trained on each, and the copies are averaged. The model therefore
+does not depend on how the input is partitioned. Scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -18,45 +17,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.llm.arrays import flat_bytes, mix, offsets_of, positions_in, ranges, segment_sums, small_batches
+from feedsift.llm.arrays import flat_bytes, segment_sums, small_batches
 from feedsift.llm.masked_network import Network, Tree
 from feedsift.llm.rows import batch_function, with_fields
-from feedsift.llm.words import SPACE, Words, is_blank
+from feedsift.llm.subwords import WHOLE_WORDS, Vocabulary
+from feedsift.llm.words import Words
 
-WHOLE_WORDS = 1 << 15
 RADIUS = 2
 MASK_RATE = 0.15
 ROUNDS_PER_EPOCH = 3
+SHARD_TOKENS = 4_000_000
 LEARNING_RATE = 0.15
 
-_BYTE_VALUES = 256
-_SHAPES = 1 << 13
-_SPELLING_CONTEXTS = 2039
 _SLICE_VALUES = 1 << 13
 
 
 class MaskedModel(NamedTuple):
-    """The hashes of the whole words, the network's tree and weights, and log-probabilities of spelling steps."""
+    """The vocabulary, the network's tree and weights, and how many tokens it sees on either side."""
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     tree: Tree
     radius: int
     parameters: np.ndarray | None = None
-    spelling: np.ndarray | None = None
 
     def network(self) -> Network:
-        """A copy of the network. Its inputs are the whole words, the shapes of other words, and the text's edge."""
-        return Network(self.tree, len(self.vocabulary) + _SHAPES + 1, 2 * self.radius, self.parameters)
-
-
-class _Examples(NamedTuple):
-    """Each word's neighbours and target, and the steps that spell the words that are ``spelled``."""
-
-    contexts: np.ndarray
-    targets: np.ndarray
-    spelled: np.ndarray
-    steps: np.ndarray
-    step_offsets: np.ndarray
+        """A copy of the network. Its inputs are the tokens and, after them, the text's edge."""
+        return Network(self.tree, len(self.vocabulary.counts) + 1, 2 * self.radius, self.parameters)
 
 
 def train_masked_model(
@@ -66,124 +52,74 @@ def train_masked_model(
     radius: int = RADIUS,
     mask_rate: float = MASK_RATE,
     epochs: int = 1,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> MaskedModel:
-    """Count and train on every text. Each epoch hides another ``mask_rate`` of the words of each document.
+    """Count and train on the ``text`` of every row. Each epoch hides another ``mask_rate`` of each one's tokens.
 
-    The weights depend slightly on how the rows are split into tasks. A table without words gives a
-    model under which all bytes are equally likely.
+    A repeated row counts each time. A table without words gives a model under which all bytes are equally likely.
     """
-    texts = documents.select("text")
-    vocabulary, frequencies = _count_targets(texts, whole_words)
-    model = MaskedModel(vocabulary, Tree.huffman(frequencies), radius)
+    vocabulary = Vocabulary.count(documents, whole_words)
+    model = MaskedModel(vocabulary, Tree.huffman(vocabulary.counts + 0.5), radius)
     model = model._replace(parameters=model.network().parameters)
-    step_counts = np.zeros((_SPELLING_CONTEXTS, _BYTE_VALUES))
+    shard_count = int(vocabulary.counts.sum()) // (ROUNDS_PER_EPOCH * shard_tokens) + 1
+    drawn = documents.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     for number in range(epochs * ROUNDS_PER_EPOCH):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS_PER_EPOCH)) == number % ROUNDS_PER_EPOCH)
+        part = drawn.where(F.pmod("draw", F.lit(ROUNDS_PER_EPOCH)) == number % ROUNDS_PER_EPOCH)
+        shards = part.repartition(shard_count, "draw").sortWithinPartitions("draw")
         train = partial(_train_copy, model=model, mask_rate=mask_rate, number=number)
-        slices = part.mapInArrow(train, "start long, values binary")
-        sums = _sum_vectors(slices, len(model.parameters) + step_counts.size + 1)
-        change, counts, (examples,) = np.split(sums, [len(model.parameters), -1])
-        model = model._replace(parameters=(model.parameters + change / max(examples, 1)).astype(np.float32))
-        step_counts += counts.reshape(step_counts.shape) / epochs
-
-    byte_counts = step_counts.sum(axis=0) + 1
-    smoothed = step_counts + byte_counts / byte_counts.sum()
-    return model._replace(spelling=np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32).ravel())
+        sums = _sum_vectors(shards.mapInArrow(train, "start long, values binary"), len(model.parameters) + 1)
+        model = model._replace(parameters=(model.parameters + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
+    return model
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood``, the sum over all words, and ``log_perplexity``, its negated mean.
+    """Add ``n_words``, ``n_tokens``, ``log_likelihood``, the sum over all tokens, and ``log_perplexity``.
 
-    Logarithms are natural, and a lower ``log_perplexity`` means more typical text. A null or blank
-    text has no tokens, a ``log_likelihood`` of 0 and no perplexity. Every row is scored alone, so
-    repeated rows agree and no other column matters.
+    That is the negated sum for each word, in natural logarithms; lower means more typical text. A
+    null or blank text has no tokens, a ``log_likelihood`` of 0 and no perplexity, and a very long one
+    is scored whole. Every row is scored alone, so repeated rows agree and no rows give no rows. Other
+    columns pass through unless they have one of these names.
     """
-    score = batch_function(partial(_score, model=model), "n_tokens long, log_likelihood double, log_perplexity double")
-    return with_fields(documents, score("text"))
+    schema = "n_words long, n_tokens long, log_likelihood double, log_perplexity double"
+    return with_fields(documents, batch_function(partial(_score, model=model), schema)("text"))
 
 
-def word_log_probabilities(words: Words, model: MaskedModel) -> np.ndarray:
-    """The log-probability of each word, given the words around it."""
-    examples = _examples(words, model)
-    scores = model.network().log_probabilities(examples.contexts, examples.targets).astype(np.float64)
-    scores[examples.spelled] += segment_sums(model.spelling[examples.steps], examples.step_offsets, np.float64)
-    return scores
+def token_log_probabilities(words: Words, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of each token given those around it, and the offsets between the texts' tokens."""
+    tokens, offsets = model.vocabulary.tokens(words)
+    return model.network().log_probabilities(_contexts(tokens, offsets, model), tokens), offsets
 
 
 def _score(texts: pa.Array, model: MaskedModel) -> dict:
     words = Words.of(texts)
-    totals = segment_sums(word_log_probabilities(words, model), words.offsets, np.float64)
+    scores, offsets = token_log_probabilities(words, model)
+    totals = segment_sums(scores, offsets, np.float64)
     means = pa.array(-totals / np.maximum(words.counts, 1), mask=words.counts == 0)
-    return {"n_tokens": words.counts, "log_likelihood": totals, "log_perplexity": means}
-
-
-def _count_targets(texts: DataFrame, whole_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the most frequent words, and the frequency of each target: those words, then last bytes."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            words = Words.of(batch["text"])
-            values, counts = np.unique(_word_keys(words), return_counts=True)
-            by_last_byte = np.bincount(words.data[words.ends - 1], minlength=_BYTE_VALUES)
-            yield pa.record_batch({"key": values, "n": counts})
-            yield pa.record_batch({"key": np.arange(_BYTE_VALUES), "n": by_last_byte})
-
-    is_byte = F.col("key") < _BYTE_VALUES
-    totals = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    ranked = totals.where(is_byte | (F.col("n") > 1)).orderBy(~is_byte, F.desc("n"), "key")
-    top = ranked.limit(_BYTE_VALUES + whole_words)
-    keys, counts = (column.to_numpy() for column in top.toArrow().columns)
-    is_word = keys >= _BYTE_VALUES
-    spelled = np.bincount(keys % _BYTE_VALUES, np.where(is_word, -counts, counts), _BYTE_VALUES)
-    return keys[is_word], np.append(counts[is_word], spelled + 0.5)
-
-
-def _word_keys(words: Words) -> np.ndarray:
-    """A hash of each word that is above all byte values and ends in the word's last byte."""
-    return (words.hashes().view(np.int64) & (2**62 - _BYTE_VALUES) | 2**62) + words.data[words.ends - 1]
-
-
-def _examples(words: Words, model: MaskedModel) -> _Examples:
-    size, radius = len(model.vocabulary), model.radius
-    targets = positions_in(_word_keys(words), model.vocabulary).astype(np.int64)
-    inputs = targets.copy()
-
-    spelled = np.flatnonzero(targets < 0)
-    data = np.append(np.uint8(SPACE), np.where(is_blank(words.data), np.uint8(SPACE), words.data))
-    first, last = words.starts[spelled] + 1, words.ends[spelled]
-    targets[spelled] = data[last].astype(np.int64) + size
-    outline = np.stack([data[first], data[np.maximum(last - 2, first)], data[last - 1], data[last]], axis=1)
-    inputs[spelled] = size + (mix(outline.view("<u4").ravel().astype(np.uint64)) % np.uint64(_SHAPES)).view(np.int64)
+    return {"n_words": words.counts, "n_tokens": np.diff(offsets), "log_likelihood": totals, "log_perplexity": means}
 
-    # A step predicts a byte, or the space before the word, from the two bytes after it.
-    pair_contexts = (np.arange(1 << 16, dtype=np.int32) % _SPELLING_CONTEXTS) * _BYTE_VALUES
-    pairs = np.ndarray(len(data) - 1, "<u2", data, strides=(1,))
-    at = ranges(first - 1, last - first + 1)
-    steps = pair_contexts[pairs[1:][at]] + data[at]
 
-    places = np.arange(len(inputs)) + radius * (words.owners() + 1)
-    padded = np.full(len(inputs) + radius * len(words.offsets), size + _SHAPES)
-    padded[places] = inputs
-    contexts = np.stack([padded[places + step] for step in range(-radius, radius + 1) if step], axis=1)
-    return _Examples(contexts, targets, spelled, steps, offsets_of(last - first + 1))
+def _contexts(tokens: np.ndarray, offsets: np.ndarray, model: MaskedModel, chosen=slice(None)) -> np.ndarray:
+    """The neighbours of all tokens, or of the ``chosen`` ones."""
+    radius = model.radius
+    places = np.arange(len(tokens)) + radius * np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
+    padded = np.full(len(tokens) + radius * len(offsets), len(model.vocabulary.counts), np.int32)
+    padded[places] = tokens
+    return np.stack([padded[places[chosen] + step] for step in range(-radius, radius + 1) if step], axis=1)
 
 
 def _train_copy(
     batches: Iterator[pa.RecordBatch], model: MaskedModel, mask_rate: float, number: int
 ) -> Iterator[pa.RecordBatch]:
-    """Train on a task's texts; yields slices of one vector: weighted change, spelling counts and weight."""
+    """Train on a shard; yields slices of one vector: the change times the number of examples, and that number."""
     network, trained = model.network(), 0
-    step_counts = np.zeros(_SPELLING_CONTEXTS * _BYTE_VALUES)
     random = np.random.default_rng(number)
     for batch in small_batches(batches, "text"):
-        examples = _examples(Words.of(batch["text"]), model)
-        step_counts += np.bincount(examples.steps, minlength=len(step_counts))
-        hidden = random.permutation(np.flatnonzero(random.random(len(examples.targets)) < mask_rate))
-        network.train(examples.contexts[hidden], examples.targets[hidden], LEARNING_RATE / (1 + number) ** 0.5)
+        tokens, offsets = model.vocabulary.tokens(Words.of(batch["text"]))
+        hidden = random.permutation(np.flatnonzero(random.random(len(tokens)) < mask_rate))
+        network.train(_contexts(tokens, offsets, model, hidden), tokens[hidden], LEARNING_RATE / (1 + number) ** 0.5)
         trained += len(hidden)
 
-    change = network.parameters - model.parameters
-    vector = np.concatenate([change * trained, step_counts, [trained]], dtype=np.float32)
+    vector = np.concatenate([(network.parameters - model.parameters) * trained, [trained]], dtype=np.float32)
     starts = [start for start in range(0, len(vector), _SLICE_VALUES) if vector[start : start + _SLICE_VALUES].any()]
     if starts:
         yield pa.record_batch({"start": starts, "values": [vector[at : at + _SLICE_VALUES].tobytes() for at in starts]})

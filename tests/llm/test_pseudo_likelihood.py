@@ -1,4 +1,5 @@
 import random
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,9 @@ import pytest
 
 from feedsift.llm import queries
 from feedsift.llm.masked_network import Network, Tree
-from feedsift.llm.pseudo_likelihood import score_documents, train_masked_model, word_log_probabilities
+from feedsift.llm.pseudo_likelihood import score_documents, token_log_probabilities, train_masked_model
+from feedsift.llm.subwords import Vocabulary
+from feedsift.llm.tables import read_table
 from feedsift.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, words_of
 
@@ -46,27 +49,75 @@ def test_gradients_equal_finite_differences(network):
 
 
 def test_held_out_words_are_predicted_from_both_sides(model):
-    scores = word_log_probabilities(Words.of(pa.array([" ".join(paired_words(-7000))])), model)
+    scores, _ = token_log_probabilities(Words.of(pa.array([" ".join(paired_words(-7000))])), model)
     # Without the telling neighbour, no model can do better than log(1 / 8) = -2.08.
     assert scores[0::2].mean() > -0.5 and scores[1::2].mean() > -0.5
 
 
-def test_scores_are_sums_and_rank_shuffled_text_and_odd_spelling_lower(spark, model):
+def test_scores_rank_shuffled_text_and_odd_spelling_lower(spark, model):
     words = paired_words(9000)
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words))), "rare77777ly", "qzxj#kvqzxj"]
     scored = score_documents(documents(spark, list(enumerate(texts))), model)
     natural, shuffled, plausible, strange = scored.orderBy("doc_id").collect()
     assert natural.log_perplexity + 2 < shuffled.log_perplexity
     assert plausible.log_likelihood > strange.log_likelihood + 20
-    alone = word_log_probabilities(Words.of(pa.array(texts[:1])), model)
-    assert natural.log_likelihood == pytest.approx(alone.sum(), rel=1e-5) and natural.n_tokens == len(alone) == 200
+
+
+def plain_tokens(text, vocabulary):
+    """A text's tokens, from one word and one pair of bytes at a time."""
+    for word in words_of(text):
+        (key,) = Words.of(pa.array([word])).hashes().view(np.int64)
+        if key in vocabulary.words:
+            yield vocabulary.token_of_piece[256 + 256**2 + list(vocabulary.words).index(key)]
+            continue
+        for pair in batched(f"{word} ".encode(), 2):
+            token = vocabulary.token_of_piece[256 + int.from_bytes(pair)] if len(pair) == 2 else -1
+            yield from pair if token < 0 else [token]
+
+
+def plain_log_likelihood(text, model):
+    """The sum over one hidden token at a time, each by walking down the tree."""
+    network, tree, edge = model.network(), model.tree, [len(model.vocabulary.counts)] * 2
+    padded, total = [*edge, *plain_tokens(text, model.vocabulary), *edge], 0.0
+    for at, token in enumerate(padded[2:-2], 2):
+        around = np.concatenate([network.embeddings[padded[at + step]] for step in (-2, -1, 1, 2)])
+        hidden = [*np.tanh(around @ network.mixing)[:-1], 1]
+        for turn in range(tree.offsets[token], tree.offsets[token + 1]):
+            total -= np.logaddexp(0, -tree.signs[turn] * (network.outputs[tree.nodes[turn]] @ hidden))
+    return total
+
+
+def test_the_network_predicts_every_token_of_every_word(spark, model):
+    texts = ["k1 v1 rare5ly\tk2 v3", "k7", "né là 🙂 ab\nabc", None]
+    for row in score_documents(documents(spark, list(enumerate(texts)), partitions=1), model).collect():
+        assert row.n_tokens == len(list(plain_tokens(row.text, model.vocabulary)))
+        assert row.log_likelihood == pytest.approx(plain_log_likelihood(row.text, model), rel=1e-4)
+
+
+def test_the_vocabulary_counts_the_tokens_of_all_texts(spark):
+    texts = ["the cat the hat", "that thin the cat", "ééé"]
+    vocabulary = Vocabulary.count(documents(spark, list(enumerate(texts))), whole_words=1, byte_pairs=3)
+    tokens = [token for text in texts for token in plain_tokens(text, vocabulary)]
+    assert list(vocabulary.counts) == list(np.bincount(tokens)) and len(vocabulary.counts) == 256 + 3 + 1
+
+
+def test_any_partitioning_gives_the_same_model_and_it_sees_word_order(spark, large_sample):
+    table = read_table(spark, large_sample.path, "documents")
+    few, many = [train_masked_model(table.repartition(count), shard_tokens=1_500_000) for count in (2, 32)]
+    assert np.allclose(few.parameters, many.parameters, atol=1e-3)
+    texts = [words_of(row["text"]) for row in large_sample.rows("documents")[:500]]
+    natural, shuffled = [
+        token_log_probabilities(Words.of(pa.array(map(" ".join, version))), many)[0].sum()
+        for version in (texts, [random.Random(0).sample(words, len(words)) for words in texts])
+    ]
+    assert natural - shuffled > 0.4 * sum(map(len, texts))
 
 
 def test_odd_rows_and_empty_tables(spark, model):
     table = with_clashing_columns(documents(spark, [(None, text) for text in [*ODD_TEXTS, "k1 v1 " * 20_000] * 2]))
     for trained in (model, train_masked_model(documents(spark, []))):
         rows = score_documents(table, trained).collect()
-        assert len(rows) == 16 and all(row.n_tokens == len(words_of(row.text)) for row in rows)
+        assert len(rows) == 16 and all(row.n_tokens >= row.n_words == len(words_of(row.text)) for row in rows)
         assert all(0 < row.log_perplexity < np.inf if row.n_tokens else row[-2:] == (0, None) for row in rows)
     assert score_documents(documents(spark, []), model).count() == 0
 
