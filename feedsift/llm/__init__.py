@@ -1,5 +1,5 @@
 """Preparing text for training language models.
 
 Nothing else in the library depends on this package. Besides the library's own dependencies it
-needs ``tokenizers`` and ``zstandard``.
+needs ``sentencepiece``, ``tokenizers`` and ``zstandard``.
 """

@@ -111,9 +111,10 @@ def mine_hard_negatives(
     in_order = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))
     lists = best_rows(anchors, positives, find_positives).groupBy("anchor").agg(in_order.alias("positives"))
     paired = materialize(anchors.join(lists, "anchor"))
-    mined = best_rows(paired.select(*anchors.columns, F.col("positives.score").alias("scores")), negatives, find_negatives)
+    with_scores = paired.select(*anchors.columns, F.col("positives.score").alias("scores"))
+    mined = best_rows(with_scores, negatives, find_negatives)
 
-    pairs = paired.select("anchor", F.col("vec_id").alias("anchor_id"), F.posexplode("positives").alias("band", "positive"))
+    pairs = paired.selectExpr("anchor", "vec_id as anchor_id", "posexplode(positives) as (band, positive)")
     return mined.join(pairs, ["anchor", "band"]).selectExpr(
         "anchor_id",
         "positive.vec_id as positive_id",
@@ -196,7 +197,9 @@ def _tile_search(dimensions: int, search: Callable[[_Tile, dict], list]) -> Call
     return run
 
 
-def _in_tiles(anchors: DataFrame, anchor_count: int, index: VectorIndex, rows_per_tile: int, run: Callable) -> DataFrame:
+def _in_tiles(
+    anchors: DataFrame, anchor_count: int, index: VectorIndex, rows_per_tile: int, run: Callable
+) -> DataFrame:
     """Call ``run`` on each block of anchors with each shard of the index. There are enough tiles for all cores."""
     cores = anchors.sparkSession.sparkContext.defaultParallelism
     blocks = anchor_count // rows_per_tile + 1

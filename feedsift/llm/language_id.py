@@ -192,7 +192,8 @@ def _calibrate(models: LanguageModels, set_aside: DataFrame, rejection_rate: flo
     medians = dict(rows.groupBy("best").agg(median).collect())
     usual = [medians.get(index, overall) for index in range(len(models.languages))]
     excess = F.col("lowest") - constant(usual, "array<double>")[F.col("best")]
-    surprises = rows.select((F.ceil(100 * excess * F.sqrt(F.least("length", F.lit(_STEADY_LENGTH)))) / 100).alias("value"))
+    surprise = excess * F.sqrt(F.least("length", F.lit(_STEADY_LENGTH)))
+    surprises = rows.select((F.ceil(100 * surprise) / 100).alias("value"))
     (limit,) = surprises.selectExpr(f"percentile_disc({1 - rejection_rate}) within group (order by value)").first()
     return models._replace(usual_bits=np.array(usual), sharpness=float(_SHARPNESSES[choice]), max_surprise=limit)
 

@@ -146,7 +146,8 @@ def judge_documents(
     - ``kept``: not ``base_failed``, and at least ``min_content_share`` is content.
 
     A null or blank text has zero counts and no lines, and is not kept. Every row is judged alone,
-    so repeated rows agree and no other column matters.
+    by all its lines however many, so repeated rows agree and an empty table gives no rows. Other
+    columns pass through unless they have one of these names.
     """
     return with_fields(documents, _verdict_function(model, min_content_share)("text"))
 

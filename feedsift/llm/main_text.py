@@ -182,7 +182,8 @@ class _Site:
         places, aligned = self._alignments[page.root, anchors]
 
         slots = []
-        for (place, node, is_constant), blocks, (chars, linked, _), anchor in zip(aligned, page.slots, measures, anchors):
+        for learned, blocks, (chars, linked, _), anchor in zip(aligned, page.slots, measures, anchors):
+            place, node, is_constant = learned
             is_template = is_constant and anchor == node.digest
             expected = node.chars / node.pages if node.pages and not is_constant else chars - linked
             slots.append(_Slot(place, blocks, chars, 0 if is_template else expected, 2 * linked > chars, is_template))

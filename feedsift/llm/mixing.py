@@ -49,6 +49,8 @@ def plan_mix(
     What is taken from a source is within half a document of its target, and reruns agree. A null
     source is a source, and a null or empty text has size 0. Repeated rows each count, and are taken
     equally often. An empty table gives an empty result.
+    A very long text counts with all its words, and is taken whole or not at all. Other columns pass
+    through unless they have one of the four names.
     """
     size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 64 - HASH_BITS)

@@ -32,7 +32,7 @@ def tables_needed(similarity: float, width: int, recall: float) -> int:
 
 
 def sketches(hashes: np.ndarray, offsets: np.ndarray, width: int, tables: int) -> np.ndarray:
-    """One row of buckets for each sequence, one in each of the ``tables``. A bucket modulo ``MOST_TABLES`` is its table.
+    """A row for each sequence, with a bucket in each of the ``tables``. Modulo ``MOST_TABLES`` that is its table.
 
     Each table orders all k-mers of ``width`` words at random, takes the sequence's smallest few
     and hashes them in the order in which they stand. A repeated k-mer is told apart by its

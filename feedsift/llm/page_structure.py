@@ -51,7 +51,7 @@ FURNITURE_WORDS = ADVERT_WORDS | set(
     "widget related recommended share sharing social banner notice cookie cookies consent gdpr popup modal newsletter "
     "subscribe signup login".split()
 )
-# Those of these words that hardly ever name a section of an article, and words that only say that an element holds something.
+# Those of these words that hardly ever name a section of an article, and words that only name a container.
 TELLING_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsored promo comment comments nav navbar topbar breadcrumb breadcrumbs "
     "footer sidebar masthead popup newsletter signup".split()
@@ -61,6 +61,7 @@ CONTAINER_WORDS = frozenset(
     "section site stories thread tools wrap wrapper".split()
 )
 
+_SUGGESTED_PARTS = ((COMMENT_WORDS, COMMENTS), (FURNITURE_WORDS, LIKELY_FURNITURE), (HEADER_WORDS, HEADER))
 _REMEMBERED_TAGS = 10_000
 _REMEMBERED_ELEMENTS = 100_000
 
@@ -246,7 +247,7 @@ def _part_of(tag: str, attributes: dict[str, str], names: list[str]) -> tuple[in
         return UNSEEN if words & ADVERT_WORDS else PLAIN, False
     declared = DECLARED_PARTS.get(attributes.get("role", "").lower()) or DECLARED_PARTS.get(tag, PLAIN)
     if declared not in (MAIN, FURNITURE):
-        for suggesting, part in ((COMMENT_WORDS, COMMENTS), (FURNITURE_WORDS, LIKELY_FURNITURE), (HEADER_WORDS, HEADER)):
+        for suggesting, part in _SUGGESTED_PARTS:
             if words & suggesting:
                 return part, declared == PLAIN and not any(map(_names_furniture, by_name))
     return declared, False

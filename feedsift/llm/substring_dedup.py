@@ -63,6 +63,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
 
     A null or empty text has no words and an empty ``kept_text``; a text shorter than a window is
     kept whole. Rows that repeat both id and text are one document and do not remove each other.
+    A very long text is searched to its end. Other columns pass through unless they have one of the
+    three names, and an empty table gives no rows.
     """
     name = spare_name(documents, "repeats")
     by_document = repeated_spans(documents, window).groupBy("key")

@@ -79,7 +79,8 @@ def count_links(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         pairs, _ = aligned.pairs
         return _ids_of(pairs) | {"doc_count": np.bincount(aligned.held_pairs().code, minlength=len(pairs))}
 
-    tallies = _scan(documents.select("text"), tokenizers, StructType.fromDDL("id_a int, id_b int, doc_count long"), tally)
+    schema = StructType.fromDDL("id_a int, id_b int, doc_count long")
+    tallies = _scan(documents.select("text"), tokenizers, schema, tally)
     counts = tallies.groupBy("id_a", "id_b").agg(F.sum("doc_count").alias("doc_count"))
     # A window holds at most one row for each id of B.
     return counts.withColumn("is_best", F.col("doc_count") == F.max("doc_count").over(Window.partitionBy("id_a")))
@@ -235,7 +236,8 @@ class _Aligner:
     @cached_property
     def _numerals(self) -> pa.Array:
         id_count = max(len(speller.spellings) for speller in self._spellers)
-        return pa.array([f"{number}{mark}" for number in range(id_count) for mark in self.SEPARATORS], pa.large_string())
+        numerals = [f"{number}{mark}" for number in range(id_count) for mark in self.SEPARATORS]
+        return pa.array(numerals, pa.large_string())
 
 
 def _fields(outputs: Sequence[str]) -> dict[str, str]:

@@ -41,7 +41,8 @@ def write_token_files(
     may not hold a data set yet; ``tokenizer_file`` is read only where the job is submitted.
 
     A null or empty text is the end id alone. Null ids come last. Repeated rows are each written,
-    next to each other. An empty table gives an empty manifest.
+    next to each other. An empty table gives an empty manifest. A very long text is encoded whole and
+    stays in one file. Other columns are ignored.
     """
     spark = documents.sparkSession
     if Folder(spark, folder).holds(MANIFEST):

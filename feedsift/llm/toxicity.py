@@ -68,9 +68,11 @@ def train_toxicity_model(
         known.join(documents.select("doc_id").distinct(), "doc_id"), *[F.count_if(_has(label)) for label in (0, 1)]
     )
     if not any(totals):
-        return ToxicityModel(np.zeros(0, np.int64), FactorizationMachine(-math.inf, np.zeros(0), np.zeros((0, factors))))
+        never_toxic = FactorizationMachine(-math.inf, np.zeros(0), np.zeros((0, factors)))
+        return ToxicityModel(np.zeros(0, np.int64), never_toxic)
 
-    clean, toxic = [labelled.where(_has(label)).orderBy(F.xxhash64("doc_id")).limit(sample_per_label) for label in (0, 1)]
+    by_label = [labelled.where(_has(label)) for label in (0, 1)]
+    clean, toxic = [rows.orderBy(F.xxhash64("doc_id")).limit(sample_per_label) for rows in by_label]
     texts = documents.select("doc_id", "text").join(F.broadcast(materialize(clean.union(toxic))), "doc_id")
     terms, costs = _chosen_terms(texts, telling_terms, common_terms)
     machine = FactorizationMachine.fit(*_training_rows(texts, terms, 2 * sample_per_label), costs, factors, STEPS)
@@ -123,7 +125,8 @@ def _chosen_terms(texts: DataFrame, telling_terms: int, common_terms: int) -> tu
     )
 
     def log_likelihood(toxic: Column, count: Column) -> Column:
-        return sum(part * F.log(F.greatest(part, F.lit(1)) / F.greatest(count, F.lit(1))) for part in (toxic, count - toxic))
+        shares = [(part, F.greatest(part, F.lit(1)) / F.greatest(count, F.lit(1))) for part in (toxic, count - toxic)]
+        return sum(part * F.log(share) for part, share in shares)
 
     held, toxic = F.col("texts"), F.col("toxic")
     split = log_likelihood(toxic, held) + log_likelihood(toxic_total - toxic, total - held)

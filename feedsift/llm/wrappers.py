@@ -157,7 +157,10 @@ def _unwound(call: Generator):
 def _generalise(left: Node, right: Node, add: Callable[[Node, Node], Node]) -> Generator:
     children = []
     for one, other in (yield _resolve(left.children, right.children)):
-        children.append((yield _generalise(one, other, add)) if one and other else (one or other)._replace(optional=True))
+        if one and other:
+            children.append((yield _generalise(one, other, add)))
+        else:
+            children.append((one or other)._replace(optional=True))
     optional = left.optional or right.optional
     return add(left, right).holding(children)._replace(optional=optional, slots=left.slots + right.slots)
 

@@ -68,7 +68,8 @@ def test_intervals_rule_out_most_rows_of_other_clusters():
 
 def test_a_worked_example(spark):
     # With an anchor of 1, a row's score is its only component. The first positive's band is 80 to 100.
-    scores = {10: (0, 1), 1: (0, 100), 2: (0, -5), 3: (1, 101), 4: (1, 100), 6: (2, 80), 5: (1, 80), 7: (1, 79), 8: (1, -5)}
+    scores = {10: (0, 1), 1: (0, 100), 2: (0, -5)}
+    scores |= {3: (1, 101), 4: (1, 100), 6: (2, 80), 5: (1, 80), 7: (1, 79), 8: (1, -5)}
     rows = [(vec_id, label, [score / 256]) for vec_id, (label, score) in scores.items()]
     assert_same_rows(mined(spark, rows), [(10, 1, 1, 4, 100, 100), (10, 1, 2, 5, 100, 80), (10, 1, 3, 6, 100, 80)])
 
@@ -97,9 +98,9 @@ def test_odd_rows_ties_and_a_vector_that_a_third_of_the_rows_have(spark):
     assert_same_rows(mined(spark, rows), brute_force(rows))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, 1, [1.0])], [(10, 1, [1.0]), (11, 1, [1.0])], [(10, 1, [1.0]), (11, 2, [1.0])]])
-def test_nothing_is_mined_without_an_anchor_a_positive_and_a_negative(spark, rows):
-    assert mined(spark, rows).count() == 0
+@pytest.mark.parametrize("labels", [{}, {1: 1}, {10: 1, 11: 1}, {10: 1, 11: 2}])
+def test_nothing_is_mined_without_an_anchor_a_positive_and_a_negative(spark, labels):
+    assert mined(spark, [(*row, [1.0]) for row in labels.items()]).count() == 0
 
 
 def test_the_report_equals_its_sql_and_pairs_no_rows_in_a_join(spark, large_sample):

@@ -1,14 +1,16 @@
-from itertools import product
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedsift.llm import queries, queries_sql
 from feedsift.llm.crf import ChainModel
-from feedsift.llm.line_quality import UNTRAINED, drop_low_quality, judge_documents, train_line_model
+from feedsift.llm.line_quality import UNTRAINED, Lines, drop_low_quality, judge_documents, train_line_model
 from feedsift.llm.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, by_sql, documents, plan_of, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_sql, documents, plan_of, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -105,3 +107,23 @@ def test_held_out_documents_are_judged_as_labelled(spark, large_sample):
 def test_the_report_equals_its_sql(spark, sample):
     report = queries.document_quality(spark, sample.path).select("doc_id", *MEASURES)
     assert_same_rows(report, by_sql(sample.path, queries_sql.BASE_QUALITY_MEASURES))
+
+
+def test_verdicts_equal_those_of_trying_every_labelling(spark, sample):
+    model = train_line_model(*[read_table(spark, sample.path, name) for name in ("documents", "labels")])
+
+    def is_kept(text):
+        words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+        windows = Counter(tuple(words[at : at + 8]) for at in range(len(words) - 7))
+        repeated = {at + n for at in range(len(words)) for n in range(8) if windows[tuple(words[at : at + 8])] > 1}
+        if len(words) < 20 or 100 * len(repeated) > 30 * len(words):
+            return False
+        scores = Lines.of(pa.array([text])).features @ model.weights
+        labellings = product((1, 0), repeat=len(lines))
+        best = max(labellings, key=lambda each: scores @ each + sum(model.transitions[step] for step in pairwise(each)))
+        sizes = np.array([len("".join(words_of(line))) for line in lines])
+        return 2 * (sizes @ best) >= sizes.sum()
+
+    expected = {row["doc_id"]: is_kept(row["text"]) for row in sample.rows("documents") if row["text"].count("\n") < 9}
+    verdicts = dict(queries.document_quality(spark, sample.path).select("doc_id", "kept").collect())
+    assert len(expected) > 300 and expected.items() <= verdicts.items()

@@ -146,7 +146,7 @@ def test_only_the_wrapper_sees_through_several_templates_with_large_menus(spark)
 
 def test_repeating_a_page_changes_no_text(spark):
     def page(number, advert=""):
-        extras = {"<blockquote>A quotation</blockquote>": "A quotation", "<ul><li>An item</ul>": "An item"} if number == 0 else {}
+        extras = {} if number else {"<blockquote>A quotation</blockquote>": "A quotation", "<li>An item": "An item"}
         text = " ".join(prose(number, 30))
         markup = f"<div class=ad>{advert}</div><article><h1>Title {number}</h1><p>{text}</p>{''.join(extras)}</article>"
         return markup, "\n\n".join([f"Title {number}", text, *extras.values()])

@@ -24,7 +24,8 @@ def labelled(spark, texts, labels):
 
 
 def scores_of(spark, model, texts):
-    return [row.score for row in score_toxicity(documents(spark, list(enumerate(texts))), model).sort("doc_id").collect()]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [row.score for row in scored.sort("doc_id").collect()]
 
 
 def insulting(count):
