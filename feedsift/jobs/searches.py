@@ -61,13 +61,12 @@ def ask(
 ) -> DataFrame:
     """Answer anything a client may type, directives included, as one row of ``answer`` text and ``records``."""
     request = with_facets(one_request(spark, query_text, limit))
-    facets = request.first()
+    facets, corpus = request.first(), Corpus.open(spark, input_dir, index_dir)
     if facets.search_mode in OVERVIEW_MODES:
-        return overview.answer_overviews(request, Corpus.open(spark, input_dir).feed_totals()).select("answer", "records")
+        return overview.answer_overviews(request, corpus.feed_totals()).select("answer", "records")
     if facets.search_mode == "recent":
-        page = Corpus.open(spark, input_dir).recently_read(facets.status, facets.feed, limit)
+        page = corpus.recently_read(facets.status, facets.feed, limit)
     else:
-        corpus = Corpus.open(spark, input_dir, index_dir)
         page = corpus.search(parse_keywords(facets.keywords), facets.status, facets.feed, limit)
     hit = F.struct("result_rank", display.article_entry().alias("entry"), display.article_record().alias("record"))
     hits = F.sort_array(F.collect_list(hit))

@@ -146,7 +146,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     sized = members.join(splittable(members.groupBy("cell").agg(block_count.alias("blocks"))), "cell")
     block = F.pmod(F.xxhash64("term", "cell"), "blocks")
     paired = sized.withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block)))
-    return paired.select("term", "cell", F.least(block, "partner").alias("row"), F.greatest(block, "partner").alias("column"))
+    row, column = F.least(block, "partner"), F.greatest(block, "partner")
+    return paired.select("term", "cell", row.alias("row"), column.alias("column"))
 
 
 def _closest(tile: pa.Table) -> pa.Table:

@@ -10,9 +10,10 @@ from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedsift.plans.checkpoints import together_if_tiny
 from feedsift.plans.lookups import Reader, lookup
 from feedsift.plans.ranking import number_rows, running_max, top_per_group
 from feedsift.sources.store import Commit
@@ -109,15 +110,16 @@ def merge_changes(
         winners = winners.join(seen, (F.col(key) == F.col("seen_key")) & (order <= F.col("seen")), "left_anti")
     if rewritten is not None:
         winners = winners.unionByName(rewritten.select(key).join(winners, key, "left_anti"), allowMissingColumns=True)
-    applied = commit.append(log_name(table), winners)
+    counted = Observation()
+    applied = commit.append(log_name(table), winners.observe(counted, F.count("*").alias("keys")))
+    key_count = counted.get["keys"]
 
     upserts = changes.where(F.col("change_kind") == "upsert").join(applied, "change_id", "left_semi")
     rows = upserts.dropDuplicates(["change_id"]).select(*before.columns(table))
     if rewritten is not None:
         rows = rows.unionByName(rewritten.join(applied.where(F.col("change_id").isNull()), key, "left_semi"))
-    key_count = applied.count()
     added = commit.upsert(table, rows, [key], log_name(table), key_count)
-    return Merged(applied.select(key), key_count, added, partial(before.read, table))
+    return Merged(together_if_tiny(applied.select(key), key_count), key_count, added, partial(before.read, table))
 
 
 def negated(counts: DataFrame, measures: Sequence[str]) -> DataFrame:

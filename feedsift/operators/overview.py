@@ -19,7 +19,8 @@ def feed_totals(articles: DataFrame, *keys: str) -> DataFrame:
     """
     live = filters.is_live()
     tests = [live, *[live & filters.has_status(status) for status in ("read", "unread", "starred")]]
-    return articles.groupBy(*keys, "feed_name").agg(*[F.count_if(test).alias(name) for name, test in zip(TOTALS, tests)])
+    counts = [F.count_if(test).alias(name) for name, test in zip(TOTALS, tests)]
+    return articles.groupBy(*keys, "feed_name").agg(*counts)
 
 
 def feed_counts(articles: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# One task handles so few rows faster than they could be shuffled.
+ONE_TASK_ROWS = 1_000
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -61,6 +63,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, count
 
 
+def is_tiny(row_count: int | None) -> bool:
+    """Whether a number of rows is known, and small enough for one task."""
+    return row_count is not None and row_count <= ONE_TASK_ROWS
+
+
+def together_if_tiny(rows: DataFrame, row_count: int | None) -> DataFrame:
+    """Put a tiny table into one partition, where Spark groups and sorts it without a shuffle."""
+    return rows.coalesce(1) if is_tiny(row_count) else rows
+
+
 def materialize_compact(rows: DataFrame, rows_per_task: int) -> tuple[DataFrame, int]:
     """Like :func:`materialize_counted`, for a result that may be far smaller than the input that set its partitions.
 

@@ -95,7 +95,7 @@ def among(column: str, values: Iterable[Key]) -> Selection:
 
 
 def in_runs(column: str, numbers: Iterable[int]) -> Selection:
-    """Like :func:`among`, for a column without a Bloom filter: its widest gaps are skipped, however many values there are."""
+    """Like :func:`among`, but the widest gaps between any number of values are skipped without a Bloom filter."""
     numbers = sorted(set(numbers))
     exact = among(column, numbers)
     if len(numbers) <= _EXACT_TESTS:
@@ -156,4 +156,5 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     distinct, (count, size) = materialize_measured(distinct, F.count("*"), size)
     if (size or 0) <= joins.BROADCAST_BYTES:
         return rows.join(F.broadcast(distinct), column, "left_semi").select(*rows.columns)
-    return BloomFilter.of(distinct, count).screen(rows, column).join(distinct, column, "left_semi").select(*rows.columns)
+    likely = BloomFilter.of(distinct, count).screen(rows, column)
+    return likely.join(distinct, column, "left_semi").select(*rows.columns)

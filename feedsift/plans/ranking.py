@@ -8,13 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import constant
-from feedsift.plans.checkpoints import materialize
+from feedsift.plans.checkpoints import is_tiny, materialize
 
 Order = Sequence[Column | str]
 
-# So few rows are sorted faster by one task than they are cut into ranges.
-ONE_TASK_ROWS = 100_000
-
 
 class Numbered(NamedTuple):
     """Numbered rows, and how many there are."""
@@ -60,9 +57,9 @@ def number_rows(rows: DataFrame, order: Order, number: str) -> Numbered:
 
 def in_order(rows: DataFrame, order: Order, number: str, most_rows: int | None = None) -> DataFrame:
     """The rows of :func:`number_rows`, in a single step if there are known to be at most a few."""
-    if most_rows is None or most_rows > ONE_TASK_ROWS:
+    if not is_tiny(most_rows):
         return number_rows(rows, order, number).rows
-    return rows.repartition(1).sortWithinPartitions(*order).withColumn(number, F.monotonically_increasing_id())
+    return rows.coalesce(1).sortWithinPartitions(*order).withColumn(number, F.monotonically_increasing_id())
 
 
 def running_max(rows: DataFrame, order: Order, number: str) -> DataFrame:

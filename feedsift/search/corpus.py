@@ -61,7 +61,9 @@ class Corpus:
         """Each feed's counts, from which the feed list and the statistics follow."""
         return overview.feed_totals(filters.live(self.articles))
 
-    def recently_read(self, status: str | None = None, feed: str | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    def recently_read(
+        self, status: str | None = None, feed: str | None = None, limit: int = DEFAULT_LIMIT
+    ) -> DataFrame:
         """The articles most recently marked read, numbered from 1 in ``result_rank``."""
         return listings.recently_read(self.articles, status, feed, limit)
 
@@ -124,7 +126,7 @@ class Corpus:
         """Like :meth:`newest_hits`, for distinct requests for the reading history with a ``status`` and ``feed``."""
         scope = ["status_tag", "feed_tag"]
         tags = clauses.status_tag(F.col("status")), clauses.feed_tag(F.col("feed"))
-        scopes = histories.select("search_key", *[F.coalesce(tag, F.lit("")).alias(name) for tag, name in zip(tags, scope)])
+        scopes = histories.select("search_key", *tags).toDF("search_key", *scope).fillna("")
         in_scope = (
             filters.in_history(filters.live(self.articles))
             .withColumn("status_tag", F.explode(F.array(F.lit(""), *status_tags())))

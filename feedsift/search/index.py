@@ -7,7 +7,6 @@ serve as skip lists: a common word is read only for the latest days, or only in
 a rarer word of the same search occurs.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence, Set
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.arrays import bind, constant, fields_of
 from feedsift.operators.changes import adjusted_counts, log_name, merge_changes, negated
 from feedsift.plans import lookups
-from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured
+from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured, together_if_tiny
 from feedsift.plans.grouping import explode_grouped
 from feedsift.plans.joins import broadcast_if_small, splittable
 from feedsift.plans.lookups import Selection, Spans, among, at_least, few_values, in_runs
@@ -49,7 +48,7 @@ _LAST_CHARACTER = chr(0x10FFFF)
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """One row per term, search row and field, with the term's ascending ``positions`` from 0 and the row's ``block``."""
+    """One row per term, search row and field, with the ascending ``positions`` from 0 and the row's ``block``."""
     block = F.col("day") * _BLOCKS_PER_DAY + F.pmod(F.shiftright("search_id", _ID_BITS), F.lit(_BLOCKS_PER_DAY))
     fields = field_tokens(docs.withColumn("block", block), "search_id", "block")
     grouped = explode_grouped(fields, F.col("tokens"), "search_id", "block", "field")
@@ -109,15 +108,11 @@ def update_index(commit: Commit, changes: DataFrame, days: DataFrame | None = No
     Changed rows count as new. So do, from now on, the rows that ``days`` gives a later day than they
     were indexed under, since a search of the latest days would otherwise pass them over.
     """
-    outdated = None
-    if days is not None:
-        linked = lookups.lookup(partial(commit.store.read, "search_docs"), days.select("search_id"))
-        with_newest = linked.join(days.withColumnRenamed("day", "newest"), "search_id")
-        outdated = _as_new(with_newest.where("day < newest").drop("newest"))
+    outdated = None if days is None else _indexed_too_early(commit.store, days)
     merged = merge_changes(commit, "search_docs", "search_id", _as_new(changes), outdated)
     expected = _POSTINGS_PER_ROW * merged.key_count
     fresh = commit.upsert("postings", postings(merged.added), ["search_id"], log_name("search_docs"), expected)
-    commit.append("term_sizes", _term_sizes(fresh, merged.added), expected)
+    commit.append("term_sizes", _term_sizes(together_if_tiny(fresh, merged.key_count), merged.added), expected)
     if "vocabulary" in commit.store.tables():
         gone = negated(term_counts(merged.removed()), _COUNTS)
         commit.append("vocabulary", adjusted_counts([term_counts(merged.added), gone], _COUNTS))
@@ -129,14 +124,15 @@ def stored_vocabulary(store: Store) -> DataFrame:
 
 
 class Reach(NamedTuple):
-    """The postings that some searches need: those of their ``words``, if known, since ``first_day``.
+    """The postings that some searches need: those of their words since ``first_day``.
 
-    The ``followers`` among the words are needed only in ``blocks``. Where the only rows that can
-    match are known, they are the ``search_ids``.
+    If the words are known, ``sizes`` has each with about its number of postings. The ``followers``
+    among them are needed only in ``blocks``. Where the only rows that can match are known, they are
+    the ``search_ids``.
     """
 
     first_day: int = UNDATED
-    words: Set[str] | None = None
+    sizes: Mapping[str, int] | None = None
     followers: Set[str] = frozenset()
     blocks: Set[int] = frozenset()
     search_ids: Set[int] | None = None
@@ -176,16 +172,17 @@ class IndexedText(SearchableText):
         """This index as far as some searches need it for the articles since a horizon. None stands for any searches."""
         if needs is None:
             return IndexedText(self._snapshot, Reach(horizon.day))
-        reach, budget = Reach(horizon.day, words_of(needs)), lookups.FEW_KEYS / 2
-        rare_leads, common = set(), []
+        rare_leads, common, budget = set(), [], lookups.FEW_KEYS / 2
         for (size, leads), need in sorted(zip(self.leads(needs), needs), key=lambda pair: pair[0][0]):
             budget -= size * horizon.share
             if budget >= 0 and size * RARITY <= self._sizes[_ALL_ROWS]:
                 rare_leads |= leads
             else:
                 common.append(need)
-        page = LAYOUTS["postings"].rows_per_page
-        followers = {word for word in reach.words - rare_leads - words_of(common) if self._sizes[word] > page}
+        reach = Reach(horizon.day, {word: self._sizes[word] for word in words_of(needs)})
+        few_pages = 4 * LAYOUTS["postings"].rows_per_page
+        worth_skipping = {word for word, size in reach.sizes.items() if size * horizon.share > few_pages}
+        followers = worth_skipping - rare_leads - words_of(common)
         if followers or not common:
             led = self._snapshot.read("postings", _terms(rare_leads).within(_since(horizon.day)))
             if (places := few_values(led.select(F.struct("block", "search_id").alias("place")))) is not None:
@@ -226,10 +223,14 @@ class IndexedText(SearchableText):
         leaves, (size,) = materialize_measured(leaves, F.expr("coalesce(sum(4 * octet_length(test) + 200), 0)"))
         uses = leaves.select("test", F.explode(F.array_distinct("words")).alias("term"))
         found = self._postings_for(uses.select("term"))
-        frequencies = splittable(found.groupBy("term").count())
-        by_test = uses.join(frequencies, "term", "left").groupBy("test")
-        rarest = by_test.agg(F.min(F.struct("count", "term"))["term"].alias("term"))
-        started = found.join(broadcast_if_small(materialize(leaves.join(rarest, "test")), size), "term")
+        if self.reach and self.reach.sizes is not None:
+            sizes = constant(self.reach.sizes, "map<string, bigint>")
+            rarest = F.array_min(F.transform("words", lambda word: F.struct(sizes[word], word.alias("term"))))
+            led = leaves.withColumn("term", rarest["term"])
+        else:
+            by_test = uses.join(splittable(found.groupBy("term").count()), "term", "left").groupBy("test")
+            led = materialize(leaves.join(by_test.agg(F.min(F.struct("count", "term"))["term"].alias("term")), "test"))
+        started = found.join(broadcast_if_small(led, size), "term")
         started = started.where("fields is null or array_contains(fields, field)")
 
         place = ["search_id", "field"]
@@ -250,7 +251,7 @@ class IndexedText(SearchableText):
 
     def _postings_for(self, words: DataFrame) -> DataFrame:
         """The postings of a table of words and prefixes, with the word or prefix as their ``term``."""
-        listed = self.reach.words if self.reach and self.reach.words is not None else few_values(words)
+        listed = self.reach.sizes if self.reach and self.reach.sizes is not None else few_values(words)
         if listed is not None:
             return materialize(_spelled_as(self._postings_of(set(listed)), listed))
         prefix_length = F.when(F.col("term").endswith(PREFIX_MARK), F.length("term") - 1)
@@ -273,6 +274,14 @@ def _as_new(docs: DataFrame) -> DataFrame:
     return docs.withColumn("day", F.lit(LAST_DAY).cast("long"))
 
 
+def _indexed_too_early(store: Store, days: DataFrame) -> DataFrame | None:
+    """As new rows, those that are indexed under an earlier day than ``days`` gives them; None if there are none."""
+    linked = lookups.lookup(partial(store.read, "search_docs"), days.select("search_id"))
+    with_newest = linked.join(days.withColumnRenamed("day", "newest"), "search_id")
+    outdated, count = materialize_counted(_as_new(with_newest.where("day < newest").drop("newest")))
+    return outdated if count else None
+
+
 def _term_sizes(written: DataFrame, docs: DataFrame) -> DataFrame:
     """How many ``postings`` each term has. They only guide lookups, so those of replaced rows are never taken off."""
     all_rows = docs.select(F.lit(_ALL_ROWS), F.count("*"))

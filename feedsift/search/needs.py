@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.plans.lookups import few_values
+from feedsift.plans.lookups import FEW_KEYS, few_values
 from feedsift.search import clauses, formulas
 from feedsift.search.conditions import Condition
 
@@ -56,7 +56,8 @@ def needs_of(searches: DataFrame) -> list[Need] | None:
     """A need for each clause or formula in a table of searches; None if the table is too large to collect."""
     parts = [name for name in ("clauses", "formula", "wanted") if name in searches.columns]
     described = few_values(searches.select(F.to_json(F.struct(*parts)).alias("search")), FEW_SEARCHES, LONGEST_SEARCH)
-    return None if described is None else [need for search in described for need in _parts(json.loads(search))]
+    needs = [need for search in described or () for need in _parts(json.loads(search))]
+    return None if described is None or len(words_of(needs)) > FEW_KEYS else needs
 
 
 def _parts(search: dict) -> list[Need]:

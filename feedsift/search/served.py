@@ -61,7 +61,9 @@ class ServedCorpus(Corpus):
         pages = (self._part(needs, horizon).search(condition, status, feed, limit) for horizon in horizons)
         return _first_full(pages, checked_limit(limit))
 
-    def recently_read(self, status: str | None = None, feed: str | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    def recently_read(
+        self, status: str | None = None, feed: str | None = None, limit: int = DEFAULT_LIMIT
+    ) -> DataFrame:
         # No article of the history is unread, so there is no use in looking further back for one.
         horizons = self._horizons(BY_READING)[: 1 if status == "unread" else None]
         pages = (listings.recently_read(self._since(BY_READING, horizon), status, feed, limit) for horizon in horizons)
@@ -123,7 +125,8 @@ class ServedCorpus(Corpus):
     def _tag_bitmaps(self, searches: DataFrame, horizon: Horizon) -> DataFrame:
         tests = searches.select(F.explode(F.flatten("clauses.all_of")).alias("test"))
         tags, recent = few_values(tests.where(~clauses.is_text_test(F.col("test")))), at_least("day", horizon.day)
-        return self._snapshot.read(TAG_BITMAPS, recent if tags is None else among("test", tags).within(recent)).drop("day")
+        wanted = recent if tags is None else among("test", tags).within(recent)
+        return self._snapshot.read(TAG_BITMAPS, wanted).drop("day")
 
 
 def _first_full(pages: Iterable[DataFrame], limit: int) -> DataFrame:

@@ -75,7 +75,10 @@ def store_corpus(commit: Commit, articles: DataFrame, docs: DataFrame) -> None:
         commit.notes[BY_READING] = horizons_of(write(BY_READING, _history(stored)))
         commit.replace(FEED_TOTALS, feed_totals(filters.live(stored)))
 
-    run_all(commit.store.spark, lambda: index.write_index(commit, docs, _days(stored)), shelve_by_date, shelve_by_reading)
+    def write_index() -> None:
+        index.write_index(commit, docs, _days(stored))
+
+    run_all(commit.store.spark, write_index, shelve_by_date, shelve_by_reading)
 
 
 def refresh_corpus(commit: Commit, article_changes: DataFrame, doc_changes: DataFrame) -> None:

@@ -12,7 +12,7 @@ import json
 import os
 import sqlite3
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,7 +20,7 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -71,7 +71,7 @@ class _State(NamedTuple):
 
 @dataclass
 class _Part(InputPartition):
-    """One task's share of a file: a range of one table's row ids, or else its report and, unless it is split, its rows."""
+    """One task's share of a file: a range of a table's row ids, or else its report and, if unsplit, all its rows."""
 
     file: _File
     split_at: _State | None = None
@@ -228,7 +228,7 @@ def _tagged(rows: DataFrame) -> DataFrame:
     return rows.select(F.xxhash64("path", "taken_at").alias("db_id"), F.xxhash64(folder).alias("reader_id"), "*")
 
 
-def _for_each(spark: SparkSession, files: Sequence[_File], work, schema: str) -> DataFrame:
+def _for_each(spark: SparkSession, files: Sequence[_File], work: Callable[..., dict], schema: str) -> DataFrame:
     """The row that ``work`` makes of each file, on the executors."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -237,7 +237,8 @@ def _for_each(spark: SparkSession, files: Sequence[_File], work, schema: str) ->
             for file in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist([work(**file)], arrow_schema)
 
-    return spark.createDataFrame(list(map(tuple, files)), "uri string, path string, problem string").mapInArrow(run, schema)
+    listed = spark.createDataFrame(list(map(tuple, files)), "uri string, path string, problem string")
+    return listed.mapInArrow(run, schema)
 
 
 def _openable(spark: SparkSession, paths: Sequence[str], staging_dir: str | None) -> list[_File]:
@@ -271,12 +272,12 @@ def _copied(uri: str, folder: str | None) -> str:
     """Stream a database and its log into a mounted folder. Where there is no database, the result names no file."""
     if not folder:
         raise OSError("SQLite can only open files on a mount; give a mounted staging folder")
-    system, source = pa.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    system, source = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     os.makedirs(folder, exist_ok=True)
     copy = f"{folder}/{uuid.uuid4().hex}.db"
     for suffix in ("", _LOG, _JOURNAL):
         if system.get_file_info(source + suffix).is_file:
-            pa.fs.copy_files(source + suffix, copy + suffix, source_filesystem=system)
+            fs.copy_files(source + suffix, copy + suffix, source_filesystem=system)
     return copy
 
 
@@ -335,7 +336,8 @@ def _row_id_ranges(connection: sqlite3.Connection, table: SourceTable, task_byte
         if ids[-1] - ids[0] < 2 * len(ids):
             last = min(ids[0] + row_count - 1, greatest)
         else:
-            (last,) = connection.execute(f"SELECT rowid {onwards} 1 OFFSET ?", [start, row_count - 1]).fetchone() or [greatest]
+            stepped = connection.execute(f"SELECT rowid {onwards} 1 OFFSET ?", [start, row_count - 1])
+            (last,) = stepped.fetchone() or [greatest]
         yield start, last
         if last == greatest:
             return

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedsift.plans.checkpoints import is_tiny
 from feedsift.sources.files import Folder
 
 _DIRECTORY = "_ranges.json"
@@ -40,8 +41,10 @@ class Ranges:
     def write(self, rows: DataFrame, path: str, expected_rows: int | None = None) -> None:
         """Write a new dataset. Rows that are expected to fit in one file are not sampled for ranges first."""
         order = [*self.key, *self.spread_by]
-        fits_one_file = expected_rows is not None and expected_rows <= self.rows_per_file
-        ranged = rows.repartition(1) if fits_one_file else rows.repartitionByRange(*order)
+        if expected_rows is None or expected_rows > self.rows_per_file:
+            ranged = rows.repartitionByRange(*order)
+        else:
+            ranged = rows.coalesce(1) if is_tiny(expected_rows) else rows.repartition(1)
         ranged.sortWithinPartitions(*order).write.options(**self._options()).parquet(path)
 
         folder = Folder(rows.sparkSession, path)

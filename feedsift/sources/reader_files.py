@@ -111,7 +111,9 @@ def check_integrity(connection: sqlite3.Connection) -> None:
         raise sqlite3.DatabaseError(verdict)
 
 
-def source_tables(connection: sqlite3.Connection, mapping: Mapping[str, str] | None) -> tuple[list[SourceTable], str | None]:
+def source_tables(
+    connection: sqlite3.Connection, mapping: Mapping[str, str] | None
+) -> tuple[list[SourceTable], str | None]:
     """A database's articles table and, unless there is a problem with it, its search table; and that problem."""
     listed = connection.execute("SELECT lower(name) FROM sqlite_master WHERE type = 'table'")
     present, articles = {name for (name,) in listed}, SourceTable("articles", "article", ARTICLE_NAMES)

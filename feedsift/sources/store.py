@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from feedsift.errors import MissingTableError
+from feedsift.plans.checkpoints import together_if_tiny
 from feedsift.plans.lookups import Selection
 from feedsift.sources.files import Folder
 from feedsift.sources.layouts import Buckets, Layout, Ranges, files_in_range, saved_layout
@@ -235,7 +236,7 @@ class Commit:
         return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
-        """Add ``rows`` to a table, which is created if need be. An estimate of their number can save a pass."""
+        """Add ``rows`` to a table, which is created if need be. An estimate of their number can save stages."""
         table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), "parquet"))
         path = _dataset(self.store.path, name, self.number)
         if table.layout:
@@ -243,10 +244,15 @@ class Commit:
         else:
             rows.write.save(path, table.file_format, ignoreNullFields=False)
         table.commits.append(self.number)
-        return self.store.spark.read.load(path, table.file_format, rows.schema)
+        return together_if_tiny(self.store.spark.read.load(path, table.file_format, rows.schema), expected_rows)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], keys_in: str | None = None, expected_rows: int | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        keys_in: str | None = None,
+        expected_rows: int | None = None,
     ) -> DataFrame:
         """Add ``rows`` in place of the older rows with their keys, without rewriting the table.
 

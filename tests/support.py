@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedsift.search import horizons, index, shelves
 from feedsift.sources.store import Commit
@@ -166,4 +167,4 @@ def stop_after_writing(monkeypatch, table: str) -> None:
 
 
 def printable(postings: DataFrame) -> DataFrame:
-    return postings.drop("block").selectExpr("* except (positions)", "array_join(cast(positions as array<string>), ',')")
+    return postings.drop("block").withColumn("positions", F.expr("array_join(cast(positions as array<string>), ',')"))

@@ -56,7 +56,8 @@ def test_ranges_cover_any_row_ids_once_and_none_holds_too_many(runs):
     with closing(sqlite3.connect(":memory:")) as connection:
         connection.execute("CREATE TABLE rows(text)")
         connection.executemany("INSERT INTO rows(rowid, text) VALUES (?, 'ten bytes.')", zip(row_ids))
-        ranges = list(databases._row_id_ranges(connection, reader_files.SourceTable("rows", "row", {"body": "text"}), 400))
+        table = reader_files.SourceTable("rows", "row", {"body": "text"})
+        ranges = list(databases._row_id_ranges(connection, table, 400))
     assert all(last + 1 == start for (_, last), (start, _) in pairwise(ranges))
     sizes = [sum(start <= row_id <= last for row_id in row_ids) for start, last in ranges]
     assert sum(sizes) == len(row_ids) and max(sizes, default=0) <= 40 and len(ranges) <= len(row_ids) / 20 + 6
@@ -79,7 +80,7 @@ def test_a_file_over_two_gibibytes_becomes_a_corpus_and_a_rerun_repeats_nothing(
     os.truncate(path, 3 << 30)
     for _ in range(2):
         import_database(spark, str(path), corpus)
-    assert [table.count() for table in Store(spark, corpus).read_together("articles", "search_docs")] == [len(ROW_IDS)] * 2
+    assert {Store(spark, corpus).read(name).count() for name in ("articles", "search_docs")} == {len(ROW_IDS)}
     assert column(search(spark, corpus, "w77"), "article_id") == ["a77"]
     assert fetch_article(spark, corpus, "a-5").first().content_source == "html"
 

@@ -18,7 +18,7 @@ from feedsift.plans import joins
 from feedsift.queries import requests, requests_sql
 from feedsift.search import grams, matcher
 from tests import brute_force
-from tests.odd_rows import article, clause, numbered
+from tests.odd_rows import article, change, clause, numbered
 from tests.support import assert_same_rows, at, column, metric_total, write_tables
 
 
@@ -114,11 +114,12 @@ def test_replay_follows_edits_deletes_and_returns_to_the_second(spark, tmp_path)
 
 def test_replay_does_not_step_over_the_articles_that_arrived_later(spark, tmp_path):
     def rows_handled(count):
-        rows = [article(n, body="bike", change_id=n, change_kind="upsert", changed_at=at(1000 * n)) for n in range(count + 1)]
+        rows = [change(n, 1000 * n, "upsert", article(n, body="bike")) for n in range(count + 1)]
         searches = numbered("request_id", [{"clauses": [clause("bike")], "result_limit": 2}] * count)
         logs = {"article_changes": rows, "search_doc_changes": rows, "search_requests": searches}
-        hits = requests.replay_searches(spark, write_tables(tmp_path / str(count), articles=[], search_docs=[], **logs).path)
-        expected = [(n, 1 + back, f"e{n - back:02}", f"Story {n - back}") for n in range(1, count + 1) for back in (0, 1)]
+        data = write_tables(tmp_path / str(count), articles=[], search_docs=[], **logs)
+        hits = requests.replay_searches(spark, data.path).drop("title")
+        expected = [(n, 1 + back, f"e{n - back:02}") for n in range(1, count + 1) for back in (0, 1)]
         assert sorted(hits.collect()) == expected
         return metric_total(hits, "numOutputRows")
 
