@@ -90,10 +90,10 @@ def write_index(commit: Commit, docs: DataFrame, days: DataFrame | None = None)
     else:
         days, count = materialize_counted(days)
         dated = docs.join(broadcast_if_small(days, 64 * count), "search_id", "left").fillna({"day": UNDATED})
-    commit.replace("search_docs", dated, layout=TABLE_LAYOUTS["search_docs"])
-    # Finding the ranges takes a pass of its own, which is not to tokenize the text again.
-    written = commit.replace("postings", materialize(postings(dated)), layout=LAYOUTS["postings"])
-    commit.replace("term_sizes", _term_sizes(written, docs), layout=LAYOUTS["term_sizes"])
+    stored = commit.replace("search_docs", dated, layout=TABLE_LAYOUTS["search_docs"])
+    # The postings are computed twice, first to find their ranges, so they are not to start from a join.
+    written = commit.replace("postings", postings(dated if days is None else stored), layout=LAYOUTS["postings"])
+    commit.replace("term_sizes", _term_sizes(written, stored), layout=LAYOUTS["term_sizes"])
 
 
 def keep_vocabulary(store: Store) -> None:
@@ -162,11 +162,9 @@ class IndexedText(SearchableText):
 
     def leads(self, needs: Sequence[Need]) -> list[tuple[int, set[str]]]:
         """For each need, about how many postings its rarest words have, and those words."""
-        if unknown := (words_of(needs) | {_ALL_ROWS}) - self._sizes.keys():
-            stored = _spelled_as(self._snapshot.read("term_sizes", _terms(unknown)), unknown)
-            self._sizes |= dict.fromkeys(unknown, 0) | dict(stored.groupBy("term").sum("postings").collect())
-        chosen = [need.leads(self._sizes) for need in needs]
-        return [(sum(map(self._sizes.get, words)), words) for words in chosen]
+        sizes = self._sizes_of(words_of(needs))
+        chosen = [need.leads(sizes) for need in needs]
+        return [(sum(map(sizes.get, words)), words) for words in chosen]
 
     def narrowed(self, needs: Sequence[Need] | None, horizon: Horizon = Horizon()) -> "IndexedText":
         """This index as far as some searches need it for the articles since a horizon. None stands for any searches."""
@@ -179,7 +177,7 @@ class IndexedText(SearchableText):
                 rare_leads |= leads
             else:
                 common.append(need)
-        reach = Reach(horizon.day, {word: self._sizes[word] for word in words_of(needs)})
+        reach = Reach(horizon.day, self._sizes_of(words_of(needs)))
         few_pages = 4 * LAYOUTS["postings"].rows_per_page
         worth_skipping = {word for word, size in reach.sizes.items() if size * horizon.share > few_pages}
         followers = worth_skipping - rare_leads - words_of(common)
@@ -222,12 +220,16 @@ class IndexedText(SearchableText):
         """Start each leaf from the postings of its rarest word, and check the rest on the stored positions."""
         leaves, (size,) = materialize_measured(leaves, F.expr("coalesce(sum(4 * octet_length(test) + 200), 0)"))
         uses = leaves.select("test", F.explode(F.array_distinct("words")).alias("term"))
-        found = self._postings_for(uses.select("term"))
-        if self.reach and self.reach.sizes is not None:
-            sizes = constant(self.reach.sizes, "map<string, bigint>")
-            rarest = F.array_min(F.transform("words", lambda word: F.struct(sizes[word], word.alias("term"))))
+        sizes = self.reach and self.reach.sizes
+        if sizes is None and (listed := few_values(uses.select("term"))) is not None:
+            sizes = self._sizes_of(set(listed))
+        if sizes is not None:
+            found = materialize(_spelled_as(self._postings_of(sizes.keys()), sizes))
+            size_of = constant(sizes, "map<string, bigint>")
+            rarest = F.array_min(F.transform("words", lambda word: F.struct(size_of[word], word.alias("term"))))
             led = leaves.withColumn("term", rarest["term"])
         else:
+            found = materialize(self._postings_for(uses.select("term")))
             by_test = uses.join(splittable(found.groupBy("term").count()), "term", "left").groupBy("test")
             led = materialize(leaves.join(by_test.agg(F.min(F.struct("count", "term"))["term"].alias("term")), "test"))
         started = found.join(broadcast_if_small(led, size), "term")
@@ -249,16 +251,20 @@ class IndexedText(SearchableText):
         )
         return single.select("search_id", "test").union(several.select("search_id", "test"))
 
+    def _sizes_of(self, words: Set[str]) -> dict[str, int]:
+        """About how many postings some words and prefixes have."""
+        if unknown := (words | {_ALL_ROWS}) - self._sizes.keys():
+            stored = _spelled_as(self._snapshot.read("term_sizes", _terms(unknown)), unknown)
+            self._sizes |= dict.fromkeys(unknown, 0) | dict(stored.groupBy("term").sum("postings").collect())
+        return {word: self._sizes[word] for word in words}
+
     def _postings_for(self, words: DataFrame) -> DataFrame:
-        """The postings of a table of words and prefixes, with the word or prefix as their ``term``."""
-        listed = self.reach.sizes if self.reach and self.reach.sizes is not None else few_values(words)
-        if listed is not None:
-            return materialize(_spelled_as(self._postings_of(set(listed)), listed))
+        """The postings of a large table of words and prefixes, with the word or prefix as their ``term``."""
         prefix_length = F.when(F.col("term").endswith(PREFIX_MARK), F.length("term") - 1)
         measures = F.sum(F.octet_length("term") + 50), F.collect_set(prefix_length)
         words, (size, prefix_lengths) = materialize_measured(words.distinct(), *measures)
         spelled = _with_prefixes(self._postings_of(None), prefix_lengths)
-        return materialize(spelled.join(broadcast_if_small(words, size), "term", "left_semi"))
+        return spelled.join(broadcast_if_small(words, size), "term", "left_semi")
 
     def _postings_of(self, words: Set[str] | None) -> DataFrame:
         """The postings within reach of some words and prefixes, or of all terms."""
