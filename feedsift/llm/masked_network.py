@@ -1,6 +1,6 @@
 """A small network that predicts a hidden token from the tokens on both sides of it.
 
-The neighbours' embeddings, side by side, feed one tanh layer. The output is a hierarchical softmax
+The neighbours' embeddings, side by side, feed one softsign layer. The output is a hierarchical softmax
 over a Huffman tree (Morin and Bengio, 2005; Mikolov et al., 2013): exactly normalised, at the cost
 of about ten logistic units per token.
 """
@@ -10,12 +10,16 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from feedsift.llm.arrays import offsets_of, ranges
+from feedsift.llm.arrays import offsets_of, ranges, segment_sums
 
 EMBEDDING_SIZE = 12
 HIDDEN_SIZE = 24
 TRAINING_BATCH = 512
 _SCORING_BATCH = 2048
+# A target with this many occurrences, and this many of the tree's top nodes, are cheaper to handle by
+# matrix products than turn by turn. Neither number changes a result.
+_FREQUENT = 48
+_TOP_NODES = 128
 
 
 class Tree(NamedTuple):
@@ -73,14 +77,21 @@ class Network:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log-probability of each target, given its row of neighbours."""
-        result = np.empty(len(targets), np.float32)
-        for start in range(0, len(targets), _SCORING_BATCH):
-            part = slice(start, start + _SCORING_BATCH)
-            nodes, signs, depths = self._paths(targets[part])
-            hidden = np.repeat(self._encode(contexts[part])[1], depths, axis=0)
+        result, counts = np.empty(len(targets), np.float32), np.bincount(targets)
+        order, offsets = np.argsort(targets.astype(np.min_scalar_type(len(counts))), kind="stable"), offsets_of(counts)
+        for target in np.flatnonzero(counts >= _FREQUENT).tolist():
+            path = slice(*self.tree.offsets[target : target + 2])
+            signed = self.outputs[self.tree.nodes[path]] * self.tree.signs[path, None]
+            for rows in _in_batches(order[offsets[target] : offsets[target + 1]]):
+                margins = signed @ self._encode(contexts.take(rows, axis=0))[1].T
+                result[rows] = np.minimum(margins, 0).sum(axis=0) - np.log((1 + np.exp(-np.abs(margins))).prod(axis=0))
+
+        for rows in _in_batches(np.flatnonzero(counts[targets] < _FREQUENT)):
+            nodes, signs, depths = self._paths(targets[rows])
+            hidden = np.repeat(self._encode(contexts[rows])[1], depths, axis=0)
             margins = signs * np.einsum("ij,ij->i", hidden, self.outputs.take(nodes, axis=0))
             turns = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
-            result[part] = np.add.reduceat(turns, offsets_of(depths)[:-1])
+            result[rows] = np.add.reduceat(turns, offsets_of(depths)[:-1])
         return result
 
     def train(self, contexts: np.ndarray, targets: np.ndarray, rate: float) -> None:
@@ -97,18 +108,27 @@ class Network:
         """For each layer, the rows that the examples touch and the gradient of their summed log-probability."""
         embedded, hidden = self._encode(contexts)
         nodes, signs, depths = self._paths(targets)
-        by_turn, outputs = np.repeat(hidden, depths, axis=0), self.outputs.take(nodes, axis=0)
-        errors = ((signs - np.tanh(np.einsum("ij,ij->i", by_turn, outputs) / 2)) / 2)[:, None]
-        by_hidden = np.add.reduceat(errors * outputs, offsets_of(depths)[:-1]) * (1 - hidden * hidden)
+        owners, top = np.repeat(np.arange(len(targets)), depths), self.outputs[-_TOP_NODES:]
+        first_top = len(self.outputs) - len(top)
+        high, low = np.flatnonzero(nodes >= first_top), np.flatnonzero(nodes < first_top)
+
+        cells, top_errors = (owners[high], nodes[high] - first_top), np.zeros((len(targets), len(top)), np.float32)
+        top_errors[cells] = _errors(signs[high], (hidden @ top.T)[cells])
+        by_turn, outputs = hidden.take(owners[low], axis=0), self.outputs.take(nodes[low], axis=0)
+        errors = _errors(signs[low], np.einsum("ij,ij->i", by_turn, outputs))[:, None]
+        from_low = segment_sums(errors * outputs, np.searchsorted(low, offsets_of(depths)), np.float32)
+        by_hidden = (top_errors @ top + from_low) * (1 - np.abs(hidden)) ** 2
+        low_nodes, by_low_node = _sum_by_row(nodes[low], errors * by_turn)
         return [
             _sum_by_row(contexts.ravel(), (by_hidden @ self.mixing.T).reshape(-1, EMBEDDING_SIZE)),
             (np.arange(len(self.mixing)), embedded.T @ by_hidden),
-            _sum_by_row(nodes, errors * by_turn),
+            (np.append(low_nodes, first_top + np.arange(len(top))), np.vstack([by_low_node, top_errors.T @ hidden])),
         ]
 
     def _encode(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embedded = self.embeddings.take(contexts.ravel(), axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(embedded @ self.mixing)
+        hidden = embedded @ self.mixing
+        hidden /= 1 + np.abs(hidden)
         hidden[:, -1] = 1
         return embedded, hidden
 
@@ -119,6 +139,15 @@ class Network:
         return self.tree.nodes[turns], self.tree.signs[turns], depths
 
 
+def _in_batches(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _SCORING_BATCH] for start in range(0, len(rows), _SCORING_BATCH)]
+
+
+def _errors(signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """The slope of each turn's log-probability in its margin."""
+    return (signs - np.tanh(margins / 2)) / 2
+
+
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, slots = np.unique(rows, return_inverse=True)
     width = values.shape[1]

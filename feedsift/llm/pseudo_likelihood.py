@@ -104,7 +104,8 @@ def _contexts(tokens: np.ndarray, offsets: np.ndarray, model: MaskedModel, chose
     places = np.arange(len(tokens)) + radius * np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
     padded = np.full(len(tokens) + radius * len(offsets), len(model.vocabulary.counts), np.int32)
     padded[places] = tokens
-    return np.stack([padded[places[chosen] + step] for step in range(-radius, radius + 1) if step], axis=1)
+    lefts = places[chosen] - radius
+    return np.stack([padded[step:].take(lefts) for step in range(2 * radius + 1) if step != radius], axis=1)
 
 
 def _train_copy(

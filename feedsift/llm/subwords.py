@@ -1,10 +1,10 @@
 """Cutting texts into tokens of a fixed-size vocabulary, such that no word is left out or lumped with others.
 
-A frequent word is one token. Any other, with a space after it, is cut into pairs of bytes, and a
-pair that is not frequent either into its two bytes.
+A frequent word is one token. Any other is filled up with at least one space and cut into pieces of
+four bytes. A piece that is not frequent either is halved, down to single bytes if need be.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,72 +13,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.llm.arrays import offsets_of, positions_in, ranges, small_batches
-from feedsift.llm.words import SPACE, Words, is_blank
+from feedsift.llm.words import Words
+from feedsift.plans.checkpoints import materialize
 
 WHOLE_WORDS = 1 << 15
-BYTE_PAIRS = 1 << 12
+PIECES_OF_A_SIZE = 1 << 13
 
-# Before the pairs are chosen, a piece is a byte, or one of all pairs, or a word, numbered in that order.
-_BYTES = 256
-_FIRST_WORD = _BYTES + _BYTES**2
+_PIECE_BITS = (32, 16, 8)
+_SPACES = int.from_bytes(b"    ")
+_LEADING_BYTES = np.array([2**32 - 2 ** (32 - 8 * count) for count in range(5)])
 
 
 class Vocabulary(NamedTuple):
-    """The hashes of the whole ``words``, the token of each piece or else -1, and the ``counts`` of the tokens."""
+    """The hashes of the whole ``words``, then the ``pieces`` of each size as numbers, and all their ``counts``."""
 
     words: np.ndarray
-    token_of_piece: np.ndarray
+    pieces: list[np.ndarray]
     counts: np.ndarray
 
     @classmethod
-    def count(cls, texts: DataFrame, whole_words: int = WHOLE_WORDS, byte_pairs: int = BYTE_PAIRS) -> Self:
-        """Pick the most frequent words of all texts, and then the most frequent pairs in their other words."""
-        totals = _totals(texts, lambda words: words.hashes().view(np.int64))
-        frequent = totals.where("n > 1").orderBy(F.desc("n"), "key").limit(whole_words).toArrow()["key"].to_numpy()
-        pieces = _totals(texts, lambda words: _pieces(words, frequent)[0]).toArrow()
-        counts = np.bincount(pieces["key"], pieces["n"], _FIRST_WORD + len(frequent)).astype(float)
-
-        left_out = _BYTES + np.argsort(-counts[_BYTES:_FIRST_WORD], kind="stable")[byte_pairs:]
-        for byte in _bytes_of(left_out):
-            counts[:_BYTES] += np.bincount(byte, counts[left_out], _BYTES)
-        is_token = counts > 0
-        is_token[:_BYTES], is_token[left_out] = True, False
-        return cls(frequent, np.where(is_token, np.cumsum(is_token) - 1, -1).astype(np.int32), counts[is_token])
+    def count(cls, texts: DataFrame, whole_words: int = WHOLE_WORDS, pieces_of_a_size: int = PIECES_OF_A_SIZE) -> Self:
+        """Pick the most frequent words of all texts, and then the most frequent pieces of what these leave."""
+        word_totals = _totals(texts, lambda words: words.hashes().view(np.int64))
+        frequent, counts = _as_arrays(_most_frequent(word_totals.where("n > 1"), whole_words))
+        totals, pieces = _totals(texts, lambda words: _cut(words, frequent)[2]), []
+        for bits in _PIECE_BITS[1:]:
+            totals = materialize(totals)
+            chosen = _most_frequent(totals, pieces_of_a_size)
+            keys, own_counts = _as_arrays(chosen)
+            pieces, counts = [*pieces, keys], np.append(counts, own_counts)
+            halves = F.expr(f"explode(array(key div {2**bits}, key % {2**bits})) as key")
+            others = totals.join(F.broadcast(chosen), "key", "left_anti")
+            totals = others.select(halves, "n").groupBy("key").agg(F.sum("n").alias("n"))
+        return cls(frequent, [*pieces, np.arange(256)], np.append(counts, np.bincount(*_as_arrays(totals), 256)))
 
     def tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in one array, and the offsets between the texts."""
-        pieces, offsets = _pieces(words, self.words)
-        tokens = self.token_of_piece[pieces]
-        split = np.flatnonzero(tokens < 0)
-        first, tokens[split] = _bytes_of(pieces[split])
-        return np.insert(tokens, split, first), offsets + np.searchsorted(split, offsets)
-
-
-def _bytes_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(pairs - _BYTES, _BYTES)
-
-
-def _pieces(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as frequent words and the pairs of the others, of which the closing space may be left over."""
+        tokens, offsets, pieces = _cut(words, self.words)
+        first_token = len(self.words)
+        for known, bits in zip(self.pieces, _PIECE_BITS):
+            gaps, places = np.flatnonzero(tokens < 0), positions_in(pieces, known)
+            tokens[gaps] = np.where(places < 0, -1, first_token + places)
+            halved = gaps[places < 0]
+            tokens, offsets = np.insert(tokens, halved, -1), offsets + np.searchsorted(halved, offsets)
+            pieces = np.column_stack(np.divmod(pieces[places < 0], 2 ** (bits // 2))).ravel()
+            first_token += len(known)
+        return tokens, offsets
+
+
+def _cut(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The frequent words' tokens with -1 for each piece of the others, the offsets between texts, and those pieces."""
     places = positions_in(words.hashes().view(np.int64), frequent)
     is_cut = places < 0
-    sizes = np.where(is_cut, (words.ends - words.starts) // 2 + 1, 1)
-    pieces = np.repeat(places + _FIRST_WORD, sizes)
+    sizes = np.where(is_cut, (words.ends - words.starts) // 4 + 1, 1)
 
     starts, counts = words.starts[is_cut], sizes[is_cut]
-    at = 2 * ranges(starts, counts) - np.repeat(starts, counts)
-    first, second = words.data[at], words.data.take(at + 1, mode="clip")
-    pairs = _BYTES * (first.astype(np.int32) + 1) + np.where(is_blank(second), SPACE, second)
-    pieces[np.repeat(is_cut, sizes)] = np.where(is_blank(first), SPACE, pairs)
-    return pieces, offsets_of(sizes)[words.offsets]
+    at = 4 * ranges(starts, counts) - 3 * np.repeat(starts, counts)
+    fours = np.ndarray(len(words.data), ">u4", np.append(words.data, np.zeros(4, np.uint8)), strides=(1,))
+    own_bytes = _LEADING_BYTES[np.minimum(np.repeat(words.ends[is_cut], counts) - at, 4)]
+    return np.repeat(places, sizes), offsets_of(sizes)[words.offsets], fours[at] & own_bytes | _SPACES & ~own_bytes
 
 
-def _totals(texts: DataFrame, keys_of) -> DataFrame:
+def _totals(texts: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
     """How often, as ``n``, each ``key`` is among those that ``keys_of`` finds in the texts' words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            keys, counts = np.unique(keys_of(Words.of(batch["text"])), return_counts=True)
-            yield pa.record_batch({"key": keys.astype(np.int64), "n": counts})
+            yield pa.record_batch(list(np.unique(keys_of(Words.of(batch["text"])), return_counts=True)), ["key", "n"])
 
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _most_frequent(totals: DataFrame, limit: int) -> DataFrame:
+    return totals.orderBy(F.desc("n"), "key").limit(limit)
+
+
+def _as_arrays(totals: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in totals.toArrow().columns]

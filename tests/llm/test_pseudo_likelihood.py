@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedsift.llm import queries
+from feedsift.llm import masked_network, queries
 from feedsift.llm.masked_network import Network, Tree
 from feedsift.llm.pseudo_likelihood import score_documents, token_log_probabilities, train_masked_model
 from feedsift.llm.subwords import Vocabulary
@@ -36,7 +36,9 @@ def test_predictions_are_normalised(network):
     assert np.exp(network.log_probabilities(np.tile([3, 1], (6, 1)), np.arange(6))).sum() == pytest.approx(1, rel=1e-5)
 
 
-def test_gradients_equal_finite_differences(network):
+@pytest.mark.parametrize("top_nodes", [2, 100])
+def test_gradients_equal_finite_differences(network, monkeypatch, top_nodes):
+    monkeypatch.setattr(masked_network, "_TOP_NODES", top_nodes)
     contexts, targets = np.array([[0, 1], [1, 1], [4, 0]]), np.array([1, 0, 3])
     layers = (network.embeddings, network.mixing, network.outputs)
     for layer, (rows, gradient) in zip(layers, network.gradients(contexts, targets)):
@@ -64,15 +66,18 @@ def test_scores_rank_shuffled_text_and_odd_spelling_lower(spark, model):
 
 
 def plain_tokens(text, vocabulary):
-    """A text's tokens, from one word and one pair of bytes at a time."""
+    """A text's tokens, from one word and one piece at a time."""
+    spelled = [int(piece).to_bytes(size) for pieces, size in zip(vocabulary.pieces, (4, 2, 1)) for piece in pieces]
+    numbers = {entry: number for number, entry in enumerate([*vocabulary.words, *spelled])}
+
+    def halved(piece):
+        middle = len(piece) // 2
+        return [numbers[piece]] if piece in numbers else halved(piece[:middle]) + halved(piece[middle:])
+
     for word in words_of(text):
         (key,) = Words.of(pa.array([word])).hashes().view(np.int64)
-        if key in vocabulary.words:
-            yield vocabulary.token_of_piece[256 + 256**2 + list(vocabulary.words).index(key)]
-            continue
-        for pair in batched(f"{word} ".encode(), 2):
-            token = vocabulary.token_of_piece[256 + int.from_bytes(pair)] if len(pair) == 2 else -1
-            yield from pair if token < 0 else [token]
+        pieces = [bytes(four).ljust(4) for four in batched(f"{word} ".encode(), 4)]
+        yield from [numbers[key]] if key in numbers else sum(map(halved, pieces), [])
 
 
 def plain_log_likelihood(text, model):
@@ -81,14 +86,14 @@ def plain_log_likelihood(text, model):
     padded, total = [*edge, *plain_tokens(text, model.vocabulary), *edge], 0.0
     for at, token in enumerate(padded[2:-2], 2):
         around = np.concatenate([network.embeddings[padded[at + step]] for step in (-2, -1, 1, 2)])
-        hidden = [*np.tanh(around @ network.mixing)[:-1], 1]
+        hidden = [*[unit / (1 + abs(unit)) for unit in around @ network.mixing][:-1], 1]
         for turn in range(tree.offsets[token], tree.offsets[token + 1]):
             total -= np.logaddexp(0, -tree.signs[turn] * (network.outputs[tree.nodes[turn]] @ hidden))
     return total
 
 
 def test_the_network_predicts_every_token_of_every_word(spark, model):
-    texts = ["k1 v1 rare5ly\tk2 v3", "k7", "né là 🙂 ab\nabc", None]
+    texts = ["k1 v1 rare5ly\tk2 v3", "k7", "k1 v1 k2 " * 70, "né là 🙂 ab\nabc", None]
     for row in score_documents(documents(spark, list(enumerate(texts)), partitions=1), model).collect():
         assert row.n_tokens == len(list(plain_tokens(row.text, model.vocabulary)))
         assert row.log_likelihood == pytest.approx(plain_log_likelihood(row.text, model), rel=1e-4)
@@ -96,9 +101,9 @@ def test_the_network_predicts_every_token_of_every_word(spark, model):
 
 def test_the_vocabulary_counts_the_tokens_of_all_texts(spark):
     texts = ["the cat the hat", "that thin the cat", "ééé"]
-    vocabulary = Vocabulary.count(documents(spark, list(enumerate(texts))), whole_words=1, byte_pairs=3)
+    vocabulary = Vocabulary.count(documents(spark, list(enumerate(texts))), whole_words=1, pieces_of_a_size=3)
     tokens = [token for text in texts for token in plain_tokens(text, vocabulary)]
-    assert list(vocabulary.counts) == list(np.bincount(tokens)) and len(vocabulary.counts) == 256 + 3 + 1
+    assert list(vocabulary.counts) == list(np.bincount(tokens, minlength=1 + 3 + 3 + 256))
 
 
 def test_any_partitioning_gives_the_same_model_and_it_sees_word_order(spark, large_sample):
