@@ -33,8 +33,8 @@ from feedsift.sources.store import Commit, Snapshot, Store
 from feedsift.sources.tables import LAYOUTS as TABLE_LAYOUTS
 
 LAYOUTS = {
-    "postings": Ranges(["term", "block"], rows_per_file=4_194_304, rows_per_group=16_384, bloom_values=1_024),
-    "term_sizes": Ranges(["term"], rows_per_file=2_097_152, rows_per_group=8_192, bloom_values=4_096),
+    "postings": Ranges(["term", "block"], rows_per_file=4_194_304, rows_per_group=16_384, bloom_values=512),
+    "term_sizes": Ranges(["term"], rows_per_file=2_097_152, rows_per_group=8_192, bloom_values=2_048),
 }
 # A search goes by the places of its rarest words if at most one search row in this many holds them.
 RARITY = 16

@@ -15,7 +15,7 @@ from feedsift.sources.files import Folder
 _DIRECTORY = "_ranges.json"
 _PAGES_PER_GROUP = 8
 # A lookup tries each of its keys on a row group's Bloom filter, so the rate has to suit thousands of them.
-_FALSE_POSITIVE_RATE = 1e-5
+_FALSE_POSITIVE_RATE = 1e-7
 
 
 @dataclass(frozen=True)
