@@ -125,13 +125,12 @@ def any_of(conditions: Sequence[str]) -> str:
     return conditions[0] if conditions else "false"
 
 
-def few_values(values: DataFrame, limit: int | None = None, longest: int = LONGEST_KEY) -> list | None:
+def few_values(values: DataFrame) -> list | None:
     """The distinct values, nulls aside, of a table's only column; None if there are too many or one is too long."""
-    limit = FEW_KEYS if limit is None else limit
     text = values[0].cast("string")
-    listable = F.when((F.octet_length(text) <= longest) & F.is_valid_utf8(text), values[0])
-    found = [value for (value,) in values.dropna().select(listable).distinct().take(limit + 1)]
-    return found if len(found) <= limit and None not in found else None
+    listable = F.when((F.octet_length(text) <= LONGEST_KEY) & F.is_valid_utf8(text), values[0])
+    found = [value for (value,) in values.dropna().select(listable).distinct().take(FEW_KEYS + 1)]
+    return found if len(found) <= FEW_KEYS and None not in found else None
 
 
 def lookup(table: DataFrame | Reader, keys: DataFrame) -> DataFrame:

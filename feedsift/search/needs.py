@@ -7,13 +7,13 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.plans.lookups import FEW_KEYS, few_values
+from feedsift.plans.lookups import FEW_KEYS
 from feedsift.search import clauses, formulas
 from feedsift.search.conditions import Condition
 
-# At most this many different searches, of at most this many bytes each, are collected to narrow a lookup.
+# At most this many different searches, of at most this many bytes in all, are collected to narrow a lookup.
 FEW_SEARCHES = 1_000
-LONGEST_SEARCH = 64 << 10
+SEARCH_BYTES = 16 << 20
 
 
 class Need(NamedTuple):
@@ -55,9 +55,12 @@ def words_of(needs: Iterable[Need]) -> set[str]:
 def needs_of(searches: DataFrame) -> list[Need] | None:
     """A need for each clause or formula in a table of searches; None if the table is too large to collect."""
     parts = [name for name in ("clauses", "formula", "wanted") if name in searches.columns]
-    described = few_values(searches.select(F.to_json(F.struct(*parts)).alias("search")), FEW_SEARCHES, LONGEST_SEARCH)
-    needs = [need for search in described or () for need in _parts(json.loads(search))]
-    return None if described is None or len(words_of(needs)) > FEW_KEYS else needs
+    described = searches.select(F.to_json(F.struct(*parts)).alias("search")).distinct()
+    count, size = described.agg(F.count("*"), F.sum(F.octet_length("search"))).first()
+    if count > FEW_SEARCHES or (size or 0) > SEARCH_BYTES:
+        return None
+    needs = [need for (search,) in described.collect() for need in _parts(json.loads(search))]
+    return needs if len(words_of(needs)) <= FEW_KEYS else None
 
 
 def _parts(search: dict) -> list[Need]:
