@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedsift.llm.arrays import flat_bytes, segment_sums, small_batches
@@ -63,12 +63,11 @@ def train_masked_model(
     model = model._replace(parameters=model.network().parameters)
     shard_count = int(vocabulary.counts.sum()) // (ROUNDS_PER_EPOCH * shard_tokens) + 1
     drawn = documents.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    drawn = drawn.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shard_count)))
     for number in range(epochs * ROUNDS_PER_EPOCH):
         part = drawn.where(F.pmod("draw", F.lit(ROUNDS_PER_EPOCH)) == number % ROUNDS_PER_EPOCH)
-        shards = part.repartition(shard_count, "draw").sortWithinPartitions("draw")
-        train = partial(_train_copy, model=model, mask_rate=mask_rate, number=number)
-        sums = _sum_vectors(shards.mapInArrow(train, "start long, values binary"), len(model.parameters) + 1)
-        model = model._replace(parameters=(model.parameters + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
+        shards = part.repartition(4 * shard_count, "shard").sortWithinPartitions("shard", "draw").groupBy("shard")
+        model = _averaged(shards, model, mask_rate, number)
     return model
 
 
@@ -108,6 +107,16 @@ def _contexts(tokens: np.ndarray, offsets: np.ndarray, model: MaskedModel, chose
     return np.stack([padded[step:].take(lefts) for step in range(2 * radius + 1) if step != radius], axis=1)
 
 
+def _averaged(shards: GroupedData, model: MaskedModel, mask_rate: float, number: int) -> MaskedModel:
+    """The model after one round, in which each shard counts by its number of examples."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _train_copy(batches, model, mask_rate, number)
+
+    sums = _sum_vectors(shards.applyInArrow(train, "start long, values binary"), len(model.parameters) + 1)
+    return model._replace(parameters=(model.parameters + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
+
+
 def _train_copy(
     batches: Iterator[pa.RecordBatch], model: MaskedModel, mask_rate: float, number: int
 ) -> Iterator[pa.RecordBatch]:
