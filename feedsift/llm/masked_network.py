@@ -10,15 +10,15 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from feedsift.llm.arrays import offsets_of, ranges, segment_sums
+from feedsift.llm.arrays import offsets_of, ranges, run_starts, segment_sums
 
 EMBEDDING_SIZE = 12
 HIDDEN_SIZE = 24
 TRAINING_BATCH = 512
+# A tile of occurrences of one target, and this many of the tree's top nodes, are cheaper to handle by
+# matrix products than turn by turn. None of these numbers changes a result.
+_TILE_SIZES = (64, 16, 4, 1)
 _SCORING_BATCH = 2048
-# A target with this many occurrences, and this many of the tree's top nodes, are cheaper to handle by
-# matrix products than turn by turn. Neither number changes a result.
-_FREQUENT = 48
 _TOP_NODES = 128
 
 
@@ -48,7 +48,7 @@ class Tree(NamedTuple):
             path = paths.pop(leaves + node)
             for side, child in enumerate(children[node]):
                 paths[child] = (*path, 2 * node + side)
-        turns = np.array([turn for target in range(leaves) for turn in paths[target]])
+        turns = np.array([turn for target in range(leaves) for turn in paths[target]], np.int32)
         offsets = offsets_of(np.array([len(paths[target]) for target in range(leaves)]))
         return cls(offsets, turns >> 1, (2 * (turns & 1) - 1).astype(np.float32), np.array(log_odds))
 
@@ -77,21 +77,18 @@ class Network:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log-probability of each target, given its row of neighbours."""
-        result, counts = np.empty(len(targets), np.float32), np.bincount(targets)
-        order, offsets = np.argsort(targets.astype(np.min_scalar_type(len(counts))), kind="stable"), offsets_of(counts)
-        for target in np.flatnonzero(counts >= _FREQUENT).tolist():
-            path = slice(*self.tree.offsets[target : target + 2])
-            signed = self.outputs[self.tree.nodes[path]] * self.tree.signs[path, None]
-            for rows in _in_batches(order[offsets[target] : offsets[target + 1]]):
-                margins = signed @ self._encode(contexts.take(rows, axis=0))[1].T
-                result[rows] = np.minimum(margins, 0).sum(axis=0) - np.log((1 + np.exp(-np.abs(margins))).prod(axis=0))
-
-        for rows in _in_batches(np.flatnonzero(counts[targets] < _FREQUENT)):
-            nodes, signs, depths = self._paths(targets[rows])
-            hidden = np.repeat(self._encode(contexts[rows])[1], depths, axis=0)
-            margins = signs * np.einsum("ij,ij->i", hidden, self.outputs.take(nodes, axis=0))
-            turns = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
-            result[rows] = np.add.reduceat(turns, offsets_of(depths)[:-1])
+        all_depths, result = np.diff(self.tree.offsets), np.empty(len(targets), np.float32)
+        left = np.bincount(targets, minlength=len(all_depths))
+        order, ends = np.argsort(targets.astype(np.min_scalar_type(len(left))), kind="stable"), np.cumsum(left)
+        for size in _TILE_SIZES:
+            tiles = order.take(ranges(ends - left, left - left % size)).reshape(-1, size)
+            tile_targets = np.repeat(np.arange(len(left)), left // size)
+            depths = all_depths[tile_targets]
+            for depth in np.flatnonzero(np.bincount(depths)).tolist():
+                for batch in _in_batches(np.flatnonzero(depths == depth), _SCORING_BATCH // size):
+                    rows = tiles[batch].ravel()
+                    result[rows] = self._score_tiles(contexts.take(rows, axis=0), tile_targets[batch], depth)
+            left %= size
         return result
 
     def train(self, contexts: np.ndarray, targets: np.ndarray, rate: float) -> None:
@@ -112,8 +109,9 @@ class Network:
         first_top = len(self.outputs) - len(top)
         high, low = np.flatnonzero(nodes >= first_top), np.flatnonzero(nodes < first_top)
 
-        cells, top_errors = (owners[high], nodes[high] - first_top), np.zeros((len(targets), len(top)), np.float32)
-        top_errors[cells] = _errors(signs[high], (hidden @ top.T)[cells])
+        cells = owners[high] * len(top) + nodes[high] - first_top
+        top_errors = np.zeros((len(targets), len(top)), np.float32)
+        top_errors.put(cells, _errors(signs[high], (hidden @ top.T).take(cells)))
         by_turn, outputs = hidden.take(owners[low], axis=0), self.outputs.take(nodes[low], axis=0)
         errors = _errors(signs[low], np.einsum("ij,ij->i", by_turn, outputs))[:, None]
         from_low = segment_sums(errors * outputs, np.searchsorted(low, offsets_of(depths)), np.float32)
@@ -125,6 +123,15 @@ class Network:
             (np.append(low_nodes, first_top + np.arange(len(top))), np.vstack([by_low_node, top_errors.T @ hidden])),
         ]
 
+    def _score_tiles(self, contexts: np.ndarray, targets: np.ndarray, depth: int) -> np.ndarray:
+        """The log-probabilities of ``targets`` of one ``depth``, each in an equally long run of ``contexts``."""
+        turns = self.tree.offsets[targets, None] + np.arange(depth)
+        hidden = self._encode(contexts)[1].reshape(len(targets), -1, HIDDEN_SIZE)
+        margins = self.outputs.take(self.tree.nodes.take(turns), axis=0) @ hidden.transpose(0, 2, 1)
+        margins *= self.tree.signs.take(turns)[:, :, None]
+        margins = margins.transpose(1, 0, 2).reshape(depth, -1)
+        return np.minimum(margins, 0).sum(axis=0) - np.log((1 + np.exp(-np.abs(margins))).prod(axis=0))
+
     def _encode(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embedded = self.embeddings.take(contexts.ravel(), axis=0).reshape(len(contexts), -1)
         hidden = embedded @ self.mixing
@@ -136,11 +143,11 @@ class Network:
         starts = self.tree.offsets[targets]
         depths = self.tree.offsets[targets + 1] - starts
         turns = ranges(starts, depths)
-        return self.tree.nodes[turns], self.tree.signs[turns], depths
+        return self.tree.nodes.take(turns), self.tree.signs.take(turns), depths
 
 
-def _in_batches(rows: np.ndarray) -> list[np.ndarray]:
-    return [rows[start : start + _SCORING_BATCH] for start in range(0, len(rows), _SCORING_BATCH)]
+def _in_batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
 def _errors(signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
@@ -149,8 +156,11 @@ def _errors(signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, slots = np.unique(rows, return_inverse=True)
-    width = values.shape[1]
-    sums = np.zeros(len(distinct) * width, values.dtype)
-    np.add.at(sums, (slots[:, None] * width + np.arange(width)).ravel(), values.ravel())
-    return distinct, sums.reshape(-1, width)
+    """The distinct ``rows`` in order, and the sum of each one's ``values``. Most occur once and need no adding."""
+    keys = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+    in_order, order = keys >> 32, keys & 0xFFFFFFFF
+    firsts, repeats = run_starts(in_order), np.flatnonzero(in_order[1:] == in_order[:-1]) + 1
+    sums, width = values.take(order[firsts], axis=0), values.shape[1]
+    cells = (repeats - np.arange(1, len(repeats) + 1))[:, None] * width + np.arange(width)
+    np.add.at(sums.ravel(), cells.ravel(), values.take(order[repeats], axis=0).ravel())
+    return in_order[firsts], sums

@@ -132,3 +132,21 @@ def test_the_report_finds_text_strewn_with_symbols_less_typical_than_good_text(s
     strewn = [scores[row["doc_id"]] for row in sample.rows("documents") if row["text"].count("&&&") > 3]
     good = [scores[row["doc_id"]] for row in sample.rows("labels") if row["quality"] == 1]
     assert len(scores) == len(sample.rows("documents")) and np.greater.outer(strewn, good).mean() > 0.9
+
+
+def test_tiles_of_every_size_score_like_a_walk_down_the_tree():
+    generator = np.random.default_rng(0)
+    tree = Tree.huffman(np.arange(1.0, 151))
+    network = Network(tree, 20, 4)
+    network.parameters[:] = generator.normal(0, 0.5, len(network.parameters))
+    targets = generator.permutation(np.repeat(np.arange(150), [*range(149), 5_000]))
+    contexts = generator.integers(0, 20, (len(targets), 4))
+
+    def walk(context, target):
+        mixed = network.embeddings[context].ravel().astype(float) @ network.mixing
+        hidden = np.append((mixed / (1 + abs(mixed)))[:-1], 1)
+        path = slice(*tree.offsets[target : target + 2])
+        return -np.logaddexp(0, -tree.signs[path] * (network.outputs[tree.nodes[path]] @ hidden)).sum()
+
+    assert np.allclose(network.log_probabilities(contexts, targets), list(map(walk, contexts, targets)), atol=1e-4)
+    assert len(network.log_probabilities(contexts[:0], targets[:0])) == 0
