@@ -66,7 +66,7 @@ def train_masked_model(
     drawn = drawn.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shard_count)))
     for number in range(epochs * ROUNDS_PER_EPOCH):
         part = drawn.where(F.pmod("draw", F.lit(ROUNDS_PER_EPOCH)) == number % ROUNDS_PER_EPOCH)
-        shards = part.repartition(4 * shard_count, "shard").sortWithinPartitions("shard", "draw").groupBy("shard")
+        shards = part.repartitionById(shard_count, "shard").sortWithinPartitions("shard", "draw").groupBy("shard")
         model = _averaged(shards, model, mask_rate, number)
     return model
 
