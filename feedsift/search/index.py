@@ -42,8 +42,8 @@ RARITY = 16
 _ID_BITS, _BLOCKS_PER_DAY = 10, 2**40
 _POSTINGS_PER_ROW = 250
 _COUNTS = ("doc_count", "occurrence_count")
-# Among the sizes of the terms, this one stands for the number of search rows.
-_ALL_ROWS = ""
+# The store's note of about how many search rows there are, so that a lookup opens no file to learn it.
+_ROW_COUNT = "search_rows"
 _LAST_CHARACTER = chr(0x10FFFF)
 
 
@@ -93,7 +93,8 @@ def write_index(commit: Commit, docs: DataFrame, days: DataFrame | None = None)
     stored = commit.replace("search_docs", dated, layout=TABLE_LAYOUTS["search_docs"])
     # The postings are computed twice, first to find their ranges, so they are not to start from a join.
     written = commit.replace("postings", postings(dated if days is None else stored), layout=LAYOUTS["postings"])
-    commit.replace("term_sizes", _term_sizes(written, stored), layout=LAYOUTS["term_sizes"])
+    commit.replace("term_sizes", _term_sizes(written), layout=LAYOUTS["term_sizes"])
+    commit.notes[_ROW_COUNT] = stored.count()
 
 
 def keep_vocabulary(store: Store) -> None:
@@ -112,7 +113,8 @@ def update_index(commit: Commit, changes: DataFrame, days: DataFrame | None = No
     merged = merge_changes(commit, "search_docs", "search_id", _as_new(changes), outdated)
     expected = _POSTINGS_PER_ROW * merged.key_count
     fresh = commit.upsert("postings", postings(merged.added), ["search_id"], log_name("search_docs"), expected)
-    commit.append("term_sizes", _term_sizes(together_if_tiny(fresh, merged.key_count), merged.added), expected)
+    commit.append("term_sizes", _term_sizes(together_if_tiny(fresh, merged.key_count)), expected)
+    commit.notes[_ROW_COUNT] = commit.notes.get(_ROW_COUNT, 0) + merged.key_count
     if "vocabulary" in commit.store.tables():
         gone = negated(term_counts(merged.removed()), _COUNTS)
         commit.append("vocabulary", adjusted_counts([term_counts(merged.added), gone], _COUNTS))
@@ -173,7 +175,7 @@ class IndexedText(SearchableText):
         rare_leads, common, budget = set(), [], lookups.FEW_KEYS / 2
         for (size, leads), need in sorted(zip(self.leads(needs), needs), key=lambda pair: pair[0][0]):
             budget -= size * horizon.share
-            if budget >= 0 and size * RARITY <= self._sizes[_ALL_ROWS]:
+            if budget >= 0 and size * RARITY <= self._snapshot.notes.get(_ROW_COUNT, 0):
                 rare_leads |= leads
             else:
                 common.append(need)
@@ -253,7 +255,7 @@ class IndexedText(SearchableText):
 
     def _sizes_of(self, words: Set[str]) -> dict[str, int]:
         """About how many postings some words and prefixes have."""
-        if unknown := (words | {_ALL_ROWS}) - self._sizes.keys():
+        if unknown := set(words) - self._sizes.keys():
             stored = _spelled_as(self._snapshot.read("term_sizes", _terms(unknown)), unknown)
             self._sizes |= dict.fromkeys(unknown, 0) | dict(stored.groupBy("term").sum("postings").collect())
         return {word: self._sizes[word] for word in words}
@@ -288,10 +290,9 @@ def _indexed_too_early(store: Store, days: DataFrame) -> DataFrame | None:
     return outdated if count else None
 
 
-def _term_sizes(written: DataFrame, docs: DataFrame) -> DataFrame:
+def _term_sizes(written: DataFrame) -> DataFrame:
     """How many ``postings`` each term has. They only guide lookups, so those of replaced rows are never taken off."""
-    all_rows = docs.select(F.lit(_ALL_ROWS), F.count("*"))
-    return written.groupBy("term").agg(F.count("*").alias("postings")).union(all_rows)
+    return written.groupBy("term").agg(F.count("*").alias("postings"))
 
 
 def _since(day: int) -> Selection:
