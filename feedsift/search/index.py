@@ -14,14 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.arrays import bind, constant, fields_of
+from feedsift.functions.arrays import bind, computed_once, constant, fields_of
 from feedsift.operators.changes import adjusted_counts, log_name, merge_changes, negated
 from feedsift.plans import lookups
 from feedsift.plans.checkpoints import materialize, materialize_counted, materialize_measured, together_if_tiny
 from feedsift.plans.grouping import explode_grouped
 from feedsift.plans.joins import broadcast_if_small, splittable
 from feedsift.plans.lookups import Selection, Spans, among, at_least, few_values, in_runs
-from feedsift.search import formulas
+from feedsift.plans.shuffles import by_hash
+from feedsift.search import formulas, grams
 from feedsift.search.conditions import PREFIX_MARK, Condition
 from feedsift.search.grams import prefixes_of
 from feedsift.search.horizons import LAST_DAY, UNDATED, Horizon
@@ -130,7 +131,7 @@ class Reach(NamedTuple):
 
     If the words are known, ``sizes`` has each with about its number of postings. The ``followers``
     among them are needed only in ``blocks``. Where the only rows that can match are known, they are
-    the ``search_ids``.
+    the ``search_ids``. The days within reach hold about a ``share`` of all rows.
     """
 
     first_day: int = UNDATED
@@ -138,6 +139,7 @@ class Reach(NamedTuple):
     followers: Set[str] = frozenset()
     blocks: Set[int] = frozenset()
     search_ids: Set[int] | None = None
+    share: float = 1.0
 
 
 class IndexedText(SearchableText):
@@ -171,7 +173,7 @@ class IndexedText(SearchableText):
     def narrowed(self, needs: Sequence[Need] | None, horizon: Horizon = Horizon()) -> "IndexedText":
         """This index as far as some searches need it for the articles since a horizon. None stands for any searches."""
         if needs is None:
-            return IndexedText(self._snapshot, Reach(horizon.day))
+            return IndexedText(self._snapshot, Reach(horizon.day, share=horizon.share))
         rare_leads, common, budget = set(), [], lookups.FEW_KEYS / 2
         for (size, leads), need in sorted(zip(self.leads(needs), needs), key=lambda pair: pair[0][0]):
             budget -= size * horizon.share
@@ -179,7 +181,7 @@ class IndexedText(SearchableText):
                 rare_leads |= leads
             else:
                 common.append(need)
-        reach = Reach(horizon.day, self._sizes_of(words_of(needs)))
+        reach = Reach(horizon.day, self._sizes_of(words_of(needs)), share=horizon.share)
         few_pages = 4 * LAYOUTS["postings"].rows_per_page
         worth_skipping = {word for word, size in reach.sizes.items() if size * horizon.share > few_pages}
         followers = worth_skipping - rare_leads - words_of(common)
@@ -219,39 +221,20 @@ class IndexedText(SearchableText):
         return splittable(rows.select("search_id", F.explode(labels).alias("label")))
 
     def passes(self, leaves: DataFrame) -> DataFrame:
-        """Start each leaf from the postings of its rarest word, and check the rest on the stored positions."""
-        leaves, (size,) = materialize_measured(leaves, F.expr("coalesce(sum(4 * octet_length(test) + 200), 0)"))
-        uses = leaves.select("test", F.explode(F.array_distinct("words")).alias("term"))
+        """Put the leaves' words back at their positions in each field, and test the fields as a scan would.
+
+        Each posting is shuffled once, however many leaves use its word.
+        """
+        leaves = materialize(leaves)
+        uses = leaves.select(F.explode("words").alias("term"))
         sizes = self.reach and self.reach.sizes
-        if sizes is None and (listed := few_values(uses.select("term"))) is not None:
+        if sizes is None and (listed := few_values(uses)) is not None:
             sizes = self._sizes_of(set(listed))
-        if sizes is not None:
-            found = materialize(_spelled_as(self._postings_of(sizes.keys()), sizes))
-            size_of = constant(sizes, "map<string, bigint>")
-            rarest = F.array_min(F.transform("words", lambda word: F.struct(size_of[word], word.alias("term"))))
-            led = leaves.withColumn("term", rarest["term"])
+        if sizes is None:
+            found, count = self._postings_for(uses)
         else:
-            found = materialize(self._postings_for(uses.select("term")))
-            by_test = uses.join(splittable(found.groupBy("term").count()), "term", "left").groupBy("test")
-            led = materialize(leaves.join(by_test.agg(F.min(F.struct("count", "term"))["term"].alias("term")), "test"))
-        started = found.join(broadcast_if_small(led, size), "term")
-        started = started.where("fields is null or array_contains(fields, field)")
-
-        place = ["search_id", "field"]
-        leaf = ["test", "phrases", "distance", "initial"]
-        holds = stand_together(F.col("phrases"), F.col("distance"), F.col("initial"), positions_among(F.col("found")))
-        single = started.where("size(words) = 1 and (not initial or positions[0] = 0)")
-        several = (
-            started.where("size(words) > 1")
-            .withColumn("words", F.array_distinct("words"))
-            .selectExpr(*place, *leaf, "size(words) as needed", "explode(words) as term")
-            .join(found, [*place, "term"])
-            .repartition("search_id", "test")
-            .groupBy(*place, *leaf, "needed")
-            .agg(F.collect_list(F.struct("term", "positions")).alias("found"))
-            .where((F.size("found") >= F.col("needed")) & holds)
-        )
-        return single.select("search_id", "test").union(several.select("search_id", "test"))
+            found, count = self._postings_of(sizes.keys()), sum(sizes.values())
+        return grams.passes(leaves, _as_fields(found, int(count * (self.reach or Reach()).share)))
 
     def _sizes_of(self, words: Set[str]) -> dict[str, int]:
         """About how many postings some words and prefixes have."""
@@ -260,13 +243,17 @@ class IndexedText(SearchableText):
             self._sizes |= dict.fromkeys(unknown, 0) | dict(stored.groupBy("term").sum("postings").collect())
         return {word: self._sizes[word] for word in words}
 
-    def _postings_for(self, words: DataFrame) -> DataFrame:
-        """The postings of a large table of words and prefixes, with the word or prefix as their ``term``."""
+    def _postings_for(self, words: DataFrame) -> tuple[DataFrame, int]:
+        """The postings of a large table of words and prefixes, each once, and about how many the whole index has."""
         prefix_length = F.when(F.col("term").endswith(PREFIX_MARK), F.length("term") - 1)
-        measures = F.sum(F.octet_length("term") + 50), F.collect_set(prefix_length)
-        words, (size, prefix_lengths) = materialize_measured(words.distinct(), *measures)
-        spelled = _with_prefixes(self._postings_of(None), prefix_lengths)
-        return spelled.join(broadcast_if_small(words, size), "term", "left_semi")
+        size = F.expr("coalesce(sum(octet_length(term) + 50), 0)")
+        words, (word_bytes, prefix_lengths) = materialize_measured(words.distinct(), size, F.collect_set(prefix_length))
+        stored = self._snapshot.read("term_sizes").withColumn("stored_term", F.col("term"))
+        met = _with_prefixes(stored, prefix_lengths).join(broadcast_if_small(words, word_bytes), "term", "left_semi")
+        terms = met.groupBy(F.col("stored_term").alias("term")).agg(F.sum_distinct("postings").alias("postings"))
+        terms, (term_bytes, count) = materialize_measured(terms, size, F.sum("postings"))
+        wanted = broadcast_if_small(terms.select("term"), term_bytes)
+        return self._postings_of(None).join(wanted, "term", "left_semi"), count or 0
 
     def _postings_of(self, words: Set[str] | None) -> DataFrame:
         """The postings within reach of some words and prefixes, or of all terms."""
@@ -278,6 +265,21 @@ class IndexedText(SearchableText):
         return self._snapshot.read("postings", wanted).select("term", "search_id", "field", "positions")
 
 
+def _as_fields(found: DataFrame, count: int) -> DataFrame:
+    """``search_id, field, tokens`` from about ``count`` postings. Where these leave a gap, the tokens are empty."""
+    words = F.array_repeat("term", F.size("positions"))
+    in_order = F.expr("sort_array(arrays_zip(flatten(found.positions), flatten(found.words)))")
+    gaps = "zip_with(places['0'], array_prepend(places['0'], 0), (at, before) -> space(at - before))"
+    spaced = F.expr(f"array_join(zip_with({gaps}, places['1'], (gap, word) -> gap || word), '')")
+    return (
+        by_hash(found, ["search_id"], count)
+        .groupBy("search_id", "field")
+        .agg(F.collect_list(F.struct("positions", words.alias("words"))).alias("found"))
+        .select("search_id", "field", computed_once(in_order, "places"))
+        .select("search_id", "field", computed_once(F.split(spaced, " "), "tokens"))
+    )
+
+
 def _as_new(docs: DataFrame) -> DataFrame:
     return docs.withColumn("day", F.lit(LAST_DAY).cast("long"))
 
