@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedsift import Corpus
-from feedsift.jobs import maintenance
+from feedsift.jobs import maintenance, serving
 from feedsift.search import clauses, matcher
 from tests.odd_rows import article, change
 from tests.support import assert_same_rows, metric_total, write_tables
@@ -39,3 +39,8 @@ def test_phrases_of_common_words_share_their_postings(spark, common_words, tmp_p
     maintenance.build_index(spark, common_words.path, str(tmp_path))
     indexed = Corpus.open(spark, common_words.path, str(tmp_path))
     check_postings_move_once(spark, PHRASES, indexed, Corpus.open(spark, common_words.path))
+
+
+def test_a_served_corpus_shares_postings_between_phrases(spark, common_words, tmp_path):
+    serving.store_corpus(spark, common_words.path, str(tmp_path))
+    check_postings_move_once(spark, PHRASES, Corpus.open(spark, str(tmp_path)), Corpus.open(spark, common_words.path))
