@@ -14,6 +14,8 @@ from tests.support import assert_same_rows, metric_total, write_tables
 
 WORDS, ROWS = [f"w{number}" for number in range(20)], 200
 PHRASES = [f'"{one} {other}"' for one, other in permutations(WORDS[:15], 2)]
+TYPED = [f"NEAR({one} {other}, 2)" for one, other in permutations(WORDS[:8], 2)]
+TYPED += ['"w2 w1"*', "w1* + w1", "w1*", "w11*", "^w3", '^"w3 w4"', "title : w5", "body : w6", "NEAR(w1* w2 w3, 4)"]
 
 
 def shuffled_article(number, seed=0):
@@ -44,3 +46,12 @@ def test_phrases_of_common_words_share_their_postings(spark, common_words, tmp_p
 def test_a_served_corpus_shares_postings_between_phrases(spark, common_words, tmp_path):
     serving.store_corpus(spark, common_words.path, str(tmp_path))
     check_postings_move_once(spark, PHRASES, Corpus.open(spark, str(tmp_path)), Corpus.open(spark, common_words.path))
+
+
+def test_an_updated_index_shares_postings_between_searches_of_every_kind(spark, common_words, tmp_path):
+    index_dir = str(tmp_path / "index")
+    maintenance.build_index(spark, common_words.path, index_dir)
+    maintenance.update_index(spark, common_words.path, index_dir)
+    rows = [shuffled_article(n, ROWS if n < 40 else 0) for n in range(ROWS) if n >= 40 or n % 2]
+    current = write_tables(tmp_path / "current", articles=rows, search_docs=rows).path
+    check_postings_move_once(spark, TYPED, Corpus.open(spark, current, index_dir), Corpus.open(spark, current))
