@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from feedsift import Corpus
 from feedsift.jobs import maintenance, serving
-from feedsift.search import clauses, matcher
+from feedsift.plans import lookups
+from feedsift.search import clauses, matcher, needs
 from tests.odd_rows import article, change
 from tests.support import assert_same_rows, metric_total, write_tables
 
@@ -55,3 +56,10 @@ def test_an_updated_index_shares_postings_between_searches_of_every_kind(spark,
     rows = [shuffled_article(n, ROWS if n < 40 else 0) for n in range(ROWS) if n >= 40 or n % 2]
     current = write_tables(tmp_path / "current", articles=rows, search_docs=rows).path
     check_postings_move_once(spark, TYPED, Corpus.open(spark, current, index_dir), Corpus.open(spark, current))
+
+
+def test_calls_with_too_many_words_to_list_share_their_postings(spark, common_words, tmp_path, monkeypatch):
+    serving.store_corpus(spark, common_words.path, str(tmp_path))
+    monkeypatch.setattr(needs, "FEW_SEARCHES", 2)
+    monkeypatch.setattr(lookups, "FEW_KEYS", 2)
+    check_postings_move_once(spark, TYPED, Corpus.open(spark, str(tmp_path)), Corpus.open(spark, common_words.path))
