@@ -32,6 +32,7 @@ from feedsift.search.text import SearchableText, all_tokens, field_tokens
 from feedsift.sources.layouts import Ranges
 from feedsift.sources.store import Commit, Snapshot, Store
 from feedsift.sources.tables import LAYOUTS as TABLE_LAYOUTS
+from feedsift.sources.tables import SEARCH_FIELDS
 
 LAYOUTS = {
     "postings": Ranges(["term", "block"], rows_per_file=4_194_304, rows_per_group=16_384, bloom_values=512),
@@ -41,7 +42,7 @@ LAYOUTS = {
 RARITY = 16
 
 _ID_BITS, _BLOCKS_PER_DAY = 10, 2**40
-_POSTINGS_PER_ROW = 250
+_POSTINGS_PER_ROW, _BYTES_PER_POSTING = 250, 6
 _COUNTS = ("doc_count", "occurrence_count")
 # The store's note of about how many search rows there are, so that a lookup opens no file to learn it.
 _ROW_COUNT = "search_rows"
@@ -92,10 +93,15 @@ def write_index(commit: Commit, docs: DataFrame, days: DataFrame | None = None)
         days, count = materialize_counted(days)
         dated = docs.join(broadcast_if_small(days, 64 * count), "search_id", "left").fillna({"day": UNDATED})
     stored = commit.replace("search_docs", dated, layout=TABLE_LAYOUTS["search_docs"])
+    count, text_bytes = stored.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws(" ", *SEARCH_FIELDS)))).first()
     # The postings are computed twice, first to find their ranges, so they are not to start from a join.
-    written = commit.replace("postings", postings(dated if days is None else stored), layout=LAYOUTS["postings"])
+    rows, layout = postings(dated if days is None else stored), LAYOUTS["postings"]
+    expected = (text_bytes or 0) // _BYTES_PER_POSTING
+    # Even an index that fits in one file is sorted faster by several tasks.
+    expected = expected if expected > layout.rows_per_file else None
+    written = commit.replace("postings", rows, layout=layout, expected_rows=expected)
     commit.replace("term_sizes", _term_sizes(written), layout=LAYOUTS["term_sizes"])
-    commit.notes[_ROW_COUNT] = stored.count()
+    commit.notes[_ROW_COUNT] = count
 
 
 def keep_vocabulary(store: Store) -> None:
