@@ -33,3 +33,11 @@ def test_building_sorts_a_bounded_share_in_each_task(spark, wordy, tmp_path):
     built = maintenance.build_index(spark, wordy.path, str(tmp_path))
     assert built.where("field = 'body'").count() == ROWS * WORDS
     assert most_sorted_by_one_task(tmp_path) < 1.5 * ROWS_PER_TASK
+
+
+def test_updating_and_compacting_sort_a_bounded_share_in_each_task(spark, wordy, tmp_path):
+    maintenance.build_index(spark, wordy.path, str(tmp_path))
+    updated = maintenance.update_index(spark, wordy.path, str(tmp_path))
+    maintenance.compact(spark, str(tmp_path))
+    assert updated.where("field = 'body'").count() == ROWS * WORDS
+    assert most_sorted_by_one_task(tmp_path) < 1.5 * ROWS_PER_TASK
