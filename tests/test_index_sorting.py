@@ -7,6 +7,8 @@ import pytest
 
 from feedsift.jobs import maintenance
 from feedsift.plans import shuffles
+from feedsift.streaming.changes import stream_index
+from feedsift.streaming.intake import Arrivals
 from tests.odd_rows import article, change
 from tests.support import small_layouts, stored_files, write_tables
 
@@ -41,3 +43,9 @@ def test_updating_and_compacting_sort_a_bounded_share_in_each_task(spark, wordy,
     maintenance.compact(spark, str(tmp_path))
     assert updated.where("field = 'body'").count() == ROWS * WORDS
     assert most_sorted_by_one_task(tmp_path) < 1.5 * ROWS_PER_TASK
+
+
+def test_a_stream_sorts_a_bounded_share_in_each_task(spark, wordy, tmp_path):
+    vocabulary = stream_index(spark, Arrivals(f"{wordy.path}/search_doc_changes*"), wordy.path, str(tmp_path))
+    assert vocabulary.where("term like 'word0%'").count() == ROWS * WORDS
+    assert most_sorted_by_one_task(tmp_path) < 1.5 * ROWS_PER_TASK
