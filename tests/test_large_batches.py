@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from feedsift import Corpus
 from feedsift.jobs import maintenance, serving
 from feedsift.plans import lookups
-from feedsift.search import clauses, matcher, needs
+from feedsift.plans.ranking import Numbered
+from feedsift.queries import requests, requests_sql
+from feedsift.search import clauses, matcher, needs, tiles
+from feedsift.search.text import ScannedText
 from tests.odd_rows import article, change
 from tests.support import assert_same_rows, metric_total, write_tables
 
@@ -63,3 +66,49 @@ def test_calls_with_too_many_words_to_list_share_their_postings(spark, common_wo
     monkeypatch.setattr(needs, "FEW_SEARCHES", 2)
     monkeypatch.setattr(lookups, "FEW_KEYS", 2)
     check_postings_move_once(spark, TYPED, Corpus.open(spark, str(tmp_path)), Corpus.open(spark, common_words.path))
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    monkeypatch.setattr(matcher, "MANY_ROWS", 0)
+    monkeypatch.setattr(matcher, "MANY_TESTS", 0)
+
+
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch):
+    """Gives the number of rows shuffled for a result, and for everything that was checkpointed on the way."""
+    counts, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def record(rows):
+        counts.append(metric_total(rows, "shuffleRecordsWritten"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    return lambda result: metric_total(result, "shuffleRecordsWritten") + sum(counts)
+
+
+def test_neither_passed_tests_nor_copies_of_bitmaps_are_shuffled(spark, shuffled_rows):
+    count, pairs = 70_000, list(permutations(range(50), 2))
+    body = "concat_ws(' ', transform(sequence(0, 7), at -> 'w' || (id + at * (1 + id div 50 % 49)) % 50)) as body"
+    docs = spark.range(count).selectExpr("id as search_id", "'' as title", "'' as author", "'' as feed_name", body)
+    slots = Numbered(docs.selectExpr("search_id", "search_id as slot", "cast(array() as array<string>) as tags"), count)
+    rows = [(bytes([a, b]), 2, [([f"w{a} w{b}", f"w{a}"], ["w50"])]) for a, b in pairs]
+    schema = "search_key binary, wanted int, clauses array<struct<all_of: array<string>, none_of: array<string>>>"
+    searches = spark.createDataFrame(rows, schema)
+    hits = matcher.Matcher(matcher.text_passes(searches, ScannedText(docs), slots), slots).first_matches(searches, 2)
+
+    holders = {pair: [] for pair in pairs}
+    for slot in range(5_000):
+        words = [(slot + at * (1 + slot // 50 % 49)) % 50 for at in range(8)]
+        for pair in set(zip(words, words[1:])):
+            holders[pair].append(slot)
+    assert shuffled_rows(hits) < 7 * count
+    assert_same_rows(hits, [(bytes(pair), rank + 1, holders[pair][rank]) for pair in pairs for rank in (0, 1)])
+
+
+@pytest.mark.parametrize("name, query", [("odd", requests.search_many_indexed), ("empty", requests.search_many)])
+def test_tiles_give_the_same_hits(spark, request, as_if_large, monkeypatch, name, query):
+    monkeypatch.setattr(tiles, "LITERALS_PER_TILE", 20)
+    data = request.getfixturevalue(name)
+    assert_same_rows(query(spark, data.path), data.sql(requests_sql.SEARCH_MANY))
