@@ -13,7 +13,7 @@ from feedsift.plans.ranking import Numbered
 from feedsift.queries import requests, requests_sql
 from feedsift.search import clauses, matcher, needs, tiles
 from feedsift.search.text import ScannedText
-from tests.odd_rows import article, change
+from tests.odd_rows import article, change, clause, numbered
 from tests.support import assert_same_rows, metric_total, write_tables
 
 WORDS, ROWS = [f"w{number}" for number in range(20)], 200
@@ -112,3 +112,32 @@ def test_tiles_give_the_same_hits(spark, request, as_if_large, monkeypatch, name
     monkeypatch.setattr(tiles, "LITERALS_PER_TILE", 20)
     data = request.getfixturevalue(name)
     assert_same_rows(query(spark, data.path), data.sql(requests_sql.SEARCH_MANY))
+
+
+def test_a_replayed_search_with_few_matches_is_evaluated_once_for_all_times(spark, tmp_path, monkeypatch):
+    rows = [article(n, body="bike" if n else "rare bike") for n in range(50)]
+    edits = [change(n, 1000 * n, "upsert", rows[n]) for n in range(1, 50)]
+    searches = numbered("request_id", [{"clauses": [clause("rare", "bike")]}] * 50)
+    logs = {"article_changes": edits, "search_doc_changes": [], "search_requests": searches}
+    data = write_tables(tmp_path, articles=rows, search_docs=rows, **logs)
+    evaluated, matches = [], matcher.Matcher.matches
+
+    def record(self, searches, blocks=None):
+        evaluated.append(searches.count())
+        return matches(self, searches, blocks)
+
+    monkeypatch.setattr(matcher.Matcher, "matches", record)
+    hits = requests.replay_searches(spark, data.path).drop("title")
+    assert_same_rows(hits, [(n, 1, "e00") for n in range(1, 51)])
+    assert evaluated == [1]
+
+
+def test_replayed_searches_go_on_from_tier_to_tier_until_they_are_filled(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(matcher, "FIRST_TIER", 1)
+    count = 2_100
+    rows = [change(n, 1000 * n, "upsert", article(n, body="bike")) for n in range(count + 1)]
+    searches = numbered("request_id", [{"clauses": [clause("bike")], "result_limit": 2}] * count)
+    logs = {"article_changes": rows, "search_doc_changes": rows, "search_requests": searches}
+    hits = requests.replay_searches(spark, write_tables(tmp_path, articles=[], search_docs=[], **logs).path)
+    expected = [(n, 1 + back, f"e{n - back:02}") for n in range(1, count + 1) for back in (0, 1)]
+    assert_same_rows(hits.drop("title"), expected)
