@@ -11,10 +11,11 @@ from feedsift.jobs import maintenance, serving
 from feedsift.plans import lookups
 from feedsift.plans.ranking import Numbered
 from feedsift.queries import requests, requests_sql
-from feedsift.search import clauses, matcher, needs, tiles
+from feedsift.search import clauses, grams, matcher, needs, tiles
 from feedsift.search.text import ScannedText
-from tests.odd_rows import article, change, clause, numbered
-from tests.support import assert_same_rows, metric_total, write_tables
+from tests import brute_force
+from tests.odd_rows import article, call, change, clause, numbered
+from tests.support import assert_same_rows, at, metric_total, write_tables
 
 WORDS, ROWS = [f"w{number}" for number in range(20)], 200
 PHRASES = [f'"{one} {other}"' for one, other in permutations(WORDS[:15], 2)]
@@ -141,3 +142,43 @@ def test_replayed_searches_go_on_from_tier_to_tier_until_they_are_filled(spark,
     hits = requests.replay_searches(spark, write_tables(tmp_path, articles=[], search_docs=[], **logs).path)
     expected = [(n, 1 + back, f"e{n - back:02}") for n in range(1, count + 1) for back in (0, 1)]
     assert_same_rows(hits.drop("title"), expected)
+
+
+def test_busy_days_go_through_the_text_once_and_each_sees_its_own_state(spark, tmp_path, monkeypatch):
+    day, nested = 86_400, " AND ".join(f'("w{n} w{n + 1}" OR NEAR(w{n} w{n + 9}, 8))' for n in range(6))
+    texts = [*PHRASES[:5], *TYPED[-9:-2], TYPED[-1], "- title : w6", nested, "w1", "w1 status:starred", "nowhere"]
+    asked = [(start, text) for start in (0, day, 2 * day) for text in texts]
+    lines = [
+        {"line_id": n, "received_at": at(start + 60), "session_id": 1, "payload": call("search", query=text, limit=3)}
+        for n, (start, text) in enumerate(asked)
+    ]
+
+    def log(*edits):
+        return [
+            row | {"change_id": n, "changed_at": at(second), "change_kind": kind}
+            for n, (second, kind, row) in enumerate(edits)
+        ]
+
+    rows = list(map(shuffled_article, range(60)))
+    arrivals = [(day + 5, "upsert", shuffled_article(n)) for n in range(60, 90)]
+    starred = rows[3] | {"starred_flag": 1, "search_id": 58}
+    data = write_tables(
+        tmp_path / "data",
+        articles=rows,
+        search_docs=rows,
+        request_lines=lines,
+        article_changes=log((5, "delete", rows[59]), (5, "upsert", starred), (day, "upsert", rows[59]), *arrivals),
+        search_doc_changes=log((5, "upsert", rows[58] | {"body": "w3 w4 w1"}), (day, "delete", rows[58]), *arrivals),
+    )
+    scans, passes = [], grams.passes
+    monkeypatch.setattr(grams, "passes", lambda *tables: scans.append(1) or passes(*tables))
+    monkeypatch.setattr(needs, "FEW_SEARCHES", 5)
+    answers = serving.serve_daily(spark, f"{tmp_path}/store", data.path, data.path, f"{tmp_path}/out", data.path)
+    found = {row.line_id: [record.id for record in row.records] for row in answers.collect()}
+
+    expected = []
+    for start in (0, day, 2 * day):
+        then = write_tables(tmp_path / str(start), **brute_force.corpus_at(data, at(start - 1)))
+        table = brute_force.FullTextTable(then.rows("search_docs"))
+        expected += [brute_force.typed_search(then, table, text, 3) for text in texts]
+    assert found == dict(enumerate(expected)) and len(scans) == 1
