@@ -4,23 +4,26 @@ Two texts are linked if the edit distance of their lower-cased words is at most
 the longer one. Classes are the connected components of the links.
 
 Sketches say which pairs are candidates for that test. They have as many tables as it takes for 19 in 20
-pairs to share a bucket, even at just that similarity and with their edits scattered. Sharing one small
-bucket makes two texts candidates. A crowded bucket is weaker evidence, since any common passage fills
-some, so it takes more of those: at most one for every eighth table.
+pairs to share a bucket, even at just that similarity and with their edits scattered. Sharing any one
+bucket, however crowded, makes two texts candidates.
 
-No candidate is dropped, yet no group is expanded into all its pairs:
+No candidate is dropped, yet no group is expanded into all its pairs. The *likely* ones come first:
+those that share a small bucket, or several crowded ones, since any common passage fills some of those.
 
-1. Copies are collapsed to one text, and texts with too few shared buckets are set aside.
+1. Copies are collapsed to one text, and texts that share no bucket are set aside.
 2. Each text is aligned with the text that leads most of its buckets. This settles large groups.
 3. Only buckets that still hold several classes are searched. Those with the same leader form one
-   group, which is cut into tiles of bounded size. A tile aligns candidates of different classes,
-   merging them as it goes, and returns just the links that merged two.
+   group, which is cut into tiles of bounded size. A tile aligns likely candidates of different
+   classes, merging them as it goes, and returns just the links that merged two.
+4. The other candidates lie in crowded buckets. Tiles of a few bits for each word rule out the texts
+   that provably have too few words in common with any other, and the rest are aligned as in step 3.
 """
 
 import hashlib
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -36,18 +39,20 @@ from feedsift.llm.rows import KEY_BYTES, KEY_TYPE, LARGEST_ID, batch_function, d
 from feedsift.llm.words import Words
 from feedsift.plans.checkpoints import materialize, materialize_compact, materialize_measured
 from feedsift.plans.components import connected_components
-from feedsift.plans.joins import broadcast_if_small, splittable
+from feedsift.plans.joins import BROADCAST_BYTES, broadcast_if_small, splittable
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.95
 FEWEST_TABLES = 32
-# A bucket of up to this many texts is evidence enough. A larger one counts for less, in proportion.
+# A bucket of up to this many texts makes them likely candidates. A larger one counts for less, in proportion.
 SMALL_BUCKET = 16
 
 # The size of a tile's side, counting a text's sketch as so many words. It has no bearing on the result.
 TILE_WORDS = 150_000
 _SKETCH_WORDS = 200
+# A tile of marks takes this many times as many texts, and compares so many bytes of them at once.
+_MARKED_TILE, _MARK_BYTES_AT_ONCE = 32, 1 << 17
 _SUSPECTS_PER_TASK = 10_000
 
 
@@ -69,7 +74,7 @@ class _Search(NamedTuple):
 
     @property
     def evidence(self) -> int:
-        """What the weights of two candidates' common buckets have to add up to. The most crowded ones weigh 1."""
+        """What the weights of two likely candidates' common buckets add up to. The most crowded ones weigh 1."""
         return math.ceil(self.tables / 8)
 
 
@@ -93,7 +98,7 @@ def near_duplicate_classes(
         .agg(F.min("key").alias("node"), F.first("buckets").alias("buckets"))
     )
 
-    roots = _link(_suspects(originals, texts, search), search)
+    roots = _link(_sharing(originals, search), texts, search)
     by_digest = originals.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     first = F.coalesce("root", "key")
     return rows.join(splittable(by_digest), "digest", "left").select(
@@ -125,11 +130,11 @@ def drop_near_duplicates(
     return kept.drop(name)
 
 
-def _suspects(originals: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
-    """The texts that may be candidates, with their shared ``buckets``, rarest first, their ``weights`` and their words.
+def _sharing(originals: DataFrame, search: _Search) -> DataFrame:
+    """The texts that are candidates, with their shared ``buckets``, rarest first, their ``weights`` and ``groups``.
 
-    A text's most crowded buckets need no searching as long as together they are too little evidence,
-    since a candidate then shares another one too. ``groups`` has the leaders of those others.
+    A bucket's group is named by its leader. A likely candidate shares one of the first ``searched``
+    buckets, since the others together are too little evidence.
     """
     entries = originals.select("node", F.explode("buckets").alias("bucket"))
     shared = (
@@ -151,59 +156,101 @@ def _suspects(originals: DataFrame, texts: DataFrame, search: _Search) -> DataFr
         .agg(F.sort_array(F.collect_list(F.struct("members", "bucket", "leader"))).alias("shared"))
         .withColumn("weights", F.transform("shared", weight))
         .withColumn("searched", F.aggregate(F.reverse("weights"), F.lit([0, 0]), from_the_end)[1])
-        .where(F.col("searched") > 0)
     )
 
     def with_votes(leader):
         return F.struct(F.size(F.filter("leaders", lambda other: other == leader)).alias("votes"), leader.alias("hash"))
 
-    rarer = F.slice("shared", 1, "searched")
     led = by_text.withColumn("leaders", F.array_remove("shared.leader", F.xxhash64("node"))).select(
         "node",
         F.col("shared.bucket").alias("buckets"),
         "weights",
-        rarer["leader"].alias("groups"),
+        F.col("shared.leader").alias("groups"),
+        "searched",
         F.array_max(F.transform(F.array_distinct("leaders"), with_votes)).alias("leader"),
     )
-    led, count = materialize_compact(led, _SUSPECTS_PER_TASK)
+    return materialize_compact(led, _SUSPECTS_PER_TASK)[0]
+
+
+def _with_words(sharing: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each text's ``length`` and ``words``."""
     own_texts = texts.select(F.col("key").alias("node"), "text")
-    wanted = own_texts.join(broadcast_if_small(led.select("node"), KEY_BYTES * count), "node", "left_semi")
+    nodes = broadcast_if_small(sharing.select("node"), KEY_BYTES * sharing.count())
+    wanted = own_texts.join(nodes, "node", "left_semi")
     describe = batch_function(_describe, "length long, words binary")
-    described = wanted.dropDuplicates(["node"]).join(led, "node").withColumn("text", describe("text"))
-    return materialize_compact(described.select(*led.columns, "text.*"), _SUSPECTS_PER_TASK)[0]
+    described = wanted.dropDuplicates(["node"]).join(sharing, "node").withColumn("text", describe("text"))
+    return materialize_compact(described.select(*sharing.columns, "text.*"), _SUSPECTS_PER_TASK)[0]
 
 
-def _link(suspects: DataFrame, search: _Search) -> DataFrame:
+def _link(sharing: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
     """``node, root`` for each text that is linked, directly or through others, to a smaller one."""
+    suspects = _with_words(sharing.where(F.col("searched") > 0), texts)
     followers = suspects.where(F.col("leader.votes") >= search.evidence).select("node", "words", "leader.hash")
     leaders = suspects.selectExpr("node as other", "words as other_words", "xxhash64(node) as hash")
     pairs = followers.join(leaders, "hash")
     verify = batch_function(partial(_verify, similarity=search.similarity), "linked boolean")
     roots, _ = connected_components(pairs.where(verify("words", "other_words")["linked"]).select("node", "other"))
 
-    tiles = _tiles(_mixed_groups(suspects, roots), suspects)
-    links = tiles.mapInArrow(partial(_search_tiles, search=search), f"node {KEY_TYPE}, root {KEY_TYPE}")
+    places = F.arrays_zip(F.col("groups").alias("group"), F.col("buckets").alias("bucket"))
+    members, _ = _mixed_groups(suspects.select("node", "length", F.slice(places, 1, "searched").alias("places")), roots)
+    roots = _aligned(roots, members, suspects, search, likely=True)
+
+    crowded = F.filter(places, lambda _, at: F.get("weights", at) < search.evidence)
+    members, count = _mixed_groups(sharing.select("node", crowded.alias("places")), roots)
+    if count:
+        members, count = _screened(members, texts, search)
+    if not count:
+        return roots
+    rest = _with_words(sharing.join(broadcast_if_small(members, KEY_BYTES * count), "node", "left_semi"), texts)
+    return _aligned(roots, members, rest, search, likely=False)
+
+
+def _aligned(roots: DataFrame, members: DataFrame, suspects: DataFrame, search: _Search, *, likely: bool) -> DataFrame:
+    """The ``roots`` once the ``likely`` candidates within each group, or else all the others, have been aligned."""
+    tiles = _tiles(members, suspects, ["node"], ["buckets", "weights", "words"], TILE_WORDS)
+    links = tiles.mapInArrow(partial(_search_tiles, search=search, likely=likely), f"node {KEY_TYPE}, root {KEY_TYPE}")
     return connected_components(roots.union(links))[0]
 
 
-def _mixed_groups(suspects: DataFrame, roots: DataFrame) -> DataFrame:
-    """``group, node, root, length`` for the texts in buckets that hold several classes.
+def _mixed_groups(placed: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
+    """Replace a text's ``places`` by its ``root`` and each ``group`` in which its bucket holds several classes.
 
     Buckets with the same leader have much the same members. As one group they are searched once.
+    The number of rows is returned too.
     """
-    places = F.arrays_zip(F.col("groups").alias("group"), F.slice("buckets", 1, F.size("groups")).alias("bucket"))
-    classed = suspects.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = classed.select("node", "root", "length", F.inline(places))
+    classed = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = classed.select("*", F.inline("places")).drop("places")
     classes = F.min(F.xxhash64("root")) != F.max(F.xxhash64("root"))
-    mixed = members.groupBy("bucket").agg(classes.alias("is_mixed")).where("is_mixed")
+    mixed = members.groupBy("bucket").agg(classes.alias("is_mixed")).where("is_mixed").select("bucket")
     distinct = members.join(splittable(mixed), "bucket").drop("bucket").distinct()
-    return materialize_compact(distinct, 64 * _SUSPECTS_PER_TASK)[0]
-
-
-def _tiles(members: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Cut each group into tiles in which any two of its members of different classes meet.
-
-    The members of a group's largest class fill blocks that meet only the blocks of the others.
+    return materialize_compact(distinct, 64 * _SUSPECTS_PER_TASK)
+
+
+def _screened(members: DataFrame, texts: DataFrame, search: _Search) -> tuple[DataFrame, int]:
+    """The members that may have enough words in common with another class of their group, and how many they are."""
+    nodes, count = materialize_compact(members.select("node").distinct(), 64 * _SUSPECTS_PER_TASK)
+    wanted = texts.select(F.col("key").alias("node"), "text")
+    # Marking every text costs less than shuffling the texts to pick some.
+    if KEY_BYTES * count <= BROADCAST_BYTES:
+        wanted = wanted.join(F.broadcast(nodes), "node", "left_semi")
+    describe = batch_function(partial(_mark, similarity=search.similarity), "length long, marks array<binary>")
+    marked = wanted.withColumn("text", describe("text")).select("node", "text.*").dropDuplicates(["node"])
+    marked = marked.select("node", "length", F.explode("marks").alias("mark")).withColumn("band", F.length("mark"))
+    marked, _ = materialize_compact(marked, 8 * _SUSPECTS_PER_TASK)
+
+    banded = members.join(marked.drop("mark"), "node").withColumn("group", F.struct("group", "band"))
+    described = marked.withColumnRenamed("length", "word_count")
+    tiles = _tiles(banded, described, ["node", "band"], ["node", "word_count", "mark"], _MARKED_TILE * TILE_WORDS)
+    schema = f"group long, root {KEY_TYPE}, node {KEY_TYPE}, length long"
+    passed = tiles.mapInArrow(partial(_screen_tiles, similarity=search.similarity), schema)
+    return materialize_compact(passed.distinct(), 64 * _SUSPECTS_PER_TASK)
+
+
+def _tiles(members: DataFrame, described: DataFrame, key: list[str], carried: list[str], side: int) -> DataFrame:
+    """Cut each group into tiles, of ``side`` words a side, in which any two of its members of different classes meet.
+
+    The members of a group's largest class fill blocks that meet only the blocks of the others. Each
+    member brings the ``carried`` columns of its row in ``described``.
     """
     largest = F.max(F.struct("size", "root"))
     layouts = (
@@ -212,8 +259,8 @@ def _tiles(members: DataFrame, suspects: DataFrame) -> DataFrame:
         .groupBy("group")
         .agg(
             largest["root"].alias("largest"),
-            F.ceil(largest["size"] / TILE_WORDS).alias("inner_blocks"),
-            F.ceil((F.sum("size") - largest["size"]) / TILE_WORDS).alias("outer_blocks"),
+            F.ceil(largest["size"] / side).alias("inner_blocks"),
+            F.ceil((F.sum("size") - largest["size"]) / side).alias("outer_blocks"),
         )
         .where(F.col("outer_blocks") > 0)
     )
@@ -224,15 +271,53 @@ def _tiles(members: DataFrame, suspects: DataFrame) -> DataFrame:
     partners = F.when(is_inner, outer).otherwise(outer + inner)
     return (
         members.join(splittable(layouts), "group")
-        .select("group", "node", "root", block.alias("block"), partners.alias("partners"))
-        .join(suspects, "node")
+        .select("group", *key, "root", block.alias("block"), partners.alias("partners"))
+        .join(described, key)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .groupBy("group", F.least("block", "partner").alias("row"), F.greatest("block", "partner").alias("column"))
-        .agg(F.collect_list(F.struct("root", "block", "buckets", "weights", "words")).alias("members"))
+        .agg(F.collect_list(F.struct("root", "block", *carried)).alias("members"))
     )
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
+def _screen_tiles(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """The members of each tile whose marks allow a link to a member of another class."""
+    for batch in batches:
+        passed = []
+        for members, *tile in zip(batch["members"], *batch.select(["group", "row", "column"]).to_pydict().values()):
+            (group, row, column), (roots, blocks, nodes, lengths, marks) = tile, members.values.flatten()
+            sides = [np.flatnonzero(blocks.to_numpy() == block) for block in (row, column)]
+            kept = _with_partners(sides, _class_numbers(roots), lengths.to_numpy(), marks, similarity)
+            groups = np.full(len(kept), group["group"])
+            passed.append(pa.table({"group": groups, "root": roots, "node": nodes, "length": lengths}).filter(kept))
+        if passed:
+            yield from pa.concat_tables(passed).combine_chunks().to_batches()
+
+
+def _with_partners(
+    sides: list[np.ndarray], classes: np.ndarray, lengths: np.ndarray, marks: pa.Array, similarity: float
+) -> np.ndarray:
+    """Which texts may be linked to one of another class on the opposite side."""
+    bits = np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), -1)
+    needed, kept = (lengths - allowed_edits(lengths, similarity)).astype(np.int32), np.zeros(len(marks), bool)
+    step = min(512, 1 + _MARK_BYTES_AT_ONCE // bits.shape[1])
+    is_diagonal = np.array_equal(*sides)
+    for ones, others in product(*[[side[at : at + step] for at in range(0, len(side), step)] for side in sides]):
+        if is_diagonal and others[0] < ones[0]:
+            continue
+        matches = order_minhash.most_matches(bits[ones], lengths[ones], bits[others], lengths[others])
+        may_link = matches >= np.maximum.outer(needed[ones], needed[others])
+        may_link &= classes[ones, None] != classes[others]
+        kept[ones] |= may_link.any(axis=1)
+        kept[others] |= may_link.any(axis=0)
+    return kept
+
+
+def _class_numbers(roots: pa.Array) -> np.ndarray:
+    numbers = {}
+    return np.array([numbers.setdefault((*root.values(),), len(numbers)) for root in roots.to_pylist()])
+
+
+def _search_tiles(batches: Iterator[pa.RecordBatch], search: _Search, likely: bool) -> Iterator[pa.RecordBatch]:
     """The pairs of roots whose classes some tile finds to be linked."""
     for batch in batches:
         links = []
@@ -241,7 +326,7 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterato
             in_row, in_column = (np.flatnonzero(blocks.to_numpy() == block) for block in (row, column))
             tile = _Tile(roots, *described, search)
             for one in in_row.tolist():
-                partners = tile.link(one, in_column[in_column > one] if row == column else in_column)
+                partners = tile.link(one, in_column[in_column > one] if row == column else in_column, likely)
                 links += [{"node": roots[one].as_py(), "root": roots[other].as_py()} for other in partners]
         if links:
             yield pa.RecordBatch.from_pylist(links, pa.schema({"node": roots.type, "root": roots.type}))
@@ -251,8 +336,7 @@ class _Tile:
     """The texts of a tile, and their classes as far as they are known here."""
 
     def __init__(self, roots: pa.Array, buckets: pa.Array, weights: pa.Array, words: pa.Array, search: _Search):
-        numbers = {}
-        self._classes = np.array([numbers.setdefault((*root.values(),), len(numbers)) for root in roots.to_pylist()])
+        self._classes = _class_numbers(roots)
         self._words = [np.frombuffer(own, "<u4") for own in words.to_pylist()]
         self._limits = allowed_edits(np.array([len(own) for own in self._words]), search.similarity)
         self._histograms = np.stack([order_minhash.histogram(own) for own in self._words])
@@ -263,11 +347,15 @@ class _Tile:
         places = pc.list_parent_indices(buckets).to_numpy(), values % MOST_TABLES
         self._sketches[places], self._weights[places] = values, weights.flatten().to_numpy()
 
-    def link(self, one: int, others: np.ndarray) -> Iterator[int]:
-        """Merge a text's class with those of its near duplicates among ``others``; yields one text of each."""
+    def link(self, one: int, others: np.ndarray, likely: bool) -> Iterator[int]:
+        """Merge a text's class with those of its near duplicates among ``others``; yields one text of each.
+
+        Either the ``likely`` candidates are tried, or all the remaining ones.
+        """
         classes = self._classes
         others = others[classes[others] != classes[one]]
-        others = others[(self._sketches[others] == self._sketches[one]) @ self._weights[one] >= self._evidence]
+        evidence = (self._sketches[others] == self._sketches[one]) @ self._weights[one]
+        others = others[(evidence > 0) & ((evidence >= self._evidence) == likely)]
         if not len(others):
             return
         limits = np.maximum(self._limits[others], self._limits[one])
@@ -302,6 +390,12 @@ def _describe(texts: pa.Array) -> dict:
     }
 
 
+def _mark(texts: pa.Array, similarity: float) -> dict:
+    hashes, offsets = _word_hashes(texts)
+    words = np.split(hashes.astype(np.uint32), offsets[1:-1])
+    return {"length": np.diff(offsets), "marks": [order_minhash.marks(own, similarity) for own in words]}
+
+
 def _verify(ones: pa.Array, others: pa.Array, similarity: float) -> dict:
     linked = []
     for pair in zip(ones.to_pylist(), others.to_pylist()):

@@ -14,9 +14,11 @@ from feedsift.llm.arrays import GOLDEN, mix, ranges, run_starts, window_hashes
 MOST_TABLES = 1_024
 SAMPLED_KMERS = 2
 HISTOGRAM_BINS = 1024
+MARK_BITS_PER_WORD = 3
 
 _MULTIPLIERS = (mix(np.arange(1, MOST_TABLES + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)).astype(np.uint32)[:, None]
 _RANKS_AT_ONCE = 1 << 18
+_SHORTEST_BAND = 64
 _SLIDE = 32
 _BIT_PARALLEL_WORDS = 4096
 
@@ -87,6 +89,32 @@ def fewest_edits(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(others.sum(axis=1), one.sum()) - np.minimum(others, one).sum(axis=1)
 
 
+def marks(hashes: np.ndarray, similarity: float) -> list[bytes]:
+    """Bit sets with a bit for each word of a sequence, a repeated word being told apart by its occurrence number.
+
+    Lengths fall into bands that end at powers of two, and each band has marks of its own size. A
+    sequence gets one for every band in which the longer of itself and a similar sequence can lie.
+    """
+    words = mix(_with_occurrence_numbers(hashes.astype(np.uint64)))
+    longest = math.ceil(len(words) / similarity)
+    first, last = ((max(length, _SHORTEST_BAND) - 1).bit_length() for length in (len(words), longest))
+    sizes = [MARK_BITS_PER_WORD << band for band in range(first, last + 1)]
+    return [np.packbits(np.bincount((words % size).astype(np.int64), minlength=size) > 0).tobytes() for size in sizes]
+
+
+def most_matches(
+    ones: np.ndarray, one_lengths: np.ndarray, others: np.ndarray, other_lengths: np.ndarray
+) -> np.ndarray:
+    """From two matrices of marks, an upper bound for the words that each pair of sequences has in common.
+
+    Each bit that only one of the two has stands for a word of its own without a match.
+    """
+    exact = np.float32 if 8 * ones.shape[1] <= 1 << 24 else np.float64
+    left, right = (np.unpackbits(packed, axis=1).astype(exact) for packed in (ones, others))
+    unmarked = one_lengths.astype(exact) - left.sum(axis=1), other_lengths.astype(exact) - right.sum(axis=1)
+    return left @ right.T + np.minimum.outer(*unmarked)
+
+
 def allowed_edits(length: np.ndarray | int, similarity: float) -> np.ndarray:
     """The most edits at which two sequences, the longer of this ``length``, still have that ``similarity``."""
     return np.floor((1 - similarity) * length + 1e-9).astype(np.int64)

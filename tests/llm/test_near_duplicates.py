@@ -101,6 +101,39 @@ def test_scattered_edits_are_found_down_to_the_similarity_and_not_below(spark, s
     assert sorted(found) == percentages and min(found.values()) >= 0.9 * 300
 
 
+@given(SEQUENCES.filter(len), SEQUENCES.filter(len))
+@settings(deadline=None, max_examples=300)
+def test_marks_never_understate_the_common_words(left, right):
+    sides = [(np.frombuffer(order_minhash.marks(own, 0.8)[0], np.uint8), len(own)) for own in (left, right)]
+    bound = order_minhash.most_matches(*[np.array([part]) for side in sides for part in side])
+    assert bound[0, 0] >= (Counter(left.tolist()) & Counter(right.tolist())).total()
+
+
+def with_far_variants():
+    """Forty close variants of one text, far ones that share few of its buckets, and texts that are just too far."""
+    original = prose(7, 250)
+
+    def scattered(seed, edits):
+        changed = set(random.Random(seed).sample(range(len(original)), edits))
+        return [f"e{seed}x{at}" if at in changed else word for at, word in enumerate(original)]
+
+    far = [scattered(seed, 50) for seed in range(20)]
+    far += [scattered(seed, 42) + prose(seed, 10) for seed in range(20, 30)]
+    own, *others = sketches_of(original, *far)
+    far = [words for words, sketch in zip(far, others) if (sketch == own).any()]
+    return [original, *[scattered(100 + n, 1) for n in range(40)], *far], [scattered(200 + n, 56) for n in range(10)]
+
+
+@pytest.mark.parametrize("tile_words", [near_duplicates.TILE_WORDS, 200])
+def test_one_crowded_bucket_is_enough_for_a_link(spark, monkeypatch, tile_words):
+    monkeypatch.setattr(near_duplicates, "TILE_WORDS", tile_words)
+    linked, apart = with_far_variants()
+    found = near_duplicate_classes(documents(spark, [(n, " ".join(words)) for n, words in enumerate(linked + apart)]))
+    expected = [(n, 0 if n < len(linked) else n) for n in range(len(linked + apart))]
+    assert len(linked) > 60
+    assert_same_rows(found.select("doc_id", "class_id"), expected)
+
+
 def test_one_row_of_each_class_stays(spark):
     long = prose(1, 30_000)
     kept = [*enumerate(ODD_TEXTS), (20, None), (21, " ".join(long)), (21, "same id, other text"), (None, "no id")]
