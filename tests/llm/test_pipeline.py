@@ -5,6 +5,7 @@ from feedsift.llm.tables import read_table
 from feedsift.llm.token_files import read_token_range
 from feedsift.plans.checkpoints import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.test_near_duplicates import with_far_variants
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, sample):
@@ -29,6 +30,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample):
     assert ids["mixing"].count(6) == 3 and len(ids["mixing"]) < 9 and ids["tokens"] == ids["mixing"]
 
 
+def test_far_variants_of_a_much_copied_text_are_removed(spark, sample):
+    linked, apart = with_far_variants()
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(apart + linked)])
+    kept = corpus_pipeline.deduplicate(spark, docs, sample.path)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(apart) + 1))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_passes_on_an_empty_table(spark, sample, name, stage):
     assert stage(spark, read_table(spark, sample.path, "documents").limit(0), sample.path).count() == 0
