@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.arrays import computed_once, longest
+from feedsift.plans.bloom import BloomFilter
 from feedsift.plans.checkpoints import materialize, materialize_measured
 from feedsift.search.conditions import PREFIX_MARK
 from feedsift.search.positions import positions_in, stand_together
@@ -30,8 +31,9 @@ def passes(leaves: DataFrame, fields: DataFrame) -> DataFrame:
     Further columns that describe the row are passed on.
     """
     row = fields.drop("field", "tokens").columns
-    leaves, (size_in_bytes, gram_sizes, prefix_lengths, any_checked) = materialize_measured(
+    leaves, (count, size_in_bytes, gram_sizes, prefix_lengths, any_checked) = materialize_measured(
         _with_grams(leaves),
+        F.count("*"),
         F.expr("coalesce(sum(5 * octet_length(test) + 200), 0)"),
         F.expr("array_union(collect_set(size(gram)), array(1))"),
         F.expr("collect_set(length(stem))"),
@@ -42,7 +44,11 @@ def passes(leaves: DataFrame, fields: DataFrame) -> DataFrame:
     # A shuffled gram must not carry its whole field along, so the tokens are kept and joined back.
     needs_tokens_back = any_checked and not is_small
     fields = materialize(fields) if needs_tokens_back else fields
-    hits = _join_on_grams(fields, leaves.hint("broadcast" if is_small else "merge"), gram_sizes, prefix_lengths)
+    places = _with_gram_hashes(fields, gram_sizes, prefix_lengths)
+    if not is_small:
+        # Each token starts a dozen grams or so, and hardly any of them is worth shuffling.
+        places = BloomFilter.of(leaves.selectExpr("xxhash64(gram) as gram_hash"), count).screen(places, "gram_hash")
+    hits = _join_on_grams(places, leaves.hint("broadcast" if is_small else "merge"), max(gram_sizes))
     if needs_tokens_back:
         hits = hits.drop("tokens").join(fields, [*row, "field"])
     return (_checked(hits, row) if any_checked else hits).select(*row, "test")
@@ -70,14 +76,8 @@ def _with_grams(leaves: DataFrame) -> DataFrame:
     )
 
 
-def _join_on_grams(
-    fields: DataFrame, leaves: DataFrame, gram_sizes: Sequence[int], prefix_lengths: Sequence[int]
-) -> DataFrame:
-    """Pair each position of each field with the leaves whose gram begins there.
-
-    The join key is a hash, which is much cheaper to make than the gram's text. The tokens themselves
-    are compared only where the hashes agree.
-    """
+def _with_gram_hashes(fields: DataFrame, gram_sizes: Sequence[int], prefix_lengths: Sequence[int]) -> DataFrame:
+    """One row for each ``position`` of each field and each gram that begins there, with its ``gram_hash``."""
     run = [f"token_{ahead}" for ahead in range(max(gram_sizes))]
     following = list(enumerate(run))[1:]
     places = fields.selectExpr("*", "posexplode(tokens) as (position, token_0)").selectExpr(
@@ -85,12 +85,21 @@ def _join_on_grams(
     )
     hashes = [F.xxhash64(*run[:size]) for size in gram_sizes]
     hashes += map(F.xxhash64, prefixes_of("token_0", prefix_lengths))
+    return places.withColumn("gram_hash", F.explode(F.array(*hashes)))
+
+
+def _join_on_grams(places: DataFrame, leaves: DataFrame, most_words: int) -> DataFrame:
+    """Pair each position of each field with the leaves whose gram begins there.
+
+    The join key is a hash, which is much cheaper to make than the gram's text. The tokens themselves
+    are compared only where the hashes agree.
+    """
     agreement = [
         "gram_hash = xxhash64(gram)",
         "if(stem is null, token_0 = gram[0], startswith(token_0, stem))",
-        *[f"(size(gram) <= {ahead} or {token} = get(gram, {ahead}))" for ahead, token in following],
+        *[f"(size(gram) <= {ahead} or token_{ahead} = get(gram, {ahead}))" for ahead in range(1, most_words)],
     ]
-    return places.withColumn("gram_hash", F.explode(F.array(*hashes))).join(leaves, F.expr(" and ".join(agreement)))
+    return places.join(leaves, F.expr(" and ".join(agreement)))
 
 
 def _checked(hits: DataFrame, row: Sequence[str]) -> DataFrame:

@@ -108,6 +108,17 @@ def test_neither_passed_tests_nor_copies_of_bitmaps_are_shuffled(spark, shuffled
     assert_same_rows(hits, [(bytes(pair), rank + 1, holders[pair][rank]) for pair in pairs for rank in (0, 1)])
 
 
+def test_tests_too_many_to_broadcast_shuffle_only_the_grams_they_name(spark, common_words, shuffled_rows, monkeypatch):
+    text = Corpus.open(spark, common_words.path).text
+    tests = ["w1 w2", "w2 w3 w4", "w3 w4 w5 w6", "w4 w5 w6 w7 w8", "w19*", *[f"absent{n}" for n in range(100)]]
+    leaves = clauses.as_leaves(spark.createDataFrame(zip(tests), "test string"))
+    expected = text.passes(leaves)
+    monkeypatch.setattr(grams, "BROADCAST_BYTES", 0)
+    passes = text.passes(leaves)
+    assert shuffled_rows(passes) < ROWS * len(WORDS) / 2
+    assert_same_rows(passes, expected)
+
+
 @pytest.mark.parametrize("name, query", [("odd", requests.search_many_indexed), ("empty", requests.search_many)])
 def test_tiles_give_the_same_hits(spark, request, as_if_large, monkeypatch, name, query):
     monkeypatch.setattr(tiles, "LITERALS_PER_TILE", 20)
