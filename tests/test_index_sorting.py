@@ -24,9 +24,9 @@ def wordy(tmp_path, monkeypatch):
         yield write_tables(tmp_path / "wordy", search_docs=rows, search_doc_changes=edits)
 
 
-def most_sorted_by_one_task(index_dir):
+def most_sorted_by_one_task(index_dir, table="postings"):
     counts = Counter()
-    for file in stored_files(index_dir, "postings"):
+    for file in stored_files(index_dir, table):
         counts[file.parent, file.name.split("-")[1]] += pq.read_metadata(file).num_rows
     return max(counts.values())
 
