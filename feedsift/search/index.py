@@ -21,7 +21,7 @@ from feedsift.plans.checkpoints import materialize, materialize_counted, materia
 from feedsift.plans.grouping import explode_grouped
 from feedsift.plans.joins import broadcast_if_small, splittable
 from feedsift.plans.lookups import Selection, Spans, among, at_least, few_values, in_runs
-from feedsift.plans.shuffles import by_hash
+from feedsift.plans.shuffles import as_narrow_rows, by_hash
 from feedsift.search import formulas, grams
 from feedsift.search.conditions import PREFIX_MARK, Condition
 from feedsift.search.grams import prefixes_of
@@ -42,7 +42,7 @@ LAYOUTS = {
 RARITY = 16
 
 _ID_BITS, _BLOCKS_PER_DAY = 10, 2**40
-_POSTINGS_PER_ROW, _BYTES_PER_POSTING = 250, 6
+_BYTES_PER_POSTING = 6
 _COUNTS = ("doc_count", "occurrence_count")
 # The store's note of about how many search rows there are, so that a lookup opens no file to learn it.
 _ROW_COUNT = "search_rows"
@@ -92,11 +92,12 @@ def write_index(commit: Commit, docs: DataFrame, days: DataFrame | None = None)
     else:
         days, count = materialize_counted(days)
         dated = docs.join(broadcast_if_small(days, 64 * count), "search_id", "left").fillna({"day": UNDATED})
-    stored = commit.replace("search_docs", dated, layout=TABLE_LAYOUTS["search_docs"])
-    count, text_bytes = stored.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws(" ", *SEARCH_FIELDS)))).first()
+    count, text_bytes = _text_size(docs)
+    weight = as_narrow_rows(count, text_bytes)
+    stored = commit.replace("search_docs", dated, layout=TABLE_LAYOUTS["search_docs"], expected_rows=weight)
     # The postings are computed twice, first to find their ranges, so they are not to start from a join.
     rows, layout = postings(dated if days is None else stored), LAYOUTS["postings"]
-    expected = (text_bytes or 0) // _BYTES_PER_POSTING
+    expected = text_bytes // _BYTES_PER_POSTING
     # Even an index that fits in one file is sorted faster by several tasks.
     expected = expected if expected > layout.rows_per_file else None
     written = commit.replace("postings", rows, layout=layout, expected_rows=expected)
@@ -118,7 +119,7 @@ def update_index(commit: Commit, changes: DataFrame, days: DataFrame | None = No
     """
     outdated = None if days is None else _indexed_too_early(commit.store, days)
     merged = merge_changes(commit, "search_docs", "search_id", _as_new(changes), outdated)
-    expected = _POSTINGS_PER_ROW * merged.key_count
+    expected = _text_size(merged.added)[1] // _BYTES_PER_POSTING
     fresh = commit.upsert("postings", postings(merged.added), ["search_id"], log_name("search_docs"), expected)
     commit.append("term_sizes", _term_sizes(together_if_tiny(fresh, merged.key_count)), expected)
     commit.notes[_ROW_COUNT] = commit.notes.get(_ROW_COUNT, 0) + merged.key_count
@@ -288,6 +289,12 @@ def _as_fields(found: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _text_size(docs: DataFrame) -> tuple[int, int]:
+    """How many search rows there are, and how many bytes of text they hold."""
+    count, size = docs.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws(" ", *SEARCH_FIELDS)))).first()
+    return count, size or 0
+
+
 def _as_new(docs: DataFrame) -> DataFrame:
     return docs.withColumn("day", F.lit(LAST_DAY).cast("long"))
 

@@ -49,3 +49,22 @@ def test_a_stream_sorts_a_bounded_share_in_each_task(spark, wordy, tmp_path):
     vocabulary = stream_index(spark, Arrivals(f"{wordy.path}/search_doc_changes*"), wordy.path, str(tmp_path))
     assert vocabulary.where("term like 'word0%'").count() == ROWS * WORDS
     assert most_sorted_by_one_task(tmp_path) < 1.5 * ROWS_PER_TASK
+
+
+def test_a_stream_of_long_rows_is_shared_out_by_its_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", ROWS_PER_TASK)
+    rows = [article(n, body=" ".join(f"word{n * 4_000 + at:06}" for at in range(4_000))) for n in range(10)]
+    edits = [change(n, 1, "upsert", row) for n, row in enumerate(rows)]
+    data = write_tables(tmp_path / "long", search_docs=[article(0)], search_doc_changes=edits)
+    with small_layouts():
+        vocabulary = stream_index(spark, Arrivals(f"{data.path}/search_doc_changes*"), data.path, str(tmp_path))
+    assert vocabulary.where("term like 'word0%'").count() == 40_000
+    assert most_sorted_by_one_task(tmp_path) < 1.5 * ROWS_PER_TASK
+
+
+def test_the_indexed_text_is_sorted_in_bounded_shares_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 250)
+    data = write_tables(tmp_path / "long", search_docs=[article(n, body="bike " * 400) for n in range(ROWS)])
+    with small_layouts():
+        maintenance.build_index(spark, data.path, str(tmp_path))
+    assert most_sorted_by_one_task(tmp_path, "search_docs") < 15
