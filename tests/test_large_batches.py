@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedsift import Corpus
 from feedsift.jobs import maintenance, serving
-from feedsift.plans import lookups
+from feedsift.plans import lookups, shuffles
 from feedsift.plans.ranking import Numbered
 from feedsift.queries import requests, requests_sql
 from feedsift.search import clauses, grams, matcher, needs, tiles
@@ -62,6 +62,16 @@ def test_an_updated_index_shares_postings_between_searches_of_every_kind(spark,
     check_postings_move_once(spark, TYPED, Corpus.open(spark, current, index_dir), Corpus.open(spark, current))
 
 
+def test_many_replaced_ids_cost_no_second_shuffle(spark, common_words, tmp_path, plain_shuffles, monkeypatch):
+    maintenance.build_index(spark, common_words.path, str(tmp_path))
+    maintenance.update_index(spark, common_words.path, str(tmp_path))
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 400)
+    leaves = clauses.as_leaves(spark.createDataFrame(zip(WORDS), "test string"))
+    passes = Corpus.open(spark, common_words.path, str(tmp_path)).text.passes(leaves)
+    assert metric_total(passes, "shuffleRecordsWritten") <= (ROWS + 20) * len(WORDS) + 40
+    assert_same_rows(passes, [(n, word) for n in range(ROWS) if n >= 40 or n % 2 for word in WORDS])
+
+
 def test_calls_with_too_many_words_to_list_share_their_postings(spark, common_words, tmp_path, monkeypatch):
     serving.store_corpus(spark, common_words.path, str(tmp_path))
     monkeypatch.setattr(needs, "FEW_SEARCHES", 2)
