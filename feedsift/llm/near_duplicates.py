@@ -4,10 +4,10 @@ Two texts are linked if the edit distance of their lower-cased words is at most
 the longer one. Classes are the connected components of the links.
 
 Sketches say which pairs are candidates for that test. They have as many tables as it takes for 19 in 20
-pairs to share a bucket, even at just that similarity and with their edits scattered. Sharing any one
-bucket, however crowded, makes two texts candidates.
+pairs to share a bucket, even at just that similarity and with their edits scattered. An exact check
+between the classes that they lead to then finds every link that they missed.
 
-No candidate is dropped, yet no group is expanded into all its pairs. The *likely* ones come first:
+No link is lost, yet no group is expanded into all its pairs. The *likely* candidates come first:
 those that share a small bucket, or several crowded ones, since any common passage fills some of those.
 
 1. Copies are collapsed to one text, and texts that share no bucket are set aside.
@@ -15,8 +15,9 @@ those that share a small bucket, or several crowded ones, since any common passa
 3. Only buckets that still hold several classes are searched. Those with the same leader form one
    group, which is cut into tiles of bounded size. A tile aligns likely candidates of different
    classes, merging them as it goes, and returns just the links that merged two.
-4. The other candidates lie in crowded buckets. Tiles of a few bits for each word rule out the texts
-   that provably have too few words in common with any other, and the rest are aligned as in step 3.
+4. Any two texts that are similar but still apart meet in a group of :mod:`feedsift.llm.shared_pieces`.
+   Tiles of a few bits for each word rule out the members that provably have too few words in common
+   with any other, and the rest are aligned as in step 3, whatever their sketches.
 """
 
 import hashlib
@@ -32,12 +33,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.llm import order_minhash
+from feedsift.llm import order_minhash, shared_pieces
 from feedsift.llm.arrays import byte_strings
 from feedsift.llm.order_minhash import MOST_TABLES, allowed_edits, banded_distance
 from feedsift.llm.rows import KEY_BYTES, KEY_TYPE, LARGEST_ID, batch_function, document_key, spare_name
 from feedsift.llm.words import Words
-from feedsift.plans.checkpoints import materialize, materialize_compact, materialize_measured
+from feedsift.plans.checkpoints import materialize_compact, materialize_measured
 from feedsift.plans.components import connected_components
 from feedsift.plans.joins import BROADCAST_BYTES, broadcast_if_small, splittable
 
@@ -90,8 +91,9 @@ def near_duplicate_classes(
     """
     search = _Search.of(similarity, shingle_words)
     texts = documents.select("doc_id", document_key().alias("key"), "text")
-    sketch = batch_function(partial(_sketch, search=search), "digest binary, buckets array<long>")
-    rows = materialize(texts.withColumn("sketch", sketch("text")).select("doc_id", "key", "sketch.*"))
+    sketch = batch_function(partial(_sketch, search=search), "digest binary, buckets array<long>, length long")
+    sketched = texts.withColumn("sketch", sketch("text")).select("doc_id", "key", "sketch.*")
+    rows, (word_count,) = materialize_measured(sketched, F.sum("length"))
     originals = (
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest")
@@ -99,6 +101,8 @@ def near_duplicate_classes(
     )
 
     roots = _link(_sharing(originals, search), texts, search)
+    settled = rows.select(F.col("key").alias("node")).join(originals, "node", "left_anti")
+    roots = _link_the_rest(roots, texts, settled, word_count or 0, search)
     by_digest = originals.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     first = F.coalesce("root", "key")
     return rows.join(splittable(by_digest), "digest", "left").select(
@@ -183,7 +187,7 @@ def _with_words(sharing: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _link(sharing: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
-    """``node, root`` for each text that is linked, directly or through others, to a smaller one."""
+    """``node, root`` for each text that likely candidates link, directly or through others, to a smaller one."""
     suspects = _with_words(sharing.where(F.col("searched") > 0), texts)
     followers = suspects.where(F.col("leader.votes") >= search.evidence).select("node", "words", "leader.hash")
     leaders = suspects.selectExpr("node as other", "words as other_words", "xxhash64(node) as hash")
@@ -193,22 +197,38 @@ def _link(sharing: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
 
     places = F.arrays_zip(F.col("groups").alias("group"), F.col("buckets").alias("bucket"))
     members, _ = _mixed_groups(suspects.select("node", "length", F.slice(places, 1, "searched").alias("places")), roots)
-    roots = _aligned(roots, members, suspects, search, likely=True)
+    return _aligned(roots, members, suspects, search, likely=True)
 
-    crowded = F.filter(places, lambda _, at: F.get("weights", at) < search.evidence)
-    members, count = _mixed_groups(sharing.select("node", crowded.alias("places")), roots)
+
+def _link_the_rest(
+    roots: DataFrame, texts: DataFrame, settled: DataFrame, word_count: int, search: _Search
+) -> DataFrame:
+    """The ``roots`` with every link between their classes. The ``settled`` nodes, copies and blanks, take no part."""
+    linked = roots.union(roots.select("root", "root").distinct())
+    known = linked.withColumn("is_settled", F.lit(False)).union(settled.select("node", "node", F.lit(True)))
+    known, count = materialize_compact(known, 64 * _SUSPECTS_PER_TASK)
+    labels = known.select("node", "is_settled", F.xxhash64("root").alias("label"))
+    # Neighbouring ids pack far better than hashes do.
+    number = F.coalesce(F.nullif("node.id", F.lit(LARGEST_ID)), F.xxhash64("node")).alias("number")
+    nodes = texts.select(F.col("key").alias("node"), "text").select("*", number)
+    labelled = nodes.join(broadcast_if_small(labels, KEY_BYTES * count), "node", "left").where("is_settled is not true")
+    labelled = labelled.select("number", F.coalesce("label", F.lit(shared_pieces.ALONE)).alias("label"), "text")
+
+    groups = shared_pieces.candidate_groups(labelled, word_count, search.similarity)
+    classed = nodes.drop("text").distinct().join(known, "node", "left").where("is_settled is not true")
+    members = groups.join(classed, "number").select("node", F.coalesce("root", "node").alias("root"), "group")
+    members, count = materialize_compact(members, 64 * _SUSPECTS_PER_TASK)
     if count:
         members, count = _screened(members, texts, search)
     if not count:
         return roots
-    rest = _with_words(sharing.join(broadcast_if_small(members, KEY_BYTES * count), "node", "left_semi"), texts)
-    return _aligned(roots, members, rest, search, likely=False)
+    return _aligned(roots, members, _with_words(members.select("node").distinct(), texts), search, likely=False)
 
 
 def _aligned(roots: DataFrame, members: DataFrame, suspects: DataFrame, search: _Search, *, likely: bool) -> DataFrame:
-    """The ``roots`` once the ``likely`` candidates within each group, or else all the others, have been aligned."""
-    tiles = _tiles(members, suspects, ["node"], ["buckets", "weights", "words"], TILE_WORDS)
-    links = tiles.mapInArrow(partial(_search_tiles, search=search, likely=likely), f"node {KEY_TYPE}, root {KEY_TYPE}")
+    """The ``roots`` once the ``likely`` candidates within each group, or else all its pairs, have been aligned."""
+    tiles = _tiles(members, suspects, ["node"], ["words", "buckets", "weights"] if likely else ["words"], TILE_WORDS)
+    links = tiles.mapInArrow(partial(_search_tiles, search=search), f"node {KEY_TYPE}, root {KEY_TYPE}")
     return connected_components(roots.union(links))[0]
 
 
@@ -317,16 +337,16 @@ def _class_numbers(roots: pa.Array) -> np.ndarray:
     return np.array([numbers.setdefault((*root.values(),), len(numbers)) for root in roots.to_pylist()])
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], search: _Search, likely: bool) -> Iterator[pa.RecordBatch]:
+def _search_tiles(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
     """The pairs of roots whose classes some tile finds to be linked."""
     for batch in batches:
         links = []
         for members, row, column in zip(batch["members"], batch["row"].to_pylist(), batch["column"].to_pylist()):
             roots, blocks, *described = members.values.flatten()
             in_row, in_column = (np.flatnonzero(blocks.to_numpy() == block) for block in (row, column))
-            tile = _Tile(roots, *described, search)
+            tile = _Tile(search, roots, *described)
             for one in in_row.tolist():
-                partners = tile.link(one, in_column[in_column > one] if row == column else in_column, likely)
+                partners = tile.link(one, in_column[in_column > one] if row == column else in_column)
                 links += [{"node": roots[one].as_py(), "root": roots[other].as_py()} for other in partners]
         if links:
             yield pa.RecordBatch.from_pylist(links, pa.schema({"node": roots.type, "root": roots.type}))
@@ -335,27 +355,32 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], search: _Search, likely: bo
 class _Tile:
     """The texts of a tile, and their classes as far as they are known here."""
 
-    def __init__(self, roots: pa.Array, buckets: pa.Array, weights: pa.Array, words: pa.Array, search: _Search):
+    def __init__(self, search: _Search, roots: pa.Array, words: pa.Array, *sketches: pa.Array):
         self._classes = _class_numbers(roots)
         self._words = [np.frombuffer(own, "<u4") for own in words.to_pylist()]
         self._limits = allowed_edits(np.array([len(own) for own in self._words]), search.similarity)
         self._histograms = np.stack([order_minhash.histogram(own) for own in self._words])
+        self._sketches = None
+        if sketches:
+            self._keep_sketches(*sketches, search)
+
+    def _keep_sketches(self, buckets: pa.Array, weights: pa.Array, search: _Search) -> None:
         # Where a text shares no bucket, its sketch gets a value that no other text has.
-        self._sketches = np.repeat(np.arange(len(roots)), search.tables).reshape(-1, search.tables)
+        self._sketches = np.repeat(np.arange(len(buckets)), search.tables).reshape(-1, search.tables)
         self._weights, self._evidence = np.zeros(self._sketches.shape, np.int32), search.evidence
         values = buckets.flatten().to_numpy()
         places = pc.list_parent_indices(buckets).to_numpy(), values % MOST_TABLES
         self._sketches[places], self._weights[places] = values, weights.flatten().to_numpy()
 
-    def link(self, one: int, others: np.ndarray, likely: bool) -> Iterator[int]:
+    def link(self, one: int, others: np.ndarray) -> Iterator[int]:
         """Merge a text's class with those of its near duplicates among ``others``; yields one text of each.
 
-        Either the ``likely`` candidates are tried, or all the remaining ones.
+        In a tile with sketches, only the likely candidates are tried.
         """
         classes = self._classes
         others = others[classes[others] != classes[one]]
-        evidence = (self._sketches[others] == self._sketches[one]) @ self._weights[one]
-        others = others[(evidence > 0) & ((evidence >= self._evidence) == likely)]
+        if self._sketches is not None:
+            others = others[(self._sketches[others] == self._sketches[one]) @ self._weights[one] >= self._evidence]
         if not len(others):
             return
         limits = np.maximum(self._limits[others], self._limits[one])
@@ -379,6 +404,7 @@ def _sketch(texts: pa.Array, search: _Search) -> dict:
     return {
         "digest": [hashlib.sha256(own).digest()[:16] if len(own) else None for own in np.split(hashes, offsets[1:-1])],
         "buckets": pa.ListArray.from_arrays(np.arange(len(offsets)) * search.tables, buckets.ravel()),
+        "length": np.diff(offsets),
     }
 
 

@@ -134,6 +134,39 @@ def test_one_crowded_bucket_is_enough_for_a_link(spark, monkeypatch, tile_words)
     assert_same_rows(found.select("doc_id", "class_id"), expected)
 
 
+def evenly_edited_pairs():
+    """Pairs at just the similarity whose replaced, dropped or added words leave no shingle intact."""
+    pairs = []
+    for number, length in enumerate([5, 6, 9, 10, 14, 15, 19, 20, 25, 60, 300] * 2):
+        words = [f"t{number}w{at}" for at in range(length)]
+        changed = [[word] if at % 5 < 4 else ["other"] * (number % 2) for at, word in enumerate(words)]
+        pairs.append((words, sum(changed, [])))
+    return pairs
+
+
+def test_texts_that_share_no_bucket_are_linked_whatever_their_ids(spark):
+    pairs = evenly_edited_pairs()
+    assert not any(np.equal(*sketches_of(*pair)).any() for pair in pairs)
+    ids = [(n, [n, None, 100 + n][n % 3]) for n in range(len(pairs))]
+    rows = [(doc_id, " ".join(words)) for own, pair in zip(ids, pairs) for doc_id, words in zip(own, pair)]
+    found = near_duplicate_classes(documents(spark, rows)).select("class_id", "is_duplicate")
+    assert_same_rows(found, [(n, is_duplicate) for n in range(len(pairs)) for is_duplicate in (False, True)])
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_short_texts_get_the_classes_of_all_pairs(spark, percent):
+    generator = random.Random(percent)
+    originals = [[f"w{generator.randrange(40)}" for _ in range(generator.randrange(2, 28))] for _ in range(90)]
+    texts = originals + [edited(words, n, len(words) * (115 - percent) // 100) for n, words in enumerate(originals * 2)]
+
+    def is_similar(one, other):
+        return 100 * edit_distance(one, other) <= (100 - percent) * max(len(one), len(other))
+
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if is_similar(texts[a], texts[b])]
+    found = near_duplicate_classes(documents(spark, list(enumerate(map(" ".join, texts)))), percent / 100)
+    assert_same_rows(found.select("doc_id", "class_id"), enumerate(classes_of(len(texts), links)))
+
+
 def test_one_row_of_each_class_stays(spark):
     long = prose(1, 30_000)
     kept = [*enumerate(ODD_TEXTS), (20, None), (21, " ".join(long)), (21, "same id, other text"), (None, "no id")]

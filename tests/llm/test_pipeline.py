@@ -5,7 +5,7 @@ from feedsift.llm.tables import read_table
 from feedsift.llm.token_files import read_token_range
 from feedsift.plans.checkpoints import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
-from tests.llm.test_near_duplicates import with_far_variants
+from tests.llm.test_near_duplicates import evenly_edited_pairs, with_far_variants
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, sample):
@@ -37,6 +37,12 @@ def test_far_variants_of_a_much_copied_text_are_removed(spark, sample):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(apart) + 1))
 
 
+def test_variants_that_share_no_shingle_are_removed(spark, sample):
+    texts = [" ".join(words) for pair in evenly_edited_pairs() for words in pair]
+    kept = corpus_pipeline.deduplicate(spark, documents(spark, list(enumerate(texts))), sample.path)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, len(texts), 2))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_passes_on_an_empty_table(spark, sample, name, stage):
     assert stage(spark, read_table(spark, sample.path, "documents").limit(0), sample.path).count() == 0
