@@ -7,6 +7,10 @@ the holders of their rarest pieces. This is the signature scheme of Qin, Wang, L
 "Efficient exact edit similarity query processing with the asymmetric signature scheme" (2011).
 
 There is a gram for every word, so grams travel as packed arrays, to *shards* chosen by their hash.
+
+The grams of a common passage lie in many shards, each of which would list much the same texts. So a shard
+lists only small crowds of holders. Of a large one it gives just the gram and the range of lengths. Every
+text then looks itself up among those, and joins a group once, however many of its grams lead there.
 """
 
 from collections.abc import Iterator
@@ -15,17 +19,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsift.llm.arrays import mix, ranges, run_starts, small_batches, window_hashes
+from feedsift.llm.arrays import mix, positions_in, ranges, run_starts, small_batches, window_hashes
 from feedsift.llm.order_minhash import allowed_edits
 from feedsift.llm.words import Words
-from feedsift.plans.shuffles import by_hash
+from feedsift.plans.checkpoints import materialize_compact
+from feedsift.plans.shuffles import ROWS_PER_TASK, by_hash
 
-# Neither of these has a bearing on which texts end up linked.
+# None of these has a bearing on which texts end up linked.
 PIECE_WORDS = 4
 GRAMS_PER_SHARD = 500_000
+SMALL_CROWD = 64
 
 # The ``label`` of a text that is a class of its own.
 ALONE = 0
@@ -33,9 +40,12 @@ ALONE = 0
 # A shard's number and a text's place in its batch share half of a sort key.
 _MOST_SHARDS, _TEXTS_AT_ONCE = 1 << 17, 1 << 14
 _LOW_HALF = (1 << 32) - 1
+# Crowds do not overlap, so only about this many can each hold over one such part of all grams.
+_MOST_LARGE_CROWDS = 1 << 20
 # One text that holds a gram, and how many of its ``pieces`` equal that gram.
 _HOLDER = np.dtype([("number", "<i8"), ("label", "<i8"), ("gram", "<i4"), ("length", "<i4"), ("pieces", "<i4")])
 _SHARED = "shard long, key long, number long, length int, pieces int, crowd long, intact long"
+_CROWDS = "group long, number long, shard long, first long, last long"
 
 
 def candidate_groups(texts: DataFrame, word_count: int, similarity: float) -> DataFrame:
@@ -55,7 +65,17 @@ def candidate_groups(texts: DataFrame, word_count: int, similarity: float) -> Da
     rarest = shared.withColumn("so_far", F.sum("pieces").over(commonest_first)).where("so_far >= intact")
     sought = by_hash(rarest.select("shard", "key").distinct(), ["shard"], word_count)
     both = shards.groupBy("shard").cogroup(sought.groupBy("shard"))
-    return both.applyInArrow(lambda shard, own: _groups(shard, own, similarity), "group long, number long").distinct()
+    small = max(SMALL_CROWD, word_count // _MOST_LARGE_CROWDS)
+    crowds = both.applyInArrow(lambda shard, own: _groups(shard, own, similarity, small), _CROWDS)
+    crowds, _ = materialize_compact(crowds.distinct(), ROWS_PER_TASK)
+
+    listed = crowds.where("number is not null").select("group", "number")
+    large = crowds.where("number is null").drop("number").toArrow()
+    if not len(large):
+        return listed
+    lookup = texts.sparkSession.sparkContext.broadcast(_LargeCrowds(large))
+    join = partial(_join_large_crowds, crowds=lookup, similarity=similarity, shards=count)
+    return listed.union(texts.select("number", "text").mapInArrow(join, listed.schema)).distinct()
 
 
 def _piece_widths(lengths: np.ndarray, similarity: float) -> np.ndarray:
@@ -79,14 +99,19 @@ def _grams(words: Words, similarity: float) -> Iterator[tuple[np.ndarray, np.nda
         yield owners[is_whole], grams[is_whole], is_piece[is_whole]
 
 
+def _addresses(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each gram, and the 31 bits that stand for it there."""
+    return (hashes >> np.uint64(32)).view(np.int64) % shards, (hashes.view(np.int64) & _LOW_HALF) >> 1
+
+
 def _deal(batches: Iterator[pa.RecordBatch], similarity: float, shards: int) -> Iterator[pa.RecordBatch]:
     """For a few megabytes of text at a time, each shard's packed holders. A text holds a repeated gram once."""
     bounded = (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE))
     for batch in small_batches(bounded, "text", 2 << 20):
         words = Words.of(pc.utf8_lower(batch["text"]))
         owners, hashes, is_piece = map(np.concatenate, zip(*_grams(words, similarity)))
-        places = (hashes >> np.uint64(32)).view(np.int64) % shards * _TEXTS_AT_ONCE + owners
-        keys = np.sort(places << 32 | hashes.view(np.int64) & _LOW_HALF - 1 | is_piece)
+        shard, grams = _addresses(hashes, shards)
+        keys = np.sort((shard * _TEXTS_AT_ONCE + owners) << 32 | grams << 1 | is_piece)
         if not len(keys):
             continue
         heads = run_starts(keys >> 1)
@@ -148,18 +173,56 @@ def _shared_pieces(shard: pa.Table, similarity: float) -> pa.Table:
     )
 
 
-def _groups(shard: pa.Table, sought: pa.Table, similarity: float) -> pa.Table:
+def _groups(shard: pa.Table, sought: pa.Table, similarity: float, small: int) -> pa.Table:
     """The crowds of the ``sought`` pieces. Overlapping ones are merged, so that no holder is listed twice.
 
+    A crowd of up to ``small`` holders has a row for each ``number``. A larger one is a single row, with its
+    ``shard`` and its ``first`` and ``last`` key.
+
     A group is named after one of its texts. The many pieces of a common passage thus give few groups.
     """
-    groups = numbers = np.zeros(0, np.int64)
+    parts = [pa.table(dict.fromkeys(["group", "number", "shard", "first", "last"], np.zeros(0, np.int64)))]
     if len(sought):
         holders, keys = _in_order(shard)
         starts, ends = _crowds(keys, np.sort(sought["key"].to_numpy()), similarity)
         heads = np.flatnonzero(np.append(True, starts[1:] >= ends[:-1]))
-        sizes = np.maximum.reduceat(ends, heads) - starts[heads]
-        numbers = holders["number"][ranges(starts[heads], sizes)]
+        starts, ends = starts[heads], np.maximum.reduceat(ends, heads)
+        sizes = ends - starts
+        numbers = holders["number"][ranges(starts, sizes)]
         leaders = np.minimum.reduceat(mix(numbers.view(np.uint64)).view(np.int64), np.cumsum(sizes) - sizes)
-        groups = np.repeat(leaders, sizes)
-    return pa.table({"group": groups, "number": numbers})
+        members = pa.table({"group": np.repeat(leaders, sizes), "number": numbers})
+        here = np.full(len(sizes), shard["shard"][0].as_py())
+        spans = pa.table({"group": leaders, "shard": here, "first": keys[starts], "last": keys[ends - 1]})
+        parts += [members.filter(np.repeat(sizes <= small, sizes)), spans.filter(sizes > small)]
+    return pa.concat_tables(parts, promote_options="default").combine_chunks()
+
+
+class _LargeCrowds:
+    """The crowds that their shards did not list, to be looked up by gram and length."""
+
+    def __init__(self, spans: pa.Table):
+        spans = spans.sort_by([("shard", "ascending"), ("first", "ascending")])
+        self._groups, shard, first, last = (spans[name].to_numpy() for name in ("group", "shard", "first", "last"))
+        self._grams, places = np.unique(shard << 32 | first >> 32, return_inverse=True)
+        self._firsts, self._lasts = (places << 32 | keys & _LOW_HALF for keys in (first, last))
+
+    def find(self, shard: np.ndarray, grams: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the grams that put a text of their ``lengths`` into a large crowd, and its group."""
+        places = positions_in(shard << 32 | grams, self._grams)
+        known = np.flatnonzero(places >= 0)
+        keys = places[known].astype(np.int64) << 32 | lengths[known]
+        crowds = np.searchsorted(self._firsts, keys, "right") - 1
+        is_inside = (crowds >= 0) & (keys <= self._lasts[crowds])
+        return known[is_inside], self._groups[crowds[is_inside]]
+
+
+def _join_large_crowds(
+    batches: Iterator[pa.RecordBatch], crowds: Broadcast, similarity: float, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """One row for each text and each group that has it in some large crowd."""
+    for batch in small_batches(batches, "text", 2 << 20):
+        words = Words.of(pc.utf8_lower(batch["text"]))
+        owners, hashes, _ = map(np.concatenate, zip(*_grams(words, similarity)))
+        found, groups = crowds.value.find(*_addresses(hashes, shards), words.counts[owners])
+        members = pa.table({"group": groups, "number": batch["number"].to_numpy()[owners[found]]})
+        yield from members.group_by(members.column_names, use_threads=False).aggregate([]).to_batches()

@@ -4,7 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import PandasCogroupedOps, SparkSession
 
 from tests import odd_rows
 from tests.support import DataSet, physical_plan, write_tables
@@ -89,6 +89,19 @@ def checkpointed_plans(spark, monkeypatch):
     return plans
 
 
+@pytest.fixture
+def cogrouped(monkeypatch):
+    """A list that receives the result of every function that is applied to two grouped tables."""
+    results, apply = [], PandasCogroupedOps.applyInArrow
+
+    def record(*arguments):
+        results.append(apply(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", record)
+    return results
+
+
 @pytest.fixture
 def plain_shuffles(spark):
     """Keep Spark from broadcasting or merging small partitions, and let it see skew in a few kilobytes."""

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedsift.llm import near_duplicates, order_minhash, queries
+from feedsift.llm import near_duplicates, order_minhash, queries, shared_pieces
 from feedsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from feedsift.llm.words import Words
 from feedsift.plans import components
@@ -167,6 +167,33 @@ def test_short_texts_get_the_classes_of_all_pairs(spark, percent):
     assert_same_rows(found.select("doc_id", "class_id"), enumerate(classes_of(len(texts), links)))
 
 
+def test_texts_beside_a_large_class_do_not_each_list_it_again(spark, cogrouped):
+    original = prose(7, 150)
+    close = [edited(original, n, 3) + [f"c{n}"] for n in range(300)]
+    beside = [prose(1000 + n, 110) + original[3 * n : 3 * n + 50] for n in range(30)]
+    found = near_duplicate_classes(documents(spark, list(enumerate(map(" ".join, close + beside)))))
+    expected = [(n, 0 if n < len(close) else n) for n in range(len(close + beside))]
+    assert_same_rows(found.select("doc_id", "class_id"), expected)
+    assert 0 < sum(crowds.count() for crowds in cogrouped) < len(close)
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8])
+def test_groups_are_the_same_whichever_crowds_count_as_large(spark, monkeypatch, similarity):
+    texts = [prose(n, 1 + n % 40, 6) for n in range(120)]
+    texts += [prose(n, [4, 30, 90][n % 3] + n % 5) + prose(0, 12) for n in range(1, 60)]
+    rows = [(n % 170 - 20, text) for n, text in enumerate([*map(" ".join, texts), *ODD_TEXTS])]
+    labelled = documents(spark, rows).selectExpr("doc_id as number", f"{shared_pieces.ALONE}L as label", "text")
+
+    def groups(small):
+        monkeypatch.setattr(shared_pieces, "SMALL_CROWD", small)
+        return sorted(shared_pieces.candidate_groups(labelled, sum(map(len, texts)), similarity).collect())
+
+    all_listed = groups(len(rows))
+    sizes = Counter(row.group for row in all_listed)
+    assert len(sizes) > 1 and max(sizes.values()) > 5
+    assert groups(5) == all_listed and groups(0) == all_listed
+
+
 def test_one_row_of_each_class_stays(spark):
     long = prose(1, 30_000)
     kept = [*enumerate(ODD_TEXTS), (20, None), (21, " ".join(long)), (21, "same id, other text"), (None, "no id")]
