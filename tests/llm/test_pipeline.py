@@ -4,7 +4,7 @@ import corpus_pipeline
 from feedsift.llm.tables import read_table
 from feedsift.llm.token_files import read_token_range
 from feedsift.plans.checkpoints import materialize
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.llm.test_near_duplicates import evenly_edited_pairs, with_far_variants
 
 
@@ -43,6 +43,17 @@ def test_variants_that_share_no_shingle_are_removed(spark, sample):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, len(texts), 2))
 
 
+def test_a_common_passage_does_not_list_its_texts_for_each_of_its_words(spark, sample, cogrouped):
+    passage = prose(0, 60)
+    texts = [prose(n, 60 + n % 4) + passage for n in range(1, 301)]
+    # These have no four words in a row in common with their originals, except in the passage.
+    variants = [["other" if at < 60 and at % 4 == 3 else word for at, word in enumerate(own)] for own in texts[3::12]]
+    docs = documents(spark, list(enumerate(map(" ".join, texts + variants))))
+    kept = corpus_pipeline.deduplicate(spark, docs, sample.path)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(texts)))
+    assert 0 < sum(crowds.count() for crowds in cogrouped) < len(texts)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_passes_on_an_empty_table(spark, sample, name, stage):
     assert stage(spark, read_table(spark, sample.path, "documents").limit(0), sample.path).count() == 0
